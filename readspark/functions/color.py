@@ -5,19 +5,31 @@ With A, C, G and T numbered 0 to 3, the colour of a step is the exclusive or of
 
 from __future__ import annotations
 
+from readspark.functions.text import let
+
 UNKNOWN_COLOR = "4"
 
+_STEPS_PER_WORD = 30
+
 
 def step_colors(seq: str, absent: str | None = None) -> str:
     """One colour for each two neighbouring letters of an upper-case sequence.
 
-    A step from or to the marker `absent`, if one is given, gets that marker instead.
+    A step from or to the marker `absent`, if one is given, gets that marker instead. Stretches of
+    called letters are read as base-4 numbers, so one exclusive or gives many colours.
     """
+    number = "bigint(conv(translate(_word, 'ACGT', '0123'), 4, 10))"
+    digits = let("_n", number, "conv(_n ^ shiftright(_n, 2), 10, 4)")
+    at_once = f"substr(lpad({digits}, length(_word), '0'), 2)"
+
     first, second = "instr('ACGT', left(_step, 1))", "instr('ACGT', right(_step, 1))"
     marked = f"WHEN contains(_step, '{absent}') THEN '{absent}'" if absent else ""
-    return f"""array_join(transform(regexp_extract_all({seq}, '(?s)(?=(..))', 1), _step -> CASE
-        WHEN {first} * {second} > 0 THEN substr('0123', (({first} - 1) ^ ({second} - 1)) + 1, 1)
-        {marked} ELSE '{UNKNOWN_COLOR}' END), '')"""
+    one_by_one = f"""array_join(transform(regexp_extract_all(_word, '(?s)(?=(..))', 1), _step -> CASE
+        {marked} WHEN {first} * {second} = 0 THEN '{UNKNOWN_COLOR}'
+        ELSE substr('0123', (({first} - 1) ^ ({second} - 1)) + 1, 1) END), '')"""
+
+    words = f"regexp_extract_all({seq}, '(?s)(?=(.{{2,{_STEPS_PER_WORD + 1}}})).{{1,{_STEPS_PER_WORD}}}', 1)"
+    return f"array_join(transform({words}, _word -> if(_word RLIKE '[^ACGT]', {one_by_one}, {at_once})), '')"
 
 
 def encode(seq: str) -> str:

@@ -7,7 +7,7 @@ characters.
 
 from __future__ import annotations
 
-from readspark.functions.text import slices
+from readspark.functions.text import let, slices
 
 UNKNOWN = "n"
 GAP = "x"
@@ -22,7 +22,7 @@ def comparable(seq: str) -> str:
 
 def count_letter(seq: str, letter: str) -> str:
     """How often `letter` occurs in `seq`."""
-    return f"(length({seq}) - length(replace({seq}, '{letter}', '')))"
+    return f"(octet_length({seq}) - octet_length(replace({seq}, '{letter}', '')))"
 
 
 def reverse_complement(seq: str) -> str:
@@ -48,17 +48,20 @@ def is_continuous(genome_letters: str) -> str:
 def mismatch_offsets(left: str, right: str) -> str:
     """The ascending 0-based offsets at which two equally long sequences differ.
 
-    Alignments are mostly equal, so single letters are compared only in strides that differ.
+    They are compared as bytes, where a slice costs the same at any offset. Alignments are mostly
+    equal, so single letters are only looked at in the strides that differ.
     """
-    strides = f"""filter(sequence(1, greatest(length({left}), 1), {_STRIDE}),
-        _s -> substr({left}, _s, {_STRIDE}) != substr({right}, _s, {_STRIDE}))"""
-    return f"""flatten(transform({strides}, _s -> filter(sequence(_s - 1, _s + {_STRIDE - 2}),
-        _i -> substr({left}, _i + 1, 1) != substr({right}, _i + 1, 1))))"""
+    strides = f"""filter(sequence(1, greatest(length(_pair.a), 1), {_STRIDE}),
+        _s -> substr(_pair.a, _s, {_STRIDE}) != substr(_pair.b, _s, {_STRIDE}))"""
+    offsets = f"""flatten(transform({strides}, _s -> filter(sequence(_s - 1, _s + {_STRIDE - 2}),
+        _i -> substr(_pair.a, _i + 1, 1) != substr(_pair.b, _i + 1, 1))))"""
+    pair = f"named_struct('a', binary({left}), 'b', binary({right}))"
+    return let("_pair", pair, f"if(_pair.a = _pair.b, array(), {offsets})")
 
 
 def mismatches(left: str, right: str) -> str:
     """The number of offsets at which two equally long sequences differ."""
-    return f"if({left} = {right}, 0, size({mismatch_offsets(left, right)}))"
+    return f"array_size({mismatch_offsets(left, right)})"
 
 
 def fasta_record(title: str, seq: str, width: int = 60) -> str:

@@ -5,6 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def integer(text: str, sql_type: str = "bigint") -> str:
     """`text` as an integer; null unless it is an optional minus and digits that fit the type."""
     return rf"try_cast(regexp_substr({text}, r'^-?[0-9]+\z') AS {sql_type})"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from readspark.operators.components import components
 from readspark.operators.genes import fpkm, gene_table, touches
 from readspark.operators.hits import READ, hits_of
-from readspark.operators.skew import equal_sets, join_measured, split_by_size
+from readspark.operators.skew import equal_sets, fingerprint, join_measured, split_by_size
 from readspark.operators.transcripts import TRANSCRIPT_LENGTH
 from readspark.scratch import Measured, measure
 
@@ -107,39 +107,9 @@ def multihit_weights(alignments: DataFrame, window_size: int = 200, iterations:
 
 
 def gene_groups(alignments: DataFrame, genes: Measured, min_reads: int = 2) -> DataFrame:
-    """Group the genes that are tied together, at any remove, by `min_reads` reads touching both.
-
-    Reads with the same genes are one set. A gene's partners are listed from all its sets but the
-    largest, whose members are only counted or looked up. So a read from a repeat that touches a
-    large part of all genes yields no pairs.
-    """
+    """Group the genes that are tied together, at any remove, by `min_reads` reads touching both."""
     touched = touches(hits_of(alignments), genes, *READ).select(*READ, "gene_id").distinct()
-    members = measure(equal_sets(touched, [], READ))
-    sizes = members.rows.groupBy("set_id").agg(F.expr("count(*) AS size"), F.expr("min(gene_id) AS lowest"))
-    shared = join_measured(members.rows, measure(sizes.where("size > 1")), ["set_id"])
-    largest = measure(
-        shared.groupBy("gene_id").agg(
-            F.expr(f"max(struct(size, set_id, n_owners, lowest, n_owners >= {min_reads} AS links_all)) AS largest")
-        )
-    )
-    partners = Measured(
-        members.rows.selectExpr("set_id", "gene_id AS partner", "n_owners AS n_shared"), members.n_rows, members.n_bytes, {}
-    )
-    smaller_sets = join_measured(shared, largest, ["gene_id"]).where("set_id != largest.set_id")
-    listed = (
-        join_measured(smaller_sets, partners, ["set_id"])
-        .where("partner != gene_id")
-        .groupBy("gene_id", "partner", "largest.set_id", "largest.links_all")
-        .agg(F.expr("sum(n_shared) AS n_elsewhere"))
-    )
-    beyond_largest = (
-        listed.join(partners.lookup, ["set_id", "partner"], "left")
-        .where(f"n_elsewhere + coalesce(n_shared, 0) >= {min_reads} AND NOT (links_all AND n_shared IS NOT NULL)")
-        .selectExpr("gene_id AS a", "partner AS b", "1L AS n_links")
-    )
-    within_largest = largest.rows.where("largest.links_all").selectExpr("gene_id", "largest.lowest", "largest.size - 1")
-    links = measure(beyond_largest.union(within_largest)).rows
-
+    links = measure(gene_links(equal_sets(touched, [], READ), min_reads)).rows
     degrees = links.groupBy(F.expr("a AS gene_id")).agg(F.expr("sum(n_links) AS n_links"))
     grouped = measure(
         gene_table(genes)
@@ -147,5 +117,37 @@ def gene_groups(alignments: DataFrame, genes: Measured, min_reads: int = 2) -> D
         .join(components(links, []).withColumnRenamed("node", "gene_id"), "gene_id", "left")
         .selectExpr("gene_id", "coalesce(root, gene_id) AS group_id", "coalesce(n_links, 0) AS n_links")
     ).rows
-    group_sizes = measure(grouped.groupBy("group_id").agg(F.expr("count(*) AS group_size")))
-    return grouped.join(group_sizes.lookup, "group_id").select("gene_id", "group_id", "group_size", "n_links")
+    sizes = measure(grouped.groupBy("group_id").agg(F.expr("count(*) AS group_size")))
+    return grouped.join(sizes.lookup, "group_id").select("gene_id", "group_id", "group_size", "n_links")
+
+
+def gene_links(sets: DataFrame, min_reads: int, widest_listed: int = 64) -> DataFrame:
+    """Edges (`a`, `b`) that connect what the `equal_sets` of genes link; `n_links` sums to a's partners.
+
+    Only sets of up to `widest_listed` genes are compared gene by gene. Genes that lie in the same
+    wider sets are alike there, so one `leader` stands for them all, and their links are counted
+    instead of listed. A read from a repeat may thus touch any number of genes.
+    """
+    members = measure(sets.where("set_size > 1").selectExpr("*", f"set_size > {widest_listed} AS is_wide")).rows
+    kinds = members.where("is_wide").groupBy("gene_id").agg(F.expr(f"{fingerprint('set_id')} AS kind"))
+    leaders = kinds.groupBy("kind").agg(F.expr("min(gene_id) AS leader"), F.expr("count(*) AS n_alike"))
+    led = kinds.join(measure(leaders).lookup, "kind").drop("kind")
+
+    speakers = members.join(led, "gene_id", "left").where("NOT is_wide OR gene_id = leader")
+    partners = speakers.selectExpr("set_id", "gene_id AS b", "leader AS b_leader", "n_alike AS b_alike")
+    shared = measure(
+        speakers.join(partners, "set_id")
+        .groupBy("is_wide", F.expr("gene_id AS a"), "b", "leader", "b_leader", "b_alike")
+        .agg(F.expr("sum(n_owners) AS n_reads"))
+    ).rows
+    in_wide = shared.where("is_wide").selectExpr("leader", "b_leader", "n_reads AS n_wide")
+    one_by_one = (
+        shared.where("NOT is_wide AND a != b")
+        .join(in_wide, ["leader", "b_leader"], "left")
+        .where(f"{min_reads} - coalesce(n_wide, 0) BETWEEN 1 AND n_reads")
+        .selectExpr("a", "b", "1L AS n_links")
+    )
+    between_leaders = shared.where(f"is_wide AND n_reads >= {min_reads}")
+    reach = between_leaders.groupBy("leader").agg(F.expr("sum(b_alike) - 1 AS n_links"))
+    to_leaders = led.join(reach, "leader").select("gene_id", "leader", "n_links")
+    return one_by_one.union(to_leaders).union(between_leaders.selectExpr("a", "b", "0L"))

@@ -11,9 +11,9 @@ from readspark.operators.coverage import AXIS, counted_blocks
 from readspark.operators.hits import FRAGMENT, blocks_of, hits_of
 from readspark.operators.intervals import (
     depth_steps,
+    disjoint_cover,
     index_intervals,
     indexed_intervals,
-    islands,
     overlap_join,
 )
 from readspark.operators.skew import for_each_experiment
@@ -30,8 +30,7 @@ def fpkm(fragments: str, length: str, total: str) -> str:
 
 def index_genes(transcripts: DataFrame) -> Measured:
     """The positions in each gene's exons as disjoint intervals, ready for `overlap_join`."""
-    merged = islands(exons_of(transcripts), ["gene_id", "contig"])
-    return index_intervals(merged.select("gene_id", "contig", "start", "end"))
+    return index_intervals(disjoint_cover(exons_of(transcripts), ["gene_id", "contig"]))
 
 
 def gene_table(genes: Measured) -> DataFrame:

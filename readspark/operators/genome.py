@@ -15,8 +15,9 @@ OVERHANG = 256
 
 
 def tile_genome(genome: DataFrame) -> Measured:
-    """Tile the pieces (`contig`, `piece_start`, `bases`) of a genome, in upper case."""
-    return tile_pieces(genome.selectExpr("contig", "piece_start", "upper(bases) AS bases"))
+    """Tile the pieces (`contig`, `piece_start`, `bases`) of a genome, as upper-case ASCII."""
+    letters = "upper(regexp_replace(bases, '[^ -~]', 'N')) AS bases"
+    return tile_pieces(genome.selectExpr("contig", "piece_start", letters))
 
 
 def tile_pieces(pieces: DataFrame) -> Measured:

@@ -175,8 +175,8 @@ def recount_edits(alignments: DataFrame, tiles: Measured, limits: HitLimits = Hi
     counted = f"if(bool_and({is_continuous('under')}), int(sum(n)), NULL) AS mismatches"
     return (
         with_short_letters(in_short_parts(blocks), tiles, "part_start", "part_len", "under")
-        .transform(evaluate_once, part="substr(letters, int(read_offset + part_start - start) + 1, part_len)")
-        .selectExpr("*", f"{mismatches('part', 'under')} AS n")
+        .selectExpr("*", "substr(letters, int(read_offset + part_start - start) + 1, part_len) AS part")
+        .transform(evaluate_once, n=mismatches("part", "under"))
         .groupBy("aln_id", "gap_len", "stated")
         .agg(F.expr(counted))
         .selectExpr(

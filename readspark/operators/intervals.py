@@ -16,6 +16,7 @@ from readspark.scratch import Measured, measure
 
 BIN_BITS = 18
 
+_ISLAND_SUMS = ("n_intervals", "summed_len")
 _JOIN_BITS = 10
 _JOIN_BITS_STEP = 4
 
@@ -53,12 +54,7 @@ def _merge_across_bins(runs: DataFrame, keys: Sequence[str], sums: Sequence[str]
     return _merge_in_bins(released, keys, sums).drop("_bin")
 
 
-def islands(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge overlapping and touching intervals.
-
-    Returns `keys`, `start`, `end`, and the count `n_intervals` and summed length `summed_len`
-    of the intervals in each island.
-    """
+def _islands_in_bins(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_start = (
         _cut_at_bins(intervals, keys)
         .groupBy(*keys, "_bin", "start")
@@ -68,8 +64,21 @@ def islands(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(end - start) AS summed_len"),
         )
     )
-    sums = ["n_intervals", "summed_len"]
-    return _merge_across_bins(_merge_in_bins(per_start, keys, sums), keys, sums)
+    return _merge_in_bins(per_start, keys, _ISLAND_SUMS)
+
+
+def disjoint_cover(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Intervals that hold each covered position once. They may touch, which saves a shuffle."""
+    return _islands_in_bins(intervals, keys).select(*keys, "start", "end")
+
+
+def islands(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge overlapping and touching intervals.
+
+    Returns `keys`, `start`, `end`, and the count `n_intervals` and summed length `summed_len`
+    of the intervals in each island.
+    """
+    return _merge_across_bins(_islands_in_bins(intervals, keys), keys, _ISLAND_SUMS)
 
 
 def depth_steps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from readspark.functions.sequence import along, comparable, is_continuous
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE, TILE_BITS, in_short_parts, with_short_letters
 from readspark.operators.hits import hits_of
-from readspark.operators.intervals import islands
+from readspark.operators.intervals import disjoint_cover
 from readspark.operators.transcripts import annotated_introns
 from readspark.scratch import Measured, materialize, measure
 from readspark.session import shuffle_partitions
@@ -41,7 +41,7 @@ def donor_sites(transcripts: DataFrame, tiles: Measured) -> DataFrame:
     offsets = f"sequence(int(greatest(first - tile * {TILE}, 0)), int(least(last - tile * {TILE}, {TILE - 1})))"
     opens = f"if(strand = '+', substr(bytes, i + {FLANK + 1}, 2) = binary('GT'), substr(bytes, i + {FLANK}, 2) = binary('AC'))"
     return (
-        islands(spans, ["contig", "strand"])
+        disjoint_cover(spans, ["contig", "strand"])
         .selectExpr("contig", "strand", f"start - {FLANK} AS first", f"end - {FLANK + 1} AS last")
         .selectExpr("*", f"explode(sequence(shiftright(first, {TILE_BITS}), shiftright(last, {TILE_BITS}))) AS tile")
         .repartition(shuffle_partitions(transcripts.sparkSession), "contig", "tile")

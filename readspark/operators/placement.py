@@ -43,10 +43,9 @@ def place(
     candidates = candidate_places(distinct, tiles, max_mismatches, shortest, complement)
     laid = along("strand", "letters") if complement else "if(strand = '+', letters, reverse(letters))"
     return (
-        with_letters(candidates, tiles, "hit_start", "length(letters)", "under")
+        with_letters(candidates, tiles, "hit_start", "octet_length(letters)", "under")
         .where(is_continuous("under"))
-        .transform(evaluate_once, laid=laid)
-        .transform(evaluate_once, mismatches=mismatches("laid", "under"))
+        .transform(evaluate_once, mismatches=mismatches(laid, "under"))
         .where(f"mismatches <= {max_mismatches}")
         .select("letters", *PLACE, "mismatches")
     )
@@ -158,7 +157,7 @@ def map_color_reads(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLi
     many placements loses them all. Colours are spelled ACGT here, to share the base mapper.
     """
     steps = color.step_colors(f"left(tile_letters, {TILE + 1})", absent=GAP)
-    in_color = tiles.rows.selectExpr(
+    in_color = tiles.spread.selectExpr(
         "contig", f"tile * {TILE} AS piece_start", f"translate({steps}, '0123', 'ACGT') AS bases"
     )
     spelled = f"translate(regexp_replace(substr(colors, 3), '[^0-3]', '{UNKNOWN}'), '0123', 'ACGT')"

@@ -14,14 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from functools import partial, reduce
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.config import require
 from readspark.functions.sequence import UNKNOWN, count_letter
+from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE
 from readspark.operators.skew import prefilter, salted_join
 from readspark.scratch import Measured, measure
@@ -31,7 +32,8 @@ _WORD = 32
 _LEAD = 7
 _SPAN = _WORD - _LEAD
 
-_MAX_CHANCE_HITS = 16
+_SEED_COST = 20
+_SAMPLE_ONE_IN = 50
 _REPEAT_RICH_LETTERS = 1 << 28
 _SEED_BYTES = 72
 _KEYS_PER_TASK = (1 << 18, 1 << 23)
@@ -45,11 +47,6 @@ class SeedFamily:
     n_parts: int
     n_intact: int
 
-    @property
-    def window(self) -> int:
-        """The shortest sequence that the family fits."""
-        return self.part_length * self.n_parts
-
     @property
     def weight(self) -> int:
         """The number of letters in one seed."""
@@ -66,27 +63,51 @@ class SeedFamily:
             seeds.append((chosen[0] * self.part_length, mask))
         return seeds
 
+    @property
+    def masks(self) -> set[int]:
+        """The distinct patterns of the seeds, each of which the genome is keyed by."""
+        return {mask for _, mask in self.seeds}
+
 
-def seed_families(shortest: int, mismatches: int, n_letters: int) -> list[SeedFamily]:
-    """The cheapest families that are selective in a genome of `n_letters`, widest window first."""
+def seed_windows(shortest: int, mismatches: int, n_letters: int) -> list[int]:
+    """The sequence lengths from which a family of their own may pay off, the shortest first."""
     require(mismatches < shortest, "sequences must be longer than the mismatch limit")
+    unique_length = min(math.ceil(math.log(n_letters + 4, 4)) + 1, _SPAN)
+    windows = {_SPAN, unique_length * (mismatches + 1)}
+    if n_letters > _REPEAT_RICH_LETTERS:
+        windows.add((_SPAN - 1) * (mismatches + 1))
+    narrowest = min(shortest, _SPAN)
+    return [narrowest, *sorted(window for window in windows if window > narrowest)]
 
-    def is_selective(family: SeedFamily) -> bool:
-        return n_letters <= _MAX_CHANCE_HITS * 4**family.weight
 
-    def for_window(window: int) -> SeedFamily:
-        options = [SeedFamily(window // (mismatches + r), mismatches + r, r) for r in (1, 2, 3)]
-        options = [family for family in options if family.part_length]
-        return next(filter(is_selective, options), max(options, key=lambda family: family.weight))
+def cheapest_families(n_at_least: dict[int, int], mismatches: int, n_letters: int) -> dict[int, SeedFamily]:
+    """The family for the sequences from each length on, given how many reach each of the `seed_windows`.
 
-    unique_length = min(math.ceil(math.log(n_letters + 4, 4)), _SPAN)
-    narrowest = for_window(min(shortest, _SPAN))
-    families = {narrowest, SeedFamily(unique_length, mismatches + 1, 1)}
-    if not is_selective(narrowest):
-        families.add(for_window(_SPAN))
-    if n_letters > _REPEAT_RICH_LETTERS:
-        families.add(SeedFamily(_SPAN - 1, mismatches + 1, 1))
-    return sorted(families, key=lambda family: (-family.window, -family.weight))
+    Every mask costs a pass over the genome, and every seed its chance matches. A large genome is
+    full of repeats, so there long sequences always take the longest seeds.
+    """
+
+    def options(window: int) -> list[SeedFamily | None]:
+        combined = (1, 2, 3) if window <= _SPAN else (1,)
+        families = [SeedFamily(window // (mismatches + r), mismatches + r, r) for r in combined]
+        is_needed = window == min(n_at_least) or window > _SPAN and n_letters > _REPEAT_RICH_LETTERS
+        return [family for family in families if family.part_length] + [None] * (not is_needed)
+
+    def cost(families: dict[int, SeedFamily]) -> float:
+        return sum(
+            len(families[window].masks) * n_letters + n * (_SEED_COST + n_letters / 4 ** families[window].weight)
+            for window, n in _seed_counts(families, n_at_least).items()
+        )
+
+    choices = product(*map(options, n_at_least))
+    return min(({w: f for w, f in zip(n_at_least, choice) if f} for choice in choices), key=cost)
+
+
+def _seed_counts(families: dict[int, SeedFamily], n_at_least: dict[int, int]) -> dict[int, int]:
+    """The number of seeds of each family that has any."""
+    wider = [n_at_least[window] for window in families][1:] + [0]
+    counts = {w: 2 * len(f.seeds) * (n_at_least[w] - n) for (w, f), n in zip(families.items(), wider)}
+    return {window: count for window, count in counts.items() if count}
 
 
 def candidate_places(
@@ -98,119 +119,122 @@ def candidate_places(
     placement with at most `mismatches`, each once, and a few places that fail a full comparison.
     Strand `-` is the reverse complement, or just the reverse if `complement` is off.
     """
-    families = seed_families(shortest, mismatches, tiles.facts["n_letters"])
-    cases = " ".join(f"WHEN length(letters) >= {f.window} THEN {i}" for i, f in enumerate(families))
+    n_letters = tiles.facts["n_letters"]
+    windows = seed_windows(shortest, mismatches, n_letters)
+    usable = sequences.where(f"{count_letter('letters', UNKNOWN)} <= {mismatches}")
     stored = measure(
-        sequences.where(f"{count_letter('letters', UNKNOWN)} <= {mismatches}").selectExpr(
-            "*", "monotonically_increasing_id() AS _id", f"CASE {cases} END AS _family"
-        ),
-        **{f"family{i}": f"count_if(_family = {i})" for i in range(len(families))},
+        usable.selectExpr("*", "monotonically_increasing_id() AS _id"),
+        **{f"from{window}": f"count_if(octet_length(letters) >= {window})" for window in windows},
     )
-    n_seeds = {i: 2 * len(f.seeds) * stored.facts[f"family{i}"] for i, f in enumerate(families)}
+    n_at_least = {window: stored.facts[f"from{window}"] for window in windows}
+    families = cheapest_families(n_at_least, mismatches, n_letters)
+    n_seeds = _seed_counts(families, n_at_least) or {windows[0]: 0}
 
     # Families whose seeds fit the broadcast limit together spare the genome a shuffle.
     room = broadcast_limit(sequences.sparkSession) // _SEED_BYTES
-    by_strategy: dict[bool, dict[int, SeedFamily]] = {}
-    for i in sorted(filter(n_seeds.get, n_seeds), key=n_seeds.get) or [0]:
-        room -= n_seeds[i]
-        by_strategy.setdefault(room >= 0, {})[i] = families[i]
+    by_strategy: dict[bool, list[int]] = {}
+    for window in sorted(n_seeds, key=n_seeds.get):
+        room -= n_seeds[window]
+        by_strategy.setdefault(room >= 0, []).append(window)
 
     matches = []
     for fits, chosen in by_strategy.items():
-        seeds = _sequence_seeds(stored.rows, chosen, mismatches, complement)
-        keys = _genome_keys(tiles, sorted({mask for f in chosen.values() for _, mask in f.seeds}))
+        masks = sorted({mask for window in chosen for mask in families[window].masks})
+        seeds_of = partial(_sequence_seeds, _layouts(families, chosen), mismatches, complement)
+        seeds, keys = seeds_of(stored.spread), _genome_keys(tiles.rows, masks, n_letters)
         if fits:
             joined = keys.join(F.broadcast(seeds), "key")
         else:
+            samples = (
+                seeds_of(stored.rows.sample(1 / _SAMPLE_ONE_IN, 0)),
+                _genome_keys(tiles.rows.sample(1 / _SAMPLE_ONE_IN, 0), masks, n_letters // _SAMPLE_ONE_IN),
+            )
             keys = prefilter(keys, seeds, "key", sum(map(n_seeds.get, chosen)))
-            joined = salted_join(seeds, keys, ["key"])
-        differing = "((word ^ genome_word) | shiftrightunsigned(word ^ genome_word, 1)) & known"
+            joined = salted_join(seeds, keys, ["key"], samples=samples)
+        differing = "((word ^ genome_word) | shiftrightunsigned(word ^ genome_word, 1) | ~genome_known) & known"
         close = joined.where(f"bit_count({differing}) <= slack")
         matches.append(close.selectExpr("_id", "is_forward", "contig", "position - offset AS hit_start"))
-    places = reduce(DataFrame.union, matches).distinct()
-    return places.join(stored.lookup, "_id").selectExpr(
+    places = measure(reduce(DataFrame.union, matches).distinct())
+    return places.spread.join(stored.lookup, "_id").selectExpr(
         *sequences.columns, "if(is_forward, '+', '-') AS strand", "contig", "hit_start"
     )
 
 
+def _layouts(families: dict[int, SeedFamily], chosen: Sequence[int]) -> str:
+    """SQL for the (offset, mask) of each seed of `letters`; null if its family is not chosen."""
+    cases = []
+    for window, family in reversed(families.items()):
+        seeds = ", ".join(f"named_struct('offset', {at}, 'mask', {mask}L)" for at, mask in family.seeds)
+        cases.append(f"WHEN octet_length(letters) >= {window} THEN {f'array({seeds})' if window in chosen else 'NULL'}")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _digits(letters: str) -> str:
+    return f"translate(regexp_replace({letters}, '[^ACGT]', 'A'), 'ACGT', '0123') AS digits"
+
+
+def _called(letters: str) -> str:
+    marked = f"translate(regexp_replace({letters}, '[^ACGT]', '0'), 'ACGT', '1111')"
+    return f"if({letters} RLIKE '[^ACGT]', {marked}, repeat('1', octet_length({letters}))) AS called"
+
+
 def _packed(digits: str, offset: str) -> str:
-    return f"bigint(conv(rpad(substr({digits}, {offset} + 1, {_WORD}), {_WORD}, '0'), 4, -10))"
+    return f"bigint(conv(substr({digits}, {offset} + 1, {_WORD}), 4, -10))"
 
 
-def _key(word: str) -> str:
-    return f"xxhash64(mask, {word} & mask) AS key"
+def _keyed(words: DataFrame) -> DataFrame:
+    """Add `key` to each `word` and `mask`. `known` has the low bit of each called letter of the word.
 
+    A seed over any other letter cannot be intact, so it is left out.
+    """
+    whole = words.where("((known | shiftleft(known, 1)) & mask) = mask")
+    return whole.selectExpr("*", "xxhash64(mask, word & mask) AS key")
 
-def _sequence_seeds(
-    sequences: DataFrame, families: dict[int, SeedFamily], mismatches: int, complement: bool
-) -> DataFrame:
-    """One row per seed and strand. `known` has the low bit of each of the word's called letters."""
-    layouts = " ".join(
-        f"WHEN {i} THEN array("
-        + ", ".join(f"named_struct('offset', {at}, 'mask', {mask}L)" for at, mask in family.seeds)
-        + ")"
-        for i, family in families.items()
-    )
-    reach = max(family.window for family in families.values()) + _SPAN
-    backward = "3210" if complement else "0123"
+
+def _sequence_seeds(layouts: str, mismatches: int, complement: bool, sequences: DataFrame) -> DataFrame:
+    """One row per seed and strand. `slack` is the mismatches that unknown letters leave over."""
+    laid = [
+        f"concat('{'0' * _LEAD}', if(is_forward, {name}, reverse({name})), '{'0' * _SPAN}') AS {name}"
+        for name in ("digits", "called")
+    ]
+    flip = "if(is_forward, 0, -1)" if complement else "0"
     return (
-        sequences.where(f"_family IN ({', '.join(map(str, families))})")
-        .selectExpr(
-            "_id",
-            "_family",
-            f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack",
-            "stack(2, true, letters, false, reverse(letters)) AS (is_forward, text)",
-        )
-        .selectExpr("*", f"concat('{UNKNOWN * _LEAD}', left(text, {reach})) AS padded")
+        sequences.selectExpr("*", f"{layouts} AS layout")
+        .where("layout IS NOT NULL")
         .selectExpr(
-            "_id",
-            "slack",
-            "is_forward",
-            "_family",
-            f"""if(is_forward, translate(padded, 'ACGT{UNKNOWN}', '01230'),
-                translate(padded, 'ACGT{UNKNOWN}', '{backward}0')) AS digits""",
-            f"translate(padded, 'ACGT{UNKNOWN}', '11110') AS called",
+            "_id", "layout", f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack", _digits("letters"), _called("letters")
         )
-        .selectExpr("*", f"inline(CASE _family {layouts} END)")
-        .selectExpr(
-            "_id",
-            "slack",
-            "is_forward",
-            "offset",
-            "mask",
-            f"{_packed('digits', 'offset')} AS word",
-            f"{_packed('called', 'offset')} AS known",
-        )
-        .where("((known | shiftleft(known, 1)) & mask) = mask")
-        .selectExpr(_key("word"), "_id", "is_forward", "offset", "word", "known", "slack")
+        .selectExpr("*", "explode(array(true, false)) AS is_forward")
+        .selectExpr("_id", "layout", "slack", "is_forward", *laid)
+        .selectExpr("*", "inline_outer(layout)")
+        .transform(evaluate_once, word=f"{_packed('digits', 'offset')} ^ {flip}", known=_packed("called", "offset"))
+        .transform(_keyed)
+        .select("key", "_id", "is_forward", "offset", "word", "known", "slack")
     )
 
 
-def _genome_keys(tiles: Measured, masks: Sequence[int]) -> DataFrame:
-    """One row per genome position and mask. Stretches without any called letter are skipped.
-
-    Other letters are packed as A, which can only add candidates.
-    """
+def _genome_keys(tiles: DataFrame, masks: Sequence[int], n_letters: int) -> DataFrame:
+    """One row per genome position and mask. Two packed words give the next 32 by shifting."""
     fewest, most = _KEYS_PER_TASK
-    n_keys = tiles.facts["n_letters"] * len(masks)
-    cores = tiles.rows.sparkSession.sparkContext.defaultParallelism
+    n_keys = n_letters * len(masks)
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_keys // fewest), n_keys // most, 1)
-    digits = "translate(regexp_replace(tile_letters, '[^ACGT]', 'A'), 'ACGT', '0123') AS digits"
-    word = "shiftleft(high, 2 * i) | if(i = 0, 0, shiftrightunsigned(low, 64 - 2 * i))"
+    sources = {"word": "digits", "known": "called"}
+    shifted = "shiftleft(high_{0}, 2 * i) | if(i = 0, 0, shiftrightunsigned(low_{0}, 64 - 2 * i)) AS {0}"
     return (
-        tiles.rows.repartition(tasks, "contig", "tile")
-        .selectExpr("contig", "tile", f"left(tile_letters, {TILE + _WORD}) AS tile_letters")
-        .selectExpr("*", digits)
+        tiles.repartition(tasks, "contig", "tile")
+        .selectExpr("contig", "tile", f"left(tile_letters, {TILE + _WORD}) AS text")
+        .selectExpr("contig", "tile", _digits("text"), _called("text"))
         .selectExpr("*", f"explode(sequence(0, {TILE - 1}, {_WORD})) AS step")
-        .where(f"substr(tile_letters, step + {_LEAD + 1}, {_WORD}) RLIKE '[ACGT]'")
         .selectExpr(
             "contig",
             f"tile * {TILE} + step + {_LEAD} AS first_position",
-            f"{_packed('digits', 'step')} AS high",
-            f"{_packed('digits', f'step + {_WORD}')} AS low",
+            *[f"{_packed(text, 'step')} AS high_{name}" for name, text in sources.items()],
+            *[f"{_packed(text, f'step + {_WORD}')} AS low_{name}" for name, text in sources.items()],
         )
         .selectExpr("*", f"explode(sequence(0, {_WORD - 1})) AS i")
-        .selectExpr("contig", "first_position + i AS position", f"{word} AS genome_word")
+        .selectExpr("contig", "first_position + i AS position", *map(shifted.format, sources))
         .selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask")
-        .selectExpr(_key("genome_word"), "contig", "position", "genome_word")
+        .transform(_keyed)
+        .selectExpr("key", "contig", "position", "word AS genome_word", "known AS genome_known")
     )

@@ -80,7 +80,8 @@ def frequent_kmers(reads: DataFrame, k: int = 20, one_in: int = 20_000, min_coun
     stretches = f"explode(regexp_extract_all(upper(seq), '[ACGT]{{{k},}}', 0)) AS stretch"
     words = (
         measure(distinct_reads(reads, "seq").selectExpr(stretches))
-        .rows.selectExpr("stretch", f"explode(sequence(1, length(stretch) - {k - 1})) AS i")
+        .spread.selectExpr("binary(stretch) AS stretch")
+        .selectExpr("stretch", f"explode(sequence(1, length(stretch) - {k - 1})) AS i")
         .selectExpr(f"substr(stretch, i, {k}) AS kmer")
         .selectExpr("kmer", f"pmod(xxhash64(kmer), {one_in * _BUCKETS_PER_FREQUENT_WORD}) AS bucket")
     )
@@ -88,7 +89,7 @@ def frequent_kmers(reads: DataFrame, k: int = 20, one_in: int = 20_000, min_coun
     threshold = max(-(-buckets.facts["total"] // one_in), min_count)
     return (
         words.join(F.broadcast(buckets.rows.where(f"n >= {threshold}")), "bucket", "left_semi")
-        .groupBy("kmer")
+        .groupBy(F.expr("string(kmer) AS kmer"))
         .agg(F.expr("count(*) AS approx_count"))
         .where(f"approx_count >= {threshold}")
     )

@@ -15,7 +15,11 @@ _BITMAP_ROW_BYTES = 32
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    samples: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each hot key over a grid of tasks.
 
@@ -23,11 +27,13 @@ def salted_join(
     modest on both sides but whose matches multiply, such as a seed in a repeat. So both sides
     are first counted per hash bucket. A bucket with more than one partition's share of the
     work has its left rows dealt into lanes and its right rows too, and each pair of lanes is
-    joined on its own. Both sides are read twice.
+    joined on its own. The counts only steer the lanes, so cheaper `samples` of the two sides
+    may be counted in their place.
     """
     partitions = shuffle_partitions(left.sparkSession)
     bucket = f"pmod(xxhash64({', '.join(on)}), {_BUCKETS_PER_PARTITION * partitions}) AS _bucket"
-    sides = left.selectExpr(bucket, "true AS _left").union(right.selectExpr(bucket, "false"))
+    lefts, rights = samples or (left, right)
+    sides = lefts.selectExpr(bucket, "true AS _left").union(rights.selectExpr(bucket, "false"))
     loads = measure(
         sides.groupBy("_bucket").agg(
             F.expr("greatest(double(count_if(_left)), 1) AS n_left"),
@@ -40,10 +46,12 @@ def salted_join(
         return left.join(right.hint("merge"), list(on), how)
 
     share = f"double('{loads.facts['work'] / partitions}')"
+    # To know that it has no match, a row of a left join must meet all the right rows at once.
+    lefts = "least(ceil(sqrt(cells * n_left / n_right)), cells)" if how == "inner" else "cells"
     grids = measure(
         loads.rows.selectExpr("*", f"ceil(n_left * n_right / {share}) AS cells")
         .where("cells > 1")
-        .selectExpr("*", "least(ceil(sqrt(cells * n_left / n_right)), cells) AS _lefts")
+        .selectExpr("*", f"{lefts} AS _lefts")
         .selectExpr("_bucket", "_lefts", "ceil(cells / _lefts) AS _rights")
     )
 
@@ -76,10 +84,10 @@ def join_measured(
 def prefilter(rows: DataFrame, other: DataFrame, key: str, n_keys: int) -> DataFrame:
     """Drop most rows whose hashed bigint `key` is not among the `n_keys` keys of `other`.
 
-    The keys are broadcast as a bitmap that is sized to the broadcast limit. Rows that have a
+    The keys are broadcast as a bitmap that never exceeds the broadcast limit. Rows that have a
     match always stay. Where the bitmap would be too full to help, all rows stay.
     """
-    n_words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
+    n_words = min(n_keys // 2 + 1, broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES)
     if n_keys >= 32 * n_words:
         return rows
     word, bit = f"pmod(shiftright({key}, 6), {n_words}) AS _word", f"int({key} & 63)"
@@ -135,23 +143,26 @@ def for_each_experiment(genes: DataFrame, gene_key: str, experiments: DataFrame)
     return dealt.join(copied.hint("merge"), "_lane").drop("_lane")
 
 
+def fingerprint(*columns: str) -> str:
+    """Aggregate SQL: 128 bits that tell sets of distinct rows apart without gathering their members."""
+    halves = [f"hex(bit_xor(xxhash64({half}, {', '.join(columns)})))" for half in (1, 2)]
+    return f"concat_ws('-', {', '.join(halves)})"
+
+
 def equal_sets(members: DataFrame, scope: Sequence[str], owner: Sequence[str]) -> DataFrame:
     """Collapse the owners of a scope that have the same set of members into one weighted set.
 
     `members` has distinct rows; its columns outside `scope` and `owner` make up a member. The
-    result has these columns with `set_id` and `n_owners` in place of the owner. Sets are told
-    apart by a 128-bit fingerprint, so no owner's members are ever gathered in one place.
+    result has these columns with `set_id`, `set_size` and `n_owners` in place of the owner.
     """
     owner_key = [*scope, *owner]
     member = [name for name in members.columns if name not in owner_key]
-    content = ", ".join([*scope, *member])
     members = measure(members).rows
     sets = (
         members.groupBy(*owner_key)
-        .agg(*[F.expr(f"bit_xor(xxhash64({half}, {content})) AS _half{half}") for half in (1, 2)])
-        .groupBy("_half1", "_half2")
+        .agg(F.expr(f"{fingerprint(*scope, *member)} AS set_id"), F.expr("count(*) AS set_size"))
+        .groupBy("set_id", "set_size")
         .agg(F.expr("count(*) AS n_owners"), F.min(F.struct(*owner_key)).alias("_example"))
-        .selectExpr("_example.*", "concat(hex(_half1), '-', hex(_half2)) AS set_id", "n_owners")
+        .select("_example.*", "set_id", "set_size", "n_owners")
     )
-    joined = join_measured(members, measure(sets), owner_key)
-    return joined.select(*scope, "set_id", "n_owners", *member)
+    return join_measured(members, measure(sets), owner_key).drop(*owner)

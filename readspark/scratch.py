@@ -15,6 +15,8 @@ from readspark import files
 from readspark.errors import OptionError
 from readspark.session import broadcast_limit
 
+_MIN_TASK_BYTES = 1 << 17
+
 _workspaces: dict[str, str] = {}
 _lock = threading.RLock()
 
@@ -76,6 +78,12 @@ class Measured:
         """
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
+    @property
+    def spread(self) -> DataFrame:
+        """The rows for work that is heavy per row. If they are few, they are dealt out to all cores."""
+        tasks = min(self.rows.sparkSession.sparkContext.defaultParallelism, self.n_bytes // _MIN_TASK_BYTES)
+        return self.rows.repartition(tasks) if self.is_small and tasks > 1 else self.rows
+
 
 def measure(rows: DataFrame, **facts: str) -> Measured:
     """Checkpoint `rows`, taking their size and the SQL aggregates in `facts` in the same pass."""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,8 +29,18 @@ def build_session(name: str = "readspark", settings: dict[str, str] | None = Non
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The measured size in bytes up to which a join side is broadcast instead of shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    """The measured size in bytes up to which a join side is broadcast instead of shuffled.
+
+    Unless it is set, this is a small share of the application's heap, and 256 MB at most.
+    """
+    if (stated := spark.conf.get(BROADCAST_BYTES, None)) is not None:
+        return int(stated)
+    return min(256 << 20, _heap_bytes(spark.sparkContext) // 32)
+
+
+@cache
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
 def task_row_limit(spark: SparkSession) -> int:
@@ -44,7 +55,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
-    inherit = inheritable_thread_target
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        pending = [pool.submit(inherit(spark)(action)) for action in actions]
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [result.result() for result in pending]

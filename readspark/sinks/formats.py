@@ -49,10 +49,10 @@ def write_alignments(
         write_table(laid_out.drop(*keys), path, by=["experiment"])
         write_text(headers, f"{path}/_header", "line", by=["experiment"], order=["line_no", "line"])
     else:
-        lines = rows.selectExpr("experiment", *keys, f"{sam.LINE} AS line").union(
-            headers.selectExpr("experiment", "0", "line_no", "line", "0", "line")
-        )
-        write_text(lines, path, "line", by=["experiment"], order=keys)
+        # A header line passes for a SAM row whose only field is the first.
+        preamble = headers.selectExpr("experiment", "0 AS _section", "line_no AS _place", "line AS _name", "line AS qname")
+        lines = rows.unionByName(measure(preamble).rows, allowMissingColumns=True)
+        write_text(lines, path, sam.LINE, by=["experiment"], order=keys)
 
 
 def write_fastq(reads: DataFrame, path: str, order: Sequence[str] = ()) -> None:

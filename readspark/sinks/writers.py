@@ -33,8 +33,8 @@ def as_lines(
     tasks: int | None = None,
 ) -> DataFrame:
     """The `by` columns and the SQL expression `line`, arranged by `order` if one is given."""
-    lines = rows.selectExpr(*by, *order, f"{line} AS _line")
-    return (arranged(lines, [*by, *order], tasks) if order else lines).select(*by, "_line")
+    laid_out = arranged(rows, [*by, *order], tasks) if order else rows
+    return laid_out.selectExpr(*by, f"{line} AS _line")
 
 
 def write_text(
