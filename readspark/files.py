@@ -76,7 +76,9 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one step, so no reader sees it half written."""
     refuse_outputs(spark, path)
     system, source = _resolve(spark, draft)
-    if not system.rename(source, _resolve(spark, path)[1]):
+    _, target = _resolve(spark, path)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
         raise OSError(f"could not rename {draft} to {path}")
 
 

@@ -14,7 +14,7 @@ from readspark.operators.genes import fpkm, gene_table, touches
 from readspark.operators.hits import READ, hits_of
 from readspark.operators.skew import equal_sets, fingerprint, join_measured, split_by_size
 from readspark.operators.transcripts import TRANSCRIPT_LENGTH
-from readspark.scratch import Measured, measure
+from readspark.scratch import Measured, measure, measure_afresh
 
 
 def share_by_evidence(choices: DataFrame, target: Sequence[str], iterations: int) -> DataFrame:
@@ -56,7 +56,7 @@ def _share_with_joins(choices: DataFrame, key: Sequence[str], iterations: int) -
         ).rows
         totals = measure(pulls.groupBy("set_id").agg(F.expr("sum(pull) AS total")))
         received = join_measured(pulls, totals, ["set_id"]).groupBy(*key)
-        masses = measure(received.agg(n_fitting, F.expr("sum(n_owners * pull / total) AS mass")))
+        masses = measure_afresh(received.agg(n_fitting, F.expr("sum(n_owners * pull / total) AS mass")))
     return masses.rows
 
 

@@ -25,7 +25,7 @@ from readspark.operators.junctions import junction_support
 from readspark.operators.numbering import running_totals
 from readspark.operators.skew import join_measured
 from readspark.operators.transcripts import TRANSCRIPT_LENGTH, describe_transcripts
-from readspark.scratch import Measured, measure
+from readspark.scratch import Measured, measure, measure_afresh
 
 _STRANDED = [*AXIS, "strand"]
 
@@ -84,14 +84,21 @@ def assemble_transcripts(
     spliced = (
         _follow_junctions(sides)
         .groupBy(*_STRANDED, "junction")
-        .agg(*[F.expr(f"{pick}(struct(direction, path, bound)) AS {name}") for pick, name in (("min", "l"), ("max", "r"))])
+        .agg(
+            *[
+                F.expr(f"{pick}(struct(direction, path, bound)) AS {name}")
+                for pick, name in (("min", "l"), ("max", "r"))
+            ]
+        )
         .selectExpr("*", "concat(reverse(l.path), array(junction), r.path) AS chain")
         .selectExpr(*_STRANDED, f"{cigar.between_introns('chain', 'l.bound', 'r.bound')} AS exons")
         .distinct()
     )
     lone = indexed_intervals(exonic).join(sides.selectExpr(*AXIS, "island AS start"), [*AXIS, "start"], "left_anti")
     name = "concat(contig, ':', exons[0].start, strand, lower(hex(xxhash64(exons)))) AS transcript_id"
-    models = measure(spliced.union(lone.selectExpr(*AXIS, "'.'", "array(struct(start, end))")).selectExpr("*", name)).rows
+    models = measure(
+        spliced.union(lone.selectExpr(*AXIS, "'.'", "array(struct(start, end))")).selectExpr("*", name)
+    ).rows
 
     abundance = transcript_abundance(_fragment_fits(hits, models)).where(f"est_fragments >= {min_fragments}")
     return describe_transcripts(models).join(abundance.drop("tx_length"), ["experiment", "transcript_id"])
@@ -151,7 +158,7 @@ def _follow_junctions(sides: DataFrame) -> DataFrame:
         .selectExpr(*walk, "junction", "best.junction AS last", "array_compact(array(best.junction)) AS path", "bound")
     )
     while True:
-        stored = measure(paths, n_open="count(last)")
+        stored = measure_afresh(paths, n_open="count(last)")
         if not stored.facts["n_open"]:
             return stored.rows
         onward = stored.lookup.selectExpr(*walk, "junction AS last", "struct(last, path, bound) AS onward")
@@ -169,7 +176,8 @@ def _fragment_fits(hits: DataFrame, models: DataFrame) -> DataFrame:
 
     def unrolled(runs: str, offset: str) -> str:
         before = f"aggregate(slice({runs}, 1, _i), 0L, (_sum, _r) -> _sum + _r.end - _r.start)"
-        return f"inline(transform({runs}, (_run, _i) -> struct(_run.start AS start, _run.end AS end, {before} AS {offset})))"
+        placed = f"struct(_run.start AS start, _run.end AS end, {before} AS {offset})"
+        return f"inline(transform({runs}, (_run, _i) -> {placed}))"
 
     exons = index_intervals(
         models.selectExpr(*AXIS, "transcript_id", f"{TRANSCRIPT_LENGTH} AS tx_length", unrolled("exons", "exon_offset"))
@@ -185,7 +193,9 @@ def _fragment_fits(hits: DataFrame, models: DataFrame) -> DataFrame:
     return (
         overlap_join(stretches, exons, AXIS)
         .where("shared_len = end - start")
-        .groupBy(*fit, "mate", "hit_start", "cigar", F.expr("exon_offset + start - target_start - run_offset AS tx_pos"))
+        .groupBy(
+            *fit, "mate", "hit_start", "cigar", F.expr("exon_offset + start - target_start - run_offset AS tx_pos")
+        )
         .agg(F.expr("count(*) = max(n_runs) AS is_whole"))
         .where("is_whole")
         .groupBy(*fit)

@@ -75,7 +75,9 @@ def correlations(points: DataFrame, experiments: DataFrame) -> DataFrame:
     counted = running_sum(values, ["experiment", "axis"], ["coverage", "fpkm"], "n", "through")
     ranked = used
     for axis in ("coverage", "fpkm"):
-        ranks = counted.where(f"axis = '{axis}'").selectExpr("experiment", axis, f"through - (n - 1) / 2 AS {axis}_rank")
+        ranks = counted.where(f"axis = '{axis}'").selectExpr(
+            "experiment", axis, f"through - (n - 1) / 2 AS {axis}_rank"
+        )
         ranked = ranked.join(measure(ranks).lookup, ["experiment", axis])
 
     def correlation(x: str, y: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.operators.skew import join_measured, split_by_size
-from readspark.scratch import measure
+from readspark.scratch import measure, measure_afresh
 
 
 def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def _contract(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     while True:
         both_ways = edges.selectExpr(*scope, "stack(2, node, root, root, node) AS (node, root)")
         lowered = with_lowest(both_ways).where("root > node").selectExpr(*scope, "root AS node", "lowest AS root")
-        stars = measure(
+        stars = measure_afresh(
             with_lowest(measure(lowered.distinct()).rows)
             .selectExpr(*scope, "if(root = lowest, node, root) AS node", "lowest AS root")
             .distinct(),

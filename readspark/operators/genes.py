@@ -97,7 +97,9 @@ def gene_coverage(alignments: DataFrame, genes: Measured, experiments: DataFrame
         .join(sums.hint("merge"), CELL, "left")
         .fillna(0, ["covered_len", "depth_sum"])
         .selectExpr(
-            "*", "depth_sum / gene_length AS mean_depth", "(2 * depth_sum + gene_length) div (2 * gene_length) AS coverage"
+            "*",
+            "depth_sum / gene_length AS mean_depth",
+            "(2 * depth_sum + gene_length) div (2 * gene_length) AS coverage",
         )
     )
 

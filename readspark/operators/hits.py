@@ -69,7 +69,13 @@ def best_hits(alignments: DataFrame, max_hits: int = 20, suppress: bool = False)
     counts = hits.groupBy(*READ).agg(F.expr("count(*) AS n_hits"))
     ranked = first_rows(hits, READ, _BEST_FIRST, max_hits).join(counts.hint("merge"), READ)
     marked = ranked.selectExpr(
-        "aln_id", *READ, "score", "hit_rank", "n_hits", "hit_rank = 1 AS is_primary", f"n_hits > {max_hits} AS suppressed"
+        "aln_id",
+        *READ,
+        "score",
+        "hit_rank",
+        "n_hits",
+        "hit_rank = 1 AS is_primary",
+        f"n_hits > {max_hits} AS suppressed",
     )
     return marked.where("NOT suppressed") if suppress else marked
 
@@ -180,6 +186,10 @@ def recount_edits(alignments: DataFrame, tiles: Measured, limits: HitLimits = Hi
         .groupBy("aln_id", "gap_len", "stated")
         .agg(F.expr(counted))
         .selectExpr(
-            "aln_id", "gap_len", "mismatches", f"mismatches + gap_len <= {limits.edit_distance} AS within_limits", status
+            "aln_id",
+            "gap_len",
+            "mismatches",
+            f"mismatches + gap_len <= {limits.edit_distance} AS within_limits",
+            status,
         )
     )

@@ -236,7 +236,13 @@ def site_database(
     found = (
         gaps.where(F.col("kind").isin(kinds))
         .selectExpr(
-            "kind", "left_contig AS contig", "left_end AS site_start", "abs(gap) AS site_len", "experiment", "read_no", "mate"
+            "kind",
+            "left_contig AS contig",
+            "left_end AS site_start",
+            "abs(gap) AS site_len",
+            "experiment",
+            "read_no",
+            "mate",
         )
         .distinct()
     )

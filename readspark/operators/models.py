@@ -39,7 +39,8 @@ def donor_sites(transcripts: DataFrame, tiles: Measured) -> DataFrame:
     )
     # `i` is the offset in the tile at which a site's context begins.
     offsets = f"sequence(int(greatest(first - tile * {TILE}, 0)), int(least(last - tile * {TILE}, {TILE - 1})))"
-    opens = f"if(strand = '+', substr(bytes, i + {FLANK + 1}, 2) = binary('GT'), substr(bytes, i + {FLANK}, 2) = binary('AC'))"
+    opens = f"""if(strand = '+',
+        substr(bytes, i + {FLANK + 1}, 2) = binary('GT'), substr(bytes, i + {FLANK}, 2) = binary('AC'))"""
     return (
         disjoint_cover(spans, ["contig", "strand"])
         .selectExpr("contig", "strand", f"start - {FLANK} AS first", f"end - {FLANK + 1} AS last")
@@ -50,7 +51,10 @@ def donor_sites(transcripts: DataFrame, tiles: Measured) -> DataFrame:
         .selectExpr("*", f"explode({offsets}) AS i")
         .where(opens)
         .selectExpr(
-            "contig", f"tile * {TILE} + i + {FLANK} AS site_pos", "strand", f"string(substr(bytes, i + 1, {_WIDTH})) AS around"
+            "contig",
+            f"tile * {TILE} + i + {FLANK} AS site_pos",
+            "strand",
+            f"string(substr(bytes, i + 1, {_WIDTH})) AS around",
         )
         .where(is_continuous("around"))
         .join(measure(donors.distinct()).lookup, ["contig", "site_pos", "strand"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,16 @@ _SEEDING_TRIES = 10
 _MAX_ITERATIONS = 200
 _MOVED_SHARE = 0.005
 
+_LOADINGS = pa.schema(
+    {
+        "component": pa.int32(),
+        "experiment": pa.int64(),
+        "loading": pa.float64(),
+        "eigenvalue": pa.float64(),
+        "variance_share": pa.float64(),
+    }
+)
+
 
 def gene_profiles(matrix: DataFrame) -> DataFrame:
     """The `profile` of each gene with a coverage in every experiment: centred log coverages."""
@@ -120,5 +131,5 @@ def principal_components(profiles: DataFrame, experiments: Sequence[int], n_comp
             vector = vector * np.sign(vector[np.abs(vector).round(12).argmax()])
             share = value / float(values.sum()) if values.sum() else None
             loadings += [(component, *entry, value, share) for entry in zip(experiments, vector.tolist())]
-    columns = "component int, experiment bigint, loading double, eigenvalue double, variance_share double"
-    return profiles.sparkSession.createDataFrame(loadings, columns)
+    table = pa.Table.from_pylist([dict(zip(_LOADINGS.names, row)) for row in loadings], _LOADINGS)
+    return profiles.sparkSession.createDataFrame(table)

@@ -202,7 +202,9 @@ def _sequence_seeds(layouts: str, mismatches: int, complement: bool, sequences:
         sequences.selectExpr("*", f"{layouts} AS layout")
         .where("layout IS NOT NULL")
         .selectExpr(
-            "_id", "layout", f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack", _digits("letters"), _called("letters")
+            "_id", "layout", f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack", _digits("letters"), _called(
+                "letters"
+            )
         )
         .selectExpr("*", "explode(array(true, false)) AS is_forward")
         .selectExpr("_id", "layout", "slack", "is_forward", *laid)

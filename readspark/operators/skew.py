@@ -101,6 +101,8 @@ def split_by_size(rows: Measured, scope: Sequence[str]) -> tuple[DataFrame, Data
     limit = task_row_limit(rows.rows.sparkSession)
     if rows.n_rows <= limit:
         return rows.rows, None
+    if not scope:
+        return rows.rows.limit(0), rows.rows
     large = measure(rows.rows.groupBy(*scope).count().where(f"count > {limit}"))
     if not large.n_rows:
         return rows.rows, None

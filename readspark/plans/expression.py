@@ -120,7 +120,11 @@ def compare_coverage(
         fpkm_rows.where("reason IS NOT NULL")
         .selectExpr("'fpkm' AS input", "experiment", "line_no", "reason")
         .union(ranges.where("range_start IS NULL").selectExpr("'ranges'", "NULL", "gene_no", "'bad_range'"))
-        .union(matrix.where("exists(coverages, _value -> _value IS NULL)").selectExpr("'matrix'", "NULL", "gene_no", "'bad_value'"))
+        .union(
+            matrix.where("exists(coverages, _value -> _value IS NULL)").selectExpr(
+                "'matrix'", "NULL", "gene_no", "'bad_value'"
+            )
+        )
     )
 
     def write_points() -> DataFrame:
@@ -128,7 +132,9 @@ def compare_coverage(
         write_delimited(points, f"{output}/points", ["gene_no"], by=["experiment"])
         return points
 
-    points, _ = run_together(spark, write_points, lambda: set_aside(malformed, f"{output}/malformed", "malformed lines"))
+    points, _ = run_together(
+        spark, write_points, lambda: set_aside(malformed, f"{output}/malformed", "malformed lines")
+    )
     return points
 
 

@@ -96,7 +96,9 @@ def map_to_transcriptome(
     spark = reads.sparkSession
     files.refuse_outputs(spark, output)
     reads, tiles = mapping_inputs(reads, genome, *READ_COLUMNS)
-    ranked = materialize(placement.map_to_transcriptome(reads, _transcriptome(annotation, tiles), limits).drop("letters"))
+    ranked = materialize(
+        placement.map_to_transcriptome(reads, _transcriptome(annotation, tiles), limits).drop("letters")
+    )
     hits = ranked.where("hit_rank > 0").select(*READ_KEY, "hit_rank", *PLACE, "cigar", "mismatches", "n_transcripts")
     run_together(
         spark,
@@ -168,7 +170,9 @@ def mapping_cascade(
     screened = materialize(
         join_measured(mappable(kept), places, ["letters"], "left")
         .where("coalesce(hit_rank, 1) = 1")
-        .selectExpr("read_id", *READ_COLUMNS, "letters", "hit_rank IS NOT NULL AS placed", "crowded IS TRUE AS multihit")
+        .selectExpr(
+            "read_id", *READ_COLUMNS, "letters", "hit_rank IS NOT NULL AS placed", "crowded IS TRUE AS multihit"
+        )
     )
     passed = screened.where("NOT multihit").select(*READ_KEY, "letters", "placed")
     on_transcripts = materialize(placement.map_to_transcriptome(passed, transcriptome, limits))

@@ -60,7 +60,9 @@ def split_multihit_reads(alignments: DataFrame, output: str, max_hits: int = Hit
     rows = alignments.selectExpr("*", f"{sam.MATE} AS mate")
 
     def write_hits() -> None:
-        mapped = rows.where(sam.IS_HIT).join(measure(verdicts.rows.where("status = 'multihit'")).lookup, READ, "left_anti")
+        mapped = rows.where(sam.IS_HIT).join(
+            measure(verdicts.rows.where("status = 'multihit'")).lookup, READ, "left_anti"
+        )
         write_table(mapped.select(*alignments.columns), f"{output}/hits")
 
     def write_reads(status: str) -> None:
@@ -107,7 +109,10 @@ def report_indels(alignments: DataFrame, output: str, rules: GapRules = GapRules
     indels = _store(junctions.indel_support(alignments, rules), output)
     run_together(
         alignments.sparkSession,
-        *[partial(formats.write_indel_bed, indels, kind, f"{output}/{kind}s.bed") for kind in ("insertion", "deletion")],
+        *[
+            partial(formats.write_indel_bed, indels, kind, f"{output}/{kind}s.bed")
+            for kind in ("insertion", "deletion")
+        ],
     )
     return indels
 

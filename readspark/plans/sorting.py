@@ -82,7 +82,9 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
         .selectExpr("*", f"CASE WHEN NOT {sam.HAS_CONTIG} THEN 3 WHEN place IS NULL THEN 2 ELSE 1 END AS section")
     )
     preamble = header.where("NOT startswith(line, '@HD')").selectExpr("line", "line_no AS place", "0 AS section")
-    ordered = arranged(rows.unionByName(preamble, allowMissingColumns=True), ["section", "place", "rname", "pos", "line"])
+    ordered = arranged(
+        rows.unionByName(preamble, allowMissingColumns=True), ["section", "place", "rname", "pos", "line"]
+    )
 
     counts = Observation()
     is_written = "true" if keep_unknown else "section != 2"

@@ -23,7 +23,8 @@ COVERAGE_VS_FPKM = f"WITH {_POINTS} SELECT * FROM points"
 
 EXPRESSION_VECTORS = f"""
 WITH {_POINTS}
-SELECT experiment, count(*) AS n_genes, list(coverage ORDER BY gene_no) AS coverages, list(fpkm ORDER BY gene_no) AS fpkms
+SELECT experiment, count(*) AS n_genes,
+    list(coverage ORDER BY gene_no) AS coverages, list(fpkm ORDER BY gene_no) AS fpkms
 FROM points GROUP BY experiment
 """
 

@@ -56,7 +56,8 @@ reach AS (
 members AS (SELECT experiment, contig, s, min(origin) AS locus_start FROM reach GROUP BY ALL)
 SELECT experiment, contig, locus_start, locus_end, n_islands, covered_len, n_fragments,
     1e9 * n_fragments / (covered_len * total) AS fpkm
-FROM (SELECT experiment, contig, locus_start, max(e) AS locus_end, count(*) AS n_islands, sum(e - s)::bigint AS covered_len
+FROM (SELECT experiment, contig, locus_start, max(e) AS locus_end, count(*) AS n_islands,
+          sum(e - s)::bigint AS covered_len
       FROM members JOIN covered USING (experiment, contig, s) GROUP BY ALL)
 JOIN (SELECT experiment, contig, locus_start, count(DISTINCT qname) AS n_fragments
       FROM members JOIN visits USING (experiment, contig, s) GROUP BY ALL) USING (experiment, contig, locus_start)

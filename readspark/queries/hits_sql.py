@@ -19,7 +19,8 @@ FROM accepted
 FILTER_HITS_BY_SCORE = f"""
 WITH {HITS}
 SELECT * FROM (
-    SELECT aln_id, unnest(['C,-14,0', 'C,-15,0', 'L,-0.6,-0.6', 'S,1,-1.25', 'G,0,-1.5']) AS score_rule, read_len, score,
+    SELECT aln_id, unnest(['C,-14,0', 'C,-15,0', 'L,-0.6,-0.6', 'S,1,-1.25', 'G,0,-1.5']) AS score_rule,
+        read_len, score,
         round(unnest([-14, -15, -0.6 - 0.6 * read_len, 1 - 1.25 * sqrt(read_len), -1.5 * ln(read_len)]), 6) AS min_score
     FROM hits)
 WHERE score >= min_score

@@ -46,7 +46,9 @@ def fusion_report(spark: SparkSession, tables: str, output: str | None = None) -
 def junction_database(spark: SparkSession, tables: str, output: str | None = None, **switches: bool) -> DataFrame:
     """Unite the annotated, listed and newly found junctions and indels without duplicates."""
     listed = load(spark, tables, "known_sites")
-    lists = run_together(spark, *[partial(unpack, listed.where(f"kind = '{kind}'"), sites.LINE) for kind in sites.KINDS])
+    lists = run_together(
+        spark, *[partial(unpack, listed.where(f"kind = '{kind}'"), sites.LINE) for kind in sites.KINDS]
+    )
     return reports.build_site_database(
         load(spark, tables, "annotation"),
         sites.read_site_lists(spark, dict(zip(sites.KINDS, lists))),

@@ -3,7 +3,8 @@
 from readspark.queries.common_sql import EXONS, HITS, LETTERS, SITES
 
 _GAPS = """usable AS (
-    SELECT * FROM (SELECT DISTINCT * FROM mapper_hits WHERE map_type = 'segment' AND seg_num IS NOT NULL AND mismatches <= 2)
+    SELECT * FROM (SELECT DISTINCT * FROM mapper_hits
+                   WHERE map_type = 'segment' AND seg_num IS NOT NULL AND mismatches <= 2)
     QUALIFY count(*) OVER (PARTITION BY experiment, read_no, mate, seg_num) <= 40),
 gaps AS (
     SELECT * FROM (
@@ -132,9 +133,10 @@ seen AS (
         count(DISTINCT experiment) AS n_experiments
     FROM introns GROUP BY ALL)
 SELECT j.contig, s AS intron_start, e AS intron_end,
-    CASE WHEN EXISTS (FROM annotated a WHERE a.contig = j.contig AND a.intron_start = s AND a.intron_end = e) THEN 'annotated'
-        WHEN EXISTS (FROM sites k WHERE kind = 'junction' AND k.contig = j.contig AND site_start = s AND site_len = e - s)
-            THEN 'listed'
+    CASE WHEN EXISTS (FROM annotated a WHERE a.contig = j.contig AND a.intron_start = s AND a.intron_end = e)
+            THEN 'annotated'
+        WHEN EXISTS (FROM sites k WHERE kind = 'junction' AND k.contig = j.contig
+            AND site_start = s AND site_len = e - s) THEN 'listed'
         ELSE ['novel', 'one_end', 'new_pairing'][1
             + (EXISTS (FROM annotated a WHERE a.contig = j.contig AND a.intron_start = s))::int
             + (EXISTS (FROM annotated a WHERE a.contig = j.contig AND a.intron_end = e))::int] END AS junction_class,

@@ -113,7 +113,9 @@ def microexon_search(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _spliced_job(tables: str) -> spliced.SplicedJob:
-    return spliced.SplicedJob(*[table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites")])
+    return spliced.SplicedJob(
+        *[table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites")]
+    )
 
 
 def spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ judged AS (
             WHEN 'phred64' THEN c - 64 ELSE round(10 * log10(1 + pow(10, (c - 64) / 10)))::int END) END AS q
     FROM coded)
 SELECT read_id, scale, status,
-    CASE WHEN status = 'ok' THEN coalesce(array_to_string(list_transform(q, lambda v: chr(v + 33)), ''), '') END AS qual33,
+    CASE WHEN status = 'ok'
+        THEN coalesce(array_to_string(list_transform(q, lambda v: chr(v + 33)), ''), '') END AS qual33,
     list_avg(q) AS mean_quality
 FROM judged
 """

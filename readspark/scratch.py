@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows whose true size is known, so that a join strategy can rest on it."""
+    """Stored rows whose true size is known, so that a join strategy can rest on it."""
 
     rows: DataFrame
     n_rows: int
@@ -88,10 +89,22 @@ class Measured:
 def measure(rows: DataFrame, **facts: str) -> Measured:
     """Checkpoint `rows`, taking their size and the SQL aggregates in `facts` in the same pass."""
     checkpoint_folder(rows.sparkSession)
+    return _measured(rows, lambda observed: observed.checkpoint(), facts)
+
+
+def measure_afresh(rows: DataFrame, **facts: str) -> Measured:
+    """Like `measure`, for the state of a loop.
+
+    A checkpoint inherits the optimizer's size estimate, which every self-join squares until mere
+    planning takes minutes. A written table starts again from its real size.
+    """
+    return _measured(rows, materialize, facts)
+
+
+def _measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame], facts: dict[str, str]) -> Measured:
     aggregates = {"n_rows": "count(*)", "n_bytes": f"sum({_row_bytes(rows)})", **facts}
     observation = Observation()
-    columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    stored = rows.observe(observation, *columns).checkpoint()
+    stored = store(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]))
     seen = observation.get
     return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 

@@ -50,7 +50,9 @@ def write_alignments(
         write_text(headers, f"{path}/_header", "line", by=["experiment"], order=["line_no", "line"])
     else:
         # A header line passes for a SAM row whose only field is the first.
-        preamble = headers.selectExpr("experiment", "0 AS _section", "line_no AS _place", "line AS _name", "line AS qname")
+        preamble = headers.selectExpr(
+            "experiment", "0 AS _section", "line_no AS _place", "line AS _name", "line AS qname"
+        )
         lines = rows.unionByName(measure(preamble).rows, allowMissingColumns=True)
         write_text(lines, path, sam.LINE, by=["experiment"], order=keys)
 

@@ -6,9 +6,9 @@ An existing path is refused, except by the writers that replace single experimen
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from readspark import files
 from readspark.operators.numbering import sort_spread
@@ -75,25 +75,22 @@ def reopen(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_experiments(
-    rows: DataFrame, path: str, rerun: DataFrame, file_format: str = "parquet"
-) -> None:
+def replace_experiments(rows: DataFrame, path: str, rerun: DataFrame, file_format: str = "parquet") -> None:
     """Write `rows` by experiment, replacing the earlier output of just the experiments in `rerun`.
 
-    An experiment that was run again but now has no rows is left with an empty output.
+    The new output is complete before anything is touched. Nothing is deleted: what it replaces is
+    kept below `_replaced`, which readers skip. An experiment that now has no rows has no folder.
     """
     spark = rows.sparkSession
-    earlier = files.names(spark, path, "experiment=*")
-    written = Observation()
-    (
-        rows.observe(written, F.expr("collect_set(concat('experiment=', experiment)) AS folders"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("experiment")
-        .save(path, file_format)
-    )
-    untouched = sorted(set(earlier) - set(written.get["folders"]))
-    if untouched:
-        folders = rerun.selectExpr("concat('experiment=', experiment) AS folder")
-        for (folder,) in folders.where(F.col("folder").isin(untouched)).distinct().collect():
-            rows.drop("experiment").limit(0).write.save(f"{path}/{folder}", file_format, "overwrite")
+    writer = rows.write.partitionBy("experiment").format(file_format)
+    if not files.exists(spark, path):
+        writer.save(path)
+        return
+    draft = f"{files.make_temporary_folder(spark, path, '_draft')}/rows"
+    writer.save(draft)
+    history = f"{path}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    for (experiment,) in rerun.select("experiment").distinct().collect():
+        folder = f"experiment={experiment}"
+        for source, target in ((path, history), (draft, path)):
+            if files.exists(spark, f"{source}/{folder}"):
+                files.publish(spark, f"{source}/{folder}", f"{target}/{folder}")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from readspark import files
 from readspark.scratch import scratch_path
+from readspark.session import overridden, shuffle_partitions
 from readspark.sources.tables import SCHEMAS
 
 # State outgrows the heap when every id is remembered, so it goes to disk unless the session says otherwise.
@@ -27,11 +28,12 @@ class Pace:
 
     Without `every`, such as "1 minute", it takes what has arrived and stops. Without `max_delay`
     no row is ever too late and every id is remembered; with it, such as "2 days", older state is
-    let go and rows later than that are dropped.
+    let go and rows later than that are dropped. `state_partitions` is fixed by a job's first start.
     """
 
     every: str | None = None
     max_delay: str | None = None
+    state_partitions: int | None = None
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -48,16 +50,15 @@ def once(stream: DataFrame, keys: Sequence[str], time: str, pace: Pace) -> DataF
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
-    """Start a query that saves its progress in `output`, from where the next start carries on."""
+    """Start a query that saves its progress in `output`, from where the next start carries on.
+
+    Every batch commits every partition of the state, so by default there is at most one per core.
+    """
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    partitions = pace.state_partitions or min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with overridden(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)}):
         return paced.option("checkpointLocation", f"{output}/progress").start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def backfill(rows: DataFrame, table: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
@@ -66,8 +67,7 @@ def backfill(rows: DataFrame, table: str, job: Callable[[DataFrame], StreamingQu
     The job is stopped after each delivery and restarted from its saved progress for the next.
     """
     spark = rows.sparkSession
-    waiting = scratch_path(spark, "deliveries")
-    arrived = files.make_temporary_folder(spark, scratch_path(spark, "landing"), table)
+    waiting, arrived = scratch_path(spark, "deliveries"), scratch_path(spark, "arrivals")
     dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {deliveries} AS delivery")
     dealt.write.partitionBy("delivery").parquet(waiting)
     for name in files.names(spark, waiting, "delivery=*"):

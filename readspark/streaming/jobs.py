@@ -38,7 +38,14 @@ def prepare_reads(
 ) -> StreamingQuery:
     """Append the reads worth mapping to `kept`, and keep the `summary` per experiment and mate current."""
     table = read_summary_table(output)
-    merges = {"n_in": "sum", "n_kept": "sum", "n_dropped": "sum", "min_len": "min", "max_len": "max", "last_sequenced_at": "max"}
+    merges = {
+        "n_in": "sum",
+        "n_kept": "sum",
+        "n_dropped": "sum",
+        "min_len": "min",
+        "max_len": "max",
+        "last_sequenced_at": "max",
+    }
 
     def take(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -125,7 +132,9 @@ def count_junctions(alignments: DataFrame, output: str, pace: Pace = Pace()) ->
 
 def gene_count_table(output: str) -> UpsertTable:
     """The table that `count_genes` keeps current."""
-    return UpsertTable(f"{output}/counts", "experiment bigint, gene_id string, n_fragments bigint, first_seen timestamp", CELL)
+    return UpsertTable(
+        f"{output}/counts", "experiment bigint, gene_id string, n_fragments bigint, first_seen timestamp", CELL
+    )
 
 
 def count_genes(alignments: DataFrame, genes: Measured, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -166,7 +175,14 @@ def watch_mapping_rate(
             F.expr("count_if(is_hit) AS n_hits"),
             F.expr("count_if(is_hit AND has_intron) AS n_spliced"),
         )
-        .selectExpr("experiment", "window.start AS window_start", "n_rows", "n_hits", "n_spliced", "n_hits / n_rows AS mapped_rate")
+        .selectExpr(
+            "experiment",
+            "window.start AS window_start",
+            "n_rows",
+            "n_hits",
+            "n_spliced",
+            "n_hits / n_rows AS mapped_rate",
+        )
     )
     return _keep_current(rates, mapping_rate_table(output), output, pace)
 

@@ -145,7 +145,9 @@ class Genome:
 
         def walk(strand, read, contig, positions, under, cuts):
             wrong = misses(read[: len(under)], under)
-            if len(wrong) > 2 or any(sum(-anchor <= at - cut < anchor for at in wrong) > anchor_mismatches for cut in cuts):
+            if len(wrong) > 2 or any(
+                sum(-anchor <= at - cut < anchor for at in wrong) > anchor_mismatches for cut in cuts
+            ):
                 return
             if len(under) == len(read):
                 if len(read) - cuts[-1] >= anchor:
@@ -154,8 +156,17 @@ class Genome:
             for end in introns.ends.get((contig, positions[-1] + 1), ()):
                 rest = len(read) - len(under)
                 for size in range(1, rest + 1):
-                    if (size == rest or (contig, end + size) in introns.ends) and (block := self.fetch(contig, end, size)):
-                        walk(strand, read, contig, [*positions, *range(end, end + size)], under + block, [*cuts, len(under)])
+                    if (size == rest or (contig, end + size) in introns.ends) and (
+                        block := self.fetch(contig, end, size)
+                    ):
+                        walk(
+                            strand,
+                            read,
+                            contig,
+                            [*positions, *range(end, end + size)],
+                            under + block,
+                            [*cuts, len(under)],
+                        )
 
         for strand, read in both_strands(seq):
             for cut, starts in enumerate(self._scan(read, 2)[:-1]):

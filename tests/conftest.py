@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from readspark.session import build_session
-from tests.labs import WITHOUT_SHORTCUTS, Lab, settings
+from readspark.session import build_session, overridden
+from tests.labs import WITHOUT_SHORTCUTS, Lab
 from tests.made_up_lab import MadeUpLab, write_tables
 
 LABS = ("made_up", "sample", "empty", "shuffled")
@@ -29,7 +29,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -72,5 +71,5 @@ def any_lab(request) -> Lab:
 @pytest.fixture
 def at_scale(spark):
     """Make the session take the paths that it takes for data of any size."""
-    with settings(spark, WITHOUT_SHORTCUTS):
+    with overridden(spark, WITHOUT_SHORTCUTS):
         yield spark

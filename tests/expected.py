@@ -36,7 +36,9 @@ class Expected:
 
     @cached_property
     def reads(self) -> list[tuple]:
-        return sql_rows(self.folder, f"WITH {JUDGED_READS} SELECT read_id, experiment, mate, upper(seq), reason IS NULL FROM judged")
+        return sql_rows(
+            self.folder, f"WITH {JUDGED_READS} SELECT read_id, experiment, mate, upper(seq), reason IS NULL FROM judged"
+        )
 
     @cached_property
     def mappable(self) -> list[tuple]:
@@ -163,7 +165,9 @@ class Expected:
     @cached_property
     def alignments(self) -> list[tuple]:
         introns = {
-            experiment: Introns(self.genome, self.known_introns + [row[1:4] for row in self.discovered if row[0] == experiment])
+            experiment: Introns(
+                self.genome, self.known_introns + [row[1:4] for row in self.discovered if row[0] == experiment]
+            )
             for experiment in {read[1] for read in self.reads}
         }
         rows = []
@@ -204,7 +208,14 @@ class Expected:
                         touching[experiment, gene].add(names[read_id])
                 position += int(size)
         return [
-            (experiment, gene, length, n := len(touching[experiment, gene]), len(total), 1e9 * n / (length * len(total)))
+            (
+                experiment,
+                gene,
+                length,
+                n := len(touching[experiment, gene]),
+                len(total),
+                1e9 * n / (length * len(total)),
+            )
             for experiment, total in totals.items()
             for gene, length in lengths.items()
         ]
@@ -253,5 +264,15 @@ class Expected:
                     lengths[-1] += len(line.rstrip(" \t\r"))
             usable = [length for length in lengths if length >= 20]
             mixed = {"fastq", "fasta"} <= formats[group(path)]
-            rows.append((path, kind, len(lengths), len(lengths) - len(usable), min(usable, default=None), max(usable, default=None), mixed))
+            rows.append(
+                (
+                    path,
+                    kind,
+                    len(lengths),
+                    len(lengths) - len(usable),
+                    min(usable, default=None),
+                    max(usable, default=None),
+                    mixed,
+                )
+            )
         return rows

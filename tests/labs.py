@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib import import_module
 from pathlib import Path
@@ -12,7 +11,7 @@ import pyarrow.dataset as ds
 from pyspark.sql import Row, SparkSession
 
 from readspark.queries.catalog import writes_files
-from readspark.session import BROADCAST_BYTES, TASK_ROWS
+from readspark.session import BROADCAST_BYTES, TASK_ROWS, overridden
 from readspark.sources.tables import load
 from tests.comparing import rows_of, sql_rows
 from tests.expected import Expected
@@ -25,21 +24,6 @@ WITHOUT_SHORTCUTS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def sql_of(query: Callable) -> str | None:
     """The SQL that states a query's result, from the module beside the query's own."""
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
@@ -74,7 +58,7 @@ class Lab:
     def run(self, query: Callable) -> Run:
         if query not in self._runs:
             output = self.outputs / query.__name__
-            with settings(self.spark, self.overrides):
+            with overridden(self.spark, self.overrides):
                 result = query(self.spark, self.tables, *[str(output)] * writes_files(query))
                 self._runs[query] = Run(result.columns, [Row(*result.columns)(*row) for row in rows_of(result)], output)
         return self._runs[query]

@@ -93,7 +93,11 @@ class MadeUpLab:
         return [*self.pieces, ("empty", 0, "")]
 
     def _introns(self) -> list[tuple]:
-        return [(contig, left[1], right[0], strand) for contig, strand, exons in self.genes for left, right in pairwise(exons)]
+        return [
+            (contig, left[1], right[0], strand)
+            for contig, strand, exons in self.genes
+            for left, right in pairwise(exons)
+        ]
 
     def _annotation(self) -> list[tuple]:
         rows = []
@@ -104,17 +108,27 @@ class MadeUpLab:
             for t, isoform in enumerate(isoforms[: self.random.randint(1, 4)]):
                 gene = self.mostly(f"g{g}", f"G{g}", "g0")
                 for start, end in [*isoform, isoform[0]]:
-                    entries = [f'gene_id "{gene}";', f'transcript_id "t{g}.{t}";', 'ref_gene_id "x";', 'note "β; gene_id";']
+                    entries = [
+                        f'gene_id "{gene}";', f'transcript_id "t{g}.{t}";', 'ref_gene_id "x";', 'note "β; gene_id";'
+                    ]
                     self.random.shuffle(entries)
                     rows.append((contig, "lab", "exon", start + 1, end, 0.5, strand, None, " ".join(entries)))
-        for column, value in [(0, None), (0, "other"), (2, "CDS"), (3, 0), (4, None), (6, "."), (8, None), (8, 'gene_id "";')]:
+        for column, value in [
+            (0, None), (0, "other"), (2, "CDS"), (3, 0), (4, None), (6, "."), (8, None), (8, 'gene_id "";')
+        ]:
             row = self.random.choice(rows)
             rows.append((*row[:column], value, *row[column + 1 :]))
         return [(3 * i + 2, *row) for i, row in enumerate(rows)]
 
     def _known_sites(self) -> list[tuple]:
         rows = [
-            ("junction", self.mostly(contig, None, "other"), start - self.mostly(1, 3), self.mostly(end, None, start, end + 2), self.one_of(strand, "+", "?", None))
+            (
+                "junction",
+                self.mostly(contig, None, "other"),
+                start - self.mostly(1, 3),
+                self.mostly(end, None, start, end + 2),
+                self.one_of(strand, "+", "?", None),
+            )
             for contig, start, end, strand in self._introns()[::2]
         ]
         rows += [
@@ -133,27 +147,54 @@ class MadeUpLab:
         start = self.mostly(self.random.randint(0, max(len(source) - size, 0)), 0, max(len(source) - size, 0))
         seq = self.mutate(source[start : start + size], self.one_of(0, 0, 1, 2, 3))
         cut = self.random.randint(0, len(seq))
-        seq = self.mostly(seq, seq[:cut] + seq[cut + self.one_of(1, 2) :], seq[:cut] + self.letters(self.one_of(1, 2)) + seq[cut:])
+        seq = self.mostly(
+            seq, seq[:cut] + seq[cut + self.one_of(1, 2) :], seq[:cut] + self.letters(self.one_of(1, 2)) + seq[cut:]
+        )
         return self.one_of(seq, reverse_complement(seq))
 
     def _time(self) -> datetime:
         return _START + timedelta(minutes=30 * self.random.randrange(12))
 
     def _seq_reads(self) -> list[tuple]:
-        odd = ["", "ACGT" * 4, "C" * 4 + "A" * 16, "GC" + "T" * 60, "G" * 18 + "CA", "NN" + "ACG" * 6, "NNN" + "ACG" * 6, "AC.GTé" * 5, self.repeat]
+        odd = [
+            "",
+            "ACGT" * 4,
+            "C" * 4 + "A" * 16,
+            "GC" + "T" * 60,
+            "G" * 18 + "CA",
+            "NN" + "ACG" * 6,
+            "NNN" + "ACG" * 6,
+            "AC.GTé" * 5,
+            self.repeat,
+        ]
         rows = []
         for i, seq in enumerate([self._read() for _ in range(700)] + odd):
             qual = self.mostly(self.letters(len(seq), "@AIh~\\"), None, "I", self.letters(len(seq), ";5'é"))
             name = f"r{i // 4}" + self.mostly("", "/1", "/2")
-            rows.append((7 * i, self.one_of(1, 2, 3, 4), i % 2 + 1, name, None, self.mostly(seq, seq.lower()), qual, self._time()))
+            rows.append(
+                (
+                    7 * i,
+                    self.one_of(1, 2, 3, 4),
+                    i % 2 + 1,
+                    name,
+                    None,
+                    self.mostly(seq, seq.lower()),
+                    qual,
+                    self._time(),
+                )
+            )
         return [*rows, (-5, 9, 1, "alone", "", "A" * 30, None, _START), (10**15, *rows[0][1:])]
 
     def _cigar(self) -> tuple[str, int, str]:
         contig, start, end, _ = self.random.choice(self._introns())
-        before = self.one_of(7, 8, 30)
-        spliced = f"{before}{self.one_of('M', '=')}{end - start + self.mostly(0, 20)}N{self.one_of('8M', '30M', '2I20M')}"
-        free = "".join(f"{self.one_of(1, 2, 3, 9, 60)}{self.one_of(*'MMMIDNSHP=X')}" for _ in range(self.random.randint(1, 6)))
-        cigar = self.mostly(self.one_of(spliced, free, "30M", "36M"), "*", "0M5M", "030M", "5M\r", "700M", "9M600000N9M", "1234567890M")
+        before, after = self.one_of(7, 8, 30), self.one_of("8M", "30M", "2I20M")
+        spliced = f"{before}{self.one_of('M', '=')}{end - start + self.mostly(0, 20)}N{after}"
+        free = "".join(
+            f"{self.one_of(1, 2, 3, 9, 60)}{self.one_of(*'MMMIDNSHP=X')}" for _ in range(self.random.randint(1, 6))
+        )
+        cigar = self.mostly(
+            self.one_of(spliced, free, "30M", "36M"), "*", "0M5M", "030M", "5M\r", "700M", "9M600000N9M", "1234567890M"
+        )
         return contig, start - before + 1 + (0 if cigar == spliced else self.random.randrange(-60, 200)), cigar
 
     def _alignment(self, experiment: int, name: str, mate: int, contig: str, pos: int, cigar: str) -> tuple:
@@ -163,11 +204,29 @@ class MadeUpLab:
                 seq += operation in "M=X" and self.genome.fetch(contig, at, int(size)) or self.letters(int(size))
             at += int(size) if operation in "M=XDN" else 0
         seq = self.mostly(self.mutate(seq, self.one_of(0, 0, 1, 3)), "*", seq.lower(), seq[:-1])
-        tags = [f"{tag}:i:{self.mostly(self.one_of(*values), 'x', 2**31, '+1')}" for tag, values in (("AS", (0, -6, -15)), ("XM", (0, 1, 3)), ("NM", (0, 1, 2)), ("AS", (-1,)))]
+        tags = [
+            f"{tag}:i:{self.mostly(self.one_of(*values), 'x', 2**31, '+1')}"
+            for tag, values in (("AS", (0, -6, -15)), ("XM", (0, 1, 3)), ("NM", (0, 1, 2)), ("AS", (-1,)))
+        ]
         tags = self.mostly([*tags, self.one_of("XS:A:+", "XS:A:-", "CO:Z:a b")], None, [], tags[1:3])
         flag = 64 * mate + self.mostly(16 * (mate - 1), 16, 0) + self.mostly(0, 256, 256, 4)
         contig = self.mostly(contig, "*", "*", "other")
-        return (experiment, name, flag, contig, self.mostly(pos, pos, pos, 0), 9, cigar, "=", 0, 0, seq, self.letters(len(seq), "#5I"), tags, self._time())
+        return (
+            experiment,
+            name,
+            flag,
+            contig,
+            self.mostly(pos, pos, pos, 0),
+            9,
+            cigar,
+            "=",
+            0,
+            0,
+            seq,
+            self.letters(len(seq), "#5I"),
+            tags,
+            self._time(),
+        )
 
     def _alignments(self) -> list[tuple]:
         rows = []
@@ -177,13 +236,19 @@ class MadeUpLab:
                 contig, pos, cigar = self._cigar()
                 rows.append(self._alignment(experiment, name, 1, contig, pos, cigar))
                 for _ in range(self.mostly(1, 0, 3)):
-                    rows.append(self._alignment(experiment, name, 2, contig, pos + self.one_of(10, 80, 80, 140, 400), "30M"))
+                    rows.append(
+                        self._alignment(experiment, name, 2, contig, pos + self.one_of(10, 80, 80, 140, 400), "30M")
+                    )
         rows += [(*row[:-1], self._time()) for row in self.random.sample(rows, 60)]
         return [(5 * i, *row) for i, row in enumerate(self.random.sample(rows, len(rows)))]
 
     def _sam_header(self) -> list[tuple]:
-        lines = ["@HD\tVN:1.0", "@SQ\tSN:c-2\tLN:x", "@SQ\tLN:9\tSN:c1", "@SQ\tLN:4", "@SQ\tSN:c-2\tLN:5", "@SQ\tSN:unused"]
-        lines += ["@CO\t@SQ SN:other", "@SQX\tSN:other", "@PG\tID:é ", "@SQ\tSN:01\tLN:30000000", "@SQ\tSN:C1\tSN:other"]
+        lines = [
+            "@HD\tVN:1.0", "@SQ\tSN:c-2\tLN:x", "@SQ\tLN:9\tSN:c1", "@SQ\tLN:4", "@SQ\tSN:c-2\tLN:5", "@SQ\tSN:unused"
+        ]
+        lines += [
+            "@CO\t@SQ SN:other", "@SQX\tSN:other", "@PG\tID:é ", "@SQ\tSN:01\tLN:30000000", "@SQ\tSN:C1\tSN:other"
+        ]
         return [(2 * i + 5, line) for i, line in enumerate(lines)]
 
     def _experiments(self) -> list[tuple]:
@@ -204,12 +269,30 @@ class MadeUpLab:
                 size = self.mostly(25, 20)
                 for copy in range(self.one_of(40, 41, 46) if read_no < 4 else self.mostly(1, 0, 3)):
                     segment = (25 * number, self.mostly(number, number, None), self.mostly(n_segs, n_segs, None, 3))
-                    rows.append((*read, *segment, self.mostly("c1", "c1", "C1", "chrM"), at + copy, size, strand, self.mostly(0, 1, 1, 2, 3, None)))
-                at += size + self.mostly(self.one_of(0, 0, 2, -2, 50, 10_000_000), 3, 4, -3, -4, 49, 500_000, 500_001, -10_000_000)
+                    rows.append(
+                        (
+                            *read,
+                            *segment,
+                            self.mostly("c1", "c1", "C1", "chrM"),
+                            at + copy,
+                            size,
+                            strand,
+                            self.mostly(0, 1, 1, 2, 3, None),
+                        )
+                    )
+                at += size + self.mostly(
+                    self.one_of(0, 0, 2, -2, 50, 10_000_000), 3, 4, -3, -4, 49, 500_000, 500_001, -10_000_000
+                )
         for read_no in range(400):
             gene = self.random.randrange(len(self.genes))
             for isoform in self.random.sample(range(4), self.random.randint(1, 3)):
-                place = (f"t{gene}.{isoform}", self.mostly(self.random.randrange(160), -1, 0, 80), self.one_of(20, 50), self.one_of("+", "-"), None)
+                place = (
+                    f"t{gene}.{isoform}",
+                    self.mostly(self.random.randrange(160), -1, 0, 80),
+                    self.one_of(20, 50),
+                    self.one_of("+", "-"),
+                    None,
+                )
                 rows.append((read_no % 3, "transcript", read_no, self.one_of(1, 2), None, None, None, *place))
         return [(i, *row) for i, row in enumerate(rows)]
 
@@ -229,28 +312,50 @@ class MadeUpLab:
             files[f"reads/run %+é/{name}.fq"] = self.fastq_lines(self.mostly(6, 5))
             lines = self.fastq_lines(8)
             cut = self.random.randrange(len(lines))
-            damaged = self.one_of(lines[:cut], lines[:cut] + lines[cut + 1 :], [">a", "ACGT" * 6 + " ", "", ">", ">b", "AC"], ["#"] * 10 + lines)
+            damaged = self.one_of(
+                lines[:cut],
+                lines[:cut] + lines[cut + 1 :],
+                [">a", "ACGT" * 6 + " ", "", ">", ">b", "AC"],
+                ["#"] * 10 + lines,
+            )
             files[f"reads/b/{name}.fq"] = ["# made up", *damaged]
         files["reads/1.1.fq"] = files["reads/b/c/1.1.fq"] = files["reads/b/notes.txt"] = self.fastq_lines(2)
         for name in ("a", "b"):
             fasta = files[f"fasta/{name}.fa"] = ["; made up"]
             for title in (">x y", ">", "> z", ">x", ">tiny", ">long\r"):
                 seq, width = self.letters(self.one_of(0, 2, 3, 1000, 1101, 4321), "ACgtN"), self.one_of(7, 60, 2500)
-                fasta += [title, *(seq[at : at + width] + self.mostly("", " \r") for at in range(0, len(seq), width)), ""]
+                fasta += [
+                    title, *(seq[at : at + width] + self.mostly("", " \r") for at in range(0, len(seq), width)), ""
+                ]
             colors = files[f"color/{name}.fq"] = []
             for i in range(60):
                 bases = "T" + re.sub("[^ACGT]", "A", self._read())
                 text = "T" + "".join(str(CALLED.index(a) ^ CALLED.index(b)) for a, b in pairwise(bases))
-                text = self.mostly(text, text[:26] + "." + text[27:], "." + text[1:], text.lower(), text[:9] + "4" + text[10:], "G")
+                text = self.mostly(
+                    text, text[:26] + "." + text[27:], "." + text[1:], text.lower(), text[:9] + "4" + text[10:], "G"
+                )
                 colors += [f" @c{i}", text, *self.mostly([], [" "]), "+", "I" * self.mostly(len(text), 30)]
             colors += ["@cut", "T0"]
         files["fasta/reads.fa"] = self.fastq_lines(1)
-        fields = ["q:[:[", "0", "c1", "7", "9", "4M", "=", "-3", "0", "ACGT", "II]I", *(f"T{i}:Z:]]" for i in range(12))]
+        fields = [
+            "q:[:[", "0", "c1", "7", "9", "4M", "=", "-3", "0", "ACGT", "II]I", *(f"T{i}:Z:]]" for i in range(12))
+        ]
         counts = (0, 3, 10, 11, 12, 13, 20, 21, 22)
         files["sam/1/a.sam"] = ["@HD", *("\t".join(fields[:n]) for n in counts), "\t".join(fields[:11]) + "\t\ta b\r"]
-        files["sam/2/a.sam"] = ["\t".join(["", flag, *fields[2:]]) for flag in ("-0", "+1", " 1", "1.0", "2147483648", "")]
+        files["sam/2/a.sam"] = [
+            "\t".join(["", flag, *fields[2:]]) for flag in ("-0", "+1", " 1", "1.0", "2147483648", "")
+        ]
         spaced = [self.mostly("", " \t") + self.one_of(" ", "\t", " \t ").join(fields[:n]) for n in counts]
-        for path in ("dump/1/a.txt", "sort/1/c-2-900", "sort/1/c1-1000", "sort/01/a-0900", "sort/2/x-5", "sort/1/UNMAPPED-0", "sort/x/c1-5", "sort/1/c1"):
+        for path in (
+            "dump/1/a.txt",
+            "sort/1/c-2-900",
+            "sort/1/c1-1000",
+            "sort/01/a-0900",
+            "sort/2/x-5",
+            "sort/1/UNMAPPED-0",
+            "sort/x/c1-5",
+            "sort/1/c1",
+        ):
             files[path] = spaced
         return [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]
 
@@ -258,7 +363,15 @@ class MadeUpLab:
         lines = []
         for i in range(150):
             start = 100 * i + self.mostly(0, -100, -250, 2**33)
-            lines.append(self.mostly(f"{start}..{start + self.one_of(0, 1, 64, 99, 700)}\t+", f"{start}..{start + 90}", f"<{start}..9", "", "9..3"))
+            lines.append(
+                self.mostly(
+                    f"{start}..{start + self.one_of(0, 1, 64, 99, 700)}\t+",
+                    f"{start}..{start + 90}",
+                    f"<{start}..9",
+                    "",
+                    "9..3",
+                )
+            )
         return [(2 * i + 3, line) for i, line in enumerate([*lines, f"9000..{10**18 - 1}"])]
 
     def _coverage_matrix(self) -> list[tuple]:

@@ -14,12 +14,11 @@ from readspark.operators.placement import mappable, place
 from readspark.operators.spliced import align_spliced
 from readspark.queries import coverage
 from readspark.queries.common_sql import EXONS
-from readspark.session import BROADCAST_BYTES
+from readspark.session import BROADCAST_BYTES, overridden
 from readspark.sources.tables import SCHEMAS
 from tests.brute_force import Introns, cigar_of, reverse_complement
 from tests.comparing import assert_same_rows
 from tests.expected import ranked
-from tests.labs import settings
 from tests.made_up_lab import MadeUpLab
 
 
@@ -46,9 +45,11 @@ def test_seeds_grow_with_the_genome():
 def test_placement_is_exhaustive_on_every_join_path(spark, made_up, mismatches, broadcast_bytes):
     reads = {read[3] for read in made_up.expected.mappable if set(read[3]) <= set("ACGTN")}
     wanted = [
-        (seq.replace("N", "n"), *where, n) for seq in reads for n, *where in made_up.expected.genome.places(seq, mismatches)
+        (
+            seq.replace("N", "n"), *where, n
+        ) for seq in reads for n, *where in made_up.expected.genome.places(seq, mismatches)
     ]
-    with settings(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
+    with overridden(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
         sequences = mappable(spark.createDataFrame([(seq,) for seq in reads], "seq string"))
         assert_same_rows(place(sequences, tile_genome(made_up.table("genome")), mismatches), wanted)
 
@@ -61,14 +62,16 @@ def test_spliced_alignment_with_short_inexact_anchors(spark, made_up):
     assert any(row[5].count("N") > 2 for row in wanted)
 
     columns = "contig string, intron_start bigint, intron_end bigint, experiment bigint"
-    with settings(spark, {BROADCAST_BYTES: "10000"}):
+    with overridden(spark, {BROADCAST_BYTES: "10000"}):
         found = align_spliced(
             mappable(spark.createDataFrame(reads, "read_id bigint, experiment bigint, seq string")),
             spark.createDataFrame([(*intron, None) for intron in expected.known_introns], columns),
             tile_genome(made_up.table("genome")),
             Splicing(anchor=5, anchor_mismatches=1),
         )
-    assert_same_rows(found.select("read_id", "hit_rank", "contig", "hit_start", "strand", "cigar", "mismatches"), wanted)
+    assert_same_rows(
+        found.select("read_id", "hit_rank", "contig", "hit_start", "strand", "cigar", "mismatches"), wanted
+    )
 
 
 def test_planted_microexons_are_found_on_both_strands(spark):

@@ -11,9 +11,8 @@ from readspark.operators import intervals, numbering, skew
 from readspark.operators.ambiguity import gene_links, share_by_evidence
 from readspark.operators.components import components
 from readspark.scratch import measure
-from readspark.session import BROADCAST_BYTES, TASK_ROWS
+from readspark.session import BROADCAST_BYTES, TASK_ROWS, overridden
 from tests.comparing import assert_same_rows, rows_of
-from tests.labs import settings
 
 BIN = 1 << intervals.BIN_BITS
 
@@ -67,7 +66,9 @@ def test_islands_and_depths_continue_across_bins(at_scale):
             wanted_islands.append((key, start, end, 1, end - start))
     for key in "ab":
         borders = sorted({border for row in rows for border in row[1:]})
-        for depth, steps in groupby(pairwise(borders), lambda step: sum(k == key and s <= step[0] < e for k, s, e in rows)):
+        for depth, steps in groupby(
+            pairwise(borders), lambda step: sum(k == key and s <= step[0] < e for k, s, e in rows)
+        ):
             steps = list(steps)
             wanted_runs += [(key, depth, steps[0][0], steps[-1][1])] if depth else []
     assert_same_rows(intervals.islands(frame(at_scale, rows), ["k"]), wanted_islands)
@@ -95,8 +96,12 @@ def test_overlap_join_finds_each_pair_once(at_scale):
 
 def test_highest_overlapping_value(spark):
     rows = [(*span, random.Random(i).randrange(500)) for i, span in enumerate(spans(200))]
-    found = intervals.highest_overlapping(frame(spark, rows, "k string, start bigint, end bigint, v int"), ["k"], "v", "top")
-    wanted = [(k, s, e, v, max(row[3] for row in rows if row[0] == k and row[1] < e and s < row[2])) for k, s, e, v in rows]
+    found = intervals.highest_overlapping(
+        frame(spark, rows, "k string, start bigint, end bigint, v int"), ["k"], "v", "top"
+    )
+    wanted = [
+        (k, s, e, v, max(row[3] for row in rows if row[0] == k and row[1] < e and s < row[2])) for k, s, e, v in rows
+    ]
     assert_same_rows(found, wanted)
 
 
@@ -124,7 +129,7 @@ def test_a_hot_key_of_a_large_lookup_is_split_at_run_time(at_scale):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
     }
-    with settings(at_scale, small_limits):
+    with overridden(at_scale, small_limits):
         joined = rows.join(lookup, "k").agg(F.max("payload"))
         joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -134,7 +139,7 @@ def test_only_what_is_measured_small_is_broadcast(spark):
     rows = measure(spark.range(100).selectExpr("id", "repeat('x', 1000) AS text"))
     assert rows.n_rows == 100 and rows.n_bytes > 100_000
     for limit, strategy in ((200_000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
-        with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        with overridden(spark, {BROADCAST_BYTES: str(limit)}):
             assert strategy in spark.range(5).join(rows.lookup, "id")._jdf.queryExecution().executedPlan().toString()
 
 
@@ -149,12 +154,17 @@ def test_prefilter_keeps_every_match_and_little_else(spark):
 def test_components_in_one_task_and_by_joins(spark, task_rows):
     path = random.Random(1).sample(range(100, 140), 40)
     edges = [(1, *edge) for edge in pairwise(path)] + [(1, 9, leaf) for leaf in range(3, 30)] + [(2, 5, 4), (2, 8, 8)]
-    with settings(spark, {TASK_ROWS: str(task_rows)}):
+    with overridden(spark, {TASK_ROWS: str(task_rows)}):
         found = components(frame(spark, edges, "scope int, a int, b int"), ["scope"])
     wanted = [(1, node, 100) for node in range(101, 140)] + [(1, node, 3) for node in range(4, 30)] + [(2, 5, 4)]
     assert_same_rows(found, wanted)
 
 
+def test_components_of_one_large_graph(at_scale):
+    found = components(frame(at_scale, [("b", "a"), ("c", "b"), ("é", "z")], "a string, b string"), [])
+    assert_same_rows(found, [("b", "a"), ("c", "a"), ("é", "z")])
+
+
 def test_sharing_by_joins_equals_sharing_in_one_task(spark):
     draw = random.Random(3)
     rows = [
@@ -165,7 +175,7 @@ def test_sharing_by_joins_equals_sharing_in_one_task(spark):
     ]
     choices = frame(spark, rows, "experiment bigint, set_id string, n_owners bigint, target int, affinity double")
     in_one_task = rows_of(share_by_evidence(choices, ["target"], 3))
-    with settings(spark, {TASK_ROWS: "10"}):
+    with overridden(spark, {TASK_ROWS: "10"}):
         assert_same_rows(share_by_evidence(choices, ["target"], 3), in_one_task)
 
 

@@ -30,7 +30,10 @@ def study(tmp_path_factory):
     genome = f"{lab.letters(300)}GT{lab.letters(196)}AG{lab.letters(900)}"
     (folder / "genome.fa").write_text(">c one\n" + "\n".join(genome[at : at + 60] for at in range(0, len(genome), 60)))
     exons = [("a", 101, 300), ("a", 501, 700), ("b", 1001, 1400)]
-    lines = [f'c\tlab\texon\t{start}\t{end}\t.\t+\t.\tgene_id "{gene}"; transcript_id "{gene}.1";' for gene, start, end in exons]
+    lines = [
+        f'c\tlab\texon\t{start}\t{end}\t.\t+\t.\tgene_id "{gene}"; transcript_id "{gene}.1";'
+        for gene, start, end in exons
+    ]
     (folder / "genes.gtf").write_text("\n".join(lines))
 
     fragments = [(genome[100:300] + genome[500:700])[at : at + 180] for at in (0, 50, 170)] + [genome[1100:1280]]
@@ -45,7 +48,16 @@ def study(tmp_path_factory):
 @pytest.fixture(scope="module")
 def analysed(spark, study):
     outputs = study / "aligned", study / "expression"
-    return run("analyse", study / "genome.fa", study / "reads", *outputs, "--annotation", study / "genes.gtf", "--experiments", 2)
+    return run(
+        "analyse",
+        study / "genome.fa",
+        study / "reads",
+        *outputs,
+        "--annotation",
+        study / "genes.gtf",
+        "--experiments",
+        2,
+    )
 
 
 def test_analysis_completes_what_it_can_and_fails_for_the_rest(study, analysed):
@@ -74,7 +86,9 @@ def test_each_jobs_output_is_the_next_ones_input(study, analysed, tmp_path):
     (tmp_path / "matrix.txt").write_text("12\n7\n")
     (tmp_path / "ranges.txt").write_text("100..700\t+\n1000..1400\t+\n")
     assert run("compare", 1, tmp_path / "fpkm", tmp_path / "matrix.txt", tmp_path / "ranges.txt", tmp_path / "xy") == 0
-    assert text_lines(tmp_path / "xy" / "points" / "experiment=1") == ["1\t100\t700\t12\t1875000.0", "2\t1000\t1400\t7\t625000.0"]
+    assert text_lines(tmp_path / "xy" / "points" / "experiment=1") == [
+        "1\t100\t700\t12\t1875000.0", "2\t1000\t1400\t7\t625000.0"
+    ]
 
 
 def test_a_run_that_breaks_off_is_resumed_to_the_same_end(study, analysed, tmp_path, monkeypatch):

@@ -31,7 +31,9 @@ def test_distinct_reads_are_within_five_percent(any_lab):
         """SELECT coalesce(experiment::varchar, 'all'), count(DISTINCT read_id), count(DISTINCT upper(seq))
         FROM seq_reads GROUP BY ROLLUP (experiment)"""
     )
-    for got, (*counted, distinct) in zip(sorted(any_lab.run(reads.approx_distinct_reads).rows), sorted(exact), strict=True):
+    for got, (*counted, distinct) in zip(
+        sorted(any_lab.run(reads.approx_distinct_reads).rows), sorted(exact), strict=True
+    ):
         assert list(got[:2]) == counted
         assert abs(got.approx_distinct - distinct) <= max(3, 0.05 * distinct)
 
@@ -109,13 +111,17 @@ def test_principal_components_match_a_singular_value_decomposition(any_lab):
         values = singular**2 / (len(profiles) - 1)
         for i, direction in enumerate(directions[:3]):
             signed = direction * np.sign(max(direction, key=abs))
-            expected += [(i + 1, *entry, values[i], values[i] / values.sum()) for entry in zip(profiles.columns, signed)]
+            expected += [
+                (i + 1, *entry, values[i], values[i] / values.sum()) for entry in zip(profiles.columns, signed)
+            ]
     assert_same_rows(any_lab.run(comparison.experiment_principal_components).rows, expected)
 
 
 def test_every_gt_in_a_transcript_is_scored_by_its_letters(any_lab):
     donors = set(
-        any_lab.sql(f"WITH {EXONS} SELECT contig, if(strand = '+', intron_start, intron_end - 1), strand FROM annotated")
+        any_lab.sql(
+            f"WITH {EXONS} SELECT contig, if(strand = '+', intron_start, intron_end - 1), strand FROM annotated"
+        )
     )
     contexts = {}
     for _, _, contig, strand, start, end, *_ in any_lab.sql(LOAD_ANNOTATION):

@@ -65,7 +65,10 @@ def test_extract_checks_its_input_and_output(spark, tmp_path):
 
 def test_a_merge_rewrites_only_changed_bins_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def merge(*rows, bin_size=100):
-        full = [(i, 1, name, 0, "c", pos, 9, "5M", "*", 0, 0, "*", "*", None, datetime(2024, 3, day)) for i, name, pos, day in rows]
+        full = [
+            (i, 1, name, 0, "c", pos, 9, "5M", "*", 0, 0, "*", "*", None, datetime(2024, 3, day))
+            for i, name, pos, day in rows
+        ]
         return sorting.merge_delivery(spark.createDataFrame(full, SCHEMAS["alignments"]), str(tmp_path), bin_size)
 
     def stored():

@@ -6,7 +6,18 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from readspark.queries import comparison, coverage, expression, hits, junctions, loading, mapping, reads, sorting, streams
+from readspark.queries import (
+    comparison,
+    coverage,
+    expression,
+    hits,
+    junctions,
+    loading,
+    mapping,
+    reads,
+    sorting,
+    streams,
+)
 from readspark.queries.common_sql import HITS, SAM_LINE, SITES
 from readspark.sources.expression import parse_fpkm, read_fpkm_lines
 from tests.comparing import assert_same_rows
@@ -40,7 +51,9 @@ def test_each_bin_is_one_text_in_position_order(made_up):
         positions = [int(line.split("\t")[3]) for line in bins[row.label,]]
         assert positions == sorted(positions)
         assert (positions[0], positions[-1], len(positions)) == (row.first_pos, row.last_pos, row.n_rows)
-    assert_same_rows([(line,) for lines in bins.values() for line in lines], made_up.sql(f"SELECT {SAM_LINE} FROM alignments"))
+    assert_same_rows(
+        [(line,) for lines in bins.values() for line in lines], made_up.sql(f"SELECT {SAM_LINE} FROM alignments")
+    )
     header = [line for (line,) in made_up.sql("SELECT line FROM sam_header ORDER BY line_no")]
     assert (run.output / "header.sam").read_text().splitlines() == header
 
@@ -99,7 +112,9 @@ def test_unusable_input_is_set_aside_with_its_reason(made_up, query, folder, rea
 
 def test_every_sam_line_lands_in_exactly_one_table(made_up):
     output = made_up.run(loading.load_sam_text).output
-    landed = [row for name in ("alignments", "headers", "damaged") for row in table_rows(output / name, "path", "line_no")]
+    landed = [
+        row for name in ("alignments", "headers", "damaged") for row in table_rows(output / name, "path", "line_no")
+    ]
     assert_same_rows(landed, made_up.sql("SELECT path, line_no FROM work_files WHERE path LIKE 'sam/%' AND line <> ''"))
 
 
@@ -142,7 +157,9 @@ def test_unmapped_segments_are_one_output(made_up):
 def test_cascade_writes_each_stages_hits(made_up):
     run = made_up.run(mapping.mapping_cascade)
     written = Counter(table_rows(run.output / "hits", "read_id", "mate", "stage"))
-    whole = {(row.read_id, row.mate, row.stage): row.n_hits for row in run.rows if row.stage in ("transcriptome", "genome")}
+    whole = {
+        (row.read_id, row.mate, row.stage): row.n_hits for row in run.rows if row.stage in ("transcriptome", "genome")
+    }
     assert {key: n for key, n in written.items() if key[2] != "segments"} == whole
     multihit = [row[:1] for row in run.rows if row.stage == "multihit"]
     assert multihit
@@ -168,8 +185,12 @@ def test_spliced_alignment_writes_sorted_sam_junctions_and_the_rest(made_up):
         assert lines[0] == ["@HD", "VN:1.0", "SO:coordinate"] and lines[n_header - 1][0] == "@PG"
         contigs = [fields[1][3:] for fields in lines[1 : n_header - 1]]
         places = [(contigs.index(fields[2]), int(fields[3])) for fields in lines[n_header:]]
-        assert places == sorted((contigs.index(row.contig), row.hit_start + 1) for row in run.rows if row.experiment == experiment)
-    assert set(fields_by_experiment(run.output / "junctions.bed")) == {row.experiment for row in run.rows if "N" in row.cigar}
+        assert places == sorted(
+            (contigs.index(row.contig), row.hit_start + 1) for row in run.rows if row.experiment == experiment
+        )
+    assert set(fields_by_experiment(run.output / "junctions.bed")) == {
+        row.experiment for row in run.rows if "N" in row.cigar
+    }
     kept = {read[:1] for read in made_up.expected.reads if read[4]}
     assert_same_rows(table_rows(run.output / "unaligned", "read_id"), kept - {row[:1] for row in run.rows})
     assert sum(n for (n,) in table_rows(run.output / "read_summary", "n_kept")) == len(kept)
@@ -179,7 +200,9 @@ def test_every_read_is_either_accepted_or_unmapped(made_up):
     run = made_up.run(hits.compile_accepted_hits)
     accepted = [row[1:4] for row in run.rows if row.is_primary]
     unmapped = table_rows(run.output / "unmapped", "experiment", "qname", "mate")
-    assert_same_rows(accepted + unmapped, made_up.sql(f"WITH {HITS} SELECT DISTINCT experiment, qname, mate FROM sam_rows"))
+    assert_same_rows(
+        accepted + unmapped, made_up.sql(f"WITH {HITS} SELECT DISTINCT experiment, qname, mate FROM sam_rows")
+    )
     order = ["c-2", "c1", "01", "C1", "other"]
     for experiment, lines in fields_by_experiment(run.output / "accepted_hits").items():
         assert lines[0][2] == "SO:coordinate" and lines[1][1] == "SN:c-2"
@@ -189,7 +212,10 @@ def test_every_read_is_either_accepted_or_unmapped(made_up):
 
 def test_prefilter_puts_every_read_in_one_output(made_up):
     run = made_up.run(hits.prefilter_multihit_reads)
-    mapped = {(*row[:2], 2 if row[2] & 128 else 1, "mapped") for row in table_rows(run.output / "hits", "experiment", "qname", "flag")}
+    mapped = {
+        (*row[:2], 2 if row[2] & 128 else 1, "mapped")
+        for row in table_rows(run.output / "hits", "experiment", "qname", "flag")
+    }
     others = [
         (*read, status)
         for status in ("unmapped", "multihit")
@@ -232,8 +258,12 @@ def test_junction_bed_holds_the_anchors_in_position_order(made_up):
 def test_indel_beds_are_in_position_order(made_up, kind):
     run = made_up.run(junctions.indel_report)
     beds = sorted(fields_by_experiment(run.output / f"{kind}s.bed").items())
-    written = [(experiment, fields[0], int(fields[1]), int(fields[4])) for experiment, lines in beds for fields in lines]
-    assert written == [(row.experiment, row.contig, row.site_start, row.n_reads) for row in sorted(run.rows) if row.kind == kind]
+    written = [
+        (experiment, fields[0], int(fields[1]), int(fields[4])) for experiment, lines in beds for fields in lines
+    ]
+    assert written == [
+        (row.experiment, row.contig, row.site_start, row.n_reads) for row in sorted(run.rows) if row.kind == kind
+    ]
 
 
 def test_fusions_and_gap_candidates_are_written(made_up):
@@ -247,12 +277,16 @@ def test_fusions_and_gap_candidates_are_written(made_up):
 
 def test_invalid_sites_are_set_aside(made_up):
     invalid = table_rows(made_up.run(junctions.junction_database).output / "invalid", "reason")
-    assert [(len(invalid),)] == made_up.sql(f"WITH {SITES} SELECT (SELECT count(*) FROM known_sites) - count(*) FROM sites")
+    assert [(len(invalid),)] == made_up.sql(
+        f"WITH {SITES} SELECT (SELECT count(*) FROM known_sites) - count(*) FROM sites"
+    )
 
 
 def test_annotation_junctions_are_written_as_a_junction_list(made_up):
     run = made_up.run(junctions.annotation_junctions)
-    assert text_lines(run.output) == [f"{c}\t{start - 1}\t{end}\t{strand}" for c, start, end, strand, *_ in sorted(run.rows)]
+    assert text_lines(run.output) == [
+        f"{c}\t{start - 1}\t{end}\t{strand}" for c, start, end, strand, *_ in sorted(run.rows)
+    ]
 
 
 def test_depth_track_is_in_position_order(made_up):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from readspark.errors import InputError
 from readspark.queries import mapping
 from readspark.queries.catalog import all_queries
 from tests.comparing import assert_same_rows
@@ -13,6 +14,10 @@ QUERIES = all_queries()
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
 def test_query_equals_its_sql(any_lab, name):
+    if name == "load_annotation" and not any_lab.sql("FROM annotation"):
+        with pytest.raises(InputError, match="under 10 bytes"):
+            any_lab.run(QUERIES[name])
+        return
     run = any_lab.run(QUERIES[name])
     assert_same_rows(run.rows, any_lab.sql(sql_of(QUERIES[name]), run.columns))
 

@@ -7,6 +7,7 @@ import pytest
 from readspark.errors import InputError, OutputExistsError
 from readspark.operators.transcripts import transcript_models
 from readspark.plans import inputs, loading
+from readspark.session import overridden
 from readspark.sources.expression import FPKM_FILE
 from readspark.sources.fasta import fasta_chunks, fasta_records, locate_lines
 from readspark.sources.fastq import parse_fastq
@@ -15,7 +16,7 @@ from readspark.sources.lines import read_lines
 from readspark.sources.tables import SCHEMAS
 from tests.brute_force import fastq_records
 from tests.comparing import assert_same_rows, rows_of
-from tests.labs import settings, table_rows
+from tests.labs import table_rows
 from tests.made_up_lab import MadeUpLab
 
 
@@ -25,7 +26,7 @@ def test_lines_keep_their_numbers_across_splits_and_compression(spark, tmp_path)
     (tmp_path / "a b%2F.txt").write_bytes(text)
     (tmp_path / "deep").mkdir()
     (tmp_path / "deep" / "c.txt.gz").write_bytes(gzip.compress(text + b"\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
         found = read_lines(spark, str(tmp_path), relative_to=str(tmp_path))
     assert_same_rows(found, [(path, *line) for path in ("a b%2F.txt", "deep/c.txt") for line in enumerate(lines, 1)])
 
@@ -48,14 +49,20 @@ def test_fastq_chunks_give_what_reading_from_the_top_gives(spark):
 def test_a_fasta_record_may_span_many_blocks_of_lines(spark):
     seq = MadeUpLab(seed=1).letters(2500)
     lines = [">long", *(seq[at : at + 70] for at in range(0, len(seq), 70)), ">next", "ACGT"]
-    located = locate_lines(spark.createDataFrame([("f", 1 + i * 99_000, x) for i, x in enumerate(lines)], SCHEMAS["work_files"]))
-    wanted = [("f", 1, at, "long", 2500, seq[at : at + 1100]) for at in (0, 1000, 2000)] + [("f", 2, 0, "next", 4, "ACGT")]
+    located = locate_lines(
+        spark.createDataFrame([("f", 1 + i * 99_000, x) for i, x in enumerate(lines)], SCHEMAS["work_files"])
+    )
+    wanted = [
+        ("f", 1, at, "long", 2500, seq[at : at + 1100]) for at in (0, 1000, 2000)
+    ] + [("f", 2, 0, "next", 4, "ACGT")]
     assert_same_rows(fasta_chunks(located, fasta_records(located)), wanted)
 
 
 def test_gtf_comments_and_unquoted_attributes_are_passed_over(spark, tmp_path):
     path = tmp_path / "genes.gtf"
-    path.write_bytes(b'# note\nc\ts\texon\t5\t9\t.\t+\t.\tlevel 2; ref_gene_id "x"; gene_id "g"; transcript_id "t";\r\n\n')
+    path.write_bytes(
+        b'# note\nc\ts\texon\t5\t9\t.\t+\t.\tlevel 2; ref_gene_id "x"; gene_id "g"; transcript_id "t";\r\n\n'
+    )
     assert rows_of(transcript_models(read_gtf(spark, str(path)))) == [("t", "g", "c", "+", [{"start": 4, "end": 9}])]
 
 
