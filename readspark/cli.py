@@ -78,7 +78,8 @@ def _accept(spark: SparkSession, given: argparse.Namespace) -> None:
     limits = _options(given, HitLimits)
     header = inputs.open_header(spark, given.header or given.alignments)
     alignments = inputs.open_alignments(spark, given.alignments)
-    reports.compile_accepted_hits(alignments, header, given.output, limits, given.format, given.sort)
+    switches = given.format, given.sort, given.lower_scores
+    reports.compile_accepted_hits(alignments, header, given.output, limits, *switches)
 
 
 def _align(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -130,8 +131,12 @@ def _spliced_job(given: argparse.Namespace) -> spliced.SplicedJob:
         annotation=given.annotation,
         known_sites=given.known_sites,
         junction_list=given.junction_list,
+        mates=given.mates,
         novel_junctions=given.novel_junctions,
         annotation_junctions=given.annotation_junctions,
+        coverage_search=given.coverage_search,
+        microexon_search=given.microexon_search,
+        indel_search=given.indel_search,
         file_format=given.format,
         sort=given.sort,
         read_filter=_options(given, ReadFilter),
@@ -152,11 +157,15 @@ def _add_options(parser: argparse.ArgumentParser, *groups: type) -> None:
 
 
 def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bool) -> None:
+    parser.add_argument("--mates", help="the second mates, if the reads are a single file")
     parser.add_argument("--annotation", required=needs_annotation, help="known transcripts, as GTF or a table")
     parser.add_argument("--known-sites", help="a table of known junctions and indels")
     parser.add_argument("--junction-list", help="a tab-separated list of known junctions")
     parser.add_argument("--no-novel-junctions", dest="novel_junctions", action="store_false")
     parser.add_argument("--no-annotation-junctions", dest="annotation_junctions", action="store_false")
+    parser.add_argument("--coverage-search", action="store_true", help="also find introns between coverage islands")
+    parser.add_argument("--microexon-search", action="store_true", help="also find exons shorter than a segment")
+    parser.add_argument("--indel-search", action="store_true", help="align the remaining reads with a short gap")
     _add_options(parser, *_FLAG_PREFIXES)
 
 
@@ -184,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     job("extract", _extract, "bins", "output").add_argument("--keep-unknown", action="store_true")
     merge = job("merge", _merge, "alignments", "store")
     accept = job("accept", _accept, "alignments", "output")
+    accept.add_argument("--lower-scores", action="store_true", help="also accept hits below a read's best score")
     _add_options(accept, HitLimits)
     for command in (sort, merge):
         command.add_argument("--bin-size", type=int, required=True)

@@ -18,6 +18,7 @@ SECOND_MATE = 128
 SECONDARY = 256
 
 NO_CONTIG = "*"
+UNKNOWN_MAPQ = 255
 
 LINE = tab_joined([*FIELDS, "tags"])
 MATE = f"if((flag & {SECOND_MATE}) != 0, 2, 1)"
@@ -29,8 +30,13 @@ IS_HIT = f"((flag & {UNMAPPED}) = 0 AND {HAS_CONTIG} AND pos >= 1 AND {cigar.is_
 
 def int_tag(name: str) -> str:
     """The value of the first integer tag called `name`; null if it is absent or malformed."""
-    first = f"get(filter(tags, _tag -> startswith(_tag, '{name}:i:')), 0)"
-    return integer(f"substr({first}, {len(name) + 4})", "int")
+    value = integer(f"substr(_tag, {len(name) + 4})", "int")
+    return f"get(transform(filter(tags, _tag -> startswith(_tag, '{name}:i:')), _tag -> {value}), 0)"
+
+
+def fragment_name(read_name: str) -> str:
+    """The name that both mates share: the read's, without a final `/1` or `/2`."""
+    return rf"regexp_replace({read_name}, r'/[12]\z', '')"
 
 
 def genomic_bin(bin_size: int) -> str:

@@ -12,7 +12,7 @@ def let(name: str, value: str, body: str) -> str:
 
 def integer(text: str, sql_type: str = "bigint") -> str:
     """`text` as an integer; null unless it is an optional minus and digits that fit the type."""
-    return rf"try_cast(regexp_substr({text}, r'^-?[0-9]+\z') AS {sql_type})"
+    return rf"if({text} RLIKE r'^-?[0-9]+\z', try_cast({text} AS {sql_type}), NULL)"
 
 
 def trim_end(text: str) -> str:

@@ -60,12 +60,12 @@ def _share_with_joins(choices: DataFrame, key: Sequence[str], iterations: int) -
     return masses.rows
 
 
-def transcript_abundance(fits: DataFrame, iterations: int = 20) -> DataFrame:
+def transcript_abundance(sets: DataFrame, iterations: int = 20) -> DataFrame:
     """Each transcript's `est_fragments` and `fpkm`, sharing out fragments that fit several.
 
-    `fits` has distinct rows of `experiment`, `fragment`, `transcript_id` and `tx_length`.
+    `sets` are each experiment's `equal_sets` of the `transcript_id` and `tx_length` that fragments fit.
     """
-    choices = equal_sets(fits, ["experiment"], ["fragment"]).selectExpr("*", "1 / tx_length AS affinity")
+    choices = sets.selectExpr("*", "1 / tx_length AS affinity")
     masses = measure(share_by_evidence(choices, ["transcript_id", "tx_length"], iterations)).rows
     totals = masses.groupBy("experiment").agg(F.expr("round(sum(mass)) AS total"))
     return masses.join(measure(totals).lookup, "experiment").selectExpr(
@@ -86,7 +86,8 @@ def isoform_abundance(mapper_hits: DataFrame, transcripts: DataFrame, iterations
         .selectExpr("experiment", "read_no AS fragment", "target AS transcript_id")
         .distinct()
     )
-    return transcript_abundance(fits.join(lengths.lookup, "transcript_id"), iterations)
+    sets = equal_sets(fits.join(lengths.lookup, "transcript_id"), ["experiment"], ["fragment"])
+    return transcript_abundance(sets, iterations)
 
 
 def multihit_weights(alignments: DataFrame, window_size: int = 200, iterations: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from readspark.operators.columns import evaluate_once
 from readspark.operators.components import components
 from readspark.operators.coverage import AXIS
 from readspark.operators.genes import fpkm
-from readspark.operators.hits import FRAGMENT, READ, blocks_of, hits_of
+from readspark.operators.hits import FRAGMENT, blocks_of, hits_of
 from readspark.operators.intervals import (
     highest_overlapping,
     index_intervals,
@@ -23,7 +23,7 @@ from readspark.operators.intervals import (
 )
 from readspark.operators.junctions import junction_support
 from readspark.operators.numbering import running_totals
-from readspark.operators.skew import join_measured
+from readspark.operators.skew import equal_sets, join_measured
 from readspark.operators.transcripts import TRANSCRIPT_LENGTH, describe_transcripts
 from readspark.scratch import Measured, measure, measure_afresh
 
@@ -172,7 +172,11 @@ def _follow_junctions(sides: DataFrame) -> DataFrame:
 
 
 def _fragment_fits(hits: DataFrame, models: DataFrame) -> DataFrame:
-    """The isoforms that hold most mates of each fragment, with the very introns that they have."""
+    """The `equal_sets` of isoforms that hold most mates of a fragment, with the very introns they have.
+
+    Each distinct alignment is compared with the isoforms once, and fragments whose mates align
+    alike are one pair, so the work at a locus does not grow with its depth.
+    """
 
     def unrolled(runs: str, offset: str) -> str:
         before = f"aggregate(slice({runs}, 1, _i), 0L, (_sum, _r) -> _sum + _r.end - _r.start)"
@@ -182,25 +186,37 @@ def _fragment_fits(hits: DataFrame, models: DataFrame) -> DataFrame:
     exons = index_intervals(
         models.selectExpr(*AXIS, "transcript_id", f"{TRANSCRIPT_LENGTH} AS tx_length", unrolled("exons", "exon_offset"))
     )
+    shape = "struct(contig, hit_start, hit_end, cigar)"
+    pairs = measure(
+        hits.groupBy(*FRAGMENT)
+        .agg(*[F.expr(f"min(if(mate = {mate}, {shape}, NULL)) AS mate{mate}") for mate in (1, 2)])
+        .groupBy("experiment", F.expr("array_compact(array(mate1, mate2)) AS mates"))
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("pair", F.monotonically_increasing_id())
+        .selectExpr("experiment", "pair", "copies", "explode(mates) AS shape")
+    ).rows
     stretches = (
-        hits.select(*READ, "contig", "hit_start", "hit_end", "cigar")
+        pairs.select("experiment", "shape")
         .distinct()
-        .transform(evaluate_once, introns=cigar.introns("cigar", "hit_start"))
-        .transform(evaluate_once, runs=cigar.between_introns("introns", "hit_start", "hit_end"))
-        .selectExpr(*READ, "contig", "hit_start", "cigar", "size(runs) AS n_runs", unrolled("runs", "run_offset"))
+        .transform(evaluate_once, introns=cigar.introns("shape.cigar", "shape.hit_start"))
+        .transform(evaluate_once, runs=cigar.between_introns("introns", "shape.hit_start", "shape.hit_end"))
+        .selectExpr("experiment", "shape", "shape.contig", "size(runs) AS n_runs", unrolled("runs", "run_offset"))
     )
-    fit = [*FRAGMENT, "transcript_id", "tx_length"]
-    return (
+    isoform = ["experiment", "transcript_id", "tx_length"]
+    holding = measure(
         overlap_join(stretches, exons, AXIS)
         .where("shared_len = end - start")
-        .groupBy(
-            *fit, "mate", "hit_start", "cigar", F.expr("exon_offset + start - target_start - run_offset AS tx_pos")
-        )
+        .groupBy(*isoform, "shape", F.expr("exon_offset + start - target_start - run_offset AS tx_pos"))
         .agg(F.expr("count(*) = max(n_runs) AS is_whole"))
         .where("is_whole")
-        .groupBy(*fit)
-        .agg(F.expr("min(mate) != max(mate) AS has_both"))
-        .selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(FRAGMENT)} ORDER BY has_both DESC) AS rank")
+        .select(*isoform, "shape")
+    )
+    fits = (
+        join_measured(pairs, holding, ["experiment", "shape"])
+        .groupBy(*isoform, "pair", "copies")
+        .agg(F.expr("count(*) AS n_mates"))
+        .selectExpr("*", "rank() OVER (PARTITION BY pair ORDER BY n_mates DESC) AS rank")
         .where("rank = 1")
-        .selectExpr("experiment", "qname AS fragment", "transcript_id", "tx_length")
+        .drop("n_mates", "rank")
     )
+    return equal_sets(fits, ["experiment"], ["pair", "copies"], weight="copies")

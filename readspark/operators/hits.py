@@ -80,10 +80,11 @@ def best_hits(alignments: DataFrame, max_hits: int = 20, suppress: bool = False)
     return marked.where("NOT suppressed") if suppress else marked
 
 
-def accepted_hits(alignments: DataFrame, limits: HitLimits = HitLimits()) -> DataFrame:
+def accepted_hits(alignments: DataFrame, limits: HitLimits = HitLimits(), lower_scores: bool = False) -> DataFrame:
     """Each read's distinct top-scoring hits within the edit limits, as whole SAM rows.
 
-    Adds `mate`, `n_hits` and `is_primary`, and brings the secondary flag and NH tag in line.
+    Adds `mate`, `n_hits` and `is_primary`, and brings the secondary flag and NH tag in line. With
+    `lower_scores`, hits that score less than the read's best are accepted too.
     """
     rest = [name for name in sam.FIELDS if name not in ("qname", "rname", "pos", "cigar")]
     per_read = f"PARTITION BY {', '.join(READ)}"
@@ -98,7 +99,7 @@ def accepted_hits(alignments: DataFrame, limits: HitLimits = HitLimits()) -> Dat
     return (
         first_rows(passing, READ, _BEST_FIRST, limits.max_hits)
         .selectExpr("*", f"max(score) OVER ({per_read}) AS top_score")
-        .where("score <=> top_score")
+        .where(f"{lower_scores} OR score <=> top_score")
         .selectExpr("*", f"int(count(*) OVER ({per_read})) AS n_hits", "hit_rank = 1 AS is_primary")
         .withColumns(
             {
@@ -112,6 +113,28 @@ def accepted_hits(alignments: DataFrame, limits: HitLimits = HitLimits()) -> Dat
     )
 
 
+def as_sam(hits: DataFrame) -> DataFrame:
+    """The aligners' ranked hits, which carry their reads' columns, as SAM rows with `experiment`."""
+    flag = f"""{sam.PAIRED} + if(mate = 2, {sam.SECOND_MATE}, {sam.FIRST_MATE})
+        + if(strand = '-', {sam.REVERSE}, 0) + if(hit_rank > 1, {sam.SECONDARY}, 0)"""
+    edits = f"mismatches + {cigar.total_length('cigar', 'ID')}"
+    return hits.selectExpr(
+        "experiment",
+        f"{sam.fragment_name('name')} AS qname",
+        f"{flag} AS flag",
+        "contig AS rname",
+        "int(hit_start + 1) AS pos",
+        f"{sam.UNKNOWN_MAPQ} AS mapq",
+        "cigar",
+        "'*' AS rnext",
+        "0 AS pnext",
+        "0 AS tlen",
+        f"{along('strand', 'seq')} AS seq",
+        "if(length(qual) = length(seq), if(strand = '+', qual, reverse(qual)), '*') AS qual",
+        f"array(concat('XM:i:', mismatches), concat('NM:i:', {edits})) AS tags",
+    )
+
+
 def as_sequenced(rows: DataFrame) -> DataFrame:
     """One row per read among SAM rows, with `seq` and `qual` in the direction they were read in."""
     fullest = f"struct(seq = '*', NOT {sam.IS_PRIMARY}, aln_id)"

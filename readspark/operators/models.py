@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readspark.functions.sequence import along, comparable, is_continuous
+from readspark.functions.sequence import along, comparable, is_continuous, mismatch_offsets
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE, TILE_BITS, in_short_parts, with_short_letters
 from readspark.operators.hits import hits_of
@@ -113,19 +113,23 @@ def call_counts(alignments: DataFrame, tiles: Measured) -> DataFrame:
     def part(text: str) -> str:
         return f"substr({text}, int(part_start - hit_start) + 1, part_len)"
 
+    # Every offset is counted as a call. The few that differ come again, as an error or as no call.
+    is_call = " AND ".join(f"contains('ACGT', substr({text}, i + 1, 1))" for text in ("called", "under"))
+    offsets = f"concat(sequence(0, part_len - 1), {mismatch_offsets('called', 'under')})"
+    quality = "if(length(bytes) = part_len, string(substr(bytes, i + 1, 1)), substr(reported, i + 1, 1))"
     return (
         evaluate_once(parts, called=comparable(part("seq")), reported=part("qual"))
-        .selectExpr("*", "explode(sequence(0, part_len - 1)) AS i")
+        .transform(evaluate_once, offsets=offsets, bytes="binary(reported)")
+        .selectExpr("*", "posexplode(offsets) AS (entry, i)")
         .selectExpr(
             f"(hit_start + 1) % {HOLD_OUT_EVERY} = 0 AS held_out",
-            "ascii(substr(reported, i + 1, 1)) - 33 AS quality",
+            f"ascii({quality}) - 33 AS quality",
             "int(if(strand = '+', part_start + i - hit_start + 1, hit_end - part_start - i)) AS cycle",
-            "substr(called, i + 1, 1) AS ours",
-            "substr(under, i + 1, 1) AS theirs",
+            f"CASE WHEN entry < part_len THEN 1 WHEN {is_call} THEN 0 ELSE -1 END AS calls",
         )
-        .where("contains('ACGT', ours) AND contains('ACGT', theirs)")
         .groupBy("held_out", "quality", "cycle")
-        .agg(F.expr("count(*) AS n_calls"), F.expr("count_if(ours != theirs) AS n_errors"))
+        .agg(F.expr("sum(calls) AS n_calls"), F.expr("count_if(calls = 0) AS n_errors"))
+        .where("n_calls > 0")
     )
 
 

@@ -170,16 +170,16 @@ def _layouts(families: dict[int, SeedFamily], chosen: Sequence[int]) -> str:
 
 
 def _digits(letters: str) -> str:
-    return f"translate(regexp_replace({letters}, '[^ACGT]', 'A'), 'ACGT', '0123') AS digits"
+    return f"translate(regexp_replace({letters}, '[^ACGT]', 'A'), 'ACGT', '0123')"
 
 
 def _called(letters: str) -> str:
     marked = f"translate(regexp_replace({letters}, '[^ACGT]', '0'), 'ACGT', '1111')"
-    return f"if({letters} RLIKE '[^ACGT]', {marked}, repeat('1', octet_length({letters}))) AS called"
+    return f"if({letters} RLIKE '[^ACGT]', {marked}, repeat('1', octet_length({letters})))"
 
 
 def _packed(digits: str, offset: str) -> str:
-    return f"bigint(conv(substr({digits}, {offset} + 1, {_WORD}), 4, -10))"
+    return f"bigint(conv(string(substr({digits}, {offset} + 1, {_WORD})), 4, -10))"
 
 
 def _keyed(words: DataFrame) -> DataFrame:
@@ -202,9 +202,11 @@ def _sequence_seeds(layouts: str, mismatches: int, complement: bool, sequences:
         sequences.selectExpr("*", f"{layouts} AS layout")
         .where("layout IS NOT NULL")
         .selectExpr(
-            "_id", "layout", f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack", _digits("letters"), _called(
-                "letters"
-            )
+            "_id",
+            "layout",
+            f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack",
+            f"{_digits('letters')} AS digits",
+            f"{_called('letters')} AS called",
         )
         .selectExpr("*", "explode(array(true, false)) AS is_forward")
         .selectExpr("_id", "layout", "slack", "is_forward", *laid)
@@ -221,21 +223,17 @@ def _genome_keys(tiles: DataFrame, masks: Sequence[int], n_letters: int) -> Data
     n_keys = n_letters * len(masks)
     cores = tiles.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_keys // fewest), n_keys // most, 1)
-    sources = {"word": "digits", "known": "called"}
-    shifted = "shiftleft(high_{0}, 2 * i) | if(i = 0, 0, shiftrightunsigned(low_{0}, 64 - 2 * i)) AS {0}"
+    starts = f"sequence(0, {TILE}, {_WORD})"
+    words, knowns = (f"transform({starts}, _at -> {_packed(text, '_at')})" for text in ("digits", "called"))
+    shifted = "shiftleft({0}s[w], bits) | if(bits = 0, 0, shiftrightunsigned({0}s[w + 1], 64 - bits)) AS {0}"
     return (
-        tiles.repartition(tasks, "contig", "tile")
-        .selectExpr("contig", "tile", f"left(tile_letters, {TILE + _WORD}) AS text")
-        .selectExpr("contig", "tile", _digits("text"), _called("text"))
-        .selectExpr("*", f"explode(sequence(0, {TILE - 1}, {_WORD})) AS step")
-        .selectExpr(
-            "contig",
-            f"tile * {TILE} + step + {_LEAD} AS first_position",
-            *[f"{_packed(text, 'step')} AS high_{name}" for name, text in sources.items()],
-            *[f"{_packed(text, f'step + {_WORD}')} AS low_{name}" for name, text in sources.items()],
-        )
-        .selectExpr("*", f"explode(sequence(0, {_WORD - 1})) AS i")
-        .selectExpr("contig", "first_position + i AS position", *map(shifted.format, sources))
+        tiles.selectExpr("contig", "tile", f"left(tile_letters, {TILE + _WORD}) AS text")
+        .repartition(tasks, "contig", "tile")
+        .selectExpr("contig", "tile", f"binary({_digits('text')}) AS digits", f"binary({_called('text')}) AS called")
+        .transform(evaluate_once, words=words, knowns=knowns)
+        .selectExpr("*", f"explode(sequence(0, {TILE - 1})) AS i")
+        .selectExpr("*", f"int(i div {_WORD}) AS w", f"2 * (i % {_WORD}) AS bits")
+        .selectExpr("contig", f"tile * {TILE} + i + {_LEAD} AS position", *map(shifted.format, ("word", "known")))
         .selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask")
         .transform(_keyed)
         .selectExpr("key", "contig", "position", "word AS genome_word", "known AS genome_known")

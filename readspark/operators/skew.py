@@ -13,6 +13,9 @@ from readspark.session import broadcast_limit, shuffle_partitions, task_row_limi
 _BUCKETS_PER_PARTITION = 64
 _BITMAP_ROW_BYTES = 32
 
+# Cells are hashed to partitions, so they must be smaller than a fair share to even out.
+_CELLS_PER_SHARE = 4
+
 
 def salted_join(
     left: DataFrame,
@@ -21,7 +24,7 @@ def salted_join(
     how: str = "inner",
     samples: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """An inner or left shuffle join that spreads each hot key over a grid of tasks.
+    """An inner or any kind of left shuffle join that spreads each hot key over a grid of tasks.
 
     Adaptive execution splits partitions that are large in bytes. It cannot see a key that is
     modest on both sides but whose matches multiply, such as a seed in a repeat. So both sides
@@ -49,8 +52,8 @@ def salted_join(
     # To know that it has no match, a row of a left join must meet all the right rows at once.
     lefts = "least(ceil(sqrt(cells * n_left / n_right)), cells)" if how == "inner" else "cells"
     grids = measure(
-        loads.rows.selectExpr("*", f"ceil(n_left * n_right / {share}) AS cells")
-        .where("cells > 1")
+        loads.rows.where(f"n_left * n_right > {share}")
+        .selectExpr("*", f"ceil({_CELLS_PER_SHARE} * n_left * n_right / {share}) AS cells")
         .selectExpr("*", f"{lefts} AS _lefts")
         .selectExpr("_bucket", "_lefts", "ceil(cells / _lefts) AS _rights")
     )
@@ -151,11 +154,12 @@ def fingerprint(*columns: str) -> str:
     return f"concat_ws('-', {', '.join(halves)})"
 
 
-def equal_sets(members: DataFrame, scope: Sequence[str], owner: Sequence[str]) -> DataFrame:
+def equal_sets(members: DataFrame, scope: Sequence[str], owner: Sequence[str], weight: str = "1") -> DataFrame:
     """Collapse the owners of a scope that have the same set of members into one weighted set.
 
     `members` has distinct rows; its columns outside `scope` and `owner` make up a member. The
-    result has these columns with `set_id`, `set_size` and `n_owners` in place of the owner.
+    result has these columns with `set_id`, `set_size` and `n_owners` in place of the owner. An
+    owner counts as often as `weight` says, which is an expression of its columns.
     """
     owner_key = [*scope, *owner]
     member = [name for name in members.columns if name not in owner_key]
@@ -164,7 +168,7 @@ def equal_sets(members: DataFrame, scope: Sequence[str], owner: Sequence[str]) -
         members.groupBy(*owner_key)
         .agg(F.expr(f"{fingerprint(*scope, *member)} AS set_id"), F.expr("count(*) AS set_size"))
         .groupBy("set_id", "set_size")
-        .agg(F.expr("count(*) AS n_owners"), F.min(F.struct(*owner_key)).alias("_example"))
+        .agg(F.expr(f"sum({weight}) AS n_owners"), F.min(F.struct(*owner_key)).alias("_example"))
         .select("_example.*", "set_id", "set_size", "n_owners")
     )
     return join_measured(members, measure(sets), owner_key).drop(*owner)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from readspark import files
 from readspark.config import MIN_MAPPABLE_LENGTH, HitLimits, ReadFilter, Segments
+from readspark.functions.sam import fragment_name
 from readspark.functions.sequence import fasta_record
 from readspark.operators import placement
 from readspark.operators.genome import tile_genome
@@ -115,7 +116,10 @@ def map_segments(
     limits: HitLimits = HitLimits(),
     options: Segments = Segments(),
 ) -> DataFrame:
-    """Map the segments of reads that don't map whole. Writes their `hits` and the `unmapped` ones."""
+    """Map the segments of reads that don't map whole. Writes their `hits` and the `unmapped` ones.
+
+    The hits have the columns of the table `mapper_hits`, for the gap, chain and fusion jobs.
+    """
     spark = reads.sparkSession
     files.refuse_outputs(spark, output)
     reads, tiles = mapping_inputs(reads, genome, *READ_COLUMNS)
@@ -124,15 +128,24 @@ def map_segments(
         *READ_KEY,
         "seg_num",
         "n_segs",
+        "seg_offset",
+        f"xxhash64({fragment_name('name')}) AS read_no",
         f"{segment_name('name')} AS seg_name",
         *[f"substr({text}, seg_offset + 1, length(letters)) AS {text}" for text in ("seq", "qual")],
         "letters",
     )
     ranked = materialize(placement.map_segments(described, tiles, options).drop("letters"))
+    hits = ranked.where("status = 'mapped'").selectExpr(
+        "monotonically_increasing_id() AS hit_id",
+        "experiment",
+        "'segment' AS map_type",
+        *["read_no", "mate", "seg_offset", "seg_num", "n_segs"],
+        *["contig AS target", "hit_start", "length(seq) AS hit_len", "strand", "mismatches"],
+    )
     unmapped = ranked.where("status = 'unmapped'").select(*READ_KEY, "seg_num", "seg_name", "seq", "qual")
     run_together(
         spark,
-        lambda: write_table(ranked.where("status = 'mapped'").drop("status", "seq", "qual"), f"{output}/hits"),
+        lambda: write_table(hits, f"{output}/hits"),
         lambda: write_table(unmapped, f"{output}/unmapped"),
     )
     return ranked.select("read_id", "seg_num", "hit_rank", "status", *PLACE, "mismatches")

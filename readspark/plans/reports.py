@@ -15,6 +15,7 @@ from readspark.operators import coverage, headers, hits, junctions, mates, segme
 from readspark.operators.genome import tile_genome
 from readspark.operators.hits import FRAGMENT, READ
 from readspark.operators.junctions import INTRON
+from readspark.operators.skew import join_measured
 from readspark.operators.transcripts import transcript_models
 from readspark.reporting import log, set_aside
 from readspark.scratch import measure, write_and_reopen
@@ -37,10 +38,11 @@ def compile_accepted_hits(
     limits: HitLimits = HitLimits(),
     file_format: str = "sam",
     sort: bool = True,
+    lower_scores: bool = False,
 ) -> DataFrame:
     """Write each experiment's `accepted_hits` with the header, and all other reads to `unmapped`."""
     require(file_format in formats.ALIGNMENT_FORMATS, f"the format is one of {formats.ALIGNMENT_FORMATS}")
-    accepted = _store(hits.accepted_hits(alignments, limits), output)
+    accepted = _store(hits.accepted_hits(alignments, limits, lower_scores), output)
     unmapped = hits.as_sequenced(alignments).join(accepted.where("is_primary").hint("merge"), READ, "left_anti")
     rows = accepted.drop("mate", "n_hits", "is_primary")
     experiments = alignments.select("experiment").distinct()
@@ -60,14 +62,13 @@ def split_multihit_reads(alignments: DataFrame, output: str, max_hits: int = Hit
     rows = alignments.selectExpr("*", f"{sam.MATE} AS mate")
 
     def write_hits() -> None:
-        mapped = rows.where(sam.IS_HIT).join(
-            measure(verdicts.rows.where("status = 'multihit'")).lookup, READ, "left_anti"
-        )
+        crowded = measure(verdicts.rows.where("status = 'multihit'"))
+        mapped = join_measured(rows.where(sam.IS_HIT), crowded, READ, "left_anti")
         write_table(mapped.select(*alignments.columns), f"{output}/hits")
 
     def write_reads(status: str) -> None:
-        chosen = rows.join(verdicts.lookup.where(f"status = '{status}'"), READ, "left_semi")
-        write_table(hits.as_sequenced(chosen), f"{output}/{status}")
+        chosen = measure(verdicts.rows.where(f"status = '{status}'"))
+        write_table(hits.as_sequenced(join_measured(rows, chosen, READ, "left_semi")), f"{output}/{status}")
 
     run_together(spark, write_hits, partial(write_reads, "unmapped"), partial(write_reads, "multihit"))
     return verdicts.rows

@@ -9,14 +9,17 @@ from readspark.functions.sequence import fasta_record
 from readspark.operators import discovery, placement
 from readspark.operators.gapped import align_gapped
 from readspark.operators.genome import tile_genome
-from readspark.operators.junctions import INTRON, known_introns
+from readspark.operators.hits import as_sam
+from readspark.operators.junctions import INTRON, crossed_junctions, indel_support, known_introns
 from readspark.operators.placement import PLACE
 from readspark.operators.reads import kept_reads
+from readspark.operators.spliced import align_spliced
 from readspark.operators.transcripts import TRANSCRIPT, lift_to_genome, transcript_models
 from readspark.plans import expression, mapping, reports, spliced
+from readspark.plans.preparation import READ_COLUMNS
 from readspark.queries.archive import work_lines
 from readspark.queries.reads import COLOR_FILES
-from readspark.scratch import Measured, scratch_path
+from readspark.scratch import Measured, materialize, scratch_path
 from readspark.sources.color import parse_color_reads
 from readspark.sources.tables import load, table_path
 
@@ -96,26 +99,43 @@ def mapping_cascade(spark: SparkSession, tables: str, output: str | None = None)
     return mapping.mapping_cascade(*inputs, output or scratch_path(spark, "cascade"))
 
 
-def _unplaced_kept_reads(spark: SparkSession, tables: str) -> tuple[DataFrame, Measured]:
-    kept = kept_reads(load(spark, tables, "seq_reads"))
-    reads, tiles = mapping.mapping_inputs(kept, load(spark, tables, "genome"), "experiment")
+def _kept_reads(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, Measured]:
+    return mapping.mapping_inputs(kept_reads(load(spark, tables, "seq_reads")), load(spark, tables, "genome"), *columns)
+
+
+def _unplaced_kept_reads(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, Measured]:
+    reads, tiles = _kept_reads(spark, tables, *columns)
     return placement.unplaced(reads, tiles), tiles
 
 
 def discover_junctions(spark: SparkSession, tables: str) -> DataFrame:
     """Find splice junctions without an annotation, from the reads that don't map whole."""
-    return discovery.discover_junctions(*_unplaced_kept_reads(spark, tables))
+    return discovery.discover_junctions(*_unplaced_kept_reads(spark, tables, "experiment"))
 
 
 def microexon_search(spark: SparkSession, tables: str) -> DataFrame:
     """Find exons shorter than a segment, with the introns on both sides, without an annotation."""
-    return discovery.find_microexons(*_unplaced_kept_reads(spark, tables))
+    return discovery.find_microexons(*_unplaced_kept_reads(spark, tables, "experiment"))
+
+
+def coverage_search_junctions(spark: SparkSession, tables: str) -> DataFrame:
+    """Find junctions from the coverage of whole reads, and keep those that other reads align across."""
+    reads, tiles = _kept_reads(spark, tables, "experiment", "mate", "seq")
+    ranked = materialize(placement.map_reads(reads, tiles))
+    introns = materialize(discovery.coverage_introns(ranked.where("hit_rank > 0"), tiles))
+    crossing = align_spliced(ranked.where("hit_rank = 0").select(*reads.columns), introns, tiles)
+    return crossed_junctions(crossing, introns)
+
+
+def discover_indels(spark: SparkSession, tables: str) -> DataFrame:
+    """Find short insertions and deletions by aligning the reads that don't map whole with a gap."""
+    gapped = align_gapped(*_unplaced_kept_reads(spark, tables, *READ_COLUMNS))
+    return indel_support(as_sam(gapped.selectExpr("*", "1 AS hit_rank")))
 
 
 def _spliced_job(tables: str) -> spliced.SplicedJob:
-    return spliced.SplicedJob(
-        *[table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites")]
-    )
+    inputs = [table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites")]
+    return spliced.SplicedJob(*inputs)
 
 
 def spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from readspark import files
 from readspark.operators.skew import first_rows
 from readspark.scratch import measure
+from readspark.session import overridden
 from readspark.sinks.writers import write_table
 
 
@@ -38,14 +39,21 @@ class PartitionStore:
         numbers = versions(self.spark, self.path)
         if not numbers:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        folder = ["version", *self.by]
         lists = self.spark.read.parquet(*[f"{self.path}/version={n}/_partitions/*" for n in numbers])
         current = lists.groupBy(*self.by).agg(F.expr("max(version) AS version"))
         if partitions is not None:
             current = current.join(partitions, list(self.by), "left_semi")
         with_version = StructType(list(self.schema.fields)).add("version", "integer")
-        rows = self.spark.read.schema(with_version).parquet(self.path)
-        wanted = rows.join(measure(current).lookup, ["version", *self.by], "left_semi")
-        return wanted.select(*self.schema.names)
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            reader = self.spark.read.schema(with_version).option("basePath", self.path)
+            rows = reader.parquet("/".join([self.path, *(f"{name}=*" for name in folder)]))
+
+        # Spark prunes folders at run time by each join key alone, and only for a filtered join side.
+        key = f"concat_ws('/', {', '.join(folder)})"
+        wanted = measure(current.selectExpr(f"{key} AS wanted")).lookup.where("wanted != ''")
+        return rows.join(wanted, F.expr(f"{key} = wanted"), "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: DataFrame, order: Sequence[str]) -> None:
         """Make `rows`, sorted by `order`, the new content of the given partitions."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from readspark import files
 from readspark.functions.text import integer, tab_fields
+from readspark.operators.columns import evaluate_once
 from readspark.scratch import measure
 from readspark.sources.lines import read_lines
 
@@ -63,16 +64,17 @@ def parse_fpkm(lines: DataFrame) -> DataFrame:
     headers = measure(lines.groupBy("experiment").agg(F.expr("min(line_no) AS line_no")))
     return (
         lines.join(headers.lookup, ["experiment", "line_no"], "left_anti")
-        .selectExpr("*", f"{tab_fields('line')} AS _fields")
-        .selectExpr(
-            *lines.columns,
-            "get(_fields, 0) AS tracking_id",
-            f"{_group(locus, _LOCUS, 1, 'string')} AS chrom",
-            f"{_group(locus, _LOCUS, 2)} AS locus_start",
-            f"{_group(locus, _LOCUS, 3)} AS locus_end",
-            f"{_group(fpkm, _NUMBER, 0, 'double')} AS fpkm",
-            f"{status} AS status",
+        .transform(evaluate_once, _fields=tab_fields("line"))
+        .transform(
+            evaluate_once,
+            tracking_id="get(_fields, 0)",
+            chrom=_group(locus, _LOCUS, 1, "string"),
+            locus_start=_group(locus, _LOCUS, 2),
+            locus_end=_group(locus, _LOCUS, 3),
+            fpkm=_group(fpkm, _NUMBER, 0, "double"),
+            status=status,
         )
+        .drop("_fields")
         .selectExpr(
             "*",
             "CASE WHEN chrom IS NULL THEN 'bad_locus' WHEN fpkm IS NULL THEN 'bad_fpkm' END AS reason",
@@ -92,10 +94,9 @@ def parse_ranges(lines: DataFrame) -> DataFrame:
 
 def parse_matrix(lines: DataFrame, n_experiments: int) -> DataFrame:
     """Each line's `gene_no` and its `coverages`: one per experiment, null if absent or no integer."""
-    coverages = f"transform(sequence(0, {n_experiments}), _i -> {integer('get(_values, _i)')})"
-    return lines.selectExpr("line_no AS gene_no", "split(line, ' ') AS _values").selectExpr(
-        "gene_no", f"slice({coverages}, 1, {n_experiments}) AS coverages"
-    )
+    values = f"slice(concat(split(line, ' '), array_repeat('', {n_experiments})), 1, {n_experiments})"
+    parsed = evaluate_once(lines, coverages=f"transform({values}, _value -> {integer('_value')})")
+    return parsed.selectExpr("line_no AS gene_no", "coverages")
 
 
 def experiment_ids(experiments: DataFrame) -> list[int]:

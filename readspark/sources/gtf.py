@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readspark import files
 from readspark.errors import InputError
 from readspark.functions.text import integer, tab_fields, tab_joined
+from readspark.operators.columns import evaluate_once
 from readspark.sources.lines import read_lines
 
 MIN_FILE_BYTES = 10
@@ -45,7 +46,7 @@ def parse_gtf(lines: DataFrame) -> DataFrame:
     fields = tab_fields(r"trim(TRAILING '\r' FROM line)", len(COLUMNS))
     return (
         lines.where(r"line RLIKE r'^[^#\r]'")
-        .selectExpr("line_no", f"{fields} AS _fields")
+        .transform(evaluate_once, _fields=fields)
         .selectExpr(
             "line_no", *[f"{typed(i, kind)} AS {name}" for i, (name, kind) in enumerate(COLUMNS.items())]
         )

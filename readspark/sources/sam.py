@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from readspark.functions import sam
 from readspark.functions.text import integer, tab_fields, tab_joined, words
+from readspark.operators.columns import evaluate_once
 
 # The canonical order of the tag fields (counted from 1) of a printed record, by its field count,
 # and of a line in a sorted bin file.
@@ -39,7 +40,7 @@ def parse_sam(lines: DataFrame) -> DataFrame:
     faults = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in sam.INTEGER_FIELDS)
     return (
         lines.where("line != '' AND NOT startswith(line, '@')")
-        .selectExpr("*", f"{tab_fields('line')} AS _fields")
+        .transform(evaluate_once, _fields=tab_fields("line"))
         .selectExpr("*", *columns, f"slice(_fields, {len(sam.FIELDS) + 1}, size(_fields)) AS tags")
         .selectExpr("*", f"CASE WHEN qual IS NULL THEN 'too_few_fields' {faults} END AS reason")
         .drop("_fields")

@@ -118,6 +118,8 @@ class MadeUpLab:
         ]:
             row = self.random.choice(rows)
             rows.append((*row[:column], value, *row[column + 1 :]))
+        overlapping = 'gene_id "o"; transcript_id "o.1";'
+        rows += [("c1", "lab", "exon", start, start + 20, None, "+", 0, overlapping) for start in (10, 30)]
         return [(3 * i + 2, *row) for i, row in enumerate(rows)]
 
     def _known_sites(self) -> list[tuple]:

@@ -12,14 +12,14 @@ from readspark.operators.discovery import find_microexons
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import mappable, place
 from readspark.operators.spliced import align_spliced
-from readspark.queries import coverage
+from readspark.queries import coverage, mapping
 from readspark.queries.common_sql import EXONS
 from readspark.session import BROADCAST_BYTES, overridden
 from readspark.sources.tables import SCHEMAS
 from tests.brute_force import Introns, cigar_of, reverse_complement
 from tests.comparing import assert_same_rows
 from tests.expected import ranked
-from tests.made_up_lab import MadeUpLab
+from tests.made_up_lab import MadeUpLab, write_tables
 
 
 @pytest.mark.parametrize("n_letters", [10**4, 10**7, 3 * 10**9])
@@ -121,3 +121,27 @@ def test_assembled_intron_chains_agree_with_the_unseen_annotation(sample):
     ]
     assert len(assembled) > 100
     assert sum(pair in annotated for pair in assembled) > 0.85 * len(assembled)
+
+
+def test_junctions_from_coverage_agree_with_the_unseen_annotation(sample):
+    genes = sample.sql(f"WITH {EXONS} SELECT contig, min(s), max(e) FROM exons GROUP BY contig, gene_id")
+    annotated = set(sample.sql(f"WITH {EXONS} SELECT contig, intron_start, intron_end, strand FROM annotated"))
+    rows = sample.run(mapping.coverage_search_junctions).rows
+    found = [
+        row[1:5] for row in rows if any(
+            c == row.contig and s <= row.intron_start < row.intron_end <= e for c, s, e in genes
+        )
+    ]
+    assert sum(intron in annotated for intron in found) > 0.85 * len(found) > 20
+    assert {row[:5] for row in rows} - set(sample.expected.discovered)
+
+
+def test_planted_indels_are_found_from_both_strands(spark, tmp_path):
+    lab = MadeUpLab(seed=4)
+    left, middle, right = lab.letters(99) + "A", "G" + lab.letters(96) + "A", "G" + lab.letters(99)
+    with_deletion, with_insertion = left[-30:] + middle[:30], middle[-20:] + "T" + right[:40]
+    seqs = [with_deletion, reverse_complement(with_deletion), reverse_complement(with_insertion), left]
+    reads = [(i, 1, 1, f"r{i}", None, seq, None, None) for i, seq in enumerate(seqs)]
+    tables = write_tables(tmp_path, {"genome": [("c", 0, f"{left}CT{middle}{right}")], "seq_reads": reads})
+    wanted = [(1, "deletion", "c", 100, 2, "", 2), (1, "insertion", "c", 200, 1, "T", 1)]
+    assert_same_rows(mapping.discover_indels(spark, tables), wanted)

@@ -113,6 +113,24 @@ def test_a_run_that_breaks_off_is_resumed_to_the_same_end(study, analysed, tmp_p
     assert accepted(output) == accepted(study / "aligned")
 
 
+def test_the_extra_searches_align_what_the_default_cannot(tmp_path):
+    lab = MadeUpLab(seed=11)
+    first, second, micro, third = lab.letters(119) + "C", "C" + lab.letters(118) + "C", "CATTCGACC", "C" + lab.letters(
+        119
+    )
+    introns = [f"GT{lab.letters(196)}AG" for _ in range(3)]
+    (tmp_path / "genome.fa").write_text(f">c\n{first}{introns[0]}{second}{introns[1]}{micro}{introns[2]}{third}\n")
+    seqs = [first[-50:-5], second[5:50], first[-18:] + second[:18], second[-22:] + micro + third[:22]]
+    (tmp_path / "reads.fa").write_text("".join(f">r{i}\n{seq}\n" for i, seq in enumerate(seqs)))
+    (tmp_path / "mates.fq").write_text(f"@r0\n{third[30:60]}{third[62:92]}\n+\n{'I' * 60}\n")
+
+    inputs = tmp_path / "genome.fa", tmp_path / "reads.fa", tmp_path / "out", "--mates", tmp_path / "mates.fq"
+    assert run("align", *inputs, "--coverage-search", "--microexon-search", "--indel-search") == 0
+    cigars = sorted(line.split("\t")[5] for line in accepted(tmp_path / "out") if not line.startswith("@"))
+    assert [cigar for cigar in cigars if "2D" not in cigar] == ["18M200N18M", "22M200N9M200N22M", "45M", "45M"]
+    assert len(text_lines(tmp_path / "out" / "deletions.bed" / "experiment=1")) == 1
+
+
 def test_resuming_fails_clearly_without_a_sound_log(spark, tmp_path):
     def complaint() -> str:
         with pytest.raises(InputError) as raised:

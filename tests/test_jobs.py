@@ -15,7 +15,7 @@ from readspark.queries.hits_sql import BEST_HITS_PER_READ, COMPILE_ACCEPTED_HITS
 from readspark.queries.junctions_sql import JUNCTION_DATABASE
 from readspark.sources.sam import dictionary
 from readspark.sources.tables import SCHEMAS, empty_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.labs import table_rows, text_lines
 
 
@@ -131,6 +131,11 @@ def test_accepted_hits_as_an_unsorted_table(made_up, tmp_path):
     assert text_lines(written / "_header" / "experiment=1")[0].endswith("SO:unsorted")
 
 
+def test_lower_scores_can_be_accepted_too(made_up):
+    accepted = hits.accepted_hits(made_up.table("alignments"), lower_scores=True).select("aln_id", "is_primary")
+    assert set(rows_of(accepted)) > set(made_up.sql(f"SELECT aln_id, is_primary FROM ({COMPILE_ACCEPTED_HITS})"))
+
+
 def test_suppression_drops_all_hits_of_crowded_reads(made_up):
     kept = hits.best_hits(made_up.table("alignments"), suppress=True)
     assert_same_rows(kept, made_up.sql(f"FROM ({BEST_HITS_PER_READ}) WHERE NOT suppressed"))

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
+from readspark.operators.segments import chain_segments
 from readspark.queries import (
     comparison,
     coverage,
@@ -20,6 +21,7 @@ from readspark.queries import (
 )
 from readspark.queries.common_sql import HITS, SAM_LINE, SITES
 from readspark.sources.expression import parse_fpkm, read_fpkm_lines
+from readspark.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.labs import table_rows, text_lines
 
@@ -154,6 +156,13 @@ def test_unmapped_segments_are_one_output(made_up):
     assert_same_rows(table_rows(run.output / "unmapped", "read_id", "seg_num"), unmapped)
 
 
+def test_segment_hits_can_be_chained_into_alignments(spark, made_up):
+    run = made_up.run(mapping.align_segments_to_genome)
+    segment_hits = read_table(spark, str(run.output / "hits"), "mapper_hits")
+    assert segment_hits.dropna().count() == sum(row.status == "mapped" for row in run.rows)
+    assert not chain_segments(segment_hits).where("contains(cigar, 'N')").isEmpty()
+
+
 def test_cascade_writes_each_stages_hits(made_up):
     run = made_up.run(mapping.mapping_cascade)
     written = Counter(table_rows(run.output / "hits", "read_id", "mate", "stage"))
