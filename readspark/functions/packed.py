@@ -1,0 +1,52 @@
+"""Sequences packed two bits a letter into bigint words, so that 32 letters compare at once.
+
+A word's first letter is in its highest bits. Beside its `codes`, a sequence has words of `calls`:
+they have the low bit of each letter that is A, C, G or T.
+"""
+
+from __future__ import annotations
+
+from readspark.functions.text import let
+
+WORD = 32
+
+
+def literal(bits: int) -> str:
+    """The word with the given 64 bits."""
+    return f"{bits - (bits >> 63 << 64)}L"
+
+
+def code_digits(letters: str) -> str:
+    """Upper-case letters as base-4 digits. Any other than A, C, G and T passes for A."""
+    return f"translate(regexp_replace({letters}, '[^ACGT]', 'A'), 'ACGT', '0123')"
+
+
+def call_digits(letters: str) -> str:
+    """A 1 for each letter that is A, C, G or T, and a 0 for any other."""
+    marked = f"translate(regexp_replace({letters}, '[^ACGT]', '0'), 'ACGT', '1111')"
+    return f"if({letters} RLIKE '[^ACGT]', {marked}, repeat('1', octet_length({letters})))"
+
+
+def words(digits: str, inverted: str = "false") -> str:
+    """Base-4 digits as an array of words, padded with zeros. Inverting codes complements them."""
+    word = f"bigint(conv(string(substr(_digits, _at, {WORD})), 4, -10)) ^ if({inverted}, -1, 0)"
+    starts = f"sequence(1, length(_digits) - {WORD - 1}, {WORD})"
+    return let("_digits", f"binary(concat({digits}, '{'0' * (WORD - 1)}'))", f"transform({starts}, _at -> {word})")
+
+
+def word_at(packed: str, offset: str) -> str:
+    """The word that starts `offset` letters into an array of words, with zeros past its end."""
+    index, bits = f"shiftright({offset}, 5)", f"shiftleft(({offset}) & {WORD - 1}, 1)"
+    rest = f"if({bits} = 0, 0, shiftrightunsigned(coalesce(get({packed}, {index} + 1), 0), 64 - {bits}))"
+    return f"(shiftleft(coalesce(get({packed}, {index}), 0), {bits}) | {rest})"
+
+
+def differences(codes: str, other_codes: str, calls: str) -> str:
+    """The number of called letters in which two words differ."""
+    unequal = f"({codes} ^ {other_codes})"
+    return f"bit_count(({unequal} | shiftrightunsigned({unequal}, 1)) & {calls})"
+
+
+def is_called(calls: str, mask: str) -> str:
+    """Whether every letter under a bit mask is called."""
+    return f"((({calls} | shiftleft({calls}, 1)) & {mask}) = {mask})"

@@ -1,113 +1,36 @@
 """The seed join that finds every place where a sequence may lie with few mismatches.
 
-Cut a window of a sequence into k + r parts. With at most k mismatches, r of the parts are
-intact, so joining each choice of r parts with the same pattern of genome letters loses no
-placement. Long sequences need one part per seed. Short ones combine two or three, which keeps
-a seed rare enough that the join does not grow with reads times genome.
-
-Letters are packed two bits each into 32-letter words. A seed is then a bit mask, and the rest of
-the word is compared in the join condition, so chance matches never reach a shuffle.
+Sequences and genome positions are keyed by the same bit masks over their packed letters. The
+join condition also compares both ends of the sequence with the genome. So a chance match, or a
+read that shares only its poly-A tail with a repeat, costs a few bit operations and goes no further.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from bisect import bisect_right
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import combinations, product
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.config import require
+from readspark.functions import packed
+from readspark.functions.packed import WORD, word_at
 from readspark.functions.sequence import UNKNOWN, count_letter
 from readspark.operators.columns import evaluate_once
-from readspark.operators.genome import TILE
+from readspark.operators.genome import OVERHANG, TILE
+from readspark.operators.seed_design import SeedFamily, cheapest_families, seed_counts, seed_windows
 from readspark.operators.skew import prefilter, salted_join
 from readspark.scratch import Measured, measure
 from readspark.session import broadcast_limit
 
-_WORD = 32
-_LEAD = 7
-_SPAN = _WORD - _LEAD
-
-_SEED_COST = 20
+_LONGEST_COMPARED = 4 * WORD
+_SEED_BYTES = 96
 _SAMPLE_ONE_IN = 50
-_REPEAT_RICH_LETTERS = 1 << 28
-_SEED_BYTES = 72
-_KEYS_PER_TASK = (1 << 18, 1 << 23)
-
-
-@dataclass(frozen=True)
-class SeedFamily:
-    """The seeds made of any `n_intact` of the first `n_parts` parts of a sequence."""
-
-    part_length: int
-    n_parts: int
-    n_intact: int
-
-    @property
-    def weight(self) -> int:
-        """The number of letters in one seed."""
-        return self.part_length * self.n_intact
-
-    @property
-    def seeds(self) -> list[tuple[int, int]]:
-        """Each seed's offset in the sequence, and its bit mask in the word around that offset."""
-        part_bits = (1 << 2 * self.part_length) - 1
-        seeds = []
-        for chosen in combinations(range(self.n_parts), self.n_intact):
-            ends = [(part - chosen[0] + 1) * self.part_length for part in chosen]
-            mask = sum(part_bits << 2 * (_SPAN - end) for end in ends)
-            seeds.append((chosen[0] * self.part_length, mask))
-        return seeds
-
-    @property
-    def masks(self) -> set[int]:
-        """The distinct patterns of the seeds, each of which the genome is keyed by."""
-        return {mask for _, mask in self.seeds}
-
-
-def seed_windows(shortest: int, mismatches: int, n_letters: int) -> list[int]:
-    """The sequence lengths from which a family of their own may pay off, the shortest first."""
-    require(mismatches < shortest, "sequences must be longer than the mismatch limit")
-    unique_length = min(math.ceil(math.log(n_letters + 4, 4)) + 1, _SPAN)
-    windows = {_SPAN, unique_length * (mismatches + 1)}
-    if n_letters > _REPEAT_RICH_LETTERS:
-        windows.add((_SPAN - 1) * (mismatches + 1))
-    narrowest = min(shortest, _SPAN)
-    return [narrowest, *sorted(window for window in windows if window > narrowest)]
-
-
-def cheapest_families(n_at_least: dict[int, int], mismatches: int, n_letters: int) -> dict[int, SeedFamily]:
-    """The family for the sequences from each length on, given how many reach each of the `seed_windows`.
-
-    Every mask costs a pass over the genome, and every seed its chance matches. A large genome is
-    full of repeats, so there long sequences always take the longest seeds.
-    """
-
-    def options(window: int) -> list[SeedFamily | None]:
-        combined = (1, 2, 3) if window <= _SPAN else (1,)
-        families = [SeedFamily(window // (mismatches + r), mismatches + r, r) for r in combined]
-        is_needed = window == min(n_at_least) or window > _SPAN and n_letters > _REPEAT_RICH_LETTERS
-        return [family for family in families if family.part_length] + [None] * (not is_needed)
-
-    def cost(families: dict[int, SeedFamily]) -> float:
-        return sum(
-            len(families[window].masks) * n_letters + n * (_SEED_COST + n_letters / 4 ** families[window].weight)
-            for window, n in _seed_counts(families, n_at_least).items()
-        )
-
-    choices = product(*map(options, n_at_least))
-    return min(({w: f for w, f in zip(n_at_least, choice) if f} for choice in choices), key=cost)
-
-
-def _seed_counts(families: dict[int, SeedFamily], n_at_least: dict[int, int]) -> dict[int, int]:
-    """The number of seeds of each family that has any."""
-    wider = [n_at_least[window] for window in families][1:] + [0]
-    counts = {w: 2 * len(f.seeds) * (n_at_least[w] - n) for (w, f), n in zip(families.items(), wider)}
-    return {window: count for window, count in counts.items() if count}
+_FEWEST_KEYS_PER_TASK = 1 << 18
+_MOST_KEYS_PER_TASK = 1 << 23
 
 
 def candidate_places(
@@ -124,117 +47,138 @@ def candidate_places(
     usable = sequences.where(f"{count_letter('letters', UNKNOWN)} <= {mismatches}")
     stored = measure(
         usable.selectExpr("*", "monotonically_increasing_id() AS _id"),
+        longest=f"coalesce(max(octet_length(letters)), {shortest})",
         **{f"from{window}": f"count_if(octet_length(letters) >= {window})" for window in windows},
     )
     n_at_least = {window: stored.facts[f"from{window}"] for window in windows}
-    families = cheapest_families(n_at_least, mismatches, n_letters)
-    n_seeds = _seed_counts(families, n_at_least) or {windows[0]: 0}
+    room = broadcast_limit(sequences.sparkSession) // _SEED_BYTES
+    families = cheapest_families(n_at_least, mismatches, n_letters, room)
+    n_seeds = seed_counts(families, n_at_least) or {windows[0]: 0}
+    lengths = dict(zip(families, map(range, families, [*list(families)[1:], stored.facts["longest"] + 1])))
 
     # Families whose seeds fit the broadcast limit together spare the genome a shuffle.
-    room = broadcast_limit(sequences.sparkSession) // _SEED_BYTES
-    by_strategy: dict[bool, list[int]] = {}
-    for window in sorted(n_seeds, key=n_seeds.get):
-        room -= n_seeds[window]
-        by_strategy.setdefault(room >= 0, []).append(window)
-
-    matches = []
-    for fits, chosen in by_strategy.items():
-        masks = sorted({mask for window in chosen for mask in families[window].masks})
-        seeds_of = partial(_sequence_seeds, _layouts(families, chosen), mismatches, complement)
-        seeds, keys = seeds_of(stored.spread), _genome_keys(tiles.rows, masks, n_letters)
-        if fits:
-            joined = keys.join(F.broadcast(seeds), "key")
-        else:
-            samples = (
-                seeds_of(stored.rows.sample(1 / _SAMPLE_ONE_IN, 0)),
-                _genome_keys(tiles.rows.sample(1 / _SAMPLE_ONE_IN, 0), masks, n_letters // _SAMPLE_ONE_IN),
-            )
-            keys = prefilter(keys, seeds, "key", sum(map(n_seeds.get, chosen)))
-            joined = salted_join(seeds, keys, ["key"], samples=samples)
-        differing = "((word ^ genome_word) | shiftrightunsigned(word ^ genome_word, 1) | ~genome_known) & known"
-        close = joined.where(f"bit_count({differing}) <= slack")
-        matches.append(close.selectExpr("_id", "is_forward", "contig", "position - offset AS hit_start"))
-    places = measure(reduce(DataFrame.union, matches).distinct())
+    by_size = sorted(n_seeds, key=n_seeds.get)
+    n_fitting = bisect_right(list(accumulate(map(n_seeds.get, by_size))), room)
+    searches = [
+        _Search({lengths[w]: families[w] for w in chosen}, sum(map(n_seeds.get, chosen)), mismatches, complement)
+        for chosen in (by_size[:n_fitting], by_size[n_fitting:])
+        if chosen
+    ]
+    places = measure(reduce(DataFrame.union, [search.run(stored, tiles) for search in searches]).distinct())
     return places.spread.join(stored.lookup, "_id").selectExpr(
         *sequences.columns, "if(is_forward, '+', '-') AS strand", "contig", "hit_start"
     )
 
 
-def _layouts(families: dict[int, SeedFamily], chosen: Sequence[int]) -> str:
-    """SQL for the (offset, mask) of each seed of `letters`; null if its family is not chosen."""
-    cases = []
-    for window, family in reversed(families.items()):
-        seeds = ", ".join(f"named_struct('offset', {at}, 'mask', {mask}L)" for at, mask in family.seeds)
-        cases.append(f"WHEN octet_length(letters) >= {window} THEN {f'array({seeds})' if window in chosen else 'NULL'}")
-    return f"CASE {' '.join(cases)} END"
-
-
-def _digits(letters: str) -> str:
-    return f"translate(regexp_replace({letters}, '[^ACGT]', 'A'), 'ACGT', '0123')"
-
-
-def _called(letters: str) -> str:
-    marked = f"translate(regexp_replace({letters}, '[^ACGT]', '0'), 'ACGT', '1111')"
-    return f"if({letters} RLIKE '[^ACGT]', {marked}, repeat('1', octet_length({letters})))"
-
-
-def _packed(digits: str, offset: str) -> str:
-    return f"bigint(conv(string(substr({digits}, {offset} + 1, {_WORD})), 4, -10))"
+@dataclass(frozen=True)
+class _Search:
+    """One join of the genome with the sequences whose lengths have a seed family in `families`."""
 
+    families: dict[range, SeedFamily]
+    n_seeds: int
+    mismatches: int
+    complement: bool
 
-def _keyed(words: DataFrame) -> DataFrame:
-    """Add `key` to each `word` and `mask`. `known` has the low bit of each called letter of the word.
+    @property
+    def _before(self) -> int:
+        """The most letters that a sequence has before a seed."""
+        return max(offset for family in self.families.values() for offset, _ in family.seeds)
 
-    A seed over any other letter cannot be intact, so it is left out.
-    """
-    whole = words.where("((known | shiftleft(known, 1)) & mask) = mask")
-    return whole.selectExpr("*", "xxhash64(mask, word & mask) AS key")
+    @property
+    def _compared(self) -> int:
+        """How far into a sequence the join looks."""
+        longest = max(lengths.stop for lengths in self.families) - 1
+        return min(longest, max(_LONGEST_COMPARED, self._before + WORD))
+
+    def run(self, sequences: Measured, tiles: Measured) -> DataFrame:
+        """The `_id`, `is_forward`, `contig` and `hit_start` of the matches, once per intact seed."""
+        require(self._before + self._compared <= OVERHANG, "the mismatch limit is too high for this genome")
+        n_letters = tiles.facts["n_letters"]
+        seeds, keys = self._seeds(sequences.spread), self._genome_keys(tiles.rows, n_letters)
+        if self.n_seeds * _SEED_BYTES <= broadcast_limit(seeds.sparkSession):
+            joined = keys.join(F.broadcast(seeds), "key")
+        else:
+            samples = (
+                self._seeds(sequences.rows.sample(1 / _SAMPLE_ONE_IN, 0)),
+                self._genome_keys(tiles.rows.sample(1 / _SAMPLE_ONE_IN, 0), n_letters // _SAMPLE_ONE_IN),
+            )
+            n_words = -(-(self._before + self._compared) // WORD)
+            nearby = ", ".join(word_at("around", f"at - {self._before} + {WORD * i}") for i in range(n_words))
+            slim = prefilter(keys, seeds, "key", self.n_seeds).withColumns(
+                {"around": F.expr(f"array({nearby})"), "at": F.lit(self._before)}
+            )
+            joined = salted_join(seeds, slim, ["key"], samples=samples)
+        in_head = packed.differences("head", word_at("around", "at - offset"), "head_calls")
+        in_tail = packed.differences("tail", word_at("around", "at - offset + tail_offset"), "tail_calls")
+        close = joined.where(f"{in_head} <= slack AND {in_head} + {in_tail} <= slack")
+        return close.selectExpr("_id", "is_forward", "contig", "position - offset AS hit_start")
+
+    def _seeds(self, sequences: DataFrame) -> DataFrame:
+        """One row per seed and strand. `slack` is the mismatches that unknown letters leave over."""
+        layouts = " ".join(
+            f"WHEN octet_length(letters) BETWEEN {lengths.start} AND {lengths.stop - 1} THEN array("
+            + ", ".join(f"struct({at} AS offset, {packed.literal(mask)} AS mask)" for at, mask in family.seeds)
+            + ")"
+            for lengths, family in self.families.items()
+        )
 
+        def laid(digits: str) -> str:
+            return f"left(if(is_forward, {digits}, reverse({digits})), {self._compared})"
+
+        return (
+            sequences.selectExpr("*", f"CASE {layouts} END AS layout")
+            .where("layout IS NOT NULL")
+            .selectExpr(
+                "_id",
+                "layout",
+                f"{self.mismatches} - {count_letter('letters', UNKNOWN)} AS slack",
+                f"greatest(least(octet_length(letters), {self._compared}) - {WORD}, {WORD}) AS tail_offset",
+                f"{packed.code_digits('letters')} AS code_digits",
+                f"{packed.call_digits('letters')} AS call_digits",
+            )
+            .selectExpr("*", "explode(array(true, false)) AS is_forward")
+            .transform(
+                evaluate_once,
+                codes=packed.words(laid("code_digits"), inverted=f"{self.complement} AND NOT is_forward"),
+                calls=packed.words(laid("call_digits")),
+            )
+            .selectExpr("*", "inline_outer(layout)")
+            .where(packed.is_called(word_at("calls", "offset"), "mask"))
+            .selectExpr(
+                _key(word_at("codes", "offset")),
+                "_id",
+                "is_forward",
+                "offset",
+                "slack",
+                "codes[0] AS head",
+                "calls[0] AS head_calls",
+                "tail_offset",
+                f"{word_at('codes', 'tail_offset')} AS tail",
+                f"{word_at('calls', 'tail_offset')} AS tail_calls",
+            )
+        )
 
-def _sequence_seeds(layouts: str, mismatches: int, complement: bool, sequences: DataFrame) -> DataFrame:
-    """One row per seed and strand. `slack` is the mismatches that unknown letters leave over."""
-    laid = [
-        f"concat('{'0' * _LEAD}', if(is_forward, {name}, reverse({name})), '{'0' * _SPAN}') AS {name}"
-        for name in ("digits", "called")
-    ]
-    flip = "if(is_forward, 0, -1)" if complement else "0"
-    return (
-        sequences.selectExpr("*", f"{layouts} AS layout")
-        .where("layout IS NOT NULL")
-        .selectExpr(
-            "_id",
-            "layout",
-            f"{mismatches} - {count_letter('letters', UNKNOWN)} AS slack",
-            f"{_digits('letters')} AS digits",
-            f"{_called('letters')} AS called",
+    def _genome_keys(self, tiles: DataFrame, n_letters: int) -> DataFrame:
+        """One row per genome `position` and mask, which lies `at` some letter of the words `around` it."""
+        masks = sorted({mask for family in self.families.values() for mask in family.masks})
+        n_keys = n_letters * len(masks)
+        cores = tiles.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, n_keys // _FEWEST_KEYS_PER_TASK), n_keys // _MOST_KEYS_PER_TASK, 1)
+        return (
+            tiles.selectExpr("contig", "tile", f"left(tile_letters, {TILE + self._before + self._compared}) AS text")
+            .repartition(tasks, "contig", "tile")
+            .transform(
+                evaluate_once,
+                around=packed.words(packed.code_digits("text")),
+                calls=packed.words(packed.call_digits("text")),
+            )
+            .selectExpr("*", f"explode(sequence({self._before}, {self._before + TILE - 1})) AS at")
+            .selectExpr("*", f"{word_at('around', 'at')} AS word", f"{word_at('calls', 'at')} AS word_calls")
+            .selectExpr("*", f"explode(array({', '.join(map(packed.literal, masks))})) AS mask")
+            .where(packed.is_called("word_calls", "mask"))
+            .selectExpr(_key("word"), "contig", f"tile * {TILE} + at AS position", "around", "at")
         )
-        .selectExpr("*", "explode(array(true, false)) AS is_forward")
-        .selectExpr("_id", "layout", "slack", "is_forward", *laid)
-        .selectExpr("*", "inline_outer(layout)")
-        .transform(evaluate_once, word=f"{_packed('digits', 'offset')} ^ {flip}", known=_packed("called", "offset"))
-        .transform(_keyed)
-        .select("key", "_id", "is_forward", "offset", "word", "known", "slack")
-    )
 
 
-def _genome_keys(tiles: DataFrame, masks: Sequence[int], n_letters: int) -> DataFrame:
-    """One row per genome position and mask. Two packed words give the next 32 by shifting."""
-    fewest, most = _KEYS_PER_TASK
-    n_keys = n_letters * len(masks)
-    cores = tiles.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_keys // fewest), n_keys // most, 1)
-    starts = f"sequence(0, {TILE}, {_WORD})"
-    words, knowns = (f"transform({starts}, _at -> {_packed(text, '_at')})" for text in ("digits", "called"))
-    shifted = "shiftleft({0}s[w], bits) | if(bits = 0, 0, shiftrightunsigned({0}s[w + 1], 64 - bits)) AS {0}"
-    return (
-        tiles.selectExpr("contig", "tile", f"left(tile_letters, {TILE + _WORD}) AS text")
-        .repartition(tasks, "contig", "tile")
-        .selectExpr("contig", "tile", f"binary({_digits('text')}) AS digits", f"binary({_called('text')}) AS called")
-        .transform(evaluate_once, words=words, knowns=knowns)
-        .selectExpr("*", f"explode(sequence(0, {TILE - 1})) AS i")
-        .selectExpr("*", f"int(i div {_WORD}) AS w", f"2 * (i % {_WORD}) AS bits")
-        .selectExpr("contig", f"tile * {TILE} + i + {_LEAD} AS position", *map(shifted.format, ("word", "known")))
-        .selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask")
-        .transform(_keyed)
-        .selectExpr("key", "contig", "position", "word AS genome_word", "known AS genome_known")
-    )
+def _key(word: str) -> str:
+    return f"xxhash64(mask, {word} & mask) AS key"

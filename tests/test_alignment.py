@@ -6,11 +6,12 @@ from itertools import combinations, pairwise
 import pytest
 
 from readspark.config import Splicing
-from readspark.operators import seeds
 from readspark.operators.assembly import assemble_transcripts
 from readspark.operators.discovery import find_microexons
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import mappable, place
+from readspark.operators.seed_design import cheapest_families, seed_windows
+from readspark.operators.seeds import candidate_places
 from readspark.operators.spliced import align_spliced
 from readspark.queries import coverage, mapping
 from readspark.queries.common_sql import EXONS
@@ -26,19 +27,19 @@ from tests.made_up_lab import MadeUpLab, write_tables
 @pytest.mark.parametrize("mismatches", [0, 1, 2, 3])
 @pytest.mark.parametrize("n_reads", [10, 10**11])
 def test_some_seed_survives_any_mismatches(n_letters, mismatches, n_reads):
-    windows = seeds.seed_windows(20, mismatches, n_letters)
+    windows = seed_windows(20, mismatches, n_letters)
     n_at_least = {window: n_reads // (i + 1) for i, window in enumerate(windows)}
-    for window, family in seeds.cheapest_families(n_at_least, mismatches, n_letters).items():
-        covered = [{offset + i for i in range(25) if mask >> 2 * (24 - i) & 1} for offset, mask in family.seeds]
+    for window, family in cheapest_families(n_at_least, mismatches, n_letters).items():
+        covered = [{offset + i for i in range(32) if mask >> 2 * (31 - i) & 1} for offset, mask in family.seeds]
         assert all(len(letters) == family.weight and max(letters) < window for letters in covered)
         for wrong in combinations(range(0, window, 1 + window // 30), mismatches):
             assert any(letters.isdisjoint(wrong) for letters in covered)
 
 
 def test_seeds_grow_with_the_genome():
-    windows = seeds.seed_windows(20, 2, 3 * 10**9)
-    families = seeds.cheapest_families({window: 10**12 // window for window in windows}, 2, 3 * 10**9)
-    assert {window: family.weight for window, family in families.items()} == {20: 12, 25: 15, 51: 17, 72: 24}
+    windows = seed_windows(20, 2, 3 * 10**9)
+    families = cheapest_families({window: 10**12 // window for window in windows}, 2, 3 * 10**9)
+    assert {window: family.weight for window, family in families.items()} == {20: 12, 25: 15, 32: 16, 51: 17, 72: 24}
 
 
 @pytest.mark.parametrize(("mismatches", "broadcast_bytes"), [(0, 10**8), (3, 0), (2, 100_000)])
@@ -54,6 +55,14 @@ def test_placement_is_exhaustive_on_every_join_path(spark, made_up, mismatches,
         assert_same_rows(place(sequences, tile_genome(made_up.table("genome")), mismatches), wanted)
 
 
+def test_a_shared_poly_a_tail_gives_no_candidates(spark):
+    lab = MadeUpLab(seed=3)
+    pieces = [("a", 0, "A" * 5000), ("t", 0, "T" * 5000), ("n", 0, "N" * 5000)]
+    seqs = [(lab.letters(12, "CG") + "A" * tail,) for tail in (24, 63, 89)]
+    reads = mappable(spark.createDataFrame(seqs, "seq string"))
+    assert candidate_places(reads, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"])), 2, 20).isEmpty()
+
+
 def test_spliced_alignment_with_short_inexact_anchors(spark, made_up):
     expected = made_up.expected
     reads = [(read_id, experiment, seq) for read_id, experiment, _, seq, _ in expected.unplaced]
