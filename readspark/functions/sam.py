@@ -12,7 +12,9 @@ INTEGER_FIELDS = ("flag", "pos", "mapq", "pnext", "tlen")
 # Bits of the flag field.
 PAIRED = 1
 UNMAPPED = 4
+MATE_UNMAPPED = 8
 REVERSE = 16
+MATE_REVERSE = 32
 FIRST_MATE = 64
 SECOND_MATE = 128
 SECONDARY = 256

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations, product
 
 from readspark.config import require
@@ -19,6 +20,14 @@ from readspark.functions.packed import WORD
 _SEED_COST = 20
 _SHUFFLE_COST = 10
 
+# Spaced seeds that, slid along a window of the given length, avoid any two mismatches
+# (Kucherov, Noé and Roytberg, 2005). They need fewer passes over the genome than equal parts do.
+_SPACED_FOR_TWO_MISMATCHES = {
+    20: (("##-#--###-#--###", "#--###-#--###-#--#"),),
+    25: (("###-#--###-#--###-#",), ("####-#-##--####-#-##", "#-##--####-#-##--####")),
+    32: (("###-#--###-#--###-#--###-#",),),
+}
+
 _SEGMENT_WINDOW = 25
 _REPEAT_RICH_LETTERS = 1 << 28
 _REPEAT_RICH_SEED = 24
@@ -26,33 +35,53 @@ _REPEAT_RICH_SEED = 24
 
 @dataclass(frozen=True)
 class SeedFamily:
-    """The seeds made of any `n_intact` of the first `n_parts` parts of a sequence."""
+    """Seeds of which one is always intact, as (offset, pattern). A `#` marks a letter that counts."""
+
+    patterns: tuple[tuple[int, str], ...]
+
+    @classmethod
+    def of_parts(cls, window: int, mismatches: int, n_intact: int) -> SeedFamily:
+        """Every choice of `n_intact` among the equal parts of a window."""
+        n_parts = mismatches + n_intact
+        size = window // n_parts
+
+        def pattern(chosen: tuple[int, ...]) -> str:
+            return "".join(("#" if part in chosen else "-") * size for part in range(chosen[0], chosen[-1] + 1))
 
-    part_length: int
-    n_parts: int
-    n_intact: int
+        return cls(tuple((chosen[0] * size, pattern(chosen)) for chosen in combinations(range(n_parts), n_intact)))
 
-    @property
+    @classmethod
+    def sliding(cls, window: int, patterns: tuple[str, ...]) -> SeedFamily:
+        """The patterns at every offset at which they fit a window."""
+        return cls(tuple((offset, pattern) for pattern in patterns for offset in range(window - len(pattern) + 1)))
+
+    @cached_property
     def weight(self) -> int:
         """The number of letters in one seed."""
-        return self.part_length * self.n_intact
+        return min(pattern.count("#") for _, pattern in self.patterns)
 
-    @property
+    @cached_property
     def seeds(self) -> list[tuple[int, int]]:
-        """Each seed's offset in the sequence, and its bit mask in the packed word from there."""
-        part_bits = (1 << 2 * self.part_length) - 1
-        seeds = []
-        for chosen in combinations(range(self.n_parts), self.n_intact):
-            ends = [(part - chosen[0] + 1) * self.part_length for part in chosen]
-            seeds.append((chosen[0] * self.part_length, sum(part_bits << 2 * (WORD - end) for end in ends)))
-        return seeds
-
-    @property
+        """Each seed's offset, and its bit mask in the packed word from there."""
+        return [
+            (offset, int(pattern.ljust(WORD, "-").replace("#", "3").replace("-", "0"), 4))
+            for offset, pattern in self.patterns
+        ]
+
+    @cached_property
     def masks(self) -> set[int]:
-        """The distinct patterns of the seeds, each of which the genome is keyed by."""
+        """The distinct masks, each of which the genome is keyed by."""
         return {mask for _, mask in self.seeds}
 
 
+def lossless_families(window: int, mismatches: int) -> list[SeedFamily]:
+    """The families to choose from for sequences of at least `window` letters."""
+    combined = (1, 2, 3) if window <= WORD else (1,)
+    families = [SeedFamily.of_parts(window, mismatches, r) for r in combined if mismatches + r <= window]
+    spaced = _SPACED_FOR_TWO_MISMATCHES.get(window, ()) if mismatches <= 2 else ()
+    return families + [SeedFamily.sliding(window, patterns) for patterns in spaced]
+
+
 def seed_windows(shortest: int, mismatches: int, n_letters: int) -> list[int]:
     """The sequence lengths from which a family of their own may pay off, the shortest first."""
     require(mismatches < min(shortest, _SEGMENT_WINDOW), "sequences must be longer than the mismatch limit")
@@ -75,9 +104,7 @@ def cheapest_families(
     """
 
     def options(window: int) -> list[SeedFamily | None]:
-        combined = (1, 2, 3) if window <= WORD else (1,)
-        families = [SeedFamily(window // (mismatches + r), mismatches + r, r) for r in combined]
-        usable = [family for family in families if family.part_length]
+        usable = lossless_families(window, mismatches)
         is_needed = window == min(n_at_least) or (window > WORD and n_letters > _REPEAT_RICH_LETTERS)
         return usable if is_needed else [*usable, None]
 

@@ -11,7 +11,8 @@ from readspark.scratch import Measured, measure
 from readspark.session import broadcast_limit, shuffle_partitions, task_row_limit
 
 _BUCKETS_PER_PARTITION = 64
-_BITMAP_ROW_BYTES = 32
+_BITMAP_PAGE_BYTES = 4096
+_BITS_PER_KEY = 32
 
 # Cells are hashed to partitions, so they must be smaller than a fair share to even out.
 _CELLS_PER_SHARE = 4
@@ -90,13 +91,21 @@ def prefilter(rows: DataFrame, other: DataFrame, key: str, n_keys: int) -> DataF
     The keys are broadcast as a bitmap that never exceeds the broadcast limit. Rows that have a
     match always stay. Where the bitmap would be too full to help, all rows stay.
     """
-    n_words = min(n_keys // 2 + 1, broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES)
-    if n_keys >= 32 * n_words:
+    page_bits = 8 * _BITMAP_PAGE_BYTES
+    n_pages = min(_BITS_PER_KEY * n_keys // page_bits + 1, broadcast_limit(rows.sparkSession) // _BITMAP_PAGE_BYTES)
+    if 2 * n_keys >= n_pages * page_bits:
         return rows
-    word, bit = f"pmod(shiftright({key}, 6), {n_words}) AS _word", f"int({key} & 63)"
-    bitmap = other.groupBy(F.expr(word)).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bitmap"))
-    probed = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word")
-    return probed.where(f"bit_get(_bitmap, {bit}) = 1").select(*rows.columns)
+    page, bit = f"pmod({key} div {page_bits}, {n_pages}) AS _page", f"int({key} & {page_bits - 1})"
+    # As an array of words a page is probed in place; as bytes it would be copied for every row.
+    word = "bigint(conv(hex(substr(_bytes, _at, 8)), 16, -10))"
+    bitmap = (
+        other.groupBy(F.expr(page))
+        .agg(F.expr(f"bitmap_construct_agg({bit}) AS _bytes"))
+        .selectExpr("_page", f"transform(sequence(1, {_BITMAP_PAGE_BYTES}, 8), _at -> {word}) AS _words")
+    )
+    in_big_endian_word = f"({bit} & 63) ^ 56"
+    probed = rows.selectExpr("*", page).join(F.broadcast(bitmap), "_page")
+    return probed.where(f"bit_get(_words[shiftright({bit}, 6)], {in_big_endian_word}) = 1").select(*rows.columns)
 
 
 def split_by_size(rows: Measured, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -10,7 +10,7 @@ from readspark.operators.assembly import assemble_transcripts
 from readspark.operators.discovery import find_microexons
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import mappable, place
-from readspark.operators.seed_design import cheapest_families, seed_windows
+from readspark.operators.seed_design import cheapest_families, lossless_families, seed_windows
 from readspark.operators.seeds import candidate_places
 from readspark.operators.spliced import align_spliced
 from readspark.queries import coverage, mapping
@@ -23,16 +23,13 @@ from tests.expected import ranked
 from tests.made_up_lab import MadeUpLab, write_tables
 
 
-@pytest.mark.parametrize("n_letters", [10**4, 10**7, 3 * 10**9])
-@pytest.mark.parametrize("mismatches", [0, 1, 2, 3])
-@pytest.mark.parametrize("n_reads", [10, 10**11])
-def test_some_seed_survives_any_mismatches(n_letters, mismatches, n_reads):
-    windows = seed_windows(20, mismatches, n_letters)
-    n_at_least = {window: n_reads // (i + 1) for i, window in enumerate(windows)}
-    for window, family in cheapest_families(n_at_least, mismatches, n_letters).items():
+@pytest.mark.parametrize("window", [8, 16, 20, 25, 32, 45])
+@pytest.mark.parametrize("mismatches", [1, 2, 3])
+def test_some_seed_survives_any_mismatches(window, mismatches):
+    for family in lossless_families(window, mismatches):
         covered = [{offset + i for i in range(32) if mask >> 2 * (31 - i) & 1} for offset, mask in family.seeds]
         assert all(len(letters) == family.weight and max(letters) < window for letters in covered)
-        for wrong in combinations(range(0, window, 1 + window // 30), mismatches):
+        for wrong in combinations(range(window), mismatches):
             assert any(letters.isdisjoint(wrong) for letters in covered)
 
 

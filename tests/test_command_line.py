@@ -67,6 +67,14 @@ def test_analysis_completes_what_it_can_and_fails_for_the_rest(study, analysed):
     assert sorted(cigars) == ["30M200N30M"] * 2 + ["60M"] * 6
 
 
+def test_mates_point_to_each_other(study, analysed):
+    pair = sorted(line.split("\t")[1:9] for line in accepted(study / "aligned") if line.startswith("f3\t"))
+    assert pair == [
+        ["145", "c", "1221", "255", "60M", "=", "1101", "-180"],
+        ["97", "c", "1101", "255", "60M", "=", "1221", "180"],
+    ]
+
+
 def test_analysis_checks_inputs_and_outputs_first(study, analysed, tmp_path, capsys):
     annotation = "--annotation", study / "genes.gtf"
     assert run("analyse", study / "none.fa", study / "reads", tmp_path / "a", tmp_path / "e", *annotation) == 1
