@@ -20,8 +20,8 @@ from readspark.scratch import Measured, measure, measure_afresh
 def share_by_evidence(choices: DataFrame, target: Sequence[str], iterations: int) -> DataFrame:
     """Expectation maximisation: the `mass` of each experiment's targets after `iterations` steps.
 
-    A row of `choices` says that the `n_owners` reads of a `set_id` fit a target with some
-    `affinity`. All masses start at 1. In a step, each read divides a weight of 1 among its targets
+    A row of `choices` says that the `n_owners` reads of a `set_id` fit one of `set_size` targets with
+    some `affinity`. All masses start at 1. In a step, each read divides a weight of 1 among its targets
     in proportion to mass times affinity, and what a target receives is its new mass. `n_fitting`
     counts the reads that fit the target at all.
 
@@ -48,16 +48,19 @@ def share_by_evidence(choices: DataFrame, target: Sequence[str], iterations: int
 
 
 def _share_with_joins(choices: DataFrame, key: Sequence[str], iterations: int) -> DataFrame:
-    n_fitting = F.expr("sum(n_owners) AS n_fitting")
-    masses = measure(choices.groupBy(*key).agg(n_fitting, F.expr("1D AS mass")))
+    """Reads with a single target give it the same `sure` weight in every step, so only the others iterate."""
+    sure = measure(choices.where("set_size = 1").groupBy(*key).agg(F.expr("sum(n_owners) AS sure")))
+    contested = measure(join_measured(choices.where("set_size > 1"), sure, key, "left").fillna({"sure": 0})).rows
+    n_fitting = F.expr("max(sure) + sum(n_owners) AS n_fitting")
+    masses = measure(contested.groupBy(*key).agg(n_fitting, F.expr("1D AS mass")))
     for _ in range(iterations):
-        pulls = measure(
-            join_measured(choices, masses, key).selectExpr(*key, "set_id", "n_owners", "mass * affinity AS pull")
-        ).rows
+        weighed = join_measured(contested, masses, key)
+        pulls = measure(weighed.selectExpr(*key, "set_id", "n_owners", "sure", "mass * affinity AS pull")).rows
         totals = measure(pulls.groupBy("set_id").agg(F.expr("sum(pull) AS total")))
         received = join_measured(pulls, totals, ["set_id"]).groupBy(*key)
-        masses = measure_afresh(received.agg(n_fitting, F.expr("sum(n_owners * pull / total) AS mass")))
-    return masses.rows
+        masses = measure_afresh(received.agg(n_fitting, F.expr("max(sure) + sum(n_owners * pull / total) AS mass")))
+    uncontested = sure.rows.join(masses.lookup, list(key), "left_anti")
+    return masses.rows.union(uncontested.selectExpr(*key, "sure", "double(sure)"))
 
 
 def transcript_abundance(sets: DataFrame, iterations: int = 20) -> DataFrame:
@@ -95,16 +98,21 @@ def multihit_weights(alignments: DataFrame, window_size: int = 200, iterations:
     window = ["experiment", "rname", "window"]
     places = hits_of(alignments).selectExpr(*READ, "rname", "pos", f"hit_start div {window_size} AS window")
     places = measure(places.distinct()).rows
-    fits = places.groupBy(*READ, "rname", "window").agg(F.expr("count(*) AS affinity"))
-    choices = equal_sets(fits, ["experiment"], ["qname", "mate"])
-    masses = measure(share_by_evidence(choices, ["rname", "window"], iterations).drop("n_fitting"))
-    weighed = join_measured(places, masses, window)
-    ambiguous = measure(
-        weighed.groupBy(*READ).agg(F.expr("count(*) AS n_places"), F.expr("sum(mass) AS total")).where("n_places > 1")
-    )
-    return join_measured(weighed, ambiguous, READ).selectExpr(
-        *READ, "rname", "pos", "n_places", "mass / total AS weight"
+    ambiguous = measure(places.groupBy(*READ).agg(F.expr("count(*) AS n_places")).where("n_places > 1"))
+    shared = measure(join_measured(places, ambiguous, READ)).rows
+
+    fits = shared.groupBy(*READ, "rname", "window").agg(F.expr("count(*) AS affinity"))
+    unique = (
+        join_measured(places, ambiguous, READ, "left_anti")
+        .groupBy(*window)
+        .agg(F.expr("count(*) AS n_owners"))
+        .selectExpr("*", f"concat_ws(' ', {', '.join(window)}) AS set_id", "1L AS set_size", "1L AS affinity")
     )
+    choices = equal_sets(fits, ["experiment"], ["qname", "mate"]).unionByName(unique)
+    masses = measure(share_by_evidence(choices, ["rname", "window"], iterations).drop("n_fitting"))
+    weighed = join_measured(shared, masses, window)
+    totals = measure(weighed.groupBy(*READ).agg(F.expr("sum(mass) AS total")))
+    return join_measured(weighed, totals, READ).selectExpr(*READ, "rname", "pos", "n_places", "mass / total AS weight")
 
 
 def gene_groups(alignments: DataFrame, genes: Measured, min_reads: int = 2) -> DataFrame:

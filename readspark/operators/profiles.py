@@ -14,6 +14,7 @@ from readspark.scratch import measure
 
 _SEEDING_PROFILES = 1000
 _SEEDING_TRIES = 10
+_SEEDING_STEPS = 20
 _MAX_ITERATIONS = 200
 _MOVED_SHARE = 0.005
 
@@ -38,76 +39,64 @@ def gene_profiles(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distance(centre: str) -> str:
-    squares = f"zip_with(profile, {centre}, (_a, _b) -> (_a - _b) * (_a - _b))"
+def _squared_distance(centre: Sequence[float]) -> str:
+    values = ", ".join(f"{value!r}D" for value in centre)
+    squares = f"zip_with(profile, array({values}), (_a, _b) -> (_a - _b) * (_a - _b))"
     return f"aggregate({squares}, 0D, (_sum, _square) -> _sum + _square)"
 
 
-def _literal(centres: np.ndarray) -> str:
-    rows = (", ".join(f"{value!r}D" for value in centre) for centre in centres.tolist())
-    return f"array({', '.join(f'array({row})' for row in rows)})"
-
-
-def _nearest(centres: np.ndarray) -> str:
-    scored = f"named_struct('distance', {_squared_distance('_centre')}, 'cluster', _i)"
-    return f"array_min(transform({_literal(centres)}, (_centre, _i) -> {scored})).cluster"
+def _nearest(centres: dict[int, Sequence[float]]) -> str:
+    scored = [f"struct({_squared_distance(centre)} AS distance, {i} AS cluster)" for i, centre in centres.items()]
+    return f"array_min(array({', '.join(scored)})).cluster"
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
     """k-means: each gene's `cluster_id`, the cluster's lowest gene, and `sq_distance` to its mean.
 
-    Start centres come from a fixed number of profiles picked by hash, so the result does not
-    depend on partitioning. Each iteration is then one aggregation over all genes that brings
-    back only the cluster means. It stops once hardly any gene is nearer to another mean.
+    Start centres come from a fixed number of distinct profiles picked by hash, so the result does
+    not depend on partitioning. Each iteration then aggregates all genes and brings back only the
+    cluster means. It stops once hardly any gene is nearer to another cluster's mean.
     """
-    stored = measure(profiles)
-    if not stored.n_rows:
-        return stored.rows.selectExpr("gene_no", "gene_no AS cluster_id", "0D AS sq_distance")
-    picked = stored.rows.orderBy(F.xxhash64("gene_no"), "gene_no").limit(_SEEDING_PROFILES)
-    centres = _start_centres(np.array([row.profile for row in picked.collect()]), n_clusters)
-    mean = f"array({', '.join(f'round(avg(profile[{i}]), 12)' for i in range(centres.shape[1]))})"
-
-    earlier = None
+    genes = measure(profiles)
+    if not genes.n_rows:
+        return genes.rows.selectExpr("gene_no", "gene_no AS cluster_id", "0D AS sq_distance")
+    distinct = genes.rows.groupBy("profile").count()
+    picked = distinct.orderBy(F.xxhash64("profile"), "profile").limit(_SEEDING_PROFILES).collect()
+    centres = dict(enumerate(_start_centres(*map(np.array, zip(*picked)), n_clusters).tolist()))
+    # Rounding hides the order in which the partitions' sums were added.
+    mean = f"array({', '.join(f'round(avg(profile[{i}]), 12)' for i in range(len(centres[0])))}) AS mean"
+
     for _ in range(_MAX_ITERATIONS):
-        comparable = earlier is not None and len(earlier) == len(centres)
-        moved = f"cluster != {_nearest(earlier)}" if comparable else "true"
-        clusters = sorted(
-            evaluate_once(stored.rows, cluster=_nearest(centres))
-            .groupBy("cluster")
-            .agg(F.expr(f"{mean} AS mean"), F.expr("min(gene_no) AS name"), F.expr(f"count_if({moved}) AS moved"))
-            .collect()
-        )
-        if sum(row.moved for row in clusters) <= _MOVED_SHARE * stored.n_rows:
+        assigned = evaluate_once(genes.spread, cluster=_nearest(centres))
+        clusters = assigned.groupBy("cluster").agg(F.expr(mean), F.expr("min(gene_no) AS name")).collect()
+        centres = {row.cluster: row.mean for row in clusters}
+        if assigned.where(f"cluster != {_nearest(centres)}").count() <= _MOVED_SHARE * genes.n_rows:
             break
-        earlier, settled = centres, clusters
-        centres = np.array([row.mean for row in clusters])
-
-    # The genes stay with the centres before the last, whose clusters' means were just tested.
-    index = f"int(array_position(array({', '.join(str(row.cluster) for row in settled)}), {_nearest(earlier)})) - 1"
-    return evaluate_once(stored.rows, i=index).selectExpr(
-        "gene_no",
-        f"array({', '.join(f'{row.name}L' for row in settled)})[i] AS cluster_id",
-        f"{_squared_distance(f'{_literal(centres)}[i]')} AS sq_distance",
+
+    names = " ".join(f"WHEN {row.cluster} THEN {row.name}L" for row in clusters)
+    distances = " ".join(f"WHEN {row.cluster} THEN {_squared_distance(row.mean)}" for row in clusters)
+    return assigned.selectExpr(
+        "gene_no", f"CASE cluster {names} END AS cluster_id", f"CASE cluster {distances} END AS sq_distance"
     )
 
 
-def _start_centres(sample: np.ndarray, n_clusters: int) -> np.ndarray:
-    """The best of a few k-means++ draws on a small sample, each polished for a few steps."""
+def _start_centres(sample: np.ndarray, copies: np.ndarray, n_clusters: int) -> np.ndarray:
+    """The best of a few k-means++ draws on a small weighted sample, each polished for a few steps."""
     random = np.random.default_rng(0)
 
-    def distances(centres) -> np.ndarray:
-        return np.stack([((sample - centre) ** 2).sum(axis=1) for centre in centres])
+    def costs(centres) -> np.ndarray:
+        return np.stack([copies * ((sample - centre) ** 2).sum(axis=1) for centre in centres])
 
     def draw() -> np.ndarray:
         centres = [random.choice(sample)]
-        while len(centres) < n_clusters and (far := distances(centres).min(axis=0)).any():
+        while len(centres) < n_clusters and (far := costs(centres).min(axis=0)).any():
             centres.append(random.choice(sample, p=far / far.sum()))
-        for _ in range(20):
-            nearest = distances(centres).argmin(axis=0)
-            centres = [sample[nearest == i].mean(axis=0) for i in np.unique(nearest)]
+        for _ in range(_SEEDING_STEPS):
+            nearest = costs(centres).argmin(axis=0)
+            centres = [np.average(sample, axis=0, weights=copies * (nearest == i)) for i in np.unique(nearest)]
         return np.array(centres)
 
-    return min((draw() for _ in range(_SEEDING_TRIES)), key=lambda c: distances(c).min(axis=0).sum())
+    return min((draw() for _ in range(_SEEDING_TRIES)), key=lambda centres: costs(centres).min(axis=0).sum())
 
 
 def principal_components(profiles: DataFrame, experiments: Sequence[int], n_components: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from readspark.scratch import Measured, measure
 from readspark.session import broadcast_limit, shuffle_partitions, task_row_limit
 
 _BUCKETS_PER_PARTITION = 64
+_COUNTED_PER_PARTITION = 10_000
 _BITMAP_PAGE_BYTES = 4096
 _BITS_PER_KEY = 32
 
@@ -36,8 +37,8 @@ def salted_join(
     """
     partitions = shuffle_partitions(left.sparkSession)
     bucket = f"pmod(xxhash64({', '.join(on)}), {_BUCKETS_PER_PARTITION * partitions}) AS _bucket"
-    lefts, rights = samples or (left, right)
-    sides = lefts.selectExpr(bucket, "true AS _left").union(rights.selectExpr(bucket, "false"))
+    counted_left, counted_right = samples or (left, right)
+    sides = counted_left.selectExpr(bucket, "true AS _left").union(counted_right.selectExpr(bucket, "false"))
     loads = measure(
         sides.groupBy("_bucket").agg(
             F.expr("greatest(double(count_if(_left)), 1) AS n_left"),
@@ -76,13 +77,12 @@ def salted_join(
     return in_lanes(left, "left", "right").join(spread_right, [*on, *lanes], how).drop(*lanes)
 
 
-def join_measured(
-    rows: DataFrame, other: Measured, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_measured(rows: DataFrame, other: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by broadcast if `other` was measured to be small, and by a salted shuffle if not."""
     if other.is_small:
         return rows.join(other.lookup, list(on), how)
-    return salted_join(rows, other.rows, on, how)
+    share = min(1.0, _COUNTED_PER_PARTITION * shuffle_partitions(rows.sparkSession) / other.n_rows)
+    return salted_join(rows, other.rows, on, how, (rows.sample(share, 0), other.rows.sample(share, 0)))
 
 
 def prefilter(rows: DataFrame, other: DataFrame, key: str, n_keys: int) -> DataFrame:

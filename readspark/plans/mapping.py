@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,8 +139,16 @@ def map_segments(
         "monotonically_increasing_id() AS hit_id",
         "experiment",
         "'segment' AS map_type",
-        *["read_no", "mate", "seg_offset", "seg_num", "n_segs"],
-        *["contig AS target", "hit_start", "length(seq) AS hit_len", "strand", "mismatches"],
+        "read_no",
+        "mate",
+        "seg_offset",
+        "seg_num",
+        "n_segs",
+        "contig AS target",
+        "hit_start",
+        "length(seq) AS hit_len",
+        "strand",
+        "mismatches",
     )
     unmapped = ranked.where("status = 'unmapped'").select(*READ_KEY, "seg_num", "seg_name", "seq", "qual")
     run_together(
@@ -180,40 +188,39 @@ def mapping_cascade(
         lambda: placement.best_places(mappable(kept), tiles, limits.mismatches, limits.max_hits),
         lambda: _transcriptome(annotation, tiles),
     )
-    screened = materialize(
-        join_measured(mappable(kept), places, ["letters"], "left")
-        .where("coalesce(hit_rank, 1) = 1")
-        .selectExpr(
-            "read_id", *READ_COLUMNS, "letters", "hit_rank IS NOT NULL AS placed", "crowded IS TRUE AS multihit"
-        )
-    )
+    verdicts = "hit_rank IS NOT NULL AS placed", "crowded IS TRUE AS multihit"
+    first_hits = join_measured(mappable(kept), places, ["letters"], "left").where("coalesce(hit_rank, 1) = 1")
+    screened = materialize(first_hits.selectExpr(*kept.columns, "letters", *verdicts))
+    multihit = screened.where("multihit").select(*kept.columns)
     passed = screened.where("NOT multihit").select(*READ_KEY, "letters", "placed")
-    on_transcripts = materialize(placement.map_to_transcriptome(passed, transcriptome, limits))
-    rest = on_transcripts.where("hit_rank = 0").select(*passed.columns)
 
-    gapless = "concat(length(letters), 'M') AS cigar"
-    hits = {"transcriptome": on_transcripts.where("hit_rank > 0").selectExpr("*", "int(NULL) AS seg_num")}
-    counted = dict(hits)
+    on_transcripts = materialize(placement.map_to_transcriptome(passed, transcriptome, limits))
+    hits = _stage_hits(on_transcripts.where("hit_rank > 0"), "transcriptome", cigar="cigar")
     if not transcriptome_only:
-        on_genome = join_measured(rest.where("placed"), places, ["letters"])
-        hits["genome"] = counted["genome"] = on_genome.selectExpr("*", gapless, "int(NULL) AS seg_num")
+        rest = on_transcripts.where("hit_rank = 0").select(*passed.columns)
         segments = placement.read_segments(rest.where("NOT placed"), options).where("n_segs >= 2")
-        by_segments = materialize(placement.map_segments(segments, tiles, options).selectExpr("*", gapless))
-        hits["segments"] = by_segments.where("status = 'mapped'")
-        counted["segments"] = by_segments.where("status != 'unmapped' AND hit_rank <= 1")
-
-    def of_all_stages(stages: dict[str, DataFrame], *columns: str) -> DataFrame:
-        named = [rows.selectExpr(*READ_KEY, f"'{stage}' AS stage", *columns) for stage, rows in stages.items()]
-        return reduce(DataFrame.union, named)
-
-    multihit = screened.where("multihit").select("read_id", *READ_COLUMNS)
-    all_hits = of_all_stages(hits, "seg_num", "hit_rank", *PLACE, "cigar", "mismatches")
+        by_segments = materialize(placement.map_segments(segments, tiles, options).where("status != 'unmapped'"))
+        hits = hits.union(_stage_hits(join_measured(rest.where("placed"), places, ["letters"]), "genome"))
+        hits = hits.union(_stage_hits(by_segments, "segments", seg_num="seg_num"))
     run_together(
         spark,
-        partial(write_table, multihit, f"{output}/multihit"),
-        partial(write_table, all_hits, f"{output}/hits", by=["mate"]),
+        lambda: write_table(multihit, f"{output}/multihit"),
+        lambda: write_table(hits.where("hit_rank > 0"), f"{output}/hits", by=["mate"]),
+    )
+
+    # A whole read counts its hits. One that was cut counts its segments that hit, suppressed ones too.
+    counts = hits.groupBy(*READ_KEY, "stage").agg(F.expr("int(count_if(seg_num IS NULL OR hit_rank <= 1)) AS n_hits"))
+    return (
+        passed.select(*READ_KEY)
+        .join(counts, READ_KEY, "left")
+        .fillna({"stage": "unmapped", "n_hits": 0})
+        .union(multihit.selectExpr(*READ_KEY, "'multihit'", "0"))
+        .union(kept.where(f"length(seq) < {MIN_MAPPABLE_LENGTH}").selectExpr(*READ_KEY, "'too_short'", "0"))
     )
-    counts = of_all_stages(counted).groupBy(*READ_KEY, "stage").agg(F.expr("int(count(*)) AS n_hits"))
-    routed = passed.select(*READ_KEY).join(counts, READ_KEY, "left").fillna({"stage": "unmapped", "n_hits": 0})
-    turned_away = {"too_short": kept.where(f"length(seq) < {MIN_MAPPABLE_LENGTH}"), "multihit": multihit}
-    return routed.union(of_all_stages(turned_away, "0 AS n_hits"))
+
+
+def _stage_hits(
+    hits: DataFrame, stage: str, seg_num: str = "int(NULL)", cigar: str = "concat(length(letters), 'M')"
+) -> DataFrame:
+    described = f"'{stage}' AS stage", f"{seg_num} AS seg_num"
+    return hits.selectExpr(*READ_KEY, *described, "hit_rank", *PLACE, f"{cigar} AS cigar", "mismatches")

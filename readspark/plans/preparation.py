@@ -10,7 +10,7 @@ from readspark import files
 from readspark.config import ReadFilter
 from readspark.operators.reads import READ_SET, distinct_reads, judge_reads, number_kept, read_summary
 from readspark.reporting import set_aside
-from readspark.scratch import write_and_reopen
+from readspark.scratch import measure
 from readspark.session import run_together
 from readspark.sinks.writers import write_table
 
@@ -19,7 +19,8 @@ READ_COLUMNS = ("experiment", "mate", "name", "seq", "qual")
 
 def write_read_summary(judged: DataFrame, path: str) -> None:
     """Write the counts per experiment and mate. One that keeps no read is reported as an error."""
-    summary = write_and_reopen(read_summary(judged), path)
+    summary = measure(read_summary(judged)).rows
+    write_table(summary, path)
     set_aside(summary.where("n_kept = 0"), f"{path}/_errors", "read sets that keep no read", logging.ERROR)
 
 

@@ -16,9 +16,9 @@ from readspark.functions.text import tab_fields
 from readspark.operators.binning import BIN, bin_summary, newest_alignments, with_bin
 from readspark.operators.numbering import number_rows
 from readspark.reporting import log
-from readspark.scratch import measure
+from readspark.scratch import Measured, measure
 from readspark.session import run_together
-from readspark.sinks.stores import PartitionStore
+from readspark.sinks.stores import PartitionStore, versions
 from readspark.sinks.writers import arranged, as_lines, replace_experiments, write_single_file, write_text
 from readspark.sources.lines import read_lines, scan_text
 from readspark.sources.sam import dictionary, parse_bin_files
@@ -125,8 +125,8 @@ def alignment_store(spark: SparkSession, path: str) -> PartitionStore:
 def merge_delivery(delivery: DataFrame, path: str, bin_size: int) -> int:
     """Merge alignments into the sorted store at `path`, and return how many bins changed.
 
-    An alignment that is delivered again replaces the stored one if it is newer. Only the bins
-    that the delivery touches are read, and only those that it changes are written.
+    An alignment that is delivered again replaces the stored one if it is newer. Of the bins that
+    the delivery touches only the key columns are read, and only those that it changes are rewritten.
     """
     spark = delivery.sparkSession
     binned = with_bin(delivery, bin_size)
@@ -136,11 +136,15 @@ def merge_delivery(delivery: DataFrame, path: str, bin_size: int) -> int:
     require(stored_size == str(bin_size), f"the store at {path} has bin size {stored_size}")
 
     store = alignment_store(spark, path)
-    stored = store.read(binned.select(*BIN).distinct())
-    marked = stored.selectExpr("*", "false AS is_new").unionByName(binned.selectExpr("*", "true AS is_new"))
-    merged = measure(newest_alignments(marked, "is_new"), n_new="count_if(is_new)")
-    if not merged.facts["n_new"]:
-        return 0
-    changed = measure(merged.rows.where("is_new").select(*BIN).distinct())
-    store.replace(merged.rows.join(changed.lookup, BIN, "left_semi"), changed.rows, ["pos", "aln_id"])
+
+    def merged(bins: Measured) -> DataFrame:
+        stored = store.read(bins.rows).selectExpr("*", "false AS is_new")
+        delivered = binned.join(bins.lookup, BIN, "left_semi").selectExpr("*", "true AS is_new")
+        return newest_alignments(stored.unionByName(delivered), "is_new")
+
+    changed = measure(binned.select(*BIN).distinct())
+    if versions(spark, path):
+        changed = measure(merged(changed).where("is_new").select(*BIN).distinct())
+    if changed.n_rows:
+        store.replace(merged(changed), changed.rows, ["pos", "aln_id"])
     return changed.n_rows

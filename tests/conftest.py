@@ -65,7 +65,11 @@ def sample(spark, tmp_path_factory) -> Lab:
 
 @pytest.fixture
 def any_lab(request) -> Lab:
-    return request.getfixturevalue(request.param)
+    """Each lab in turn, with the results of all the queries that the selected tests will compare."""
+    lab = request.getfixturevalue(request.param)
+    parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    lab.run_ahead(dict.fromkeys(given["query"] for given in parameters if {"query", "any_lab"} <= set(given)))
+    return lab
 
 
 @pytest.fixture

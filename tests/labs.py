@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from importlib import import_module
 from pathlib import Path
@@ -54,15 +55,25 @@ class Lab:
         self.spark, self.tables, self.outputs, self.overrides = spark, tables, outputs, overrides or {}
         self.expected = Expected(tables)
         self._runs: dict[Callable, Run] = {}
+        self._tried: set[Callable] = set()
 
     def run(self, query: Callable) -> Run:
         if query not in self._runs:
             output = self.outputs / query.__name__
-            with overridden(self.spark, self.overrides):
-                result = query(self.spark, self.tables, *[str(output)] * writes_files(query))
+            session = self.spark.newSession()
+            with overridden(session, self.overrides):
+                result = query(session, self.tables, *[str(output)] * writes_files(query))
                 self._runs[query] = Run(result.columns, [Row(*result.columns)(*row) for row in rows_of(result)], output)
         return self._runs[query]
 
+    def run_ahead(self, queries: Iterable[Callable]) -> None:
+        """Run queries side by side to save time. One that fails will fail again in its own test."""
+        untried = [query for query in queries if query not in self._tried]
+        self._tried.update(untried)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for query in untried:
+                pool.submit(self.run, query)
+
     def sql(self, text: str, columns: list[str] | None = None) -> list[tuple]:
         return sql_rows(self.tables, text, columns)
 

@@ -168,12 +168,14 @@ def test_components_of_one_large_graph(at_scale):
 def test_sharing_by_joins_equals_sharing_in_one_task(spark):
     draw = random.Random(3)
     rows = [
-        (experiment, f"{experiment}-{i}", i + 1, target, 1 / (target + 1))
+        (experiment, f"{experiment}-{i}", i % 3 + 1, i + 1, target, 1 / (target + 1))
         for experiment, n_sets in ((1, 30), (2, 3))
         for i in range(n_sets)
-        for target in draw.sample(range(8), draw.randint(1, 3))
+        for target in draw.sample(range(8 if i % 3 else 12), i % 3 + 1)
     ]
-    choices = frame(spark, rows, "experiment bigint, set_id string, n_owners bigint, target int, affinity double")
+    choices = frame(
+        spark, rows, "experiment bigint, set_id string, set_size int, n_owners bigint, target int, affinity double"
+    )
     in_one_task = rows_of(share_by_evidence(choices, ["target"], 3))
     with overridden(spark, {TASK_ROWS: "10"}):
         assert_same_rows(share_by_evidence(choices, ["target"], 3), in_one_task)

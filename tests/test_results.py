@@ -3,28 +3,29 @@
 import pytest
 
 from readspark.errors import InputError
-from readspark.queries import mapping
+from readspark.queries import loading, mapping
 from readspark.queries.catalog import all_queries
 from tests.comparing import assert_same_rows
 from tests.expected import Expected
 from tests.labs import sql_of
 
-QUERIES = all_queries()
+WITH_SQL = [query for query in all_queries().values() if sql_of(query)]
+WITH_BRUTE_FORCE = [query for name, query in all_queries().items() if hasattr(Expected, name)]
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_equals_its_sql(any_lab, name):
-    if name == "load_annotation" and not any_lab.sql("FROM annotation"):
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_query_equals_its_sql(any_lab, query):
+    if query is loading.load_annotation and not any_lab.sql("FROM annotation"):
         with pytest.raises(InputError, match="under 10 bytes"):
-            any_lab.run(QUERIES[name])
+            any_lab.run(query)
         return
-    run = any_lab.run(QUERIES[name])
-    assert_same_rows(run.rows, any_lab.sql(sql_of(QUERIES[name]), run.columns))
+    run = any_lab.run(query)
+    assert_same_rows(run.rows, any_lab.sql(sql_of(query), run.columns))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Expected, name)])
-def test_query_equals_brute_force(any_lab, name):
-    assert_same_rows(any_lab.run(QUERIES[name]).rows, getattr(any_lab.expected, name)())
+@pytest.mark.parametrize("query", WITH_BRUTE_FORCE)
+def test_query_equals_brute_force(any_lab, query):
+    assert_same_rows(any_lab.run(query).rows, getattr(any_lab.expected, query.__name__)())
 
 
 def test_gapped_alignment_is_the_best_of_all(any_lab):
