@@ -1,4 +1,4 @@
-"""Loci and isoforms from spliced alignments alone, without an annotation."""
+"""Isoforms from spliced alignments alone, without an annotation."""
 
 from __future__ import annotations
 
@@ -9,18 +9,9 @@ from readspark.config import Splicing
 from readspark.functions import cigar
 from readspark.operators.ambiguity import transcript_abundance
 from readspark.operators.columns import evaluate_once
-from readspark.operators.components import components
 from readspark.operators.coverage import AXIS
-from readspark.operators.genes import fpkm
 from readspark.operators.hits import FRAGMENT, blocks_of, hits_of
-from readspark.operators.intervals import (
-    highest_overlapping,
-    index_intervals,
-    indexed_intervals,
-    islands,
-    overlap_join,
-    with_previous,
-)
+from readspark.operators.intervals import highest_overlapping, index_intervals, indexed_intervals, islands, overlap_join
 from readspark.operators.junctions import junction_support
 from readspark.operators.numbering import running_totals
 from readspark.operators.skew import equal_sets, join_measured
@@ -30,40 +21,6 @@ from readspark.scratch import Measured, measure, measure_afresh
 _STRANDED = [*AXIS, "strand"]
 
 
-def transcribed_loci(alignments: DataFrame, max_gap: int = Splicing.max_intron) -> DataFrame:
-    """Each experiment's loci with their FPKM: coverage islands that fragments link within `max_gap`.
-
-    Linking each of a fragment's islands to its previous one connects the same islands as
-    linking them all to each other would.
-    """
-    hits = hits_of(alignments, secondary=False)
-    blocks = blocks_of(hits, *FRAGMENT)
-    index = index_intervals(islands(blocks, AXIS).select(*AXIS, "start", "end"))
-    visits = measure(
-        overlap_join(blocks, index, AXIS)
-        .selectExpr(*AXIS, "qname", "target_start AS start", "target_end AS end")
-        .distinct()
-    ).rows
-    links = with_previous(visits, [*AXIS, "qname"], max_gap).selectExpr(*AXIS, "start AS a", "previous.start AS b")
-    roots = measure(components(links, AXIS).withColumnRenamed("node", "start"))
-
-    def by_locus(rows: DataFrame):
-        placed = join_measured(rows, roots, [*AXIS, "start"], "left")
-        return placed.groupBy(*AXIS, F.expr("coalesce(root, start) AS locus_start"))
-
-    loci = by_locus(indexed_intervals(index)).agg(
-        F.expr("max(end) AS locus_end"), F.expr("count(*) AS n_islands"), F.expr("sum(end - start) AS covered_len")
-    )
-    counts = by_locus(visits).agg(F.expr("count(DISTINCT qname) AS n_fragments"))
-    totals = measure(visits.groupBy("experiment").agg(F.expr("count(DISTINCT qname) AS total")))
-    return (
-        loci.join(counts, [*AXIS, "locus_start"])
-        .join(totals.lookup, "experiment")
-        .selectExpr("*", f"{fpkm('n_fragments', 'covered_len', 'total')} AS fpkm")
-        .drop("total")
-    )
-
-
 def assemble_transcripts(
     alignments: DataFrame, splicing: Splicing = Splicing(), min_fragments: float = 0.5
 ) -> DataFrame:
@@ -85,20 +42,20 @@ def assemble_transcripts(
         _follow_junctions(sides)
         .groupBy(*_STRANDED, "junction")
         .agg(
-            *[
-                F.expr(f"{pick}(struct(direction, path, bound)) AS {name}")
-                for pick, name in (("min", "l"), ("max", "r"))
-            ]
+            F.expr("any_value(struct(path, bound)) FILTER (WHERE direction < 0) AS l"),
+            F.expr("any_value(struct(path, bound)) FILTER (WHERE direction > 0) AS r"),
         )
         .selectExpr("*", "concat(reverse(l.path), array(junction), r.path) AS chain")
         .selectExpr(*_STRANDED, f"{cigar.between_introns('chain', 'l.bound', 'r.bound')} AS exons")
         .distinct()
     )
-    lone = indexed_intervals(exonic).join(sides.selectExpr(*AXIS, "island AS start"), [*AXIS, "start"], "left_anti")
+    single_exon = (
+        indexed_intervals(exonic)
+        .join(sides.selectExpr(*AXIS, "island AS start"), [*AXIS, "start"], "left_anti")
+        .selectExpr(*AXIS, "'.' AS strand", "array(struct(start, end)) AS exons")
+    )
     name = "concat(contig, ':', exons[0].start, strand, lower(hex(xxhash64(exons)))) AS transcript_id"
-    models = measure(
-        spliced.union(lone.selectExpr(*AXIS, "'.'", "array(struct(start, end))")).selectExpr("*", name)
-    ).rows
+    models = measure(spliced.unionByName(single_exon).selectExpr("*", name)).rows
 
     abundance = transcript_abundance(_fragment_fits(hits, models)).where(f"est_fragments >= {min_fragments}")
     return describe_transcripts(models).join(abundance.drop("tx_length"), ["experiment", "transcript_id"])

@@ -17,12 +17,12 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The `root` of each `node` of the edges (`a`, `b`): the lowest node that it is connected to.
 
     Roots themselves have no row. A scope that is counted to be small is solved in one task.
-    Larger ones are contracted with joins, so a giant component never has to fit anywhere.
+    Larger ones are solved with joins, so a giant component never has to fit anywhere.
     """
     oriented = edges.where("a != b").selectExpr(*scope, "greatest(a, b) AS node", "least(a, b) AS root")
     small, large = split_by_size(measure(oriented.distinct()), scope)
     solved = small.groupBy(*scope).applyInPandas(_solve_scope, small.schema)
-    return solved if large is None else solved.unionByName(_contract(large, scope))
+    return solved if large is None else solved.unionByName(_merge_stars(large, scope))
 
 
 def _solve_scope(edges: pd.DataFrame) -> pd.DataFrame:
@@ -37,7 +37,7 @@ def _solve_scope(edges: pd.DataFrame) -> pd.DataFrame:
     return edges.iloc[[0] * len(attached)].assign(node=nodes[attached], root=nodes[root[attached]])
 
 
-def _contract(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _merge_stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., 2014) until only stars are left."""
     centre = [*scope, "node"]
 

@@ -222,7 +222,6 @@ def site_database(
     `gaps` are the classified gaps between segment hits. Each switch leaves one source out.
     """
     site = ["kind", "contig", "site_start", "site_len"]
-    kinds = ["junction"] * novel_junctions + ["insertion", "deletion"] * novel_indels
     annotated = (
         annotated_introns(transcripts)
         .where(F.lit(annotation_junctions))
@@ -241,7 +240,7 @@ def site_database(
         .selectExpr(*site, "if(kind = 'junction' AND detail IN ('+', '-'), detail, NULL) AS strand", "true AS listed")
     )
     found = (
-        gaps.where(F.col("kind").isin(kinds))
+        gaps.where(f"if(kind = 'junction', {novel_junctions}, kind IN ('insertion', 'deletion') AND {novel_indels})")
         .selectExpr(
             "kind",
             "left_contig AS contig",

@@ -68,19 +68,39 @@ def best_pairs(
     ever formed: without one, the best pair is simply each mate's best hit. A pair that lacks a
     score is chosen by id alone, so every choice keeps both the best and the first hit.
     """
-    place = ["contig", "strand", "inner_end"]
     places = (
         hits_of(alignments)
-        .groupBy(*FRAGMENT, "mate", "contig", "strand", F.expr(f"{INNER_END} AS inner_end"))
+        .groupBy(*READ, "contig", "strand", F.expr(f"{INNER_END} AS inner_end"))
         .agg(
             F.expr("min(struct(score IS NULL AS unscored, -bigint(score) AS cost, aln_id)) AS best"),
             F.expr("min(aln_id) AS first_id"),
         )
     )
     places = measure(_with_library(places, experiments, rules)).rows
+    pair_class = """CASE WHEN pair IS NOT NULL THEN 'concordant'
+        WHEN hit1 IS NULL OR hit2 IS NULL THEN 'mixed' ELSE 'discordant' END"""
+    left_out = [name for name, is_wanted in (("discordant", discordant), ("mixed", mixed)) if not is_wanted]
+    return (
+        _best_of_each_mate(places)
+        .join(_best_concordant_pair(places, rules).hint("merge"), FRAGMENT, "left")
+        .selectExpr(
+            *FRAGMENT,
+            f"{pair_class} AS pair_class",
+            "coalesce(pair.aln_id1, hit1.aln_id) AS aln_id1",
+            "coalesce(pair.aln_id2, hit2.aln_id) AS aln_id2",
+            f"coalesce(pair.inner_dist, {inner_distance('hit1', 'hit2')}) AS inner_dist",
+        )
+        .where(~F.col("pair_class").isin(left_out))
+    )
+
 
+def _best_concordant_pair(places: DataFrame, rules: MateRules) -> DataFrame:
     slack = f"{rules.tolerated_std_devs} * std_dev"
-    concordant = (
+    best = f"""min(struct(cost IS NULL AS unscored, cost,
+        if(cost IS NULL, one.first_id, one.best.aln_id) AS aln_id1,
+        if(cost IS NULL, two.first_id, two.best.aln_id) AS aln_id2,
+        {inner_distance('one', 'two')} AS inner_dist))"""
+    return (
         _facing_within(places, f"expected - {slack}", f"expected + {slack}")
         .selectExpr(
             *FRAGMENT,
@@ -89,35 +109,22 @@ def best_pairs(
             "plus.best.cost + minus.best.cost AS cost",
         )
         .groupBy(*FRAGMENT)
-        .agg(
-            F.expr(f"""min(struct(cost IS NULL AS unscored, cost,
-                if(cost IS NULL, one.first_id, one.best.aln_id) AS aln_id1,
-                if(cost IS NULL, two.first_id, two.best.aln_id) AS aln_id2,
-                {inner_distance('one', 'two')} AS inner_dist)) AS pair""")
-        )
+        .agg(F.expr(f"{best} AS pair"))
     )
 
-    def of_mate(mate: int, fields: str, name: str):
-        return F.expr(f"min(if(mate = {mate}, struct({fields}, {', '.join(place)}), NULL)) AS {name}{mate}")
 
-    separately = places.groupBy(*FRAGMENT).agg(
-        *[of_mate(mate, "best.unscored, best.cost, best.aln_id", "best") for mate in (1, 2)],
-        *[of_mate(mate, "true AS unscored, 0L AS cost, first_id AS aln_id", "first") for mate in (1, 2)],
-    )
-    classes = ["concordant"] + ["discordant"] * discordant + ["mixed"] * mixed
-    return (
-        separately.join(concordant.hint("merge"), FRAGMENT, "left")
-        .selectExpr("*", *[f"if(best1.unscored OR best2.unscored, first{m}, best{m}) AS hit{m}" for m in (1, 2)])
-        .selectExpr(
-            *FRAGMENT,
-            """CASE WHEN pair IS NOT NULL THEN 'concordant'
-                WHEN hit1 IS NULL OR hit2 IS NULL THEN 'mixed' ELSE 'discordant' END AS pair_class""",
-            "coalesce(pair.aln_id1, hit1.aln_id) AS aln_id1",
-            "coalesce(pair.aln_id2, hit2.aln_id) AS aln_id2",
-            f"coalesce(pair.inner_dist, {inner_distance('hit1', 'hit2')}) AS inner_dist",
-        )
-        .where(F.col("pair_class").isin(classes))
-    )
+def _best_of_each_mate(places: DataFrame) -> DataFrame:
+    rankings = {
+        "best": "best.unscored, best.cost, best.aln_id",
+        "first": "true AS unscored, 0L AS cost, first_id AS aln_id",
+    }
+    winners = [
+        F.expr(f"min(struct({ranking}, contig, strand, inner_end)) FILTER (WHERE mate = {mate}) AS {name}{mate}")
+        for name, ranking in rankings.items()
+        for mate in (1, 2)
+    ]
+    chosen = [f"if(best1.unscored OR best2.unscored, first{mate}, best{mate}) AS hit{mate}" for mate in (1, 2)]
+    return places.groupBy(*FRAGMENT).agg(*winners).selectExpr(*FRAGMENT, *chosen)
 
 
 def closure_candidates(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readspark.operators import assembly, coverage
+from readspark.operators import assembly, coverage, loci
 from readspark.operators.transcripts import transcript_models
 from readspark.plans import reports
 from readspark.scratch import scratch_path
@@ -34,7 +34,7 @@ def unannotated_expressed_regions(spark: SparkSession, tables: str) -> DataFrame
 
 def transcribed_loci(spark: SparkSession, tables: str) -> DataFrame:
     """Find expressed loci by linking coverage islands through spliced reads and mates."""
-    return assembly.transcribed_loci(load(spark, tables, "alignments"))
+    return loci.transcribed_loci(load(spark, tables, "alignments"))
 
 
 def assemble_transcripts(spark: SparkSession, tables: str) -> DataFrame:
