@@ -16,10 +16,11 @@ from pyspark.sql import SparkSession
 from readspark import files
 from readspark.config import HitLimits, ReadFilter, Segments, Splicing, require
 from readspark.errors import ReadsparkError
-from readspark.plans import expression, inputs, loading, reports, sorting, spliced
+from readspark.plans import expression, inputs, loading, mapping, preparation, reports, sorting, spliced
 from readspark.queries.catalog import all_queries, writes_files
 from readspark.session import build_session
 from readspark.sinks.formats import ALIGNMENT_FORMATS
+from readspark.sources.lines import read_lines
 
 # Every field of these option groups is a flag, with the prefix that keeps its name unique.
 _FLAG_PREFIXES = {ReadFilter: "", HitLimits: "", Splicing: "", Segments: "segment_"}
@@ -56,6 +57,35 @@ def _load_fastq(spark: SparkSession, given: argparse.Namespace) -> None:
     loading.load_fastq(spark, given.files, given.output, given.compress, given.codec)
 
 
+def _check_reads(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Check the format and read lengths of the `.fq` files in a folder."""
+    files.require_inputs(spark, given.folder)
+    lines = read_lines(spark, given.folder, relative_to=given.folder).where("endswith(path, '.fq')")
+    if not loading.check_read_files(lines, given.output).where(loading.UNUSABLE_FILE).isEmpty():
+        raise ReadsparkError(f"some read files are unusable; see {given.output}/errors")
+
+
+def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Drop the reads that are not worth mapping, and number the rest."""
+    rules = _options(given, ReadFilter)
+    preparation.prepare_reads(inputs.open_reads(spark, given.reads), given.output, rules)
+
+
+def _map(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Map reads to a genome without gaps."""
+    limits = _options(given, HitLimits)
+    reads, genome = inputs.open_reads(spark, given.reads), inputs.open_genome(spark, given.genome)
+    mapping.map_to_genome(reads, genome, given.output, limits)
+
+
+def _cascade(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Map reads to the known transcripts first, then to the genome, then by segments."""
+    options = [_options(given, group) for group in (ReadFilter, HitLimits, Segments)]
+    reads, genome = inputs.open_reads(spark, given.reads), inputs.open_genome(spark, given.genome)
+    annotation = inputs.open_annotation(spark, given.annotation)
+    mapping.mapping_cascade(reads, annotation, genome, given.output, given.transcriptome_only, *options)
+
+
 def _sort(spark: SparkSession, given: argparse.Namespace) -> None:
     """Sort alignments into one SAM text per contig and bin."""
     header = inputs.open_header(spark, given.header or given.alignments)
@@ -132,6 +162,7 @@ def _spliced_job(given: argparse.Namespace) -> spliced.SplicedJob:
         known_sites=given.known_sites,
         junction_list=given.junction_list,
         mates=given.mates,
+        read_groups=given.read_groups,
         novel_junctions=given.novel_junctions,
         annotation_junctions=given.annotation_junctions,
         coverage_search=given.coverage_search,
@@ -146,9 +177,12 @@ def _spliced_job(given: argparse.Namespace) -> spliced.SplicedJob:
     )
 
 
-def _add_options(parser: argparse.ArgumentParser, *groups: type) -> None:
+def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=ALIGNMENT_FORMATS, default="sam", help="of the accepted hits")
     parser.add_argument("--no-sort", dest="sort", action="store_false", help="leave the accepted hits unsorted")
+
+
+def _add_options(parser: argparse.ArgumentParser, *groups: type) -> None:
     for group in groups:
         section = parser.add_argument_group(group.__name__, group.__doc__)
         for field in fields(group):
@@ -159,6 +193,7 @@ def _add_options(parser: argparse.ArgumentParser, *groups: type) -> None:
 def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bool) -> None:
     parser.add_argument("--mates", help="the second mates, if the reads are a single file")
     parser.add_argument("--annotation", required=needs_annotation, help="known transcripts, as GTF or a table")
+    parser.add_argument("--read-groups", help="an experiments table with the read group of each experiment")
     parser.add_argument("--known-sites", help="a table of known junctions and indels")
     parser.add_argument("--junction-list", help="a tab-separated list of known junctions")
     parser.add_argument("--no-novel-junctions", dest="novel_junctions", action="store_false")
@@ -166,6 +201,7 @@ def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bo
     parser.add_argument("--coverage-search", action="store_true", help="also find introns between coverage islands")
     parser.add_argument("--microexon-search", action="store_true", help="also find exons shorter than a segment")
     parser.add_argument("--indel-search", action="store_true", help="align the remaining reads with a short gap")
+    _add_output_options(parser)
     _add_options(parser, *_FLAG_PREFIXES)
 
 
@@ -187,6 +223,13 @@ def _parser() -> argparse.ArgumentParser:
     load_fastq.add_argument("--codec", default="gzip", help="default %(default)s")
     for name, loader in _LOADERS.items():
         job(name, _load, "input", "output", like=loader)
+    job("check-reads", _check_reads, "folder", "output")
+
+    _add_options(job("prepare", _prepare, "reads", "output"), ReadFilter)
+    _add_options(job("map", _map, "genome", "reads", "output"), HitLimits)
+    cascade = job("cascade", _cascade, "genome", "reads", "annotation", "output")
+    cascade.add_argument("--transcriptome-only", action="store_true")
+    _add_options(cascade, ReadFilter, HitLimits, Segments)
 
     sort = job("sort", _sort, "alignments", "output")
     sort.add_argument("--tasks", type=int, default=100, help="sorting tasks, default %(default)s")
@@ -194,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = job("merge", _merge, "alignments", "store")
     accept = job("accept", _accept, "alignments", "output")
     accept.add_argument("--lower-scores", action="store_true", help="also accept hits below a read's best score")
+    _add_output_options(accept)
     _add_options(accept, HitLimits)
     for command in (sort, merge):
         command.add_argument("--bin-size", type=int, required=True)

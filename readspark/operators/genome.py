@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from readspark.functions.sequence import GAP
 from readspark.functions.text import joined_in_order
+from readspark.operators.columns import evaluate_once
 from readspark.scratch import Measured, measure
 
 TILE_BITS = 9
@@ -16,8 +17,8 @@ OVERHANG = 256
 
 def tile_genome(genome: DataFrame) -> Measured:
     """Tile the pieces (`contig`, `piece_start`, `bases`) of a genome, as upper-case ASCII."""
-    letters = "upper(regexp_replace(bases, '[^ -~]', 'N')) AS bases"
-    return tile_pieces(genome.selectExpr("contig", "piece_start", letters))
+    cleaned = evaluate_once(genome, letters="upper(regexp_replace(bases, '[^ -~]', 'N'))")
+    return tile_pieces(cleaned.selectExpr("contig", "piece_start", "letters AS bases"))
 
 
 def tile_pieces(pieces: DataFrame) -> Measured:
@@ -33,7 +34,7 @@ def tile_pieces(pieces: DataFrame) -> Measured:
         {TILE + OVERHANG}, '{GAP}')"""
     tiles = (
         pieces.where("bases != ''")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS tile")
+        .selectExpr("contig", "piece_start", "bases", f"explode(sequence({first}, {last})) AS tile")
         .selectExpr("contig", "tile", "bases", f"int(piece_start - tile * {TILE}) AS shift")
         .selectExpr(
             "contig",

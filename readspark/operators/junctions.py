@@ -111,11 +111,9 @@ def junction_support(hits: DataFrame) -> DataFrame:
     )
 
 
-def crossed_junctions(hits: DataFrame, introns: DataFrame) -> DataFrame:
-    """The `junction_support` of the spliced aligner's hits, with the strand that its `introns` agree on."""
-    strands = introns.groupBy(*INTRON).agg(F.expr("if(min(strand) = max(strand), min(strand), '.') AS strand"))
-    support = junction_support(hits.selectExpr("*", "read_id AS qname", "array('') AS tags"))
-    return support.drop("strand").join(strands.hint("merge"), INTRON).select(*support.columns)
+def crossed_junctions(hits: DataFrame) -> DataFrame:
+    """The `junction_support` of the spliced aligner's hits, which have a `read_id` and state no strand."""
+    return junction_support(hits.selectExpr("*", "read_id AS qname", "array('') AS tags"))
 
 
 def credible_junctions(alignments: DataFrame, tiles: Measured, splicing: Splicing = Splicing()) -> DataFrame:

@@ -157,9 +157,7 @@ def map_color_reads(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLi
     many placements loses them all. Colours are spelled ACGT here, to share the base mapper.
     """
     steps = color.step_colors(f"left(tile_letters, {TILE + 1})", absent=GAP)
-    in_color = tiles.spread.selectExpr(
-        "contig", f"tile * {TILE} AS piece_start", f"translate({steps}, '0123', 'ACGT') AS bases"
-    )
+    in_color = evaluate_once(tiles.spread, piece_start=f"tile * {TILE}", bases=f"translate({steps}, '0123', 'ACGT')")
     spelled = f"translate(regexp_replace(substr(colors, 3), '[^0-3]', '{UNKNOWN}'), '0123', 'ACGT')"
     usable = reads.where(f"{color.is_valid('colors')} AND length(colors) - 2 >= {MIN_MAPPABLE_LENGTH}")
     usable = measure(usable.selectExpr("*", f"{spelled} AS letters")).rows

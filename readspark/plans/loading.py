@@ -21,6 +21,8 @@ from readspark.sources.fastq import parse_fastq
 from readspark.sources.gtf import read_gtf
 from readspark.sources.lines import read_lines
 
+UNUSABLE_FILE = "format = 'unknown' OR mixed"
+
 
 def _open(spark: SparkSession, paths: str | Sequence[str], output: str) -> DataFrame:
     """The lines of the inputs. Files of a single input folder are named relative to it."""
@@ -69,7 +71,7 @@ def check_read_files(lines: DataFrame, output: str) -> DataFrame:
     spark = lines.sparkSession
     files.refuse_outputs(spark, output)
     checked = measure(check_files(lines)).rows
-    unusable = checked.where("format = 'unknown' OR mixed")
+    unusable = checked.where(UNUSABLE_FILE)
     run_together(
         spark,
         lambda: set_aside(unusable, f"{output}/errors", "read files of unknown or mixed format", logging.ERROR),

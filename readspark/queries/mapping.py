@@ -10,10 +10,9 @@ from readspark.operators import discovery, placement
 from readspark.operators.gapped import align_gapped
 from readspark.operators.genome import tile_genome
 from readspark.operators.hits import as_sam
-from readspark.operators.junctions import INTRON, crossed_junctions, indel_support, known_introns
+from readspark.operators.junctions import INTRON, indel_support, known_introns
 from readspark.operators.placement import PLACE
 from readspark.operators.reads import kept_reads
-from readspark.operators.spliced import align_spliced
 from readspark.operators.transcripts import TRANSCRIPT, lift_to_genome, transcript_models
 from readspark.plans import expression, mapping, reports, spliced
 from readspark.plans.preparation import READ_COLUMNS
@@ -122,9 +121,8 @@ def coverage_search_junctions(spark: SparkSession, tables: str) -> DataFrame:
     """Find junctions from the coverage of whole reads, and keep those that other reads align across."""
     reads, tiles = _kept_reads(spark, tables, "experiment", "mate", "seq")
     ranked = materialize(placement.map_reads(reads, tiles))
-    introns = materialize(discovery.coverage_introns(ranked.where("hit_rank > 0"), tiles))
-    crossing = align_spliced(ranked.where("hit_rank = 0").select(*reads.columns), introns, tiles)
-    return crossed_junctions(crossing, introns)
+    unplaced = ranked.where("hit_rank = 0").select(*reads.columns)
+    return discovery.junctions_from_coverage(ranked.where("hit_rank > 0"), unplaced, tiles)
 
 
 def discover_indels(spark: SparkSession, tables: str) -> DataFrame:

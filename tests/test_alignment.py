@@ -151,3 +151,9 @@ def test_planted_indels_are_found_from_both_strands(spark, tmp_path):
     tables = write_tables(tmp_path, {"genome": [("c", 0, f"{left}CT{middle}{right}")], "seq_reads": reads})
     wanted = [(1, "deletion", "c", 100, 2, "", 2), (1, "insertion", "c", 200, 1, "T", 1)]
     assert_same_rows(mapping.discover_indels(spark, tables), wanted)
+
+
+def test_microexons_agree_with_the_unseen_annotation(sample):
+    annotated = set(sample.sql(f"WITH {EXONS} SELECT contig, s, e, strand FROM exons WHERE e - s < 25"))
+    found = {row[1:5] for row in sample.run(mapping.microexon_search).rows}
+    assert found & annotated

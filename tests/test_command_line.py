@@ -10,7 +10,7 @@ from readspark.errors import InputError
 from readspark.plans import spliced
 from tests.brute_force import reverse_complement
 from tests.labs import table_rows, text_lines
-from tests.made_up_lab import MadeUpLab
+from tests.made_up_lab import MadeUpLab, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -99,6 +99,17 @@ def test_each_jobs_output_is_the_next_ones_input(study, analysed, tmp_path):
     ]
 
 
+def test_the_steps_run_on_their_own(study, tmp_path):
+    genome, reads = study / "genome.fa", study / "reads"
+    assert run("check-reads", reads, tmp_path / "check") == 0
+    assert run("prepare", reads / "1.1.fq", tmp_path / "prepared", "--min-length", 61) == 0
+    assert table_rows(tmp_path / "prepared" / "summary", "n_in", "n_kept") == [(4, 0)]
+    assert run("map", genome, reads / "1.1.fq", tmp_path / "mapped") == 0
+    assert table_rows(tmp_path / "mapped" / "hits", "hit_start") == [(100,), (150,), (1100,)]
+    assert run("cascade", genome, reads, study / "genes.gtf", tmp_path / "routed", "--transcriptome-only") == 0
+    assert table_rows(tmp_path / "routed" / "hits", "stage") == [("transcriptome",)] * 8
+
+
 def test_a_run_that_breaks_off_is_resumed_to_the_same_end(study, analysed, tmp_path, monkeypatch):
     output, finish = tmp_path / "aligned", spliced.RunLog.finish
 
@@ -133,7 +144,11 @@ def test_the_extra_searches_align_what_the_default_cannot(tmp_path):
     (tmp_path / "mates.fq").write_text(f"@r0\n{third[30:60]}{third[62:92]}\n+\n{'I' * 60}\n")
 
     inputs = tmp_path / "genome.fa", tmp_path / "reads.fa", tmp_path / "out", "--mates", tmp_path / "mates.fq"
-    assert run("align", *inputs, "--coverage-search", "--microexon-search", "--indel-search") == 0
+    write_tables(tmp_path, {"experiments": [(1, None, None, 0, None, "lane", "liver", *[None] * 6)]})
+    searches = "--coverage-search", "--microexon-search", "--indel-search"
+    assert run("align", *inputs, *searches, "--read-groups", tmp_path / "experiments.parquet") == 0
+    assert "@RG\tID:lane\tSM:liver" in accepted(tmp_path / "out")
+    assert accepted(tmp_path / "out")[-1].endswith("\tRG:Z:lane")
     cigars = sorted(line.split("\t")[5] for line in accepted(tmp_path / "out") if not line.startswith("@"))
     assert [cigar for cigar in cigars if "2D" not in cigar] == ["18M200N18M", "22M200N9M200N22M", "45M", "45M"]
     assert len(text_lines(tmp_path / "out" / "deletions.bed" / "experiment=1")) == 1
