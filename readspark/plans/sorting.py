@@ -69,11 +69,8 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
         raise InputError(f"expected exactly one {HEADER_FILE} in {bins}, found {len(headers)}")
     files.refuse_outputs(spark, output)
 
-    header, body = run_together(
-        spark,
-        lambda: read_lines(spark, f"{bins}/{headers[0]}"),
-        lambda: scan_text(spark, bins, pathGlobFilter="part-*"),
-    )
+    header = read_lines(spark, f"{bins}/{headers[0]}")
+    body = scan_text(spark, bins, pathGlobFilter="part-*")
     places = measure(dictionary(header).selectExpr("contig AS rname", "line_no AS place"))
     rows = (
         body.selectExpr("value AS line", f"{tab_fields('value', 5)} AS fields")

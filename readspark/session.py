@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ RECOMMENDED_SETTINGS = {
 BROADCAST_BYTES = "spark.readspark.broadcastBytes"
 TASK_ROWS = "spark.readspark.taskRows"
 
+_listing_lock = threading.Lock()
+
 
 def build_session(name: str = "readspark", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and resources come from spark-submit."""
@@ -71,6 +74,14 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Open many folders with a few listing tasks per core, where Spark would start one per folder."""
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with _listing_lock, overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from readspark import files
 from readspark.operators.skew import first_rows
 from readspark.scratch import measure
-from readspark.session import overridden
+from readspark.session import batched_listing
 from readspark.sinks.writers import write_table
 
 
@@ -45,8 +45,7 @@ class PartitionStore:
         if partitions is not None:
             current = current.join(partitions, list(self.by), "left_semi")
         with_version = StructType(list(self.schema.fields)).add("version", "integer")
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with overridden(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        with batched_listing(self.spark):
             reader = self.spark.read.schema(with_version).option("basePath", self.path)
             rows = reader.parquet("/".join([self.path, *(f"{name}=*" for name in folder)]))
 

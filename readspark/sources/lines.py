@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from readspark import files
 from readspark.operators.numbering import number_runs
+from readspark.session import batched_listing
 
 MAX_COMMENT_LINES = 10
 
@@ -19,7 +20,8 @@ _COMPRESSION_SUFFIX = r"r'\.(gz|bz2|deflate|lz4|snappy|zst)\z'"
 def scan_text(spark: SparkSession, paths: str | Sequence[str], **options: str) -> DataFrame:
     """The lines of all files at or below `paths` as `value`, uncompressed by their extension."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.options(**options).text(paths, lineSep="\n", recursiveFileLookup=True)
+    with batched_listing(spark):
+        return spark.read.options(**options).text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
 def read_lines(
