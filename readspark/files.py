@@ -104,10 +104,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder in `parent`. Only that folder goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, resolved = _resolve(spark, path)
-    system.mkdirs(resolved)
-    system.deleteOnExit(resolved)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It goes on `remove`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Delete the folder that this object made, with all that was written into it."""
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

@@ -1,61 +1,67 @@
-"""Connected components of graphs whose edges fall into independent scopes."""
+"""Connected components of graphs of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readspark.operators.skew import join_measured, split_by_size
-from readspark.scratch import measure, measure_afresh
+from readspark.operators.skew import join_measured
+from readspark.scratch import Measured, measure, workbench
 
+_BATCHES_AT_ONCE = 32
 
-def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+
+def components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The `root` of each `node` of the edges (`a`, `b`): the lowest node that it is connected to.
 
-    Roots themselves have no row. A scope that is counted to be small is solved in one task.
-    Larger ones are solved with joins, so a giant component never has to fit anywhere.
+    Roots themselves have no row, and nodes of different scopes are different nodes. Every pass
+    contracts bounded batches of links to stars, points each link at its target's own target, and
+    brings the links of one node together. Paths at least halve in a pass. Links are grouped by
+    their outer end only, so the centre of a giant component is never a hot key of a grouping.
     """
-    oriented = edges.where("a != b").selectExpr(*scope, "greatest(a, b) AS node", "least(a, b) AS root")
-    small, large = split_by_size(measure(oriented.distinct()), scope)
-    solved = small.groupBy(*scope).applyInPandas(_solve_scope, small.schema)
-    return solved if large is None else solved.unionByName(_merge_stars(large, scope))
-
-
-def _solve_scope(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    attached = np.flatnonzero(root != np.arange(len(nodes)))
-    return edges.iloc[[0] * len(attached)].assign(node=nodes[attached], root=nodes[root[attached]])
-
-
-def _merge_stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until only stars are left."""
-    centre = [*scope, "node"]
-
-    def with_lowest(around: DataFrame) -> DataFrame:
-        lowest = around.groupBy(*centre).agg(F.expr("min(least(node, root)) AS lowest"))
-        return join_measured(around, measure(lowest), centre)
-
-    fingerprint = None
-    while True:
-        both_ways = edges.selectExpr(*scope, "stack(2, node, root, root, node) AS (node, root)")
-        lowered = with_lowest(both_ways).where("root > node").selectExpr(*scope, "root AS node", "lowest AS root")
-        stars = measure_afresh(
-            with_lowest(measure(lowered.distinct()).rows)
-            .selectExpr(*scope, "if(root = lowest, node, root) AS node", "lowest AS root")
-            .distinct(),
-            fingerprint=f"bit_xor(xxhash64({', '.join(centre)}, root))",
-        )
-        edges = stars.rows
-        if stars.facts["fingerprint"] == fingerprint:
-            return edges
-        fingerprint = stars.facts["fingerprint"]
+    key = [*scope, "node"]
+    links = edges.where("a != b").selectExpr(*scope, "greatest(a, b) AS node", "array(least(a, b)) AS roots")
+    schema = links.selectExpr(*key, "node AS root").schema.toNullable()
+    with workbench(edges.sparkSession) as bench:
+        while True:
+            stars = bench.measure("stars", links.mapInArrow(_contract, schema))
+            lowest = stars.rows.groupBy(*key).agg(F.min("root").alias("onward")).withColumnRenamed("node", "root")
+            onward = Measured(lowest, stars.n_rows, stars.n_bytes, {})
+            gathered = measure(
+                join_measured(stars.rows, onward, [*scope, "root"], "left")
+                .groupBy(*key)
+                .agg(F.expr("collect_set(coalesce(onward, root)) AS roots"), F.expr("count(onward) AS n_moved")),
+                n_unsettled="count_if(n_moved > 0 OR size(roots) > 1)",
+            )
+            if not gathered.facts["n_unsettled"]:
+                return gathered.rows.selectExpr(*key, "roots[0] AS root")
+            links = gathered.rows.select(*key, "roots")
+
+
+def merge_sets(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the sets of each pair in `a` and `b`. `root` gives every member the lowest one of its set."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((jumped := root[root]) != root).any():
+            root[:] = jumped
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        links = pa.concat_batches(some)
+        outer = links.drop_columns("roots").take(pc.list_parent_indices(links["roots"]))
+        inner = [*outer.columns[:-1], links["roots"].flatten()]
+        ends = pa.record_batch([pa.concat_arrays(pair) for pair in zip(outer.columns, inner)], outer.column_names)
+        ranks = ends.to_pandas().groupby(ends.column_names, dropna=False).ngroup().to_numpy()
+        example = np.unique(ranks, return_index=True)[1]
+        root = np.arange(len(example))
+        merge_sets(root, *ranks.reshape(2, -1))
+        attached = np.flatnonzero(root != np.arange(len(root)))
+        yield ends.take(example[attached]).append_column("root", ends["node"].take(example[root[attached]]))

@@ -5,18 +5,20 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from readspark import files
 from readspark.errors import OptionError
-from readspark.session import broadcast_limit
+from readspark.session import broadcast_limit, overridden
 
 _MIN_TASK_BYTES = 1 << 17
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _workspaces: dict[str, str] = {}
 _lock = threading.RLock()
@@ -30,7 +32,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.split("[")[0] != "local":
                 raise OptionError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="readspark-")
+            folder = files.TemporaryFolder(spark, tempfile.gettempdir(), "readspark").path
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
         return folder
@@ -41,7 +43,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     folder = checkpoint_folder(spark)
     with _lock:
         if folder not in _workspaces:
-            _workspaces[folder] = files.make_temporary_folder(spark, folder, "readspark")
+            _workspaces[folder] = files.TemporaryFolder(spark, folder, "readspark").path
         return f"{_workspaces[folder]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -56,6 +58,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_reopen(rows, scratch_path(rows.sparkSession, "table"))
 
 
+class Workbench:
+    """Named scratch tables that only one step of a job reads."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, files.TemporaryFolder] = {}
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. An earlier table of that name is removed once this one is written."""
+        folder = files.TemporaryFolder(self._spark, checkpoint_folder(self._spark), name)
+        stored = write_and_reopen(rows, f"{folder.path}/table")
+        if name in self._folders:
+            self._folders[name].remove()
+        self._folders[name] = folder
+        return stored
+
+    def measure(self, name: str, rows: DataFrame, **facts: str) -> Measured:
+        """Store `rows`, taking their size and the SQL aggregates in `facts` in the same pass."""
+        return _measured(rows, lambda observed: self.store(name, observed), facts)
+
+    def clear(self) -> None:
+        """Remove all the tables."""
+        while self._folders:
+            self._folders.popitem()[1].remove()
+
+
+@contextmanager
+def workbench(spark: SparkSession) -> Iterator[Workbench]:
+    """Scratch space that is given back when the block ends, so results must be stored elsewhere.
+
+    Within the block, shuffle files also go as soon as their query is over. Spark would otherwise
+    keep them until the application happens to collect its garbage.
+    """
+    bench = Workbench(spark)
+    try:
+        with overridden(spark, _DROP_FINISHED_SHUFFLES):
+            yield bench
+    finally:
+        bench.clear()
+
+
 @dataclass(frozen=True)
 class Measured:
     """Stored rows whose true size is known, so that a join strategy can rest on it."""
@@ -113,7 +156,7 @@ def _row_bytes(rows: DataFrame) -> str:
     fields = rows.schema.fields
     terms = [f"{8 * len(fields) + 16}L"]
     for field in fields:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce(4L * octet_length(string(`{field.name}`)), 0)")
