@@ -52,7 +52,7 @@ def write_text(
 def write_single_file(lines: DataFrame, folder: str, name: str) -> None:
     """Write `line` by `line_no` as one plain file. Meant for headers, which don't grow with the reads."""
     spark = lines.sparkSession
-    draft = f"{files.make_temporary_folder(spark, folder, '_draft')}/text"
+    draft = f"{files.TemporaryFolder(spark, folder, '_draft').path}/text"
     lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(draft)
     (part,) = files.names(spark, draft, "part-*")
     files.publish(spark, f"{draft}/{part}", f"{folder}/{name}")
@@ -86,7 +86,7 @@ def replace_experiments(rows: DataFrame, path: str, rerun: DataFrame, file_forma
     if not files.exists(spark, path):
         writer.save(path)
         return
-    draft = f"{files.make_temporary_folder(spark, path, '_draft')}/rows"
+    draft = f"{files.TemporaryFolder(spark, path, '_draft').path}/rows"
     writer.save(draft)
     history = f"{path}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     for (experiment,) in rerun.select("experiment").distinct().collect():
