@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.operators.components import components
 from readspark.operators.genes import fpkm, gene_table, touches
 from readspark.operators.hits import READ, hits_of
-from readspark.operators.skew import equal_sets, fingerprint, join_measured, split_by_size
+from readspark.operators.skew import equal_sets, fingerprint, join_measured, salted_join
 from readspark.operators.transcripts import TRANSCRIPT_LENGTH
 from readspark.scratch import Measured, measure, measure_afresh
 
@@ -25,41 +23,20 @@ def share_by_evidence(choices: DataFrame, target: Sequence[str], iterations: int
     in proportion to mass times affinity, and what a target receives is its new mass. `n_fitting`
     counts the reads that fit the target at all.
 
-    Equal reads are one set already, so an experiment is usually small, and is then solved in one
-    task. One that is counted to be large iterates with joins instead.
+    Equal reads are one set already. Reads with a single target give it the same `sure` weight in
+    every step, so only the others iterate.
     """
     key = ["experiment", *target]
-    small, large = split_by_size(measure(choices), ["experiment"])
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = pd.factorize(rows["set_id"])[0]
-        targets = rows.groupby(key, sort=False).ngroup().to_numpy()
-        reads, affinity = rows["n_owners"].to_numpy(), rows["affinity"].to_numpy()
-        mass = np.ones(targets.max() + 1)
-        for _ in range(iterations):
-            pull = mass[targets] * affinity
-            mass = np.bincount(targets, reads * pull / np.bincount(sets, pull)[sets])
-        n_fitting = np.bincount(targets, reads).astype("int64")
-        return rows[key].drop_duplicates().assign(n_fitting=n_fitting, mass=mass)
-
-    schema = small.selectExpr(*key, "n_owners AS n_fitting", "double(affinity) AS mass").schema
-    solved = small.groupBy("experiment").applyInPandas(solve, schema)
-    return solved if large is None else solved.unionByName(_share_with_joins(large, key, iterations))
-
-
-def _share_with_joins(choices: DataFrame, key: Sequence[str], iterations: int) -> DataFrame:
-    """Reads with a single target give it the same `sure` weight in every step, so only the others iterate."""
+    choices = measure(choices).rows
     sure = measure(choices.where("set_size = 1").groupBy(*key).agg(F.expr("sum(n_owners) AS sure")))
-    contested = measure(join_measured(choices.where("set_size > 1"), sure, key, "left").fillna({"sure": 0})).rows
+    contested = measure(join_measured(choices.where("set_size > 1"), sure, key, "left").fillna({"sure": 0}))
     n_fitting = F.expr("max(sure) + sum(n_owners) AS n_fitting")
-    masses = measure(contested.groupBy(*key).agg(n_fitting, F.expr("1D AS mass")))
-    for _ in range(iterations):
-        weighed = join_measured(contested, masses, key)
-        pulls = measure(weighed.selectExpr(*key, "set_id", "n_owners", "sure", "mass * affinity AS pull")).rows
-        totals = measure(pulls.groupBy("set_id").agg(F.expr("sum(pull) AS total")))
-        received = join_measured(pulls, totals, ["set_id"]).groupBy(*key)
-        masses = measure_afresh(received.agg(n_fitting, F.expr("max(sure) + sum(n_owners * pull / total) AS mass")))
-    uncontested = sure.rows.join(masses.lookup, list(key), "left_anti")
+    share = "n_owners * mass * affinity / sum(mass * affinity) OVER (PARTITION BY set_id) AS share"
+    masses = contested.bounding(contested.rows.groupBy(*key).agg(n_fitting, F.expr("1D AS mass")))
+    for _ in range(iterations if contested.n_rows else 0):
+        received = contested.rows.join(masses.lookup, key).selectExpr("*", share).groupBy(*key)
+        masses = measure_afresh(received.agg(n_fitting, F.expr("max(sure) + sum(share) AS mass")))
+    uncontested = sure.rows.join(masses.lookup, key, "left_anti")
     return masses.rows.union(uncontested.selectExpr(*key, "sure", "double(sure)"))
 
 
@@ -142,10 +119,10 @@ def gene_links(sets: DataFrame, min_reads: int, widest_listed: int = 64) -> Data
     leaders = kinds.groupBy("kind").agg(F.expr("min(gene_id) AS leader"), F.expr("count(*) AS n_alike"))
     led = kinds.join(measure(leaders).lookup, "kind").drop("kind")
 
-    speakers = members.join(led, "gene_id", "left").where("NOT is_wide OR gene_id = leader")
+    speakers = measure(members.join(led, "gene_id", "left").where("NOT is_wide OR gene_id = leader")).rows
     partners = speakers.selectExpr("set_id", "gene_id AS b", "leader AS b_leader", "n_alike AS b_alike")
     shared = measure(
-        speakers.join(partners, "set_id")
+        salted_join(speakers, partners, ["set_id"])
         .groupBy("is_wide", F.expr("gene_id AS a"), "b", "leader", "b_leader", "b_alike")
         .agg(F.expr("sum(n_owners) AS n_reads"))
     ).rows

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.operators.skew import join_measured
-from readspark.scratch import Measured, measure, workbench
+from readspark.scratch import measure, workbench
 
+# The more links a task holds, the more it can contract, so tasks are filled up to this bound.
+_NODES_PER_TASK = 300_000
 _BATCHES_AT_ONCE = 32
 
 
@@ -32,16 +34,15 @@ def components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         while True:
             stars = bench.measure("stars", links.mapInArrow(_contract, schema))
             lowest = stars.rows.groupBy(*key).agg(F.min("root").alias("onward")).withColumnRenamed("node", "root")
-            onward = Measured(lowest, stars.n_rows, stars.n_bytes, {})
             gathered = measure(
-                join_measured(stars.rows, onward, [*scope, "root"], "left")
+                join_measured(stars.rows, stars.bounding(lowest), [*scope, "root"], "left")
                 .groupBy(*key)
                 .agg(F.expr("collect_set(coalesce(onward, root)) AS roots"), F.expr("count(onward) AS n_moved")),
                 n_unsettled="count_if(n_moved > 0 OR size(roots) > 1)",
             )
             if not gathered.facts["n_unsettled"]:
                 return gathered.rows.selectExpr(*key, "roots[0] AS root")
-            links = gathered.rows.select(*key, "roots")
+            links = gathered.rows.select(*key, "roots").coalesce(-(-gathered.n_rows // _NODES_PER_TASK))
 
 
 def merge_sets(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

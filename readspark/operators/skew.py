@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.scratch import Measured, measure
-from readspark.session import broadcast_limit, shuffle_partitions, task_row_limit
+from readspark.session import broadcast_limit, shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 64
 _COUNTED_PER_PARTITION = 10_000
@@ -85,6 +85,15 @@ def join_measured(rows: DataFrame, other: Measured, on: Sequence[str], how: str
     return salted_join(rows, other.rows, on, how, (rows.sample(share, 0), other.rows.sample(share, 0)))
 
 
+def join_stream(stream: DataFrame, other: Measured, on: Sequence[str], lanes: int = 16) -> DataFrame:
+    """Like `join_measured`. A stream cannot be counted beforehand, so all its keys get `lanes` lanes."""
+    if other.is_small:
+        return stream.join(other.lookup, list(on))
+    dealt = stream.selectExpr("*", f"int(pmod(xxhash64(*), {lanes})) AS _lane")
+    copied = other.rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
+    return dealt.join(copied.hint("merge"), [*on, "_lane"]).drop("_lane")
+
+
 def prefilter(rows: DataFrame, other: DataFrame, key: str, n_keys: int) -> DataFrame:
     """Drop most rows whose hashed bigint `key` is not among the `n_keys` keys of `other`.
 
@@ -108,22 +117,6 @@ def prefilter(rows: DataFrame, other: DataFrame, key: str, n_keys: int) -> DataF
     return probed.where(f"bit_get(_words[shiftright({bit}, 6)], {in_big_endian_word}) = 1").select(*rows.columns)
 
 
-def split_by_size(rows: Measured, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the scopes that fit the task row limit, and those of all others, if any."""
-    limit = task_row_limit(rows.rows.sparkSession)
-    if rows.n_rows <= limit:
-        return rows.rows, None
-    if not scope:
-        return rows.rows.limit(0), rows.rows
-    large = measure(rows.rows.groupBy(*scope).count().where(f"count > {limit}"))
-    if not large.n_rows:
-        return rows.rows, None
-    return (
-        rows.rows.join(large.lookup, list(scope), "left_anti"),
-        rows.rows.join(large.lookup, list(scope), "left_semi"),
-    )
-
-
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str = "hit_rank"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from readspark import files
 from readspark.errors import OptionError
-from readspark.session import broadcast_limit, overridden
+from readspark.session import broadcast_limit, is_local, overridden
 
 _MIN_TASK_BYTES = 1 << 17
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -30,7 +30,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(context):
                 raise OptionError("set spark.checkpoint.dir to a folder that all executors share")
             folder = files.TemporaryFolder(spark, tempfile.gettempdir(), "readspark").path
         if not context.getCheckpointDir():
@@ -47,15 +47,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{_workspaces[folder]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reopen(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write `rows` as a Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once for several readers, each of which scans only the columns it needs."""
-    return write_and_reopen(rows, scratch_path(rows.sparkSession, "table"))
+    return write_and_reopen(rows, scratch_path(rows.sparkSession, "table"), compression)
 
 
 class Workbench:
@@ -128,6 +128,14 @@ class Measured:
         tasks = min(self.rows.sparkSession.sparkContext.defaultParallelism, self.n_bytes // _MIN_TASK_BYTES)
         return self.rows.repartition(tasks) if self.is_small and tasks > 1 else self.rows
 
+    def bounding(self, derived: DataFrame) -> Measured:
+        """Rows that are filtered, narrowed or aggregated from these, and so need no measuring of their own."""
+        return Measured(derived, self.n_rows, self.n_bytes, {})
+
+    def union(self, other: Measured) -> Measured:
+        """The rows of both."""
+        return Measured(self.rows.union(other.rows), self.n_rows + other.n_rows, self.n_bytes + other.n_bytes, {})
+
 
 def measure(rows: DataFrame, **facts: str) -> Measured:
     """Checkpoint `rows`, taking their size and the SQL aggregates in `facts` in the same pass."""

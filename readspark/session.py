@@ -22,7 +22,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 BROADCAST_BYTES = "spark.readspark.broadcastBytes"
-TASK_ROWS = "spark.readspark.taskRows"
 
 _listing_lock = threading.Lock()
 
@@ -36,7 +35,7 @@ def build_session(name: str = "readspark", settings: dict[str, str] | None = Non
 def broadcast_limit(spark: SparkSession) -> int:
     """The measured size in bytes up to which a join side is broadcast instead of shuffled.
 
-    Unless it is set, this is a small share of the application's heap, and 256 MB at most.
+    Unless it is set, this is a small share of the smallest heap that must hold it, and 256 MB at most.
     """
     if (stated := spark.conf.get(BROADCAST_BYTES, None)) is not None:
         return int(stated)
@@ -45,12 +44,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @cache
 def _heap_bytes(context: SparkContext) -> int:
-    return context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    own = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if is_local(context) else min(own, context._jsc.sc().executorMemory() << 20)
 
 
-def task_row_limit(spark: SparkSession) -> int:
-    """The number of rows up to which one task solves an independent part of an iterative job."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+def is_local(context: SparkContext) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return context.master.split("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
