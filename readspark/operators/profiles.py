@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.operators.columns import evaluate_once
-from readspark.scratch import measure
+from readspark.scratch import Measured, measure
 
-_SEEDING_PROFILES = 1000
+_SEEDING_PASSES = 5
 _SEEDING_TRIES = 10
 _SEEDING_STEPS = 20
 _MAX_ITERATIONS = 200
 _MOVED_SHARE = 0.005
+_SAME_PROFILE = 1e-18
 
 _LOADINGS = pa.schema(
     {
@@ -47,30 +48,32 @@ def _squared_distance(centre: Sequence[float]) -> str:
 
 def _nearest(centres: dict[int, Sequence[float]]) -> str:
     scored = [f"struct({_squared_distance(centre)} AS distance, {i} AS cluster)" for i, centre in centres.items()]
-    return f"array_min(array({', '.join(scored)})).cluster"
+    return f"array_min(array({', '.join(scored)}))"
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
     """k-means: each gene's `cluster_id`, the cluster's lowest gene, and `sq_distance` to its mean.
 
-    Start centres come from a fixed number of distinct profiles picked by hash, so the result does
-    not depend on partitioning. Each iteration then aggregates all genes and brings back only the
-    cluster means. It stops once hardly any gene is nearer to another cluster's mean.
+    Each iteration aggregates all genes and brings back only the cluster means. A cluster that has
+    run empty starts again at the gene that is farthest from its own centre. The search stops once
+    hardly any gene is nearer to another cluster's mean.
     """
     genes = measure(profiles)
     if not genes.n_rows:
         return genes.rows.selectExpr("gene_no", "gene_no AS cluster_id", "0D AS sq_distance")
-    distinct = genes.rows.groupBy("profile").count()
-    picked = distinct.orderBy(F.xxhash64("profile"), "profile").limit(_SEEDING_PROFILES).collect()
-    centres = dict(enumerate(_start_centres(*map(np.array, zip(*picked)), n_clusters).tolist()))
+    centres = dict(enumerate(_start_centres(*_candidate_centres(genes, n_clusters), n_clusters).tolist()))
     # Rounding hides the order in which the partitions' sums were added.
     mean = f"array({', '.join(f'round(avg(profile[{i}]), 12)' for i in range(len(centres[0])))}) AS mean"
+    summary = mean, "min(gene_no) AS name", "max(struct(distance, profile)) AS outlier"
 
     for _ in range(_MAX_ITERATIONS):
-        assigned = evaluate_once(genes.spread, cluster=_nearest(centres))
-        clusters = assigned.groupBy("cluster").agg(F.expr(mean), F.expr("min(gene_no) AS name")).collect()
+        assigned = evaluate_once(genes.spread, nearest=_nearest(centres)).select("*", "nearest.*")
+        clusters = assigned.groupBy("cluster").agg(*map(F.expr, summary)).collect()
         centres = {row.cluster: row.mean for row in clusters}
-        if assigned.where(f"cluster != {_nearest(centres)}").count() <= _MOVED_SHARE * genes.n_rows:
+        outlier = max(row.outlier for row in clusters)
+        if len(centres) < n_clusters and outlier.distance > _SAME_PROFILE:
+            centres[max(centres) + 1] = outlier.profile
+        elif assigned.where(f"cluster != {_nearest(centres)}.cluster").count() <= _MOVED_SHARE * genes.n_rows:
             break
 
     names = " ".join(f"WHEN {row.cluster} THEN {row.name}L" for row in clusters)
@@ -80,8 +83,29 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
     )
 
 
+def _candidate_centres(genes: Measured, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """k-means|| (Bahmani et al., 2012): a few profiles that stand for all genes, and for how many each.
+
+    Every pass draws from all genes, in proportion to their squared distance from the candidates so
+    far. The draws are races of hashes, so they do not depend on partitioning.
+    """
+    candidates, scored = [], genes.spread.selectExpr("*", "struct(1D AS distance, -1 AS cluster) AS nearest")
+    for turn in range(_SEEDING_PASSES):
+        lots = [f"-ln(1 - shiftrightunsigned(xxhash64(gene_no, {turn}, {i}), 11) / 9.1e15)" for i in range(n_clusters)]
+        races = [F.expr(f"min_by(profile, {lot} / nearest.distance)") for lot in lots]
+        winners = scored.where(f"nearest.distance > {_SAME_PROFILE}").agg(*races).first()
+        if not (drawn := sorted({tuple(profile) for profile in winners if profile})):
+            break
+        to_drawn = _nearest(dict(enumerate(drawn, len(candidates))))
+        nearest = f"least(nearest, {to_drawn})" if candidates else to_drawn
+        scored = measure(scored.withColumn("nearest", F.expr(nearest))).rows
+        candidates += drawn
+    sizes = sorted(scored.groupBy("nearest.cluster").count().collect())
+    return np.array([candidates[number] for number, _ in sizes]), np.array([size for _, size in sizes])
+
+
 def _start_centres(sample: np.ndarray, copies: np.ndarray, n_clusters: int) -> np.ndarray:
-    """The best of a few k-means++ draws on a small weighted sample, each polished for a few steps."""
+    """The best of a few k-means++ draws on weighted candidates, each polished for a few steps."""
     random = np.random.default_rng(0)
 
     def costs(centres) -> np.ndarray:
