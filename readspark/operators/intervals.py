@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readspark.operators.skew import join_measured, join_stream
 from readspark.scratch import Measured, measure
 
 BIN_BITS = 18
@@ -153,11 +154,12 @@ def overlap_join(probes: DataFrame, index: Measured, keys: Sequence[str]) -> Dat
     """
     widths = ", ".join(map(str, sorted(index.facts["widths"]) or [_JOIN_BITS]))
     first_shared = "greatest(start, target_start)"
+    on = [*keys, "_bits", "_bin"]
+    binned = probes.selectExpr("*", f"explode(array({widths})) AS _bits")
+    binned = binned.selectExpr("*", f"explode({_bins('_bits')}) AS _bin")
+    met = join_stream(binned, index, on) if probes.isStreaming else join_measured(binned, index, on)
     return (
-        probes.selectExpr("*", f"explode(array({widths})) AS _bits")
-        .selectExpr("*", f"explode({_bins('_bits')}) AS _bin")
-        .join(index.lookup, [*keys, "_bits", "_bin"])
-        .selectExpr("*", f"least(end, target_end) - {first_shared} AS shared_len")
+        met.selectExpr("*", f"least(end, target_end) - {first_shared} AS shared_len")
         .where(f"shared_len > 0 AND _bin = shiftright({first_shared}, _bits)")
         .drop("_bits", "_bin")
     )

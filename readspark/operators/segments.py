@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.config import FusionRules, GapRules, HitLimits, Segments
+from readspark.functions.text import let
+from readspark.operators.columns import evaluate_once
 from readspark.operators.skew import flag_crowded
+from readspark.session import shuffle_partitions
 
 _READ = ["experiment", "read_no", "mate"]
+_CHAINS_AT_ONCE = 1024
 
 
 def _usable_hits(mapper_hits: DataFrame, options: Segments) -> DataFrame:
@@ -70,15 +74,10 @@ def chain_segments(
 ) -> DataFrame:
     """Every full-length alignment made of one hit per segment, joined by introns and indels.
 
-    A read's hits on one contig and strand are bounded by its segment count times the hit limit.
-    They are gathered once and the chains grow along the genome, one segment at a time.
+    A read's hits on one contig and strand are bounded by its segment count times the hit limit,
+    but its chains are not. So the chains are only counted in the read's own row. Each number up to
+    that count then becomes a row, on any task, and picks its own chain. No dead end is ever walked.
     """
-    gap = "(_hit.hit_start - _chain[0].hit_start - _chain[0].hit_len)"
-    fits = f"""_hit.step = _step AND (_step = 0 OR {_kind(gap, rules)} != 'fusion')
-        AND aggregate(_chain, _hit.mismatches, (_sum, _h) -> _sum + _h.mismatches) <= {limits.mismatches}"""
-    chains = f"""aggregate(sequence(0, n_segs - 1), array(slice(hits, 1, 0)), (_chains, _step) ->
-        flatten(transform(_chains, _chain ->
-            transform(filter(hits, _hit -> {fits}), _hit -> concat(array(_hit), _chain)))))"""
     # `run` is the length of the M operation that is still open.
     cigar = """aggregate(
         zip_with(slice(chain, 2, n_segs), slice(chain, 1, n_segs - 1), (_hit, _prior) ->
@@ -89,14 +88,22 @@ def chain_segments(
                 CASE WHEN _next.gap < 0 THEN 'I' WHEN _next.gap < {min_intron} THEN 'D' ELSE 'N' END)),
             'run', if(_next.gap = 0, _so_far.run, least(_next.gap, 0)) + _next.len),
         _so_far -> concat(_so_far.text, _so_far.run, 'M'))""".format(min_intron=rules.min_intron)
+    batch = f"greatest({_CHAINS_AT_ONCE}, bigint(sqrt(n_chains)))"
     return (
         _usable_hits(mapper_hits, options)
         .where("n_segs >= 2 AND seg_num >= 0 AND seg_num < n_segs")
         .selectExpr("*", "if(strand = '+', seg_num, n_segs - 1 - seg_num) AS step")
         .groupBy(*_READ, "n_segs", "target", "strand")
-        .agg(F.expr("collect_list(struct(step, hit_id, hit_start, hit_len, mismatches)) AS hits"))
+        .agg(F.expr("sort_array(collect_list(struct(step, hit_id, hit_start, hit_len, mismatches))) AS hits"))
         .where("size(hits) >= n_segs")
-        .selectExpr("*", f"explode(transform({chains}, _chain -> reverse(_chain))) AS chain")
+        .transform(evaluate_once, layers=_counted_layers(rules, limits.mismatches))
+        .transform(evaluate_once, n_chains=f"bigint({_ways('layers[0]', limits.mismatches)})")
+        .where("n_chains > 0")
+        .selectExpr("*", f"explode(sequence(0L, n_chains - 1, {batch})) AS first_chain")
+        .drop("hits")
+        .repartition(shuffle_partitions(mapper_hits.sparkSession), *_READ, "first_chain")
+        .selectExpr("*", f"explode(sequence(first_chain, least(first_chain + {batch}, n_chains) - 1)) AS number")
+        .transform(evaluate_once, chain=_numbered_chain(rules, limits.mismatches))
         .selectExpr(
             "array_join(if(strand = '+', chain.hit_id, reverse(chain.hit_id)), ',') AS hit_ids",
             *_READ,
@@ -109,6 +116,37 @@ def chain_segments(
     )
 
 
+def _follows(earlier: str, later: str, rules: GapRules) -> str:
+    return f"{_kind(f'({later}.hit_start - {earlier}.hit_start - {earlier}.hit_len)', rules)} != 'fusion'"
+
+
+def _ways(choices: str, budget: str | int) -> str:
+    return f"aggregate({choices}, 0D, (_sum, _choice) -> _sum + coalesce(get(_choice.ways, {budget}), 0))"
+
+
+def _counted_layers(rules: GapRules, max_mismatches: int) -> str:
+    """The `hits` by step, each with `ways[b]`: the chains from it to the end within b mismatches."""
+    onward = f"filter(get(_later, 0), _next -> {_follows('_hit', '_next.hit', rules)})"
+    count = f"if(_step = n_segs - 1, double(_b >= _hit.mismatches), {_ways('_onward', '_b - _hit.mismatches')})"
+    ways = let("_onward", onward, f"transform(sequence(0, {max_mismatches}), _b -> {count})")
+    layer = f"transform(filter(hits, _hit -> _hit.step = _step), _hit -> named_struct('hit', _hit, 'ways', {ways}))"
+    no_layers = "slice(array(array(named_struct('hit', hits[0], 'ways', array(0D)))), 1, 0)"
+    return f"aggregate(sequence(n_segs - 1, 0), {no_layers}, (_later, _step) -> concat(array({layer}), _later))"
+
+
+def _numbered_chain(rules: GapRules, max_mismatches: int) -> str:
+    """The hits of chain `number`. In each layer it passes over as many chains as come before its own."""
+    fitting = f"filter(_layer, _next -> _next.hit.step = 0 OR {_follows('_walk.chain[0]', '_next.hit', rules)})"
+    ways = "_choice.ways[_walk.budget]"
+    taken = f"""named_struct('chain', concat(array(_choice.hit), _walk.chain), 'skip', _try.skip,
+        'budget', least(_walk.budget - _choice.hit.mismatches, {max_mismatches}))"""
+    passed = f"named_struct('chain', _try.chain, 'skip', _try.skip - {ways}, 'budget', _try.budget)"
+    choose = f"CASE WHEN size(_try.chain) > size(_walk.chain) THEN _try WHEN _try.skip < {ways} THEN {taken} ELSE"
+    start = f"named_struct('chain', slice(layers[0].hit, 1, 0), 'skip', double(number), 'budget', {max_mismatches})"
+    step = f"aggregate({fitting}, _walk, (_try, _choice) -> {choose} {passed} END)"
+    return f"aggregate(layers, {start}, (_walk, _layer) -> {step}, _walk -> reverse(_walk.chain))"
+
+
 def fusions(gaps: DataFrame, rules: FusionRules = FusionRules()) -> DataFrame:
     """The breakpoints among `segment_gaps` that enough reads and fragments of an experiment support."""
     ignored = list(rules.ignored_contigs)

@@ -84,22 +84,36 @@ def matched_mates(spark: SparkSession, output: str) -> DataFrame:
     return _appended(spark, f"{output}/pairs", schema)
 
 
-def match_mates(alignments: DataFrame, output: str, within: str = "1 hour", pace: Pace = Pace()) -> StreamingQuery:
-    """Append to `pairs` each two primary hits of a fragment's mates that were aligned close in time."""
+def match_mates(
+    alignments: DataFrame, output: str, within: str = "1 hour", pace: Pace = Pace(), lanes: int = 2
+) -> StreamingQuery:
+    """Append to `pairs` each two primary hits of a fragment's mates that were aligned close in time.
+
+    Mates meet by name and band of time. Each mate is dealt into `lanes` and copied to those of the
+    other, so that a name which is very common in one band still has `lanes` squared tasks.
+    """
     hits = hits_of(alignments, secondary=False)
+    width = f"(2 * unix_micros(timestamp_micros(0) + INTERVAL {within}) + 1)"
 
-    def of_mate(mate: int) -> DataFrame:
+    def of_mate(mate: int, *moments: str) -> DataFrame:
         rows = hits.where(f"mate = {mate}").selectExpr(
             *FRAGMENT,
             f"aln_id AS aln_id{mate}",
             f"aligned_at AS time{mate}",
             f"struct(contig, strand, {INNER_END} AS inner_end) AS place{mate}",
+            f"pmod(hash(aln_id), {lanes}) AS lane{mate}",
+        )
+        bands = ", ".join(f"unix_micros({moment}) div {width}" for moment in moments)
+        return (
+            once(rows, [f"aln_id{mate}"], f"time{mate}", pace)
+            .selectExpr("*", f"explode(array_distinct(array({bands}))) AS band")
+            .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane{3 - mate}")
         )
-        return once(rows, [f"aln_id{mate}"], f"time{mate}", pace)
 
+    second_mates = of_mate(2, f"time2 - INTERVAL {within}", f"time2 + INTERVAL {within}")
     pairs = (
-        of_mate(1)
-        .join(of_mate(2), FRAGMENT)
+        of_mate(1, "time1")
+        .join(second_mates, [*FRAGMENT, "band", "lane1", "lane2"])
         .where(f"time2 BETWEEN time1 - INTERVAL {within} AND time1 + INTERVAL {within}")
         .selectExpr("aln_id1", "aln_id2", *FRAGMENT, f"{inner_distance('place1', 'place2')} AS inner_dist")
     )
