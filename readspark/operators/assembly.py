@@ -26,11 +26,15 @@ def assemble_transcripts(
 ) -> DataFrame:
     """Each experiment's isoforms with their exons, `est_fragments` and `fpkm`.
 
-    Coverage islands stand for exons, and credible junctions connect them. Every junction is
-    extended both ways through the strongest neighbouring junctions, so the isoforms explain all
-    junctions without listing every path. Islands without a junction are single-exon transcripts.
-    Fragments are then shared among the isoforms that they fit, and isoforms that are left with
-    under `min_fragments` are dropped.
+    Coverage islands stand for exons, and credible junctions connect them. An isoform grows from each
+    junction, from each two that reads show in a row, and from each splice site that enough reads run
+    through, which gives retained introns and other first and last exons. It is extended both ways
+    through the strongest junctions, so the isoforms explain all this evidence without listing every
+    path. Islands without a junction are single-exon transcripts.
+
+    Fragments are then shared among the isoforms that they fit, and isoforms that are left with under
+    `min_fragments` are dropped. `unexplained_fragments` counts those of the experiment that no
+    reported isoform accounts for.
     """
     hits = hits_of(alignments, secondary=False)
     bridge = splicing.min_intron - 1
@@ -38,14 +42,17 @@ def assemble_transcripts(
     exonic = index_intervals(islands(padded, AXIS).selectExpr(*AXIS, "start", f"end - {bridge} AS end"))
     sides = _junction_sides(hits, exonic, splicing)
 
+    unspliced = _read_through(hits, sides, splicing)
+    paths = _follow_junctions(sides, unspliced)
+    starts = paths.rows.where("direction > 0").selectExpr(*_STRANDED, "junction AS first", "junction AS second")
+    grown = starts.unionByName(_neighbouring_junctions(hits))
+    for direction, seed, side in ((-1, "first", "l"), (1, "second", "r")):
+        onward = paths.rows.where(f"direction = {direction}")
+        onward = onward.selectExpr(*_STRANDED, f"junction AS {seed}", f"struct(path, bound) AS {side}")
+        grown = grown.join(paths.bounding(onward).lookup, [*_STRANDED, seed])
+    seeds = "filter(array_distinct(array(first, second)), _seed -> _seed.intron_start < _seed.intron_end)"
     spliced = (
-        _follow_junctions(sides)
-        .groupBy(*_STRANDED, "junction")
-        .agg(
-            F.expr("any_value(struct(path, bound)) FILTER (WHERE direction < 0) AS l"),
-            F.expr("any_value(struct(path, bound)) FILTER (WHERE direction > 0) AS r"),
-        )
-        .selectExpr("*", "concat(reverse(l.path), array(junction), r.path) AS chain")
+        grown.selectExpr("*", f"concat(reverse(l.path), {seeds}, r.path) AS chain")
         .selectExpr(*_STRANDED, f"{cigar.between_introns('chain', 'l.bound', 'r.bound')} AS exons")
         .distinct()
     )
@@ -58,7 +65,11 @@ def assemble_transcripts(
     models = measure(spliced.unionByName(single_exon).selectExpr("*", name)).rows
 
     abundance = transcript_abundance(_fragment_fits(hits, models)).where(f"est_fragments >= {min_fragments}")
-    return describe_transcripts(models).join(abundance.drop("tx_length"), ["experiment", "transcript_id"])
+    fragments = hits.groupBy("experiment").agg(F.expr("double(count(DISTINCT qname)) AS n"))
+    left_over = fragments.union(abundance.selectExpr("experiment", "-est_fragments")).groupBy("experiment")
+    left_over = measure(left_over.agg(F.expr("abs(round(sum(n), 6)) AS unexplained_fragments")))
+    isoforms = describe_transcripts(models).join(abundance.drop("tx_length"), ["experiment", "transcript_id"])
+    return isoforms.join(left_over.lookup, "experiment")
 
 
 def _junction_sides(hits: DataFrame, exonic: Measured, splicing: Splicing) -> DataFrame:
@@ -87,19 +98,52 @@ def _junction_sides(hits: DataFrame, exonic: Measured, splicing: Splicing) -> Da
         "direction",
         "start AS position",
         "target_start AS island",
-        "if(direction > 0, target_end, target_start) AS bound",
+        "target_end AS island_end",
         f"count(*) OVER (PARTITION BY {', '.join(_STRANDED)}, junction) AS n_sides",
     )
     return measure(sides.where("n_sides = 2")).rows
 
 
-def _follow_junctions(sides: DataFrame) -> DataFrame:
+def _read_through(hits: DataFrame, sides: DataFrame, splicing: Splicing) -> DataFrame:
+    """An empty junction just inside each splice site that enough reads cover with an anchor on both sides."""
+    blocks = blocks_of(hits, "experiment").groupBy(*AXIS, "start", "end").agg(F.expr("count(*) AS n_blocks"))
+    site = "position + int(direction < 0)"
+    around = sides.selectExpr("*", f"{site} - {splicing.anchor} AS start", f"{site} + {splicing.anchor} AS end")
+    return measure(
+        overlap_join(blocks, index_intervals(around), AXIS)
+        .where(f"shared_len = {2 * splicing.anchor}")
+        .groupBy(*sides.columns)
+        .agg(F.expr("sum(n_blocks) AS n_through"))
+        .where(f"100 * n_through >= {splicing.min_isoform_percent} * n_reads")
+        .selectExpr(*_STRANDED, "island", "island_end", "position - direction AS position")
+        .distinct()
+        .selectExpr("*", "struct(position AS intron_start, position AS intron_end) AS junction")
+        .selectExpr("*", "explode(array(1, -1)) AS direction")
+    ).rows
+
+
+def _neighbouring_junctions(hits: DataFrame) -> DataFrame:
+    """The `first` and `second` of each two junctions that follow each other in a hit, for any strand."""
+    return (
+        hits.where("cigar LIKE '%N%N%'")
+        .transform(evaluate_once, introns=cigar.introns("cigar", "hit_start"))
+        .selectExpr("*", "posexplode(slice(introns, 2, size(introns))) AS (i, second)")
+        .selectExpr(*AXIS, "introns[i] AS first", "second")
+        .where("first.intron_end < second.intron_start")
+        .distinct()
+        .selectExpr("*", "explode(array('+', '-', '.')) AS strand")
+    )
+
+
+def _follow_junctions(sides: DataFrame, unspliced: DataFrame) -> Measured:
     """The `path` of junctions that continues each junction in each direction, and its far `bound`.
 
     A sweep through every island finds the way out for each way in: the nearest junction ahead
     that no rival beats, or else the nearest. Paths then double in length until all have ended.
     """
-    ways_in = sides.selectExpr(*_STRANDED, "island", "direction", "-direction * position AS at", "junction", "bound")
+    bound = "if(direction > 0, island_end, island) AS bound"
+    ways_in = unspliced.union(sides.select(*unspliced.columns))
+    ways_in = ways_in.selectExpr(*_STRANDED, "island", "direction", "-direction * position AS at", "junction", bound)
     ways_out = sides.selectExpr(
         *_STRANDED,
         "island",
@@ -117,7 +161,7 @@ def _follow_junctions(sides: DataFrame) -> DataFrame:
     while True:
         stored = measure_afresh(paths, n_open="count(last)")
         if not stored.facts["n_open"]:
-            return stored.rows
+            return stored
         onward = stored.lookup.selectExpr(*walk, "junction AS last", "struct(last, path, bound) AS onward")
         paths = stored.rows.join(onward, [*walk, "last"], "left").selectExpr(
             *walk,
