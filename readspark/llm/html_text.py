@@ -51,7 +51,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_html(html: str) -> str:
     """The visible text of one page."""
-    document, canvas = Document(html.removeprefix("﻿")), _Canvas()
+    document, canvas = Document(html.removeprefix("\ufeff")), _Canvas()
     # Each element is a generator that yields those of its children, so depth costs no recursion.
     walks = [_render(document.root, _Context(canvas, _style_rules(document.style_sheets)))]
     while walks:

@@ -31,7 +31,7 @@ _KINDS = {
     "#scope": _SCOPES,
 }
 _NAMES = {
-    tag: (tag, *(kind for kind, members in _KINDS.items() if tag in members)) for tags in _KINDS.values() for tag in tags
+    tag: (tag, *(kind for kind, members in _KINDS.items() if tag in members)) for tag in set().union(*_KINDS.values())
 }
 
 # What a start tag closes, each time with the kind of element beyond which it does not look.
@@ -81,7 +81,7 @@ class Element:
 
 def decode_references(text: str) -> str:
     """The text with its character references replaced."""
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class Document:

@@ -154,7 +154,8 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     stored = materialize(
         records.where("record_type = 'revisit' OR record_type = 'response' AND http_status = 200 AND fault IS NULL")
         .select(*_COLUMNS)
-        .selectExpr("*", f"{canonical_url('url')} AS canonical_url", "unix_millis(captured_at) AS at")
+        .selectExpr("*", f"{canonical_url('url')} AS canonical_url", "unix_millis(captured_at) AS at"),
+        compression="zstd",
     )
     revisits = stored.where("record_type = 'revisit'").drop("payload")
     responses = stored.where("record_type = 'response' AND canonical_url IS NOT NULL AND at IS NOT NULL").selectExpr(
