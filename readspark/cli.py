@@ -1,6 +1,7 @@
 """Run the jobs from a shell: `python -m readspark JOB ...`, or the same through spark-submit.
 
-An input whose path ends in `.parquet` is read as a table, any other as its usual text format.
+Parquet files and folders of them are read as tables, any other input as its usual text format.
+Several read files are separated by commas.
 """
 
 from __future__ import annotations
@@ -9,21 +10,38 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from readspark import files
-from readspark.config import HitLimits, ReadFilter, Segments, Splicing, require
+from readspark.config import (
+    Acceptance,
+    CoverageSearch,
+    FusionRules,
+    HitLimits,
+    Library,
+    MateRules,
+    ReadFilter,
+    Segments,
+    Splicing,
+    require,
+)
 from readspark.errors import ReadsparkError
-from readspark.plans import expression, inputs, loading, mapping, preparation, reports, sorting, spliced
+from readspark.plans import color, expression, inputs, loading, mapping, preparation, reports, sorting, spliced
 from readspark.queries.catalog import all_queries, writes_files
 from readspark.session import build_session
 from readspark.sinks.formats import ALIGNMENT_FORMATS
 from readspark.sources.lines import read_lines
 
 # Every field of these option groups is a flag, with the prefix that keeps its name unique.
-_FLAG_PREFIXES = {ReadFilter: "", HitLimits: "", Splicing: "", Segments: "segment_"}
+_FLAG_PREFIXES = {
+    **dict.fromkeys((ReadFilter, HitLimits, Splicing, Library, Acceptance, FusionRules), ""),
+    Segments: "segment_",
+    CoverageSearch: "coverage_",
+    MateRules: "mate_",
+}
+_JOB_GROUPS = {field.name: type(field.default) for field in fields(spliced.SplicedJob) if is_dataclass(field.default)}
 
 _LOADERS = {
     "load-experiments": loading.load_experiments,
@@ -68,20 +86,20 @@ def _check_reads(spark: SparkSession, given: argparse.Namespace) -> None:
 def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
     """Drop the reads that are not worth mapping, and number the rest."""
     rules = _options(given, ReadFilter)
-    preparation.prepare_reads(inputs.open_reads(spark, given.reads), given.output, rules)
+    preparation.prepare_reads(_reads(spark, given), given.output, rules)
 
 
 def _map(spark: SparkSession, given: argparse.Namespace) -> None:
     """Map reads to a genome without gaps."""
     limits = _options(given, HitLimits)
-    reads, genome = inputs.open_reads(spark, given.reads), inputs.open_genome(spark, given.genome)
+    reads, genome = _reads(spark, given), inputs.open_genome(spark, given.genome)
     mapping.map_to_genome(reads, genome, given.output, limits)
 
 
 def _cascade(spark: SparkSession, given: argparse.Namespace) -> None:
     """Map reads to the known transcripts first, then to the genome, then by segments."""
     options = [_options(given, group) for group in (ReadFilter, HitLimits, Segments)]
-    reads, genome = inputs.open_reads(spark, given.reads), inputs.open_genome(spark, given.genome)
+    reads, genome = _reads(spark, given), inputs.open_genome(spark, given.genome)
     annotation = inputs.open_annotation(spark, given.annotation)
     mapping.mapping_cascade(reads, annotation, genome, given.output, given.transcriptome_only, *options)
 
@@ -108,7 +126,7 @@ def _accept(spark: SparkSession, given: argparse.Namespace) -> None:
     limits = _options(given, HitLimits)
     header = inputs.open_header(spark, given.header or given.alignments)
     alignments = inputs.open_alignments(spark, given.alignments)
-    switches = given.format, given.sort, given.lower_scores
+    switches = given.file_format, given.sort, given.lower_scores
     reports.compile_accepted_hits(alignments, header, given.output, limits, *switches)
 
 
@@ -117,6 +135,40 @@ def _align(spark: SparkSession, given: argparse.Namespace) -> None:
     spliced.align(spark, _spliced_job(given), given.output, given.stop_after)
 
 
+def _align_files(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load a folder or lists of FASTQ files, leaving out damaged ones, and align the loaded table."""
+    job = _spliced_job(given)
+    job.check_inputs(spark)
+    files.refuse_outputs(spark, given.output)
+    paths = job.reads if files.is_folder(spark, job.reads) else job.inputs["reads"]
+    loading.load_read_files(spark, paths, f"{given.output}/reads", job.inputs.get("mates", ()))
+    spliced.align(spark, replace(job, reads=f"{given.output}/reads", mates=None), f"{given.output}/alignment")
+
+
+def _load_colors(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load colour-space reads with their separate quality files into a table."""
+    loading.load_color_runs(spark, given.files, given.output, given.qualities)
+
+
+def _align_colors(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Align colour-space reads to a genome, across introns where needed."""
+    options = [_options(given, group) for group in (HitLimits, Splicing, Segments)]
+    references = (
+        inputs.open_genome(spark, given.genome),
+        inputs.open_annotation(spark, given.annotation),
+        inputs.open_sites(spark, given.known_sites, junction=given.junction_list),
+    )
+    reads = inputs.open_color_reads(spark, given.files, given.qualities)
+    color.align_colors(reads, *references, given.output, *options)
+
+
+def _fusions(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Find fusion breakpoints in raw reads."""
+    options = [_options(given, group) for group in (FusionRules, ReadFilter)]
+    reads = _reads(spark, given)
+    mapping.find_fusions(reads, inputs.open_genome(spark, given.genome), given.output, *options)
+
+
 def _resume(spark: SparkSession, given: argparse.Namespace) -> None:
     """Continue a stopped alignment after its last finished stage."""
     spliced.resume(spark, given.output)
@@ -131,7 +183,7 @@ def _quantify(spark: SparkSession, given: argparse.Namespace) -> None:
 def _analyse(spark: SparkSession, given: argparse.Namespace) -> None:
     """Align the reads of all experiments and quantify their genes."""
     outputs = given.alignment_output, given.expression_output
-    analysis = expression.analyse(spark, _spliced_job(given), *outputs, given.experiments)
+    analysis = expression.analyse(spark, _spliced_job(given), *outputs, given.n_experiments)
     if analysis.n_failed:
         raise ReadsparkError(f"experiments that failed: {analysis.n_failed}; see {given.expression_output}/_failed")
 
@@ -150,35 +202,23 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     query(spark, given.tables, **({"output": given.output} if given.output else {})).write.parquet(given.result)
 
 
+def _reads(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    mates = getattr(given, "mates", None)
+    return inputs.open_reads(spark, given.reads.split(","), mates.split(",") if mates else ())
+
+
 def _options(given: argparse.Namespace, group: type):
     return group(**{field.name: getattr(given, _FLAG_PREFIXES[group] + field.name) for field in fields(group)})
 
 
 def _spliced_job(given: argparse.Namespace) -> spliced.SplicedJob:
-    return spliced.SplicedJob(
-        genome=given.genome,
-        reads=given.reads,
-        annotation=given.annotation,
-        known_sites=given.known_sites,
-        junction_list=given.junction_list,
-        mates=given.mates,
-        read_groups=given.read_groups,
-        novel_junctions=given.novel_junctions,
-        annotation_junctions=given.annotation_junctions,
-        coverage_search=given.coverage_search,
-        microexon_search=given.microexon_search,
-        indel_search=given.indel_search,
-        file_format=given.format,
-        sort=given.sort,
-        read_filter=_options(given, ReadFilter),
-        limits=_options(given, HitLimits),
-        segments=_options(given, Segments),
-        splicing=_options(given, Splicing),
-    )
+    plain = [field.name for field in fields(spliced.SplicedJob) if field.name not in _JOB_GROUPS]
+    groups = {name: _options(given, group) for name, group in _JOB_GROUPS.items()}
+    return spliced.SplicedJob(**{name: getattr(given, name) for name in plain}, **groups)
 
 
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--format", choices=ALIGNMENT_FORMATS, default="sam", help="of the accepted hits")
+    parser.add_argument("--format", dest="file_format", choices=ALIGNMENT_FORMATS, default="sam", help="of the hits")
     parser.add_argument("--no-sort", dest="sort", action="store_false", help="leave the accepted hits unsorted")
 
 
@@ -187,22 +227,39 @@ def _add_options(parser: argparse.ArgumentParser, *groups: type) -> None:
         section = parser.add_argument_group(group.__name__, group.__doc__)
         for field in fields(group):
             flag = "--" + (_FLAG_PREFIXES[group] + field.name).replace("_", "-")
-            section.add_argument(flag, type=int, default=field.default, metavar="N", help="default %(default)s")
+            kinds = {
+                int: {"type": int, "metavar": "N"},
+                bool: {"action": argparse.BooleanOptionalAction},
+                tuple: {"type": lambda names: tuple(names.split(",")), "metavar": "A,B"},
+            }
+            kind = kinds.get(type(field.default), {})
+            section.add_argument(flag, default=field.default, help="default %(default)s", **kind)
 
 
-def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bool) -> None:
-    parser.add_argument("--mates", help="the second mates, if the reads are a single file")
+def _add_references(parser: argparse.ArgumentParser, needs_annotation: bool = False) -> None:
     parser.add_argument("--annotation", required=needs_annotation, help="known transcripts, as GTF or a table")
-    parser.add_argument("--read-groups", help="an experiments table with the read group of each experiment")
     parser.add_argument("--known-sites", help="a table of known junctions and indels")
     parser.add_argument("--junction-list", help="a tab-separated list of known junctions")
+
+
+def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bool) -> None:
+    _add_references(parser, needs_annotation)
+    parser.add_argument("--mates", help="the files of second mates, if the reads are files")
+    parser.add_argument("--libraries", dest="experiments", help="an experiments table that says how each was made")
+    parser.add_argument("--read-groups", help="an experiments table with the read group of each experiment")
+    parser.add_argument("--insertion-list", help="a tab-separated list of known insertions to align across")
+    parser.add_argument("--deletion-list", help="a tab-separated list of known deletions to align across")
+    parser.add_argument("--listed-indels", action="store_true", help="also align across the known sites' indels")
+    parser.add_argument("--transcriptome", help="try known transcripts first; they are kept in this folder")
+    parser.add_argument("--transcriptome-only", action="store_true", help="stop after the known transcripts")
+    parser.add_argument("--prefilter-multihits", action="store_true", help="leave out reads with too many places")
     parser.add_argument("--no-novel-junctions", dest="novel_junctions", action="store_false")
     parser.add_argument("--no-annotation-junctions", dest="annotation_junctions", action="store_false")
     parser.add_argument("--coverage-search", action="store_true", help="also find introns between coverage islands")
     parser.add_argument("--microexon-search", action="store_true", help="also find exons shorter than a segment")
     parser.add_argument("--indel-search", action="store_true", help="align the remaining reads with a short gap")
     _add_output_options(parser)
-    _add_options(parser, *_FLAG_PREFIXES)
+    _add_options(parser, *_JOB_GROUPS.values())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -247,10 +304,19 @@ def _parser() -> argparse.ArgumentParser:
     align = job("align", _align, "genome", "reads", "output")
     align.add_argument("--stop-after", choices=spliced.STAGES, default=spliced.STAGES[-1])
     _add_alignment_options(align, needs_annotation=False)
+    _add_alignment_options(job("align-files", _align_files, "genome", "reads", "output"), needs_annotation=False)
     job("resume", _resume, "output")
+    align_colors = job("align-colors", _align_colors, "genome", "files", "output")
+    _add_references(align_colors)
+    _add_options(align_colors, HitLimits, Splicing, Segments)
+    for command in (job("load-colors", _load_colors, "files", "output"), align_colors):
+        command.add_argument("--qualities", nargs="+", default=(), help="one quality file for each read file")
+    fusions = job("fusions", _fusions, "genome", "reads", "output")
+    fusions.add_argument("--mates", help="the files of second mates, if the reads are files")
+    _add_options(fusions, FusionRules, ReadFilter)
     job("quantify", _quantify, "alignments", "annotation", "output")
     analyse = job("analyse", _analyse, "genome", "reads", "alignment_output", "expression_output")
-    analyse.add_argument("--experiments", type=int, default=0, metavar="N", help="expect experiments 1 to N")
+    analyse.add_argument("--experiments", dest="n_experiments", type=int, default=0, metavar="N", help="expect 1 to N")
     _add_alignment_options(analyse, needs_annotation=True)
     job("compare", _compare, "experiments", "fpkm_folder", "matrix", "ranges", "output")
     job("query", _query, "name", "tables", "result").add_argument("--output", help="where to keep the query's files")

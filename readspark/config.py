@@ -6,8 +6,11 @@ import re
 from dataclasses import dataclass
 
 from readspark.errors import OptionError
+from readspark.functions.quality import DEFAULT_SCALE, LOWEST_CODE
 
 MIN_MAPPABLE_LENGTH = 20
+LIBRARY_TYPES = ("fr-unstranded", "fr-firststrand", "fr-secondstrand")
+SELECTIONS = ("ranked", "best", "pairs")
 
 
 def require(condition: bool, message: str) -> None:
@@ -87,6 +90,18 @@ class Splicing:
         require(0 <= self.min_isoform_percent <= 100, "the isoform share must be 0 to 100 percent")
 
 
+@dataclass(frozen=True)
+class CoverageSearch:
+    """How far inside and beyond a coverage island its exon may end, and how far two exons may lie apart."""
+
+    inside: int = 8
+    beyond: int = 56
+    max_intron: int = 20_000
+
+    def __post_init__(self):
+        require(min(self.inside, self.beyond) >= 0 < self.max_intron, "the coverage search needs a positive reach")
+
+
 @dataclass(frozen=True)
 class GapRules:
     """How the distance between the hits of two neighbouring segments is read."""
@@ -111,8 +126,13 @@ class FusionRules:
     mismatches: int = 2
     min_reads: int = 2
     min_fragments: int = 2
+    min_distance: int = GapRules.min_fusion_distance
     ignored_contigs: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        require(self.anchor >= 10, "a fusion anchor must be at least 10 letters long")
+        require(self.mismatches >= 0 and self.min_distance > 1, "fusion limits must be positive")
+
 
 @dataclass(frozen=True)
 class MateRules:
@@ -123,6 +143,36 @@ class MateRules:
     tolerated_std_devs: int = 3
 
 
+@dataclass(frozen=True)
+class Library:
+    """How the reads were made, for experiments that do not state it."""
+
+    library_type: str = LIBRARY_TYPES[0]
+    quality_scale: str = DEFAULT_SCALE
+
+    def __post_init__(self):
+        require(self.library_type in LIBRARY_TYPES, f"the library type is one of {LIBRARY_TYPES}")
+        require(self.quality_scale in LOWEST_CODE, f"the quality scale is one of {tuple(LOWEST_CODE)}")
+
+
+@dataclass(frozen=True)
+class Acceptance:
+    """Which hits are reported: all `ranked` ones, each read's `best`, or each fragment's best `pairs`.
+
+    Of pairs, the discordant and mixed ones can be left out, and the worse ones be added as secondary.
+    """
+
+    selection: str = SELECTIONS[0]
+    discordant: bool = True
+    mixed: bool = True
+    secondary: bool = False
+
+    def __post_init__(self):
+        require(self.selection in SELECTIONS, f"the selection is one of {SELECTIONS}")
+        is_default = self.discordant and self.mixed and not self.secondary
+        require(is_default or self.selection == "pairs", "the switches for pairs need the selection 'pairs'")
+
+
 @dataclass(frozen=True)
 class Scoring:
     """Penalties of gapped alignment. `gap_margin` read letters stay free of gaps at each end."""

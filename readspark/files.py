@@ -26,6 +26,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved) and system.getFileStatus(resolved).isDirectory()
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, or the first file below it that readers do not skip, is named like Parquet."""
+    while not path.rstrip("/").endswith(".parquet"):
+        if not is_folder(spark, path) or not (visible := names(spark, path, "[!._]*")):
+            return False
+        path = f"{path}/{visible[0]}"
+    return True
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, resolved = _resolve(spark, path)

@@ -11,6 +11,7 @@ INTEGER_FIELDS = ("flag", "pos", "mapq", "pnext", "tlen")
 
 # Bits of the flag field.
 PAIRED = 1
+PROPER_PAIR = 2
 UNMAPPED = 4
 MATE_UNMAPPED = 8
 REVERSE = 16

@@ -113,28 +113,6 @@ def accepted_hits(alignments: DataFrame, limits: HitLimits = HitLimits(), lower_
     )
 
 
-def as_sam(hits: DataFrame) -> DataFrame:
-    """The aligners' ranked hits, which carry their reads' columns, as SAM rows with `experiment`."""
-    flag = f"""{sam.PAIRED} + if(mate = 2, {sam.SECOND_MATE}, {sam.FIRST_MATE})
-        + if(strand = '-', {sam.REVERSE}, 0) + if(hit_rank > 1, {sam.SECONDARY}, 0)"""
-    edits = f"mismatches + {cigar.total_length('cigar', 'ID')}"
-    return hits.selectExpr(
-        "experiment",
-        f"{sam.fragment_name('name')} AS qname",
-        f"{flag} AS flag",
-        "contig AS rname",
-        "int(hit_start + 1) AS pos",
-        f"{sam.UNKNOWN_MAPQ} AS mapq",
-        "cigar",
-        "'*' AS rnext",
-        "0 AS pnext",
-        "0 AS tlen",
-        f"{along('strand', 'seq')} AS seq",
-        "if(length(qual) = length(seq), if(strand = '+', qual, reverse(qual)), '*') AS qual",
-        f"array(concat('XM:i:', mismatches), concat('NM:i:', {edits})) AS tags",
-    )
-
-
 def as_sequenced(rows: DataFrame) -> DataFrame:
     """One row per read among SAM rows, with `seq` and `qual` in the direction they were read in."""
     fullest = f"struct(seq = '*', NOT {sam.IS_PRIMARY}, aln_id)"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.config import GapRules, Splicing, require
-from readspark.functions import cigar
-from readspark.functions.sequence import GAP, comparable, is_continuous, mismatches
+from readspark.functions import cigar, sam
+from readspark.functions.sequence import GAP, along, comparable, is_continuous, mismatches
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import OVERHANG, with_short_letters
 from readspark.operators.hits import READ, hits_of, introns_of
@@ -18,6 +18,9 @@ from readspark.scratch import Measured, measure
 INTRON = ["contig", "intron_start", "intron_end"]
 MIN_FLANK = 3
 
+# The ends of introns along the genome that tell their gene's strand: the canonical and the two minor kinds.
+STRANDED_MOTIFS = {"+": ("GT-AG", "GC-AG", "AT-AC"), "-": ("CT-AC", "CT-GC", "GT-AT")}
+
 
 def judge_sites(known_sites: DataFrame) -> DataFrame:
     """Add `site_start`, `site_len`, and the `reason` why a listed site is invalid, if it is."""
@@ -45,6 +48,33 @@ def listed_introns(known_sites: DataFrame) -> DataFrame:
     )
 
 
+def listed_indels(known_sites: DataFrame) -> DataFrame:
+    """The valid indels in users' lists as gaps: the bounds of what they skip, their `op`, and what is `inserted`."""
+    return (
+        judge_sites(known_sites)
+        .where("kind != 'junction' AND reason IS NULL")
+        .selectExpr(
+            "contig",
+            "site_start AS intron_start",
+            "right_pos AS intron_end",
+            "if(kind = 'insertion', 'I', 'D') AS op",
+            f"if(kind = 'insertion', {comparable('detail')}, '') AS inserted",
+        )
+    )
+
+
+def _with_motif(introns: DataFrame, tiles: Measured) -> DataFrame:
+    opened = with_short_letters(introns, tiles, "intron_start", 2, "opening")
+    closed = with_short_letters(opened, tiles, "intron_end - 2", 2, "closing")
+    return closed.selectExpr(*introns.columns, "concat(opening, '-', closing) AS motif")
+
+
+def with_motif_strand(introns: DataFrame, tiles: Measured) -> DataFrame:
+    """Add the `gene_strand` that each intron's first and last letters tell, if they do."""
+    cases = " ".join(f"WHEN motif IN {motifs} THEN '{strand}'" for strand, motifs in STRANDED_MOTIFS.items())
+    return _with_motif(introns, tiles).selectExpr(*introns.columns, f"CASE {cases} END AS gene_strand")
+
+
 def known_introns(transcripts: DataFrame, known_sites: DataFrame) -> DataFrame:
     """The distinct introns that are annotated or listed, whatever their strand."""
     annotated = annotated_introns(transcripts).select(*INTRON)
@@ -113,7 +143,7 @@ def junction_support(hits: DataFrame) -> DataFrame:
 
 def crossed_junctions(hits: DataFrame) -> DataFrame:
     """The `junction_support` of the spliced aligner's hits, which have a `read_id` and state no strand."""
-    return junction_support(hits.selectExpr("*", "read_id AS qname", "array('') AS tags"))
+    return junction_support(hits.drop("qname").selectExpr("*", "read_id AS qname", "array('') AS tags"))
 
 
 def credible_junctions(alignments: DataFrame, tiles: Measured, splicing: Splicing = Splicing()) -> DataFrame:
@@ -178,23 +208,27 @@ def classify_junctions(
     junction_class = """CASE WHEN is_annotated THEN 'annotated' WHEN is_listed THEN 'listed'
         WHEN has_start AND has_end THEN 'new_pairing' WHEN has_start OR has_end THEN 'one_end'
         ELSE 'novel' END AS junction_class"""
-    motif = "concat(opening, '-', closing)"
-    return (
-        observed.transform(with_short_letters, tiles, "intron_start", 2, "opening")
-        .transform(with_short_letters, tiles, "intron_end - 2", 2, "closing")
-        .selectExpr(
-            *INTRON, junction_class, f"if({is_continuous(motif)}, {motif}, NULL) AS motif", "n_reads", "n_experiments"
-        )
-    )
+    motif = f"if({is_continuous('motif')}, motif, NULL) AS motif"
+    return _with_motif(observed, tiles).selectExpr(*INTRON, junction_class, motif, "n_reads", "n_experiments")
 
 
 def indel_support(alignments: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
     """Each experiment's short insertions and deletions, with the inserted `bases` and `n_reads`."""
-    is_insertion = f"op = 'I' AND len <= {rules.max_insertion} AND seq != '*' AND read_offset + len <= length(seq)"
+    is_short = f"len <= if(op = 'I', {rules.max_insertion}, {rules.max_deletion})"
+    return _count_indels(hits_of(alignments.where("cigar RLIKE '[ID]'")), is_short)
+
+
+def crossed_indels(hits: DataFrame) -> DataFrame:
+    """The support of all indels in the aligners' hits, which have their read's `name` and `seq` as sequenced."""
+    laid = {"qname": F.expr(sam.fragment_name("name")), "seq": F.expr(along("strand", "seq"))}
+    return _count_indels(hits.where("cigar RLIKE '[ID]'").withColumns(laid), "true")
+
+
+def _count_indels(hits: DataFrame, is_wanted: str) -> DataFrame:
     return (
-        hits_of(alignments.where("cigar RLIKE '[ID]'"))
-        .selectExpr("*", f"inline({cigar.steps('cigar', 'hit_start')})")
-        .where(f"{is_insertion} OR op = 'D' AND len <= {rules.max_deletion}")
+        hits.selectExpr("*", f"inline({cigar.steps('cigar', 'hit_start')})")
+        .where("op = 'D' OR op = 'I' AND seq != '*' AND read_offset + len <= length(seq)")
+        .where(is_wanted)
         .groupBy(
             "experiment",
             F.expr("if(op = 'I', 'insertion', 'deletion') AS kind"),

@@ -9,7 +9,7 @@ from readspark.config import MateRules
 from readspark.functions import cigar, sam
 from readspark.operators.hits import FRAGMENT, READ, hits_of
 from readspark.operators.numbering import number_rows
-from readspark.operators.skew import first_rows, join_measured
+from readspark.operators.skew import first_rows, salted_join
 from readspark.scratch import measure
 
 # The end of a hit that faces its mate.
@@ -51,7 +51,7 @@ def _facing_within(hits: DataFrame, nearest: str, farthest: str) -> DataFrame:
     minus = hits.where("strand = '-'").selectExpr(
         *keys, "mate AS minus_mate", "struct(*) AS minus", f"inner_end div {width} AS band"
     )
-    pairs = plus.join(minus.hint("merge"), [*keys, "minus_mate", "band"])
+    pairs = salted_join(plus, minus, [*keys, "minus_mate", "band"])
     return pairs.where("minus.inner_end - plus.inner_end BETWEEN nearest AND farthest")
 
 
@@ -141,9 +141,8 @@ def closure_candidates(
         .selectExpr("aln_id", *FRAGMENT, "mate", "contig", "strand", f"{INNER_END} AS inner_end")
         .distinct()
     )
-    pairs = _facing_within(
-        _with_library(hits, experiments, rules), f"expected + {min_intron}", f"expected + {max_intron}"
-    )
+    hits = measure(_with_library(hits, experiments, rules)).rows
+    pairs = _facing_within(hits, f"expected + {min_intron}", f"expected + {max_intron}")
     return pairs.selectExpr(
         "if(minus_mate = 2, plus.aln_id, minus.aln_id) AS aln_id1",
         "if(minus_mate = 2, minus.aln_id, plus.aln_id) AS aln_id2",
@@ -170,28 +169,6 @@ def unique_pair_distances(alignments: DataFrame) -> DataFrame:
     )
 
 
-def with_mate_fields(rows: DataFrame) -> DataFrame:
-    """Point each SAM row of a hit to its mate's primary hit: `rnext`, `pnext`, `tlen` and the mate flags."""
-    end = f"pos + {cigar.total_length('cigar', cigar.ON_GENOME)}"
-    primaries = (
-        rows.where(sam.IS_PRIMARY)
-        .groupBy(*FRAGMENT, F.expr(f"3 - {sam.MATE} AS mate"))
-        .agg(F.expr(f"min(struct(rname, pos, {end} AS end, {sam.STRAND} AS strand)) AS hit"))
-        .selectExpr(*READ, *[f"hit.{name} AS next_{name}" for name in ("rname", "pos", "end", "strand")])
-    )
-    is_left = "pos < next_pos OR (pos = next_pos AND mate = 1)"
-    span = f"greatest({end}, next_end) - least(pos, next_pos)"
-    mate_flag = f"CASE next_strand WHEN '+' THEN 0 WHEN '-' THEN {sam.MATE_REVERSE} ELSE {sam.MATE_UNMAPPED} END"
-    fields = {
-        "flag": f"flag | {mate_flag}",
-        "rnext": "if(next_rname = rname, '=', coalesce(next_rname, '*'))",
-        "pnext": "coalesce(next_pos, 0)",
-        "tlen": f"int(if(next_rname = rname, if({is_left}, 1, -1) * ({span}), 0))",
-    }
-    joined = join_measured(rows.selectExpr("*", f"{sam.MATE} AS mate"), measure(primaries), READ, "left")
-    return joined.selectExpr(*[f"{fields.get(name, name)} AS {name}" for name in rows.columns])
-
-
 def alternate_unmapped(alignments: DataFrame) -> DataFrame:
     """The rows without a contig in SAM line order (`sort_no`), taken in turn as mate 1 and mate 2.
 

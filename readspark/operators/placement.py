@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from readspark.config import MIN_MAPPABLE_LENGTH, HitLimits, Segments
 from readspark.functions import color
-from readspark.functions.sequence import GAP, UNKNOWN, along, comparable, is_continuous, mismatches
+from readspark.functions.sequence import comparable, is_continuous, mismatch_offsets
+from readspark.functions.space import BASES, COLORS, Space, comparable_colors, mismatch_score
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE, tile_pieces, with_letters
 from readspark.operators.junctions import MIN_FLANK, flank_sequences
 from readspark.operators.reads import segment_reads
-from readspark.operators.seeds import candidate_places
+from readspark.operators.seeds import candidate_places, candidate_windows
 from readspark.operators.skew import first_rows, flag_crowded, join_measured
 from readspark.operators.transcripts import lift_to_genome
 from readspark.scratch import Measured, measure
@@ -31,36 +32,41 @@ def mappable(reads: DataFrame) -> DataFrame:
     return long_enough.selectExpr("*", f"{comparable('seq')} AS letters")
 
 
-def place(
-    sequences: DataFrame,
-    tiles: Measured,
-    max_mismatches: int,
-    shortest: int = MIN_MAPPABLE_LENGTH,
-    complement: bool = True,
-) -> DataFrame:
-    """Every placement of each distinct `letters` on continuous sequence, with its `mismatches`."""
-    distinct = sequences.select("letters").distinct()
-    candidates = candidate_places(distinct, tiles, max_mismatches, shortest, complement)
-    laid = along("strand", "letters") if complement else "if(strand = '+', letters, reverse(letters))"
+def _verified(candidates: DataFrame, max_mismatches: int, space: Space = BASES) -> DataFrame:
+    """The candidates that are close enough to the letters `under` them, with `mismatches` and `score`."""
     return (
-        with_letters(candidates, tiles, "hit_start", "octet_length(letters)", "under")
-        .where(is_continuous("under"))
-        .transform(evaluate_once, mismatches=mismatches(laid, "under"))
-        .where(f"mismatches <= {max_mismatches}")
-        .select("letters", *PLACE, "mismatches")
+        evaluate_once(candidates, laid=space.laid("strand", "letters"))
+        .transform(evaluate_once, misses=mismatch_offsets("laid", "under"))
+        .where(f"size(misses) <= {max_mismatches}")
+        .selectExpr("*", "size(misses) AS mismatches", f"{mismatch_score('misses', 'laid', 'under')} AS score")
     )
 
 
+def place(sequences: DataFrame, tiles: Measured, max_mismatches: int, shortest: int = MIN_MAPPABLE_LENGTH) -> DataFrame:
+    """Every placement of each distinct `letters` on continuous sequence, with its `mismatches` and `score`."""
+    candidates = candidate_places(sequences.select("letters").distinct(), tiles, max_mismatches, shortest)
+    covered = with_letters(candidates, tiles, "hit_start", "octet_length(letters)", "under")
+    verified = _verified(covered.where(is_continuous("under")), max_mismatches)
+    return verified.select("letters", *PLACE, "mismatches", "score")
+
+
 def best_places(
     sequences: DataFrame,
     tiles: Measured,
     max_mismatches: int,
     max_hits: int,
     shortest: int = MIN_MAPPABLE_LENGTH,
-    complement: bool = True,
+    space: Space = BASES,
 ) -> Measured:
-    """The best `max_hits` placements of each distinct `letters`, with `hit_rank` and `crowded`."""
-    places = place(sequences, tiles, max_mismatches, shortest, complement)
+    """The best `max_hits` placements of each distinct `letters`, with `hit_rank` and `crowded`.
+
+    Copies of a repeat that cannot rank are never listed, and the result is that of listing all.
+    """
+    distinct = sequences.select("letters").distinct()
+    windows = candidate_windows(distinct, tiles, max_mismatches, shortest, max_hits + 1, not space.is_color)
+    places = _verified(windows, max_mismatches, space).selectExpr(
+        "letters", "inline(places)", "strand", "mismatches", "score"
+    )
     return measure(flag_crowded(places, ["letters"], BEST_FIRST, max_hits))
 
 
@@ -72,9 +78,9 @@ def map_reads(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits()
 
 def unplaced(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits()) -> DataFrame:
     """The `mappable` reads that have no gapless placement, checkpointed for the next stage."""
-    places = place(reads, tiles, limits.mismatches).selectExpr("letters", "true AS placed")
-    marked = join_measured(reads, measure(places.distinct()), ["letters"], "left")
-    return measure(marked.where("placed IS NULL").drop("placed")).rows
+    windows = candidate_windows(reads.select("letters").distinct(), tiles, limits.mismatches, MIN_MAPPABLE_LENGTH, 1)
+    placed = measure(_verified(windows, limits.mismatches).select("letters").distinct())
+    return measure(join_measured(reads, placed, ["letters"], "left_anti")).rows
 
 
 def read_segments(reads: DataFrame, options: Segments) -> DataFrame:
@@ -134,34 +140,45 @@ def map_to_transcriptome(
     """The ranked hits of `mappable` reads on transcript sequences, in genome coordinates.
 
     Hits on several isoforms that coincide on the genome are one row, counted in `n_transcripts`.
-    An unplaced read has one row of rank 0.
+    `gene_strand` is their strand, if they agree. An unplaced read has one row of rank 0.
     """
     targets = transcriptome.selectExpr("transcript_id AS contig", "0L AS piece_start", "seq AS bases")
-    on_transcripts = place(reads, tile_pieces(targets), limits.mismatches).selectExpr(
-        "letters", "mismatches", "contig AS transcript_id", "hit_start", "length(letters) AS hit_len", "strand"
+    on_transcripts = (
+        place(reads, tile_pieces(targets), limits.mismatches)
+        .withColumnRenamed("contig", "transcript_id")
+        .selectExpr("*", "length(letters) AS hit_len", "strand AS sense")
     )
     on_genome = (
         lift_to_genome(on_transcripts, transcriptome)
-        .groupBy("letters", "contig", F.expr("span_start AS hit_start"), "strand", "cigar", "mismatches")
-        .agg(F.expr("int(count(*)) AS n_transcripts"))
+        .selectExpr("*", "if(sense = strand, '+', '-') AS gene_strand")
+        .groupBy("letters", "contig", F.expr("span_start AS hit_start"), "strand", "cigar", "mismatches", "score")
+        .agg(
+            F.expr("int(count(*)) AS n_transcripts"),
+            F.expr("if(min(gene_strand) = max(gene_strand), min(gene_strand), NULL) AS gene_strand"),
+        )
     )
     best = first_rows(on_genome, ["letters"], [*BEST_FIRST, "cigar"], limits.max_transcriptome_hits)
     return join_measured(reads, measure(best), ["letters"], "left").fillna({"hit_rank": 0})
 
 
+def in_color(tiles: Measured) -> Measured:
+    """The genome as the colours of the steps between its letters."""
+    steps = COLORS.spelled(f"left(tile_letters, {TILE + 1})")
+    return tile_pieces(evaluate_once(tiles.spread, piece_start=f"tile * {TILE}", bases=steps))
+
+
+def mappable_colors(reads: DataFrame) -> DataFrame:
+    """The reads whose `colors` are valid and long enough to map, with their comparable form as `letters`."""
+    usable = reads.where(f"{color.is_valid('colors')} AND length(colors) - 2 >= {MIN_MAPPABLE_LENGTH}")
+    return usable.selectExpr("*", f"{comparable_colors('colors')} AS letters")
+
+
 def map_color_reads(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits()) -> DataFrame:
     """The ranked placements of colour reads, compared colour by colour with the genome's steps.
 
     A miscalled colour thus costs one mismatch, where decoding would spoil the rest of the read.
-    The primer and the step from it are not part of the genome and are left out. A read with too
-    many placements loses them all. Colours are spelled ACGT here, to share the base mapper.
+    A read with too many placements loses them all.
     """
-    steps = color.step_colors(f"left(tile_letters, {TILE + 1})", absent=GAP)
-    in_color = evaluate_once(tiles.spread, piece_start=f"tile * {TILE}", bases=f"translate({steps}, '0123', 'ACGT')")
-    spelled = f"translate(regexp_replace(substr(colors, 3), '[^0-3]', '{UNKNOWN}'), '0123', 'ACGT')"
-    usable = reads.where(f"{color.is_valid('colors')} AND length(colors) - 2 >= {MIN_MAPPABLE_LENGTH}")
-    usable = measure(usable.selectExpr("*", f"{spelled} AS letters")).rows
-    places = best_places(
-        usable, tile_pieces(in_color), limits.mismatches, limits.max_hits, complement=False
-    )
+    usable = measure(mappable_colors(reads)).rows
+    places = best_places(usable, in_color(tiles), limits.mismatches, limits.max_hits, space=COLORS)
     return join_measured(usable, places, ["letters"]).where("NOT crowded").drop("crowded", "letters")

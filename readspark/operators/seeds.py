@@ -3,6 +3,9 @@
 Sequences and genome positions are keyed by the same bit masks over their packed letters. The
 join condition also compares both ends of the sequence with the genome. So a chance match, or a
 read that shares only its poly-A tail with a repeat, costs a few bit operations and goes no further.
+
+Many reads on many copies of a repeat would still multiply. Where only a read's best places are
+wanted, both sides are therefore collapsed before they meet: see `candidate_windows`.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from pyspark.sql import functions as F
 from readspark.config import require
 from readspark.functions import packed
 from readspark.functions.packed import WORD, word_at
-from readspark.functions.sequence import UNKNOWN, count_letter
+from readspark.functions.sequence import UNKNOWN, count_letter, is_continuous
 from readspark.operators.columns import evaluate_once
-from readspark.operators.genome import OVERHANG, TILE
+from readspark.operators.genome import OVERHANG, TILE, with_letters
 from readspark.operators.seed_design import SeedFamily, cheapest_families, seed_counts, seed_windows
-from readspark.operators.skew import prefilter, salted_join
+from readspark.operators.skew import first_rows, join_measured, prefilter, salted_join
 from readspark.scratch import Measured, measure
 from readspark.session import broadcast_limit
 
@@ -32,6 +35,11 @@ _SAMPLE_ONE_IN = 50
 _FEWEST_KEYS_PER_TASK = 1 << 18
 _MOST_KEYS_PER_TASK = 1 << 23
 
+_PROBE = ["key", "offset", "length"]
+_STRAND = "if(is_forward, '+', '-') AS strand"
+_IN_HEAD, _IN_TAIL = (packed.differences(end, f"seen_{end}", f"{end}_calls") for end in ("head", "tail"))
+_IS_CLOSE = f"{_IN_HEAD} <= slack AND {_IN_HEAD} + {_IN_TAIL} <= slack"
+
 
 def candidate_places(
     sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, complement: bool = True
@@ -42,6 +50,58 @@ def candidate_places(
     placement with at most `mismatches`, each once, and a few places that fail a full comparison.
     Strand `-` is the reverse complement, or just the reverse if `complement` is off.
     """
+    stored, searches = _plan_searches(sequences, tiles, mismatches, shortest, complement)
+    sample = stored.rows.sample(1 / _SAMPLE_ONE_IN, 0)
+    found = [
+        search.run(search.seeds(stored.spread), search.seeds(sample), tiles, "_id", "is_forward") for search in searches
+    ]
+    places = measure(reduce(DataFrame.union, found).distinct())
+    return places.spread.join(stored.lookup, "_id").selectExpr(*sequences.columns, _STRAND, "contig", "hit_start")
+
+
+def candidate_windows(
+    sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, copies: int, complement: bool = True
+) -> DataFrame:
+    """Like `candidate_places`, but one row per distinct continuous text `under` a sequence and `strand`.
+
+    `places` holds the `contig` and `hit_start` of the first `copies` of that text. A later copy has
+    the same mismatches, so it can never rank before them. The genome meets one probe for all the
+    seeds that lie alike in sequences of one length, and the sequences then meet each distinct text.
+    """
+    stored, searches = _plan_searches(sequences, tiles, mismatches, shortest, complement)
+    seeds = [measure(search.seeds(stored.spread)) for search in searches]
+    found = [
+        search.run(probes, probes.sample(1 / _SAMPLE_ONE_IN, 0), tiles, *_PROBE, "seen_head", "seen_tail")
+        for search, probes in zip(searches, map(_probes, seeds))
+    ]
+    texts = with_letters(measure(reduce(DataFrame.union, found)).rows, tiles, "hit_start", "length", "under")
+    windows = (
+        first_rows(texts.where(is_continuous("under")), [*_PROBE, "under"], ["contig", "hit_start"], copies)
+        .groupBy(*_PROBE, "under")
+        .agg(
+            F.expr("sort_array(collect_list(struct(contig, hit_start))) AS places"),
+            *[F.min(name).alias(name) for name in ("seen_head", "seen_tail")],
+        )
+    )
+    met = join_measured(windows, reduce(Measured.union, seeds), _PROBE).where(_IS_CLOSE)
+    distinct = met.select("_id", "is_forward", "under", "places").distinct()
+    return distinct.join(stored.lookup, "_id").selectExpr(*sequences.columns, _STRAND, "under", "places")
+
+
+def _probes(seeds: Measured) -> DataFrame:
+    """Seeds that lie alike, merged. Only the letters on which they all agree are still compared."""
+    merged = [F.expr("max(slack) AS slack")]
+    for end in ("head", "tail"):
+        disputed = f"(bit_or({end}) ^ bit_and({end}))"
+        agreed = f"bit_and({end}_calls) & ~({disputed} | shiftrightunsigned({disputed}, 1))"
+        merged += [F.expr(f"bit_and({end}) AS {end}"), F.expr(f"{agreed} AS {end}_calls")]
+    return seeds.rows.groupBy(*_PROBE, "tail_offset").agg(*merged)
+
+
+def _plan_searches(
+    sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, complement: bool
+) -> tuple[Measured, list[_Search]]:
+    """The sequences, stored with an `_id`, and the joins that find them."""
     n_letters = tiles.facts["n_letters"]
     windows = seed_windows(shortest, mismatches, n_letters)
     usable = sequences.where(f"{count_letter('letters', UNKNOWN)} <= {mismatches}")
@@ -59,15 +119,11 @@ def candidate_places(
     # Families whose seeds fit the broadcast limit together spare the genome a shuffle.
     by_size = sorted(n_seeds, key=n_seeds.get)
     n_fitting = bisect_right(list(accumulate(map(n_seeds.get, by_size))), room)
-    searches = [
+    return stored, [
         _Search({lengths[w]: families[w] for w in chosen}, sum(map(n_seeds.get, chosen)), mismatches, complement)
         for chosen in (by_size[:n_fitting], by_size[n_fitting:])
         if chosen
     ]
-    places = measure(reduce(DataFrame.union, [search.run(stored, tiles) for search in searches]).distinct())
-    return places.spread.join(stored.lookup, "_id").selectExpr(
-        *sequences.columns, "if(is_forward, '+', '-') AS strand", "contig", "hit_start"
-    )
 
 
 @dataclass(frozen=True)
@@ -90,30 +146,29 @@ class _Search:
         longest = max(lengths.stop for lengths in self.families) - 1
         return min(longest, max(_LONGEST_COMPARED, self._before + WORD))
 
-    def run(self, sequences: Measured, tiles: Measured) -> DataFrame:
-        """The `_id`, `is_forward`, `contig` and `hit_start` of the matches, once per intact seed."""
+    def run(self, seeds: DataFrame, sampled: DataFrame, tiles: Measured, *columns: str) -> DataFrame:
+        """The `columns`, `contig` and `hit_start` of the matches, once per intact seed."""
         require(self._before + self._compared <= OVERHANG, "the mismatch limit is too high for this genome")
         n_letters = tiles.facts["n_letters"]
-        seeds, keys = self._seeds(sequences.spread), self._genome_keys(tiles.rows, n_letters)
+        keys = self._genome_keys(tiles.rows, n_letters)
         if self.n_seeds * _SEED_BYTES <= broadcast_limit(seeds.sparkSession):
             joined = keys.join(F.broadcast(seeds), "key")
         else:
-            samples = (
-                self._seeds(sequences.rows.sample(1 / _SAMPLE_ONE_IN, 0)),
-                self._genome_keys(tiles.rows.sample(1 / _SAMPLE_ONE_IN, 0), n_letters // _SAMPLE_ONE_IN),
-            )
+            samples = sampled, self._genome_keys(tiles.rows.sample(1 / _SAMPLE_ONE_IN, 0), n_letters // _SAMPLE_ONE_IN)
             n_words = -(-(self._before + self._compared) // WORD)
             nearby = ", ".join(word_at("around", f"at - {self._before} + {WORD * i}") for i in range(n_words))
             slim = prefilter(keys, seeds, "key", self.n_seeds).withColumns(
                 {"around": F.expr(f"array({nearby})"), "at": F.lit(self._before)}
             )
             joined = salted_join(seeds, slim, ["key"], samples=samples)
-        in_head = packed.differences("head", word_at("around", "at - offset"), "head_calls")
-        in_tail = packed.differences("tail", word_at("around", "at - offset + tail_offset"), "tail_calls")
-        close = joined.where(f"{in_head} <= slack AND {in_head} + {in_tail} <= slack")
-        return close.selectExpr("_id", "is_forward", "contig", "position - offset AS hit_start")
+        seen = joined.selectExpr(
+            "*",
+            f"{word_at('around', 'at - offset')} AS seen_head",
+            f"{word_at('around', 'at - offset + tail_offset')} AS seen_tail",
+        )
+        return seen.where(_IS_CLOSE).selectExpr(*columns, "contig", "position - offset AS hit_start")
 
-    def _seeds(self, sequences: DataFrame) -> DataFrame:
+    def seeds(self, sequences: DataFrame) -> DataFrame:
         """One row per seed and strand. `slack` is the mismatches that unknown letters leave over."""
         layouts = " ".join(
             f"WHEN octet_length(letters) BETWEEN {lengths.start} AND {lengths.stop - 1} THEN array("
@@ -131,6 +186,7 @@ class _Search:
             .selectExpr(
                 "_id",
                 "layout",
+                "octet_length(letters) AS length",
                 f"{self.mismatches} - {count_letter('letters', UNKNOWN)} AS slack",
                 f"greatest(least(octet_length(letters), {self._compared}) - {WORD}, {WORD}) AS tail_offset",
                 f"{packed.code_digits('letters')} AS code_digits",
@@ -149,6 +205,7 @@ class _Search:
                 "_id",
                 "is_forward",
                 "offset",
+                "length",
                 "slack",
                 "codes[0] AS head",
                 "calls[0] AS head_calls",

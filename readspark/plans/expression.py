@@ -59,7 +59,7 @@ def analyse(
     The others are still completed, and the failed ones are listed in `_failed`.
     """
     require(job.annotation is not None, "quantifying genes needs an annotation")
-    files.require_inputs(spark, *job.inputs.values())
+    job.check_inputs(spark)
     files.refuse_outputs(spark, alignment_output, expression_output)
     run = spliced.align(spark, job, alignment_output)
     expression = _write_expression(run.hits(), run.transcripts, expression_output)

@@ -8,27 +8,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from readspark import files
-from readspark.operators.read_files import check_files, experiment_status, mate_files
+from readspark.config import require
+from readspark.operators.read_files import check_files, experiment_status, judge_files, mate_files
 from readspark.operators.transcripts import describe_transcripts, exon_lines, exons_of, judge_transcripts
 from readspark.reporting import log, set_aside
 from readspark.scratch import materialize, measure
 from readspark.session import run_together
 from readspark.sinks.writers import reopen, replace_experiments, write_table, write_text
 from readspark.sources import sam
+from readspark.sources.color import parse_color_runs
 from readspark.sources.expression import parse_fpkm, read_fpkm_lines
 from readspark.sources.fasta import fasta_chunks, fasta_records, locate_lines
 from readspark.sources.fastq import parse_fastq
 from readspark.sources.gtf import read_gtf
-from readspark.sources.lines import read_lines
+from readspark.sources.lines import name_of, read_lines
 
 UNUSABLE_FILE = "format = 'unknown' OR mixed"
 
 
 def _open(spark: SparkSession, paths: str | Sequence[str], output: str) -> DataFrame:
-    """The lines of the inputs. Files of a single input folder are named relative to it."""
+    """The lines of the inputs, once inputs and output are checked."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     files.require_inputs(spark, *paths)
     files.refuse_outputs(spark, output)
+    return _lines(spark, paths)
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of the inputs. Files of a single input folder are named relative to it."""
     root = paths[0] if len(paths) == 1 and files.is_folder(spark, paths[0]) else None
     return read_lines(spark, paths, relative_to=root)
 
@@ -41,17 +48,22 @@ def load_fastq(
     Each faulty file is listed in `_faults` with the record number and the reason.
     """
     records = parse_fastq(_open(spark, paths, output))
-    write_table(records.where("error IS NULL").drop("error"), output, compression=codec if compress else "none")
+    sound = records.where("error IS NULL").drop("error")
+    write_table(sound, output, compression=codec if compress else "none")
     faults = records.where("error IS NOT NULL").select("path", "read_no", "error")
     set_aside(faults, f"{output}/_faults", "FASTQ files that stop at a fault", logging.ERROR)
-    return records
+    return reopen(sound, output).unionByName(faults, allowMissingColumns=True)
+
 
+def experiment_reads(lines: DataFrame, prefix: str = "", allow_single_end: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The status of each experiment among paired read files, and the reads of those that are `ok`.
 
-def experiment_reads(lines: DataFrame, prefix: str = "") -> tuple[DataFrame, DataFrame]:
-    """The status of each experiment among paired read files, and the reads of those that are `ok`."""
-    chosen = measure(mate_files(lines, prefix))
+    With `allow_single_end`, no mate is missing if there is no file of second mates at all.
+    """
+    chosen = measure(mate_files(lines, prefix), n_second="count_if(mate = 2)")
+    is_paired = chosen.facts["n_second"] > 0 or not allow_single_end
     records = parse_fastq(lines.join(chosen.lookup, "path", "left_semi"))
-    status = measure(experiment_status(chosen.rows, records))
+    status = measure(experiment_status(chosen.rows, records, is_paired))
     ready = status.lookup.where("status = 'ok'").selectExpr(
         "run", "experiment", "stack(2, 1, path1, 2, path2) AS (mate, path)"
     )
@@ -66,6 +78,60 @@ def load_experiments(spark: SparkSession, folder: str, output: str, prefix: str
     return status
 
 
+def load_read_files(
+    spark: SparkSession, paths: str | Sequence[str], output: str, mates: Sequence[str] = (), prefix: str = ""
+) -> DataFrame:
+    """Write single-end or paired FASTQ files, several per mate, as one table that all aligners accept.
+
+    `paths` is a folder of files `RUN/E.M.fq`, or a list of the first mates of experiment 1, whose
+    second `mates` are listed too. A file that is not FASTQ or has a fault is left out whole and
+    listed in `_left_out`. `read_no` counts through the files of an experiment and mate, by path.
+    """
+    if isinstance(paths, str):
+        lines = _open(spark, paths, output)
+        chosen = measure(mate_files(lines, prefix).drop("run"))
+    else:
+        files.require_inputs(spark, *paths, *mates)
+        files.refuse_outputs(spark, output)
+        lines = read_lines(spark, [*paths, *mates])
+        listed = [(1, mate, name_of(spark, path)) for mate, some in enumerate((paths, mates), 1) for path in some]
+        chosen = measure(spark.createDataFrame(listed, "experiment bigint, mate int, path string").distinct())
+    records = parse_fastq(lines.join(chosen.lookup, "path", "left_semi"))
+    judged = measure(judge_files(chosen.rows, records))
+    reads = records.join(judged.lookup.where("reason IS NULL"), "path").selectExpr(
+        "ids_before + read_no AS read_id",
+        "n_before + read_no AS read_no",
+        *"experiment mate path name descr seq qual".split(),
+    )
+    write_table(reads, output)
+    left_out = judged.rows.where("reason IS NOT NULL").select("experiment", "mate", "path", "reason")
+    set_aside(left_out, f"{output}/_left_out", "read files that are left out", logging.ERROR)
+    return reopen(reads, output)
+
+
+def color_runs(spark: SparkSession, paths: str | Sequence[str], qualities: Sequence[str] = ()) -> DataFrame:
+    """The `parse_color_runs` of a folder, or of a list of read files with as many files of `qualities`."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files.require_inputs(spark, *paths, *qualities)
+    if not qualities:
+        return parse_color_runs(_lines(spark, paths))
+    require(len(paths) == len(qualities), "there must be as many quality files as read files")
+    partners = {name_of(spark, path): name_of(spark, other) for path, other in zip(paths, qualities)}
+    return parse_color_runs(read_lines(spark, [*paths, *qualities]), partners)
+
+
+def load_color_runs(
+    spark: SparkSession, paths: str | Sequence[str], output: str, qualities: Sequence[str] = ()
+) -> DataFrame:
+    """Write colour reads with their separate qualities as a table, and list the unusable in `_rejected`."""
+    files.refuse_outputs(spark, output)
+    entries = materialize(color_runs(spark, paths, qualities))
+    write_table(entries.where("status = 'ok'").drop("status"), output)
+    rejected = entries.where("status != 'ok'").select("path", "read_no", "status")
+    set_aside(rejected, f"{output}/_rejected", "unusable colour reads")
+    return entries
+
+
 def check_read_files(lines: DataFrame, output: str) -> DataFrame:
     """Check read files before a run. Unknown and mixed formats are errors; short reads are warnings."""
     spark = lines.sparkSession

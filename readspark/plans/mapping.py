@@ -1,17 +1,19 @@
-"""Gapless mapping jobs: to the genome, to known transcripts, by segments, and all in a cascade."""
+"""Gapless mapping jobs: to the genome, to known transcripts, by segments, all in a cascade, and in two parts."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readspark import files
-from readspark.config import MIN_MAPPABLE_LENGTH, HitLimits, ReadFilter, Segments
+from readspark.config import MIN_MAPPABLE_LENGTH, FusionRules, HitLimits, ReadFilter, Segments, require
+from readspark.errors import InputError
 from readspark.functions.sam import fragment_name
 from readspark.functions.sequence import fasta_record
 from readspark.operators import placement
+from readspark.operators.fusions import BREAKPOINT, fusion_breakpoints
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import PLACE, mappable
 from readspark.operators.reads import distinct_reads, kept_reads, segment_name
@@ -21,6 +23,7 @@ from readspark.plans.preparation import READ_COLUMNS
 from readspark.reporting import log
 from readspark.scratch import Measured, materialize, measure
 from readspark.session import run_together
+from readspark.sinks.formats import write_delimited
 from readspark.sinks.writers import arranged, replace_experiments, write_table, write_text
 from readspark.sources import gtf
 
@@ -43,8 +46,8 @@ def map_to_genome(reads: DataFrame, genome: DataFrame, output: str, limits: HitL
 
     Running an experiment again replaces its earlier output and leaves the others alone.
     """
-    reads, tiles = mapping_inputs(reads, genome, *READ_COLUMNS)
-    ranked = materialize(placement.map_reads(reads, tiles, limits).drop("letters"))
+    long_enough, tiles = mapping_inputs(reads, genome, *READ_COLUMNS)
+    ranked = materialize(placement.map_reads(long_enough, tiles, limits).drop("letters"))
     result = ranked.select("read_id", "hit_rank", "experiment", "mate", *PLACE, "mismatches")
     hits = arranged(result.where("hit_rank > 0"), ["experiment", "read_id", "hit_rank"])
     unmapped = ranked.where("hit_rank = 0").select("read_id", *READ_COLUMNS)
@@ -86,6 +89,36 @@ def build_transcriptome(annotation: DataFrame, genome: DataFrame, store: str) ->
     return spark.read.parquet(f"{build}/transcripts")
 
 
+def stored_transcripts(spark: SparkSession, store: str) -> DataFrame:
+    """All transcripts of the one build in `store`. Those that lack sequence have a null `seq`."""
+    builds = files.names(spark, store, "inputs-*")
+    if len(builds) != 1:
+        raise InputError(f"{store} holds {len(builds)} transcriptomes; give the annotation to build or choose one")
+    whole, lacking = (spark.read.parquet(f"{store}/{builds[0]}/{name}") for name in ("transcripts", "without_sequence"))
+    return whole.unionByName(lacking, allowMissingColumns=True)
+
+
+def find_fusions(
+    reads: DataFrame,
+    genome: DataFrame,
+    output: str,
+    rules: FusionRules = FusionRules(),
+    read_filter: ReadFilter = ReadFilter(),
+) -> DataFrame:
+    """Write `fusions.out` per experiment with the `fusion_breakpoints` of raw reads, and return them."""
+    spark = reads.sparkSession
+    files.refuse_outputs(spark, output)
+    (in_color,) = reads.selectExpr("2 * count_if(seq RLIKE '^[ACGTN.][0-4.N]*[0-3][0-4.N]*$') > count(*)").first()
+    require(not in_color, "fusions cannot be searched for in colour-space reads")
+    kept, tiles = mapping_inputs(kept_reads(reads, read_filter), genome, "experiment", "name")
+
+    # A read that maps whole splits into two parts next to each other, which is no fusion.
+    whole = HitLimits(mismatches=rules.mismatches, gap_length=0, edit_distance=rules.mismatches)
+    found = measure(fusion_breakpoints(placement.unplaced(kept, tiles, whole), tiles, rules)).rows
+    write_delimited(found, f"{output}/fusions.out", BREAKPOINT, by=["experiment"])
+    return found
+
+
 def _transcriptome(annotation: DataFrame, tiles: Measured) -> DataFrame:
     return measure(transcript_sequences(transcript_models(annotation), tiles)).rows.where("seq IS NOT NULL")
 

@@ -33,6 +33,11 @@ def unpack_work_files(lines: DataFrame) -> str:
     return unpack(lines.withColumnRenamed("path", "file"), by=["file"])
 
 
+def unpack_color_runs(spark: SparkSession, tables: str) -> str:
+    """A folder that holds the read and quality files of the colour-space runs."""
+    return unpack_work_files(load(spark, tables, "color_run_files").where("path LIKE ANY ('%.csfasta', '%.qual')"))
+
+
 def unpack_fpkm_tables(lines: DataFrame) -> str:
     """A folder that holds each experiment's FPKM table in a subfolder."""
     return unpack(lines.withColumn("file", F.lit(FPKM_FILE)), by=["experiment", "file"])

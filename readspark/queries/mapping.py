@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readspark.config import Segments
+from readspark.config import MIN_MAPPABLE_LENGTH, Acceptance, FusionRules, Segments
+from readspark.functions import cigar
 from readspark.functions.sequence import fasta_record
 from readspark.operators import discovery, placement
 from readspark.operators.gapped import align_gapped
 from readspark.operators.genome import tile_genome
-from readspark.operators.hits import as_sam
-from readspark.operators.junctions import INTRON, indel_support, known_introns
+from readspark.operators.junctions import INTRON, crossed_indels, known_introns
+from readspark.operators.microexons import find_microexons
 from readspark.operators.placement import PLACE
 from readspark.operators.reads import kept_reads
 from readspark.operators.transcripts import TRANSCRIPT, lift_to_genome, transcript_models
-from readspark.plans import expression, mapping, reports, spliced
+from readspark.plans import color, expression, loading, mapping, reports, spliced
+from readspark.plans.inputs import open_color_reads
 from readspark.plans.preparation import READ_COLUMNS
-from readspark.queries.archive import work_lines
+from readspark.queries.archive import unpack_color_runs, unpack_work_files, work_lines
 from readspark.queries.reads import COLOR_FILES
 from readspark.scratch import Measured, materialize, scratch_path
 from readspark.sources.color import parse_color_reads
 from readspark.sources.tables import load, table_path
 
+_RANKED_READ = ["read_id", "hit_rank", "experiment", "mate"]
+_ALIGNMENT = [*PLACE, "cigar", "mismatches"]
+
 
 def align_reads_to_genome(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Map every read to both strands of the genome with up to two mismatches, and rank its places."""
@@ -114,7 +119,7 @@ def discover_junctions(spark: SparkSession, tables: str) -> DataFrame:
 
 def microexon_search(spark: SparkSession, tables: str) -> DataFrame:
     """Find exons shorter than a segment, with the introns on both sides, without an annotation."""
-    return discovery.find_microexons(*_unplaced_kept_reads(spark, tables, "experiment"))
+    return find_microexons(*_unplaced_kept_reads(spark, tables, "experiment"))
 
 
 def coverage_search_junctions(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,19 +132,81 @@ def coverage_search_junctions(spark: SparkSession, tables: str) -> DataFrame:
 
 def discover_indels(spark: SparkSession, tables: str) -> DataFrame:
     """Find short insertions and deletions by aligning the reads that don't map whole with a gap."""
-    gapped = align_gapped(*_unplaced_kept_reads(spark, tables, *READ_COLUMNS))
-    return indel_support(as_sam(gapped.selectExpr("*", "1 AS hit_rank")))
+    return crossed_indels(align_gapped(*_unplaced_kept_reads(spark, tables, *READ_COLUMNS)))
+
+
+def discover_fusions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Find base-exact fusion breakpoints in the tumour reads, leaving out the mitochondrial contig."""
+    reads, genome = load(spark, tables, "tumor_reads"), load(spark, tables, "genome")
+    rules = FusionRules(ignored_contigs=("chrM",))
+    return mapping.find_fusions(reads, genome, output or scratch_path(spark, "fusions"), rules)
+
+
+def _spliced_job(tables: str, **options) -> spliced.SplicedJob:
+    inputs = [table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites", "experiments")]
+    return spliced.SplicedJob(*inputs, **options)
 
 
-def _spliced_job(tables: str) -> spliced.SplicedJob:
-    inputs = [table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites")]
-    return spliced.SplicedJob(*inputs)
+def _aligned(spark: SparkSession, tables: str, output: str | None, **options) -> spliced.SplicedRun:
+    return spliced.align(spark, _spliced_job(tables, **options), output or scratch_path(spark, "spliced"))
 
 
 def spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Align the reads whole where they fit, and else across known and newly found introns."""
-    run = spliced.align(spark, _spliced_job(tables), output or scratch_path(spark, "spliced"))
-    return run.hits().select("read_id", "hit_rank", "experiment", "mate", *PLACE, "cigar", "mismatches")
+    return _aligned(spark, tables, output).hits().select(*_RANKED_READ, *_ALIGNMENT)
+
+
+def align_across_listed_indels(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run the spliced alignment with the users' insertions and deletions, and give the hits that need them."""
+    hits = _aligned(spark, tables, output, listed_indels=True).hits().where("stage = 'listed_indel'")
+    edits = f"int(mismatches + {cigar.total_length('cigar', 'ID')}) AS edit_dist"
+    return hits.selectExpr(*_RANKED_READ, *_ALIGNMENT, edits)
+
+
+def annotation_guided_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Accept each read's best hits from the first stage that has any: transcriptome, genome or spliced."""
+    output = output or scratch_path(spark, "guided")
+    options = {"transcriptome": f"{output}/transcriptome", "acceptance": Acceptance("best")}
+    run = _aligned(spark, tables, f"{output}/alignment", **options)
+    unmapped = run.unaligned().where(f"length(seq) >= {MIN_MAPPABLE_LENGTH}")
+    unmapped = unmapped.selectExpr("read_id", "0 AS hit_rank", "experiment", "mate", "'unmapped' AS stage")
+    return run.hits().select(*_RANKED_READ, "stage", *_ALIGNMENT).unionByName(unmapped, allowMissingColumns=True)
+
+
+def pair_aware_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Accept each fragment's best joint placements, so that a mate resolves its multi-mapped partner."""
+    fields = [("read", "read_id"), *[("hit", name) for name in (*PLACE, "cigar")]]
+    mates = [f"{part}{mate}.{name} AS {name}{mate}" for mate in (1, 2) for part, name in fields]
+    pairs = _aligned(spark, tables, output, acceptance=Acceptance("pairs")).pairs
+    return pairs.selectExpr("experiment", "qname", "pair_rank", "pair_class", *mates, "inner_dist", "mismatches")
+
+
+def build_sam_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Deliver the accepted pairs as SAM records with pair flags, phred33 qualities, scores and strands."""
+    records = _aligned(spark, tables, output, acceptance=Acceptance("pairs")).sam_records()
+    place = "flag", "rname", "bigint(pos) AS pos", "cigar"
+    return records.selectExpr(
+        "experiment", "qname", "hit_rank AS pair_rank", "mate", *place, "seq", "qual", "score", "n_hits", "tx_strand"
+    )
+
+
+def align_read_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Load the sound read files of all runs, single-end ones too, and align them without an annotation."""
+    output = output or scratch_path(spark, "files")
+    folder = unpack_work_files(work_lines(spark, tables, "reads/%/%.fq"))
+    reads = loading.load_read_files(spark, folder, f"{output}/reads", prefix="reads/")
+    job = spliced.SplicedJob(table_path(tables, "genome"), f"{output}/reads")
+    hits = spliced.align(spark, job, f"{output}/alignment").hits().select("read_id", "hit_rank", *_ALIGNMENT)
+    ranked = reads.join(hits, "read_id", "left").fillna({"hit_rank": 0})
+    return ranked.select("experiment", "mate", "read_no", "hit_rank", "path", "name", *_ALIGNMENT)
+
+
+def color_spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Load the colour-space runs and align them in colour space, across introns where needed."""
+    output = output or scratch_path(spark, "colors")
+    loading.load_color_runs(spark, unpack_color_runs(spark, tables), f"{output}/reads")
+    references = [load(spark, tables, name) for name in ("genome", "annotation", "known_sites")]
+    return color.align_colors(open_color_reads(spark, [f"{output}/reads"]), *references, f"{output}/alignment")
 
 
 def resume_spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

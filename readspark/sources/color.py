@@ -1,16 +1,21 @@
-"""Colour-space read files, whose non-empty lines come in groups of four."""
+"""Colour-space reads: as FASTQ, or as files of reads with separate files of integer qualities."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readspark.functions.text import trim_both
+from readspark.functions.text import integer, trim_both
+from readspark.operators.columns import evaluate_once
 from readspark.operators.numbering import running_totals
+from readspark.operators.skew import join_measured
+from readspark.scratch import materialize, measure
+
+_HIGHEST_QUALITY = 93
 
 
 def parse_color_reads(lines: DataFrame) -> DataFrame:
-    """One row per complete record: `path`, `read_no`, `title`, `colors` and `qual`."""
+    """One row per complete record of four non-empty lines: `path`, `read_no`, `title`, `colors` and `qual`."""
     content = lines.selectExpr("path", "line_no", f"{trim_both('line')} AS line").where("line != ''")
     fields = {"title": 0, "colors": 1, "qual": 3}
     return (
@@ -20,3 +25,50 @@ def parse_color_reads(lines: DataFrame) -> DataFrame:
         .agg(*[F.expr(f"max(if(field = {i}, line, NULL)) AS {name}") for name, i in fields.items()])
         .where("qual IS NOT NULL")
     )
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """Each `>` line's `name`, its `read_no` in the file, and the lines of its `body`. Comments are skipped."""
+    trimmed = lines.selectExpr("path", "line_no", f"{trim_both('line')} AS line")
+    content = trimmed.where("left(line, 1) NOT IN ('', '#')")
+    body = "collect_list(struct(line_no, line)) FILTER (WHERE NOT startswith(line, '>'))"
+    return (
+        running_totals(content, ["path"], "line_no", read_no=("sum", "int(startswith(line, '>'))"))
+        .where("read_no > 0")
+        .groupBy("path", "read_no")
+        .agg(F.expr(r"max(regexp_extract(line, r'^>([^ \t\r]*)')) AS name"), F.expr(f"sort_array({body}).line AS body"))
+    )
+
+
+def parse_color_runs(lines: DataFrame, quality_files: dict[str, str] | None = None) -> DataFrame:
+    """One row per entry of a read file: `path`, `read_no`, `name`, `seq`, phred33 `qual` and `status`.
+
+    `quality_files` gives each read file's quality file. Without it, `STEM.qual` belongs to
+    `STEM.csfasta`. A read takes the first entry of its name there, and a leading value for the primer
+    is dropped. The status is `bad_sequence`, `no_quality`, `bad_quality`, `length_mismatch` or `ok`.
+    """
+    if quality_files:
+        listed = F.create_map(*[F.lit(path) for pair in quality_files.items() for path in pair])
+        partner = F.try_element_at(listed, "path")
+    else:
+        partner = F.expr(r"nullif(regexp_replace(path, r'\.csfasta\z', '.qual'), path)")
+    entries = materialize(_entries(lines).withColumn("quality_path", partner))
+    reads = entries.where("quality_path IS NOT NULL").withColumn("seq", F.array_join("body", "")).drop("body")
+    qualities = (
+        entries.where("quality_path IS NULL")
+        .groupBy(F.col("path").alias("quality_path"), "name")
+        .agg(F.expr("min_by(array_join(body, ' '), read_no) AS written"))
+    )
+    values = rf"transform(regexp_extract_all(written, r'[^ \t\r]+', 0), _value -> {integer('_value', 'int')})"
+    status = r"""CASE WHEN seq NOT RLIKE r'^[ACGTN.][01234.N]{2,}\z' THEN 'bad_sequence'
+        WHEN written IS NULL THEN 'no_quality'
+        WHEN exists(values, _value -> _value IS NULL) THEN 'bad_quality'
+        WHEN length(seq) - size(values) NOT IN (0, 1) THEN 'length_mismatch' ELSE 'ok' END"""
+    signs = f"array_join(transform(values, _value -> char(33 + least(greatest(_value, 0), {_HIGHEST_QUALITY}))), '')"
+    qual = f"if(status = 'ok', right({signs}, length(seq) - 1), NULL) AS qual"
+    return (
+        join_measured(reads, measure(qualities), ["quality_path", "name"], "left")
+        .transform(evaluate_once, values=values)
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr("path", "read_no", "name", "seq", qual, "status")
+    )

@@ -28,11 +28,16 @@ COLUMNS = {
 LINE = tab_joined(f"coalesce(string({name}), '.')" for name in COLUMNS)
 
 
-def read_gtf(spark: SparkSession, path: str) -> DataFrame:
-    """A GTF file as `line_no` and its nine columns. Fails if the file is missing or as good as empty."""
+def require_annotation(spark: SparkSession, path: str) -> None:
+    """Fail if the annotation is missing or as good as empty."""
     files.require_inputs(spark, path)
     if files.size(spark, path) < MIN_FILE_BYTES:
         raise InputError(f"the annotation has under {MIN_FILE_BYTES} bytes: {path}")
+
+
+def read_gtf(spark: SparkSession, path: str) -> DataFrame:
+    """A GTF file as `line_no` and its nine columns. Fails if the file is missing or as good as empty."""
+    require_annotation(spark, path)
     return parse_gtf(read_lines(spark, path))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from readspark.session import batched_listing
 MAX_COMMENT_LINES = 10
 
 _PART_FILE = r"r'/part-([0-9]+)-[^/]*\z'"
-_COMPRESSION_SUFFIX = r"r'\.(gz|bz2|deflate|lz4|snappy|zst)\z'"
+_COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 def scan_text(spark: SparkSession, paths: str | Sequence[str], **options: str) -> DataFrame:
@@ -45,13 +46,18 @@ def read_lines(
         name="line_no",
         derived=[
             f"{_whole_file('_file')} AS _whole",
-            f"substr(regexp_replace(_whole, {_COMPRESSION_SUFFIX}, ''), {skipped + 1}) AS path",
+            f"substr(regexp_replace(_whole, r'{_COMPRESSION_SUFFIX}', ''), {skipped + 1}) AS path",
             f"try_cast(regexp_extract(_file, {_PART_FILE}, 1) AS bigint) AS _part",
         ],
     )
     return numbered.select("path", "line_no", "line")
 
 
+def name_of(spark: SparkSession, path: str) -> str:
+    """The `path` that `read_lines` gives the lines of one file."""
+    return re.sub(_COMPRESSION_SUFFIX, "", files.absolute(spark, path))
+
+
 def _whole_file(uri: str) -> str:
     def unescaped(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"

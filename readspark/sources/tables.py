@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readspark import files
+from readspark.errors import InputError
+
 SCHEMAS = {
     "alignments": """aln_id bigint, experiment bigint, qname string, flag int, rname string,
         pos int, mapq int, cigar string, rnext string, pnext int, tlen int, seq string,
@@ -29,6 +32,18 @@ SCHEMAS = {
     "coverage_matrix": "line_no bigint, line string",
     "fpkm_tracking": "experiment bigint, line_no bigint, line string",
 }
+SCHEMAS |= {"tumor_reads": SCHEMAS["seq_reads"], "color_run_files": SCHEMAS["work_files"]}
+
+# The columns that a user's table must have. Others that it lacks are read as null.
+REQUIRED_COLUMNS = {
+    "alignments": "aln_id experiment qname flag rname pos mapq cigar rnext pnext tlen seq qual",
+    "annotation": "seqname feature start_pos end_pos strand attributes",
+    "experiments": "experiment",
+    "genome": "contig piece_start bases",
+    "known_sites": "kind contig left_pos right_pos",
+    "sam_header": "line_no line",
+    "seq_reads": "read_id experiment mate name seq",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,6 +56,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def require_columns(table: DataFrame, path: str, columns: str) -> None:
+    """Fail unless the table at `path` has all the columns, which are separated by spaces."""
+    if missing := [name for name in columns.split() if name not in table.columns]:
+        raise InputError(f"the table at {path} lacks the columns {', '.join(missing)}")
+
+
+def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like `read_table` for a table that a user names: it must exist and have the required columns."""
+    files.require_inputs(spark, path)
+    require_columns(spark.read.parquet(path), path, REQUIRED_COLUMNS[name])
+    return read_table(spark, path, name)
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of a lab's folder."""
     return read_table(spark, table_path(folder, name), name)
