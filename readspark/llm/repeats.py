@@ -90,9 +90,9 @@ def _without(data: bytes | None, spans: list[dict]) -> bytes | None:
 def _repeated_spans(bench: Workbench, pieces: DataFrame, dealing: _Dealing) -> DataFrame:
     """The `start` and `end` of the runs of repeated windows in each `piece` of weighted `data`."""
     level = dealing.n_grams
-    schema = "piece binary, weight long, offset long, size long, anchor long, digest binary"
+    schema = "piece binary, weight long, offset long, size long, anchor long, digest binary, recurs boolean"
     stretches = bench.store(f"stretches{level}", pieces.mapInArrow(partial(_cut_stretches, dealing), schema))
-    shared = stretches.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1").select("anchor")
+    shared = stretches.groupBy("anchor").agg(F.expr("sum(weight + int(recurs)) AS n")).where("n > 1").select("anchor")
     stretches = bench.store(
         f"stretches{level}", join_measured(stretches, bench.measure("shared", shared), ["anchor"], "left_semi")
     )
@@ -128,19 +128,23 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
     return product
 
 
-def _anchors(data: bytes, dealing: _Dealing) -> np.ndarray:
-    """The anchor of every window. Hashes and minima both cover twice as much in each step."""
+def _anchors(data: bytes, dealing: _Dealing) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every window, and the windows whose last q-gram is their anchor.
+
+    Hashes and minima both cover twice as much in each step.
+    """
     gram_bytes = dealing.length - dealing.n_grams + 1
     covered = min(GRAM_BYTES, gram_bytes)
     values = grams(data, covered)[: len(data) - covered + 1]
     while covered < gram_bytes:
         step = min(covered, gram_bytes - covered)
         values, covered = _scrambled(values[:-step]) + values[step:], covered + step
-    values, covered = _scrambled(values), 1
+    hashes = _scrambled(values)
+    values, covered = hashes, 1
     while covered < dealing.n_grams:
         step = min(covered, dealing.n_grams - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values.view(np.int64)
+    return values.view(np.int64), np.flatnonzero(hashes[dealing.n_grams - 1 :] == values)
 
 
 def _cut_stretches(dealing: _Dealing, batches: Batches) -> Batches:
@@ -150,7 +154,7 @@ def _cut_stretches(dealing: _Dealing, batches: Batches) -> Batches:
         sizes = pc.binary_length(pieces["data"]).to_numpy().astype(np.int64)
         origins = np.cumsum(sizes) - sizes
         limits = origins + sizes - length + 1
-        anchors = _anchors(data, dealing)
+        anchors, arrivals = _anchors(data, dealing)
         cuts = np.unique(np.r_[np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, origins, limits])
 
         # Periodic text keeps one anchor for as long as it lasts, so long runs are cut further.
@@ -160,6 +164,9 @@ def _cut_stretches(dealing: _Dealing, batches: Batches) -> Batches:
         owner = np.searchsorted(origins, start, "right") - 1
         inside = start < limits[owner]
         start, end, owner = start[inside], end[inside], owner[inside]
+
+        # A stretch can repeat itself only if its anchor arrives again after its first window.
+        recurs = np.searchsorted(arrivals, end - length, "right") > np.searchsorted(arrivals, start, "right")
         digests = [xxh3_128_digest(data[first:last]) for first, last in zip(start.tolist(), end.tolist())]
         yield pa.record_batch(
             {
@@ -169,6 +176,7 @@ def _cut_stretches(dealing: _Dealing, batches: Batches) -> Batches:
                 "size": end - start,
                 "anchor": anchors[start],
                 "digest": pa.array(digests, pa.binary()),
+                "recurs": recurs,
             }
         )
 
