@@ -59,8 +59,8 @@ class _Reach:
 def near_links(fingerprints: Measured, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Links (`a`, `b`) that connect the distinct fingerprints just as all pairs within the distance do.
 
-    The search misses no pair. But a task reports only a spanning forest of the pairs that it finds,
-    so a dense group gives links in proportion to its size.
+    The search misses no pair. But a task links each fingerprint only to the lowest one that its
+    pairs lead to, so a dense group gives links in proportion to its size.
     """
     if not 0 <= max_distance < 32 or page_size < 1:
         raise OptionError("the distance must be 0 to 31 bits, and a page must hold a fingerprint")

@@ -27,6 +27,7 @@ _UNCOUNTED_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 # The prior counts for at least two documents, like a uniform one, and stays finite if hosts are alike.
 _PRIOR_DOCUMENTS = (2.0, 10_000.0)
+_HALF_WEIGHT_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -94,20 +95,25 @@ def domain_of(url: Column) -> Column:
 def shrunk_rates(hosts: DataFrame) -> DataFrame:
     """Add `host_rate`, the posterior mean of `n_failed / n_documents` under a prior fitted to all hosts.
 
-    The fit is by moments: what the hosts' rates spread beyond binomial noise is the prior's variance.
+    The fit is by weighted moments (Kleinman, 1973): what the hosts' rates spread beyond binomial
+    noise is the prior's variance. A host's weight levels off with its size, so no large one sets the prior.
     """
-    stored = measure(
-        hosts,
-        total="sum(n_documents)",
-        failed="sum(n_failed)",
-        squared_sizes="sum(pow(n_documents, 2))",
-        squared_rates="sum(pow(n_failed, 2) / n_documents)",
-    )
-    facts, (weakest, strength) = stored.facts, _PRIOR_DOCUMENTS
-    mean = facts["failed"] / facts["total"] if stored.n_rows else 0.0
+    weight, own_rate = f"(n_documents / (n_documents + {_HALF_WEIGHT_DOCUMENTS}))", "(n_failed / n_documents)"
+    terms = {
+        "weights": weight,
+        "squared_weights": f"pow({weight}, 2)",
+        "noise": f"{weight} / n_documents",
+        "squared_noise": f"pow({weight}, 2) / n_documents",
+        "rates": f"{weight} * {own_rate}",
+        "squared_rates": f"{weight} * pow({own_rate}, 2)",
+    }
+    stored = measure(hosts, **{name: f"sum({term})" for name, term in terms.items()})
+    sums, (weakest, strength) = stored.facts, _PRIOR_DOCUMENTS
+    mean = sums["rates"] / sums["weights"] if stored.n_rows else 0.0
     if stored.n_rows > 1 and 0 < mean < 1:
-        spread = (facts["squared_rates"] - mean * facts["failed"]) / (mean * (1 - mean)) - (stored.n_rows - 1)
-        widest = facts["total"] - facts["squared_sizes"] / facts["total"] - (stored.n_rows - 1)
+        noise = sums["noise"] - sums["squared_noise"] / sums["weights"]
+        spread = (sums["squared_rates"] - mean * sums["rates"]) / (mean * (1 - mean)) - noise
+        widest = sums["weights"] - sums["squared_weights"] / sums["weights"] - noise
         if spread > 0 and widest > 0:
             strength = min(max(widest / spread - 1, weakest), strength)
     rate = (F.col("n_failed") + strength * mean) / (F.col("n_documents") + strength)
