@@ -96,6 +96,23 @@ class Genome:
             for i in set_bits(self._scan(read, limit)[-1])
         )
 
+    def mask_before(self, sites: Iterable[tuple[str, int]]) -> int:
+        """The letters that stand just before the positions (contig, position)."""
+        mask = 0
+        for contig, position in sites:
+            if self.fetch(contig, position - 1, 1):
+                i = bisect_right(self.stretches, [contig, position]) - 1
+                mask |= 1 << self.offsets[i] + position - 1 - self.stretches[i][1]
+        return mask
+
+    def starts(self, read: str, last_letters: int) -> set[tuple[str, int]]:
+        """Where seven or more of a read's first letters can start, so that they end on a letter of the mask."""
+        return {
+            self.locate(i)
+            for cut, starts in enumerate(self._scan(read, 2))
+            for i in set_bits(starts & last_letters >> cut - 1 if starts and cut >= 7 else 0)
+        }
+
     def gapped(self, seq: str) -> list[tuple]:
         """Every (penalty, contig, start, strand, cigar) with at most two edits, best first."""
         found = []
@@ -192,11 +209,11 @@ class Introns:
         for contig, start, end in introns:
             if 50 <= end - start <= 500_000:
                 self.ends[contig, start].add(end)
-        self.last_exon_letters = 0
-        for contig, start in self.ends:
-            if genome.fetch(contig, start - 1, 1):
-                i = bisect_right(genome.stretches, [contig, start]) - 1
-                self.last_exon_letters |= 1 << genome.offsets[i] + start - 1 - genome.stretches[i][1]
+        self.last_exon_letters = genome.mask_before(self.ends)
+
+    def gaps(self, contig: str, start: int) -> list[tuple[str, int, str]]:
+        """The operation, the skipped length and the inserted letters of each intron that starts there."""
+        return [("N", end - start, "") for end in self.ends.get((contig, start), ())]
 
 
 def file_format(lines: list[str]) -> tuple[str, int]:

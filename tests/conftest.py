@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -48,7 +49,7 @@ def made_up(spark, tmp_path_factory) -> Lab:
 
 @pytest.fixture(scope="session")
 def shuffled(spark, made_up, tmp_path_factory) -> Lab:
-    """The same tables, treated as too large for any broadcast or single task."""
+    """The same tables, treated as too large for any broadcast."""
     return Lab(spark, made_up.tables, tmp_path_factory.mktemp("outputs"), WITHOUT_SHORTCUTS)
 
 
@@ -58,9 +59,16 @@ def empty(spark, tmp_path_factory) -> Lab:
 
 
 @pytest.fixture(scope="session")
-def sample(spark, tmp_path_factory) -> Lab:
-    """Realistic tables."""
-    return Lab(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("outputs"))
+def sample_tables() -> str:
+    """The folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_tables, tmp_path_factory) -> Lab:
+    return Lab(spark, sample_tables, tmp_path_factory.mktemp("outputs"))
 
 
 @pytest.fixture

@@ -40,6 +40,11 @@ class Expected:
             self.folder, f"WITH {JUDGED_READS} SELECT read_id, experiment, mate, upper(seq), reason IS NULL FROM judged"
         )
 
+    @cached_property
+    def kept_tumor_reads(self) -> list[tuple]:
+        wanted = "experiment, regexp_replace(name, '/[12]$', ''), upper(seq) FROM judged WHERE reason IS NULL"
+        return sql_rows(self.folder, f"WITH {JUDGED_READS.replace('seq_reads', 'tumor_reads')} SELECT {wanted}")
+
     @cached_property
     def mappable(self) -> list[tuple]:
         return [read for read in self.reads if len(read[3]) >= 20]

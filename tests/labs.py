@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from importlib import import_module
 from pathlib import Path
@@ -12,14 +12,13 @@ import pyarrow.dataset as ds
 from pyspark.sql import Row, SparkSession
 
 from readspark.queries.catalog import writes_files
-from readspark.session import BROADCAST_BYTES, TASK_ROWS, overridden
+from readspark.session import BROADCAST_BYTES, overridden
 from readspark.sources.tables import load
 from tests.comparing import rows_of, sql_rows
-from tests.expected import Expected
+from tests.expected_jobs import ExpectedJobs
 
 WITHOUT_SHORTCUTS = {
     BROADCAST_BYTES: "0",
-    TASK_ROWS: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -53,26 +52,24 @@ class Lab:
 
     def __init__(self, spark: SparkSession, tables: str, outputs: Path, overrides: dict[str, str] | None = None):
         self.spark, self.tables, self.outputs, self.overrides = spark, tables, outputs, overrides or {}
-        self.expected = Expected(tables)
-        self._runs: dict[Callable, Run] = {}
-        self._tried: set[Callable] = set()
+        self.expected = ExpectedJobs(tables)
+        self._runs: dict[Callable, Future[Run]] = {}
 
     def run(self, query: Callable) -> Run:
-        if query not in self._runs:
-            output = self.outputs / query.__name__
-            session = self.spark.newSession()
-            with overridden(session, self.overrides):
-                result = query(session, self.tables, *[str(output)] * writes_files(query))
-                self._runs[query] = Run(result.columns, [Row(*result.columns)(*row) for row in rows_of(result)], output)
-        return self._runs[query]
+        self.run_ahead([query])
+        return self._runs[query].result()
 
     def run_ahead(self, queries: Iterable[Callable]) -> None:
-        """Run queries side by side to save time. One that fails will fail again in its own test."""
-        untried = [query for query in queries if query not in self._tried]
-        self._tried.update(untried)
+        """Run queries side by side to save time. One that fails raises its error in its own test."""
         with ThreadPoolExecutor(max_workers=4) as pool:
-            for query in untried:
-                pool.submit(self.run, query)
+            self._runs |= {query: pool.submit(self._run, query) for query in queries if query not in self._runs}
+
+    def _run(self, query: Callable) -> Run:
+        output = self.outputs / query.__name__
+        session = self.spark.newSession()
+        with overridden(session, self.overrides):
+            result = query(session, self.tables, *[str(output)] * writes_files(query))
+            return Run(result.columns, [Row(*result.columns)(*row) for row in rows_of(result)], output)
 
     def sql(self, text: str, columns: list[str] | None = None) -> list[tuple]:
         return sql_rows(self.tables, text, columns)

@@ -48,12 +48,16 @@ class MadeUpLab:
         self.genome = Genome(self.pieces)
 
     def tables(self) -> dict[str, list[tuple]]:
-        tables = {name: getattr(self, f"_{name}")() for name in SCHEMAS}
+        later = ("tumor_reads", "color_run_files")
+        tables = {name: getattr(self, f"_{name}")() for name in SCHEMAS if name not in later}
         for name in ("alignments", "seq_reads", "mapper_hits"):
             tables[name] += self.random.choices(tables[name], k=40)
         for rows in tables.values():
             self.random.shuffle(rows)
-        return tables
+        sites, reads = self._variants()
+        tables["known_sites"] += [(5000 + i, *site) for i, site in enumerate(sites)]
+        tables["seq_reads"] += self._numbered([*reads, *self._read_pairs()], 10**6)
+        return tables | {name: getattr(self, f"_{name}")() for name in later}
 
     def letters(self, n: int, alphabet: str = CALLED) -> str:
         return "".join(self.random.choices(alphabet, k=n))
@@ -187,6 +191,73 @@ class MadeUpLab:
             )
         return [*rows, (-5, 9, 1, "alone", "", "A" * 30, None, _START), (10**15, *rows[0][1:])]
 
+    def _numbered(self, reads: list[tuple], first_id: int) -> list[tuple]:
+        return [
+            (read_id, experiment, mate, name, None, seq, self.letters(len(seq), "@AIh"), _START)
+            for read_id, (experiment, mate, name, seq) in enumerate(reads, first_id)
+        ]
+
+    def _read_pairs(self) -> list[tuple]:
+        reads = []
+        for i in range(60):
+            source, size, experiment = self._source(), self.one_of(80, 130, 182), self.one_of(1, 2, 3)
+            start = self.one_of(self.random.randrange(len(source) + 1), len(source) - 650)
+            fragment = source[max(start, 0) :][:size]
+            for mate, seq in enumerate(self.random.sample([fragment, reverse_complement(fragment)], 2), 1):
+                reads.append((experiment, mate, f"pair{i}/{mate}", self.mutate(seq[:36], self.one_of(0, 1))))
+        return reads
+
+    def _variants(self) -> tuple[list[tuple], list[tuple]]:
+        """Listed indels in transcripts, often next to introns and to each other, and reads that have them."""
+        sites, reads = [], []
+        for contig, _, exons in self.genes * 2:
+            positions = [position for exon in exons for position in range(*exon)]
+            letters = [self.genome.fetch(contig, position, 1) or "N" for position in positions]
+            at = self.one_of(30, 55, 58, 61, 66)
+            for place, size in self.one_of([(at, 1)], [(at, 2)], [(at, 1), (at + 4, 1)], [(at, 3)]):
+                if self.one_of(True, False):
+                    sites.append(("deletion", contig, positions[place] - 1, positions[place] + size, None))
+                    letters[place : place + size] = [""] * size
+                else:
+                    inserted = self.letters(size)
+                    sites.append(("insertion", contig, positions[place] - 1, positions[place], inserted.lower()))
+                    letters[place] = inserted + letters[place]
+            for before in (7, 8, 25):
+                seq = self.mutate("".join(letters[at - before : at + 35]), self.one_of(0, 0, 1))
+                reads.append((self.one_of(1, 2), 1, f"variant{len(reads)}", self.one_of(seq, reverse_complement(seq))))
+        return [*sites, sites[0]], reads
+
+    def _tumor_reads(self) -> list[tuple]:
+        def side() -> str:
+            bases = self.random.choice([bases for _, _, bases in self.genome.stretches if len(bases) > 200])
+            part = bases[self.random.randrange(len(bases) - 45) :][:45]
+            return self.one_of(part, reverse_complement(part))
+
+        reads = [(1, 1, f"ordinary{i}", self._read()) for i in range(30)]
+        for joined in [side() + self.mostly("", "A") + side() for _ in range(40)]:
+            for _ in range(self.one_of(1, 3, 6)):
+                seq = self.mutate(joined[self.random.randrange(30) :][:60], self.one_of(0, 0, 1, 3))
+                name = f"t{len(reads) // 2}" + self.one_of("", "/1", "/2")
+                reads.append((self.mostly(1, 2), len(reads) % 2 + 1, name, self.one_of(seq, reverse_complement(seq))))
+        rows = self._numbered(reads, 1)
+        return rows + rows[::7]
+
+    def _color_run_files(self) -> list[tuple]:
+        files = {"runs/notes.txt": [">n", "T01"], "runs/lone.csfasta": [">n", "T01"], "runs/x.CSFASTA": [">n", "T01"]}
+        for stem in ("runs/a b", "runs/é"):
+            reads, qualities = ["stray", "# made up", ">"], [">surplus", "1 2"]
+            for i in range(130):
+                bases = "T" + re.sub("[^ACGT]", "A", self._read())
+                text = "T" + "".join(str(CALLED.index(a) ^ CALLED.index(b)) for a, b in pairwise(bases))
+                text = self.mostly(text, text[:26] + "." + text[27:], text[:9] + "3" + text[10:], text + "x", "T0")
+                values = [str(self.one_of(-1, 0, 30, 200)) for _ in text[self.mostly(1, 0, 2) :]]
+                values = self.mostly(values, values, ["1.5", *values[1:]], [str(2**31), *values[1:]])
+                title = f" >c{self.mostly(i, i, 0)}" + self.mostly("", "\tnote")
+                reads += [title, text[:30] + self.mostly("", "\r"), *self.mostly([], ["", "#"]), text[30:]]
+                qualities += self.mostly([title, "  ".join(values[:9]), "\t".join(values[9:])], [], [title])
+            files |= {f"{stem}.csfasta": reads, f"{stem}.qual": qualities}
+        return [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]
+
     def _cigar(self) -> tuple[str, int, str]:
         contig, start, end, _ = self.random.choice(self._introns())
         before, after = self.one_of(7, 8, 30), self.one_of("8M", "30M", "2I20M")

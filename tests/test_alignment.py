@@ -1,17 +1,19 @@
 """The aligners' options, their exhaustiveness on every path, and the searches without a fixed result."""
 
 import random
-from itertools import combinations, pairwise
+import re
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
 from readspark.config import Splicing
 from readspark.operators.assembly import assemble_transcripts
-from readspark.operators.discovery import find_microexons
 from readspark.operators.genome import tile_genome
-from readspark.operators.placement import mappable, place
+from readspark.operators.microexons import find_microexons
+from readspark.operators.placement import best_places, mappable, place
 from readspark.operators.seed_design import cheapest_families, lossless_families, seed_windows
-from readspark.operators.seeds import candidate_places
+from readspark.operators.seeds import candidate_places, candidate_windows
+from readspark.operators.segments import chain_segments
 from readspark.operators.spliced import align_spliced
 from readspark.queries import coverage, mapping
 from readspark.queries.common_sql import EXONS
@@ -49,7 +51,7 @@ def test_placement_is_exhaustive_on_every_join_path(spark, made_up, mismatches,
     ]
     with overridden(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
         sequences = mappable(spark.createDataFrame([(seq,) for seq in reads], "seq string"))
-        assert_same_rows(place(sequences, tile_genome(made_up.table("genome")), mismatches), wanted)
+        assert_same_rows(place(sequences, tile_genome(made_up.table("genome")), mismatches).drop("score"), wanted)
 
 
 def test_a_shared_poly_a_tail_gives_no_candidates(spark):
@@ -60,6 +62,35 @@ def test_a_shared_poly_a_tail_gives_no_candidates(spark):
     assert candidate_places(reads, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"])), 2, 20).isEmpty()
 
 
+def test_reads_in_a_repeat_do_not_multiply_with_its_copies(spark):
+    lab = MadeUpLab(seed=6)
+    repeat = lab.letters(100)
+
+    def inputs(n: int):
+        pieces = [("c", 200 * copy, repeat + lab.letters(100)) for copy in range(n)] + [("a", 0, "A" * 40 * n)]
+        seqs = [(lab.mutate(source[lab.random.randrange(40) :][:60], 1),) for source in [repeat] * n + ["A" * 100] * 9]
+        reads = mappable(spark.createDataFrame(seqs, "seq string")).select("letters").distinct()
+        return reads, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"]))
+
+    few, many = inputs(100), inputs(400)
+    listed = [candidate_windows(*given, 2, 20, 21).selectExpr("sum(size(places))").first()[0] for given in (few, many)]
+    assert listed[1] < 4.5 * listed[0] and listed[1] == 21 * many[0].count()
+    best = best_places(*many, 2, 20).rows.where("contig = 'c'").selectExpr("hit_rank", "hit_start div 200", "crowded")
+    assert_same_rows(best.distinct(), [(copy + 1, copy, True) for copy in range(20)])
+
+
+def test_crowded_segments_chain_in_time_with_their_result(spark):
+    def hits(read_no: int, n_present: int, n_segs: int) -> list[tuple]:
+        places = [(seg, 10_000 * seg + copy) for seg in range(n_present) for copy in range(40)]
+        return [(1, "segment", read_no, 1, 0, seg, n_segs, "c", start, 25, "+", 0) for seg, start in places]
+
+    rows = [(hit_id, *hit) for hit_id, hit in enumerate(hits(1, 5, 6) + hits(2, 19, 20) + hits(3, 3, 3))]
+    chains = chain_segments(spark.createDataFrame(rows, SCHEMAS["mapper_hits"]))
+    spread = chains.selectExpr("*", "spark_partition_id() AS task")
+    totals = spread.selectExpr("min(read_no)", "count(*)", "count(DISTINCT hit_ids)", "count(DISTINCT task) > 3")
+    assert tuple(totals.first()) == (3, 40**3, 40**3, True)
+
+
 def test_spliced_alignment_with_short_inexact_anchors(spark, made_up):
     expected = made_up.expected
     reads = [(read_id, experiment, seq) for read_id, experiment, _, seq, _ in expected.unplaced]
@@ -94,11 +125,42 @@ def test_planted_microexons_are_found_on_both_strands(spark):
     assert_same_rows(find_microexons(sequences, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"]))), wanted)
 
 
+def test_a_microexon_is_found_with_an_error_or_a_short_flank(spark):
+    lab = MadeUpLab(seed=8)
+    first, micro, last = lab.letters(59) + "C", lab.letters(10) + "A" + lab.letters(9), "C" + lab.letters(59)
+    gene = f"{first}GT{lab.letters(296)}AG{micro}GT{lab.letters(296)}AG{last}"
+    seqs = [
+        first[-25:] + micro[:10] + "C" + micro[11:] + last[:25],
+        first[-15:] + micro + last[:30],
+        reverse_complement(first[-30:] + micro + last[:8]),
+        "NN" + first[-23:] + micro + last[:12],
+    ]
+    reads = mappable(spark.createDataFrame(list(enumerate(seqs)), "experiment bigint, seq string"))
+    found = find_microexons(reads, tile_genome(spark.createDataFrame([("c", 0, gene)], SCHEMAS["genome"])))
+    assert_same_rows(found, [(experiment, "c", 360, 380, "+", 60, 680, micro, 1, 1) for experiment in range(4)])
+
+
+def test_the_coverage_search_finds_a_skipped_exon(spark, tmp_path):
+    lab = MadeUpLab(seed=12)
+    exons = ["C" + lab.letters(98) + "C" for _ in range(3)]
+    genome = f"{exons[0]}GT{lab.letters(196)}AG{exons[1]}GT{lab.letters(196)}AG{exons[2]}"
+    seqs = [exon[5:95] for exon in exons] + [exons[a][-18:] + exons[b][:18] for a, b in combinations(range(3), 2)]
+    reads = [(i, 1, 1, f"r{i}", None, seq, None, None) for i, seq in enumerate(seqs)]
+    found = mapping.coverage_search_junctions(
+        spark, write_tables(tmp_path, {"genome": [("c", 0, genome)], "seq_reads": reads})
+    )
+    assert_same_rows(found.select("intron_start", "intron_end"), [(100, 300), (100, 600), (400, 600)])
+
+
 def test_planted_isoforms_are_assembled_and_quantified(spark):
     isoforms = {
         ((100, 300), (500, 600), (900, 1000), (1400, 1500), (1800, 2000)): 900,
         ((100, 300), (500, 600), (1400, 1500), (1800, 2000)): 300,
         ((5000, 5400),): 200,
+        ((10_100, 10_400), (10_700, 11_000)): 500,
+        ((10_100, 11_000),): 750,
+        ((20_100, 20_300), (20_600, 20_800), (21_200, 21_500)): 500,
+        ((20_100, 20_300), (20_600, 21_000)): 500,
     }
     draw, rows = random.Random(1), []
     for exons, n_reads in isoforms.items():
@@ -109,6 +171,7 @@ def test_planted_isoforms_are_assembled_and_quantified(spark):
     found = assemble_transcripts(spark.createDataFrame(rows, SCHEMAS["alignments"])).collect()
     estimates = {tuple(zip(row.exon_starts, row.exon_ends)): row.est_fragments for row in found}
     assert estimates == pytest.approx(isoforms, rel=0.2)
+    assert {row.unexplained_fragments for row in found} == {0}
 
 
 def test_assembled_intron_chains_agree_with_the_unseen_annotation(sample):
@@ -154,6 +217,14 @@ def test_planted_indels_are_found_from_both_strands(spark, tmp_path):
 
 
 def test_microexons_agree_with_the_unseen_annotation(sample):
-    annotated = set(sample.sql(f"WITH {EXONS} SELECT contig, s, e, strand FROM exons WHERE e - s < 25"))
-    found = {row[1:5] for row in sample.run(mapping.microexon_search).rows}
-    assert found & annotated
+    """Recall is judged on the short exons that some read spans, and precision within the listed genes."""
+    genes = sample.sql(f"WITH {EXONS} SELECT contig, min(s), max(e) FROM exons GROUP BY contig, gene_id")
+    annotated = set(sample.sql(f"WITH {EXONS} SELECT contig, s, e FROM exons WHERE e - s < 25"))
+    spanned = set()
+    for row in sample.run(mapping.spliced_alignment).rows:
+        borders = list(accumulate(map(int, re.findall("[0-9]+", row.cigar)), initial=row.hit_start))
+        spanned |= annotated & {(row.contig, *block) for block in zip(borders[2:-2:2], borders[3::2])}
+    found = {row[1:4] for row in sample.run(mapping.microexon_search).rows if row.n_unique_reads}
+    judged = {exon for exon in found if any(c == exon[0] and s <= exon[1] < e for c, s, e in genes)}
+    assert len(found & spanned) >= 0.8 * len(spanned) > 0
+    assert len(judged & annotated) >= 0.8 * len(judged)

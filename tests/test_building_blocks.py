@@ -7,11 +7,12 @@ from itertools import accumulate, combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from readspark import files
 from readspark.operators import intervals, numbering, skew
 from readspark.operators.ambiguity import gene_links, share_by_evidence
 from readspark.operators.components import components
-from readspark.scratch import measure
-from readspark.session import BROADCAST_BYTES, TASK_ROWS, overridden
+from readspark.scratch import materialize, measure, workbench
+from readspark.session import BROADCAST_BYTES, overridden
 from tests.comparing import assert_same_rows, rows_of
 
 BIN = 1 << intervals.BIN_BITS
@@ -150,12 +151,10 @@ def test_prefilter_keeps_every_match_and_little_else(spark):
     assert n_matches == 500 and n_kept < 5000
 
 
-@pytest.mark.parametrize("task_rows", [1000, 10])
-def test_components_in_one_task_and_by_joins(spark, task_rows):
+def test_components_of_a_long_path_and_a_star(at_scale):
     path = random.Random(1).sample(range(100, 140), 40)
     edges = [(1, *edge) for edge in pairwise(path)] + [(1, 9, leaf) for leaf in range(3, 30)] + [(2, 5, 4), (2, 8, 8)]
-    with overridden(spark, {TASK_ROWS: str(task_rows)}):
-        found = components(frame(spark, edges, "scope int, a int, b int"), ["scope"])
+    found = components(frame(at_scale, edges, "scope int, a int, b int").repartition(8), ["scope"])
     wanted = [(1, node, 100) for node in range(101, 140)] + [(1, node, 3) for node in range(4, 30)] + [(2, 5, 4)]
     assert_same_rows(found, wanted)
 
@@ -165,7 +164,7 @@ def test_components_of_one_large_graph(at_scale):
     assert_same_rows(found, [("b", "a"), ("c", "a"), ("é", "z")])
 
 
-def test_sharing_by_joins_equals_sharing_in_one_task(spark):
+def test_sharing_equals_the_plain_iteration(spark):
     draw = random.Random(3)
     rows = [
         (experiment, f"{experiment}-{i}", i % 3 + 1, i + 1, target, 1 / (target + 1))
@@ -176,9 +175,16 @@ def test_sharing_by_joins_equals_sharing_in_one_task(spark):
     choices = frame(
         spark, rows, "experiment bigint, set_id string, set_size int, n_owners bigint, target int, affinity double"
     )
-    in_one_task = rows_of(share_by_evidence(choices, ["target"], 3))
-    with overridden(spark, {TASK_ROWS: "10"}):
-        assert_same_rows(share_by_evidence(choices, ["target"], 3), in_one_task)
+    masses = defaultdict(lambda: 1.0)
+    for _ in range(3):
+        totals, received = Counter(), Counter()
+        for experiment, name, _, _, target, affinity in rows:
+            totals[name] += masses[experiment, target] * affinity
+        for experiment, name, _, n_owners, target, affinity in rows:
+            received[experiment, target] += n_owners * masses[experiment, target] * affinity / totals[name]
+        masses = received
+    shared = share_by_evidence(choices, ["target"], 3).drop("n_fitting")
+    assert_same_rows(shared, [(*key, mass) for key, mass in masses.items()])
 
 
 def test_links_through_wide_sets_are_counted_not_listed(spark):
@@ -196,3 +202,12 @@ def test_links_through_wide_sets_are_counted_not_listed(spark):
     assert {gene: n for gene, n in degrees.items() if n} == wanted
     assert all(a == b or shared[min(a, b), max(a, b)] >= 2 for a, b, _ in links)
     assert len(links) < wanted.total() / 10
+
+
+def test_a_workbench_gives_back_only_its_own_tables(spark):
+    kept = materialize(spark.range(3))
+    with workbench(spark) as bench:
+        first = bench.store("numbers", spark.range(5))
+        second = bench.store("numbers", first.where("id > 1"))
+        assert second.count() == 3 and not files.exists(spark, first.inputFiles()[0])
+    assert not files.exists(spark, second.inputFiles()[0]) and kept.count() == 3

@@ -2,13 +2,22 @@
 
 import gzip
 import json
+import shutil
+from collections import Counter
 
 import pytest
 
 from readspark.cli import main
+from readspark.config import ScoreRule
 from readspark.errors import InputError
+from readspark.operators.assembly import assemble_transcripts
+from readspark.operators.hits import filter_by_score, hits_of
+from readspark.operators.junctions import junction_support
 from readspark.plans import spliced
+from readspark.plans.inputs import open_alignments, open_annotation, open_genome, open_reads
+from readspark.plans.mapping import build_transcriptome
 from tests.brute_force import reverse_complement
+from tests.comparing import assert_same_rows
 from tests.labs import table_rows, text_lines
 from tests.made_up_lab import MadeUpLab, write_tables
 
@@ -70,8 +79,8 @@ def test_analysis_completes_what_it_can_and_fails_for_the_rest(study, analysed):
 def test_mates_point_to_each_other(study, analysed):
     pair = sorted(line.split("\t")[1:9] for line in accepted(study / "aligned") if line.startswith("f3\t"))
     assert pair == [
-        ["145", "c", "1221", "255", "60M", "=", "1101", "-180"],
-        ["97", "c", "1101", "255", "60M", "=", "1221", "180"],
+        ["147", "c", "1221", "255", "60M", "=", "1101", "-180"],
+        ["99", "c", "1101", "255", "60M", "=", "1221", "180"],
     ]
 
 
@@ -110,6 +119,44 @@ def test_the_steps_run_on_their_own(study, tmp_path):
     assert table_rows(tmp_path / "routed" / "hits", "stage") == [("transcriptome",)] * 8
 
 
+def test_loaded_reads_single_ends_and_lists_of_files_are_inputs(spark, study, tmp_path):
+    def opened(*paths) -> dict:
+        reads = open_reads(spark, *paths).collect()
+        assert len({read.read_id for read in reads}) == len(reads)
+        return Counter((read.experiment, read.mate) for read in reads)
+
+    first, second = (str(study / "reads" / name) for name in ("1.1.fq", "t1.2.fq.gz"))
+    assert run("load-fastq", study / "reads", tmp_path / "files") == 0
+    assert run("load-experiments", study / "reads", tmp_path / "paired") == 0
+    assert opened(str(tmp_path / "files")) == {(1, 1): 4, (1, 2): 4, (2, 1): 4}
+    assert opened([first, first], [second, second]) == {(1, 1): 8, (1, 2): 8}
+    (tmp_path / "single").mkdir()
+    shutil.copy(first, tmp_path / "single")
+    assert opened(str(tmp_path / "single")) == {(1, 1): 4}
+    assert run("map", study / "genome.fa", tmp_path / "paired", tmp_path / "mapped") == 0
+    assert len(table_rows(tmp_path / "mapped" / "hits", "read_id")) == 6
+    with pytest.raises(InputError, match="lacks the columns name, seq"):
+        opened(str(tmp_path / "mapped" / "hits"))
+
+
+def test_the_aligners_sam_has_what_the_reports_need(spark, study, analysed):
+    alignments = open_alignments(spark, str(study / "aligned" / "accepted_hits"))
+    assert_same_rows(junction_support(hits_of(alignments)), [(1, "c", 300, 500, "+", 2, 30, 30)])
+    assert_same_rows(filter_by_score(alignments, [ScoreRule("C,0,0")]).select("score"), [(0,)] * 8)
+    assert "+" in {row.strand for row in assemble_transcripts(alignments).collect()}
+
+
+def test_listed_files_align_to_a_stored_transcriptome_without_an_annotation(spark, study, tmp_path):
+    genome, store = study / "genome.fa", tmp_path / "store"
+    build_transcriptome(open_annotation(spark, str(study / "genes.gtf")), open_genome(spark, str(genome)), str(store))
+    files = f"{study / 'reads' / '1.1.fq'},{study / 'genes.gtf'}"
+    options = "--transcriptome-only", "--library-type", "fr-firststrand", "--quality-scale", "phred64"
+    assert run("align-files", genome, files, tmp_path / "out", "--transcriptome", store, *options) == 0
+    assert table_rows(tmp_path / "out" / "reads" / "_left_out", "reason") == [("not_fastq",)]
+    records = [line.split("\t") for line in accepted(tmp_path / "out" / "alignment") if line[0] != "@"]
+    assert [(fields[1], fields[10], fields[-1]) for fields in records] == [("0", "*" * 60, "XS:A:-")] * 4
+
+
 def test_a_run_that_breaks_off_is_resumed_to_the_same_end(study, analysed, tmp_path, monkeypatch):
     output, finish = tmp_path / "aligned", spliced.RunLog.finish
 

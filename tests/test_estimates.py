@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from readspark.operators.profiles import cluster_profiles, gene_profiles
 from readspark.queries import comparison, expression, hits, junctions, reads, sorting
 from readspark.queries.common_sql import EXONS, HITS, LETTERS
 from readspark.queries.expression_sql import QUANTIFY_GENE_FPKM
@@ -169,3 +170,11 @@ def test_error_model_beats_the_overall_rate_on_held_out_calls(sample):
         return -(errors * np.log(chance) + (calls - errors) * np.log1p(-chance)).sum()
 
     assert log_loss(predicted) <= 0.9 * log_loss(n_errors / n_calls)
+
+
+def test_rare_groups_of_genes_get_their_own_clusters(spark):
+    coverage = "if(id < 20 AND id div 4 = _i, 1000000000, 980 + pmod(xxhash64(id, _i), 40))"
+    coverages = f"transform(sequence(0, 11), _i -> {coverage}) AS coverages"
+    matrix = spark.range(20_000).selectExpr("id AS gene_no", coverages)
+    sizes = cluster_profiles(gene_profiles(matrix)).groupBy("cluster_id").count()
+    assert_same_rows(sizes, [(0, 4), (4, 4), (8, 4), (12, 4), (16, 4), (20, 19_980)])

@@ -6,10 +6,10 @@ import pytest
 
 from readspark import config, files
 from readspark.errors import InputError, OptionError, OutputExistsError
-from readspark.operators import headers, hits, junctions
+from readspark.operators import headers, hits, junctions, records
 from readspark.operators.segments import segment_gaps
 from readspark.operators.transcripts import transcript_models
-from readspark.plans import mapping, reports, sorting
+from readspark.plans import inputs, loading, mapping, reports, sorting
 from readspark.queries import hits as hit_queries
 from readspark.queries.hits_sql import BEST_HITS_PER_READ, COMPILE_ACCEPTED_HITS, PAIR_MATES
 from readspark.queries.junctions_sql import JUNCTION_DATABASE
@@ -31,6 +31,9 @@ from tests.labs import table_rows, text_lines
         (config.HitLimits, {"gap_length": 3}),
         (config.GapRules, {"max_deletion": 50}),
         (config.ReadFilter, {"poly_tail_percent": 101}),
+        (config.Library, {"quality_scale": "phred42"}),
+        (config.Acceptance, {"mixed": False}),
+        (config.FusionRules, {"anchor": 5}),
         (config.Scoring, {"gap_open": 1}),
         (config.ScoreRule, {"text": "X,1,2"}),
         (config.ScoreRule, {"text": "L,1"}),
@@ -103,6 +106,44 @@ def test_mapping_again_replaces_only_that_experiment(spark, made_up, tmp_path):
     run((5, 1, mapped))
     assert table_rows(tmp_path / "hits", "experiment", "read_id") == [(1, 5), (2, 3)]
     assert table_rows(tmp_path / "unmapped", "experiment", "read_id") == [(2, 4)]
+    run((6, 1, "ACGT"))
+    assert table_rows(tmp_path / "hits", "experiment", "read_id") == [(2, 3)]
+
+
+def test_colour_reads_load_from_listed_files_and_are_refused_a_fusion_search(spark, tmp_path):
+    (tmp_path / "reads.txt").write_text(">r\nT012\n")
+    (tmp_path / "values.txt").write_text(">r\n-1 30 99\n")
+    reads, values, table = (str(tmp_path / name) for name in ("reads.txt", "values.txt", "table"))
+    assert_same_rows(loading.load_color_runs(spark, [reads], table, [values]), [(reads, 1, "r", "T012", "!?~", "ok")])
+    with pytest.raises(OptionError, match="colour"):
+        mapping.find_fusions(inputs.open_reads(spark, table), empty_table(spark, "genome"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("switches", "wanted"),
+    [
+        ({}, [("far", 1, 100), ("lone", 1, 100), ("near", 1, 9000)]),
+        ({"discordant": False, "mixed": False}, [("near", 1, 9000)]),
+        ({"mixed": False, "secondary": True}, [("far", 1, 100), ("near", 1, 9000), ("near", 2, 100)]),
+    ],
+)
+def test_a_mate_resolves_its_multi_mapped_partner(spark, switches, wanted):
+    places = [
+        ("near", 1, 1, 100, "+", 0),
+        ("near", 1, 2, 9000, "+", 1),
+        ("near", 2, 1, 9160, "-", 0),
+        ("far", 1, 1, 100, "+", 0),
+        ("far", 2, 1, 261, "-", 0),
+        ("lone", 1, 1, 100, "+", 0),
+    ]
+    columns = "name string, mate int, hit_rank int, hit_start long, strand string, mismatches int"
+    given = spark.createDataFrame(places, columns)
+    blank = [f"'' AS {name}" for name in ("contig", "seq", "qual", "gene_strand", "stage", "score")]
+    ranked = given.selectExpr("*", "1L experiment", "hash(name, mate) read_id", "name qname", "'50M' cigar", *blank)
+    defaults = empty_table(spark, "experiments"), config.Library(), config.MateRules()
+    described = records.with_library(records.with_fragments(ranked, ranked), *defaults)
+    pairs = records.accepted_pairs(described, config.Acceptance("pairs", **switches), 20)
+    assert_same_rows(pairs.select("qname", "pair_rank", "hit1.hit_start"), wanted)
 
 
 def test_a_transcriptome_is_reused_until_the_annotation_changes(made_up, tmp_path):

@@ -6,11 +6,11 @@ from readspark.errors import InputError
 from readspark.queries import loading, mapping
 from readspark.queries.catalog import all_queries
 from tests.comparing import assert_same_rows
-from tests.expected import Expected
+from tests.expected_jobs import ExpectedJobs
 from tests.labs import sql_of
 
 WITH_SQL = [query for query in all_queries().values() if sql_of(query)]
-WITH_BRUTE_FORCE = [query for name, query in all_queries().items() if hasattr(Expected, name)]
+WITH_BRUTE_FORCE = [query for name, query in all_queries().items() if hasattr(ExpectedJobs, name)]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
@@ -36,3 +36,10 @@ def test_gapped_alignment_is_the_best_of_all(any_lab):
     for read_id, score, *alignment in rows:
         assert (-score, *alignment) in possible[read_id]
         assert (-score, *alignment[:3]) == possible[read_id][0][:4]
+
+
+@pytest.mark.parametrize("name", ["load_fastq_reads", "spliced_alignment", "transcribed_loci", "stream_gene_counts"])
+def test_results_are_the_same_without_broadcasts(shuffled, name):
+    query = all_queries()[name]
+    wanted = shuffled.sql(sql_of(query)) if sql_of(query) else getattr(shuffled.expected, name)()
+    assert_same_rows(shuffled.run(query).rows, wanted)

@@ -10,7 +10,7 @@ from readspark.plans import inputs, loading
 from readspark.session import overridden
 from readspark.sources.expression import FPKM_FILE
 from readspark.sources.fasta import fasta_chunks, fasta_records, locate_lines
-from readspark.sources.fastq import parse_fastq
+from readspark.sources.fastq import _describe_blocks, parse_fastq
 from readspark.sources.gtf import read_gtf
 from readspark.sources.lines import read_lines
 from readspark.sources.tables import SCHEMAS
@@ -46,6 +46,26 @@ def test_fastq_chunks_give_what_reading_from_the_top_gives(spark):
     assert_same_rows(parse_fastq(spark.createDataFrame(rows, SCHEMAS["work_files"]), block_bits=4), wanted)
 
 
+def test_a_plain_fastq_file_needs_no_python(spark):
+    lines = [line for i in range(40) for line in (f"@r{i} x", "ACGU"[: i % 5], "+", "@+II"[: i % 5] + "\r")] + [""]
+    rows = [("f", *line) for line in enumerate(lines, 1)]
+    parsed = parse_fastq(spark.createDataFrame(rows, SCHEMAS["work_files"]), block_bits=4)
+    assert_same_rows(parsed, [("f", n, *record) for n, record in enumerate(fastq_records(lines), 1)])
+    assert not parsed.inputFiles() and "Pandas" not in parsed._jdf.queryExecution().toString()
+
+
+def test_fastq_of_any_letters_and_lengths_is_cut_in_every_block(spark):
+    records = {
+        "rna": ["@r", "ACGU", "RYKM", "+", "@III", "IIII"],
+        "protein": ["@r", "PEQF", "+", "IIII", ""],
+        "long": ["@r", *["ACGT"] * 750, "+", *["IIII"] * 750],
+    }
+    rows = [(path, at + 1, lines[at % len(lines)]) for path, lines in records.items() for at in range(8191)]
+    lines = spark.createDataFrame(rows, SCHEMAS["work_files"]).selectExpr("*", "line_no div 2048 AS block")
+    cuts = _describe_blocks(lines, 11).collect()
+    assert len(cuts) == 12 and all(row.cut % len(records[row.path]) == 1 for row in cuts)
+
+
 def test_a_fasta_record_may_span_many_blocks_of_lines(spark):
     seq = MadeUpLab(seed=1).letters(2500)
     lines = [">long", *(seq[at : at + 70] for at in range(0, len(seq), 70)), ">next", "ACGT"]
