@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from readspark.llm.batches import Batches, map_groups, members_by_key, regrouped
 from readspark.llm.words import split_words
@@ -26,6 +26,9 @@ from readspark.llm.words import split_words
 # The token that ends every text. As a context it stands for the start of one.
 END = b"\n"
 
+# What a row holds for its shard.
+CELLS, SEATING, CONTEXTS, WORDS = range(4)
+
 TEXT_BYTES_AT_ONCE = 1 << 22
 BLOCK_BYTES_AT_ONCE = 1 << 21
 
@@ -54,19 +57,23 @@ def unpack_numbers(values: Iterable[bytes]) -> np.ndarray:
     return np.concatenate(arrays, axis=-1, dtype=np.float32 if arrays[0].dtype.kind == "f" else np.int64)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 @dataclass(frozen=True)
 class Grid:
     """A square of shards, with as many buckets in which words are totalled."""
 
     side: int
 
-    def bucket_of(self, words: pa.Array) -> np.ndarray:
-        """The bucket of each word. Its remainder by `side` is the word's row or column."""
-        return np.fromiter(map(xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64) % self.side**2
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket of each word, which rises with its hash. Its remainder by `side` is the row or column."""
+        return (hashes >> np.uint64(33)).astype(np.int64) * self.side**2 >> 31
 
     def deal(self, vocabulary: pa.Array, contexts: np.ndarray, words: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
         """For each shard, a block with its pairs of codes written out, and their indices."""
-        line = self.bucket_of(vocabulary) % self.side
+        line = self.bucket_of(_hashes(vocabulary)) % self.side
         for shard, members in members_by_key(line[contexts] * self.side + line[words]):
             packed = [pack_words(vocabulary.take(codes[members])) for codes in (contexts, words)]
             yield {"shard": shard, "contexts": packed[0], "words": packed[1]}, members
@@ -81,28 +88,30 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndar
 
 
 @dataclass(frozen=True)
-class Shard:
-    """The distinct cells of a shard in a fixed order. Both vocabularies are sorted by bucket."""
+class Cells:
+    """The distinct cells of a shard in a fixed order, as places in its two vocabularies."""
 
-    contexts: pa.Array
-    words: pa.Array
     context_of: np.ndarray
     word_of: np.ndarray
     customers: np.ndarray
 
     @staticmethod
-    def unpack(row: dict) -> Shard:
-        """The shard in a row of `count_cells`."""
-        vocabularies = [unpack_words([row[name]]) for name in ("contexts", "words")]
-        sizes, word_of, customers = (unpack_numbers([row[name]]) for name in ("sizes", "word_of", "customers"))
-        return Shard(*vocabularies, np.repeat(np.arange(len(sizes)), sizes), word_of, customers)
+    def unpack(packed: list[bytes]) -> Cells:
+        """The `cells` in a row of `count_cells`."""
+        sizes, word_of, customers = (unpack_numbers([value]) for value in packed)
+        return Cells(np.repeat(np.arange(len(sizes)), sizes), word_of, customers)
 
 
 def count_cells(texts: DataFrame, grid: Grid) -> DataFrame:
-    """One row per shard, with the cells of all texts. Only texts that `train` bring customers."""
-    shared = "shard long, contexts binary, words binary, customers binary, n_tokens long"
-    blocks = texts.select("data", "train").mapInArrow(partial(_count_blocks, grid), shared)
-    return map_groups(blocks, ["shard"], [], partial(_merge_blocks, grid), f"{shared}, sizes binary, word_of binary")
+    """The shards of all texts. Only texts that `train` bring customers.
+
+    One `part` of a shard has its `cells`, whose tokens are its `size`. The two others are its
+    vocabularies, with one row of `size` `words` for each `bucket`.
+    """
+    schema = "shard long, contexts binary, words binary, customers binary, n_tokens long"
+    blocks = texts.select("data", "train").mapInArrow(partial(_count_blocks, grid), schema)
+    schema = "shard long, part long, bucket long, words binary, cells array<binary>, size long"
+    return map_groups(blocks, ["shard"], [], partial(_merge_blocks, grid), schema)
 
 
 def _add_up(contexts: np.ndarray, words: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -113,12 +122,13 @@ def _add_up(contexts: np.ndarray, words: np.ndarray, customers: np.ndarray) -> t
 def _count_blocks(grid: Grid, batches: Batches) -> Batches:
     for texts in regrouped(batches, "data", TEXT_BYTES_AT_ONCE):
         vocabulary, contexts, words, owners = tokenize(texts["data"])
-        cells, numbers, times = np.unique(contexts << 32 | words, return_inverse=True, return_counts=True)
-        customers = np.bincount(numbers, texts["train"].to_numpy(zero_copy_only=False)[owners]).astype(np.int64)
+        tokens = np.sort(contexts << 32 | words << 1 | texts["train"].to_numpy(zero_copy_only=False)[owners])
+        firsts = np.flatnonzero(np.diff(tokens >> 1, prepend=-1))
+        customers, times = np.add.reduceat(tokens & 1, firsts), np.diff(firsts, append=len(tokens))
         yield pa.RecordBatch.from_pylist(
             [
                 block | {"customers": pack_numbers(customers[members]), "n_tokens": int(times[members].sum())}
-                for block, members in grid.deal(vocabulary, cells >> 32, cells & 0xFFFFFFFF)
+                for block, members in grid.deal(vocabulary, tokens[firsts] >> 32, (tokens[firsts] & 0xFFFFFFFF) >> 1)
             ]
         )
 
@@ -128,10 +138,16 @@ def _extended(vocabulary: pa.Array, codes: np.ndarray, packed: pa.Array) -> tupl
     return encoded.dictionary, np.r_[codes, encoded.indices.to_numpy()[len(vocabulary) :]]
 
 
-def _by_bucket(grid: Grid, vocabulary: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    keys = pa.table({"bucket": grid.bucket_of(vocabulary), "word": vocabulary})
-    order = pc.sort_indices(keys, [("bucket", "ascending"), ("word", "ascending")])
-    return vocabulary.take(order), np.argsort(order.to_numpy())[codes]
+def _by_bucket(grid: Grid, part: int, vocabulary: pa.Array, codes: np.ndarray) -> tuple[list[dict], np.ndarray]:
+    """A vocabulary in the order of its hashes, as rows, and the codes renumbered to match."""
+    hashes = _hashes(vocabulary)
+    order, place = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    place[order] = np.arange(len(order))
+    rows = [
+        {"part": part, "bucket": bucket, "words": pack_words(vocabulary.take(order[members])), "size": len(members)}
+        for bucket, members in members_by_key(grid.bucket_of(hashes[order]))
+    ]
+    return rows, place[codes]
 
 
 def _merge_blocks(grid: Grid, batches: Batches) -> Batches:
@@ -144,16 +160,10 @@ def _merge_blocks(grid: Grid, batches: Batches) -> Batches:
         customers = np.r_[customers, unpack_numbers(blocks["customers"].to_pylist())]
         context_of, word_of, customers = _add_up(context_of, word_of, customers)
         n_tokens += pc.sum(blocks["n_tokens"]).as_py()
-    contexts, context_of = _by_bucket(grid, contexts, context_of)
-    words, word_of = _by_bucket(grid, words, word_of)
-    context_of, word_of, customers = _add_up(context_of, word_of, customers)
-    row = {
-        "shard": blocks["shard"][0].as_py(),
-        "contexts": pack_words(contexts),
-        "words": pack_words(words),
-        "customers": pack_numbers(customers),
-        "n_tokens": n_tokens,
-        "sizes": pack_numbers(np.bincount(context_of)),
-        "word_of": pack_numbers(word_of),
-    }
-    yield pa.RecordBatch.from_pylist([row])
+    context_rows, context_of = _by_bucket(grid, CONTEXTS, contexts, context_of)
+    word_rows, word_of = _by_bucket(grid, WORDS, words, word_of)
+    order = np.argsort(context_of << 32 | word_of)
+    cells = [pack_numbers(numbers) for numbers in (np.bincount(context_of), word_of[order], customers[order])]
+    first = {"part": CELLS, "bucket": 0, "words": None, "cells": cells, "size": n_tokens}
+    shard = {"shard": blocks["shard"][0].as_py()}
+    yield pa.RecordBatch.from_pylist([shard | row for row in (first, *context_rows, *word_rows)])

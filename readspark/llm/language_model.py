@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from readspark.llm.batches import Batches, map_groups, regrouped, stream_against
 from readspark.llm.bigrams import (
     BLOCK_BYTES_AT_ONCE,
+    CELLS,
     END,
     TEXT_BYTES_AT_ONCE,
     Grid,
@@ -57,12 +58,12 @@ def score_documents(documents: DataFrame, train: Column, options: ModelOptions =
     # A tag tells apart the texts of one id. Its lowest bit says whether the text trains.
     tagged = texts.selectExpr("doc_id", "hash(data) & -2 | int(train) AS tag", "data")
     with workbench(documents.sparkSession) as bench:
-        cells = bench.store("cells", count_cells(texts, grid))
-        model, parent = sample_seating(bench, cells, grid, options)
+        shards = bench.store("shards", count_cells(texts, grid))
+        model, parent = sample_seating(bench, shards, options)
 
         # A shard with a very common pair is copied, and its tokens are dealt to the copies.
-        n_lanes = f"ceil({_BYTES_PER_TOKEN} * n_tokens / {options.shard_bytes}) AS n_lanes"
-        lanes = measure(cells.selectExpr("shard", n_lanes)).lookup
+        n_lanes = f"ceil({_BYTES_PER_TOKEN} * size / {options.shard_bytes}) AS n_lanes"
+        lanes = measure(shards.where(f"part = {CELLS}").selectExpr("shard", n_lanes)).lookup
         model = model.join(lanes, "shard").selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane")
         owners = f"origin long, doc_id array<{id_type(documents)}>, tag array<int>"
         schema = f"{owners}, n_tokens array<long>, shard long, contexts binary, words binary"
@@ -109,18 +110,18 @@ def _token_blocks(grid: Grid, batches: Batches) -> Batches:
 
 
 def _score_blocks(parent: ParentTotals, options: ModelOptions, model: pa.Table, batches: Batches) -> Batches:
-    shard, probability, frequency = predict(model, parent, options)
-    cells = pd.Index(shard.context_of << 32 | shard.word_of)
+    shard = predict(model, parent, options)
+    cells = pd.Index(shard.cells.context_of << 32 | shard.cells.word_of)
     of_words = {
-        "n_known": (frequency > 0).astype(np.int64),
+        "n_known": (shard.frequency > 0).astype(np.int64),
         "n_ends": pc.equal(shard.words, END).cast(pa.int64()).to_numpy(),
-        "base_score": np.log10((frequency + 1) / (parent.n_tokens + parent.n_types + 1)),
+        "base_score": np.log10((shard.frequency + 1) / (parent.n_tokens + parent.n_types + 1)),
     }
     for blocks in regrouped(batches, "words", BLOCK_BYTES_AT_ONCE):
         contexts = pc.index_in(unpack_words(blocks["contexts"].to_pylist()), shard.contexts).to_numpy()
         words = pc.index_in(unpack_words(blocks["words"].to_pylist()), shard.words).to_numpy()
         terms = {name: values[words] for name, values in of_words.items()}
-        terms["score"] = np.log10(probability[cells.get_indexer(contexts.astype(np.int64) << 32 | words)])
+        terms["score"] = np.log10(shard.probability[cells.get_indexer(contexts.astype(np.int64) << 32 | words)])
         n_tokens, sizes = blocks["n_tokens"].flatten().to_numpy(), pc.list_value_length(blocks["tag"]).to_numpy()
         firsts = np.cumsum(n_tokens) - n_tokens
         sums = {name: _in_lists(sizes, np.add.reduceat(values, firsts)) for name, values in terms.items()}

@@ -5,7 +5,8 @@ tables sends one customer to the parent restaurant that all contexts share, and
 draw from a uniform distribution over the known words and one unknown word.
 
 A sweep has two halves. The shards reseat their cells and tally customers and tables by word. The
-buckets add those tallies up, reseat the parent, and answer with what the next sweep needs.
+buckets add those tallies up, reseat the parent, and answer with what the next sweep needs. Words
+are spelled out only in the first sweep. After that they go by their `slots` in their bucket.
 """
 
 from __future__ import annotations
@@ -17,16 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from readspark.errors import OptionError
-from readspark.llm.batches import Batches, map_groups, members_by_key
-from readspark.llm.bigrams import Grid, Shard, pack_numbers, pack_words, unpack_numbers, unpack_words
+from readspark.llm.batches import Batches, map_groups
+from readspark.llm.bigrams import CELLS, CONTEXTS, SEATING, WORDS, Cells, pack_numbers, unpack_numbers, unpack_words
 from readspark.llm.seating import Restaurant
 from readspark.scratch import Workbench
 
-# What a row of the model holds for its shard.
-_CELLS, _SEATING, _CONTEXTS, _WORDS = range(4)
+_ADDRESS = ["shard", "part", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -58,120 +57,132 @@ class ParentTotals:
     tables: np.ndarray
 
 
-def sample_seating(
-    bench: Workbench, cells: DataFrame, grid: Grid, options: ModelOptions
-) -> tuple[DataFrame, ParentTotals]:
+def sample_seating(bench: Workbench, shards: DataFrame, options: ModelOptions) -> tuple[DataFrame, ParentTotals]:
     """The rows that each `shard` needs for `predict`, after all sweeps. Sweep 0 seats one table per cell."""
-    cells = cells.drop("n_tokens").withColumn("part", F.lit(_CELLS))
-    given, parent, parent_pull = cells, None, np.full((options.chains, 1), options.parent.discount)
+    cells = shards.where(f"part = {CELLS}").select(*_ADDRESS, "cells")
+    given, parent, parent_pull = shards, None, np.full((options.chains, 1), options.parent.discount)
     sums = {f"sum{at}": f"sum(sums[{at}])" for at in range(2 + 2 * options.chains)}
+    schema = "shard long, part long, bucket long, slots binary, numbers binary"
     for sweep in range(options.sweeps + 1):
-        schema = "shard long, part long, bucket long, counts binary, words binary"
-        tallies = map_groups(given, ["shard"], [], partial(_reseat_shard, grid, options, sweep, parent), schema)
-        tallies = bench.store("tallies", tallies)
+        reseat = partial(_reseat_shard, options, sweep, parent)
+        tallies = bench.store("tallies", map_groups(given, ["shard"], [], reseat, schema))
 
-        schema = "shard long, part long, bucket long, counts binary, pulls binary, sums array<long>"
         total_up = partial(_total_bucket, options, sweep, parent_pull)
-        totals = bench.measure(
-            "totals",
-            map_groups(tallies.where(f"part != {_SEATING}"), ["part", "bucket"], ["shard"], total_up, schema),
-            **sums,
-        )
+        by_word = tallies.where(f"part != {SEATING}")
+        answers = map_groups(by_word, ["part", "bucket"], ["shard"], total_up, f"{schema}, size long, sums array<long>")
+        totals = bench.measure("totals", answers, **sums)
+
         n_types, n_tokens, *per_chain = (totals.facts[name] or 0 for name in sums)
         parent = ParentTotals(n_types, n_tokens, *np.reshape(per_chain, (2, -1, 1)))
         random = np.random.default_rng([options.seed, sweep])
         parent_pull = options.parent.draw_pull(parent.tables, random) / (n_types + 1)
-        given = cells.unionByName(totals.rows.drop("counts", "sums"), allowMissingColumns=True)
+        given = cells.unionByName(totals.rows.drop("sums"), allowMissingColumns=True)
+
+    seating = tallies.where(f"part = {SEATING}").select(*_ADDRESS, "numbers")
+    return shards.unionByName(totals.rows.select(seating.columns).union(seating), allowMissingColumns=True), parent
+
 
-    counts = totals.rows.drop("pulls", "sums").unionByName(tallies.where(f"part = {_SEATING}").drop("words"))
-    return cells.unionByName(counts, allowMissingColumns=True), parent
+def _part(rows: pa.Table, part: int, column: str) -> pa.Table:
+    """The rows of a part that fill `column`. By bucket, they line up with the shard's vocabulary."""
+    return rows.filter(pc.and_(pc.equal(rows["part"], part), pc.is_valid(rows[column]))).sort_by("bucket")
 
 
-def _part(rows: pa.Table, part: int) -> pa.Table:
-    return rows.filter(pc.equal(rows["part"], part))
+def _values(rows: pa.Table, part: int, column: str) -> list:
+    return _part(rows, part, column)[column].to_pylist()
 
 
-def _numbers(rows: pa.Table, part: int, column: str) -> np.ndarray:
-    """What the buckets answered, which in their order lines up with the shard's vocabulary."""
-    return unpack_numbers(_part(rows, part).sort_by("bucket")[column].to_pylist())
+def _numbers(rows: pa.Table, part: int) -> np.ndarray:
+    return unpack_numbers(_values(rows, part, "numbers"))
 
 
 def _sum_by(numbers: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(numbers, row, size) for row in counts], np.int64)
 
 
-def _reseat_shard(
-    grid: Grid, options: ModelOptions, sweep: int, parent: ParentTotals | None, batches: Batches
-) -> Batches:
+def _packed_parts(numbers: np.ndarray, sizes: list[int]) -> pa.Array:
+    return pa.array([pack_numbers(part) for part in np.split(numbers, np.cumsum(sizes)[:-1], axis=-1)])
+
+
+def _reseat_shard(options: ModelOptions, sweep: int, parent: ParentTotals | None, batches: Batches) -> Batches:
     rows = pa.Table.from_batches(list(batches))
-    number, shard = rows["shard"][0].as_py(), Shard.unpack(_part(rows, _CELLS).to_pylist()[0])
+    shard, cells = rows["shard"][0].as_py(), Cells.unpack(*_values(rows, CELLS, "cells"))
 
     # A lone customer has one table whatever happens, so only the tables beyond the first are drawn.
-    shared = np.flatnonzero(shard.customers > 1)
+    shared = np.flatnonzero(cells.customers > 1)
     further = np.zeros((options.chains, len(shared)), np.int64)
     if parent:
-        in_parent = _numbers(rows, _WORDS, "pulls") / (options.parent.strength + parent.customers)
-        pull = _numbers(rows, _CONTEXTS, "pulls")[:, shard.context_of[shared]] * in_parent[:, shard.word_of[shared]]
-        random = np.random.default_rng([options.seed, sweep, _SEATING, number])
-        further = options.contexts.draw_tables(shard.customers[shared], pull, random) - 1
-
-    tallies = [(number, _SEATING, 0, pack_numbers(further), None)]
-    for part, vocabulary, codes in (_CONTEXTS, shard.contexts, shard.context_of), (_WORDS, shard.words, shard.word_of):
-        customers, first_tables = _sum_by(codes, [shard.customers, shard.customers > 0], len(vocabulary))
-        counts = np.vstack([customers, first_tables + _sum_by(codes[shared], further, len(vocabulary))])
-        for bucket, members in members_by_key(grid.bucket_of(vocabulary)):
-            words = pack_words(vocabulary.take(members))
-            tallies.append((number, part, bucket, pack_numbers(counts[:, members]), words))
-    yield pa.record_batch(list(map(pa.array, zip(*tallies))), ["shard", "part", "bucket", "counts", "words"])
+        in_parent = _numbers(rows, WORDS)[:, cells.word_of[shared]] / (options.parent.strength + parent.customers)
+        pull = _numbers(rows, CONTEXTS)[:, cells.context_of[shared]] * in_parent
+        random = np.random.default_rng([options.seed, sweep, SEATING, shard])
+        further = options.contexts.draw_tables(cells.customers[shared], pull, random) - 1
+    names = [*_ADDRESS, "slots", "numbers"]
+    yield pa.record_batch([[shard], [SEATING], [0], [b""], [pack_numbers(further)]], names)
+
+    for part, codes in ((CONTEXTS, cells.context_of), (WORDS, cells.word_of)):
+        known_by = "slots" if parent else "words"
+        buckets = _part(rows, part, known_by)
+        sizes = buckets["size"].to_pylist()
+        customers, first_tables = _sum_by(codes, [cells.customers, cells.customers > 0], sum(sizes))
+        counts = np.vstack([customers, first_tables + _sum_by(codes[shared], further, sum(sizes))])
+        tallies = buckets.select([*_ADDRESS, known_by]).append_column("numbers", _packed_parts(counts, sizes))
+        yield from tallies.rename_columns(names).to_batches()
 
 
 def _total_bucket(options: ModelOptions, sweep: int, parent_pull: np.ndarray, batches: Batches) -> Batches:
+    """Answer each shard with its words' pulls, or after the last sweep with their totals."""
     tallies = pa.concat_batches(list(batches))
     part, bucket = tallies["part"][0].as_py(), tallies["bucket"][0].as_py()
     random = np.random.default_rng([options.seed, sweep, part, bucket])
-    asked = [unpack_words([words]) for words in tallies["words"].to_pylist()]
-    encoded = pa.concat_arrays(asked).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    counts = _sum_by(codes, unpack_numbers(tallies["counts"].to_pylist()), len(encoded.dictionary))
+    tallied = [unpack_numbers([packed]) for packed in tallies["numbers"].to_pylist()]
+    sizes, names = [counts.shape[1] for counts in tallied], tallies["slots"].to_pylist()
+    slots = unpack_numbers(names) if sweep else unpack_words(names).dictionary_encode().indices.to_numpy()
+    counts = _sum_by(slots, np.hstack(tallied), slots.max() + 1)
 
     sums = None
-    if part == _CONTEXTS:
+    if part == CONTEXTS:
         pulls = options.contexts.draw_pull(counts[1:], random)
     else:
-        tables = np.vstack(
-            [
-                options.parent.draw_tables(customers, np.full((1, len(customers)), pull), random)
-                for customers, pull in zip(counts[1:], parent_pull)
-            ]
-        )
+        pull = np.repeat(parent_pull, counts.shape[1])[None]
+        tables = options.parent.draw_tables(counts[1:].ravel(), pull, random).reshape(options.chains, -1)
         pulls = random.standard_gamma(counts[1:] - options.parent.discount * tables) + parent_pull
         counts = np.vstack([counts, tables])
         sums = [np.count_nonzero(counts[0]), *counts.sum(axis=1)]
-
-    answers = np.split(codes, np.cumsum([len(words) for words in asked])[:-1])
-    is_last = sweep == options.sweeps
     yield pa.record_batch(
         {
-            **{name: tallies[name] for name in ("shard", "part", "bucket")},
-            "counts": pa.array([pack_numbers(counts[:, own]) if is_last else None for own in answers], pa.binary()),
-            "pulls": pa.array([None if is_last else pack_numbers(pulls[:, own]) for own in answers], pa.binary()),
-            "sums": pa.array([sums] + [None] * (len(answers) - 1), pa.list_(pa.int64())),
+            **{name: tallies[name] for name in _ADDRESS},
+            "slots": tallies["slots"] if sweep else _packed_parts(slots, sizes),
+            "numbers": _packed_parts((counts if sweep == options.sweeps else pulls).take(slots, axis=1), sizes),
+            "size": sizes,
+            "sums": pa.array([sums] + [None] * (len(sizes) - 1), pa.list_(pa.int64())),
         }
     )
 
 
-def predict(rows: pa.Table, parent: ParentTotals, options: ModelOptions) -> tuple[Shard, np.ndarray, np.ndarray]:
-    """A shard, each cell's predictive probability averaged over the chains, and each word's training count."""
-    shard = Shard.unpack(_part(rows, _CELLS).to_pylist()[0])
-    of_contexts, of_words = _numbers(rows, _CONTEXTS, "counts"), _numbers(rows, _WORDS, "counts")
+@dataclass(frozen=True)
+class Predictions:
+    """A shard's vocabularies and cells, each cell's `probability`, and each word's training `frequency`."""
+
+    contexts: pa.Array
+    words: pa.Array
+    cells: Cells
+    probability: np.ndarray
+    frequency: np.ndarray
+
+
+def predict(rows: pa.Table, parent: ParentTotals, options: ModelOptions) -> Predictions:
+    """The predictive probabilities of a shard, averaged over the chains."""
+    cells = Cells.unpack(*_values(rows, CELLS, "cells"))
+    of_contexts, of_words = _numbers(rows, CONTEXTS), _numbers(rows, WORDS)
     sent, parent_tables = np.split(of_words[1:], 2)
     uniform = options.parent.new_table_weight(parent.tables) / (parent.n_types + 1)
     in_parent = sent - options.parent.discount * parent_tables + uniform
     in_parent /= options.parent.strength + parent.customers
 
-    tables = np.minimum(shard.customers, 1.0)
-    tables[shard.customers > 1] += _numbers(rows, _SEATING, "counts").mean(axis=0)
-    weight = shard.customers - options.contexts.discount * tables
-    for asking, probability in zip(options.contexts.new_table_weight(of_contexts[1:]), in_parent):
-        weight += asking[shard.context_of] * probability[shard.word_of] / options.chains
-    return shard, weight / (options.contexts.strength + of_contexts[0])[shard.context_of], of_words[0].copy()
+    tables = np.minimum(cells.customers, 1.0)
+    tables[cells.customers > 1] += _numbers(rows, SEATING).mean(axis=0)
+    weight = cells.customers - options.contexts.discount * tables
+    for asking, inherited in zip(options.contexts.new_table_weight(of_contexts[1:]) / options.chains, in_parent):
+        weight += asking[cells.context_of] * inherited[cells.word_of]
+    probability = weight / (options.contexts.strength + of_contexts[0])[cells.context_of]
+    vocabularies = [unpack_words(_values(rows, part, "words")) for part in (CONTEXTS, WORDS)]
+    return Predictions(*vocabularies, cells, probability, of_words[0].copy())
