@@ -1,21 +1,29 @@
 """Running array code on bounded Arrow batches inside Spark tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from readspark.session import overridden
+
 Batches = Iterator[pa.RecordBatch]
 
 _BYTES_PER_ROW = 64
 
 
+def bounded_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts reach Python in small batches. Both sides keep the memory of their largest."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def per_document(function: Callable, returns: str) -> Callable[..., Column]:
     """A column function that applies `function` to the documents of each Arrow batch."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
@@ -86,7 +94,11 @@ def stream_against(
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The indices that sort non-negative 31-bit keys, equal keys staying in their order."""
-    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+    order = np.left_shift(keys, 32, dtype=np.int64)
+    order |= np.arange(len(keys), dtype=np.uint32)
+    order.sort()
+    order &= 0xFFFFFFFF
+    return order
 
 
 def members_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

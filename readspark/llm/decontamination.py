@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.errors import OptionError
+from readspark.llm.batches import bounded_batches
 from readspark.llm.postings import PositionalIndex, index_rows, terms_of
 from readspark.llm.rows import row_key, rows_without
 from readspark.operators.skew import join_measured
@@ -87,7 +88,7 @@ def contamination(
     other. Benchmark rows with one id are one item; those with a null id hit, but are not listed.
     Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
-    with workbench(documents.sparkSession) as bench:
+    with workbench(documents.sparkSession) as bench, bounded_batches(documents.sparkSession):
         index = PositionalIndex(bench.store("index", index_rows(documents)))
         return materialize(contamination_in_index(index, benchmark, rule))
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readspark.llm.batches import per_document
+from readspark.llm.batches import bounded_batches, per_document
 from readspark.llm.rows import TEXT_BYTES, row_key, rows_without
 from readspark.operators.skew import join_measured
 from readspark.scratch import materialize, measure
@@ -131,7 +131,7 @@ def judge_documents(documents: DataFrame, host: Column, rules: QualityRules = Qu
     fields = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
     signals = per_document(text_signals, fields)(F.expr(TEXT_BYTES)).alias("signals")
     named = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in rules.failures().items())
-    checked = materialize(
+    checked = (
         documents.select("doc_id", row_key(host), host.cast("string").alias("host"), signals)
         .select("doc_id", "row_key", "host", "signals.*")
         .selectExpr(
@@ -140,6 +140,8 @@ def judge_documents(documents: DataFrame, host: Column, rules: QualityRules = Qu
             f"{' OR '.join(rules.base_failures().values())} AS base_failed",
         )
     )
+    with bounded_batches(documents.sparkSession):
+        checked = materialize(checked)
     hosts = (
         checked.where("host IS NOT NULL")
         .groupBy("host")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from readspark.errors import OptionError
-from readspark.llm.batches import per_document
+from readspark.llm.batches import bounded_batches, per_document
 from readspark.llm.gray_index import PAGE_SIZE, near_links
 from readspark.llm.rows import TEXT_BYTES, row_key, rows_with, rows_without
 from readspark.operators.components import components
@@ -48,7 +48,8 @@ def near_duplicate_groups(
     if shingle_words < 1:
         raise OptionError("a shingle needs at least one word")
     fingerprint = per_document(partial(simhash, shingle_words=shingle_words), "long")(F.expr(TEXT_BYTES))
-    printed = materialize(documents.select("doc_id", row_key(), fingerprint.alias("fingerprint")))
+    with bounded_batches(documents.sparkSession):
+        printed = materialize(documents.select("doc_id", row_key(), fingerprint.alias("fingerprint")))
 
     # However many copies a text has, the search and the graph see its fingerprint once.
     distinct = measure(

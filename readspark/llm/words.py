@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from readspark.llm.batches import regrouped
+
+_SPLIT_BYTES_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class Words:
@@ -21,10 +25,15 @@ class Words:
 def split_words(texts: pa.Array, separators: bytes = b"") -> Words:
     """Split UTF-8 bytes at ASCII white space and at `separators`, and lower-case A to Z."""
     folding = bytes(0x20 if byte in separators else byte for byte in range(256)).lower()
-    folded = pa.array([text.translate(folding) for text in texts.to_pylist()], pa.binary())
-    pieces = pc.ascii_split_whitespace(folded.view(pa.string()))
-    words = pieces.flatten().view(pa.binary())
-    filled = pc.greater(pc.binary_length(words), 0)
-    encoded = words.filter(filled).dictionary_encode()
-    counts = np.bincount(pc.list_parent_indices(pieces).filter(filled).to_numpy(), minlength=len(texts))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+    counts, pieces = [], []
+    for some in regrouped([pa.record_batch({"text": texts})], "text", _SPLIT_BYTES_AT_ONCE):
+        folded = pa.array([text.translate(folding) for text in some["text"].to_pylist()], pa.binary())
+        split = pc.ascii_split_whitespace(folded.view(pa.string()))
+        words = split.flatten().view(pa.binary())
+        filled = pc.greater(pc.binary_length(words), 0)
+        pieces.append(words.filter(filled))
+        counts.append(np.bincount(pc.list_parent_indices(split).filter(filled).to_numpy(), minlength=len(some)))
+    encoded = pa.concat_arrays(pieces).dictionary_encode()
+    pieces.clear()
+    pa.default_memory_pool().release_unused()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(counts))
