@@ -1,18 +1,25 @@
+from functools import partial
+
 import corpus_pipeline
 from readspark.llm.queries import load
-from readspark.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, ITEMS, prose
 from tests.llm.test_decontamination import brute_force as contamination_of
 from tests.llm.test_quality import brute_force as quality_of
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus):
-    tables = [load(spark, odd_corpus, "documents")]
-    for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], odd_corpus)))
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    given, good, unique, clean, masked, mixed = map(rows_of, tables)
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus, monkeypatch):
+    inputs = []
+
+    def recorded(stage, spark, docs, folder):
+        assert docs.dtypes == load(spark, folder, "documents").dtypes
+        inputs.append(rows_of(docs))
+        return stage(spark, docs, folder)
+
+    stages = [(name, partial(recorded, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    mixed = rows_of(corpus_pipeline.run(spark, odd_corpus))
+    given, good, unique, clean, masked = inputs
 
     assert_same_rows(good, [row for row in given if quality_of(row[0], row[1] or "")[-1]])
     assert set(unique) < set(good) and len({row[1] for row in unique}) == len(unique)
@@ -24,7 +31,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus):
     assert "😀 [EMAIL], [IP], [CARD] or [PHONE] " in changed and len(masked) == len(clean)
     assert all(row[4] == len(row[1]) and list(row[5:]) == CLASHING for row in masked)
     assert {row[:5] for row in mixed} <= {row[:5] for row in masked} and len(mixed) != len(masked)
-    assert_same_rows(corpus_pipeline.run(spark, odd_corpus), mixed)
 
 
 def test_the_later_stages_accept_odd_rows_that_the_first_would_drop(spark, odd_corpus):
