@@ -1,5 +1,6 @@
 """Streams give the same tables after a crash, with late rows, and however they are batched."""
 
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from readspark.queries.streams_sql import STREAM_JUNCTION_UPSERT, STREAM_MAPPING_RATE, STREAM_MATE_MATCHING
 from readspark.sinks import stores
+from readspark.sources.tables import SCHEMAS
 from readspark.streaming import jobs
 from readspark.streaming.arrivals import Pace, backfill, read_arrivals
 from tests.comparing import assert_same_rows
@@ -39,6 +41,16 @@ def test_bounded_state_loses_nothing_that_is_in_time(spark, made_up, tmp_path):
     assert_same_rows(jobs.matched_mates(spark, f"{tmp_path}/b"), made_up.sql(STREAM_MATE_MATCHING))
 
 
+def test_the_mates_of_a_very_common_name_meet_in_several_tasks(spark, tmp_path):
+    place = "c", 100, 9, "30M", "*", 0, 0, "*", "*", None, datetime(2024, 3, 5)
+    rows = [(i, 1, "common" if i < 60 else f"r{i // 2}", 64 << i % 2, *place) for i in range(180)]
+    match = partial(jobs.match_mates, output=str(tmp_path), pace=Pace(state_partitions=8), lanes=4)
+    backfill(spark.createDataFrame(rows, SCHEMAS["alignments"]), "alignments", match, 1)
+    pairs = jobs.matched_mates(spark, str(tmp_path)).where("qname = 'common'")
+    per_task = [row["count"] for row in pairs.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 30 * 30 and max(per_task) < 30 * 30 / 2
+
+
 def test_upserts_write_changes_and_now_and_then_the_whole_table(spark, tmp_path):
     table = stores.UpsertTable(str(tmp_path), "k int, v int", ["k"], snapshot_every=2)
     for batch_id, rows in [(0, [(1, 1), (2, 1)]), (1, [(2, 2)]), (2, [(3, 1)]), (3, [(1, 4)]), (3, [(1, 9)])]:
