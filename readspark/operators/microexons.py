@@ -27,7 +27,7 @@ def find_microexons(
     splicing: Splicing = Splicing(),
     limits: HitLimits = HitLimits(),
     segments: Segments = Segments(),
-    max_chance: float = 1.0,
+    max_chance: float = 0.01,
 ) -> DataFrame:
     """Exons shorter than a segment, between canonical introns, that best explain the middle of reads.
 
