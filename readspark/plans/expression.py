@@ -61,9 +61,8 @@ def analyse(
     require(job.annotation is not None, "quantifying genes needs an annotation")
     job.check_inputs(spark)
     files.refuse_outputs(spark, alignment_output, expression_output)
-    run = spliced.align(spark, job, alignment_output)
-    expression = _write_expression(run.hits(), run.transcripts, expression_output)
-    failed = (
+    run = spliced.align(spark, job, alignment_output, stop_after="map_spliced")
+    without_hits = (
         run.summary()
         .select("experiment", "n_in", "n_kept", "n_alignments")
         .union(spark.range(1, n_experiments + 1).selectExpr("id", "0", "0", "0"))
@@ -71,6 +70,12 @@ def analyse(
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("n_in", "n_kept", "n_alignments")])
         .where("n_alignments = 0")
     )
+    expression, failed, _ = run_together(
+        spark,
+        lambda: _write_expression(run.hits(), run.transcripts, expression_output),
+        lambda: measure(without_hits).rows,
+        lambda: run.advance("report"),
+    )
     return Analysis(expression, set_aside(failed, f"{expression_output}/_failed", "failed experiments", logging.ERROR))
 
 
