@@ -7,7 +7,7 @@ anchors, and so do most neighbouring windows, which travel together as one *stre
 1. An anchor that occurs once is a bucket that needs no sorting. Its text is never moved.
 2. Equal stretches are sorted once, with their number as a weight.
 3. The stretches of an anchor meet in one shard, where bucket-pointer refinement sorts their suffixes.
-4. An anchor with too much text for a shard is dealt out again by longer q-grams. These end at the
+4. An anchor with much text is dealt out again by longer q-grams. These end at the
    whole window, so every bucket can be split and no repeat is lost.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from readspark.errors import OptionError
-from readspark.llm.batches import Batches, count_up, per_document, regrouped
+from readspark.llm.batches import Batches, bounded_batches, count_up, per_document, regrouped
 from readspark.llm.rows import TEXT_BYTES, row_key
 from readspark.llm.suffix_array import GRAM_BYTES, grams, repeated_windows
 from readspark.operators.skew import join_measured
@@ -35,6 +35,7 @@ from readspark.scratch import Workbench, measure, workbench
 
 _HASHED_BYTES_AT_ONCE = 1 << 17
 _NARROWING = 16
+_BUCKETS_PER_SHARD = 32
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,11 @@ class _Dealing:
     n_grams: int
     shard_bytes: int
 
+    @property
+    def bucket_bytes(self) -> int:
+        """The most text of one anchor. A small part of a shard, so that hashing fills the tasks evenly."""
+        return max(self.shard_bytes // _BUCKETS_PER_SHARD, 2 * self.length)
+
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
     """Each row's `doc_id`, `n_bytes`, removed `spans` and the bytes that are `kept`.
@@ -62,17 +68,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int
         raise OptionError("min_bytes and shard_bytes must be positive")
     texts = documents.select("doc_id", row_key().alias("piece"), F.expr(f"{TEXT_BYTES} AS data"))
     pieces = texts.where(f"length(data) >= {min_bytes}").selectExpr("piece", "1L AS weight", "data")
-
-    # No span lies inside another, so sorted by their starts they are also sorted by their ends.
-    starts = "filter(found, (span, i) -> coalesce(span.start > get(found, i - 1).end, true)).start"
-    ends = "filter(found, (span, i) -> coalesce(span.end < get(found, i + 1).start, true)).end"
-    with workbench(documents.sparkSession) as bench:
-        removed = measure(
-            _repeated_spans(bench, pieces, _Dealing(min_bytes, max(3 * min_bytes // 4, 1), shard_bytes))
-            .groupBy("piece")
-            .agg(F.expr("sort_array(collect_set(struct(start, end))) AS found"))
-            .selectExpr("piece", f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end)) AS spans")
-        )
+    dealing = _Dealing(min_bytes, max(3 * min_bytes // 4, 1), shard_bytes)
+    with workbench(documents.sparkSession) as bench, bounded_batches(documents.sparkSession):
+        removed = measure(_merged(_repeated_spans(bench, pieces, dealing)))
     marked = texts.join(removed.lookup, "piece", "left").withColumn("spans", F.expr("coalesce(spans, array())"))
     remainder = per_document(_without, "binary")(F.expr("if(size(spans) > 0, data, NULL)"), "spans")
     return marked.select(
@@ -80,6 +78,17 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """The maximal `spans` of each piece. No span lies inside another, so their ends rise with their starts."""
+    starts = "filter(found, (span, i) -> coalesce(span.start > get(found, i - 1).end, true)).start"
+    ends = "filter(found, (span, i) -> coalesce(span.end < get(found, i + 1).start, true)).end"
+    return (
+        spans.groupBy("piece")
+        .agg(F.expr("sort_array(collect_set(struct(start, end))) AS found"))
+        .selectExpr("piece", f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end)) AS spans")
+    )
+
+
 def _without(data: bytes | None, spans: list[dict]) -> bytes | None:
     if data is None:
         return None
@@ -109,11 +118,12 @@ def _repeated_spans(bench: Workbench, pieces: DataFrame, dealing: _Dealing) -> D
     texts = fetched.mapInArrow(_cut_excerpts, "anchor long, piece binary, weight long, data binary")
 
     sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = measure(sizes.where(f"size > {dealing.shard_bytes}").select("anchor"))
+    crowded = measure(sizes.where(f"size > {dealing.bucket_bytes}").select("anchor"))
     if crowded.n_rows and dealing.n_grams > 1:
         texts = bench.store(f"texts{level}", texts)
         finer = replace(dealing, n_grams=max(dealing.n_grams // _NARROWING, 1))
         dealt_again = _repeated_spans(bench, texts.join(crowded.lookup, "anchor", "left_semi"), finer)
+        dealt_again = _merged(dealt_again).selectExpr("piece", "inline(spans)")
         found = _sort_in_shards(texts.join(crowded.lookup, "anchor", "left_anti"), dealing).union(dealt_again)
     else:
         found = _sort_in_shards(texts, dealing)
