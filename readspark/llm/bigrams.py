@@ -36,7 +36,7 @@ BLOCK_BYTES_AT_ONCE = 1 << 21
 def pack_words(words: pa.Array) -> bytes:
     """One or more words as one compressed value."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")
-    return zstandard.compress(joined[0].as_py(), 1)
+    return zstandard.compress(joined[0].as_py())
 
 
 def unpack_words(values: Iterable[bytes]) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readspark.llm.batches import Batches, map_groups, regrouped, stream_against
+from readspark.llm.batches import Batches, bounded_batches, map_groups, regrouped, stream_against
 from readspark.llm.bigrams import (
     BLOCK_BYTES_AT_ONCE,
     CELLS,
@@ -32,7 +32,7 @@ _MIN_SIDE = 3
 _BYTES_PER_TOKEN = 4
 
 # What is added up for each document. A text has one end, so the ends count how often its row is repeated.
-_SUMS = {"n_tokens": "long", "n_known": "long", "n_ends": "long", "base_score": "double", "score": "double"}
+_SUMS = {"n_tokens": "long", "n_unknown": "long", "n_ends": "long", "base_score": "double", "score": "double"}
 
 
 def score_documents(documents: DataFrame, train: Column, options: ModelOptions = ModelOptions()) -> DataFrame:
@@ -57,7 +57,7 @@ def score_documents(documents: DataFrame, train: Column, options: ModelOptions =
 
     # A tag tells apart the texts of one id. Its lowest bit says whether the text trains.
     tagged = texts.selectExpr("doc_id", "hash(data) & -2 | int(train) AS tag", "data")
-    with workbench(documents.sparkSession) as bench:
+    with workbench(documents.sparkSession) as bench, bounded_batches(documents.sparkSession):
         shards = bench.store("shards", count_cells(texts, grid))
         model, parent = sample_seating(bench, shards, options)
 
@@ -79,7 +79,7 @@ def score_documents(documents: DataFrame, train: Column, options: ModelOptions =
         "doc_id",
         "tag & 1 = 1 AS trained",
         "n_tokens div n_ends AS n_tokens",
-        "n_known div n_ends AS n_known",
+        "(n_tokens - n_unknown) div n_ends AS n_known",
         f"{parent.n_tokens}L AS train_tokens",
         "base_score / n_ends AS base_score",
         "score / n_ends AS score",
@@ -113,7 +113,7 @@ def _score_blocks(parent: ParentTotals, options: ModelOptions, model: pa.Table,
     shard = predict(model, parent, options)
     cells = pd.Index(shard.cells.context_of << 32 | shard.cells.word_of)
     of_words = {
-        "n_known": (shard.frequency > 0).astype(np.int64),
+        "n_unknown": (shard.frequency == 0).astype(np.int64),
         "n_ends": pc.equal(shard.words, END).cast(pa.int64()).to_numpy(),
         "base_score": np.log10((shard.frequency + 1) / (parent.n_tokens + parent.n_types + 1)),
     }

@@ -79,7 +79,8 @@ def sample_seating(bench: Workbench, shards: DataFrame, options: ModelOptions) -
         given = cells.unionByName(totals.rows.drop("sums"), allowMissingColumns=True)
 
     seating = tallies.where(f"part = {SEATING}").select(*_ADDRESS, "numbers")
-    return shards.unionByName(totals.rows.select(seating.columns).union(seating), allowMissingColumns=True), parent
+    counts = bench.store("totals", totals.rows.select(seating.columns)).union(bench.store("tallies", seating))
+    return shards.unionByName(counts, allowMissingColumns=True), parent
 
 
 def _part(rows: pa.Table, part: int, column: str) -> pa.Table:
