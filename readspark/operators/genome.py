@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from readspark.functions.sequence import GAP
 from readspark.functions.text import joined_in_order
 from readspark.operators.columns import evaluate_once
+from readspark.operators.skew import join_measured
 from readspark.scratch import Measured, measure
 
 TILE_BITS = 9
@@ -52,13 +53,14 @@ def tile_pieces(pieces: DataFrame) -> Measured:
 def with_short_letters(
     rows: DataFrame, tiles: Measured, start: str, length: str | int, name: str
 ) -> DataFrame:
-    """Add `name`: the `length` letters, at most OVERHANG, from `start` on each row's `contig`."""
+    """Add `name`: the `length` letters, at most OVERHANG, from `start` on each row's `contig`.
+
+    The rows of a crowded tile, such as one of a highly expressed gene, are shared by several tasks.
+    """
     letters = f"substr(tile_letters, int(pmod({start}, {TILE})) + 1, int({length}))"
-    return (
-        rows.selectExpr("*", f"shiftright(bigint({start}), {TILE_BITS}) AS tile")
-        .join(tiles.lookup, ["contig", "tile"], "left")
-        .selectExpr(*rows.columns, f"coalesce({letters}, repeat('{GAP}', int({length}))) AS {name}")
-    )
+    located = rows.selectExpr("*", f"shiftright(bigint({start}), {TILE_BITS}) AS tile")
+    on_tiles = join_measured(located, tiles, ["contig", "tile"], "left")
+    return on_tiles.selectExpr(*rows.columns, f"coalesce({letters}, repeat('{GAP}', int({length}))) AS {name}")
 
 
 def in_short_parts(rows: DataFrame, start: str = "start", end: str = "end") -> DataFrame:

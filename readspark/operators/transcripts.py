@@ -9,6 +9,7 @@ from readspark.functions import cigar
 from readspark.functions.sequence import along, is_continuous, opposite
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import with_block_letters
+from readspark.operators.skew import join_measured
 from readspark.scratch import Measured, measure
 from readspark.sources.gtf import attribute
 
@@ -127,7 +128,7 @@ def lift_to_genome(hits: DataFrame, transcripts: DataFrame) -> DataFrame:
             'end', least(_run.end, _run.start + low + hit_len - _run.before)))"""
     carried = [name for name in hits.columns if name not in ("hit_start", "hit_len", "strand")]
     return (
-        hits.join(models.lookup, "transcript_id")
+        join_measured(hits, models, ["transcript_id"])
         .where("hit_start >= 0 AND hit_len > 0 AND hit_start <= tx_length - hit_len")
         .selectExpr("*", "if(tx_strand = '+', hit_start, tx_length - hit_start - hit_len) AS low")
         .transform(evaluate_once, blocks=covered)

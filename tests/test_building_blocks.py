@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from readspark import files
+from readspark.functions.sequence import GAP
 from readspark.operators import intervals, numbering, skew
 from readspark.operators.ambiguity import gene_links, share_by_evidence
 from readspark.operators.components import components
+from readspark.operators.genome import tile_genome, with_short_letters
+from readspark.operators.transcripts import lift_to_genome
 from readspark.scratch import materialize, measure, workbench
 from readspark.session import BROADCAST_BYTES, overridden
 from tests.comparing import assert_same_rows, rows_of
@@ -211,3 +214,24 @@ def test_a_workbench_gives_back_only_its_own_tables(spark):
         second = bench.store("numbers", first.where("id > 1"))
         assert second.count() == 3 and not files.exists(spark, first.inputFiles()[0])
     assert not files.exists(spark, second.inputFiles()[0]) and kept.count() == 3
+
+
+def test_the_rows_of_a_crowded_tile_get_their_letters_in_several_tasks(at_scale):
+    bases = "".join(random.Random(5).choices("ACGT", k=20_000))
+    tiles = tile_genome(at_scale.range(1).selectExpr("'a' AS contig", "0L AS piece_start", f"'{bases}' AS bases"))
+    rows = at_scale.range(3000).selectExpr("id", "'a' AS contig", "if(id % 3 = 0, 7 * id, 100) AS start")
+    found = with_short_letters(rows, tiles, "start", 30, "letters")
+    starts = [100 if number % 3 else 7 * number for number in range(3000)]
+    assert_same_rows(found, [(number, "a", at, bases[at : at + 30].ljust(30, GAP)) for number, at in enumerate(starts)])
+    assert largest_share(found) < 0.4
+
+
+def test_the_hits_of_a_dominant_transcript_are_lifted_in_several_tasks(at_scale):
+    exons = "array(named_struct('start', 1000 * id, 'end', 1000 * id + 100)) AS exons"
+    transcripts = at_scale.range(60).selectExpr("string(id) AS transcript_id", "'a' AS contig", "'+' AS strand", exons)
+    owner = "string(if(id % 3 = 0, id % 60, 1)) AS transcript_id"
+    hits = at_scale.range(3000).selectExpr("id", owner, "5L AS hit_start", "20 AS hit_len", "'+' AS strand")
+    lifted = lift_to_genome(hits, transcripts)
+    wanted = [(number, 1000 * (1 if number % 3 else number % 60) + 5, "20M") for number in range(3000)]
+    assert_same_rows(lifted.select("id", "span_start", "cigar"), wanted)
+    assert largest_share(lifted) < 0.4
