@@ -78,13 +78,15 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
         .join(places.lookup, "rname", "left")
         .selectExpr("*", f"CASE WHEN NOT {sam.HAS_CONTIG} THEN 3 WHEN place IS NULL THEN 2 ELSE 1 END AS section")
     )
+    is_written = "true" if keep_unknown else "section != 2"
+    # A row that is left out has only to be counted, so it enters the sort without its text.
+    rows = rows.withColumns({name: F.expr(f"if({is_written}, {name}, NULL)") for name in ("rname", "pos", "line")})
     preamble = header.where("NOT startswith(line, '@HD')").selectExpr("line", "line_no AS place", "0 AS section")
     ordered = arranged(
         rows.unionByName(preamble, allowMissingColumns=True), ["section", "place", "rname", "pos", "line"]
     )
 
     counts = Observation()
-    is_written = "true" if keep_unknown else "section != 2"
     ordered.observe(
         counts,
         F.expr("count_if(section = 0) AS n_header_lines"),

@@ -66,6 +66,19 @@ def test_extract_checks_its_input_and_output(spark, tmp_path):
         extract(tmp_path)
 
 
+@pytest.mark.parametrize(("keep_unknown", "order"), [(False, [3, 2, 4, 0]), (True, [3, 2, 4, 5, 1, 0])])
+def test_extract_counts_the_rows_on_unknown_contigs(spark, tmp_path, keep_unknown, order):
+    header = ["@SQ\tSN:b", "@SQ\tSN:a"]
+    places = [("*", 0), ("c", 7), ("b", 10), ("b", 9), ("a", 1), ("c", 2)]
+    lines = [f"read\t0\t{contig}\t{pos}\t0" for contig, pos in places]
+    (bins := tmp_path / "bins").mkdir()
+    (bins / "header.sam").write_text("\n".join(["@HD\tVN:1.0", *header]))
+    (bins / "part-00000-all.txt").write_text("\n".join(lines))
+    extract = sorting.extract_ordered_sam(spark, str(bins), str(tmp_path / "out"), keep_unknown)
+    assert extract == sorting.Extract(n_header_lines=2, n_rows=len(order), n_unknown_contig=2)
+    assert text_lines(tmp_path / "out") == header + [lines[at] for at in order]
+
+
 def test_a_merge_rewrites_only_changed_bins_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def merge(*rows, bin_size=100):
         full = [
