@@ -35,10 +35,14 @@ def per_document(function: Callable, returns: str) -> Callable[..., Column]:
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], column: str, target_bytes: int) -> Batches:
-    """The same rows in batches that end with the value of `column` that reaches `target_bytes`."""
+    """The same rows in batches that end with the value of `column` that reaches `target_bytes`.
+
+    A text or binary value counts with its length, and an integer states the bytes of its row.
+    """
     held, held_bytes = [], 0
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
+        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+        ends = np.cumsum(sizes.to_numpy().astype(np.int64) + _BYTES_PER_ROW)
         start, used = 0, 0
         while start < len(ends):
             stop = min(np.searchsorted(ends, used + target_bytes - held_bytes) + 1, len(ends))

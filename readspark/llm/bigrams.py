@@ -8,19 +8,18 @@ compressed blocks, since one Spark row for each token would be many times the si
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from readspark.llm.batches import Batches, map_groups, members_by_key, regrouped
+from readspark.llm.packing import pack_numbers, pack_sequences, pack_words, unpack_numbers, unpack_sequences
 from readspark.llm.words import split_words
 
 # The token that ends every text. As a context it stands for the start of one.
@@ -30,31 +29,11 @@ END = b"\n"
 CELLS, SEATING, CONTEXTS, WORDS = range(4)
 
 TEXT_BYTES_AT_ONCE = 1 << 22
-BLOCK_BYTES_AT_ONCE = 1 << 21
+BLOCK_BYTES_AT_ONCE = 1 << 24
 
-
-def pack_words(words: pa.Array) -> bytes:
-    """One or more words as one compressed value."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")
-    return zstandard.compress(joined[0].as_py())
-
-
-def unpack_words(values: Iterable[bytes]) -> pa.Array:
-    """The words of packed values, one after the other."""
-    return pc.split_pattern(pa.array([zstandard.decompress(value) for value in values], pa.binary()), b" ").flatten()
-
-
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """An array of floats or counts as one compressed value."""
-    kind = np.float32 if numbers.dtype.kind == "f" else np.min_scalar_type(numbers.max(initial=0))
-    np.save(buffer := io.BytesIO(), numbers.astype(kind, order="C"))
-    return zstandard.compress(buffer.getvalue(), 1)
-
-
-def unpack_numbers(values: Iterable[bytes]) -> np.ndarray:
-    """The arrays of packed values, joined along their last axis."""
-    arrays = [np.load(io.BytesIO(zstandard.decompress(value))) for value in values]
-    return np.concatenate(arrays, axis=-1, dtype=np.float32 if arrays[0].dtype.kind == "f" else np.int64)
+# `n_bytes` is about what a block takes when it is unpacked. A very common pair packs into almost nothing.
+BLOCK_SCHEMA = "shard long, contexts binary, words binary, n_bytes long"
+_BYTES_PER_PAIR = 16
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -73,10 +52,13 @@ class Grid:
 
     def deal(self, vocabulary: pa.Array, contexts: np.ndarray, words: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
         """For each shard, a block with its pairs of codes written out, and their indices."""
-        line = self.bucket_of(_hashes(vocabulary)) % self.side
-        for shard, members in members_by_key(line[contexts] * self.side + line[words]):
-            packed = [pack_words(vocabulary.take(codes[members])) for codes in (contexts, words)]
-            yield {"shard": shard, "contexts": packed[0], "words": packed[1]}, members
+        line = (self.bucket_of(_hashes(vocabulary)) % self.side).astype(np.int32)
+        dealt = dict(members_by_key(line[contexts] * self.side + line[words]))
+        order, sizes = np.concatenate(list(dealt.values())), np.array(list(map(len, dealt.values())))
+        sequences = [pack_sequences(vocabulary, codes[order], sizes) for codes in (contexts, words)]
+        for (shard, members), *packed in zip(dealt.items(), *sequences):
+            n_bytes = _BYTES_PER_PAIR * len(members) + sum(map(len, packed))
+            yield {"shard": shard, "contexts": packed[0], "words": packed[1], "n_bytes": n_bytes}, members
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +90,7 @@ def count_cells(texts: DataFrame, grid: Grid) -> DataFrame:
     One `part` of a shard has its `cells`, whose tokens are its `size`. The two others are its
     vocabularies, with one row of `size` `words` for each `bucket`.
     """
-    schema = "shard long, contexts binary, words binary, customers binary, n_tokens long"
+    schema = f"{BLOCK_SCHEMA}, customers binary, n_tokens long"
     blocks = texts.select("data", "train").mapInArrow(partial(_count_blocks, grid), schema)
     schema = "shard long, part long, bucket long, words binary, cells array<binary>, size long"
     return map_groups(blocks, ["shard"], [], partial(_merge_blocks, grid), schema)
@@ -134,8 +116,9 @@ def _count_blocks(grid: Grid, batches: Batches) -> Batches:
 
 
 def _extended(vocabulary: pa.Array, codes: np.ndarray, packed: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    encoded = pa.concat_arrays([vocabulary, unpack_words(packed.to_pylist())]).dictionary_encode()
-    return encoded.dictionary, np.r_[codes, encoded.indices.to_numpy()[len(vocabulary) :]]
+    spelled, sequence = unpack_sequences(packed.to_pylist())
+    encoded = pa.concat_arrays([vocabulary, spelled]).dictionary_encode()
+    return encoded.dictionary, np.r_[codes, encoded.indices.to_numpy()[len(vocabulary) :][sequence]]
 
 
 def _by_bucket(grid: Grid, part: int, vocabulary: pa.Array, codes: np.ndarray) -> tuple[list[dict], np.ndarray]:
@@ -154,7 +137,7 @@ def _merge_blocks(grid: Grid, batches: Batches) -> Batches:
     contexts = words = pa.array([], pa.binary())
     context_of = word_of = customers = np.zeros(0, np.int64)
     n_tokens = 0
-    for blocks in regrouped(batches, "words", BLOCK_BYTES_AT_ONCE):
+    for blocks in regrouped(batches, "n_bytes", BLOCK_BYTES_AT_ONCE):
         contexts, context_of = _extended(contexts, context_of, blocks["contexts"])
         words, word_of = _extended(words, word_of, blocks["words"])
         customers = np.r_[customers, unpack_numbers(blocks["customers"].to_pylist())]

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from readspark.llm.batches import Batches, bounded_batches, map_groups, regrouped, stream_against
 from readspark.llm.bigrams import (
     BLOCK_BYTES_AT_ONCE,
+    BLOCK_SCHEMA,
     CELLS,
     END,
     TEXT_BYTES_AT_ONCE,
     Grid,
     count_cells,
     tokenize,
-    unpack_words,
 )
+from readspark.llm.packing import unpack_sequences
 from readspark.llm.pitman_yor import ModelOptions, ParentTotals, predict, sample_seating
 from readspark.llm.rows import TEXT_BYTES, id_type
 from readspark.scratch import materialize, measure, workbench
@@ -66,7 +67,7 @@ def score_documents(documents: DataFrame, train: Column, options: ModelOptions =
         lanes = measure(shards.where(f"part = {CELLS}").selectExpr("shard", n_lanes)).lookup
         model = model.join(lanes, "shard").selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane")
         owners = f"origin long, doc_id array<{id_type(documents)}>, tag array<int>"
-        schema = f"{owners}, n_tokens array<long>, shard long, contexts binary, words binary"
+        schema = f"{owners}, n_tokens array<long>, {BLOCK_SCHEMA}"
         blocks = tagged.mapInArrow(partial(_token_blocks, grid), schema).join(lanes, "shard")
         blocks = blocks.selectExpr("*", "pmod(shiftright(origin, 32), n_lanes) AS lane")
 
@@ -104,11 +105,16 @@ def _token_blocks(grid: Grid, batches: Batches) -> Batches:
                 "doc_id": _in_lists(sizes, texts["doc_id"].take(present)),
                 "tag": _in_lists(sizes, texts["tag"].take(present)),
                 "n_tokens": _in_lists(sizes, np.concatenate(n_tokens)),
-                **{name: [block[name] for block in blocks] for name in ("shard", "contexts", "words")},
+                **{name: [block[name] for block in blocks] for name in blocks[0]},
             }
         )
 
 
+def _places(packed: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    spelled, sequence = unpack_sequences(packed.to_pylist())
+    return pc.index_in(spelled, vocabulary).to_numpy()[sequence]
+
+
 def _score_blocks(parent: ParentTotals, options: ModelOptions, model: pa.Table, batches: Batches) -> Batches:
     shard = predict(model, parent, options)
     cells = pd.Index(shard.cells.context_of << 32 | shard.cells.word_of)
@@ -117,9 +123,9 @@ def _score_blocks(parent: ParentTotals, options: ModelOptions, model: pa.Table,
         "n_ends": pc.equal(shard.words, END).cast(pa.int64()).to_numpy(),
         "base_score": np.log10((shard.frequency + 1) / (parent.n_tokens + parent.n_types + 1)),
     }
-    for blocks in regrouped(batches, "words", BLOCK_BYTES_AT_ONCE):
-        contexts = pc.index_in(unpack_words(blocks["contexts"].to_pylist()), shard.contexts).to_numpy()
-        words = pc.index_in(unpack_words(blocks["words"].to_pylist()), shard.words).to_numpy()
+    for blocks in regrouped(batches, "n_bytes", BLOCK_BYTES_AT_ONCE):
+        contexts = _places(blocks["contexts"], shard.contexts)
+        words = _places(blocks["words"], shard.words)
         terms = {name: values[words] for name, values in of_words.items()}
         terms["score"] = np.log10(shard.probability[cells.get_indexer(contexts.astype(np.int64) << 32 | words)])
         n_tokens, sizes = blocks["n_tokens"].flatten().to_numpy(), pc.list_value_length(blocks["tag"]).to_numpy()

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 from readspark.errors import OptionError
 from readspark.llm.batches import Batches, map_groups
-from readspark.llm.bigrams import CELLS, CONTEXTS, SEATING, WORDS, Cells, pack_numbers, unpack_numbers, unpack_words
+from readspark.llm.bigrams import CELLS, CONTEXTS, SEATING, WORDS, Cells
+from readspark.llm.packing import pack_numbers, unpack_numbers, unpack_words
 from readspark.llm.seating import Restaurant
 from readspark.scratch import Workbench
 

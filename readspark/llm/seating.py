@@ -16,6 +16,9 @@ from readspark.llm.batches import members_by_key
 
 TABULATED_CUSTOMERS = 512
 
+# Lower weights vanish beside the highest one, and would only make `exp` take its slow path for underflow.
+_LOWEST_LOG_WEIGHT = -80
+
 
 @dataclass(frozen=True)
 class Restaurant:
@@ -61,9 +64,12 @@ class Restaurant:
             if n > TABULATED_CUSTOMERS:
                 tables[:, dishes] = self._draw_for_crowds(customers[dishes] - 1.0, pulls, random)
                 continue
-            logs = seatings[n, 1 : n + 1, None, None] + np.arange(n)[:, None, None] * np.log(pulls)
-            rising = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-            tables[:, dishes] = 1 + (rising < random.random(pulls.shape) * rising[-1]).sum(axis=0)
+            logs = np.arange(float(n))[:, None, None] * np.log(pulls, order="C")
+            logs += seatings[n, 1 : n + 1, None, None]
+            logs -= logs.max(axis=0)
+            rising = np.exp(np.maximum(logs, _LOWEST_LOG_WEIGHT, dtype=np.float32)).cumsum(axis=0)
+            chance = random.random(pulls.shape).astype(np.float32)
+            tables[:, dishes] = 1 + (rising < chance * rising[-1]).sum(axis=0, dtype=np.int16)
         return tables
 
     def _draw_for_crowds(self, others: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
