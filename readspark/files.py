@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -91,6 +92,17 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
+def publish_parts(spark: SparkSession, drafts: Sequence[str], folder: str) -> None:
+    """Move finished text files into a new `folder`, under names that keep their order."""
+    refuse_outputs(spark, folder)
+    system, target = _resolve(spark, folder)
+    system.mkdirs(target)
+    as_path, digits = spark._jvm.org.apache.hadoop.fs.Path, max(5, len(str(len(drafts))))
+    for number, draft in enumerate(drafts):
+        if not system.rename(as_path(draft), as_path(target, f"part-{number:0{digits}d}-ordered.txt")):
+            raise OSError(f"could not move {draft} into {folder}")
+
+
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small metadata file, which appears whole or not at all."""
     draft = draft_path(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ from readspark.sources.tables import SCHEMAS
 
 HEADER_FILE = "header.sam"
 
+# Holds the bin size, and vouches that the bins beside it are complete and sorted by position and line.
+_SORTED_NOTE = "_sorted_bin_size"
+
+# The sections of an ordered SAM text.
+_HEADER, _KNOWN, _UNKNOWN, _UNMAPPED = range(4)
+
 
 def sort_into_bins(
     alignments: DataFrame, header: DataFrame, output: str, bin_size: int, tasks: int = 100
@@ -33,7 +40,8 @@ def sort_into_bins(
     """Write one position-ordered SAM text per contig and bin, and return the bins' summary.
 
     A bin is the folder `file=LABEL`. The `tasks` sorting tasks get equal shares of the rows, so a
-    crowded bin is written by several of them as consecutive part files.
+    crowded bin is written by several of them as consecutive part files. Rows of one position follow
+    the order of their lines, which also divides a pile of reads at one position.
     """
     spark = alignments.sparkSession
     require(tasks > 0, "the number of sorting tasks must be positive")
@@ -41,8 +49,10 @@ def sort_into_bins(
     files.refuse_outputs(spark, output)
     summary = measure(bin_summary(binned))
     labelled = binned.join(summary.lookup.selectExpr(*BIN, "label AS file"), BIN)
-    write_text(labelled, output, sam.LINE, by=["file"], order=["pos"], tasks=tasks)
+    lines = labelled.selectExpr("file", "pos", f"{sam.LINE} AS line")
+    write_text(lines, output, "line", by=["file"], order=["pos", "line"], tasks=tasks)
     write_single_file(header, output, HEADER_FILE)
+    files.write_note(spark, output, _SORTED_NOTE, str(bin_size))
     return summary.rows
 
 
@@ -61,6 +71,9 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
     First comes the header without `@HD`, then the contigs in dictionary order, then the rows
     without a contig. Rows on contigs that the dictionary lacks are counted and left out, or with
     `keep_unknown` put after the known contigs.
+
+    The bins of `sort_into_bins` are already in order, so they are read once and no row is shuffled.
+    Bins from anywhere else may be in any order, and are sorted again.
     """
     if not files.is_folder(spark, bins):
         raise InputError(f"the sorted bins must be a folder: {bins}")
@@ -70,34 +83,81 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
     files.refuse_outputs(spark, output)
 
     header = read_lines(spark, f"{bins}/{headers[0]}")
-    body = scan_text(spark, bins, pathGlobFilter="part-*")
     places = measure(dictionary(header).selectExpr("contig AS rname", "line_no AS place"))
-    rows = (
-        body.selectExpr("value AS line", f"{tab_fields('value', 5)} AS fields")
-        .selectExpr("line", "fields[2] AS rname", "int(fields[3]) AS pos")
+    preamble = header.where("NOT startswith(line, '@HD')")
+    is_written = "true" if keep_unknown else f"section != {_UNKNOWN}"
+    join_bins = _concatenate_bins if files.exists(spark, f"{bins}/{_SORTED_NOTE}") else _sort_bins
+    extract = join_bins(bins, preamble, places, is_written, output)
+    if extract.n_unknown_contig:
+        fate = "kept after the known contigs" if keep_unknown else "left out"
+        log.warning("%d rows on contigs that the header lacks were %s", extract.n_unknown_contig, fate)
+    return extract
+
+
+def _bin_rows(bins: str, places: Measured, *more: str) -> DataFrame:
+    """The lines of all bins with `rname`, `pos`, their `section` of the output and their contig's `place`."""
+    section = f"CASE WHEN NOT {sam.HAS_CONTIG} THEN {_UNMAPPED} WHEN place IS NULL THEN {_UNKNOWN} ELSE {_KNOWN} END"
+    return (
+        scan_text(places.rows.sparkSession, bins, pathGlobFilter="part-*")
+        .selectExpr("value AS line", f"{tab_fields('value', 5)} AS fields", *more)
+        .selectExpr("* EXCEPT (fields)", "fields[2] AS rname", "int(fields[3]) AS pos")
         .join(places.lookup, "rname", "left")
-        .selectExpr("*", f"CASE WHEN NOT {sam.HAS_CONTIG} THEN 3 WHEN place IS NULL THEN 2 ELSE 1 END AS section")
+        .withColumn("section", F.expr(section))
     )
-    is_written = "true" if keep_unknown else "section != 2"
-    # A row that is left out has only to be counted, so it enters the sort without its text.
-    rows = rows.withColumns({name: F.expr(f"if({is_written}, {name}, NULL)") for name in ("rname", "pos", "line")})
-    preamble = header.where("NOT startswith(line, '@HD')").selectExpr("line", "line_no AS place", "0 AS section")
-    ordered = arranged(
-        rows.unionByName(preamble, allowMissingColumns=True), ["section", "place", "rname", "pos", "line"]
+
+
+def _counted(rows: DataFrame, is_written: str, counts: Observation) -> DataFrame:
+    """The rows to write. Once they are written, `counts` has the fields of an `Extract`."""
+    return rows.observe(
+        counts,
+        F.expr(f"count_if(section = {_HEADER}) AS n_header_lines"),
+        F.expr(f"count_if(section != {_HEADER} AND {is_written}) AS n_rows"),
+        F.expr(f"count_if(section = {_UNKNOWN}) AS n_unknown_contig"),
+    ).where(is_written)
+
+
+def _concatenate_bins(bins: str, preamble: DataFrame, places: Measured, is_written: str, output: str) -> Extract:
+    """Copy every split of the bins in the task that reads it, then put the copies in order by renaming them."""
+    spark = preamble.sparkSession
+    bin_size = int(files.read_note(spark, f"{bins}/{_SORTED_NOTE}"))
+    split = "concat_ws('_', split_part(_metadata.file_name, '-', 2), _metadata.file_block_start) AS split"
+    piece = f"concat_ws('_', section, coalesce(place, 0), {sam.genomic_bin(bin_size)}, split, rname) AS piece"
+    body = _bin_rows(bins, places, split, "monotonically_increasing_id() AS line_no")
+    rows = body.selectExpr("section", piece, "line_no", "line").union(
+        preamble.repartition(1).selectExpr(f"{_HEADER}", f"'{_HEADER}_0_0_0_0_header'", "line_no", "line")
     )
+    # Only a dictionary too large to broadcast scatters the rows of a piece.
+    gathered = rows if places.is_small else rows.repartition("piece")
+
+    counts, target = Observation(), files.qualified(spark, output)
+    draft = files.TemporaryFolder(spark, target.rpartition("/")[0], "_draft")
+    pieces, text = f"{draft.path}/pieces", f"{draft.path}/text"
+    ordered = _counted(gathered, is_written, counts).sortWithinPartitions("piece", "line_no")
+    ordered.select("piece", "line").write.partitionBy("piece").text(pieces)
+    copies = map(unquote, scan_text(spark, pieces).inputFiles())
+    files.publish_parts(spark, sorted(copies, key=_piece_order), text)
+    files.publish(spark, text, target)
+    draft.remove()
+    return Extract(**counts.get)
+
 
+def _piece_order(path: str) -> tuple:
+    *_, folder, name = path.split("/")
+    section, place, bin_no, part, start, rname = unquote(folder).removeprefix("piece=").split("_", 5)
+    return int(section), int(place), rname, int(bin_no), int(part), int(start), len(name), name
+
+
+def _sort_bins(bins: str, preamble: DataFrame, places: Measured, is_written: str, output: str) -> Extract:
+    """Sort the rows of bins whose order is not known."""
+    # A row that is left out has only to be counted, so it enters the sort without its text.
+    rows = _bin_rows(bins, places).withColumns(
+        {name: F.expr(f"if({is_written}, {name}, NULL)") for name in ("rname", "pos", "line")}
+    )
+    first = preamble.selectExpr("line", "line_no AS place", f"{_HEADER} AS section")
+    ordered = arranged(rows.unionByName(first, allowMissingColumns=True), ["section", "place", "rname", "pos", "line"])
     counts = Observation()
-    ordered.observe(
-        counts,
-        F.expr("count_if(section = 0) AS n_header_lines"),
-        F.expr(f"count_if(section > 0 AND {is_written}) AS n_rows"),
-        F.expr("count_if(section = 2) AS n_unknown_contig"),
-    ).where(is_written).select("line").write.text(output)
-    extract = Extract(**counts.get)
-    if extract.n_unknown_contig:
-        fate = "kept after the known contigs" if keep_unknown else "left out"
-        log.warning("%d rows on contigs that the header lacks were %s", extract.n_unknown_contig, fate)
-    return extract
+    _counted(ordered, is_written, counts).select("line").write.text(output)
+    return Extract(**counts.get)
 
 
 def merge_bin_files(spark: SparkSession, folder: str, output: str, prefix: str = "") -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from readspark import config, files
 from readspark.errors import InputError, OptionError, OutputExistsError
+from readspark.functions import sam
 from readspark.operators import headers, hits, junctions, records
 from readspark.operators.segments import segment_gaps
 from readspark.operators.transcripts import transcript_models
@@ -13,10 +14,11 @@ from readspark.plans import inputs, loading, mapping, reports, sorting
 from readspark.queries import hits as hit_queries
 from readspark.queries.hits_sql import BEST_HITS_PER_READ, COMPILE_ACCEPTED_HITS, PAIR_MATES
 from readspark.queries.junctions_sql import JUNCTION_DATABASE
+from readspark.session import overridden
 from readspark.sources.sam import dictionary
 from readspark.sources.tables import SCHEMAS, empty_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.labs import table_rows, text_lines
+from tests.labs import WITHOUT_SHORTCUTS, table_rows, text_lines
 
 
 @pytest.mark.parametrize(
@@ -79,6 +81,31 @@ def test_extract_counts_the_rows_on_unknown_contigs(spark, tmp_path, keep_unknow
     assert text_lines(tmp_path / "out") == header + [lines[at] for at in order]
 
 
+@pytest.mark.parametrize(("keep_unknown", "settings"), [(True, {}), (False, WITHOUT_SHORTCUTS)])
+def test_extract_joins_sorted_bins_without_sorting_again(spark, tmp_path, monkeypatch, keep_unknown, settings):
+    known, unknown = ["z_1", "a %41:/+"], ["c", "c_0"]
+    header = [f"@SQ\tSN:{contig}" for contig in known]
+    positions = [-150, -3, 5, 99, 950, 1001] + [120] * 60
+    rows = [
+        (f"read{n * 37 % 50}", 0, contig, pos, 0, "*", "*", 0, 0, "ACGT", "IIII")
+        for n, pos in enumerate(positions)
+        for contig in ["*", *unknown, *known]
+    ]
+    alignments = spark.createDataFrame(rows, sam.FIELDS).selectExpr("*", "array() AS tags")
+    bins, output = str(tmp_path / "my bins"), tmp_path / "my text"
+    sorting.sort_into_bins(alignments, spark.createDataFrame(enumerate(header), ["line_no", "line"]), bins, 100, 7)
+
+    monkeypatch.setattr(sorting, "arranged", lambda *_: pytest.fail("the rows were sorted again"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "900", **settings}):
+        extract = sorting.extract_ordered_sam(spark, bins, str(output), keep_unknown)
+
+    contigs = [*known, *unknown * keep_unknown, "*"]
+    expected = sorted((contigs.index(row[2]), row[3], "\t".join(map(str, row))) for row in rows if row[2] in contigs)
+    assert text_lines(output) == header + [line for *_, line in expected]
+    assert extract == sorting.Extract(n_header_lines=2, n_rows=len(expected), n_unknown_contig=2 * len(positions))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["my bins", "my text"]
+
+
 def test_a_merge_rewrites_only_changed_bins_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def merge(*rows, bin_size=100):
         full = [
