@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections import defaultdict
@@ -28,18 +29,27 @@ _INDENTS = {"blockquote": 2, "dd": 2}
 _MAX_INDENT, _MAX_COLUMN, _MAX_TABLE, _MAX_SPAN = 80, 80, 1000, 1000
 
 _SPACES = re.compile(r"[\t\n\r\f ][\t\n\r\f ]+|[\t\n\r\f]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|opacity|text-align|white-space)\s*+:\s*+([\w.-]+)")
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|opacity|text-align|white-space)\s*+:\s*+([\w.-]+)\s*+(!)?")
+_SELECTOR_NAME = re.compile(r"[.#]?[\w-]++")
+_SELECTOR = re.compile(f"(?:{_SELECTOR_NAME.pattern})++")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
+# Rules rank by specificity and then by their order. A style attribute ranks above them all.
+_INLINE_RANK = (math.inf,)
+
+# Under one name of each selector: all its names, and (rank, value) by (is important, property).
+_Rules = dict[str, list[tuple[frozenset[str], dict[tuple[bool, str], tuple]]]]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add `text`, all that a reader would see of the page in `html`. It needs no shuffle.
 
     Blocks start new lines and paragraphs are set off by a blank one. List items are indented behind
     their bullet or number, table cells are padded into columns, and preformatted text stays as it
-    is. Scripts, comments and whatever attributes, inline styles or style-sheet rules for one tag,
-    class or id hide are left out. Menus and footers are visible, so they stay.
+    is. Scripts, comments and whatever attributes, inline styles or style sheets hide are left out.
+    Rules cascade as in a browser, but only those that select by an element's own tag, classes and
+    id count. Menus and footers are visible, so they stay.
 
     Any string gives a result, however long, deep or broken its markup is. A null or empty page
     gives an empty text. Each row is rendered alone, so ids, ties and repeated rows do not matter.
@@ -108,33 +118,45 @@ class _Context:
     """What an element inherits from those around it."""
 
     canvas: _Canvas
-    rules: dict[str, dict[str, str]]
+    rules: _Rules
     is_visible: bool = True
     list: _List | None = None
     table: list[list[_Cell]] | None = None
 
 
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations that matter for layout, by selector. Rules inside `@media` are conditional and skipped."""
-    rules, depth = {}, 0
-    for rule in _CSS_COMMENT.sub("", " ".join(sheets)).split("}"):
+def _declared(css: str) -> dict[tuple[bool, str], str]:
+    return {(bool(important), name): value for name, value, important in _DECLARATION.findall(css.lower())}
+
+
+def _style_rules(sheets: list[str]) -> _Rules:
+    """The declarations that matter for layout. Rules inside `@media` are conditional and skipped."""
+    by_selector, depth = defaultdict(dict), 0
+    for number, rule in enumerate(_CSS_COMMENT.sub("", " ".join(sheets)).split("}")):
         *openers, body = rule.split("{")
-        if depth == 0 and len(openers) == 1 and (declarations := dict(_DECLARATION.findall(body.lower()))):
-            for selector in openers[0].rpartition(";")[2].split(","):
-                rules.setdefault(selector.strip(), {}).update(declarations)
+        if depth == 0 and len(openers) == 1 and (declared := _declared(body)):
+            for selector in filter(_SELECTOR.fullmatch, map(str.strip, openers[0].rpartition(";")[2].split(","))):
+                parts = _SELECTOR_NAME.findall(selector)
+                names = frozenset(name if name[0] in ".#" else name.lower() for name in parts)
+                rank = selector.count("#"), selector.count("."), len(names), number
+                by_selector[names].update({key: (rank, value) for key, value in declared.items()})
         depth = max(depth + len(openers) - 1, 0)
+    rules = defaultdict(list)
+    for names, ranked in by_selector.items():
+        min((rules[name] for name in names), key=len).append((names, ranked))
     return rules
 
 
-def _style(element: Element, rules: dict[str, dict[str, str]]) -> dict[str, str]:
-    style, attributes = {}, element.attributes
+def _style(element: Element, rules: _Rules) -> dict[str, str]:
+    found, attributes = [], element.attributes
     if rules:
         classes = [f".{name}" for name in attributes.get("class", "").split()]
-        for selector in (element.tag, *classes, f"#{attributes.get('id', '')}"):
-            style.update(rules.get(selector, ()))
+        own = {element.tag, *classes, f"#{attributes.get('id', '')}"}
+        for ranked in (ranked for name in own for names, ranked in rules.get(name, ()) if names <= own):
+            found += [(important, rank, name, value) for (important, name), (rank, value) in ranked.items()]
     if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
-    return style
+        inline = _declared(attributes["style"])
+        found += [(important, _INLINE_RANK, name, value) for (important, name), value in inline.items()]
+    return {name: value for *_, name, value in sorted(found)}
 
 
 def _is_rendered(element: Element, style: dict[str, str]) -> bool:

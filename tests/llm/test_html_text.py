@@ -74,6 +74,24 @@ def test_hidden_content_is_left_out(hidden):
     assert render_html(f"{hidden}<i>yes</i>") == "yes"
 
 
+@pytest.mark.parametrize(
+    ("sheet", "attributes", "is_shown"),
+    [
+        (".tab.active{display:block} .tab{display:none}", "class='tab active'", True),
+        (".tab.active{display:block} .tab{display:none}", "class=tab", False),
+        (".off{display:none} .on{display:block}", "class='on off'", True),
+        (".on{display:block} .off{display:none}", "class='off on'", False),
+        ("#main{opacity:1} p.fade{opacity:0}", "id=main class=fade", True),
+        ("P.ad{display:none}", "class=ad", False),
+        ("div.ad, nav .ad, .ad:hover{display:none}", "class=ad", True),
+        ("#main{display:none}", "id=main style=display:block", True),
+        (".off{display:none !important} .off{display:block}", "class=off style=display:block", False),
+    ],
+)
+def test_styles_cascade_by_importance_specificity_and_order(sheet, attributes, is_shown):
+    assert render_html(f"<style>{sheet}</style><p {attributes}>text") == "text" * is_shown
+
+
 def test_visibility_can_be_restored_and_closed_details_show_their_summary():
     assert render_html("<p style=visibility:hidden>no<b style=visibility:visible>yes</b>") == "yes"
     assert render_html("<details><summary>yes</summary>no</details>") == "yes"
