@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import re
 import zlib
+from base64 import b16encode, b32encode
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -23,6 +25,13 @@ UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag",
 # Query parameters that only tell where a visitor came from.
 _TRACKING_PARAMETER = "^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 
+# Some crawlers give a revisit the digest of the 304 response's own empty body, which validates nothing.
+_EMPTY_DIGESTS = tuple(
+    f"{algorithm.upper()}:{spell(hashlib.new(algorithm).digest()).decode().rstrip('=')}"
+    for algorithm in ("sha1", "sha256")
+    for spell in (b16encode, b32encode)
+)
+
 _COLUMNS = "record_id record_type url captured_at profile payload_digest http_status headers payload fault".split()
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,15})\s*$", re.IGNORECASE | re.MULTILINE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -140,7 +149,8 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     The original of a revisit is the latest complete 200 response for its canonical URL that is at
     least a millisecond earlier. Of responses that tie, the highest record id counts. The strongest
     validator that both have must agree: payload digest, then entity tag (compared weakly), then
-    last-modified date. An older response is never tried instead. The `resolution` is:
+    last-modified date. A revisit's digest of an empty body is no validator. An older response is
+    never tried instead. The `resolution` is:
 
     - `resolved`, or `unverified` if they have no validator in common. These rows have the
       original's `payload`, and its `headers` with the updatable ones replaced by the revisit's.
@@ -209,7 +219,8 @@ def _resolution() -> str:
     tags = [f"""btrim(regexp_replace({header(side, 'etag')}, '^W/', ''), '"')""" for side in sides]
     dates = [header(side, "last-modified") for side in sides]
     algorithms = [f"upper(substring_index({digest}, ':', 1))" for digest in ("payload_digest", "original_digest")]
-    digests = f"if({' = '.join(algorithms)}, upper(payload_digest) = upper(original_digest), NULL)"
+    comparable = f"{' = '.join(algorithms)} AND btrim(upper(payload_digest), '=') NOT IN {_EMPTY_DIGESTS}"
+    digests = f"if({comparable}, upper(payload_digest) = upper(original_digest), NULL)"
     agrees = f"coalesce({digests}, {' = '.join(tags)}, {' = '.join(dates)})"
     return f"""CASE WHEN canonical_url IS NULL OR at IS NULL OR fault IS NOT NULL THEN 'malformed'
         WHEN NOT coalesce(endswith(profile, '/server-not-modified') OR http_status = 304, false) THEN 'other_profile'
