@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readspark.llm.license_texts import known_texts
+from readspark.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 from readspark.llm.rows import row_key
 from readspark.operators.skew import join_measured
 from readspark.scratch import measure
@@ -63,9 +63,11 @@ def license_digests(wordings: DataFrame) -> DataFrame:
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """The digests of common short licences, file headers and one-sentence notices."""
+    """The digests of common licences, file headers and one-sentence notices."""
     licenses, texts = zip(*known_texts())
-    return license_digests(spark.createDataFrame(pa.table({"license": licenses, "text": texts})))
+    short = license_digests(spark.createDataFrame(pa.table({"license": licenses, "text": texts})))
+    licenses, digests = zip(*LONG_TEXT_DIGESTS)
+    return short.union(spark.createDataFrame(pa.table({"license": licenses, "digest": digests})))
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:

@@ -1,14 +1,18 @@
 import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
-from readspark.llm.license_texts import FULL_TEXTS
+import pytest
+
+from readspark.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS
 from readspark.llm.licenses import license_digests, scan_licenses
 from readspark.llm.queries import license_scan
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ROWS, prose
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_respelled_licences_match_and_changed_ones_do_not(documents):
@@ -34,6 +38,19 @@ def test_respelled_licences_match_and_changed_ones_do_not(documents):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no copies of the long licences")
+def test_long_licences_match_with_and_without_their_appendix(documents):
+    cases = {}
+    for name in dict(LONG_TEXT_DIGESTS):
+        for path in filter(Path.exists, {SYSTEM_LICENSES / name, SYSTEM_LICENSES / name.removesuffix(".0")}):
+            text = path.read_text()
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            cases |= {terms + end: name, textwrap.indent(text.upper(), "# "): name, text.replace(" not ", " "): None}
+    scanned = scan_licenses(documents(cases)).select("doc_id", "whole_text_license")
+    assert {"Apache-2.0", "GPL-3.0"} <= set(cases.values())
+    assert_same_rows(scanned, list(enumerate(cases.values())))
+
+
 def test_a_catalogue_of_ones_own_with_a_tie(at_scale, documents):
     wordings = [("B", "Do as you wish."), ("A", "do as you WISH"), ("Empty", "..."), ("Null", None), (None, "x")]
     catalogue = license_digests(at_scale.createDataFrame(wordings, "license string, text string"))
