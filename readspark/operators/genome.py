@@ -84,8 +84,15 @@ def with_block_letters(rows: DataFrame, tiles: Measured, blocks: str, name: str)
     )
 
 
-def with_letters(rows: DataFrame, tiles: Measured, start: str, length: str, name: str) -> DataFrame:
-    """Add `name`: `length` letters from `start`. Only the long ones among the distinct rows regroup."""
+def with_letters(
+    rows: DataFrame, tiles: Measured, start: str, length: str, name: str, longest: int | None = None
+) -> DataFrame:
+    """Add `name`: `length` letters from `start`. Only the long ones among the distinct rows regroup.
+
+    A caller that knows the `longest` length spares the rows a second pass if none of them is long.
+    """
+    if longest is not None and longest <= OVERHANG:
+        return with_short_letters(rows, tiles, start, length, name)
     block = f"array(named_struct('start', {start}, 'end', {start} + {length}))"
     short = with_short_letters(rows.where(f"{length} <= {OVERHANG}"), tiles, start, length, name)
     return short.union(with_block_letters(rows.where(f"{length} > {OVERHANG}"), tiles, block, name))

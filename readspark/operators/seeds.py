@@ -74,7 +74,8 @@ def candidate_windows(
         search.run(probes, probes.sample(1 / _SAMPLE_ONE_IN, 0), tiles, *_PROBE, "seen_head", "seen_tail")
         for search, probes in zip(searches, map(_probes, seeds))
     ]
-    texts = with_letters(measure(reduce(DataFrame.union, found)).rows, tiles, "hit_start", "length", "under")
+    matches = measure(reduce(DataFrame.union, found)).rows
+    texts = with_letters(matches, tiles, "hit_start", "length", "under", stored.facts["longest"])
     windows = (
         first_rows(texts.where(is_continuous("under")), [*_PROBE, "under"], ["contig", "hit_start"], copies)
         .groupBy(*_PROBE, "under")
