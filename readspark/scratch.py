@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from readspark import files
 from readspark.errors import OptionError
@@ -166,6 +166,8 @@ def _row_bytes(rows: DataFrame) -> str:
     for field in fields:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            terms.append(f"coalesce(16 + 9L * array_size(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce(4L * octet_length(string(`{field.name}`)), 0)")
     return " + ".join(terms)
