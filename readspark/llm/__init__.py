@@ -7,14 +7,16 @@ Operators take DataFrames with the columns `doc_id` and `text`, unless they say
 | `html_text` | The visible text of web pages, laid out as a browser would |
 | `warc` | Reading web archives and resolving their not-modified revisits |
 | `quality` | Quality rules, with verdicts on whole hosts |
-| `simhash` | Groups of near duplicates |
+| `simhash`, `minhash` | Groups of near duplicates, by fingerprints or by the similarity of shingle sets |
 | `repeats` | Cutting out long passages that occur more than once |
 | `decontamination` | Finding benchmark items in training text |
 | `pii` | Finding and masking personal data |
 | `licenses` | Recognising licence texts and notices |
 | `language_model` | Perplexity under a hierarchical Pitman-Yor model |
 | `mixing` | Drawing a training mixture from several sources |
+| `conversation_repair` | Finding the faults of conversations, and mending them with the cheapest edits |
+| `prefix_trie` | The first turns that conversations share, and what sharing them saves |
 
-`queries` binds each of them to a folder of Parquet tables. Nothing else in the library imports
-this subpackage.
+`queries` binds the document operators to a folder of Parquet tables. Nothing else in the library
+imports this subpackage.
 """

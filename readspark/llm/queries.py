@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readspark.llm import decontamination, html_text, language_model, licenses, mixing, pii, quality, repeats, simhash
+from readspark.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    licenses,
+    minhash,
+    mixing,
+    pii,
+    quality,
+    repeats,
+    simhash,
+)
 from readspark.scratch import materialize
 from readspark.sources.tables import table_path
 
@@ -32,6 +43,13 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.selectExpr("doc_id", fingerprint, "component_id", "group_size")
 
 
+def minhash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group when sets of 5-word shingles link from a Jaccard similarity of 85%."""
+    hashing = minhash.MinMaxHash(shingle_words=5, min_percent=85)
+    groups = minhash.near_duplicate_groups(load(spark, tables, "documents"), hashing)
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "group_size")
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """The words of each document that lie in 13-word windows of the benchmark, and the items they are from."""
     report = decontamination.contamination(load(spark, tables, "documents"), load(spark, tables, "benchmark"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readspark.scratch import Measured
+from readspark.scratch import Measured, measure
 
 TEXT_BYTES = "coalesce(binary(string(text)), X'')"
 
@@ -26,6 +26,23 @@ def rows_without(documents: DataFrame, key: Column, keys: Measured) -> DataFrame
     return _filtered(documents, key, keys, "left_anti")
 
 
+def keep_keepers(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `keeper` of each of the `groups`, which list every row's `row_key` and `group_size`, once each."""
+    members = groups.where("group_size > 1")
+    verdicts = measure(
+        members.groupBy("row_key", F.expr("row_key = keeper AS stays")).count().where("NOT stays OR count > 1"),
+        n_repeated_keepers="count_if(stays)",
+    )
+    kept = rows_without(documents, row_key(), verdicts)
+    if not verdicts.facts["n_repeated_keepers"]:
+        return kept
+    repeated = rows_with(documents, row_key(), measure(verdicts.rows.where("stays")))
+    # Of rows equal in id and text, the first by their JSON form stays, so that a rerun keeps the same.
+    wrapped = repeated.select(F.struct("*").alias("document"), row_key())
+    chosen = wrapped.groupBy("row_key").agg(F.expr("min_by(document, to_json(document)) AS document"))
+    return kept.union(chosen.select("document.*"))
+
+
 def _filtered(documents: DataFrame, key: Column, keys: Measured, how: str) -> DataFrame:
     wrapped = documents.select(F.struct("*").alias("document"), key)
     return wrapped.join(keys.lookup, "row_key", how).select("document.*")

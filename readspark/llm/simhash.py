@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from readspark.errors import OptionError
 from readspark.llm.batches import bounded_batches, per_document
 from readspark.llm.gray_index import PAGE_SIZE, near_links
-from readspark.llm.rows import TEXT_BYTES, row_key, rows_with, rows_without
+from readspark.llm.rows import TEXT_BYTES, keep_keepers, row_key
 from readspark.operators.components import components
 from readspark.operators.skew import join_measured
 from readspark.scratch import materialize, measure
@@ -79,13 +79,4 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     All columns stay as they are, whatever their names.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance).where("group_size > 1")
-    verdicts = measure(
-        groups.groupBy("row_key", F.expr("row_key = keeper AS stays")).count().where("NOT stays OR count > 1"),
-        n_repeated_keepers="count_if(stays)",
-    )
-    kept = rows_without(documents, row_key(), verdicts)
-    if not verdicts.facts["n_repeated_keepers"]:
-        return kept
-    repeated = rows_with(documents, row_key(), measure(verdicts.rows.where("stays")))
-    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return keep_keepers(documents, near_duplicate_groups(documents, shingle_words, max_distance))
