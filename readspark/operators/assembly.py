@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from readspark.config import Splicing
 from readspark.functions import cigar
 from readspark.operators.ambiguity import transcript_abundance
 from readspark.operators.columns import evaluate_once
+from readspark.operators.components import components
 from readspark.operators.coverage import AXIS
-from readspark.operators.hits import FRAGMENT, blocks_of, hits_of
+from readspark.operators.hits import FRAGMENT, blocks_of, hits_of, introns_of
 from readspark.operators.intervals import highest_overlapping, index_intervals, indexed_intervals, islands, overlap_join
 from readspark.operators.junctions import junction_support
-from readspark.operators.numbering import running_totals
 from readspark.operators.skew import equal_sets, join_measured
+from readspark.operators.splice_graph import decompose
 from readspark.operators.transcripts import TRANSCRIPT_LENGTH, describe_transcripts
-from readspark.scratch import Measured, measure, measure_afresh
+from readspark.scratch import Measured, measure
 
 _STRANDED = [*AXIS, "strand"]
+_LOCUS = [*AXIS, "locus"]
+_EXONS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_ISOFORM = pa.schema({"experiment": pa.int64(), "contig": pa.string(), "strand": pa.string(), "exons": _EXONS})
 
 
 def assemble_transcripts(
@@ -26,11 +32,11 @@ def assemble_transcripts(
 ) -> DataFrame:
     """Each experiment's isoforms with their exons, `est_fragments` and `fpkm`.
 
-    Coverage islands stand for exons, and credible junctions connect them. An isoform grows from each
-    junction, from each two that reads show in a row, and from each splice site that enough reads run
-    through, which gives retained introns and other first and last exons. It is extended both ways
-    through the strongest junctions, so the isoforms explain all this evidence without listing every
-    path. Islands without a junction are single-exon transcripts.
+    Coverage islands stand for exons, and credible junctions connect them into loci. Each fragment is
+    reduced to its *phase*: the junctions that its two mates cross and the splice sites that they run
+    through. The flow of fragments over a locus is then decomposed into paths that hold every credible
+    phase, so exons that mates link stay together. A locus is as large as its genes, however deeply they
+    are sequenced. Islands without a junction are single-exon transcripts.
 
     Fragments are then shared among the isoforms that they fit, and isoforms that are left with under
     `min_fragments` are dropped. `unexplained_fragments` counts those of the experiment that no
@@ -42,19 +48,11 @@ def assemble_transcripts(
     exonic = index_intervals(islands(padded, AXIS).selectExpr(*AXIS, "start", f"end - {bridge} AS end"))
     sides = _junction_sides(hits, exonic, splicing)
 
-    unspliced = _read_through(hits, sides, splicing)
-    paths = _follow_junctions(sides, unspliced)
-    starts = paths.rows.where("direction > 0").selectExpr(*_STRANDED, "junction AS first", "junction AS second")
-    grown = starts.unionByName(_neighbouring_junctions(hits))
-    for direction, seed, side in ((-1, "first", "l"), (1, "second", "r")):
-        onward = paths.rows.where(f"direction = {direction}")
-        onward = onward.selectExpr(*_STRANDED, f"junction AS {seed}", f"struct(path, bound) AS {side}")
-        grown = grown.join(paths.bounding(onward).lookup, [*_STRANDED, seed])
-    seeds = "filter(array_distinct(array(first, second)), _seed -> _seed.intron_start < _seed.intron_end)"
+    located = _with_loci(sides)
     spliced = (
-        grown.selectExpr("*", f"concat(reverse(l.path), {seeds}, r.path) AS chain")
-        .selectExpr(*_STRANDED, f"{cigar.between_introns('chain', 'l.bound', 'r.bound')} AS exons")
-        .distinct()
+        located.rows.groupBy(*_LOCUS)
+        .cogroup(_phases(hits, located, splicing).groupBy(*_LOCUS))
+        .applyInArrow(lambda sides, phases: _locus_isoforms(sides, phases, splicing), from_arrow_schema(_ISOFORM))
     )
     single_exon = (
         indexed_intervals(exonic)
@@ -85,16 +83,12 @@ def _junction_sides(hits: DataFrame, exonic: Measured, splicing: Splicing) -> Da
         .selectExpr(
             *_STRANDED,
             "struct(start AS intron_start, end AS intron_end) AS junction",
-            "n_reads",
-            "n_reads < rival_reads AS is_minor",
             "stack(2, 1, end, end + 1, -1, start - 1, start) AS (direction, start, end)",
         )
     )
     sides = overlap_join(first_exonic, exonic, AXIS).selectExpr(
         *_STRANDED,
         "junction",
-        "n_reads",
-        "is_minor",
         "direction",
         "start AS position",
         "target_start AS island",
@@ -104,72 +98,44 @@ def _junction_sides(hits: DataFrame, exonic: Measured, splicing: Splicing) -> Da
     return measure(sides.where("n_sides = 2")).rows
 
 
-def _read_through(hits: DataFrame, sides: DataFrame, splicing: Splicing) -> DataFrame:
-    """An empty junction just inside each splice site that enough reads cover with an anchor on both sides."""
-    blocks = blocks_of(hits, "experiment").groupBy(*AXIS, "start", "end").agg(F.expr("count(*) AS n_blocks"))
-    site = "position + int(direction < 0)"
-    around = sides.selectExpr("*", f"{site} - {splicing.anchor} AS start", f"{site} + {splicing.anchor} AS end")
-    return measure(
-        overlap_join(blocks, index_intervals(around), AXIS)
-        .where(f"shared_len = {2 * splicing.anchor}")
-        .groupBy(*sides.columns)
-        .agg(F.expr("sum(n_blocks) AS n_through"))
-        .where(f"100 * n_through >= {splicing.min_isoform_percent} * n_reads")
-        .selectExpr(*_STRANDED, "island", "island_end", "position - direction AS position")
-        .distinct()
-        .selectExpr("*", "struct(position AS intron_start, position AS intron_end) AS junction")
-        .selectExpr("*", "explode(array(1, -1)) AS direction")
-    ).rows
+def _with_loci(sides: DataFrame) -> Measured:
+    """Add `locus`: the start of the first island that junctions connect with this one."""
+    links = sides.groupBy(*AXIS, "junction").agg(F.expr("min(island) AS a"), F.expr("max(island) AS b"))
+    roots = measure(components(links, AXIS).withColumnRenamed("node", "island"))
+    rooted = join_measured(sides, roots, [*AXIS, "island"], "left")
+    return measure(rooted.selectExpr(*sides.columns, "coalesce(root, island) AS locus"))
 
 
-def _neighbouring_junctions(hits: DataFrame) -> DataFrame:
-    """The `first` and `second` of each two junctions that follow each other in a hit, for any strand."""
-    return (
-        hits.where("cigar LIKE '%N%N%'")
-        .transform(evaluate_once, introns=cigar.introns("cigar", "hit_start"))
-        .selectExpr("*", "posexplode(slice(introns, 2, size(introns))) AS (i, second)")
-        .selectExpr(*AXIS, "introns[i] AS first", "second")
-        .where("first.intron_end < second.intron_start")
-        .distinct()
-        .selectExpr("*", "explode(array('+', '-', '.')) AS strand")
-    )
+def _phases(hits: DataFrame, sides: Measured, splicing: Splicing) -> DataFrame:
+    """Each locus's distinct lists of `edges` that a fragment shows, with their `n_fragments`.
 
+    A splice site that a read covers with an anchor on both sides is an empty edge.
+    """
+    junctions = sides.bounding(sides.rows.where("direction > 0").select(*_LOCUS, "junction.*"))
+    crossed = join_measured(introns_of(hits, *FRAGMENT), junctions, [*AXIS, "intron_start", "intron_end"])
+    sites = sides.rows.selectExpr(*_LOCUS, "position + int(direction < 0) AS site").distinct()
+    around = sites.selectExpr("*", f"site - {splicing.anchor} AS start", f"site + {splicing.anchor} AS end")
+    covered = overlap_join(blocks_of(hits, *FRAGMENT), index_intervals(around), AXIS)
+    return measure(
+        crossed.select(*_LOCUS, "qname", "intron_start", "intron_end")
+        .union(covered.where(f"shared_len = {2 * splicing.anchor}").select(*_LOCUS, "qname", "site", "site"))
+        .groupBy(*_LOCUS, "qname")
+        .agg(F.expr("sort_array(collect_set(struct(intron_start, intron_end))) AS edges"))
+        .groupBy(*_LOCUS, "edges")
+        .agg(F.expr("count(*) AS n_fragments"))
+    ).rows
 
-def _follow_junctions(sides: DataFrame, unspliced: DataFrame) -> Measured:
-    """The `path` of junctions that continues each junction in each direction, and its far `bound`.
 
-    A sweep through every island finds the way out for each way in: the nearest junction ahead
-    that no rival beats, or else the nearest. Paths then double in length until all have ended.
-    """
-    bound = "if(direction > 0, island_end, island) AS bound"
-    ways_in = unspliced.union(sides.select(*unspliced.columns))
-    ways_in = ways_in.selectExpr(*_STRANDED, "island", "direction", "-direction * position AS at", "junction", bound)
-    ways_out = sides.selectExpr(
-        *_STRANDED,
-        "island",
-        "-direction AS direction",
-        "direction * position AS at",
-        "struct(is_minor, -direction * position AS remoteness, -n_reads AS weakness, junction) AS way",
-    )
-    sweep = ways_in.unionByName(ways_out, allowMissingColumns=True)
-    walk = [*_STRANDED, "direction"]
-    paths = (
-        running_totals(sweep, [*walk, "island"], "at", best=("min", "way"))
-        .where("way IS NULL")
-        .selectExpr(*walk, "junction", "best.junction AS last", "array_compact(array(best.junction)) AS path", "bound")
-    )
-    while True:
-        stored = measure_afresh(paths, n_open="count(last)")
-        if not stored.facts["n_open"]:
-            return stored
-        onward = stored.lookup.selectExpr(*walk, "junction AS last", "struct(last, path, bound) AS onward")
-        paths = stored.rows.join(onward, [*walk, "last"], "left").selectExpr(
-            *walk,
-            "junction",
-            "onward.last",
-            "coalesce(concat(path, onward.path), path) AS path",
-            "coalesce(onward.bound, bound) AS bound",
-        )
+def _locus_isoforms(sides: pa.Table, phases: pa.Table, splicing: Splicing) -> pa.Table:
+    rows = sides.to_pylist()
+    islands = sorted({(row["island"], row["island_end"]) for row in rows})
+    strands = {tuple(row["junction"].values()): row["strand"] for row in rows}
+    counts = {tuple(tuple(edge.values()) for edge in row["edges"]): row["n_fragments"] for row in phases.to_pylist()}
+    found = [
+        {**rows[0], "strand": strand, "exons": exons}
+        for strand, exons in decompose(islands, strands, counts, splicing.min_isoform_percent)
+    ]
+    return pa.Table.from_pylist(found, _ISOFORM)
 
 
 def _fragment_fits(hits: DataFrame, models: DataFrame) -> DataFrame:
