@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.operators.columns import evaluate_once
+from readspark.reporting import log
 from readspark.scratch import Measured, measure
 
 _SEEDING_PASSES = 5
 _SEEDING_TRIES = 10
 _SEEDING_STEPS = 20
-_MAX_ITERATIONS = 200
 _MOVED_SHARE = 0.005
 _SAME_PROFILE = 1e-18
 
@@ -51,12 +51,12 @@ def _nearest(centres: dict[int, Sequence[float]]) -> str:
     return f"array_min(array({', '.join(scored)}))"
 
 
-def cluster_profiles(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, n_clusters: int = 6, max_iterations: int = 200) -> DataFrame:
     """k-means: each gene's `cluster_id`, the cluster's lowest gene, and `sq_distance` to its mean.
 
     Each iteration aggregates all genes and brings back only the cluster means. A cluster that has
     run empty starts again at the gene that is farthest from its own centre. The search stops once
-    hardly any gene is nearer to another cluster's mean.
+    hardly any gene is nearer to another cluster's mean, or with a warning after `max_iterations`.
     """
     genes = measure(profiles)
     if not genes.n_rows:
@@ -66,7 +66,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
     mean = f"array({', '.join(f'round(avg(profile[{i}]), 12)' for i in range(len(centres[0])))}) AS mean"
     summary = mean, "min(gene_no) AS name", "max(struct(distance, profile)) AS outlier"
 
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         assigned = evaluate_once(genes.spread, nearest=_nearest(centres)).select("*", "nearest.*")
         clusters = assigned.groupBy("cluster").agg(*map(F.expr, summary)).collect()
         centres = {row.cluster: row.mean for row in clusters}
@@ -75,6 +75,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
             centres[max(centres) + 1] = outlier.profile
         elif assigned.where(f"cluster != {_nearest(centres)}.cluster").count() <= _MOVED_SHARE * genes.n_rows:
             break
+    else:
+        log.warning("the gene clusters had not settled after %d iterations", max_iterations)
 
     names = " ".join(f"WHEN {row.cluster} THEN {row.name}L" for row in clusters)
     distances = " ".join(f"WHEN {row.cluster} THEN {_squared_distance(row.mean)}" for row in clusters)
