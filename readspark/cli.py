@@ -1,7 +1,7 @@
 """Run the jobs from a shell: `python -m readspark JOB ...`, or the same through spark-submit.
 
 Parquet files and folders of them are read as tables, any other input as its usual text format.
-Several read files are separated by commas.
+Several read files are separated by commas. A stored index may stand for any genome.
 """
 
 from __future__ import annotations
@@ -16,30 +16,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readspark import files
 from readspark.config import (
+    MIN_MAPPABLE_LENGTH,
     Acceptance,
+    ClosureSearch,
     CoverageSearch,
+    FusionPairs,
     FusionRules,
     HitLimits,
     Library,
     MateRules,
     ReadFilter,
+    Scoring,
     Segments,
     Splicing,
     require,
 )
 from readspark.errors import ReadsparkError
-from readspark.plans import color, expression, inputs, loading, mapping, preparation, reports, sorting, spliced
+from readspark.operators.color_decoding import SUBSTITUTION_COST
+from readspark.operators.partial import align_partially
+from readspark.operators.placement import unplaced
+from readspark.plans import (
+    color,
+    expression,
+    indexing,
+    inputs,
+    loading,
+    mapping,
+    preparation,
+    regions,
+    reports,
+    sorting,
+    spliced,
+)
 from readspark.queries.catalog import all_queries, writes_files
 from readspark.session import build_session
 from readspark.sinks.formats import ALIGNMENT_FORMATS
-from readspark.sources.lines import read_lines
+from readspark.sinks.writers import write_table
 
 # Every field of these option groups is a flag, with the prefix that keeps its name unique.
 _FLAG_PREFIXES = {
-    **dict.fromkeys((ReadFilter, HitLimits, Splicing, Library, Acceptance, FusionRules), ""),
+    **dict.fromkeys((ReadFilter, HitLimits, Splicing, Library, Acceptance, FusionRules, FusionPairs), ""),
     Segments: "segment_",
     CoverageSearch: "coverage_",
+    ClosureSearch: "closure_",
     MateRules: "mate_",
+    Scoring: "scoring_",
 }
 _JOB_GROUPS = {field.name: type(field.default) for field in fields(spliced.SplicedJob) if is_dataclass(field.default)}
 
@@ -77,9 +98,7 @@ def _load_fastq(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _check_reads(spark: SparkSession, given: argparse.Namespace) -> None:
     """Check the format and read lengths of the `.fq` files in a folder."""
-    files.require_inputs(spark, given.folder)
-    lines = read_lines(spark, given.folder, relative_to=given.folder).where("endswith(path, '.fq')")
-    if not loading.check_read_files(lines, given.output).where(loading.UNUSABLE_FILE).isEmpty():
+    if not loading.check_read_files(spark, given.folder, given.output).where(loading.UNUSABLE_FILE).isEmpty():
         raise ReadsparkError(f"some read files are unusable; see {given.output}/errors")
 
 
@@ -96,6 +115,39 @@ def _map(spark: SparkSession, given: argparse.Namespace) -> None:
     mapping.map_to_genome(reads, genome, given.output, limits)
 
 
+def _map_by_score(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Map reads to a genome with gaps and penalties by base quality."""
+    scoring, *options = [_options(given, group) for group in (Scoring, ReadFilter, Library, MateRules)]
+    references = inputs.open_genome(spark, given.genome), inputs.open_experiments(spark, given.experiments)
+    mapping.map_with_qualities(_reads(spark, given), *references, given.output, scoring, given.max_hits, *options)
+
+
+def _map_parts(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Find the parts that align of the reads that don't map whole."""
+    limits, scoring = _options(given, HitLimits), Scoring(exact_run=given.exact_run)
+    files.refuse_outputs(spark, given.output)
+    genome = inputs.open_genome(spark, given.genome)
+    reads, tiles = mapping.mapping_inputs(_reads(spark, given), genome, "experiment", "mate", "name")
+    write_table(align_partially(unplaced(reads, tiles, limits), tiles, limits, scoring).drop("letters"), given.output)
+
+
+def _index(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Index a genome once, for any number of later runs."""
+    indexing.build_index(inputs.open_genome(spark, given.genome), given.output, given.mismatches, given.shortest)
+
+
+def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write the genome's sequence from its index."""
+    indexing.restore_genome(spark, given.index, given.output)
+
+
+def _closures(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Find the introns that could close the gaps between distant mates."""
+    options = [_options(given, group) for group in (ClosureSearch, MateRules)]
+    references = inputs.open_genome(spark, given.genome), inputs.open_experiments(spark, given.experiments)
+    reports.search_closures(inputs.open_alignments(spark, given.alignments), *references, given.output, *options)
+
+
 def _cascade(spark: SparkSession, given: argparse.Namespace) -> None:
     """Map reads to the known transcripts first, then to the genome, then by segments."""
     options = [_options(given, group) for group in (ReadFilter, HitLimits, Segments)]
@@ -113,7 +165,13 @@ def _sort(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, given: argparse.Namespace) -> None:
     """Join sorted bins into one coordinate-ordered SAM text."""
-    sorting.extract_ordered_sam(spark, given.bins, given.output, given.keep_unknown)
+    sorting.extract_ordered_sam(spark, given.bins, given.output, given.keep_unknown, given.part_lines)
+
+
+def _fetch(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Fetch the hits in listed regions from an ordered SAM text."""
+    files.refuse_outputs(spark, given.output)
+    write_table(regions.fetch_regions(given.store, inputs.open_regions(spark, given.regions)), given.output)
 
 
 def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -159,7 +217,7 @@ def _align_colors(spark: SparkSession, given: argparse.Namespace) -> None:
         inputs.open_sites(spark, given.known_sites, junction=given.junction_list),
     )
     reads = inputs.open_color_reads(spark, given.files, given.qualities)
-    color.align_colors(reads, *references, given.output, *options)
+    color.align_colors(reads, *references, given.output, *options, given.keep_colors, given.substitution_cost)
 
 
 def _fusions(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -169,6 +227,13 @@ def _fusions(spark: SparkSession, given: argparse.Namespace) -> None:
     mapping.find_fusions(reads, inputs.open_genome(spark, given.genome), given.output, *options)
 
 
+def _resolve_fusions(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Call fusions from split reads together with the mates that straddle them."""
+    options = [_options(given, group) for group in (FusionRules, FusionPairs, MateRules, ReadFilter)]
+    references = inputs.open_genome(spark, given.genome), inputs.open_experiments(spark, given.experiments)
+    mapping.resolve_fusions(_reads(spark, given), *references, given.output, *options)
+
+
 def _resume(spark: SparkSession, given: argparse.Namespace) -> None:
     """Continue a stopped alignment after its last finished stage."""
     spliced.resume(spark, given.output)
@@ -242,10 +307,18 @@ def _add_references(parser: argparse.ArgumentParser, needs_annotation: bool = Fa
     parser.add_argument("--junction-list", help="a tab-separated list of known junctions")
 
 
-def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bool) -> None:
-    _add_references(parser, needs_annotation)
+def _add_mates(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mates", help="the files of second mates, if the reads are files")
+
+
+def _add_libraries(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--libraries", dest="experiments", help="an experiments table that says how each was made")
+
+
+def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bool) -> None:
+    _add_references(parser, needs_annotation)
+    _add_mates(parser)
+    _add_libraries(parser)
     parser.add_argument("--read-groups", help="an experiments table with the read group of each experiment")
     parser.add_argument("--insertion-list", help="a tab-separated list of known insertions to align across")
     parser.add_argument("--deletion-list", help="a tab-separated list of known deletions to align across")
@@ -256,8 +329,10 @@ def _add_alignment_options(parser: argparse.ArgumentParser, needs_annotation: bo
     parser.add_argument("--no-novel-junctions", dest="novel_junctions", action="store_false")
     parser.add_argument("--no-annotation-junctions", dest="annotation_junctions", action="store_false")
     parser.add_argument("--coverage-search", action="store_true", help="also find introns between coverage islands")
+    parser.add_argument("--closure-search", action="store_true", help="also find introns between distant mates")
     parser.add_argument("--microexon-search", action="store_true", help="also find exons shorter than a segment")
     parser.add_argument("--indel-search", action="store_true", help="align the remaining reads with a short gap")
+    parser.add_argument("--by-score", action="store_true", help="align all reads with gaps and by base quality")
     _add_output_options(parser)
     _add_options(parser, *_JOB_GROUPS.values())
 
@@ -284,13 +359,28 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_options(job("prepare", _prepare, "reads", "output"), ReadFilter)
     _add_options(job("map", _map, "genome", "reads", "output"), HitLimits)
+    index = job("index", _index, "genome", "output")
+    index.add_argument("--mismatches", type=int, default=HitLimits.mismatches, help="the most that a run may allow")
+    index.add_argument("--shortest", type=int, default=MIN_MAPPABLE_LENGTH, help="sequence that a run may search")
+    job("restore-genome", _restore, "index", "output")
+    by_score = job("map-by-score", _map_by_score, "genome", "reads", "output")
+    by_score.add_argument("--max-hits", type=int, default=HitLimits.max_hits, help="default %(default)s")
+    _add_options(by_score, Scoring, ReadFilter, Library, MateRules)
+    parts = job("map-parts", _map_parts, "genome", "reads", "output")
+    parts.add_argument("--exact-run", type=int, default=Scoring.exact_run, help="letters in a row that must match")
+    _add_options(parts, HitLimits)
+    closures = job("closures", _closures, "genome", "alignments", "output")
+    _add_options(closures, ClosureSearch, MateRules)
     cascade = job("cascade", _cascade, "genome", "reads", "annotation", "output")
     cascade.add_argument("--transcriptome-only", action="store_true")
     _add_options(cascade, ReadFilter, HitLimits, Segments)
 
     sort = job("sort", _sort, "alignments", "output")
     sort.add_argument("--tasks", type=int, default=100, help="sorting tasks, default %(default)s")
-    job("extract", _extract, "bins", "output").add_argument("--keep-unknown", action="store_true")
+    extract = job("extract", _extract, "bins", "output")
+    extract.add_argument("--keep-unknown", action="store_true")
+    extract.add_argument("--part-lines", type=int, default=sorting.PART_LINES, help="default %(default)s")
+    job("fetch", _fetch, "store", "regions", "output")
     merge = job("merge", _merge, "alignments", "store")
     accept = job("accept", _accept, "alignments", "output")
     accept.add_argument("--lower-scores", action="store_true", help="also accept hits below a read's best score")
@@ -308,12 +398,19 @@ def _parser() -> argparse.ArgumentParser:
     job("resume", _resume, "output")
     align_colors = job("align-colors", _align_colors, "genome", "files", "output")
     _add_references(align_colors)
+    align_colors.add_argument("--keep-colors", action="store_true", help="write colours instead of decoded bases")
+    align_colors.add_argument("--substitution-cost", type=int, default=SUBSTITUTION_COST, help="default %(default)s")
     _add_options(align_colors, HitLimits, Splicing, Segments)
     for command in (job("load-colors", _load_colors, "files", "output"), align_colors):
         command.add_argument("--qualities", nargs="+", default=(), help="one quality file for each read file")
     fusions = job("fusions", _fusions, "genome", "reads", "output")
-    fusions.add_argument("--mates", help="the files of second mates, if the reads are files")
     _add_options(fusions, FusionRules, ReadFilter)
+    resolve = job("resolve-fusions", _resolve_fusions, "genome", "reads", "output")
+    _add_options(resolve, FusionRules, FusionPairs, MateRules, ReadFilter)
+    for command in (fusions, resolve, by_score):
+        _add_mates(command)
+    for command in (resolve, by_score, closures):
+        _add_libraries(command)
     job("quantify", _quantify, "alignments", "annotation", "output")
     analyse = job("analyse", _analyse, "genome", "reads", "alignment_output", "expression_output")
     analyse.add_argument("--experiments", dest="n_experiments", type=int, default=0, metavar="N", help="expect 1 to N")

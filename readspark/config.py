@@ -9,6 +9,7 @@ from readspark.errors import OptionError
 from readspark.functions.quality import DEFAULT_SCALE, LOWEST_CODE
 
 MIN_MAPPABLE_LENGTH = 20
+FULL_QUALITY = 40
 LIBRARY_TYPES = ("fr-unstranded", "fr-firststrand", "fr-secondstrand")
 SELECTIONS = ("ranked", "best", "pairs")
 
@@ -102,6 +103,19 @@ class CoverageSearch:
         require(min(self.inside, self.beyond) >= 0 < self.max_intron, "the coverage search needs a positive reach")
 
 
+@dataclass(frozen=True)
+class ClosureSearch:
+    """The introns that may close the gap between two mates, and the shortest exon between two of them."""
+
+    min_exon: int = 100
+    min_intron: int = 50
+    max_intron: int = 5000
+
+    def __post_init__(self):
+        require(self.min_exon >= 1, "the shortest exon must be positive")
+        require(4 <= self.min_intron <= self.max_intron, "closing introns need limits in order, from 4 letters")
+
+
 @dataclass(frozen=True)
 class GapRules:
     """How the distance between the hits of two neighbouring segments is read."""
@@ -134,6 +148,18 @@ class FusionRules:
         require(self.mismatches >= 0 and self.min_distance > 1, "fusion limits must be positive")
 
 
+@dataclass(frozen=True)
+class FusionPairs:
+    """How many pairs of placements a spanning fragment may have, and how close rival breakpoints lie."""
+
+    max_pairs: int = 2
+    rival_distance: int = 20
+    resolve_rivals: bool = True
+
+    def __post_init__(self):
+        require(min(self.max_pairs, self.rival_distance) >= 1, "the pair limit and the rival distance must be positive")
+
+
 @dataclass(frozen=True)
 class MateRules:
     """The expected distance between mates, for experiments that state none."""
@@ -175,27 +201,49 @@ class Acceptance:
 
 @dataclass(frozen=True)
 class Scoring:
-    """Penalties of gapped alignment. `gap_margin` read letters stay free of gaps at each end."""
+    """Penalties and limits of alignment by score.
+
+    A mismatch costs from `low_mismatch` at quality 0 to `mismatch` at quality 40, and a gap its opening plus
+    its extension per letter. `gap_margin` read letters stay free of gaps at each end, and `exact_run` letters
+    in a row must match. `min_score` is a score rule; without one, `max_edits` mismatches just pass. A read
+    whose whole hits all have `realign_edits` or more is also aligned across introns.
+    """
 
     mismatch: int = 6
+    low_mismatch: int = 2
     unknown_letter: int = 1
-    gap_open: int = 5
-    gap_extend: int = 3
+    deletion_open: int = 5
+    deletion_extend: int = 3
+    insertion_open: int = 5
+    insertion_extend: int = 3
     gap_margin: int = 4
+    exact_run: int = 20
     max_edits: int = 2
+    min_score: str = ""
+    realign_edits: int = 3
 
     def __post_init__(self):
-        require(min(self.mismatch, self.unknown_letter) > 0, "mismatch penalties must be positive")
+        numbers = [value for name, value in vars(self).items() if name != "min_score"]
+        require(all(isinstance(n, int) and n >= 0 for n in numbers), "penalties and limits are integers from 0")
+        require(self.low_mismatch <= self.mismatch, "a mismatch must not cost more at a lower quality")
+        require(min(self.deletion_extend, self.insertion_extend) > 0, "extending a gap must cost something")
         require(self.gap_margin >= 1, "the gap margin must be positive")
-        require(
-            self.max_edits < 2 or -2 * (self.gap_open + self.gap_extend) < self.min_score,
-            "these penalties admit two gaps in a read; only one gap is searched for",
-        )
+        ScoreRule(self.score_rule)
 
     @property
-    def min_score(self) -> int:
-        """The lowest score that is still reported."""
-        return -(self.mismatch * self.max_edits + 2)
+    def score_rule(self) -> str:
+        """The rule for the lowest score that is still reported."""
+        return self.min_score or f"C,{-(self.mismatch * self.max_edits + 2)},0"
+
+    def mismatch_at(self, quality: int) -> int:
+        """The penalty of a mismatch between two called letters."""
+        return self.low_mismatch + (self.mismatch - self.low_mismatch) * min(quality, FULL_QUALITY) // FULL_QUALITY
+
+    def gap(self, shift: int) -> int:
+        """The penalty of deleting `shift` letters, or of inserting as many if it is negative."""
+        if shift > 0:
+            return self.deletion_open + self.deletion_extend * shift
+        return self.insertion_open - self.insertion_extend * shift
 
 
 @dataclass(frozen=True)

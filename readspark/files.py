@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -92,15 +93,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def publish_parts(spark: SparkSession, drafts: Sequence[str], folder: str) -> None:
-    """Move finished text files into a new `folder`, under names that keep their order."""
-    refuse_outputs(spark, folder)
-    system, target = _resolve(spark, folder)
-    system.mkdirs(target)
-    as_path, digits = spark._jvm.org.apache.hadoop.fs.Path, max(5, len(str(len(drafts))))
-    for number, draft in enumerate(drafts):
-        if not system.rename(as_path(draft), as_path(target, f"part-{number:0{digits}d}-ordered.txt")):
-            raise OSError(f"could not move {draft} into {folder}")
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write a folder at. It becomes `path` in one step if the block ends without an error."""
+    target = qualified(spark, path)
+    workspace = TemporaryFolder(spark, target.rpartition("/")[0], "_draft")
+    try:
+        yield f"{workspace.path}/output"
+        publish(spark, f"{workspace.path}/output", target)
+    finally:
+        workspace.remove()
 
 
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:

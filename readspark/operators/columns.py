@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -14,3 +20,13 @@ def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
     """
     fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+
+
+def per_row(function: Callable, returns: str) -> Callable[..., Column]:
+    """A column function that applies `function` to the rows of each Arrow batch."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *[column.to_pylist() for column in columns])), arrow_type)
+
+    return F.arrow_udf(apply, returns)

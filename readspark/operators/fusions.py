@@ -1,21 +1,26 @@
-"""Base-exact fusion breakpoints, from reads whose two parts lie far apart."""
+"""Base-exact fusion breakpoints, from reads whose two parts lie far apart and from mates that straddle them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readspark.config import FusionRules
+from readspark.config import FusionPairs, FusionRules, Library, MateRules
 from readspark.functions.sam import fragment_name
 from readspark.functions.sequence import GAP
 from readspark.operators.columns import evaluate_once
+from readspark.operators.hits import FRAGMENT
+from readspark.operators.mates import inner_distance
 from readspark.operators.read_ends import EndSearch
+from readspark.operators.records import with_library
 from readspark.operators.skew import first_rows, join_measured
 from readspark.scratch import Measured, measure
 
 BREAKPOINT = [f"{name}{side}" for side in (1, 2) for name in ("contig", "pos", "dir")]
 
 _MAX_SPLITS = 2
+_KIND = ["experiment", "contig1", "dir1", "contig2", "dir2"]
+_CELL = [*_KIND, "cell1", "cell2"]
 
 
 def fusion_breakpoints(reads: DataFrame, tiles: Measured, rules: FusionRules = FusionRules()) -> DataFrame:
@@ -26,14 +31,105 @@ def fusion_breakpoints(reads: DataFrame, tiles: Measured, rules: FusionRules = F
     nothing. Any other supports its splits with the fewest mismatches, if these are at most two.
     Where a cut can slide, that with the lowest `pos1` stands for all.
     """
+    return (
+        _split_reads(reads, tiles, rules)
+        .groupBy("experiment", *BREAKPOINT)
+        .agg(F.expr("count(*) AS n_reads"), F.expr("count(DISTINCT qname) AS n_fragments"))
+        .where(f"n_reads >= {rules.min_reads} AND n_fragments >= {rules.min_fragments}")
+    )
+
+
+def supported_fusions(
+    ranked: DataFrame,
+    experiments: DataFrame,
+    tiles: Measured,
+    rules: FusionRules = FusionRules(),
+    pairing: FusionPairs = FusionPairs(),
+    mates: MateRules = MateRules(),
+) -> DataFrame:
+    """The breakpoints of split reads with `n_split`, `n_spanning` and all their distinct `n_fragments`.
+
+    `ranked` are the reads after `map_reads`, with at least one hit more than `pairing.max_pairs` where they
+    have it. A fragment spans a breakpoint if each mate faces one side, and their distances from the two
+    sides together are no longer than the library's inner distance may be. Of breakpoints that lie close
+    together on both sides, only one that no neighbour beats in split fragments is reported.
+    """
+    split = measure(_split_reads(ranked.where("hit_rank = 0"), tiles, rules).distinct())
+    candidates = with_library(split.rows.drop("qname").distinct(), experiments, Library(), mates)
+    pairs = _discordant_pairs(ranked.where("hit_rank > 0"), experiments, pairing, mates)
+    supporters = split.rows.selectExpr("*", "true AS is_split").unionByName(_spanning(pairs, candidates))
+    counted = measure(
+        supporters.groupBy(*FRAGMENT, *BREAKPOINT)
+        .agg(F.expr("bool_or(is_split) AS splits"), F.expr("bool_or(NOT is_split) AS spans"))
+        .groupBy("experiment", *BREAKPOINT)
+        .agg(*map(F.expr, ("count_if(splits) AS n_split", "count_if(spans) AS n_spanning", "count(*) AS n_fragments")))
+    )
+    enough = counted.rows.where(f"n_fragments >= {rules.min_fragments}")
+    return _unbeaten(enough, counted, pairing.rival_distance) if pairing.resolve_rivals else enough
+
+
+def _split_reads(reads: DataFrame, tiles: Measured, rules: FusionRules) -> DataFrame:
+    """One row per read and breakpoint that it supports, with its fragment's `experiment` and `qname`."""
     ignored = list(rules.ignored_contigs)
     supported = _best_splits(_ends(reads, tiles, rules), rules)
     supported = supported.where(~F.col("contig1").isin(ignored) & ~F.col("contig2").isin(ignored))
+    named = reads.selectExpr("experiment", f"{fragment_name('name')} AS qname", "letters")
+    return join_measured(named, measure(supported), ["letters"]).drop("letters")
+
+
+def _discordant_pairs(hits: DataFrame, experiments: DataFrame, pairing: FusionPairs, mates: MateRules) -> DataFrame:
+    """The pairs of the fragments that have few and no concordant ones, each in both orders as `side1` and `side2`."""
+    inner_end = "if(strand = '+', hit_start + length(letters), hit_start) AS inner_end"
+    place = f"struct(contig, strand, {inner_end}, length(letters) AS size) AS place"
+    places = hits.selectExpr("experiment", f"{fragment_name('name')} AS qname", "mate", place).distinct()
+    is_concordant = f"({inner_distance('_one', '_two')} BETWEEN nearest AND farthest) IS TRUE"
     return (
-        join_measured(reads, measure(supported), ["letters"])
-        .groupBy("experiment", *BREAKPOINT)
-        .agg(F.expr("count(*) AS n_reads"), F.expr(f"count(DISTINCT {fragment_name('name')}) AS n_fragments"))
-        .where(f"n_reads >= {rules.min_reads} AND n_fragments >= {rules.min_fragments}")
+        first_rows(places, [*FRAGMENT, "mate"], ["place"], pairing.max_pairs + 1)
+        .groupBy(*FRAGMENT)
+        .agg(*[F.expr(f"collect_list(place) FILTER (WHERE mate = {mate}) AS places{mate}") for mate in (1, 2)])
+        .where(f"size(places1) * size(places2) BETWEEN 1 AND {pairing.max_pairs}")
+        .transform(with_library, experiments, Library(), mates)
+        .where(f"NOT exists(places1, _one -> exists(places2, _two -> {is_concordant}))")
+        .selectExpr("*", "explode(places1) AS one")
+        .selectExpr("*", "explode(places2) AS two")
+        .selectExpr(*FRAGMENT, "farthest", "stack(2, one, two, two, one) AS (side1, side2)")
+    )
+
+
+def _spanning(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The fragments of `pairs` with the breakpoints that they span: a range join in two dimensions.
+
+    Breakpoints lie in square cells as wide as the library's reach, so a pair has to visit four cells.
+    """
+    width = "greatest(farthest, 1)"
+    cells = [f"pos{n} div {width} AS cell{n}" for n in (1, 2)]
+    for n in (1, 2):
+        rises, cell = f"side{n}.strand = '+'", f"tip{n} div {width}"
+        pairs = pairs.selectExpr(
+            "*",
+            f"side{n}.contig AS contig{n}",
+            f"if({rises}, 'left', 'right') AS dir{n}",
+            f"side{n}.inner_end - int({rises}) AS tip{n}",
+        ).selectExpr("*", f"explode(array({cell}, {cell} + if({rises}, 1, -1))) AS cell{n}")
+    one, two = (f"if(dir{n} = 'left', pos{n} - tip{n}, tip{n} - pos{n})" for n in (1, 2))
+    met = join_measured(pairs, measure(candidates.selectExpr("experiment", *BREAKPOINT, *cells)), _CELL)
+    facing = met.where(f"least({one}, {two}) >= 0 AND {one} + {two} <= farthest")
+    return facing.selectExpr(*FRAGMENT, *BREAKPOINT, "false AS is_split")
+
+
+def _unbeaten(breakpoints: DataFrame, candidates: Measured, distance: int) -> DataFrame:
+    """Those that are the strongest of the candidates under `distance` away on both sides. A cell holds few."""
+    strength = "struct(-n_split AS weakness, pos1, pos2)"
+    cells = [f"pos{n} div {distance} AS cell{n}" for n in (1, 2)]
+    rivals = candidates.bounding(candidates.rows.selectExpr(*_KIND, *cells, f"{strength} AS rival"))
+    visits = [f"explode(sequence(pos{n} div {distance} - 1, pos{n} div {distance} + 1)) AS cell{n}" for n in (1, 2)]
+    return (
+        join_measured(breakpoints.selectExpr("*", visits[0]).selectExpr("*", visits[1]), rivals, _CELL)
+        .where(f"greatest(abs(pos1 - rival.pos1), abs(pos2 - rival.pos2)) < {distance}")
+        .groupBy(*breakpoints.columns)
+        .agg(F.expr("min(rival) AS strongest"))
+        .where(f"strongest = {strength}")
+        .drop("strongest")
     )
 
 
@@ -48,19 +144,26 @@ def _ends(reads: DataFrame, tiles: Measured, rules: FusionRules) -> Measured:
     until_miss = "if(is_left, get(misses, _k), length(read) - 1 - get(misses, _k))"
     longest = f"least({until_miss}, {unbroken}, length(read) - {rules.anchor})"
     alike = ["read", "is_head", "contig", "step", "reach"]
-    return measure(
-        EndSearch(tiles, rules.anchor, rules.anchor, rules.mismatches)
-        .placed(reads)
-        .transform(evaluate_once, reach=f"transform(sequence(0, {rules.mismatches}), _k -> {longest})")
+    placed = EndSearch(tiles, rules.anchor, rules.anchor, rules.mismatches).placed(reads)
+    bands = placed.loci.rows.groupBy("locus_class", "contig", F.expr(f"floor(origin / {rules.min_distance}) AS band"))
+    bands = bands.agg(*map(F.expr, ("min(origin) AS lowest", "max(origin) AS highest", "count(*) AS n_places")))
+    ends = (
+        evaluate_once(placed.matches, reach=f"transform(sequence(0, {rules.mismatches}), _k -> {longest})")
         .where(f"element_at(reach, -1) >= {rules.anchor}")
         .selectExpr(
-            "*",
+            "read",
+            "locus_class",
+            "reach",
             "is_left = (strand = '+') AS is_head",
             "if(is_left, 1, -1) AS step",
-            "origin + if(is_left, 0, length(read) - 1) AS tip",
+            "if(is_left, 0, length(read) - 1) AS to_tip",
         )
-        .groupBy(*alike, F.expr(f"tip div {rules.min_distance} AS band"))
-        .agg(F.expr("array_distinct(array(min(tip), max(tip))) AS tips"), F.expr("count(*) AS n_places"))
+    )
+    tips = "array_distinct(array(min(lowest + to_tip), max(highest + to_tip))) AS tips"
+    return measure(
+        join_measured(ends, placed.loci.bounding(bands), ["locus_class"])
+        .groupBy(*alike, "band")
+        .agg(F.expr(tips), F.expr("sum(n_places) AS n_places"))
         .selectExpr(*alike, "n_places > size(tips) AS has_more", "explode(tips) AS tip")
     )
 

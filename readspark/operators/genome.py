@@ -15,13 +15,31 @@ TILE_BITS = 9
 TILE = 1 << TILE_BITS
 OVERHANG = 256
 
+# The pieces of a genome (`contig`, `piece_start`, `bases`), or its tiles, such as those of a stored index.
+type Genome = DataFrame | Measured
 
-def tile_genome(genome: DataFrame) -> Measured:
-    """Tile the pieces (`contig`, `piece_start`, `bases`) of a genome, as upper-case ASCII."""
+
+def tile_genome(genome: Genome) -> Measured:
+    """The tiles of a genome, in upper-case ASCII."""
+    if isinstance(genome, Measured):
+        return genome
     cleaned = evaluate_once(genome, letters="upper(regexp_replace(bases, '[^ -~]', 'N'))")
     return tile_pieces(cleaned.selectExpr("contig", "piece_start", "letters AS bases"))
 
 
+def genome_pieces(genome: Genome) -> DataFrame:
+    """The pieces of a genome. Those of tiles are the runs of letters in each tile."""
+    if not isinstance(genome, Measured):
+        return genome
+    runs = f"regexp_extract_all(rtrim('{GAP}', left(tile_letters, {TILE})), '{GAP}*[^{GAP}]+', 0)"
+    return (
+        evaluate_once(genome.rows, runs=runs)
+        .selectExpr("*", f"posexplode(transform(runs, _run -> ltrim('{GAP}', _run))) AS (i, bases)")
+        .selectExpr("*", f"tile * {TILE} + length(array_join(slice(runs, 1, i + 1), '')) AS piece_end")
+        .selectExpr("contig", "piece_end - length(bases) AS piece_start", "bases")
+    )
+
+
 def tile_pieces(pieces: DataFrame) -> Measured:
     """Rows of `contig`, `tile` and `tile_letters`, with the fact `n_letters`.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readspark.config import MateRules
+from readspark.config import ClosureSearch, MateRules
 from readspark.functions import cigar, sam
 from readspark.operators.hits import FRAGMENT, READ, hits_of
 from readspark.operators.numbering import number_rows
-from readspark.operators.skew import first_rows, salted_join
+from readspark.operators.skew import first_rows, join_measured, salted_join
 from readspark.scratch import measure
 
 # The end of a hit that faces its mate.
@@ -154,6 +154,28 @@ def closure_candidates(
     )
 
 
+def gaps_to_close(hits: DataFrame, experiments: DataFrame, rules: MateRules, search: ClosureSearch) -> DataFrame:
+    """The distinct gaps between the unspliced mate hits of the fragments that have no concordant pair.
+
+    A row has the fragment, `contig`, `gap_start`, `gap_end`, and the `fewest` and `most` of its positions
+    that may be exonic. Gaps that no chain of introns could bring down to that are left out.
+    """
+    ends = hits.selectExpr(
+        *READ, "contig", "strand", f"{INNER_END} AS inner_end", f"{cigar.has_intron('cigar')} AS is_spliced"
+    )
+    ends = measure(_with_library(ends.distinct(), experiments, rules)).rows
+    fewest, most = (f"(expected {sign} {rules.tolerated_std_devs} * std_dev)" for sign in "-+")
+    concordant = measure(_facing_within(ends, fewest, most).select(*FRAGMENT).distinct())
+    usable = ends.where(f"NOT is_spliced AND {most} >= greatest({fewest}, 0)")
+    widest = f"{most} + {search.max_intron} * ({most} div {search.min_exon} + 1)"
+    return (
+        _facing_within(join_measured(usable, concordant, FRAGMENT, "left_anti"), str(search.min_intron), widest)
+        .selectExpr("plus.*", "minus.inner_end AS gap_end")
+        .selectExpr(*FRAGMENT, "contig", "inner_end AS gap_start", "gap_end", f"{fewest} AS fewest", f"{most} AS most")
+        .distinct()
+    )
+
+
 def unique_pair_distances(alignments: DataFrame) -> DataFrame:
     """The `inner_dist` of each fragment whose only hits are one unspliced, facing hit per mate."""
     is_simple = """min(aln_id) FILTER (WHERE mate = 1) = max(aln_id) FILTER (WHERE mate = 1)

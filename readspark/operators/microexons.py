@@ -2,7 +2,8 @@
 
 One end of a read is placed and extended to a splice motif. For every length that the exon may
 have, the letters after it are looked up among the splice sites in reach. The exon's own letters are
-then looked up between the two blocks.
+then looked up between the two blocks. Both blocks stand for sets of sites, so all reads that agree in
+these sets and in the letters between them share one *frame*, which is searched once.
 """
 
 from __future__ import annotations
@@ -14,12 +15,16 @@ from readspark.config import MIN_MAPPABLE_LENGTH, HitLimits, Segments, Splicing
 from readspark.functions.sequence import along, is_continuous, mismatches
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE, with_letters
-from readspark.operators.read_ends import CLOSING, OPENING, EndSearch, count_reads, motif_strand
+from readspark.operators.read_ends import CLOSING, OPENING, EndSearch, motif_strand
+from readspark.operators.site_sets import SiteSets, count_explanations, facing_sites, site_sets
 from readspark.operators.skew import join_measured
 from readspark.scratch import Measured, measure
 
 MIN_MICROEXON = 3
 
+_FINDING = ["contig", "exon_start", "exon_end", "strand", "left_intron_start", "right_intron_end", "bases"]
+_PROBE = ["near_set", "gene_strand", "is_left", "anchor", "flank_len"]
+
 
 def find_microexons(
     reads: DataFrame,
@@ -27,46 +32,52 @@ def find_microexons(
     splicing: Splicing = Splicing(),
     limits: HitLimits = HitLimits(),
     segments: Segments = Segments(),
-    max_chance: float = 0.01,
+    max_flank_chance: float = 0.01,
 ) -> DataFrame:
     """Exons shorter than a segment, between canonical introns, that best explain the middle of reads.
 
-    One flank is as long as a mappable read. The other may be as short as an anchor, and its anchor
-    is exact. The read's mismatches may lie anywhere else, also in the exon. A read counts for its
-    explanations with the fewest mismatches, unless one intron explains it as well. An explanation
-    is dropped if random sequence of its span would hold over `max_chance` as good ones.
+    One flank is as long as a mappable read. The other may be as short as an anchor, and its anchor is
+    exact. It is looked for only as far away as random sequence would hold `max_flank_chance` such flanks.
+    The read's mismatches may lie anywhere else, also in the exon. A read counts for its explanations with
+    the fewest mismatches, unless one intron explains it as well.
 
     Returns per experiment the exon's bounds, the far ends of its introns, its `bases`, `n_reads`, and
-    `n_unique_reads`: the reads that no other short exon explains as well.
+    `n_unique_reads`: the reads that no other short exon explains as well. `chance` is the number of such
+    exons that random sequence between the flanks would hold. It is high for true exons of very few letters
+    too, so it drops nothing; weigh it against the reads.
     """
-    search = EndSearch(tiles, MIN_MAPPABLE_LENGTH, splicing.anchor, limits.mismatches)
-    frames = _frames(search.at_motifs(reads, splicing), tiles, splicing, limits, segments.length - 1)
-    exons = _exons_between(frames, tiles, splicing, limits, segments.length - 1)
-
-    span = "(right_intron_end - left_intron_start)"
-    chances = [
-        f"{span} * pow(3 * {size}, {wrong}) / factorial({wrong}) / pow(4, {size} + {motif_letters})"
-        for size, wrong, motif_letters in (("n", "in_exon", 4), ("flank_len", "in_flank", 2))
-    ]
-    finding = ["contig", "exon_start", "exon_end", "strand", "left_intron_start", "right_intron_end", "bases"]
-    explained = measure(
-        exons.where(f"{' + '.join(chances)} <= {max_chance}")
-        .withColumnRenamed("gene_strand", "strand")
-        .groupBy("read", *finding)
-        .agg(F.expr("min(in_flanks + in_exon) AS _mismatches"))
-    ).rows
-    by_one_intron = frames.rows.where("n = 0").selectExpr("read", "in_flanks AS _mismatches", "0L AS _n_exons")
-    best = (
-        explained.groupBy("read", "_mismatches")
-        .agg(F.expr("count(*) AS _n_exons"))
-        .union(by_one_intron)
-        .groupBy("read")
-        .agg(F.expr("min(struct(_mismatches, _n_exons)) AS best"))
-        .select("read", "best.*")
-        .where("_n_exons > 0")
+    longest = segments.length - 1
+    reach = 2 * splicing.max_intron + longest
+    ends = EndSearch(tiles, MIN_MAPPABLE_LENGTH, splicing.anchor, limits.mismatches).at_motifs(reads, splicing)
+    near = site_sets(measure(ends.matches.drop("edge", "in_anchor")), ends.loci)
+    near_sites = near.members()
+    far = _far_flanks(_tries(near.owners.rows, splicing.anchor, longest), near_sites, tiles, splicing, limits, reach)
+    frames = measure(_frames(far.owners.rows, reach, max_flank_chance))
+
+    distinct = frames.rows.drop("read", "in_flanks").distinct()
+    spans = facing_sites(distinct, near_sites.union(far.members()), splicing.min_intron, reach)
+    spans = spans.where("right_site - left_site <= widest").selectExpr(
+        *"frame contig gene_strand n middle".split(), "left_site AS left_intron_start", "right_site AS right_intron_end"
     )
-    winners = join_measured(explained, measure(best), ["read", "_mismatches"])
-    return count_reads(winners, reads, "sum(if(_n_exons = 1, copies, 0)) AS n_unique_reads")
+    spans = measure(spans.distinct())
+    exons = measure(_exons_between(spans, tiles, splicing, limits, longest))
+    outcomes = exons.rows.select("frame", "in_exon").union(spans.rows.where("n = 0").selectExpr("frame", "0"))
+    outcomes = measure(outcomes.groupBy("frame").agg(F.expr("min(in_exon) AS in_exon")))
+    counts = count_explanations(_best_frames(join_measured(frames.rows, outcomes, ["frame"]), limits), reads)
+
+    ways = counts.rows.select("explanation", "ways").distinct().selectExpr("explanation", "inline(ways)")
+    findings = join_measured(ways, exons, ["frame", "in_exon"]).groupBy("explanation", *_FINDING)
+    findings = measure(findings.agg(F.expr("min(chance) AS chance")))
+    rivals = findings.bounding(findings.rows.groupBy("explanation").agg(F.expr("count(*) AS n_exons")))
+    weighed = counts.bounding(join_measured(counts.rows.drop("ways"), rivals, ["explanation"]))
+    support = "sum(n_reads) AS n_reads", "sum(if(n_exons = 1, n_reads, 0)) AS n_unique_reads", "min(chance) AS chance"
+    by_exon = join_measured(findings.rows, weighed, ["explanation"]).groupBy("experiment", *_FINDING)
+    return by_exon.agg(*map(F.expr, support))
+
+
+def _rarity(size: str, wrong: str, motif_letters: int) -> str:
+    """SQL for the random positions per match of `size` letters with `wrong` mismatches and their splice motifs."""
+    return f"(pow(4, {size} + {motif_letters}) * factorial({wrong}) / pow(3 * {size}, {wrong}))"
 
 
 def _letters(offset: str, length: str | int) -> str:
@@ -78,21 +89,31 @@ def _positions(tiles: Measured) -> DataFrame:
     return in_bytes.selectExpr("*", f"explode(sequence(0, {TILE - 1})) AS i")
 
 
-def _frames(ends: Measured, tiles: Measured, splicing: Splicing, limits: HitLimits, longest: int) -> Measured:
-    """Each way to lay a read's two flanks at facing splice sites, with `n` `middle` letters left over."""
-    anchor, reach = splicing.anchor, 2 * splicing.max_intron + longest
-    tries = (
-        ends.rows.selectExpr("*", f"{along('strand', 'read')} AS laid")
+def _tries(blocks: DataFrame, anchor: int, longest: int) -> Measured:
+    """Each way to cut what a placed block leaves of its read into `n` `middle` letters and a far `flank`."""
+    return measure(
+        blocks.selectExpr("*", f"{along('strand', 'read')} AS laid")
         .selectExpr("*", f"explode(concat(array(0), sequence({MIN_MICROEXON}, {longest}))) AS n")
         .selectExpr("*", "if(is_left, substr(laid, cut + n + 1), left(laid, cut - n)) AS flank")
         .where(f"length(flank) >= {anchor}")
         .selectExpr(
-            *"read contig gene_strand is_left site in_block n flank".split(),
+            *"read strand gene_strand is_left in_block n flank".split(),
+            "site_set AS near_set",
+            "length(flank) AS flank_len",
             "substr(laid, if(is_left, cut, cut - n) + 1, n) AS middle",
             f"if(is_left, left(flank, {anchor}), right(flank, {anchor})) AS anchor",
-            f"explode(array(site div {reach}, site div {reach} + if(is_left, 1, -1))) AS band",
         )
     )
+
+
+def _far_flanks(
+    tries: Measured, near_sites: Measured, tiles: Measured, splicing: Splicing, limits: HitLimits, reach: int
+) -> SiteSets:
+    """The sets of splice sites, about within `reach` of a try's block, at which its flank has `in_flank` mismatches."""
+    anchor = splicing.anchor
+    bands = near_sites.rows.selectExpr("site_set AS near_set", "contig", f"site div {reach} AS home").distinct()
+    probes = join_measured(tries.rows.select(*_PROBE).distinct(), near_sites.bounding(bands), ["near_set"])
+    probes = probes.selectExpr(*_PROBE, "contig", "explode(array(home, home + if(is_left, 1, -1))) AS band").distinct()
     # A left block goes on after a closing motif, and a right one before an opening motif.
     after_closing = f"true, {motif_strand(_letters('i', 2), CLOSING)}, i + 2, i + 2"
     before_opening = f"false, {motif_strand(_letters(f'i + {anchor}', 2), OPENING)}, i + {anchor}, i"
@@ -109,21 +130,45 @@ def _frames(ends: Measured, tiles: Measured, splicing: Splicing, limits: HitLimi
             f"far_site div {reach} AS band",
         )
     )
-    met = (
-        join_measured(sites, measure(tries), ["contig", "gene_strand", "is_left", "anchor", "band"])
-        .selectExpr("*", "if(is_left, site, far_site) AS left_intron_start")
-        .selectExpr("*", "if(is_left, far_site, site) AS right_intron_end", "length(flank) AS flank_len")
-        .where(f"right_intron_end - left_intron_start BETWEEN {splicing.min_intron} AND {reach}")
-    )
-    return measure(
+    met = join_measured(sites, measure(probes), ["contig", "gene_strand", "is_left", "anchor", "band"])
+    texts = measure(
         with_letters(measure(met).rows, tiles, "far_site - if(is_left, 0, flank_len)", "flank_len", "under")
         .where(is_continuous("under"))
-        .transform(evaluate_once, in_flank=mismatches("flank", "under"))
-        .selectExpr(
-            *"read contig gene_strand left_intron_start right_intron_end n middle flank_len in_flank".split(),
-            "in_block + in_flank AS in_flanks",
-        )
-        .where(f"in_flanks <= {limits.mismatches}")
+        .withColumn("locus_class", F.expr(f"unhex(md5(to_json(struct({', '.join(_PROBE)}, under))))"))
+    )
+    classes = texts.bounding(texts.rows.select(*_PROBE, "under", "locus_class").distinct())
+    parts = (
+        join_measured(tries.spread, classes, _PROBE)
+        .transform(evaluate_once, in_flank=mismatches("flank", "under"), cut="0")
+        .where(f"in_block + in_flank <= {limits.mismatches}")
+        .drop("flank", "under", "anchor")
+    )
+    loci = texts.bounding(texts.rows.selectExpr("locus_class", "contig", "far_site AS origin"))
+    return site_sets(measure(parts), loci)
+
+
+def _frames(flanks: DataFrame, reach: int, max_flank_chance: float) -> DataFrame:
+    """Each `read` with its mismatches `in_flanks` in each `frame`, whose sites lie at most `widest` apart."""
+    trusted = f"least({max_flank_chance}D * {_rarity('flank_len', 'in_flank', 2)}, {reach})"
+    return flanks.selectExpr(
+        *"read gene_strand n middle".split(),
+        "in_block + in_flank AS in_flanks",
+        "if(is_left, near_set, site_set) AS left_set",
+        "if(is_left, site_set, near_set) AS right_set",
+        f"bigint(if(n = 0, {reach}, {trusted})) AS widest",
+    ).withColumn("frame", F.expr("unhex(md5(to_json(struct(gene_strand, left_set, middle, right_set, widest))))"))
+
+
+def _best_frames(frames: DataFrame, limits: HitLimits) -> DataFrame:
+    """The `ways`, each a `frame` and its mismatches `in_exon`, in which an exon best explains a `read`."""
+    best = "filter(options, _option -> _option.total = options[0].total)"
+    return (
+        frames.selectExpr("read", "in_flanks + in_exon AS total", "n > 0 AS has_exon", "struct(frame, in_exon) AS way")
+        .where(f"total <= {limits.mismatches}")
+        .groupBy("read")
+        .agg(F.expr("sort_array(collect_set(struct(total, has_exon, way))) AS options"))
+        .where("options[0].has_exon")
+        .selectExpr("read", f"{best}.way AS ways")
     )
 
 
@@ -147,11 +192,13 @@ def _exons_between(frames: Measured, tiles: Measured, splicing: Splicing, limits
     )
     bands = f"explode(array(left_intron_start div {reach}, left_intron_start div {reach} + 1)) AS band"
     middles = frames.rows.where("n > 0").selectExpr("*", bands).selectExpr("*", parts("middle"))
-    is_intron = f"BETWEEN {splicing.min_intron} AND {reach}"
+    is_intron, span = f"BETWEEN {splicing.min_intron} AND {reach}", "(right_intron_end - left_intron_start)"
     return (
         join_measured(stretches, measure(middles), ["contig", "gene_strand", "n", "band", "part_no", "part"])
         .where(f"exon_start - left_intron_start {is_intron} AND right_intron_end - exon_end {is_intron}")
         .where(is_continuous("bases"))
         .transform(evaluate_once, in_exon=mismatches("middle", "bases"))
-        .where(f"in_flanks + in_exon <= {limits.mismatches}")
+        .where(f"in_exon <= {limits.mismatches}")
+        .withColumnRenamed("gene_strand", "strand")
+        .selectExpr("frame", "in_exon", *_FINDING, f"{span} / {_rarity('n', 'in_exon', 4)} AS chance")
     )

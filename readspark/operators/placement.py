@@ -14,10 +14,10 @@ from readspark.functions import color
 from readspark.functions.sequence import comparable, is_continuous, mismatch_offsets
 from readspark.functions.space import BASES, COLORS, Space, comparable_colors, mismatch_score
 from readspark.operators.columns import evaluate_once
-from readspark.operators.genome import TILE, tile_pieces, with_letters
-from readspark.operators.junctions import MIN_FLANK, flank_sequences
+from readspark.operators.genome import TILE, tile_pieces
+from readspark.operators.junctions import INTRON, MIN_FLANK, flank_sequences
 from readspark.operators.reads import segment_reads
-from readspark.operators.seeds import candidate_places, candidate_windows
+from readspark.operators.seeds import Classes, candidate_classes, candidate_windows
 from readspark.operators.skew import first_rows, flag_crowded, join_measured
 from readspark.operators.transcripts import lift_to_genome
 from readspark.scratch import Measured, measure
@@ -42,12 +42,18 @@ def _verified(candidates: DataFrame, max_mismatches: int, space: Space = BASES)
     )
 
 
+def placed_classes(sequences: DataFrame, tiles: Measured, max_mismatches: int, shortest: int) -> Classes:
+    """The classes of continuous sequence that each distinct `letters` lies on, with its `mismatches` and `score`."""
+    found = candidate_classes(sequences.select("letters").distinct(), tiles, max_mismatches, shortest)
+    verified = _verified(found.matches.where(is_continuous("under")), max_mismatches)
+    return Classes(verified.select("letters", "locus_class", "strand", "mismatches", "score"), found.loci)
+
+
 def place(sequences: DataFrame, tiles: Measured, max_mismatches: int, shortest: int = MIN_MAPPABLE_LENGTH) -> DataFrame:
     """Every placement of each distinct `letters` on continuous sequence, with its `mismatches` and `score`."""
-    candidates = candidate_places(sequences.select("letters").distinct(), tiles, max_mismatches, shortest)
-    covered = with_letters(candidates, tiles, "hit_start", "octet_length(letters)", "under")
-    verified = _verified(covered.where(is_continuous("under")), max_mismatches)
-    return verified.select("letters", *PLACE, "mismatches", "score")
+    found = placed_classes(sequences, tiles, max_mismatches, shortest)
+    places = join_measured(found.matches, found.loci, ["locus_class"]).withColumnRenamed("origin", "hit_start")
+    return places.select("letters", *PLACE, "mismatches", "score")
 
 
 def best_places(
@@ -122,14 +128,16 @@ def map_segments_to_junctions(
         flank_sequences(introns, tiles, flank).withColumn("flank_no", F.monotonically_increasing_id())
     )
     strung = flanks.rows.selectExpr("'' AS contig", f"flank_no * {stride} AS piece_start", "seq AS bases")
-    crossing = (
-        place(segments, tile_pieces(strung), options.mismatches, options.min_remainder)
-        .selectExpr("letters", "strand", "mismatches", "hit_start", f"hit_start div {stride} AS flank_no")
+    found = placed_classes(segments, tile_pieces(strung), options.mismatches, options.min_remainder)
+    across = (
+        found.loci.rows.selectExpr("locus_class", "span", "origin", f"origin div {stride} AS flank_no")
         .join(flanks.lookup, "flank_no")
-        .withColumn("left_len", F.expr(f"int(left_len - hit_start % {stride})"))
-        .where(f"left_len BETWEEN {MIN_FLANK} AND length(letters) - {MIN_FLANK}")
-        .select("letters", "contig", "intron_start", "intron_end", "strand", "left_len", "mismatches")
+        .withColumn("left_len", F.expr(f"int(left_len - origin % {stride})"))
+        .where(f"left_len BETWEEN {MIN_FLANK} AND span - {MIN_FLANK}")
+        .select("locus_class", *INTRON, "left_len")
     )
+    enough = first_rows(across, ["locus_class"], [*INTRON, "left_len"], options.max_hits + 1).drop("hit_rank")
+    crossing = join_measured(found.matches, measure(enough), ["locus_class"]).drop("locus_class", "score")
     kept = flag_crowded(crossing, ["letters"], ["mismatches"], options.max_hits).where("NOT crowded")
     return join_measured(segments, measure(kept.drop("hit_rank", "crowded")), ["letters"])
 
@@ -143,17 +151,23 @@ def map_to_transcriptome(
     `gene_strand` is their strand, if they agree. An unplaced read has one row of rank 0.
     """
     targets = transcriptome.selectExpr("transcript_id AS contig", "0L AS piece_start", "seq AS bases")
-    on_transcripts = (
-        place(reads, tile_pieces(targets), limits.mismatches)
-        .withColumnRenamed("contig", "transcript_id")
-        .selectExpr("*", "length(letters) AS hit_len", "strand AS sense")
+    found = placed_classes(reads, tile_pieces(targets), limits.mismatches, MIN_MAPPABLE_LENGTH)
+    along_transcripts = found.loci.rows.selectExpr(
+        "locus_class", "contig AS transcript_id", "origin AS hit_start", "span AS hit_len", "'+' AS strand"
+    )
+    lifted = (
+        lift_to_genome(along_transcripts, transcriptome)
+        .groupBy("locus_class", F.expr("strand AS gene_strand"), "contig", F.expr("span_start AS hit_start"), "cigar")
+        .agg(F.expr("count(*) AS n_transcripts"))
     )
+    order = ["contig", "hit_start", "cigar"]
+    first = first_rows(lifted, ["locus_class", "gene_strand"], order, limits.max_transcriptome_hits).drop("hit_rank")
     on_genome = (
-        lift_to_genome(on_transcripts, transcriptome)
-        .selectExpr("*", "if(sense = strand, '+', '-') AS gene_strand")
-        .groupBy("letters", "contig", F.expr("span_start AS hit_start"), "strand", "cigar", "mismatches", "score")
+        join_measured(found.matches, measure(first), ["locus_class"])
+        .withColumn("strand", F.expr("if(strand = gene_strand, '+', '-')"))
+        .groupBy("letters", *PLACE, "cigar", "mismatches", "score")
         .agg(
-            F.expr("int(count(*)) AS n_transcripts"),
+            F.expr("int(sum(n_transcripts)) AS n_transcripts"),
             F.expr("if(min(gene_strand) = max(gene_strand), min(gene_strand), NULL) AS gene_strand"),
         )
     )

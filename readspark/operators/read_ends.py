@@ -5,16 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from readspark.config import Splicing
 from readspark.functions.sequence import is_continuous, mismatch_offsets
 from readspark.functions.space import BASES, Space
 from readspark.functions.text import let
 from readspark.operators.columns import evaluate_once
-from readspark.operators.genome import with_letters
-from readspark.operators.seeds import candidate_places
-from readspark.scratch import Measured, measure
+from readspark.operators.seeds import Classes, candidate_classes
+from readspark.scratch import Measured
 
 # The first and last two letters of a canonical intron along the genome, by its gene's strand.
 SPLICE_MOTIFS = {"+": ("GT", "AG"), "-": ("CT", "AC")}
@@ -41,11 +39,11 @@ class EndSearch:
     space: Space = BASES
     color_tiles: Measured | None = None
 
-    def placed(self, reads: DataFrame) -> DataFrame:
-        """Each place of each distinct `read`'s two ends, with the genome letters `under` the whole read.
+    def placed(self, reads: DataFrame) -> Classes:
+        """The classes of places of each distinct `read`'s two ends, by the genome letters `under` the whole read.
 
-        The read would start at `origin`. `is_left` says on which side, along the genome, the placed
-        end lies. `misses` are the read offsets of its mismatches from there, up to one too many.
+        The read would start at a locus's `origin`. `is_left` says on which side, along the genome, the
+        placed end lies. `misses` are the read offsets of its mismatches from there, up to one too many.
         """
         overlap = self.space.overlap
         probe = self.min_block - overlap
@@ -55,33 +53,28 @@ class EndSearch:
             .distinct()
             .selectExpr("*", f"stack(2, true, left(read, {probe}), false, right(read, {probe})) AS (is_head, letters)")
         )
-        places = candidate_places(probes, self.color_tiles or self.tiles, self.mismatches, probe, not overlap)
-        places = places.selectExpr(
-            "read",
-            "strand",
-            "contig",
-            "is_head = (strand = '+') AS is_left",
-            f"hit_start + if(is_left, 0, {probe} - length(read)) AS origin",
-        )
+        rest = f"length(read) - {probe}"
+        context = f"if(is_head, 0, {rest})", f"if(is_head, {rest}, 0)"
+        found = candidate_classes(probes, self.tiles, self.mismatches, probe, context, self.color_tiles)
+        ends = found.matches.selectExpr("read", "strand", "is_head = (strand = '+') AS is_left", "locus_class", "under")
         offsets = mismatch_offsets(self.space.laid("strand", "read"), self.space.spelled("under"))
         inwards = let("_all", offsets, "if(is_left, _all, reverse(_all))")
-        covered = with_letters(places, self.tiles, "origin", f"octet_length(read) + {overlap}", "under")
-        return evaluate_once(covered, misses=f"slice({inwards}, 1, {self.mismatches + 1})")
+        return Classes(evaluate_once(ends, misses=f"slice({inwards}, 1, {self.mismatches + 1})"), found.loci)
 
-    def at_motifs(self, reads: DataFrame, splicing: Splicing) -> Measured:
+    def at_motifs(self, reads: DataFrame, splicing: Splicing) -> Classes:
         """Every way for a placed end to grow into a block that stops at a splice motif.
 
-        `cut` letters lie left of the splice `site`, and `edge` is the block's letter next to it.
+        `cut` letters lie left of the splice site, and `edge` is the block's letter next to it.
         `in_block` and `in_anchor` count the block's mismatches.
         """
+        placed = self.placed(reads)
         overlap = self.space.overlap
         blocker = f"get(misses, {self.mismatches})"
         after = motif_strand("string(substr(bytes, cut + 1, 2))", OPENING)
         before = motif_strand("string(substr(bytes, cut - 1, 2))", CLOSING)
         distances = f"transform(misses, _at -> if(is_left, cut - {overlap} - _at, _at - cut + 1))"
         ends = (
-            self.placed(reads)
-            .transform(evaluate_once, bytes="binary(under)")
+            placed.matches.transform(evaluate_once, bytes="binary(under)")
             .selectExpr(
                 "*",
                 f"if(is_left, {self.min_block}, greatest({self.min_rest}, {blocker} + 1)) AS first_cut",
@@ -90,7 +83,7 @@ class EndSearch:
             )
             .where("first_cut <= last_cut")
             .selectExpr("*", "explode(sequence(first_cut, last_cut)) AS cut")
-            .selectExpr("*", f"if(is_left, {after}, {before}) AS gene_strand", "origin + cut AS site")
+            .selectExpr("*", f"if(is_left, {after}, {before}) AS gene_strand")
             .where("gene_strand IS NOT NULL")
             .where(is_continuous("if(is_left, left(under, cut), substr(under, cut + 1))"))
             .transform(
@@ -100,16 +93,5 @@ class EndSearch:
                 in_anchor=f"size(filter({distances}, _away -> _away > 0 AND _away <= {splicing.anchor - overlap}))",
             )
         )
-        kept = ["read", "strand", "contig", "gene_strand", "is_left", "cut", "site", "edge", "in_anchor", "in_block"]
-        return measure(ends.select(*kept))
-
-
-def count_reads(findings: DataFrame, reads: DataFrame, *aggregates: str) -> DataFrame:
-    """Count the reads of each experiment behind findings, given per distinct `read` sequence."""
-    copies = reads.groupBy("experiment", F.expr("letters AS read")).agg(F.expr("count(*) AS copies"))
-    finding = [name for name in findings.columns if name != "read" and not name.startswith("_")]
-    return (
-        findings.join(copies, "read")
-        .groupBy("experiment", *finding)
-        .agg(F.expr("sum(copies) AS n_reads"), *map(F.expr, aggregates))
-    )
+        kept = "read strand gene_strand is_left cut edge in_anchor in_block locus_class".split()
+        return Classes(ends.select(*kept), placed.loci)

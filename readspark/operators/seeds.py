@@ -4,91 +4,121 @@ Sequences and genome positions are keyed by the same bit masks over their packed
 join condition also compares both ends of the sequence with the genome. So a chance match, or a
 read that shares only its poly-A tail with a repeat, costs a few bit operations and goes no further.
 
-Many reads on many copies of a repeat would still multiply. Where only a read's best places are
-wanted, both sides are therefore collapsed before they meet: see `candidate_windows`.
+Many reads on many copies of a repeat would still multiply, so reads never meet the genome. It meets one
+*probe* for all the seeds that lie alike. The places that a probe finds fall into *classes* of equal text,
+the sequences meet each class once, and a class is expanded to its places only when all else is known.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readspark.config import require
 from readspark.functions import packed
 from readspark.functions.packed import WORD, word_at
 from readspark.functions.sequence import UNKNOWN, count_letter, is_continuous
 from readspark.operators.columns import evaluate_once
-from readspark.operators.genome import OVERHANG, TILE, with_letters
+from readspark.operators.genome import with_letters
+from readspark.operators.genome_index import SAMPLE_ONE_IN, STORED_REACH, IndexedGenome, KeyLayout, seed_key
 from readspark.operators.seed_design import SeedFamily, cheapest_families, seed_counts, seed_windows
 from readspark.operators.skew import first_rows, join_measured, prefilter, salted_join
 from readspark.scratch import Measured, measure
-from readspark.session import broadcast_limit
+from readspark.session import broadcast_limit, shuffle_partitions
 
 _LONGEST_COMPARED = 4 * WORD
-_SEED_BYTES = 96
-_SAMPLE_ONE_IN = 50
-_FEWEST_KEYS_PER_TASK = 1 << 18
-_MOST_KEYS_PER_TASK = 1 << 23
+_SEED_BYTES = 112
 
-_PROBE = ["key", "offset", "length"]
+_PROBE = ["key", "offset", "length", "before", "span"]
 _STRAND = "if(is_forward, '+', '-') AS strand"
+_CLASS = "unhex(md5(under)) AS locus_class"
 _IN_HEAD, _IN_TAIL = (packed.differences(end, f"seen_{end}", f"{end}_calls") for end in ("head", "tail"))
 _IS_CLOSE = f"{_IN_HEAD} <= slack AND {_IN_HEAD} + {_IN_TAIL} <= slack"
 
 
-def candidate_places(
-    sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, complement: bool = True
-) -> DataFrame:
-    """Add `strand`, `contig` and `hit_start` for each place where `letters` may lie.
-
-    `letters` is in comparable form and at least `shortest` long. The result holds every gapless
-    placement with at most `mismatches`, each once, and a few places that fail a full comparison.
-    Strand `-` is the reverse complement, or just the reverse if `complement` is off.
+@dataclass(frozen=True)
+class Classes:
+    """Rows that name a `locus_class`, and the `loci` where its text of `span` letters lies: `contig` and `origin`."""
+
+    matches: DataFrame
+    loci: Measured
+
+    def first_loci(self, n: int) -> Measured:
+        """The first `n` loci of each class. A later one aligns alike, so it can never rank before them."""
+        first = first_rows(self.loci.rows, ["locus_class"], ["contig", "origin"], n)
+        return self.loci.bounding(first.select("locus_class", "contig", "origin"))
+
+    def union(self, other: Classes) -> Classes:
+        """The matches and loci of two searches."""
+        both = self.loci.union(other.loci)
+        return Classes(self.matches.union(other.matches), both.bounding(both.rows.distinct()))
+
+
+def candidate_classes(
+    sequences: DataFrame,
+    tiles: Measured,
+    mismatches: int,
+    shortest: int,
+    context: tuple[str, str] = ("0", "0"),
+    color_tiles: Measured | None = None,
+) -> Classes:
+    """Add `strand`, `locus_class` and the genome text `under` it for each class of places where `letters` may lie.
+
+    `letters` is in comparable form and at least `shortest` long. The classes hold every gapless placement
+    with at most `mismatches`, and a few places that fail a full comparison. The SQL in `context` says how many
+    more letters the text takes before and after the sequence, in the sequence's own direction. Colours are
+    searched in `color_tiles`, and their text is that of the bases, one letter longer.
     """
-    stored, searches = _plan_searches(sequences, tiles, mismatches, shortest, complement)
-    sample = stored.rows.sample(1 / _SAMPLE_ONE_IN, 0)
-    found = [
-        search.run(search.seeds(stored.spread), search.seeds(sample), tiles, "_id", "is_forward") for search in searches
-    ]
-    places = measure(reduce(DataFrame.union, found).distinct())
-    return places.spread.join(stored.lookup, "_id").selectExpr(*sequences.columns, _STRAND, "contig", "hit_start")
+    stored, searches = _plan_searches(sequences, color_tiles or tiles, mismatches, shortest, not color_tiles, context)
+    seeds, places = _probed_places(stored, searches, color_tiles or tiles)
+    overlap = int(bool(color_tiles))
+    located = places.withColumn("origin", F.expr("hit_start - before")).drop("hit_start")
+    texts = with_letters(located, tiles, "origin", f"span + {overlap}", "under", stored.facts["widest"] + overlap)
+    texts = measure(texts)
+    windows = texts.rows.groupBy(*_PROBE, "under").agg(*_seen_words())
+    met = join_measured(windows, seeds, _PROBE).where(_IS_CLOSE).select("_id", "is_forward", "under")
+    distinct = met.repartition(shuffle_partitions(sequences.sparkSession), "_id", "under").distinct()
+    return Classes(
+        distinct.join(stored.lookup, "_id").selectExpr(*sequences.columns, _STRAND, "under", _CLASS),
+        texts.bounding(texts.rows.selectExpr(_CLASS, "span", "contig", "origin").distinct()),
+    )
 
 
 def candidate_windows(
     sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, copies: int, complement: bool = True
 ) -> DataFrame:
-    """Like `candidate_places`, but one row per distinct continuous text `under` a sequence and `strand`.
+    """Like `candidate_classes` for continuous texts, with the first `copies` of each in the array `places`.
 
-    `places` holds the `contig` and `hit_start` of the first `copies` of that text. A later copy has
-    the same mismatches, so it can never rank before them. The genome meets one probe for all the
-    seeds that lie alike in sequences of one length, and the sequences then meet each distinct text.
+    A place has `contig` and `hit_start`. Strand `-` is just the reverse if `complement` is off.
     """
-    stored, searches = _plan_searches(sequences, tiles, mismatches, shortest, complement)
-    seeds = [measure(search.seeds(stored.spread)) for search in searches]
-    found = [
-        search.run(probes, probes.sample(1 / _SAMPLE_ONE_IN, 0), tiles, *_PROBE, "seen_head", "seen_tail")
-        for search, probes in zip(searches, map(_probes, seeds))
-    ]
-    matches = measure(reduce(DataFrame.union, found)).rows
-    texts = with_letters(matches, tiles, "hit_start", "length", "under", stored.facts["longest"])
+    stored, searches = _plan_searches(sequences, tiles, mismatches, shortest, complement, ("0", "0"))
+    seeds, places = _probed_places(stored, searches, tiles)
+    texts = with_letters(places, tiles, "hit_start", "length", "under", stored.facts["longest"])
     windows = (
         first_rows(texts.where(is_continuous("under")), [*_PROBE, "under"], ["contig", "hit_start"], copies)
         .groupBy(*_PROBE, "under")
-        .agg(
-            F.expr("sort_array(collect_list(struct(contig, hit_start))) AS places"),
-            *[F.min(name).alias(name) for name in ("seen_head", "seen_tail")],
-        )
+        .agg(F.expr("sort_array(collect_list(struct(contig, hit_start))) AS places"), *_seen_words())
     )
-    met = join_measured(windows, reduce(Measured.union, seeds), _PROBE).where(_IS_CLOSE)
+    met = join_measured(windows, seeds, _PROBE).where(_IS_CLOSE)
     distinct = met.select("_id", "is_forward", "under", "places").distinct()
     return distinct.join(stored.lookup, "_id").selectExpr(*sequences.columns, _STRAND, "under", "places")
 
 
+def _seen_words() -> list:
+    return [F.min(name).alias(name) for name in ("seen_head", "seen_tail")]
+
+
+def _probed_places(stored: Measured, searches: list[_Search], tiles: Measured) -> tuple[Measured, DataFrame]:
+    """The seeds of the stored sequences, and the `contig` and `hit_start` at which each probe matches."""
+    seeds = [measure(search.seeds(stored.spread)) for search in searches]
+    found = [search.run(_probes(own), tiles) for search, own in zip(searches, seeds)]
+    return reduce(Measured.union, seeds), measure(reduce(DataFrame.union, found)).rows
+
+
 def _probes(seeds: Measured) -> DataFrame:
     """Seeds that lie alike, merged. Only the letters on which they all agree are still compared."""
     merged = [F.expr("max(slack) AS slack")]
@@ -100,28 +130,32 @@ def _probes(seeds: Measured) -> DataFrame:
 
 
 def _plan_searches(
-    sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, complement: bool
+    sequences: DataFrame, tiles: Measured, mismatches: int, shortest: int, complement: bool, context: tuple[str, str]
 ) -> tuple[Measured, list[_Search]]:
     """The sequences, stored with an `_id`, and the joins that find them."""
     n_letters = tiles.facts["n_letters"]
-    windows = seed_windows(shortest, mismatches, n_letters)
+    indexed = tiles.families_for(mismatches, shortest) if isinstance(tiles, IndexedGenome) else None
+    windows = list(indexed or seed_windows(shortest, mismatches, n_letters))
     usable = sequences.where(f"{count_letter('letters', UNKNOWN)} <= {mismatches}")
+    margins = [f"int({size}) AS {name}" for size, name in zip(context, ("_lead", "_trail"))]
     stored = measure(
-        usable.selectExpr("*", "monotonically_increasing_id() AS _id"),
+        usable.selectExpr("*", "monotonically_increasing_id() AS _id", *margins),
         longest=f"coalesce(max(octet_length(letters)), {shortest})",
+        widest="coalesce(max(_lead + octet_length(letters) + _trail), 0)",
         **{f"from{window}": f"count_if(octet_length(letters) >= {window})" for window in windows},
     )
     n_at_least = {window: stored.facts[f"from{window}"] for window in windows}
     room = broadcast_limit(sequences.sparkSession) // _SEED_BYTES
-    families = cheapest_families(n_at_least, mismatches, n_letters, room)
+    families = indexed or cheapest_families(n_at_least, mismatches, n_letters, room)
     n_seeds = seed_counts(families, n_at_least) or {windows[0]: 0}
     lengths = dict(zip(families, map(range, families, [*list(families)[1:], stored.facts["longest"] + 1])))
 
     # Families whose seeds fit the broadcast limit together spare the genome a shuffle.
     by_size = sorted(n_seeds, key=n_seeds.get)
-    n_fitting = bisect_right(list(accumulate(map(n_seeds.get, by_size))), room)
+    n_fitting = 0 if indexed else bisect_right(list(accumulate(map(n_seeds.get, by_size))), room)
+    settings = mismatches, complement, STORED_REACH if indexed else _LONGEST_COMPARED
     return stored, [
-        _Search({lengths[w]: families[w] for w in chosen}, sum(map(n_seeds.get, chosen)), mismatches, complement)
+        _Search({lengths[w]: families[w] for w in chosen}, sum(map(n_seeds.get, chosen)), *settings)
         for chosen in (by_size[:n_fitting], by_size[n_fitting:])
         if chosen
     ]
@@ -135,39 +169,31 @@ class _Search:
     n_seeds: int
     mismatches: int
     complement: bool
-
-    @property
-    def _before(self) -> int:
-        """The most letters that a sequence has before a seed."""
-        return max(offset for family in self.families.values() for offset, _ in family.seeds)
-
-    @property
-    def _compared(self) -> int:
-        """How far into a sequence the join looks."""
-        longest = max(lengths.stop for lengths in self.families) - 1
-        return min(longest, max(_LONGEST_COMPARED, self._before + WORD))
-
-    def run(self, seeds: DataFrame, sampled: DataFrame, tiles: Measured, *columns: str) -> DataFrame:
-        """The `columns`, `contig` and `hit_start` of the matches, once per intact seed."""
-        require(self._before + self._compared <= OVERHANG, "the mismatch limit is too high for this genome")
-        n_letters = tiles.facts["n_letters"]
-        keys = self._genome_keys(tiles.rows, n_letters)
-        if self.n_seeds * _SEED_BYTES <= broadcast_limit(seeds.sparkSession):
-            joined = keys.join(F.broadcast(seeds), "key")
+    reach: int
+
+    @cached_property
+    def _layout(self) -> KeyLayout:
+        return KeyLayout.of(self.families.values(), self.reach, max(lengths.stop for lengths in self.families) - 1)
+
+    def run(self, probes: DataFrame, tiles: Measured) -> DataFrame:
+        """The matches of the probes, with the genome words that they have seen."""
+        layout = self._layout
+        are_few = self.n_seeds * _SEED_BYTES <= broadcast_limit(probes.sparkSession)
+        if isinstance(tiles, IndexedGenome):
+            joined = tiles.join(probes, are_few)
+        elif are_few:
+            joined = layout.keys(tiles).join(F.broadcast(probes), "key")
         else:
-            samples = sampled, self._genome_keys(tiles.rows.sample(1 / _SAMPLE_ONE_IN, 0), n_letters // _SAMPLE_ONE_IN)
-            n_words = -(-(self._before + self._compared) // WORD)
-            nearby = ", ".join(word_at("around", f"at - {self._before} + {WORD * i}") for i in range(n_words))
-            slim = prefilter(keys, seeds, "key", self.n_seeds).withColumns(
-                {"around": F.expr(f"array({nearby})"), "at": F.lit(self._before)}
-            )
-            joined = salted_join(seeds, slim, ["key"], samples=samples)
+            samples = probes.sample(1 / SAMPLE_ONE_IN, 0), layout.keys(tiles, sampled=True)
+            slim = layout.slimmed(prefilter(layout.keys(tiles), probes, "key", self.n_seeds))
+            joined = salted_join(probes, slim, ["key"], samples=samples)
         seen = joined.selectExpr(
             "*",
             f"{word_at('around', 'at - offset')} AS seen_head",
             f"{word_at('around', 'at - offset + tail_offset')} AS seen_tail",
         )
-        return seen.where(_IS_CLOSE).selectExpr(*columns, "contig", "position - offset AS hit_start")
+        place = "contig", "position - offset AS hit_start"
+        return seen.where(_IS_CLOSE).selectExpr(*_PROBE, "seen_head", "seen_tail", *place)
 
     def seeds(self, sequences: DataFrame) -> DataFrame:
         """One row per seed and strand. `slack` is the mismatches that unknown letters leave over."""
@@ -179,17 +205,19 @@ class _Search:
         )
 
         def laid(digits: str) -> str:
-            return f"left(if(is_forward, {digits}, reverse({digits})), {self._compared})"
+            return f"left(if(is_forward, {digits}, reverse({digits})), {self._layout.compared})"
 
         return (
             sequences.selectExpr("*", f"CASE {layouts} END AS layout")
             .where("layout IS NOT NULL")
             .selectExpr(
                 "_id",
+                "_lead",
+                "_trail",
                 "layout",
                 "octet_length(letters) AS length",
                 f"{self.mismatches} - {count_letter('letters', UNKNOWN)} AS slack",
-                f"greatest(least(octet_length(letters), {self._compared}) - {WORD}, {WORD}) AS tail_offset",
+                f"greatest(least(octet_length(letters), {self._layout.compared}) - {WORD}, {WORD}) AS tail_offset",
                 f"{packed.code_digits('letters')} AS code_digits",
                 f"{packed.call_digits('letters')} AS call_digits",
             )
@@ -202,11 +230,13 @@ class _Search:
             .selectExpr("*", "inline_outer(layout)")
             .where(packed.is_called(word_at("calls", "offset"), "mask"))
             .selectExpr(
-                _key(word_at("codes", "offset")),
+                seed_key(word_at("codes", "offset")),
                 "_id",
                 "is_forward",
                 "offset",
                 "length",
+                "if(is_forward, _lead, _trail) AS before",
+                "_lead + length + _trail AS span",
                 "slack",
                 "codes[0] AS head",
                 "calls[0] AS head_calls",
@@ -215,28 +245,3 @@ class _Search:
                 f"{word_at('calls', 'tail_offset')} AS tail_calls",
             )
         )
-
-    def _genome_keys(self, tiles: DataFrame, n_letters: int) -> DataFrame:
-        """One row per genome `position` and mask, which lies `at` some letter of the words `around` it."""
-        masks = sorted({mask for family in self.families.values() for mask in family.masks})
-        n_keys = n_letters * len(masks)
-        cores = tiles.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, n_keys // _FEWEST_KEYS_PER_TASK), n_keys // _MOST_KEYS_PER_TASK, 1)
-        return (
-            tiles.selectExpr("contig", "tile", f"left(tile_letters, {TILE + self._before + self._compared}) AS text")
-            .repartition(tasks, "contig", "tile")
-            .transform(
-                evaluate_once,
-                around=packed.words(packed.code_digits("text")),
-                calls=packed.words(packed.call_digits("text")),
-            )
-            .selectExpr("*", f"explode(sequence({self._before}, {self._before + TILE - 1})) AS at")
-            .selectExpr("*", f"{word_at('around', 'at')} AS word", f"{word_at('calls', 'at')} AS word_calls")
-            .selectExpr("*", f"explode(array({', '.join(map(packed.literal, masks))})) AS mask")
-            .where(packed.is_called("word_calls", "mask"))
-            .selectExpr(_key("word"), "contig", f"tile * {TILE} + at AS position", "around", "at")
-        )
-
-
-def _key(word: str) -> str:
-    return f"xxhash64(mask, {word} & mask) AS key"

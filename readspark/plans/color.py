@@ -1,4 +1,4 @@
-"""Spliced alignment of colour-space reads, without ever decoding them."""
+"""Spliced alignment of colour-space reads, which are decoded only once their places are known."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from readspark import files
 from readspark.config import HitLimits, Segments, Splicing
 from readspark.functions import sam
 from readspark.functions.space import COLORS
+from readspark.operators.color_decoding import SUBSTITUTION_COST, decode_hits
 from readspark.operators.discovery import discover_junctions
-from readspark.operators.genome import tile_genome
+from readspark.operators.genome import Genome, tile_genome
 from readspark.operators.headers import genome_header
 from readspark.operators.junctions import INTRON, listed_introns
 from readspark.operators.placement import PLACE, best_places, in_color, mappable_colors
@@ -23,6 +24,8 @@ from readspark.session import run_together
 from readspark.sinks.formats import write_alignments, write_junction_bed
 from readspark.sinks.writers import write_table
 
+DECODED = ["bases", "cost", "n_substitutions"]
+
 _KEY = ["path", "read_no"]
 _READ = [*_KEY, "name", "colors", "qual"]
 _HIT = ["hit_rank", *PLACE, "cigar", "mismatches"]
@@ -30,19 +33,24 @@ _HIT = ["hit_rank", *PLACE, "cigar", "mismatches"]
 
 def align_colors(
     reads: DataFrame,
-    genome: DataFrame,
+    genome: Genome,
     annotation: DataFrame,
     known_sites: DataFrame,
     output: str,
     limits: HitLimits = HitLimits(),
     splicing: Splicing = Splicing(),
     segments: Segments = Segments(),
+    keep_colors: bool = False,
+    substitution_cost: int = SUBSTITUTION_COST,
 ) -> DataFrame:
     """Map colour reads whole, find junctions within each file, and align the rest across introns.
 
     `reads` come from `open_color_reads`. Mismatches count colours, and a read with too many hits
     loses them all. The new folder `output` gets the table `hits`, which is returned, the `unaligned`
     reads, and for all files together as experiment 1 the `accepted_hits` and `junctions.bed`.
+
+    The hits have the columns of `decode_hits`, and SAM rows have the decoded bases as their sequence. With
+    `keep_colors`, only the first base is written, followed by the read's own colours along the genome.
     """
     spark = reads.sparkSession
     files.refuse_outputs(spark, output)
@@ -59,24 +67,27 @@ def align_colors(
     found = discover_junctions(rest, tiles, splicing, limits, segments, color_tiles)
     introns = materialize(found.unionByName(known, allowMissingColumns=True))
     both = whole.unionByName(align_spliced(rest, introns, tiles, splicing, limits, COLORS), allowMissingColumns=True)
-    hits = write_and_reopen(both.where("NOT crowded").select(*_READ, *_HIT, "score", "gene_strand"), f"{output}/hits")
+    accepted = both.where("NOT crowded").select(*_READ, *_HIT, "score", "gene_strand")
+    hits = write_and_reopen(decode_hits(accepted, tiles, substitution_cost), f"{output}/hits")
 
     pooled = hits.selectExpr("*", "1L AS experiment", "1 AS mate", "concat(path, ':', read_no) AS read_id")
-    experiments = spark.range(1, 2).toDF("experiment")
+    rows, experiments = _sam_rows(pooled, keep_colors), spark.range(1, 2).toDF("experiment")
     run_together(
         spark,
-        lambda: write_alignments(_sam_rows(pooled), genome_header(genome), experiments, f"{output}/accepted_hits"),
+        lambda: write_alignments(rows, genome_header(genome), experiments, f"{output}/accepted_hits"),
         lambda: write_junction_bed(junctions_used(pooled, introns), f"{output}/junctions.bed"),
         lambda: write_table(reads.join(hits.where("hit_rank = 1"), _KEY, "left_anti"), f"{output}/unaligned"),
     )
-    return hits.select(*_KEY, *_HIT)
+    return hits.select(*_KEY, *_HIT, *DECODED)
 
 
-def _sam_rows(hits: DataFrame) -> DataFrame:
-    """SAM rows without bases. The colours, their qualities and their mismatches are in CS, CQ and CM."""
+def _sam_rows(hits: DataFrame, keep_colors: bool) -> DataFrame:
+    """SAM rows. The colours as sequenced, their qualities and their mismatches are in CS, CQ and CM."""
+    in_colors = "left(bases, 1) || if(strand = '+', substr(colors, 3), reverse(substr(colors, 3)))"
     tags = {
         "AS:i:": "score",
         "CM:i:": "mismatches",
+        "NM:i:": "n_substitutions",
         "NH:i:": "count(*) OVER (PARTITION BY read_id)",
         "XS:A:": "gene_strand",
         "CS:Z:": "colors",
@@ -94,7 +105,7 @@ def _sam_rows(hits: DataFrame) -> DataFrame:
         "'*' AS rnext",
         "0 AS pnext",
         "0 AS tlen",
-        "'*' AS seq",
+        f"{in_colors if keep_colors else 'bases'} AS seq",
         "'*' AS qual",
         "tags",
     )

@@ -19,25 +19,28 @@ from readspark.sources import sam
 from readspark.sources.color import parse_color_runs
 from readspark.sources.expression import parse_fpkm, read_fpkm_lines
 from readspark.sources.fasta import fasta_chunks, fasta_records, locate_lines
-from readspark.sources.fastq import parse_fastq
+from readspark.sources.fastq import FastqFiles, read_fastq
 from readspark.sources.gtf import read_gtf
 from readspark.sources.lines import name_of, read_lines
 
 UNUSABLE_FILE = "format = 'unknown' OR mixed"
 
 
-def _open(spark: SparkSession, paths: str | Sequence[str], output: str) -> DataFrame:
-    """The lines of the inputs, once inputs and output are checked."""
+def _checked(spark: SparkSession, paths: str | Sequence[str], output: str) -> tuple[list[str], str | None]:
+    """The inputs and their `_root`, once inputs and output are checked."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     files.require_inputs(spark, *paths)
     files.refuse_outputs(spark, output)
-    return _lines(spark, paths)
+    return paths, _root(spark, paths)
+
 
+def _root(spark: SparkSession, paths: list[str]) -> str | None:
+    """Files of a single input folder are named relative to it."""
+    return paths[0] if len(paths) == 1 and files.is_folder(spark, paths[0]) else None
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of the inputs. Files of a single input folder are named relative to it."""
-    root = paths[0] if len(paths) == 1 and files.is_folder(spark, paths[0]) else None
-    return read_lines(spark, paths, relative_to=root)
+
+def _open(spark: SparkSession, paths: str | Sequence[str], output: str) -> DataFrame:
+    return read_lines(spark, *_checked(spark, paths, output))
 
 
 def load_fastq(
@@ -47,32 +50,31 @@ def load_fastq(
 
     Each faulty file is listed in `_faults` with the record number and the reason.
     """
-    records = parse_fastq(_open(spark, paths, output))
-    sound = records.where("error IS NULL").drop("error")
-    write_table(sound, output, compression=codec if compress else "none")
-    faults = records.where("error IS NOT NULL").select("path", "read_no", "error")
-    set_aside(faults, f"{output}/_faults", "FASTQ files that stop at a fault", logging.ERROR)
-    return reopen(sound, output).unionByName(faults, allowMissingColumns=True)
+    found = read_fastq(spark, *_checked(spark, paths, output))
+    write_table(found.reads, output, compression=codec if compress else "none")
+    set_aside(found.faults, f"{output}/_faults", "FASTQ files that stop at a fault", logging.ERROR)
+    return reopen(found.reads, output).unionByName(found.faults, allowMissingColumns=True)
 
 
-def experiment_reads(lines: DataFrame, prefix: str = "", allow_single_end: bool = False) -> tuple[DataFrame, DataFrame]:
+def experiment_reads(
+    found: FastqFiles, prefix: str = "", allow_single_end: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The status of each experiment among paired read files, and the reads of those that are `ok`.
 
     With `allow_single_end`, no mate is missing if there is no file of second mates at all.
     """
-    chosen = measure(mate_files(lines, prefix), n_second="count_if(mate = 2)")
+    chosen = measure(mate_files(found.files, prefix), n_second="count_if(mate = 2)")
     is_paired = chosen.facts["n_second"] > 0 or not allow_single_end
-    records = parse_fastq(lines.join(chosen.lookup, "path", "left_semi"))
-    status = measure(experiment_status(chosen.rows, records, is_paired))
+    status = measure(experiment_status(chosen.rows, found.files, is_paired))
     ready = status.lookup.where("status = 'ok'").selectExpr(
         "run", "experiment", "stack(2, 1, path1, 2, path2) AS (mate, path)"
     )
-    return status.rows, records.join(ready, "path").drop("path", "error")
+    return status.rows, found.reads.join(ready, "path").drop("path")
 
 
 def load_experiments(spark: SparkSession, folder: str, output: str, prefix: str = "") -> DataFrame:
     """Write the reads of all complete experiments in a folder as one table, and return their status."""
-    status, reads = experiment_reads(_open(spark, folder, output), prefix)
+    status, reads = experiment_reads(read_fastq(spark, *_checked(spark, folder, output)), prefix)
     write_table(reads, output, by=["experiment", "mate"])
     set_aside(status.where("status != 'ok'"), f"{output}/_not_ready", "experiments that are not ready")
     return status
@@ -88,17 +90,16 @@ def load_read_files(
     listed in `_left_out`. `read_no` counts through the files of an experiment and mate, by path.
     """
     if isinstance(paths, str):
-        lines = _open(spark, paths, output)
-        chosen = measure(mate_files(lines, prefix).drop("run"))
+        found = read_fastq(spark, *_checked(spark, paths, output))
+        chosen = measure(mate_files(found.files, prefix).drop("run"))
     else:
         files.require_inputs(spark, *paths, *mates)
         files.refuse_outputs(spark, output)
-        lines = read_lines(spark, [*paths, *mates])
+        found = read_fastq(spark, [*paths, *mates])
         listed = [(1, mate, name_of(spark, path)) for mate, some in enumerate((paths, mates), 1) for path in some]
         chosen = measure(spark.createDataFrame(listed, "experiment bigint, mate int, path string").distinct())
-    records = parse_fastq(lines.join(chosen.lookup, "path", "left_semi"))
-    judged = measure(judge_files(chosen.rows, records))
-    reads = records.join(judged.lookup.where("reason IS NULL"), "path").selectExpr(
+    judged = measure(judge_files(chosen.rows, found.files))
+    reads = found.reads.join(judged.lookup.where("reason IS NULL"), "path").selectExpr(
         "ids_before + read_no AS read_id",
         "n_before + read_no AS read_no",
         *"experiment mate path name descr seq qual".split(),
@@ -114,7 +115,7 @@ def color_runs(spark: SparkSession, paths: str | Sequence[str], qualities: Seque
     paths = [paths] if isinstance(paths, str) else list(paths)
     files.require_inputs(spark, *paths, *qualities)
     if not qualities:
-        return parse_color_runs(_lines(spark, paths))
+        return parse_color_runs(read_lines(spark, paths, _root(spark, paths)))
     require(len(paths) == len(qualities), "there must be as many quality files as read files")
     partners = {name_of(spark, path): name_of(spark, other) for path, other in zip(paths, qualities)}
     return parse_color_runs(read_lines(spark, [*paths, *qualities]), partners)
@@ -132,11 +133,12 @@ def load_color_runs(
     return entries
 
 
-def check_read_files(lines: DataFrame, output: str) -> DataFrame:
+def check_read_files(spark: SparkSession, folder: str, output: str, suffix: str = ".fq") -> DataFrame:
     """Check read files before a run. Unknown and mixed formats are errors; short reads are warnings."""
-    spark = lines.sparkSession
-    files.refuse_outputs(spark, output)
-    checked = measure(check_files(lines)).rows
+    given = _checked(spark, folder, output)
+    found = read_fastq(spark, *given)
+    fasta = [location for row in found.files.where("format = 'fasta'").collect() for location in row.locations]
+    checked = measure(check_files(found, read_lines(spark, *given, only=fasta), suffix)).rows
     unusable = checked.where(UNUSABLE_FILE)
     run_together(
         spark,

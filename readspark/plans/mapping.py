@@ -1,4 +1,4 @@
-"""Gapless mapping jobs: to the genome, to known transcripts, by segments, all in a cascade, and in two parts."""
+"""Mapping jobs: to the genome, by score, to known transcripts, by segments, in a cascade, and in two parts."""
 
 from __future__ import annotations
 
@@ -8,13 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readspark import files
-from readspark.config import MIN_MAPPABLE_LENGTH, FusionRules, HitLimits, ReadFilter, Segments, require
+from readspark.config import (
+    MIN_MAPPABLE_LENGTH,
+    FusionPairs,
+    FusionRules,
+    HitLimits,
+    Library,
+    MateRules,
+    ReadFilter,
+    Scoring,
+    Segments,
+    require,
+)
 from readspark.errors import InputError
-from readspark.functions.sam import fragment_name
+from readspark.functions.sam import FIELDS, fragment_name
 from readspark.functions.sequence import fasta_record
-from readspark.operators import placement
-from readspark.operators.fusions import BREAKPOINT, fusion_breakpoints
-from readspark.operators.genome import tile_genome
+from readspark.operators import placement, records
+from readspark.operators.fusions import BREAKPOINT, fusion_breakpoints, supported_fusions
+from readspark.operators.gapped import map_by_score, with_qualities
+from readspark.operators.genome import Genome, genome_pieces, tile_genome
+from readspark.operators.headers import genome_header
 from readspark.operators.placement import PLACE, mappable
 from readspark.operators.reads import distinct_reads, kept_reads, segment_name
 from readspark.operators.skew import join_measured
@@ -23,14 +36,14 @@ from readspark.plans.preparation import READ_COLUMNS
 from readspark.reporting import log
 from readspark.scratch import Measured, materialize, measure
 from readspark.session import run_together
-from readspark.sinks.formats import write_delimited
+from readspark.sinks.formats import write_alignments, write_delimited
 from readspark.sinks.writers import arranged, replace_experiments, write_table, write_text
 from readspark.sources import gtf
 
 READ_KEY = ["read_id", "experiment", "mate"]
 
 
-def mapping_inputs(reads: DataFrame, genome: DataFrame, *columns: str) -> tuple[DataFrame, Measured]:
+def mapping_inputs(reads: DataFrame, genome: Genome, *columns: str) -> tuple[DataFrame, Measured]:
     """The distinct `mappable` reads with the given columns, and the tiled genome, made side by side."""
     wanted = mappable(distinct_reads(reads, *dict.fromkeys(["seq", *columns])))
     stored, tiles = run_together(
@@ -41,7 +54,7 @@ def mapping_inputs(reads: DataFrame, genome: DataFrame, *columns: str) -> tuple[
     return stored, tiles
 
 
-def map_to_genome(reads: DataFrame, genome: DataFrame, output: str, limits: HitLimits = HitLimits()) -> DataFrame:
+def map_to_genome(reads: DataFrame, genome: Genome, output: str, limits: HitLimits = HitLimits()) -> DataFrame:
     """Write each experiment's `hits` in read order and its `unmapped` reads; return both as ranked rows.
 
     Running an experiment again replaces its earlier output and leaves the others alone.
@@ -59,14 +72,44 @@ def map_to_genome(reads: DataFrame, genome: DataFrame, output: str, limits: HitL
     return result
 
 
-def build_transcriptome(annotation: DataFrame, genome: DataFrame, store: str) -> DataFrame:
+def map_with_qualities(
+    reads: DataFrame,
+    genome: Genome,
+    experiments: DataFrame,
+    output: str,
+    scoring: Scoring = Scoring(),
+    max_hits: int = HitLimits.max_hits,
+    read_filter: ReadFilter = ReadFilter(),
+    library: Library = Library(),
+    mate_rules: MateRules = MateRules(),
+) -> DataFrame:
+    """Map the kept reads by score, with gaps. Writes each experiment's `hits` as SAM and the `unmapped` reads."""
+    spark = reads.sparkSession
+    files.refuse_outputs(spark, output)
+    judged = with_qualities(kept_reads(distinct_reads(reads, *READ_COLUMNS), read_filter), experiments, library)
+    kept, tiles = run_together(spark, lambda: materialize(judged), lambda: tile_genome(genome))
+    hits = map_by_score(mappable(kept), tiles, scoring, max_hits).where("hit_rank > 0").drop("letters", "qualities")
+    hits = materialize(hits.selectExpr("*", f"{fragment_name('name')} AS qname", "string(NULL) AS gene_strand"))
+
+    def write_hits() -> None:
+        paired = records.with_library(records.with_fragments(hits, reads), experiments, library, mate_rules)
+        rows = records.sam_records(paired).select("experiment", *FIELDS, "tags")
+        write_alignments(rows, genome_header(genome), kept.select("experiment").distinct(), f"{output}/hits")
+
+    unmapped = kept.drop("qualities").join(hits.where("hit_rank = 1"), "read_id", "left_anti")
+    run_together(spark, write_hits, lambda: write_table(unmapped, f"{output}/unmapped"))
+    return hits.select("read_id", "hit_rank", "experiment", "mate", *PLACE, "cigar", "score", "edit_dist", "mapq")
+
+
+def build_transcriptome(annotation: DataFrame, genome: Genome, store: str) -> DataFrame:
     """The transcripts that have a sequence, built only if `store` lacks them for these very inputs.
 
     A build is a subfolder named after a fingerprint of annotation and genome. It holds the table,
     `transcripts.fa`, a copy of the annotation, and the list of transcripts that lack sequence.
     """
     spark = annotation.sparkSession
-    digests = [table.selectExpr("xxhash64(to_json(struct(*))) AS digest") for table in (annotation, genome)]
+    given = annotation, genome_pieces(genome)
+    digests = [table.selectExpr("xxhash64(to_json(struct(*))) AS digest") for table in given]
     n_rows, digest = reduce(DataFrame.union, digests).selectExpr("count(*)", "hex(bit_xor(digest))").first()
     build = f"{store}/inputs-{n_rows}-{digest}"
     if files.exists(spark, build):
@@ -100,31 +143,54 @@ def stored_transcripts(spark: SparkSession, store: str) -> DataFrame:
 
 def find_fusions(
     reads: DataFrame,
-    genome: DataFrame,
+    genome: Genome,
     output: str,
     rules: FusionRules = FusionRules(),
     read_filter: ReadFilter = ReadFilter(),
 ) -> DataFrame:
     """Write `fusions.out` per experiment with the `fusion_breakpoints` of raw reads, and return them."""
-    spark = reads.sparkSession
-    files.refuse_outputs(spark, output)
-    (in_color,) = reads.selectExpr("2 * count_if(seq RLIKE '^[ACGTN.][0-4.N]*[0-3][0-4.N]*$') > count(*)").first()
-    require(not in_color, "fusions cannot be searched for in colour-space reads")
-    kept, tiles = mapping_inputs(kept_reads(reads, read_filter), genome, "experiment", "name")
+    kept, tiles = _fusion_inputs(reads, genome, output, read_filter)
+    found = measure(fusion_breakpoints(placement.unplaced(kept, tiles, _whole(rules)), tiles, rules)).rows
+    write_delimited(found, f"{output}/fusions.out", BREAKPOINT, by=["experiment"])
+    return found
 
-    # A read that maps whole splits into two parts next to each other, which is no fusion.
-    whole = HitLimits(mismatches=rules.mismatches, gap_length=0, edit_distance=rules.mismatches)
-    found = measure(fusion_breakpoints(placement.unplaced(kept, tiles, whole), tiles, rules)).rows
+
+def resolve_fusions(
+    reads: DataFrame,
+    genome: Genome,
+    experiments: DataFrame,
+    output: str,
+    rules: FusionRules = FusionRules(),
+    pairing: FusionPairs = FusionPairs(),
+    mate_rules: MateRules = MateRules(),
+    read_filter: ReadFilter = ReadFilter(),
+) -> DataFrame:
+    """Write `fusions.out` per experiment with the `supported_fusions` of raw read pairs, and return them."""
+    kept, tiles = _fusion_inputs(reads, genome, output, read_filter)
+    ranked = materialize(placement.map_reads(kept, tiles, _whole(rules, pairing.max_pairs + 1)))
+    found = measure(supported_fusions(ranked, experiments, tiles, rules, pairing, mate_rules)).rows
     write_delimited(found, f"{output}/fusions.out", BREAKPOINT, by=["experiment"])
     return found
 
 
+def _fusion_inputs(reads: DataFrame, genome: Genome, output: str, rules: ReadFilter) -> tuple[DataFrame, Measured]:
+    files.refuse_outputs(reads.sparkSession, output)
+    (in_color,) = reads.selectExpr("2 * count_if(seq RLIKE '^[ACGTN.][0-4.N]*[0-3][0-4.N]*$') > count(*)").first()
+    require(not in_color, "fusions cannot be searched for in colour-space reads")
+    return mapping_inputs(kept_reads(reads, rules), genome, "experiment", "mate", "name")
+
+
+def _whole(rules: FusionRules, max_hits: int = 1) -> HitLimits:
+    """The limits within which a read maps whole. Its two parts then lie next to each other, which is no fusion."""
+    return HitLimits(mismatches=rules.mismatches, gap_length=0, edit_distance=rules.mismatches, max_hits=max_hits)
+
+
 def _transcriptome(annotation: DataFrame, tiles: Measured) -> DataFrame:
     return measure(transcript_sequences(transcript_models(annotation), tiles)).rows.where("seq IS NOT NULL")
 
 
 def map_to_transcriptome(
-    reads: DataFrame, annotation: DataFrame, genome: DataFrame, output: str, limits: HitLimits = HitLimits()
+    reads: DataFrame, annotation: DataFrame, genome: Genome, output: str, limits: HitLimits = HitLimits()
 ) -> DataFrame:
     """Write and return the `hits` on known transcripts in genome terms, and write the `unplaced` reads."""
     spark = reads.sparkSession
@@ -144,7 +210,7 @@ def map_to_transcriptome(
 
 def map_segments(
     reads: DataFrame,
-    genome: DataFrame,
+    genome: Genome,
     output: str,
     limits: HitLimits = HitLimits(),
     options: Segments = Segments(),
@@ -195,7 +261,7 @@ def map_segments(
 def mapping_cascade(
     reads: DataFrame,
     annotation: DataFrame,
-    genome: DataFrame,
+    genome: Genome,
     output: str,
     transcriptome_only: bool = False,
     rules: ReadFilter = ReadFilter(),

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from readspark import files
-from readspark.config import FusionRules, GapRules, HitLimits, Segments, require
+from readspark.config import ClosureSearch, FusionRules, GapRules, HitLimits, MateRules, Segments, require
 from readspark.functions import sam
 from readspark.functions.sequence import fasta_record
 from readspark.operators import coverage, headers, hits, junctions, mates, segments
-from readspark.operators.genome import tile_genome
+from readspark.operators.closure import closure_junctions
+from readspark.operators.genome import Genome, tile_genome
 from readspark.operators.hits import FRAGMENT, READ
 from readspark.operators.junctions import INTRON
 from readspark.operators.skew import join_measured
@@ -23,6 +24,7 @@ from readspark.session import run_together
 from readspark.sinks import formats
 from readspark.sinks.writers import reopen, write_table, write_text
 from readspark.sources.sam import dictionary
+from readspark.sources.sites import LINE as SITE_LINE
 
 
 def _store(rows: DataFrame, output: str) -> DataFrame:
@@ -214,3 +216,20 @@ def write_headers(
         lambda: set_aside(rejected, f"{output}/rejected", "experiments with half a read group", logging.ERROR),
     )
     return lines
+
+
+def search_closures(
+    alignments: DataFrame,
+    genome: Genome,
+    experiments: DataFrame,
+    output: str,
+    search: ClosureSearch = ClosureSearch(),
+    mate_rules: MateRules = MateRules(),
+) -> DataFrame:
+    """Write the `closure_junctions` as `junctions.txt`, a list that the spliced alignment accepts, and return them."""
+    files.refuse_outputs(alignments.sparkSession, output)
+    found = closure_junctions(hits.hits_of(alignments), experiments, tile_genome(genome), search, mate_rules)
+    found = write_and_reopen(found, f"{output}/introns")
+    listed = found.selectExpr("contig", "intron_start - 1 AS left_pos", "intron_end AS right_pos", "strand AS detail")
+    write_text(listed.distinct(), f"{output}/junctions.txt", SITE_LINE, order=listed.columns)
+    return found

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +15,7 @@ from readspark.functions import sam
 from readspark.functions.text import tab_fields
 from readspark.operators.binning import BIN, bin_summary, newest_alignments, with_bin
 from readspark.operators.numbering import number_rows
+from readspark.plans.regions import write_region_index
 from readspark.reporting import log
 from readspark.scratch import Measured, measure
 from readspark.session import run_together
@@ -26,6 +26,7 @@ from readspark.sources.sam import dictionary, parse_bin_files
 from readspark.sources.tables import SCHEMAS
 
 HEADER_FILE = "header.sam"
+PART_LINES = 100_000
 
 # Holds the bin size, and vouches that the bins beside it are complete and sorted by position and line.
 _SORTED_NOTE = "_sorted_bin_size"
@@ -65,7 +66,9 @@ class Extract:
     n_unknown_contig: int
 
 
-def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknown: bool = False) -> Extract:
+def extract_ordered_sam(
+    spark: SparkSession, bins: str, output: str, keep_unknown: bool = False, part_lines: int = PART_LINES
+) -> Extract:
     """Turn the folder of `sort_into_bins` into one SAM text whose part files follow each other.
 
     First comes the header without `@HD`, then the contigs in dictionary order, then the rows
@@ -73,8 +76,10 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
     `keep_unknown` put after the known contigs.
 
     The bins of `sort_into_bins` are already in order, so they are read once and no row is shuffled.
-    Bins from anywhere else may be in any order, and are sorted again.
+    Bins from anywhere else may be in any order, and are sorted again. A part has at most `part_lines`,
+    and the text comes with the index that `fetch_regions` needs.
     """
+    require(part_lines > 0, "a part needs at least one line")
     if not files.is_folder(spark, bins):
         raise InputError(f"the sorted bins must be a folder: {bins}")
     headers = files.names(spark, bins, f"{HEADER_FILE}*")
@@ -87,7 +92,13 @@ def extract_ordered_sam(spark: SparkSession, bins: str, output: str, keep_unknow
     preamble = header.where("NOT startswith(line, '@HD')")
     is_written = "true" if keep_unknown else f"section != {_UNKNOWN}"
     join_bins = _concatenate_bins if files.exists(spark, f"{bins}/{_SORTED_NOTE}") else _sort_bins
-    extract = join_bins(bins, preamble, places, is_written, output)
+    counts = Observation()
+    writer = join_bins(bins, preamble, places, is_written, counts).option("maxRecordsPerFile", part_lines)
+    with files.drafted(spark, output) as draft:
+        # Nobody sees the draft, so each task may move its own files into place.
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).text(draft)
+        write_region_index(spark, draft)
+    extract = Extract(**counts.get)
     if extract.n_unknown_contig:
         fate = "kept after the known contigs" if keep_unknown else "left out"
         log.warning("%d rows on contigs that the header lacks were %s", extract.n_unknown_contig, fate)
@@ -116,38 +127,27 @@ def _counted(rows: DataFrame, is_written: str, counts: Observation) -> DataFrame
     ).where(is_written)
 
 
-def _concatenate_bins(bins: str, preamble: DataFrame, places: Measured, is_written: str, output: str) -> Extract:
-    """Copy every split of the bins in the task that reads it, then put the copies in order by renaming them."""
-    spark = preamble.sparkSession
-    bin_size = int(files.read_note(spark, f"{bins}/{_SORTED_NOTE}"))
-    split = "concat_ws('_', split_part(_metadata.file_name, '-', 2), _metadata.file_block_start) AS split"
-    piece = f"concat_ws('_', section, coalesce(place, 0), {sam.genomic_bin(bin_size)}, split, rname) AS piece"
+def _concatenate_bins(
+    bins: str, preamble: DataFrame, places: Measured, is_written: str, counts: Observation
+) -> DataFrameWriter:
+    """Copy every split of the bins in the task that reads it, into a folder whose name sorts into its place."""
+    bin_size = int(files.read_note(preamble.sparkSession, f"{bins}/{_SORTED_NOTE}"))
+    split = "lpad(split_part(_metadata.file_name, '-', 2), 6, '0') || lpad(_metadata.file_block_start, 15, '0') AS split"
+    contig = f"if(section = {_UNKNOWN}, hex(rname), lpad(coalesce(place, 0), 10, '0'))"
+    part = f"concat_ws('-', section, {contig}, lpad({sam.genomic_bin(bin_size)} + {1 << 31}, 10, '0'), split) AS part"
     body = _bin_rows(bins, places, split, "monotonically_increasing_id() AS line_no")
-    rows = body.selectExpr("section", piece, "line_no", "line").union(
-        preamble.repartition(1).selectExpr(f"{_HEADER}", f"'{_HEADER}_0_0_0_0_header'", "line_no", "line")
+    rows = body.selectExpr("section", part, "line_no", "line").union(
+        preamble.repartition(1).selectExpr(f"{_HEADER}", f"'{_HEADER}-header'", "line_no", "line")
     )
-    # Only a dictionary too large to broadcast scatters the rows of a piece.
-    gathered = rows if places.is_small else rows.repartition("piece")
-
-    counts, target = Observation(), files.qualified(spark, output)
-    draft = files.TemporaryFolder(spark, target.rpartition("/")[0], "_draft")
-    pieces, text = f"{draft.path}/pieces", f"{draft.path}/text"
-    ordered = _counted(gathered, is_written, counts).sortWithinPartitions("piece", "line_no")
-    ordered.select("piece", "line").write.partitionBy("piece").text(pieces)
-    copies = map(unquote, scan_text(spark, pieces).inputFiles())
-    files.publish_parts(spark, sorted(copies, key=_piece_order), text)
-    files.publish(spark, text, target)
-    draft.remove()
-    return Extract(**counts.get)
-
+    # Only a dictionary too large to broadcast scatters the rows of a part.
+    gathered = rows if places.is_small else rows.repartition("part")
+    ordered = _counted(gathered, is_written, counts).sortWithinPartitions("part", "line_no")
+    return ordered.select("part", "line").write.partitionBy("part")
 
-def _piece_order(path: str) -> tuple:
-    *_, folder, name = path.split("/")
-    section, place, bin_no, part, start, rname = unquote(folder).removeprefix("piece=").split("_", 5)
-    return int(section), int(place), rname, int(bin_no), int(part), int(start), len(name), name
 
-
-def _sort_bins(bins: str, preamble: DataFrame, places: Measured, is_written: str, output: str) -> Extract:
+def _sort_bins(
+    bins: str, preamble: DataFrame, places: Measured, is_written: str, counts: Observation
+) -> DataFrameWriter:
     """Sort the rows of bins whose order is not known."""
     # A row that is left out has only to be counted, so it enters the sort without its text.
     rows = _bin_rows(bins, places).withColumns(
@@ -155,9 +155,7 @@ def _sort_bins(bins: str, preamble: DataFrame, places: Measured, is_written: str
     )
     first = preamble.selectExpr("line", "line_no AS place", f"{_HEADER} AS section")
     ordered = arranged(rows.unionByName(first, allowMissingColumns=True), ["section", "place", "rname", "pos", "line"])
-    counts = Observation()
-    _counted(ordered, is_written, counts).select("line").write.text(output)
-    return Extract(**counts.get)
+    return _counted(ordered, is_written, counts).select("line").write
 
 
 def merge_bin_files(spark: SparkSession, folder: str, output: str, prefix: str = "") -> DataFrame:

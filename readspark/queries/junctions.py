@@ -63,6 +63,12 @@ def closure_junction_candidates(spark: SparkSession, tables: str) -> DataFrame:
     return closure_candidates(load(spark, tables, "alignments"), load(spark, tables, "experiments"))
 
 
+def closure_search_junctions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Find the exact introns of every chain of splice sites that brings distant mates to their library's distance."""
+    inputs = [load(spark, tables, name) for name in ("alignments", "genome", "experiments")]
+    return reports.search_closures(*inputs, output or scratch_path(spark, "closures"))
+
+
 def junction_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Report each experiment's splice junctions with their read support and anchor lengths."""
     return reports.report_junctions(load(spark, tables, "alignments"), output or scratch_path(spark, "junctions"))

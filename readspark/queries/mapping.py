@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readspark.config import MIN_MAPPABLE_LENGTH, Acceptance, FusionRules, Segments
+from readspark.config import MIN_MAPPABLE_LENGTH, Acceptance, FusionRules, Scoring, Segments
 from readspark.functions import cigar
 from readspark.functions.sequence import fasta_record
 from readspark.operators import discovery, placement
@@ -12,20 +12,24 @@ from readspark.operators.gapped import align_gapped
 from readspark.operators.genome import tile_genome
 from readspark.operators.junctions import INTRON, crossed_indels, known_introns
 from readspark.operators.microexons import find_microexons
+from readspark.operators.partial import align_partially
 from readspark.operators.placement import PLACE
 from readspark.operators.reads import kept_reads
+from readspark.operators.stretches import stretch_summary
 from readspark.operators.transcripts import TRANSCRIPT, lift_to_genome, transcript_models
-from readspark.plans import color, expression, loading, mapping, reports, spliced
+from readspark.plans import color, expression, indexing, loading, mapping, reports, spliced
 from readspark.plans.inputs import open_color_reads
 from readspark.plans.preparation import READ_COLUMNS
 from readspark.queries.archive import unpack_color_runs, unpack_work_files, work_lines
 from readspark.queries.reads import COLOR_FILES
 from readspark.scratch import Measured, materialize, scratch_path
+from readspark.session import run_together
 from readspark.sources.color import parse_color_reads
 from readspark.sources.tables import load, table_path
 
 _RANKED_READ = ["read_id", "hit_rank", "experiment", "mate"]
 _ALIGNMENT = [*PLACE, "cigar", "mismatches"]
+_EDIT_DIST = f"int(mismatches + {cigar.total_length('cigar', 'ID')}) AS edit_dist"
 
 
 def align_reads_to_genome(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -40,6 +44,36 @@ def align_reads_gapped(spark: SparkSession, tables: str) -> DataFrame:
     return align_gapped(reads, tiles).select("read_id", "score", *PLACE, "cigar")
 
 
+def map_reads_with_qualities(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Map the kept reads with up to three edits and penalties by base quality, and give each hit a mapping quality."""
+    inputs = [load(spark, tables, name) for name in ("seq_reads", "genome", "experiments")]
+    return mapping.map_with_qualities(*inputs, output or scratch_path(spark, "mapped"), Scoring(max_edits=3))
+
+
+def align_reads_partially(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the parts that align of the kept reads that don't map whole, with the rest clipped."""
+    parts = align_partially(*_unplaced_kept_reads(spark, tables, "experiment", "mate"))
+    return parts.select(*_RANKED_READ, *_ALIGNMENT, "read_start", "read_end", "score")
+
+
+def build_genome_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Index the genome, restore it and map both deliveries of reads from the index alone, and sum up each stretch."""
+    output = output or scratch_path(spark, "indexed")
+    indexing.build_index(load(spark, tables, "genome"), index := f"{output}/index")
+
+    def mapped(delivery: str) -> DataFrame:
+        genome = indexing.open_index(spark, index)
+        return mapping.map_to_genome(load(spark, tables, delivery), genome, f"{output}/{delivery}")
+
+    restored, seq, tumor = run_together(
+        spark,
+        lambda: indexing.restore_genome(spark, index, f"{output}/genome"),
+        lambda: mapped("seq_reads"),
+        lambda: mapped("tumor_reads"),
+    )
+    return stretch_summary(restored, seq=seq, tumor=tumor)
+
+
 def align_color_reads(spark: SparkSession, tables: str) -> DataFrame:
     """Map the colour-space reads to the genome in colour space."""
     reads = parse_color_reads(work_lines(spark, tables, COLOR_FILES)).select("path", "read_no", "colors")
@@ -142,6 +176,13 @@ def discover_fusions(spark: SparkSession, tables: str, output: str | None = None
     return mapping.find_fusions(reads, genome, output or scratch_path(spark, "fusions"), rules)
 
 
+def resolve_fusions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Call the tumour reads' fusions from split reads and straddling mates, and drop those beside a stronger one."""
+    inputs = [load(spark, tables, name) for name in ("tumor_reads", "genome", "experiments")]
+    rules = FusionRules(ignored_contigs=("chrM",))
+    return mapping.resolve_fusions(*inputs, output or scratch_path(spark, "fusions"), rules)
+
+
 def _spliced_job(tables: str, **options) -> spliced.SplicedJob:
     inputs = [table_path(tables, name) for name in ("genome", "seq_reads", "annotation", "known_sites", "experiments")]
     return spliced.SplicedJob(*inputs, **options)
@@ -156,11 +197,16 @@ def spliced_alignment(spark: SparkSession, tables: str, output: str | None = Non
     return _aligned(spark, tables, output).hits().select(*_RANKED_READ, *_ALIGNMENT)
 
 
+def gapped_spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Accept each read's best alignments by score: with gaps, and across introns unless it maps without any edit."""
+    hits = _aligned(spark, tables, output, by_score=True, scoring=Scoring(realign_edits=1)).hits()
+    return hits.selectExpr(*_RANKED_READ, *PLACE, "cigar", "score", _EDIT_DIST)
+
+
 def align_across_listed_indels(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the spliced alignment with the users' insertions and deletions, and give the hits that need them."""
     hits = _aligned(spark, tables, output, listed_indels=True).hits().where("stage = 'listed_indel'")
-    edits = f"int(mismatches + {cigar.total_length('cigar', 'ID')}) AS edit_dist"
-    return hits.selectExpr(*_RANKED_READ, *_ALIGNMENT, edits)
+    return hits.selectExpr(*_RANKED_READ, *_ALIGNMENT, _EDIT_DIST)
 
 
 def annotation_guided_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -201,14 +247,23 @@ def align_read_files(spark: SparkSession, tables: str, output: str | None = None
     return ranked.select("experiment", "mate", "read_no", "hit_rank", "path", "name", *_ALIGNMENT)
 
 
-def color_spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load the colour-space runs and align them in colour space, across introns where needed."""
+def _color_hits(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
     output = output or scratch_path(spark, "colors")
     loading.load_color_runs(spark, unpack_color_runs(spark, tables), f"{output}/reads")
     references = [load(spark, tables, name) for name in ("genome", "annotation", "known_sites")]
     return color.align_colors(open_color_reads(spark, [f"{output}/reads"]), *references, f"{output}/alignment")
 
 
+def color_spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Load the colour-space runs and align them in colour space, across introns where needed."""
+    return _color_hits(spark, tables, output).drop(*color.DECODED)
+
+
+def decode_color_hits(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Align the colour-space runs, and turn each hit into the bases that best explain its colours there."""
+    return _color_hits(spark, tables, output).drop("mismatches")
+
+
 def resume_spliced_alignment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the spliced alignment up to the junction search, resume it from its folder, and count the reads."""
     output = output or scratch_path(spark, "spliced")

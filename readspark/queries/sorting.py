@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readspark.functions.text import tab_fields
 from readspark.operators.binning import BIN
+from readspark.operators.junctions import judge_sites
 from readspark.operators.numbering import number_rows
 from readspark.operators.sketches import balanced_borders
-from readspark.plans import reports, sorting
+from readspark.plans import regions, reports, sorting
 from readspark.queries.archive import unpack_work_files, work_lines
 from readspark.scratch import scratch_path
 from readspark.session import shuffle_partitions
-from readspark.sources.lines import read_lines
 from readspark.sources.tables import load
 
 BIN_SIZE = 100_000
@@ -24,17 +24,30 @@ def sort_alignments_into_bins(spark: SparkSession, tables: str, output: str | No
     return sorting.sort_into_bins(alignments, header, output or scratch_path(spark, "bins"), BIN_SIZE)
 
 
+def _publish_ordered(spark: SparkSession, tables: str, output: str) -> sorting.Extract:
+    alignments, header = load(spark, tables, "alignments"), load(spark, tables, "sam_header")
+    sorting.sort_into_bins(alignments, header, bins := scratch_path(spark, "bins"), BIN_SIZE, shuffle_partitions(spark))
+    return sorting.extract_ordered_sam(spark, bins, output)
+
+
 def extract_ordered_sam(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Sort the alignments into bins, join these into one ordered SAM text, and return its lines."""
-    bins, output = scratch_path(spark, "bins"), output or scratch_path(spark, "ordered")
-    alignments, header = load(spark, tables, "alignments"), load(spark, tables, "sam_header")
-    sorting.sort_into_bins(alignments, header, bins, BIN_SIZE, shuffle_partitions(spark))
-    extract = sorting.extract_ordered_sam(spark, bins, output)
+    output = output or scratch_path(spark, "ordered")
+    extract = _publish_ordered(spark, tables, output)
     fields = f"if(line_no > {extract.n_header_lines}, {tab_fields('line', 5)}, NULL) AS fields"
-    lines = read_lines(spark, output).selectExpr("line_no", "line", fields)
+    lines = regions.ordered_lines(spark, output).selectExpr("line_no", "line", fields)
     return lines.selectExpr("line_no", "line", "fields[2] AS rname", "int(fields[3]) AS pos")
 
 
+def fetch_region_alignments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish the ordered SAM text with its index, and fetch from it the hits around each listed indel."""
+    output = output or scratch_path(spark, "ordered")
+    _publish_ordered(spark, tables, output)
+    indels = judge_sites(load(spark, tables, "known_sites")).where("kind != 'junction' AND reason IS NULL")
+    around = indels.selectExpr("contig", "left_pos AS region_start", "right_pos + 1 AS region_end")
+    return regions.fetch_regions(output, around)
+
+
 def merge_sorted_bins(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Concatenate each experiment's sorted bin files in numeric order."""
     folder = unpack_work_files(work_lines(spark, tables, "sort/%"))

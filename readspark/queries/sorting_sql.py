@@ -1,6 +1,6 @@
 """The results of the sorting and header queries in DuckDB SQL."""
 
-from readspark.queries.common_sql import DICTIONARY, SAM_LINE
+from readspark.queries.common_sql import DICTIONARY, HITS, SAM_LINE, SITES
 
 SORT_ALIGNMENTS_INTO_BINS = """
 SELECT rname, CASE WHEN rname = '*' THEN 0 ELSE pos // 100000 END AS bin,
@@ -21,6 +21,18 @@ lines AS (
 SELECT row_number() OVER (ORDER BY section, place, pos, line) AS line_no, line, rname, pos FROM lines
 """
 
+FETCH_REGION_ALIGNMENTS = f"""
+WITH {HITS}, {DICTIONARY}, {SITES},
+regions AS (
+    SELECT DISTINCT contig, site_start - 1 AS region_start,
+        site_start + 1 + CASE kind WHEN 'deletion' THEN site_len ELSE 0 END AS region_end
+    FROM sites WHERE kind IN ('insertion', 'deletion') AND contig IN (SELECT contig FROM dictionary)),
+lines AS (SELECT aln_id, {SAM_LINE} AS line FROM alignments)
+SELECT contig, region_start, region_end,
+    row_number() OVER (PARTITION BY contig, region_start, region_end ORDER BY pos, line) AS hit_no, pos, line
+FROM hits JOIN lines USING (aln_id) JOIN regions ON contig = rname AND s < region_end AND region_start < e
+"""
+
 MERGE_SORTED_BINS = r"""
 WITH lines AS (
     SELECT *, try_cast(split_part(path, '/', 2) AS bigint) AS experiment,

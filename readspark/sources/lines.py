@@ -14,7 +14,11 @@ from readspark.session import batched_listing
 
 MAX_COMMENT_LINES = 10
 
-_PART_FILE = r"r'/part-([0-9]+)-[^/]*\z'"
+# The split that a scanned line comes from, and the `file_columns` by which the splits of one file follow each other.
+SPLIT = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
+SPLIT_ORDER = ("_piece", "_part", "_file", "_split")
+
+_PART_FILE = r"r'(/part=[^/]*)?/part-([0-9]+)-[^/]*\z'"
 _COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
@@ -26,33 +30,33 @@ def scan_text(spark: SparkSession, paths: str | Sequence[str], **options: str) -
 
 
 def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], relative_to: str | None = None
+    spark: SparkSession, paths: str | Sequence[str], relative_to: str | None = None, only: Sequence[str] | None = None
 ) -> DataFrame:
     """The lines of text files as `path`, `line_no` (from 1 in each file) and `line`.
 
     Large files are read by many tasks. A folder of Spark part files counts as one file under
     the folder's name, and a folder `file=NAME` as the file NAME, so every text output of this
-    library is a valid input. `path` has no compression suffix.
+    library is a valid input. `path` has no compression suffix. `only` may list the
+    locations of the files to read.
     """
-    skipped = len(files.absolute(spark, relative_to).rstrip("/")) + 1 if relative_to else 0
-    splits = scan_text(spark, paths).selectExpr(
-        "_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "value AS line"
-    )
-    numbered = number_runs(
-        splits,
-        run=["_file", "_split"],
-        keys=["_whole"],
-        order=["_part", "_file", "_split"],
-        name="line_no",
-        derived=[
-            f"{_whole_file('_file')} AS _whole",
-            f"substr(regexp_replace(_whole, r'{_COMPRESSION_SUFFIX}', ''), {skipped + 1}) AS path",
-            f"try_cast(regexp_extract(_file, {_PART_FILE}, 1) AS bigint) AS _part",
-        ],
-    )
+    splits = scan_text(spark, paths).selectExpr(*SPLIT, "value AS line")
+    chosen = splits if only is None else splits.where(F.col("_file").isin(list(only)))
+    derived = file_columns(spark, relative_to)
+    numbered = number_runs(chosen, ["_file", "_split"], ["_whole"], SPLIT_ORDER, "line_no", derived)
     return numbered.select("path", "line_no", "line")
 
 
+def file_columns(spark: SparkSession, relative_to: str | None) -> list[str]:
+    """SQL for the `_whole` file that the location `_file` is a part of, its `path`, and the part's place in it."""
+    skipped = len(files.absolute(spark, relative_to).rstrip("/")) + 1 if relative_to else 0
+    return [
+        f"{_whole_file('_file')} AS _whole",
+        f"substr(regexp_replace(_whole, r'{_COMPRESSION_SUFFIX}', ''), {skipped + 1}) AS path",
+        f"regexp_extract(_file, {_PART_FILE}, 1) AS _piece",
+        f"try_cast(regexp_extract(_file, {_PART_FILE}, 2) AS bigint) AS _part",
+    ]
+
+
 def name_of(spark: SparkSession, path: str) -> str:
     """The `path` that `read_lines` gives the lines of one file."""
     return re.sub(_COMPRESSION_SUFFIX, "", files.absolute(spark, path))

@@ -197,7 +197,9 @@ class ExpectedJobs(Expected):
                 if head[0] + tail[0] <= 2:
                     yield head[0] + tail[0], sorted([head[1], tail[1]]), (head[2], tail[2])
 
-    def discover_fusions(self) -> list[tuple]:
+    @cached_property
+    def split_reads(self) -> dict[tuple, list[str]]:
+        """The fragment names of the reads that support each experiment's breakpoints."""
         supporters = defaultdict(list)
         for experiment, name, seq in self.kept_tumor_reads:
             best = {}
@@ -210,9 +212,12 @@ class ExpectedJobs(Expected):
                 kept = [sides for wrong, sides, _ in best.values() if wrong == min(best.values())[0]]
                 for low, high in kept if len(kept) <= 2 else ():
                     supporters[experiment, *low, *high].append(name)
+        return supporters
+
+    def discover_fusions(self) -> list[tuple]:
         return [
             (*key, len(names), len(set(names)))
-            for key, names in supporters.items()
+            for key, names in self.split_reads.items()
             if len(set(names)) >= 2 and "chrM" not in key
         ]
 

@@ -15,7 +15,7 @@ from readspark.queries.catalog import writes_files
 from readspark.session import BROADCAST_BYTES, overridden
 from readspark.sources.tables import load
 from tests.comparing import rows_of, sql_rows
-from tests.expected_jobs import ExpectedJobs
+from tests.expected_searches import ExpectedSearches
 
 WITHOUT_SHORTCUTS = {
     BROADCAST_BYTES: "0",
@@ -31,7 +31,8 @@ def sql_of(query: Callable) -> str | None:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, in the order of their names."""
-    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode().split("\n")[:-1]
+    parts = sorted([*folder.glob("part-*"), *folder.glob("part=*/part-*")])
+    return b"".join(part.read_bytes() for part in parts).decode().split("\n")[:-1]
 
 
 def table_rows(folder: Path, *columns: str) -> list[tuple]:
@@ -52,7 +53,7 @@ class Lab:
 
     def __init__(self, spark: SparkSession, tables: str, outputs: Path, overrides: dict[str, str] | None = None):
         self.spark, self.tables, self.outputs, self.overrides = spark, tables, outputs, overrides or {}
-        self.expected = ExpectedJobs(tables)
+        self.expected = ExpectedSearches(tables)
         self._runs: dict[Callable, Future[Run]] = {}
 
     def run(self, query: Callable) -> Run:

@@ -12,7 +12,7 @@ from readspark.operators.genome import tile_genome
 from readspark.operators.microexons import find_microexons
 from readspark.operators.placement import best_places, mappable, place
 from readspark.operators.seed_design import cheapest_families, lossless_families, seed_windows
-from readspark.operators.seeds import candidate_places, candidate_windows
+from readspark.operators.seeds import candidate_classes, candidate_windows
 from readspark.operators.segments import chain_segments
 from readspark.operators.spliced import align_spliced
 from readspark.queries import coverage, mapping
@@ -59,7 +59,8 @@ def test_a_shared_poly_a_tail_gives_no_candidates(spark):
     pieces = [("a", 0, "A" * 5000), ("t", 0, "T" * 5000), ("n", 0, "N" * 5000)]
     seqs = [(lab.letters(12, "CG") + "A" * tail,) for tail in (24, 63, 89)]
     reads = mappable(spark.createDataFrame(seqs, "seq string"))
-    assert candidate_places(reads, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"])), 2, 20).isEmpty()
+    tiles = tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"]))
+    assert candidate_classes(reads, tiles, 2, 20).matches.isEmpty()
 
 
 def test_reads_in_a_repeat_do_not_multiply_with_its_copies(spark):
@@ -113,16 +114,18 @@ def test_spliced_alignment_with_short_inexact_anchors(spark, made_up):
 
 def test_planted_microexons_are_found_on_both_strands(spark):
     lab, pieces, reads, wanted = MadeUpLab(seed=7), [], [], []
-    for size in (6, 11, 24):
-        first, micro, last = lab.letters(59) + "C", lab.letters(size), "C" + lab.letters(59)
-        gene = f"{first}GT{lab.letters(296)}AG{micro}GT{lab.letters(296)}AG{last}"
-        strand, bases = ("-", reverse_complement(gene)) if size == 11 else ("+", gene)
-        pieces.append((f"c{size}", 1000, bases))
+    for size, intron in ((3, 300), (4, 1000), (5, 2000), (6, 6000), (6, 300), (11, 300), (24, 300)):
+        first, micro, last = lab.letters(59) + "C", "T" + lab.letters(size - 2) + "A", "C" + lab.letters(59)
+        gene = f"{first}GT{lab.letters(intron - 4)}AG{micro}GT{lab.letters(intron - 4)}AG{last}"
+        strand, bases = ("-", reverse_complement(gene)) if size % 2 else ("+", gene)
+        pieces.append((contig := f"c{size}-{intron}", 1000, bases))
         read = first[-25:] + micro + last[:30]
         reads += [(1, read), (1, read), (1, reverse_complement(read)), (1, first[-40:] + last[:40])]
-        wanted.append((1, f"c{size}", 1360, 1360 + size, strand, 1060, 1660 + size, bases[360 : 360 + size], 3, 3))
+        start, end = 1060 + intron, 1060 + intron + size
+        wanted.append((1, contig, start, end, strand, 1060, end + intron, bases[start - 1000 : end - 1000], 3, 3))
     sequences = mappable(spark.createDataFrame(reads, "experiment bigint, seq string"))
-    assert_same_rows(find_microexons(sequences, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"]))), wanted)
+    found = find_microexons(sequences, tile_genome(spark.createDataFrame(pieces, SCHEMAS["genome"])))
+    assert_same_rows(found, [(*exon, (exon[6] - exon[5]) / 4 ** (len(exon[7]) + 4)) for exon in wanted])
 
 
 def test_a_microexon_is_found_with_an_error_or_a_short_flank(spark):
@@ -137,7 +140,8 @@ def test_a_microexon_is_found_with_an_error_or_a_short_flank(spark):
     ]
     reads = mappable(spark.createDataFrame(list(enumerate(seqs)), "experiment bigint, seq string"))
     found = find_microexons(reads, tile_genome(spark.createDataFrame([("c", 0, gene)], SCHEMAS["genome"])))
-    assert_same_rows(found, [(experiment, "c", 360, 380, "+", 60, 680, micro, 1, 1) for experiment in range(4)])
+    wanted = [(experiment, "c", 360, 380, "+", 60, 680, micro, 1, 1) for experiment in range(4)]
+    assert_same_rows(found.drop("chance"), wanted)
 
 
 def test_the_coverage_search_finds_a_skipped_exon(spark, tmp_path):
@@ -217,14 +221,15 @@ def test_planted_indels_are_found_from_both_strands(spark, tmp_path):
 
 
 def test_microexons_agree_with_the_unseen_annotation(sample):
-    """Recall is judged on the short exons that some read spans, and precision within the listed genes."""
+    """Recall is judged on the short exons that some read spans, and precision on the sure finds in listed genes."""
     genes = sample.sql(f"WITH {EXONS} SELECT contig, min(s), max(e) FROM exons GROUP BY contig, gene_id")
     annotated = set(sample.sql(f"WITH {EXONS} SELECT contig, s, e FROM exons WHERE e - s < 25"))
     spanned = set()
     for row in sample.run(mapping.spliced_alignment).rows:
         borders = list(accumulate(map(int, re.findall("[0-9]+", row.cigar)), initial=row.hit_start))
         spanned |= annotated & {(row.contig, *block) for block in zip(borders[2:-2:2], borders[3::2])}
-    found = {row[1:4] for row in sample.run(mapping.microexon_search).rows if row.n_unique_reads}
-    judged = {exon for exon in found if any(c == exon[0] and s <= exon[1] < e for c, s, e in genes)}
-    assert len(found & spanned) >= 0.8 * len(spanned) > 0
+    rows = sample.run(mapping.microexon_search).rows
+    sure = {row[1:4] for row in rows if row.n_unique_reads and row.chance <= 0.01}
+    judged = {exon for exon in sure if any(c == exon[0] and s <= exon[1] < e for c, s, e in genes)}
+    assert len({row[1:4] for row in rows} & spanned) >= 0.9 * len(spanned) > 0
     assert len(judged & annotated) >= 0.8 * len(judged)

@@ -36,7 +36,13 @@ from tests.labs import WITHOUT_SHORTCUTS, table_rows, text_lines
         (config.Library, {"quality_scale": "phred42"}),
         (config.Acceptance, {"mixed": False}),
         (config.FusionRules, {"anchor": 5}),
-        (config.Scoring, {"gap_open": 1}),
+        (config.Scoring, {"deletion_extend": 0}),
+        (config.Scoring, {"low_mismatch": 7}),
+        (config.Scoring, {"max_edits": -1}),
+        (config.Scoring, {"mismatch": "6,2"}),
+        (config.Scoring, {"min_score": "X,1"}),
+        (config.ClosureSearch, {"min_exon": 0}),
+        (config.FusionPairs, {"max_pairs": 0}),
         (config.ScoreRule, {"text": "X,1,2"}),
         (config.ScoreRule, {"text": "L,1"}),
         (config.ScoreRule, {"text": "L,1,two"}),

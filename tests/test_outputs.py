@@ -62,7 +62,7 @@ def test_each_bin_is_one_text_in_position_order(made_up):
 
 def test_ordered_sam_reads_in_file_name_order(shuffled):
     run = shuffled.run(sorting.extract_ordered_sam)
-    assert len(list(run.output.glob("part-*"))) > 1
+    assert len(list(run.output.glob("part=*/part-*"))) > 1
     assert text_lines(run.output) == [row.line for row in sorted(run.rows)]
 
 

@@ -6,11 +6,11 @@ from readspark.errors import InputError
 from readspark.queries import loading, mapping
 from readspark.queries.catalog import all_queries
 from tests.comparing import assert_same_rows
-from tests.expected_jobs import ExpectedJobs
+from tests.expected_searches import ExpectedSearches
 from tests.labs import sql_of
 
 WITH_SQL = [query for query in all_queries().values() if sql_of(query)]
-WITH_BRUTE_FORCE = [query for name, query in all_queries().items() if hasattr(ExpectedJobs, name)]
+WITH_BRUTE_FORCE = [query for name, query in all_queries().items() if hasattr(ExpectedSearches, name)]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)

@@ -8,9 +8,10 @@ from readspark.errors import InputError, OutputExistsError
 from readspark.operators.transcripts import transcript_models
 from readspark.plans import inputs, loading
 from readspark.session import overridden
+from readspark.sources import fastq
 from readspark.sources.expression import FPKM_FILE
 from readspark.sources.fasta import fasta_chunks, fasta_records, locate_lines
-from readspark.sources.fastq import _describe_blocks, parse_fastq
+from readspark.sources.fastq import read_fastq
 from readspark.sources.gtf import read_gtf
 from readspark.sources.lines import read_lines
 from readspark.sources.tables import SCHEMAS
@@ -31,39 +32,68 @@ def test_lines_keep_their_numbers_across_splits_and_compression(spark, tmp_path)
     assert_same_rows(found, [(path, *line) for path in ("a b%2F.txt", "deep/c.txt") for line in enumerate(lines, 1)])
 
 
-def test_fastq_chunks_give_what_reading_from_the_top_gives(spark):
+def in_splits(spark, n_bytes: int):
+    sizes = {"maxPartitionBytes": n_bytes, "openCostInBytes": 1}
+    settings = {f"spark.sql.files.{name}": str(size) for name, size in sizes.items()}
+    return overridden(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
+
+def written(folder, files: dict[str, list[str]]) -> list[tuple]:
+    """Write the files, and give the records that reading them from the top finds."""
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return [(path, n, *record) for path, lines in files.items() for n, record in enumerate(fastq_records(lines), 1)]
+
+
+@pytest.fixture
+def seam_sizes(monkeypatch) -> list[int]:
+    """The lines that each attempt at the seams shuffles. Splits share a few tasks, which saves time."""
+    sizes, seam_lines, scan_text = [], fastq._seam_lines, fastq.scan_text
+
+    def counted(*given):
+        sizes.append((lines := seam_lines(*given)).count())
+        return lines
+
+    monkeypatch.setattr(fastq, "_seam_lines", counted)
+    monkeypatch.setattr(fastq, "scan_text", lambda *given: scan_text(*given).select("*", "_metadata").coalesce(4))
+    return sizes
+
+
+def test_fastq_splits_give_what_reading_from_the_top_gives(spark, tmp_path, seam_sizes):
     lab = MadeUpLab(seed=5)
-    # The quality of this record holds what looks like a whole record of its own.
-    decoy = ["@real", *["ACGT"] * 5, "+", "IIII", "@AAA", "CCCC", "+III", "IIII"]
-    files = {f"sound{i}": lab.fastq_lines(25) for i in range(6)} | {"decoys": decoy * 9}
+    # The quality of this record holds what looks like three whole records of their own.
+    decoy = ["@real", *["ACGT"] * 14, "+", "IIII", *["@AAA", "CCCC", "+III", "IIII"] * 3, "IIII"]
+    files = {f"sound{i}": lab.fastq_lines(25) for i in range(6)} | {"decoys": decoy * 19}
+    files |= {"late": ["x" * 99] * 10 + decoy, "noted": ["x" * 99] * 9 + decoy, "empty last": [*decoy, "@r", "", "+"]}
     for i in range(25):
         lines = lab.fastq_lines(12)
         cut = lab.random.randrange(len(lines))
         files[f"damaged{i}"] = lines[:cut] + lab.one_of([], lines[cut + 1 :], ["stray", *lines[cut:]])
-    rows = [(path, *line) for path, lines in files.items() for line in enumerate(lines, 1)]
-    wanted = [(path, n, *record) for path, lines in files.items() for n, record in enumerate(fastq_records(lines), 1)]
+    wanted = written(tmp_path, files)
     assert {row[-1] for row in wanted} == {None, "bad_start", "truncated", "length_mismatch"}
-    assert_same_rows(parse_fastq(spark.createDataFrame(rows, SCHEMAS["work_files"]), block_bits=4), wanted)
-
-
-def test_a_plain_fastq_file_needs_no_python(spark):
-    lines = [line for i in range(40) for line in (f"@r{i} x", "ACGU"[: i % 5], "+", "@+II"[: i % 5] + "\r")] + [""]
-    rows = [("f", *line) for line in enumerate(lines, 1)]
-    parsed = parse_fastq(spark.createDataFrame(rows, SCHEMAS["work_files"]), block_bits=4)
-    assert_same_rows(parsed, [("f", n, *record) for n, record in enumerate(fastq_records(lines), 1)])
-    assert not parsed.inputFiles() and "Pandas" not in parsed._jdf.queryExecution().toString()
+    with in_splits(spark, 400):
+        found = read_fastq(spark, str(tmp_path), relative_to=str(tmp_path))
+        assert_same_rows(found.reads.unionByName(found.faults, allowMissingColumns=True), wanted)
+    assert len(seam_sizes) > 1
+    with pytest.raises(Exception, match="changed after they were counted"):
+        found.reads.collect()
 
 
-def test_fastq_of_any_letters_and_lengths_is_cut_in_every_block(spark):
+def test_sound_fastq_of_any_shape_is_neither_copied_nor_shuffled(spark, tmp_path, seam_sizes):
     records = {
-        "rna": ["@r", "ACGU", "RYKM", "+", "@III", "IIII"],
+        "plain": [line for i in range(5) for line in (f"@r{i} x", "ACGU"[:i], "+", "@+II"[:i] + "\r")],
+        "rna": ["@r", "ACGU", "RYKé", "+", "@III", "IIII"],
         "protein": ["@r", "PEQF", "+", "IIII", ""],
-        "long": ["@r", *["ACGT"] * 750, "+", *["IIII"] * 750],
+        "long": ["@r", *["ACGT"] * 75, "+", *["IIII"] * 75],
     }
-    rows = [(path, at + 1, lines[at % len(lines)]) for path, lines in records.items() for at in range(8191)]
-    lines = spark.createDataFrame(rows, SCHEMAS["work_files"]).selectExpr("*", "line_no div 2048 AS block")
-    cuts = _describe_blocks(lines, 11).collect()
-    assert len(cuts) == 12 and all(row.cut % len(records[row.path]) == 1 for row in cuts)
+    files = {name: ["a comment", *lines * (40_000 // len(lines))] for name, lines in records.items()}
+    wanted = written(tmp_path, files)
+    with in_splits(spark, 50_000), overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "999"}):
+        reads = read_fastq(spark, str(tmp_path), relative_to=str(tmp_path)).reads
+        assert_same_rows(reads, [row[:-1] for row in wanted])
+        plan = reads._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" in plan and "parquet" not in plan and "Exchange hash" not in plan
+    assert sum(seam_sizes) < 0.02 * sum(map(len, files.values()))
 
 
 def test_a_fasta_record_may_span_many_blocks_of_lines(spark):
