@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
 import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readspark.llm.batches import per_document
+from readspark.llm.html_styles import Siblings, StyleSheet
 from readspark.llm.html_tree import BLOCKS, HEADINGS, LISTS, Document, Element, decode_references
 
 _UNRENDERED = frozenset(
@@ -25,45 +26,51 @@ _SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _OWN_LINE = BLOCKS | _PREFORMATTED | {"option", "td", "th", "tr"}
 _INDENTS = {"blockquote": 2, "dd": 2}
 
-# Layout stops growing at these sizes, so that a hostile page cannot blow up. No text is lost.
-_MAX_INDENT, _MAX_COLUMN, _MAX_TABLE, _MAX_SPAN = 80, 80, 1000, 1000
+# A page that hides itself as a whole only waits for its scripts.
+_OUTERMOST = ("html", "body")
 
 _SPACES = re.compile(r"[\t\n\r\f ][\t\n\r\f ]+|[\t\n\r\f]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|opacity|text-align|white-space)\s*+:\s*+([\w.-]+)\s*+(!)?")
-_SELECTOR_NAME = re.compile(r"[.#]?[\w-]++")
-_SELECTOR = re.compile(f"(?:{_SELECTOR_NAME.pattern})++")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
-# Rules rank by specificity and then by their order. A style attribute ranks above them all.
-_INLINE_RANK = (math.inf,)
+# The Roman digits 0 to 9, and the signs for one, five and ten at each decimal place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_SIGNS = ("ivx", "xlc", "cdm", "m??")
 
-# Under one name of each selector: all its names, and (rank, value) by (is important, property).
-_Rules = dict[str, list[tuple[frozenset[str], dict[tuple[bool, str], tuple]]]]
 
+@dataclass(frozen=True)
+class Layout:
+    """The sizes at which layout stops growing, so that a hostile page cannot blow up. No text is lost at them.
+
+    Lines are indented by `max_indent` at most. Cells beyond `max_table` characters or columns are no longer
+    aligned but follow each other, and a cell spans `max_span` rows or columns at most.
+    """
 
-def extract_text(pages: DataFrame) -> DataFrame:
+    max_indent: int = 80
+    max_table: int = 1000
+    max_span: int = 1000
+
+
+def extract_text(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Add `text`, all that a reader would see of the page in `html`. It needs no shuffle.
 
     Blocks start new lines and paragraphs are set off by a blank one. List items are indented behind
     their bullet or number, table cells are padded into columns, and preformatted text stays as it
     is. Scripts, comments and whatever attributes, inline styles or style sheets hide are left out.
-    Rules cascade as in a browser, but only those that select by an element's own tag, classes and
-    id count. Menus and footers are visible, so they stay.
+    Rules cascade as in a desktop browser. Menus and footers are visible, so they stay.
 
     Any string gives a result, however long, deep or broken its markup is. A null or empty page
     gives an empty text. Each row is rendered alone, so ids, ties and repeated rows do not matter.
     A column named `text` is replaced, and all others stay.
     """
     html = F.expr("coalesce(make_valid_utf8(string(html)), '')")
-    return pages.withColumn("text", per_document(render_html, "string")(html))
+    return pages.withColumn("text", per_document(partial(render_html, layout=layout), "string")(html))
 
 
-def render_html(html: str) -> str:
+def render_html(html: str, layout: Layout = Layout()) -> str:
     """The visible text of one page."""
-    document, canvas = Document(html.removeprefix("\ufeff")), _Canvas()
+    document, canvas = Document(html.removeprefix("\ufeff")), _Canvas(layout)
     # Each element is a generator that yields those of its children, so depth costs no recursion.
-    walks = [_render(document.root, _Context(canvas, _style_rules(document.style_sheets)))]
+    walks = [_render(document.root, _Context(canvas, StyleSheet(document.styles)), Siblings())]
     while walks:
         if child := next(walks[-1], None):
             walks.append(child)
@@ -76,8 +83,8 @@ def render_html(html: str) -> str:
 class _Canvas:
     """Finished lines and the line being written."""
 
-    def __init__(self):
-        self.lines, self.parts = [], []
+    def __init__(self, layout: Layout):
+        self.layout, self.lines, self.parts = layout, [], []
         self.indent, self.marker, self.wants_gap, self.is_preformatted = 0, "", False, False
 
     def end_line(self, gap: bool = False, even_if_empty: bool = False) -> None:
@@ -94,14 +101,16 @@ class _Canvas:
         if lines and self.wants_gap and self.lines and self.lines[-1]:
             self.lines.append("")
         for line in lines:
-            self.lines.append((self.marker.rjust(min(self.indent, _MAX_INDENT)) + line.replace("\xa0", " ")).rstrip())
+            margin = self.marker.rjust(min(self.indent, self.layout.max_indent))
+            self.lines.append((margin + line.replace("\xa0", " ")).rstrip())
             self.marker, self.wants_gap = "", False
 
 
 @dataclass
 class _List:
-    is_numbered: bool
+    kind: str | None
     number: int = 1
+    step: int = 1
 
 
 @dataclass
@@ -109,7 +118,7 @@ class _Cell:
     columns: int
     rows: int
     alignment: str
-    canvas: _Canvas = field(default_factory=_Canvas)
+    canvas: _Canvas
     column: int = 0
 
 
@@ -118,47 +127,12 @@ class _Context:
     """What an element inherits from those around it."""
 
     canvas: _Canvas
-    rules: _Rules
+    sheet: StyleSheet
     is_visible: bool = True
     list: _List | None = None
     table: list[list[_Cell]] | None = None
 
 
-def _declared(css: str) -> dict[tuple[bool, str], str]:
-    return {(bool(important), name): value for name, value, important in _DECLARATION.findall(css.lower())}
-
-
-def _style_rules(sheets: list[str]) -> _Rules:
-    """The declarations that matter for layout. Rules inside `@media` are conditional and skipped."""
-    by_selector, depth = defaultdict(dict), 0
-    for number, rule in enumerate(_CSS_COMMENT.sub("", " ".join(sheets)).split("}")):
-        *openers, body = rule.split("{")
-        if depth == 0 and len(openers) == 1 and (declared := _declared(body)):
-            for selector in filter(_SELECTOR.fullmatch, map(str.strip, openers[0].rpartition(";")[2].split(","))):
-                parts = _SELECTOR_NAME.findall(selector)
-                names = frozenset(name if name[0] in ".#" else name.lower() for name in parts)
-                rank = selector.count("#"), selector.count("."), len(names), number
-                by_selector[names].update({key: (rank, value) for key, value in declared.items()})
-        depth = max(depth + len(openers) - 1, 0)
-    rules = defaultdict(list)
-    for names, ranked in by_selector.items():
-        min((rules[name] for name in names), key=len).append((names, ranked))
-    return rules
-
-
-def _style(element: Element, rules: _Rules) -> dict[str, str]:
-    found, attributes = [], element.attributes
-    if rules:
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        own = {element.tag, *classes, f"#{attributes.get('id', '')}"}
-        for ranked in (ranked for name in own for names, ranked in rules.get(name, ()) if names <= own):
-            found += [(important, rank, name, value) for (important, name), (rank, value) in ranked.items()]
-    if "style" in attributes:
-        inline = _declared(attributes["style"])
-        found += [(important, _INLINE_RANK, name, value) for (important, name), value in inline.items()]
-    return {name: value for *_, name, value in sorted(found)}
-
-
 def _is_rendered(element: Element, style: dict[str, str]) -> bool:
     if element.tag in _UNRENDERED or "hidden" in element.attributes:
         return False
@@ -184,31 +158,47 @@ def _number(element: Element, attribute: str, default: int) -> int:
 def _inner_context(element: Element, style: dict[str, str], context: _Context) -> _Context:
     """What the element passes on to its children. A row or a cell also takes its place in its table."""
     tag, table = element.tag, context.table
-    if "visibility" in style:
+    if "visibility" in style and tag not in _OUTERMOST:
         context = replace(context, is_visible=style["visibility"] not in ("hidden", "collapse"))
     if tag in LISTS:
-        return replace(context, list=_List(tag == "ol", _number(element, "start", 1)))
+        return replace(context, list=_list_of(element))
     if tag == "table":
         return replace(context, table=[])
     if tag == "tr" and table is not None:
         table.append([])
     elif tag in ("td", "th") and table:
-        spans = [min(max(_number(element, name, 1), 1), _MAX_SPAN) for name in ("colspan", "rowspan")]
-        table[-1].append(cell := _Cell(*spans, style.get("text-align", element.attributes.get("align", "").lower())))
+        layout, alignment = context.canvas.layout, style.get("text-align", element.attributes.get("align", "").lower())
+        spans = [min(max(_number(element, name, 1), 1), layout.max_span) for name in ("colspan", "rowspan")]
+        table[-1].append(cell := _Cell(*spans, alignment, _Canvas(layout)))
         return replace(context, canvas=cell.canvas, list=None, table=None)
     return context
 
 
-def _marker(item: Element, owner: _List | None) -> str:
-    if not (owner and owner.is_numbered):
-        return "* "
-    owner.number = _number(item, "value", owner.number) + 1
-    return f"{owner.number - 1}. "
+def _list_of(element: Element) -> _List:
+    if element.tag != "ol":
+        return _List(None)
+    counts_down = "reversed" in element.attributes
+    first = sum(isinstance(child, Element) and child.tag == "li" for child in element.children) if counts_down else 1
+    return _List(element.attributes.get("type", "1"), _number(element, "start", first), -1 if counts_down else 1)
 
 
-def _render(element: Element, context: _Context) -> Iterator[Iterator]:
-    tag, canvas, style = element.tag, context.canvas, _style(element, context.rules)
-    if not _is_rendered(element, style) and tag != "body":
+def _marker(item: Element, owner: _List | None) -> str:
+    if not owner or owner.kind is None:
+        return "* "
+    number = _number(item, "value", owner.number)
+    owner.number, spelled = number + owner.step, ""
+    if owner.kind in ("i", "I") and 0 < number < 4000:
+        for digit, signs in zip(reversed(str(number)), _ROMAN_SIGNS):
+            spelled = _ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", signs)) + spelled
+    while owner.kind in ("a", "A") and number > 0:
+        number, letter = divmod(number - 1, 26)
+        spelled = chr(ord("a") + letter) + spelled
+    return f"{(spelled.upper() if owner.kind.isupper() else spelled) or number}. "
+
+
+def _render(element: Element, context: _Context, siblings: Siblings) -> Iterator[Iterator]:
+    tag, canvas, (style, children) = element.tag, context.canvas, context.sheet.style(element, siblings)
+    if not _is_rendered(element, style) and tag not in _OUTERMOST:
         return
     if tag == "br":
         canvas.end_line(even_if_empty=True)
@@ -220,20 +210,20 @@ def _render(element: Element, context: _Context) -> Iterator[Iterator]:
         canvas.end_line(gap)
         outer = canvas.indent, canvas.is_preformatted
         marker = _marker(element, context.list) if tag == "li" else ""
-        canvas.marker = (canvas.marker + marker)[-_MAX_INDENT:]
+        canvas.marker = (canvas.marker + marker)[-canvas.layout.max_indent :]
         canvas.indent += len(marker) + _INDENTS.get(tag, 0)
         canvas.is_preformatted |= tag in _PREFORMATTED or style.get("white-space", "").startswith("pre")
 
     for child in _shown_children(element):
         if isinstance(child, Element):
-            yield _render(child, inner)
+            yield _render(child, inner, children)
         elif inner.is_visible:
             inner.canvas.parts.append(child)
 
     if is_block:
         canvas.end_line()
         if tag == "table":
-            canvas.put(_table_lines(inner.table))
+            canvas.put(_table_lines(inner.table, canvas.layout.max_table))
         canvas.marker = canvas.marker.removesuffix(marker)
         canvas.end_line(gap)
         canvas.indent, canvas.is_preformatted = outer
@@ -246,28 +236,28 @@ def _width(line: str) -> int:
     return sum(0 if unicodedata.combining(sign) else 1 + (unicodedata.east_asian_width(sign) in "WF") for sign in line)
 
 
-def _column_edges(rows: list[list[_Cell]]) -> list[int]:
+def _column_edges(rows: list[list[_Cell]], widest: int) -> list[int]:
     """Give each cell its first free column, and say where each column starts. Two spaces part them."""
     taken_until, widths = defaultdict(int), defaultdict(int)
     for number, row in enumerate(rows):
         column = 0
         for cell in row:
             cell.canvas.end_line()
-            while column < _MAX_TABLE and taken_until[column] > number:
+            while column < widest and taken_until[column] > number:
                 column += 1
-            cell.column, cell.columns = column, max(min(cell.columns, _MAX_TABLE - column), 1)
+            cell.column, cell.columns = column, max(min(cell.columns, widest - column), 1)
             column += cell.columns
             taken_until.update(dict.fromkeys(range(cell.column, column), number + cell.rows))
     for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.columns):
         *before, last = range(cell.column, cell.column + cell.columns)
-        needed = min(max(map(_width, cell.canvas.lines)), _MAX_COLUMN) + 2 if cell.canvas.lines else 0
+        needed = max(map(_width, cell.canvas.lines)) + 2 if cell.canvas.lines else 0
         widths[last] = max(widths[last], needed - sum(widths[column] for column in before))
     edges = accumulate((widths[column] for column in range(max(widths, default=0) + 1)), initial=0)
-    return [min(edge, _MAX_TABLE) for edge in edges]
+    return [min(edge, widest) for edge in edges]
 
 
-def _table_lines(rows: list[list[_Cell]]) -> list[str]:
-    edges, lines = _column_edges(rows), []
+def _table_lines(rows: list[list[_Cell]], widest: int) -> list[str]:
+    edges, lines = _column_edges(rows, widest), []
     for row in rows:
         parts, used = defaultdict(list), defaultdict(int)
         for cell in row:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from copy import copy
 from html import unescape
 
 BLOCKS = frozenset(
@@ -16,6 +17,7 @@ LISTS = frozenset("dir menu ol ul".split())
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _SCOPES = frozenset("applet button caption marquee object table td template th".split())
 
 # Kinds of elements. An open element can be found by its tag and by each of its kinds.
@@ -57,6 +59,9 @@ _END_LIMITS = {
     "li": "#list",
 }
 
+# The end of a formatting element leaves this many elements inside it open. Any more are closed with it.
+_MOST_REOPENED = 16
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
@@ -85,18 +90,22 @@ def decode_references(text: str) -> str:
 
 
 class Document:
-    """The `root` of the tree that any string gives, and the text of its `style_sheets`."""
+    """The `root` of the tree that any string gives, and the `styles` elements that apply to it."""
 
     def __init__(self, html: str):
-        self.root, self.style_sheets = Element("body"), []
-        self._open, self._depths = [self.root], defaultdict(lambda: [0])
+        outermost = {tag: Element(tag) for tag in ("html", "body")}
+        self.root, self.styles = outermost["html"], []
+        self.root.children.append(outermost["body"])
+        self._open, self._depths = [outermost["body"]], defaultdict(lambda: [0])
         at = 0
         while markup := _MARKUP.search(html, at):
             if markup.start() > at:
                 self._open[-1].children.append(decode_references(html[at : markup.start()]))
             at, (is_end, tag, attributes) = markup.end(), markup.groups("")
             tag = tag.lower()
-            # All that belongs in a head is invisible by itself, so these three need no elements.
+            if tag in outermost:
+                outermost[tag].attributes |= Element(tag, attributes).attributes
+            # All that belongs in a head is invisible by itself, so it needs no element.
             if tag in ("", "html", "head", "body"):
                 continue
             if is_end:
@@ -111,8 +120,8 @@ class Document:
         closing = _RAW_TEXT_ENDS[tag].search(html, start)
         text = html[start : closing.start() if closing else None]
         self._open[-1].children.append(decode_references(text) if tag == "textarea" else text)
-        if tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
-            self.style_sheets.append(text)
+        if tag == "style" and not self._depths["template"][-1]:
+            self.styles.append(self._open[-1])
         return start + len(text)
 
     def _start(self, tag: str, attributes: str = "") -> None:
@@ -124,14 +133,32 @@ class Document:
         self._open[-1].children.append(element)
         closes_itself = attributes.endswith("/") and (tag in _KINDS["#foreign"] or self._depths["#foreign"][-1])
         if tag not in _VOID and not closes_itself:
-            for name in _NAMES.get(tag, (tag,)):
-                self._depths[name].append(len(self._open))
-            self._open.append(element)
+            self._push(element)
+
+    def _push(self, element: Element) -> None:
+        for name in _NAMES.get(element.tag, (element.tag,)):
+            self._depths[name].append(len(self._open))
+        self._open.append(element)
 
     def _end(self, tag: str) -> None:
         closed = self._close("#heading" if tag in HEADINGS else tag, _END_LIMITS.get(tag, "#block"))
         if not closed and tag in ("p", "br"):
             self._open[-1].children.append(Element(tag))
+        elif not closed and tag in _FORMATTING and self._depths[tag][-1] > self._depths["#scope"][-1]:
+            self._end_misnested(tag)
+
+    def _end_misnested(self, tag: str) -> None:
+        """End a formatting element inside a block. The block moves out, and its content so far stays formatted."""
+        depth = self._depths[tag][-1]
+        formatting, *inner = self._open[depth : depth + 1 + _MOST_REOPENED]
+        self._close(tag, "#scope")
+        for element in (formatting, *inner[:-1]):
+            element.children.pop()
+        for element in inner:
+            formatted = copy(formatting)
+            formatted.children, element.children = element.children, [formatted]
+            self._open[-1].children.append(element)
+            self._push(element)
 
     def _close(self, name: str, limit: str) -> bool:
         """Close the innermost element of that name and all in it, unless a `limit` is open inside it."""

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from readspark.llm.html_text import extract_text, render_html
+from readspark.llm.html_text import Layout, extract_text, render_html
 from readspark.llm.queries import page_texts
 from tests.comparing import assert_same_rows
 
@@ -92,6 +92,62 @@ def test_styles_cascade_by_importance_specificity_and_order(sheet, attributes, i
     assert render_html(f"<style>{sheet}</style><p {attributes}>text") == "text" * is_shown
 
 
+@pytest.mark.parametrize(
+    ("sheet", "body", "text"),
+    [
+        (".pane{display:none} .tabs > .on{display:block}", "<div class=tabs><p class=pane>no<p class='pane on'>a", "a"),
+        (".d{display:none} @media screen{.d{display:block}}", "<p class=d>a", "a"),
+        ("@media (max-width:600px){p{display:none}} @media (min-width:48em){b{display:none}}", "<p>a<b>no", "a"),
+        ("nav .ad{display:none}", "<nav><div><b class=ad>no</b></div></nav><b class=ad>a", "a"),
+        ("p[data-x^='n'], p:not([data-x]){display:none}", "<p data-x=no>no<p>no<p data-x=y>a", "a"),
+        ("p{display:none} p:first-child, h1 + p{display:block}", "<p>a<p>no<h1></h1><p>b<p>no", "a\n\nb"),
+        ("html.js body > b{display:none}", "<html class=js><b>no</b><i><b>a", "a"),
+        ("", "<template><style>p{display:none}</style></template><p>a", "a"),
+        ("", "<b hidden><p>no</b>text</p><p>more", "text\n\nmore"),
+        ("", "<ol reversed type=a><li>x<li>y</ol><ol type=I start=1994><li>z", "b. x\na. y\n\nMCMXCIV. z"),
+    ],
+)
+def test_combinators_media_templates_and_misnested_tags(sheet, body, text):
+    assert render_html(f"{body}<style>{sheet}</style>") == text
+
+
+CLASSES = st.sampled_from("abc")
+TREES = st.recursive(st.just([]), lambda inner: st.lists(st.tuples(CLASSES, inner), max_size=3), max_leaves=12)
+RULES = st.lists(st.tuples(st.lists(st.tuples(st.sampled_from(" >+~"), CLASSES), min_size=1, max_size=3), st.booleans()))
+
+
+@settings(deadline=None, database=None)
+@given(TREES, RULES)
+def test_visibility_equals_matching_each_rule_from_the_right(tree, rules):
+    classes = {}
+
+    def matches(path: tuple, selector: list) -> bool:
+        *earlier, (combinator, name) = selector
+        above, beside = [path[:n] for n in range(1, len(path))], [(*path[:-1], n) for n in range(path[-1])]
+        relatives = {" ": above, ">": above[-1:], "~": beside, "+": beside[-1:]}[combinator]
+        return classes[path] == name and (not earlier or any(matches(other, earlier) for other in relatives))
+
+    def spelled(children: list, parent: tuple) -> tuple[str, str]:
+        html, visible = "", ""
+        for at, (name, inner) in enumerate(children):
+            classes[path := (*parent, at)] = name
+            applying = [(len(selector), n, shows) for n, (selector, shows) in enumerate(rules) if matches(path, selector)]
+            inner_html, inner_text = spelled(inner, path)
+            html += f"<span class={name}>{path}{inner_html}</span>"
+            visible += f"{path}{inner_text}" * max(applying, default=[True])[-1]
+        return html, visible
+
+    html, visible = spelled(tree, ())
+    sheet = [f"{''.join(map('.'.join, steps))[1:]}{{display:{'inline' if shows else 'none'}}}" for steps, shows in rules]
+    assert render_html(f"{html}<style>{''.join(sheet)}</style>") == visible
+
+
+def test_wide_cells_stay_aligned_up_to_the_stated_width():
+    html = f"<table><tr><td>{'w' * 1500}<td>a<tr><td>n<td>b</table>"
+    assert [len(line) for line in render_html(html, Layout(max_table=2000)).split("\n")] == [1503, 1503]
+    assert [len(line) for line in render_html(html).split("\n")] == [1503, 1001]
+
+
 def test_visibility_can_be_restored_and_closed_details_show_their_summary():
     assert render_html("<p style=visibility:hidden>no<b style=visibility:visible>yes</b>") == "yes"
     assert render_html("<details><summary>yes</summary>no</details>") == "yes"
@@ -125,3 +181,4 @@ def test_odd_and_no_rows(spark, odd_corpus, empty_corpus):
     assert_same_rows(page_texts(spark, odd_corpus), wanted)
     assert page_texts(spark, empty_corpus).isEmpty()
     assert_same_rows(extract_text(spark.sql("SELECT '<p>new' AS html, 5 AS text")), [("<p>new", "new")])
+    assert extract_text(spark.sql("SELECT repeat('<p>word', 200000) AS html")).first().text.count("word") == 200_000
