@@ -54,6 +54,8 @@ def test_checksums_confirm_and_context_scores(documents):
         "DE89 3704 0044 0532 0130 00": [("iban", 0.8)],
         "IBAN GB82WEST12345698765432.": [("iban", 1.0)],
         "IBAN GB83WEST12345698765432.": [],
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": [("iban", 1.0)],
+        "IBAN ES91 2100 0418 4502 0005 1332 EUR 50": [("iban", 1.0)],
         "Amex 378282246310005": [("short_card", 0.75)],
         "Amex 378282246310006": [],
         "378282246310005": [],
@@ -86,5 +88,10 @@ def test_masking_merges_overlaps_and_survives_very_long_runs(documents):
     assert_same_rows(mask_personal_data(documents(cases)), list(enumerate(cases.values())))
 
 
+def test_a_clashing_column_is_replaced(spark):
+    (row,) = find_personal_data(spark.sql("SELECT 'a@b.c' AS text, 5 AS pii_spans")).collect()
+    assert len(row) == 2 and [span.kind for span in row.pii_spans] == ["email"]
+
+
 def test_no_documents(spark, empty_corpus):
     assert personal_data(spark, empty_corpus).isEmpty()
