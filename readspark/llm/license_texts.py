@@ -65,6 +65,8 @@ option) any later version."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+_RESERVATION = "All rights reserved."
+
 FULL_TEXTS = {
     "0BSD": _ISC.format(""),
     "Apache-2.0": _APACHE_HEADER,
@@ -73,7 +75,7 @@ FULL_TEXTS = {
     "GPL-2.0-or-later": _GPL_GRANT.format(2),
     "GPL-3.0-or-later": _GPL_GRANT.format(3),
     "ISC": _ISC.format(_ISC_CONDITION),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    "LicenseRef-All-Rights-Reserved": _RESERVATION,
     "MIT": _MIT,
     "MPL-2.0": _MPL_HEADER,
 }
@@ -138,6 +140,7 @@ def known_texts() -> list[tuple[str, str]]:
         wordings = [f"SPDX-License-Identifier: {identifier}"]
         wordings += [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, names)]
         if identifier in FULL_TEXTS:
-            wordings += [f"{the}{name}\n\n{FULL_TEXTS[identifier]}" for the, name in product(("", "The "), names)]
+            titles = ["", *map("".join, product(("", "The "), names))]
+            wordings += map("\n\n".join, product(titles, ("", _RESERVATION), [FULL_TEXTS[identifier]]))
         known += [(identifier, wording) for wording in wordings]
     return known

@@ -1,7 +1,7 @@
 """Recognising licences by the digest of their canonical wording, with built-in functions only.
 
 The canonical form follows the SPDX matching guidelines. It ignores case, spacing, punctuation,
-comment signs, the numbering of clauses, copyright lines and equivalent spellings. Any other change
+comment signs, the numbering of clauses, copyright sentences and equivalent spellings. Any other change
 of a single word makes a different licence.
 """
 
@@ -39,13 +39,15 @@ EQUIVALENT_SPELLINGS = {
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©]*+"
 _YEAR = r"[ \t,:]*+(?:[0-9]{4}|[<\[{]y)"
 _CLAIM = rf"(?:©|copyright[ \t]*+(?:©|\(c\))|copyright{_YEAR}|(?<=\()c\){_YEAR})"
-_COPYRIGHT_LINE = rf"{_CLAIM}.*+(?:\n[^\p{{L}}\p{{N}}]*+all rights reserved)?"
+# A full stop before a further word ends the claim, unless it follows an initial or the list of holders goes on.
+_HOLDERS = r"(?:[^.\n]++|\.(?![ \t]++\p{L})|(?<=\b\p{L})\.|\.(?=[ \t]++(?:and|et|inc|llc|ltd)\b))*+"
+_COPYRIGHT = rf"{_CLAIM}{_HOLDERS}(?:\n[^\p{{L}}\p{{N}}]*+all rights reserved)?"
 _CLAUSE_NUMBER = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count of each line, in lower case. Line feeds stay."""
-    wording = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER})", "")
+    wording = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_CLAUSE_NUMBER})", "")
     for spelling, canonical in EQUIVALENT_SPELLINGS.items():
         wording = F.replace(wording, F.lit(spelling), F.lit(canonical))
     return F.regexp_replace(F.replace(wording, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]++", "")
@@ -70,12 +72,13 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
     return short.union(spark.createDataFrame(pa.table({"license": licenses, "digest": digests})))
 
 
-def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None, most_paragraphs: int = 8) -> DataFrame:
     """Each document's `doc_id`, `canonical_sha256`, `whole_text_license`, `licenses` and `matches`.
 
-    The entire text is looked up in the `catalogue`, by default the built-in one. So is each of its
-    paragraphs and lines, which finds a notice that stands apart in a longer text. A match gives its
-    `license`, its `scope` (`text`, `paragraph` or `line`) and the `number` of that part from 1.
+    The entire text is looked up in the `catalogue`, by default the built-in one. If that finds nothing,
+    its lines count, and its runs of up to `most_paragraphs`: they find a notice or a file header that
+    stands apart in a longer text. A match gives its `license`, its `scope` (`text`, `paragraph` or
+    `line`) and the `number` from 1 of the part that it starts with.
 
     Null and empty texts have the digest of nothing and match nothing. Texts of any length count in
     full. Licences that share a digest all match, and the first by name is the `whole_text_license`.
@@ -86,11 +89,14 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     lines = canonical_lines(F.expr("coalesce(string(text), '')")).alias("lines")
     scopes = {"text": "array(lines)", "paragraph": r"split(btrim(lines, '\n'), '\n\n+')", "line": r"split(lines, '\n')"}
     cuts = ", ".join(f"'{name}', {cut}" for name, cut in scopes.items())
+    longest_run = f"least({most_paragraphs}, size(parts) - 1)"
+    runs = r"transform(sequence(1, size(parts) - n + 1), _at -> array_join(slice(parts, _at, n), '\n'))"
     parts = (
         documents.select("doc_id", row_key(), lines)
         .selectExpr("doc_id", "row_key", f"stack({len(scopes)}, {cuts}) AS (scope, parts)")
         .where("scope = 'text' OR size(parts) > 1")
-        .selectExpr("doc_id", "row_key", "scope", "posexplode(parts) AS (place, part)")
+        .selectExpr("*", f"explode(sequence(1, if(scope = 'paragraph', {longest_run}, 1))) AS n")
+        .selectExpr("doc_id", "row_key", "scope", f"posexplode(if(n = 1, parts, {runs})) AS (place, part)")
         .where(r"scope != 'paragraph' OR contains(part, '\n')")
         .select("doc_id", "row_key", "scope", F.expr("place + 1 AS number"), _digest(F.col("part")).alias("digest"))
     )
@@ -101,8 +107,9 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
         .agg(
             F.expr("max(digest) FILTER (WHERE scope = 'text') AS canonical_sha256"),
             F.expr("min(license) FILTER (WHERE scope = 'text') AS whole_text_license"),
-            F.expr("sort_array(collect_set(license)) AS licenses"),
             F.expr("sort_array(collect_set(if(license IS NULL, NULL, struct(license, scope, number)))) AS matches"),
         )
-        .drop("row_key")
+        .withColumn("matches", F.expr("filter(matches, _match -> whole_text_license IS NULL OR _match.scope = 'text')"))
+        .withColumn("licenses", F.array_distinct("matches.license"))
+        .select("doc_id", "canonical_sha256", "whole_text_license", "licenses", "matches")
     )

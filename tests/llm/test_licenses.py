@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ROWS, prose
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+RESERVED = "LicenseRef-All-Rights-Reserved"
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
@@ -31,6 +32,13 @@ def test_respelled_licences_match_and_changed_ones_do_not(documents):
         f"{prose(1, 30)}\nLicenced under CC BY-NC 4.0.\n{prose(2, 9)}": (None, [("CC-BY-NC-4.0", "line")]),
         f"{FULL_TEXTS['MPL-2.0']}\n\n{prose(3, 30)}": (None, [("MPL-2.0", "paragraph")]),
         "Not released under the MIT License.": (None, []),
+        f"Copyright (c) 2020 Nobody. Commercial use is forbidden.\n{MIT}": (None, []),
+        f"Copyright (c) 2020 J. Nobody, Co. and friends. {' '.join(MIT.split())}": ("MIT", [("MIT", "text")]),
+        f"Copyright 2020 Foo. All rights reserved.\n\n{BSD}": ("BSD-3-Clause", [("BSD-3-Clause", "text")]),
+        "Copyright 2020 Foo. Licensed under the MIT License.": ("MIT", [("MIT", "text")]),
+        "Copyright 2020 Foo. All rights reserved.": (RESERVED, [(RESERVED, "text")]),
+        f"{MIT}\n\nimport os": (None, [("MIT", "paragraph")]),
+        textwrap.indent(FULL_TEXTS["Apache-2.0"], "# ", bool) + "\n\nx = 1": (None, [("Apache-2.0", "paragraph")]),
     }
     scanned = scan_licenses(documents(cases))
     found = {row.doc_id: (row.whole_text_license, [match[:2] for match in row.matches]) for row in scanned.collect()}
