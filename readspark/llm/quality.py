@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from readspark.llm.batches import bounded_batches, per_document
 from readspark.llm.rows import TEXT_BYTES, row_key, rows_without
 from readspark.operators.skew import join_measured
+from readspark.reporting import log
 from readspark.scratch import materialize, measure
 
 _SYMBOLS = b"#*$%&|<>"
@@ -25,8 +26,6 @@ _WINDOW_WORDS = 5
 # ASCII white space, and the bytes that continue a UTF-8 character.
 _UNCOUNTED_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
-# The prior counts for at least two documents, like a uniform one, and stays finite if hosts are alike.
-_PRIOR_DOCUMENTS = (2.0, 10_000.0)
 _HALF_WEIGHT_DOCUMENTS = 10
 
 
@@ -36,7 +35,8 @@ class QualityRules:
 
     A host is `suspect` or `rejected` if the shrunk share of its documents that fail any rule is
     above the respective rate. A suspect host loses the documents that fail any rule, and a
-    rejected host loses all.
+    rejected host loses all. The prior's strength stays within `prior_documents`: by default at least
+    that of a uniform prior, and finite even if all hosts are alike.
     """
 
     min_words: int = 10
@@ -46,6 +46,7 @@ class QualityRules:
     mean_word_length: tuple[float, float] = (3, 10)
     suspect_rate: float = 0.5
     rejected_rate: float = 0.8
+    prior_documents: tuple[float, float] = (2.0, 10_000.0)
 
     def base_failures(self) -> dict[str, str]:
         """SQL conditions by name, for the rules that reject a document on any host."""
@@ -92,7 +93,7 @@ def domain_of(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www\d*|m)\.|\.$", "")
 
 
-def shrunk_rates(hosts: DataFrame) -> DataFrame:
+def shrunk_rates(hosts: DataFrame, prior_documents: tuple[float, float] = QualityRules.prior_documents) -> DataFrame:
     """Add `host_rate`, the posterior mean of `n_failed / n_documents` under a prior fitted to all hosts.
 
     The fit is by weighted moments (Kleinman, 1973): what the hosts' rates spread beyond binomial
@@ -108,14 +109,16 @@ def shrunk_rates(hosts: DataFrame) -> DataFrame:
         "squared_rates": f"{weight} * pow({own_rate}, 2)",
     }
     stored = measure(hosts, **{name: f"sum({term})" for name, term in terms.items()})
-    sums, (weakest, strength) = stored.facts, _PRIOR_DOCUMENTS
+    sums, fitted = stored.facts, np.inf
     mean = sums["rates"] / sums["weights"] if stored.n_rows else 0.0
     if stored.n_rows > 1 and 0 < mean < 1:
         noise = sums["noise"] - sums["squared_noise"] / sums["weights"]
         spread = (sums["squared_rates"] - mean * sums["rates"]) / (mean * (1 - mean)) - noise
         widest = sums["weights"] - sums["squared_weights"] / sums["weights"] - noise
         if spread > 0 and widest > 0:
-            strength = min(max(widest / spread - 1, weakest), strength)
+            fitted = widest / spread - 1
+    if (strength := float(np.clip(fitted, *prior_documents))) != fitted:
+        log.warning("the hosts' fitted prior counts for %g documents; prior_documents makes it %g", fitted, strength)
     rate = (F.col("n_failed") + strength * mean) / (F.col("n_documents") + strength)
     return stored.rows.withColumn("host_rate", rate)
 
@@ -149,7 +152,7 @@ def judge_documents(documents: DataFrame, host: Column, rules: QualityRules = Qu
     )
     verdict = f"""CASE WHEN host_rate > {rules.rejected_rate} THEN 'rejected'
         WHEN host_rate > {rules.suspect_rate} THEN 'suspect' ELSE 'trusted' END AS host_verdict"""
-    verdicts = measure(shrunk_rates(hosts).selectExpr("host", "host_rate", verdict))
+    verdicts = measure(shrunk_rates(hosts, rules.prior_documents).selectExpr("host", "host_rate", verdict))
     kept = """CASE host_verdict WHEN 'rejected' THEN false WHEN 'suspect' THEN size(failed_rules) = 0
         ELSE NOT base_failed END AS kept"""
     return join_measured(checked, verdicts, ["host"], "left").selectExpr("*", kept)
