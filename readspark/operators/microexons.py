@@ -16,13 +16,14 @@ from readspark.functions.sequence import along, is_continuous, mismatches
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE, with_letters
 from readspark.operators.read_ends import CLOSING, OPENING, EndSearch, motif_strand
-from readspark.operators.site_sets import SiteSets, count_explanations, facing_sites, site_sets
+from readspark.operators.site_sets import SiteSets, count_explanations, facing_sites, sets_in_reach, site_sets
 from readspark.operators.skew import join_measured
 from readspark.scratch import Measured, measure
 
 MIN_MICROEXON = 3
 
 _FINDING = ["contig", "exon_start", "exon_end", "strand", "left_intron_start", "right_intron_end", "bases"]
+_FRAME = ["frame", "gene_strand", "left_set", "n", "middle", "right_set", "widest"]
 _PROBE = ["near_set", "gene_strand", "is_left", "anchor", "flank_len"]
 
 
@@ -52,18 +53,17 @@ def find_microexons(
     near = site_sets(measure(ends.matches.drop("edge", "in_anchor")), ends.loci)
     near_sites = near.members()
     far = _far_flanks(_tries(near.owners.rows, splicing.anchor, longest), near_sites, tiles, splicing, limits, reach)
+    members = near_sites.union(far.members())
     frames = measure(_frames(far.owners.rows, reach, max_flank_chance))
+    frames = measure(_better_than_one_intron(frames, members, splicing, limits, reach))
 
-    distinct = frames.rows.drop("read", "in_flanks").distinct()
-    spans = facing_sites(distinct, near_sites.union(far.members()), splicing.min_intron, reach)
-    spans = spans.where("right_site - left_site <= widest").selectExpr(
-        *"frame contig gene_strand n middle".split(), "left_site AS left_intron_start", "right_site AS right_intron_end"
-    )
-    spans = measure(spans.distinct())
+    distinct = frames.rows.groupBy(*_FRAME).agg(F.expr("max(spare) AS spare"))
+    spans = facing_sites(distinct, members, splicing.min_intron, reach).where("right_site - left_site <= widest")
+    bounds = "left_site AS left_intron_start", "right_site AS right_intron_end"
+    spans = measure(spans.selectExpr(*"frame contig gene_strand n middle spare".split(), *bounds).distinct())
     exons = measure(_exons_between(spans, tiles, splicing, limits, longest))
-    outcomes = exons.rows.select("frame", "in_exon").union(spans.rows.where("n = 0").selectExpr("frame", "0"))
-    outcomes = measure(outcomes.groupBy("frame").agg(F.expr("min(in_exon) AS in_exon")))
-    counts = count_explanations(_best_frames(join_measured(frames.rows, outcomes, ["frame"]), limits), reads)
+    outcomes = exons.bounding(exons.rows.groupBy("frame").agg(F.expr("min(in_exon) AS in_exon")))
+    counts = count_explanations(_best_frames(join_measured(frames.rows, outcomes, ["frame"])), reads)
 
     ways = counts.rows.select("explanation", "ways").distinct().selectExpr("explanation", "inline(ways)")
     findings = join_measured(ways, exons, ["frame", "in_exon"]).groupBy("explanation", *_FINDING)
@@ -159,16 +159,25 @@ def _frames(flanks: DataFrame, reach: int, max_flank_chance: float) -> DataFrame
     ).withColumn("frame", F.expr("unhex(md5(to_json(struct(gene_strand, left_set, middle, right_set, widest))))"))
 
 
-def _best_frames(frames: DataFrame, limits: HitLimits) -> DataFrame:
+def _better_than_one_intron(
+    frames: Measured, members: Measured, splicing: Splicing, limits: HitLimits, reach: int
+) -> DataFrame:
+    """The frames with a middle that could still be their read's best, with the mismatches that they can `spare`."""
+    plain = sets_in_reach(frames.rows.where("n = 0").select(*_FRAME).distinct(), members, splicing.min_intron, reach)
+    explained = join_measured(frames.rows, frames.bounding(plain), ["frame"], "left_semi")
+    to_beat = frames.bounding(explained.groupBy("read").agg(F.expr("min(in_flanks) AS to_beat")))
+    judged = join_measured(frames.rows.where("n > 0"), to_beat, ["read"], "left")
+    return judged.selectExpr("*", f"least({limits.mismatches}, to_beat - 1) - in_flanks AS spare").where("spare >= 0")
+
+
+def _best_frames(frames: DataFrame) -> DataFrame:
     """The `ways`, each a `frame` and its mismatches `in_exon`, in which an exon best explains a `read`."""
-    best = "filter(options, _option -> _option.total = options[0].total)"
+    option = "struct(in_flanks + in_exon AS total, struct(frame, in_exon) AS way)"
     return (
-        frames.selectExpr("read", "in_flanks + in_exon AS total", "n > 0 AS has_exon", "struct(frame, in_exon) AS way")
-        .where(f"total <= {limits.mismatches}")
+        frames.where("in_exon <= spare")
         .groupBy("read")
-        .agg(F.expr("sort_array(collect_set(struct(total, has_exon, way))) AS options"))
-        .where("options[0].has_exon")
-        .selectExpr("read", f"{best}.way AS ways")
+        .agg(F.expr(f"sort_array(collect_set({option})) AS options"))
+        .selectExpr("read", "filter(options, _option -> _option.total = options[0].total).way AS ways")
     )
 
 
@@ -198,7 +207,7 @@ def _exons_between(frames: Measured, tiles: Measured, splicing: Splicing, limits
         .where(f"exon_start - left_intron_start {is_intron} AND right_intron_end - exon_end {is_intron}")
         .where(is_continuous("bases"))
         .transform(evaluate_once, in_exon=mismatches("middle", "bases"))
-        .where(f"in_exon <= {limits.mismatches}")
+        .where("in_exon <= spare")
         .withColumnRenamed("gene_strand", "strand")
         .selectExpr("frame", "in_exon", *_FINDING, f"{span} / {_rarity('n', 'in_exon', 4)} AS chance")
     )

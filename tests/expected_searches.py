@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import cache, cached_property
 from itertools import groupby, product
@@ -62,13 +63,21 @@ def chained_introns(letters: str, motifs: tuple[str, str], fewest: int, most: in
     """The introns of every chain that leaves `fewest` to `most` letters."""
     min_exon, min_intron, max_intron = limits
     starts, ends = ([found.start() for found in re.finditer(motif, letters)] for motif in motifs)
-    found, chains = set(), [((), 0, 0)]
-    while chains:
-        chain, reached, exonic = chains.pop()
-        found.update(chain if fewest <= exonic + len(letters) - reached <= most else ())
-        for start in (start for start in starts if min_exon * bool(chain) <= start - reached <= most - exonic):
-            for end in (end + 2 for end in ends if min_intron <= end + 2 - start <= max_intron):
-                chains.append(((*chain, (start, end)), end, exonic + start - reached))
+    found = set()
+
+    @cache
+    def closes_from_intron(start: int, exonic: int) -> bool:
+        fitting = [end + 2 for end in ends if min_intron <= end + 2 - start <= max_intron]
+        found.update(closing := [(start, end) for end in fitting if closes_from_exon(end, exonic, min_exon)])
+        return bool(closing)
+
+    @cache
+    def closes_from_exon(reached: int, exonic: int, shortest: int) -> bool:
+        onward = starts[bisect_left(starts, reached + shortest) : bisect_right(starts, reached + most - exonic)]
+        ways = [closes_from_intron(start, exonic + start - reached) for start in onward]
+        return any(ways) or fewest <= exonic + len(letters) - reached <= most
+
+    closes_from_exon(0, 0, 0)
     return found
 
 

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, pairwise, product
 
 import pytest
 
@@ -16,7 +16,7 @@ from readspark.operators.seeds import candidate_classes, candidate_windows
 from readspark.operators.segments import chain_segments
 from readspark.operators.spliced import align_spliced
 from readspark.queries import coverage, mapping
-from readspark.queries.common_sql import EXONS
+from readspark.queries.common_sql import EXONS, HITS
 from readspark.session import BROADCAST_BYTES, overridden
 from readspark.sources.tables import SCHEMAS
 from tests.brute_force import Introns, cigar_of, reverse_complement
@@ -178,6 +178,47 @@ def test_planted_isoforms_are_assembled_and_quantified(spark):
     assert {row.unexplained_fragments for row in found} == {0}
 
 
+def test_skipped_exons_that_mates_link_give_just_the_planted_isoforms(spark):
+    """The exon between the two optional ones is longer than a read, and all junctions carry the same flow."""
+    exons = [(0, 300), (500, 540), (800, 900), (1200, 1240), (1500, 1800)]
+    kinds = [(1000, [0, 1, 2, 3, 4]), (1000, [0, 2, 4]), (9000, [0, 1, 2, 4]), (9000, [0, 2, 3, 4])]
+    isoforms = [tuple((origin + exons[at][0], origin + exons[at][1]) for at in chosen) for origin, chosen in kinds]
+    rows = []
+    for isoform in isoforms:
+        positions = [position for exon in isoform for position in range(*exon)]
+        for start, (flag, offset) in product(range(len(positions) - 199), ((65, 0), (145, 150))):
+            covered = positions[start + offset :][:50]
+            place = "c", covered[0] + 1, 9, cigar_of(covered)
+            rows.append((len(rows), 1, f"f{len(rows) // 2}", flag, *place, "*", 0, 0, "*", "*", ["XS:A:+"], None))
+    found = assemble_transcripts(spark.createDataFrame(rows, SCHEMAS["alignments"])).collect()
+    assert sorted(tuple(zip(row.exon_starts, row.exon_ends)) for row in found) == sorted(isoforms)
+
+
+def test_assembly_recalls_the_annotated_exons_that_reads_show(sample):
+    """An inner exon is shown if an experiment's reads cross both its introns and cover all its letters."""
+    shown = sample.sql(
+        f"""WITH {HITS}, {EXONS},
+        inner_exons AS (
+            SELECT DISTINCT a.contig, a.intron_start AS before, a.intron_end AS s, b.intron_start AS e,
+                b.intron_end AS after
+            FROM annotated a
+            ASOF JOIN annotated b ON a.transcript_id = b.transcript_id AND a.intron_end < b.intron_start),
+        crossed AS (SELECT DISTINCT experiment, contig, s, e FROM introns WHERE NOT secondary),
+        covered AS (SELECT DISTINCT experiment, contig, unnest(range(s, e)) AS p FROM blocks WHERE NOT secondary)
+        SELECT l.experiment, x.contig, x.before, x.s, x.e, x.after FROM inner_exons x
+        JOIN crossed l ON (l.contig, l.s, l.e) = (x.contig, x.before, x.s)
+        JOIN crossed r ON (r.experiment, r.contig, r.s, r.e) = (l.experiment, x.contig, x.e, x.after)
+        JOIN covered c ON (c.experiment, c.contig) = (l.experiment, x.contig) AND p >= x.s AND p < x.e
+        GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(*) = x.e - x.s"""
+    )
+    assembled = {
+        (row.experiment, row.contig, *first, *second)
+        for row in sample.run(coverage.assemble_transcripts).rows
+        for first, second in pairwise(zip(row.exon_ends, row.exon_starts[1:]))
+    }
+    assert len(assembled & set(shown)) >= 0.9 * len(shown) > 50
+
+
 def test_assembled_intron_chains_agree_with_the_unseen_annotation(sample):
     """Only introns within listed genes can be judged, since some expressed genes are not annotated."""
     genes = sample.sql(f"WITH {EXONS} SELECT contig, min(s), max(e) FROM exons GROUP BY contig, gene_id")
