@@ -72,14 +72,27 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are cut out."""
-    return repeats.remove_repeats(load(spark, tables, "documents"), min_bytes=400).selectExpr(
+    """What each document loses when all strings of 400 bytes that occur twice are cut out.
+
+    That loss includes what a text repeats of itself, and misses short borrowings. So the passages of over
+    50 words that it shares with another document are counted too, with their words.
+    """
+    documents = load(spark, tables, "documents")
+    shared = repeats.shared_passages(documents, min_words=51)
+    removed = repeats.remove_repeats(documents, min_bytes=400).selectExpr(
+        "row_key",
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return removed.join(shared.lookup, "row_key", "left").selectExpr(
+        *removed.columns[1:],
+        "coalesce(aggregate(passages, 0L, (n, passage) -> n + passage.end - passage.start), 0) AS n_shared_words",
+        "bigint(coalesce(array_size(passages), 0)) AS n_shared_passages",
+        "passages IS NOT NULL AS shares_passage",
+    )
 
 
 def host_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,6 +126,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         f"sha2({listed(f'filter(pii_spans, span -> span.kind IN {kinds})')}, 256) AS base_sha256",
         f"{listed('pii_spans')} AS spans",
         "array_join(pii_spans.score, ',') AS scores",
+        "bigint(size(pii_spans)) AS n_spans",
     )
 
 

@@ -5,10 +5,12 @@ The *anchor* of a window is the lowest hash among its long q-grams. Equal window
 anchors, and so do most neighbouring windows, which travel together as one *stretch* of text.
 
 1. An anchor that occurs once is a bucket that needs no sorting. Its text is never moved.
-2. Equal stretches are sorted once, with their number as a weight.
+2. Equal stretches are sorted once, marked as having several owners.
 3. The stretches of an anchor meet in one shard, where bucket-pointer refinement sorts their suffixes.
 4. An anchor with much text is dealt out again by longer q-grams. These end at the
    whole window, so every bucket can be split and no repeat is lost.
+
+The symbols are bytes, or for passages that are measured in words, a hash of each word.
 """
 
 from __future__ import annotations
@@ -24,36 +26,49 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from readspark.errors import OptionError
 from readspark.llm.batches import Batches, bounded_batches, count_up, per_document, regrouped
 from readspark.llm.rows import TEXT_BYTES, row_key
-from readspark.llm.suffix_array import GRAM_BYTES, grams, repeated_windows
+from readspark.llm.suffix_array import GRAM_BYTES, SEVERAL, grams, repeated_windows
 from readspark.operators.skew import join_measured
-from readspark.scratch import Workbench, measure, workbench
+from readspark.scratch import Measured, Workbench, measure, workbench
 
 _HASHED_BYTES_AT_ONCE = 1 << 17
 _NARROWING = 16
 _BUCKETS_PER_SHARD = 32
+_WORD_BYTES = 4
+_OWNER = f"shiftrightunsigned(xxhash64(piece), 2) + {SEVERAL + 1} AS owner"
 
 
 @dataclass(frozen=True)
 class _Dealing:
-    """Windows have `length` bytes, and choose their anchor among `n_grams` q-grams."""
+    """Windows have `length` symbols of `width` bytes, and choose their anchor among `n_grams` q-grams.
+
+    A window that recurs only in its own text is a repeat if `within_owner` is on.
+    """
 
     length: int
     n_grams: int
     shard_bytes: int
+    width: int = 1
+    within_owner: bool = True
+
+    @property
+    def joint_owner(self) -> str:
+        """Aggregate SQL for the `owner` of equal things."""
+        are_several = "count(*) > 1" if self.within_owner else "min(owner) != max(owner)"
+        return f"if({are_several}, {SEVERAL}, min(owner))"
 
     @property
     def bucket_bytes(self) -> int:
         """The most text of one anchor. A small part of a shard, so that hashing fills the tasks evenly."""
-        return max(self.shard_bytes // _BUCKETS_PER_SHARD, 2 * self.length)
+        return max(self.shard_bytes // _BUCKETS_PER_SHARD, 2 * self.length * self.width)
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
-    """Each row's `doc_id`, `n_bytes`, removed `spans` and the bytes that are `kept`.
+    """Each row's `doc_id`, `row_key`, `n_bytes`, removed `spans` and the bytes that are `kept`.
 
     A byte of the UTF-8 text goes if a string of `min_bytes` that covers it also starts anywhere
     else: in another document or the same, overlapping or not. All occurrences go. Spans are the
@@ -67,15 +82,38 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int
     if min_bytes < 1 or shard_bytes < 1:
         raise OptionError("min_bytes and shard_bytes must be positive")
     texts = documents.select("doc_id", row_key().alias("piece"), F.expr(f"{TEXT_BYTES} AS data"))
-    pieces = texts.where(f"length(data) >= {min_bytes}").selectExpr("piece", "1L AS weight", "data")
+    pieces = texts.where(f"length(data) >= {min_bytes}").selectExpr("piece", _OWNER, "data")
     dealing = _Dealing(min_bytes, max(3 * min_bytes // 4, 1), shard_bytes)
     with workbench(documents.sparkSession) as bench, bounded_batches(documents.sparkSession):
         removed = measure(_merged(_repeated_spans(bench, pieces, dealing)))
     marked = texts.join(removed.lookup, "piece", "left").withColumn("spans", F.expr("coalesce(spans, array())"))
     remainder = per_document(_without, "binary")(F.expr("if(size(spans) > 0, data, NULL)"), "spans")
-    return marked.select(
-        "doc_id", F.expr("bigint(length(data)) AS n_bytes"), "spans", F.coalesce(remainder, "data").alias("kept")
-    )
+    described = "doc_id", "piece AS row_key", "bigint(length(data)) AS n_bytes", "spans"
+    return marked.select(*map(F.expr, described), F.coalesce(remainder, "data").alias("kept"))
+
+
+def shared_passages(documents: DataFrame, min_words: int = 51, shard_bytes: int = 1 << 21) -> Measured:
+    """The `row_key` of each document that shares `min_words` words in a row with another, and these `passages`.
+
+    Passages are the maximal runs of such words, counted from 0 with the end excluded. Words are split at
+    ASCII white space and compared by a 32-bit hash, so spacing does not matter, and case does. What a text
+    repeats only within itself is no passage.
+
+    Null, empty and shorter texts share nothing. Texts of any length count in full. Rows that are equal in id
+    and text are one document. Other columns are ignored, and no documents give no rows.
+    """
+    if min_words < 1 or shard_bytes < 1:
+        raise OptionError("min_words and shard_bytes must be positive")
+    hashed = per_document(_word_hashes, "binary")(F.expr(TEXT_BYTES))
+    dealing = _Dealing(min_words, max(3 * min_words // 4, 1), shard_bytes, _WORD_BYTES, within_owner=False)
+    with workbench(documents.sparkSession) as bench, bounded_batches(documents.sparkSession):
+        words = bench.store("words", documents.select(row_key().alias("piece"), hashed.alias("data")))
+        pieces = words.where(f"length(data) >= {min_words * _WORD_BYTES}").selectExpr("piece", _OWNER, "data")
+        return measure(_merged(_repeated_spans(bench, pieces, dealing)).toDF("row_key", "passages"))
+
+
+def _word_hashes(text: bytes) -> bytes:
+    return np.fromiter(map(xxh32_intdigest, text.split()), np.uint32).tobytes()
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -97,11 +135,12 @@ def _without(data: bytes | None, spans: list[dict]) -> bytes | None:
 
 
 def _repeated_spans(bench: Workbench, pieces: DataFrame, dealing: _Dealing) -> DataFrame:
-    """The `start` and `end` of the runs of repeated windows in each `piece` of weighted `data`."""
+    """The `start` and `end` of the runs of repeated windows in each `piece` of `data` with an `owner`."""
     level = dealing.n_grams
-    schema = "piece binary, weight long, offset long, size long, anchor long, digest binary, recurs boolean"
+    schema = "piece binary, owner long, offset long, size long, anchor long, digest binary, recurs boolean"
     stretches = bench.store(f"stretches{level}", pieces.mapInArrow(partial(_cut_stretches, dealing), schema))
-    shared = stretches.groupBy("anchor").agg(F.expr("sum(weight + int(recurs)) AS n")).where("n > 1").select("anchor")
+    is_shared = F.expr(f"{dealing.joint_owner} = {SEVERAL} OR bool_or(recurs AND {dealing.within_owner}) AS is_shared")
+    shared = stretches.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor")
     stretches = bench.store(
         f"stretches{level}", join_measured(stretches, bench.measure("shared", shared), ["anchor"], "left_semi")
     )
@@ -109,16 +148,16 @@ def _repeated_spans(bench: Workbench, pieces: DataFrame, dealing: _Dealing) -> D
     distinct = bench.store(
         "distinct",
         stretches.groupBy("anchor", "digest", "size").agg(
-            F.sum("weight").alias("weight"), F.expr("min(struct(piece, offset)) AS example")
+            F.expr(f"{dealing.joint_owner} AS owner"), F.expr("min(struct(piece, offset)) AS example")
         ),
     )
-    excerpt = "struct(anchor, digest, weight, example.offset, size)"
+    excerpt = f"struct(anchor, digest, owner, example.offset * {dealing.width}, size * {dealing.width})"
     wanted = distinct.groupBy("example.piece").agg(F.expr(f"collect_list({excerpt}) AS excerpts"))
     fetched = pieces.select("piece", "data").join(bench.measure("wanted", wanted).lookup, "piece")
-    texts = fetched.mapInArrow(_cut_excerpts, "anchor long, piece binary, weight long, data binary")
+    texts = fetched.mapInArrow(_cut_excerpts, "anchor long, piece binary, owner long, data binary")
 
     sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = measure(sizes.where(f"size > {dealing.bucket_bytes}").select("anchor"))
+    crowded = measure(sizes.where(f"size * {dealing.width} > {dealing.bucket_bytes}").select("anchor"))
     if crowded.n_rows and dealing.n_grams > 1:
         texts = bench.store(f"texts{level}", texts)
         finer = replace(dealing, n_grams=max(dealing.n_grams // _NARROWING, 1))
@@ -143,11 +182,11 @@ def _anchors(data: bytes, dealing: _Dealing) -> tuple[np.ndarray, np.ndarray]:
 
     Hashes and minima both cover twice as much in each step.
     """
-    gram_bytes = dealing.length - dealing.n_grams + 1
-    covered = min(GRAM_BYTES, gram_bytes)
-    values = grams(data, covered)[: len(data) - covered + 1]
-    while covered < gram_bytes:
-        step = min(covered, gram_bytes - covered)
+    gram_length, width = dealing.length - dealing.n_grams + 1, dealing.width
+    covered = min(GRAM_BYTES // width, gram_length)
+    values = grams(data, covered * width, width)[: len(data) // width - covered + 1]
+    while covered < gram_length:
+        step = min(covered, gram_length - covered)
         values, covered = _scrambled(values[:-step]) + values[step:], covered + step
     hashes = _scrambled(values)
     values, covered = hashes, 1
@@ -158,10 +197,10 @@ def _anchors(data: bytes, dealing: _Dealing) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_stretches(dealing: _Dealing, batches: Batches) -> Batches:
-    length = dealing.length
+    length, width = dealing.length, dealing.width
     for pieces in regrouped(batches, "data", _HASHED_BYTES_AT_ONCE):
         data = b"".join(pieces["data"].to_pylist())
-        sizes = pc.binary_length(pieces["data"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(pieces["data"]).to_numpy().astype(np.int64) // width
         origins = np.cumsum(sizes) - sizes
         limits = origins + sizes - length + 1
         anchors, arrivals = _anchors(data, dealing)
@@ -171,18 +210,18 @@ def _cut_stretches(dealing: _Dealing, batches: Batches) -> Batches:
         parts = -(-np.diff(cuts) // length)
         start = np.repeat(cuts[:-1], parts) + length * count_up(parts)
         end = np.minimum(np.repeat(cuts[1:], parts), start + length) + length - 1
-        owner = np.searchsorted(origins, start, "right") - 1
-        inside = start < limits[owner]
-        start, end, owner = start[inside], end[inside], owner[inside]
+        row = np.searchsorted(origins, start, "right") - 1
+        inside = start < limits[row]
+        start, end, row = start[inside], end[inside], row[inside]
 
         # A stretch can repeat itself only if its anchor arrives again after its first window.
         recurs = np.searchsorted(arrivals, end - length, "right") > np.searchsorted(arrivals, start, "right")
-        digests = [xxh3_128_digest(data[first:last]) for first, last in zip(start.tolist(), end.tolist())]
+        digests = [xxh3_128_digest(data[first:last]) for first, last in (width * np.c_[start, end]).tolist()]
         yield pa.record_batch(
             {
-                "piece": pieces["piece"].take(owner),
-                "weight": pieces["weight"].take(owner),
-                "offset": start - origins[owner],
+                "piece": pieces["piece"].take(row),
+                "owner": pieces["owner"].take(row),
+                "offset": start - origins[row],
                 "size": end - start,
                 "anchor": anchors[start],
                 "digest": pa.array(digests, pa.binary()),
@@ -195,14 +234,14 @@ def _cut_excerpts(batches: Batches) -> Batches:
     for batch in batches:
         pieces = batch.take(pc.index_in(pc.unique(batch["piece"]), batch["piece"]))
         texts = pieces["data"].to_pylist()
-        anchor, digest, weight, offset, size = pieces["excerpts"].flatten().flatten()
+        anchor, digest, owner, offset, size = pieces["excerpts"].flatten().flatten()
         places = (column.to_numpy().tolist() for column in (pc.list_parent_indices(pieces["excerpts"]), offset, size))
-        data = pa.array([texts[owner][start : start + n] for owner, start, n in zip(*places)], pa.binary())
-        yield pa.record_batch({"anchor": anchor, "piece": digest, "weight": weight, "data": data})
+        data = pa.array([texts[row][start : start + n] for row, start, n in zip(*places)], pa.binary())
+        yield pa.record_batch({"anchor": anchor, "piece": digest, "owner": owner, "data": data})
 
 
 def _sort_in_shards(texts: DataFrame, dealing: _Dealing) -> DataFrame:
-    by_anchor = texts.select("anchor", "piece", "weight", "data").repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = texts.select("anchor", "piece", "owner", "data").repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(partial(_find_repeats, dealing), "piece binary, start long, end long")
 
 
@@ -222,17 +261,17 @@ def _shards(batches: Batches, shard_bytes: int) -> Iterator[list[tuple]]:
 
 def _find_repeats(dealing: _Dealing, batches: Batches) -> Batches:
     for shard in _shards(batches, dealing.shard_bytes):
-        _, pieces, weights, texts = zip(*shard)
-        sizes = np.array([len(text) for text in texts])
+        _, pieces, owners, texts = zip(*shard)
+        sizes = np.array([len(text) for text in texts]) // dealing.width
         origins = np.cumsum(sizes) - sizes
         n_windows = sizes - dealing.length + 1
-        weight = np.repeat(np.c_[weights, np.zeros_like(sizes)].ravel(), np.c_[n_windows, sizes - n_windows].ravel())
-        starts = repeated_windows(b"".join(texts), weight, dealing.length)
+        owner = np.repeat(np.c_[owners, np.zeros_like(sizes)].ravel(), np.c_[n_windows, sizes - n_windows].ravel())
+        starts = repeated_windows(b"".join(texts), owner, dealing.length, dealing.width, dealing.within_owner)
         if not len(starts):
             continue
-        owner = np.searchsorted(origins, starts, "right") - 1
-        breaks = np.flatnonzero((np.diff(starts) > 1) | (np.diff(owner) > 0))
+        row = np.searchsorted(origins, starts, "right") - 1
+        breaks = np.flatnonzero((np.diff(starts) > 1) | (np.diff(row) > 0))
         first, last = np.r_[0, breaks + 1], np.r_[breaks, len(starts) - 1]
-        offsets = starts - origins[owner]
-        found = pa.array(pieces, pa.binary()).take(owner[first])
+        offsets = starts - origins[row]
+        found = pa.array(pieces, pa.binary()).take(row[first])
         yield pa.record_batch({"piece": found, "start": offsets[first], "end": offsets[last] + dealing.length})

@@ -7,27 +7,30 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 GRAM_BYTES = 8
 
+# The owner of a text that is already known to be repeated.
+SEVERAL = 1
+
 _SUFFIXES_AT_ONCE = 1 << 15
 _COMPARED_BYTES_AT_ONCE = 1 << 22
 
 
-def grams(data: bytes, width: int = GRAM_BYTES) -> np.ndarray:
-    """The `width` bytes from each position as one number, with zeros beyond the end."""
-    words = np.ndarray(len(data), ">u8", data + bytes(GRAM_BYTES), strides=(1,))
-    return words.astype(np.uint64) >> np.uint64(8 * (GRAM_BYTES - width))
+def grams(data: bytes, n_bytes: int = GRAM_BYTES, width: int = 1) -> np.ndarray:
+    """The `n_bytes` from each symbol of `width` bytes as one number, with zeros beyond the end."""
+    words = np.ndarray(len(data) // width, ">u8", data + bytes(GRAM_BYTES), strides=(width,))
+    return words.astype(np.uint64) >> np.uint64(8 * (GRAM_BYTES - n_bytes))
 
 
-def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
-    """The start of every suffix, in the order of at least their first `depth` bytes.
+def sort_suffixes(data: bytes, depth: int, width: int = 1) -> np.ndarray:
+    """The start of every suffix, in the order of at least their first `depth` symbols of `width` bytes.
 
     Suffixes start out in buckets by their first q-gram, and each points to the first slot of its
     bucket. A bucket whose suffixes agree up to some offset is sorted by the pointers that far
     ahead, and falls apart. Pointers are updated in place, so the buckets that follow are sorted by
     the refined ones, and so are the parts of this one in the next pass.
     """
-    keys = grams(data)
+    keys = grams(data, width=width)
     order = np.argsort(keys)
-    pointer = np.full(len(data) + depth, -1)
+    pointer = np.full(len(keys) + depth, -1)
 
     def split_buckets(slots: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
         """Point the suffixes in `slots` to their new buckets, and give the slots that still share one."""
@@ -35,8 +38,8 @@ def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
         pointer[order[slots]] = np.maximum.accumulate(slots * borders[:-1])
         return slots[~(borders[:-1] & borders[1:])]
 
-    unsorted = split_buckets(np.arange(len(data)), keys[order]) if data else order
-    offset = GRAM_BYTES
+    unsorted = split_buckets(np.arange(len(keys)), keys[order]) if data else order
+    offset = GRAM_BYTES // width
     while offset < depth and len(unsorted):
         whole_buckets = np.unique(np.searchsorted(unsorted, pointer[order[unsorted[::_SUFFIXES_AT_ONCE]]]))
         remaining = []
@@ -50,18 +53,19 @@ def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
     return order
 
 
-def repeated_windows(data: bytes, weight: np.ndarray, length: int) -> np.ndarray:
-    """The rising starts of the windows of `length` bytes that occur more than once.
+def repeated_windows(data: bytes, owner: np.ndarray, length: int, width: int, within_owner: bool) -> np.ndarray:
+    """The rising starts of the windows of `length` symbols that occur more than once.
 
-    `weight` says for each position how many occurrences its window stands for, if any. Equal
-    windows are neighbours in the suffix array, where their weights are added up.
+    `owner` gives each position the positive number of the text that its window is from, SEVERAL, or 0 if it
+    has none. Equal windows are neighbours in the suffix array. Those of one owner count only `within_owner`.
     """
-    order = sort_suffixes(data, length)
-    starts = order[weight[order] > 0]
-    windows = sliding_window_view(np.frombuffer(data, np.uint8), length)
+    order = sort_suffixes(data, length, width)
+    starts = order[owner[order] > 0]
+    windows = sliding_window_view(np.frombuffer(data, f"u{width}"), length)
     as_before = np.r_[False, np.diff(windows[starts, -1]) == 0]
     alike = np.flatnonzero(as_before)
-    for some in np.array_split(alike, len(alike) * length // _COMPARED_BYTES_AT_ONCE + 1):
+    for some in np.array_split(alike, len(alike) * length * width // _COMPARED_BYTES_AT_ONCE + 1):
         as_before[some] = (windows[starts[some]] == windows[starts[some - 1]]).all(axis=1)
-    run = np.cumsum(~as_before)
-    return np.sort(starts[np.bincount(run, weight[starts])[run] > 1])
+    run, owners = np.cumsum(~as_before), owner[starts]
+    repeats = (owners == SEVERAL) | as_before & (within_owner | (owners != np.roll(owners, 1)))
+    return np.sort(starts[np.bincount(run, repeats)[run] > 0])
