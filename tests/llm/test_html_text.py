@@ -113,7 +113,8 @@ def test_combinators_media_templates_and_misnested_tags(sheet, body, text):
 
 CLASSES = st.sampled_from("abc")
 TREES = st.recursive(st.just([]), lambda inner: st.lists(st.tuples(CLASSES, inner), max_size=3), max_leaves=12)
-RULES = st.lists(st.tuples(st.lists(st.tuples(st.sampled_from(" >+~"), CLASSES), min_size=1, max_size=3), st.booleans()))
+SELECTORS = st.lists(st.tuples(st.sampled_from(" >+~"), CLASSES), min_size=1, max_size=3)
+RULES = st.lists(st.tuples(SELECTORS, st.booleans()))
 
 
 @settings(deadline=None, database=None)
@@ -131,14 +132,14 @@ def test_visibility_equals_matching_each_rule_from_the_right(tree, rules):
         html, visible = "", ""
         for at, (name, inner) in enumerate(children):
             classes[path := (*parent, at)] = name
-            applying = [(len(selector), n, shows) for n, (selector, shows) in enumerate(rules) if matches(path, selector)]
+            applying = [(len(steps), n, shows) for n, (steps, shows) in enumerate(rules) if matches(path, steps)]
             inner_html, inner_text = spelled(inner, path)
             html += f"<span class={name}>{path}{inner_html}</span>"
             visible += f"{path}{inner_text}" * max(applying, default=[True])[-1]
         return html, visible
 
     html, visible = spelled(tree, ())
-    sheet = [f"{''.join(map('.'.join, steps))[1:]}{{display:{'inline' if shows else 'none'}}}" for steps, shows in rules]
+    sheet = [f"{''.join(map('.'.join, steps))[1:]}{{display:{'inline' if on else 'none'}}}" for steps, on in rules]
     assert render_html(f"{html}<style>{''.join(sheet)}</style>") == visible
 
 

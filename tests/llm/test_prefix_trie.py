@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,7 +46,7 @@ def branching_turns() -> list[tuple]:
     draw, paths = random.Random(5), [[]]
     for _ in range(120):
         stem = draw.choice(paths)
-        grown = [(draw.choice(["user", "assistant"]), draw.choice(["a", "bé", "😀😀😀"])) for _ in range(draw.randrange(4))]
+        grown = draw.choices(list(product(["user", "assistant"], ["a", "bé", "😀😀😀"])), k=draw.randrange(4))
         paths.append(stem[: draw.randint(len(stem) // 2, len(stem) + 3)] + grown)
     paths += [max(paths, key=len)] * 60
     ids = draw.sample(range(1000, 2000), len(paths))
@@ -53,7 +54,8 @@ def branching_turns() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("session", "sizes"), [("spark", {}), ("spark", {"shard_turns": 7}), ("at_scale", {"shard_turns": 20, "tier_turns": 2})]
+    ("session", "sizes"),
+    [("spark", {}), ("spark", {"shard_turns": 7}), ("at_scale", {"shard_turns": 20, "tier_turns": 2})],
 )
 def test_nodes_equal_the_trie_of_all_prefixes(request, session, sizes):
     spark, rows = request.getfixturevalue(session), made_up_turns(2, 60, 4) + branching_turns()
