@@ -58,10 +58,7 @@ def find_microexons(
     frames = measure(_better_than_one_intron(frames, members, splicing, limits, reach))
 
     distinct = frames.rows.groupBy(*_FRAME).agg(F.expr("max(spare) AS spare"))
-    spans = facing_sites(distinct, members, splicing.min_intron, reach).where("right_site - left_site <= widest")
-    bounds = "left_site AS left_intron_start", "right_site AS right_intron_end"
-    spans = measure(spans.selectExpr(*"frame contig gene_strand n middle spare".split(), *bounds).distinct())
-    exons = measure(_exons_between(spans, tiles, splicing, limits, longest))
+    exons = measure(_exons_between(distinct, members, tiles, splicing, limits, longest))
     outcomes = exons.bounding(exons.rows.groupBy("frame").agg(F.expr("min(in_exon) AS in_exon")))
     counts = count_explanations(_best_frames(join_measured(frames.rows, outcomes, ["frame"])), reads)
 
@@ -181,8 +178,14 @@ def _best_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def _exons_between(frames: Measured, tiles: Measured, splicing: Splicing, limits: HitLimits, longest: int) -> DataFrame:
-    """The stretches between two motifs that a frame's middle nearly equals. One of its parts is intact."""
+def _exons_between(
+    frames: DataFrame, members: Measured, tiles: Measured, splicing: Splicing, limits: HitLimits, longest: int
+) -> DataFrame:
+    """The stretches between two motifs that a frame's middle nearly equals, with each two sites around them.
+
+    One part of the middle is intact. It is compared with each distinct text once, and only the frames that
+    find one are expanded to their sites.
+    """
     reach, n_parts = splicing.max_intron, limits.mismatches + 1
 
     def parts(text: str) -> str:
@@ -199,15 +202,28 @@ def _exons_between(frames: Measured, tiles: Measured, splicing: Splicing, limits
         .selectExpr("contig", "gene_strand", "n", "origin + i + 2 AS exon_start", f"{_letters('i + 2', 'n')} AS bases")
         .selectExpr("*", "exon_start + n AS exon_end", f"exon_start div {reach} AS band", parts("bases"))
     )
-    bands = f"explode(array(left_intron_start div {reach}, left_intron_start div {reach} + 1)) AS band"
-    middles = frames.rows.where("n > 0").selectExpr("*", bands).selectExpr("*", parts("middle"))
+    bands = f"explode(array(left_site div {reach}, left_site div {reach} + 1)) AS band"
+    homes = members.rows.withColumnRenamed("site", "left_site").selectExpr("site_set AS left_set", "contig", bands)
+    middles = join_measured(frames, measure(homes.distinct()), ["left_set"])
+    middles = measure(middles.selectExpr("*", parts("middle")))
+    by_part, by_text = (["contig", "gene_strand", "band", *more] for more in (["n", "part_no", "part"], ["bases"]))
+    near = measure(join_measured(stretches, middles, by_part, "left_semi").where(is_continuous("bases")))
+    alike = measure(
+        join_measured(near.rows.select(*by_part, "bases").distinct(), middles, by_part)
+        .transform(evaluate_once, in_exon=mismatches("middle", "bases"))
+        .where("in_exon <= spare")
+        .drop("part_no", "part")
+        .distinct()
+    )
+    spans = facing_sites(alike.rows.select(*_FRAME).distinct(), members, splicing.min_intron, 2 * reach + longest)
+    spans = spans.where("right_site - left_site <= widest").selectExpr("*", bands)
+    texts = alike.bounding(alike.rows.select("frame", "contig", "band", "bases", "in_exon"))
+    places = near.bounding(near.rows.select(*by_text, "exon_start", "exon_end").distinct())
     is_intron, span = f"BETWEEN {splicing.min_intron} AND {reach}", "(right_intron_end - left_intron_start)"
     return (
-        join_measured(stretches, measure(middles), ["contig", "gene_strand", "n", "band", "part_no", "part"])
+        join_measured(join_measured(spans, texts, ["frame", "contig", "band"]), places, by_text)
+        .withColumnsRenamed({"left_site": "left_intron_start", "right_site": "right_intron_end"})
         .where(f"exon_start - left_intron_start {is_intron} AND right_intron_end - exon_end {is_intron}")
-        .where(is_continuous("bases"))
-        .transform(evaluate_once, in_exon=mismatches("middle", "bases"))
-        .where("in_exon <= spare")
         .withColumnRenamed("gene_strand", "strand")
         .selectExpr("frame", "in_exon", *_FINDING, f"{span} / {_rarity('n', 'in_exon', 4)} AS chance")
     )

@@ -132,7 +132,8 @@ def _concatenate_bins(
 ) -> DataFrameWriter:
     """Copy every split of the bins in the task that reads it, into a folder whose name sorts into its place."""
     bin_size = int(files.read_note(preamble.sparkSession, f"{bins}/{_SORTED_NOTE}"))
-    split = "lpad(split_part(_metadata.file_name, '-', 2), 6, '0') || lpad(_metadata.file_block_start, 15, '0') AS split"
+    file_no = "lpad(split_part(_metadata.file_name, '-', 2), 6, '0')"
+    split = f"{file_no} || lpad(_metadata.file_block_start, 15, '0') AS split"
     contig = f"if(section = {_UNKNOWN}, hex(rname), lpad(coalesce(place, 0), 10, '0'))"
     part = f"concat_ws('-', section, {contig}, lpad({sam.genomic_bin(bin_size)} + {1 << 31}, 10, '0'), split) AS part"
     body = _bin_rows(bins, places, split, "monotonically_increasing_id() AS line_no")

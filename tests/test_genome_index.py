@@ -55,9 +55,10 @@ def test_the_gapped_aligners_take_the_index_too(spark, made_up, index, tmp_path,
 
 def test_only_the_seeds_are_shuffled_and_a_crowded_key_fills_many_buckets(at_scale, tmp_path):
     pieces = [("c", 0, MadeUpLab(seed=1).letters(3000)), ("a", 0, "A" * 60_000)]
-    indexing.build_index(at_scale.createDataFrame(pieces, SCHEMAS["genome"]), str(tmp_path / "it's"), bucket_keys=16_000)
-    genome = indexing.open_index(at_scale, str(tmp_path / "it's"))
-    sizes = [row["count"] for row in at_scale.read.parquet(f"{tmp_path}/it's/keys").groupBy("_metadata.file_name").count().collect()]
+    folder = str(tmp_path / "it's")
+    indexing.build_index(at_scale.createDataFrame(pieces, SCHEMAS["genome"]), folder, bucket_keys=16_000)
+    genome = indexing.open_index(at_scale, folder)
+    sizes = [n for _, n in at_scale.read.parquet(f"{folder}/keys").groupBy("_metadata.file_name").count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
 
     plan = genome.join(at_scale.range(9).toDF("key"), are_few=False)._jdf.queryExecution().executedPlan().toString()

@@ -26,6 +26,8 @@ from tests.expected_searches import ExpectedSearches, chained_introns, decoding_
 from tests.labs import table_rows, text_lines
 from tests.made_up_lab import MadeUpLab, write_tables
 
+GAP_PARTS = st.sampled_from(["GT", "AG", "C", "xx"])
+
 
 def sam_rows(folder) -> list[list[str]]:
     lines = [line for experiment in folder.glob("experiment=*") for line in text_lines(experiment)]
@@ -64,7 +66,8 @@ def test_banded_hits_equal_listing_every_alignment(max_edits):
 
 
 def test_scored_hits_are_written_with_their_mapping_quality(made_up):
-    for query, folder in ((queries.map_reads_with_qualities, "hits"), (queries.gapped_spliced_alignment, "accepted_hits")):
+    folders = {queries.map_reads_with_qualities: "hits", queries.gapped_spliced_alignment: "accepted_hits"}
+    for query, folder in folders.items():
         result = made_up.run(query)
         written = [(row[2], int(row[3]) - 1, row[5], row[11], row[13]) for row in sam_rows(result.output / folder)]
         wanted = [(r.contig, r.hit_start, r.cigar, f"AS:i:{r.score}", f"NM:i:{r.edit_dist}") for r in result.rows]
@@ -105,7 +108,8 @@ def test_mates_that_straddle_a_break_count_and_weaker_neighbours_go(spark, tmp_p
     reads = [(1, f"split{i}", fused[370 + i :][:60]) for i in range(3)] + [(1, "lone", turned[370:430])]
     reads += [(1, f"beside{i}", beside[370 + i :][:60]) for i in range(2)]
     # The last distance is one more than the library allows.
-    for name, source, end, start in (("a", fused, 390, 420), ("b", turned, 400, 400), ("c", fused, 340, 450), ("d", fused, 340, 451)):
+    fragments = (fused, 390, 420), (turned, 400, 400), (fused, 340, 450), (fused, 340, 451)
+    for name, (source, end, start) in enumerate(fragments):
         reads += [(2, f"{name}/2", source[end - 36 : end]), (1, f"{name}/1", reverse_complement(source[start:][:36]))]
     rows = [(number, 1, mate, name, None, seq, None, None) for number, (mate, name, seq) in enumerate(reads)]
     tables = write_tables(tmp_path, {"genome": [("x", 0, one), ("y", 0, two)], "tumor_reads": rows + rows[:3]})
@@ -120,7 +124,7 @@ def test_mates_that_straddle_a_break_count_and_weaker_neighbours_go(spark, tmp_p
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(["GT", "AG", "C", "xx"]), min_size=4, max_size=22), st.integers(-3, 14), st.integers(0, 5))
+@given(st.lists(GAP_PARTS, min_size=4, max_size=22), st.integers(-3, 14), st.integers(0, 5))
 def test_closing_introns_are_those_of_all_chains(parts, fewest, spread):
     letters, most = "".join(parts), max(fewest + spread, 0)
     found = closing_introns(letters.encode(), ("GT", "AG"), fewest, most, ClosureSearch(3, 4, 9))
@@ -159,9 +163,10 @@ def test_a_lookup_reads_only_the_parts_that_reach_its_regions(spark, tmp_path):
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.text("ACGTN", min_size=5, max_size=5), *[st.text(signs, min_size=4, max_size=4) for signs in ("0123.", "!0?]")])
+@given(*[st.text(signs, min_size=n, max_size=n) for signs, n in (("ACGTN", 5), ("0123.", 4), ("!0?]", 4))])
 def test_the_decoding_is_the_cheapest_of_all(genome, colors, qualities):
-    cost, n_changed, bases = min(decoding_cost("".join(one), genome, colors, qualities) for one in product(CALLED, repeat=5))
+    decodings = map("".join, product(CALLED, repeat=5))
+    cost, n_changed, bases = min(decoding_cost(one, genome, colors, qualities) for one in decodings)
     assert cheapest_bases([genome] * 2, [colors] * 2, [qualities] * 2, 30) == [(bases, cost, n_changed)] * 2
 
 
