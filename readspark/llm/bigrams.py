@@ -4,13 +4,17 @@ A *cell* is a context, which is the previous token, and a word. The context's ha
 of the grid and the word's hash the column. So the cells of a very common word are spread over a
 whole row and column, while any word's totals concern only those. Words and counts travel in
 compressed blocks, since one Spark row for each token would be many times the size of the text.
+
+A batch that was dealt to thousands of shards would fall into blocks too small to compress. So a large grid
+is reached in *hops*: each deals the pairs of a square *region* to a few smaller ones, until these are shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,17 +46,43 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Grid:
-    """A square of shards, with as many buckets in which words are totalled."""
+    """A square of shards, with as many buckets in which words are totalled.
+
+    A hop cuts the side of a region into `hop_side` parts at most. A region goes by its first shard.
+    """
 
     side: int
+    hop_side: int
+
+    @property
+    def widths(self) -> list[int]:
+        """The side of the regions after each hop."""
+        widths = [1]
+        while widths[0] * self.hop_side < self.side:
+            widths.insert(0, widths[0] * self.hop_side)
+        return widths
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket of each word, which rises with its hash. Its remainder by `side` is the row or column."""
         return (hashes >> np.uint64(33)).astype(np.int64) * self.side**2 >> 31
 
-    def deal(self, vocabulary: pa.Array, contexts: np.ndarray, words: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
-        """For each shard, a block with its pairs of codes written out, and their indices."""
-        line = (self.bucket_of(_hashes(vocabulary)) % self.side).astype(np.int32)
+    def route(self, blocks: DataFrame, relay: Callable[[Grid, int, Batches], Batches], schema: str) -> DataFrame:
+        """Take the blocks of the first hop through the others. `relay` deals one region's to those of a width.
+
+        A region has as many lanes as shards, so a task relays about one shard's worth of pairs. Lane and order
+        follow from a block's content, so a task that is run again merges the same blocks.
+        """
+        for region, width in pairwise(self.widths):
+            digested = blocks.selectExpr("*", "xxhash64(*) AS digest")
+            in_lanes = digested.selectExpr("*", f"pmod(digest, {region**2}) AS lane")
+            blocks = map_groups(in_lanes, ["shard", "lane"], ["digest"], partial(relay, self, width), schema)
+        return blocks
+
+    def deal(
+        self, width: int, vocabulary: pa.Array, contexts: np.ndarray, words: np.ndarray
+    ) -> Iterator[tuple[dict, np.ndarray]]:
+        """For each region of that width, a block with its pairs of codes written out, and their indices."""
+        line = (self.bucket_of(_hashes(vocabulary)) % self.side // width * width).astype(np.int32)
         dealt = dict(members_by_key(line[contexts] * self.side + line[words]))
         order, sizes = np.concatenate(list(dealt.values())), np.array(list(map(len, dealt.values())))
         sequences = [pack_sequences(vocabulary, codes[order], sizes) for codes in (contexts, words)]
@@ -69,6 +99,13 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndar
     return pa.concat_arrays([split.vocabulary, pa.array([END])]), np.roll(words, 1), words, owners
 
 
+def unpack_pairs(blocks: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary of some blocks, and the codes of their contexts and of their words."""
+    spelled, sequence = unpack_sequences(blocks["contexts"].to_pylist() + blocks["words"].to_pylist())
+    encoded = spelled.dictionary_encode()
+    return encoded.dictionary, *np.split(encoded.indices.to_numpy().astype(np.int64)[sequence], 2)
+
+
 @dataclass(frozen=True)
 class Cells:
     """The distinct cells of a shard in a fixed order, as places in its two vocabularies."""
@@ -90,8 +127,9 @@ def count_cells(texts: DataFrame, grid: Grid) -> DataFrame:
     One `part` of a shard has its `cells`, whose tokens are its `size`. The two others are its
     vocabularies, with one row of `size` `words` for each `bucket`.
     """
-    schema = f"{BLOCK_SCHEMA}, customers binary, n_tokens long"
+    schema = f"{BLOCK_SCHEMA}, customers binary, times binary, n_tokens long"
     blocks = texts.select("data", "train").mapInArrow(partial(_count_blocks, grid), schema)
+    blocks = grid.route(blocks, _relay_counts, schema)
     schema = "shard long, part long, bucket long, words binary, cells array<binary>, size long"
     return map_groups(blocks, ["shard"], [], partial(_merge_blocks, grid), schema)
 
@@ -107,12 +145,30 @@ def _count_blocks(grid: Grid, batches: Batches) -> Batches:
         tokens = np.sort(contexts << 32 | words << 1 | texts["train"].to_numpy(zero_copy_only=False)[owners])
         firsts = np.flatnonzero(np.diff(tokens >> 1, prepend=-1))
         customers, times = np.add.reduceat(tokens & 1, firsts), np.diff(firsts, append=len(tokens))
-        yield pa.RecordBatch.from_pylist(
-            [
-                block | {"customers": pack_numbers(customers[members]), "n_tokens": int(times[members].sum())}
-                for block, members in grid.deal(vocabulary, tokens[firsts] >> 32, (tokens[firsts] & 0xFFFFFFFF) >> 1)
-            ]
-        )
+        pairs = vocabulary, tokens[firsts] >> 32, (tokens[firsts] & 0xFFFFFFFF) >> 1
+        yield _deal_counts(grid, grid.widths[0], pairs, customers, times)
+
+
+def _relay_counts(grid: Grid, width: int, batches: Batches) -> Batches:
+    for blocks in regrouped(batches, "n_bytes", BLOCK_BYTES_AT_ONCE):
+        vocabulary, contexts, words = unpack_pairs(blocks)
+        cells, numbers = np.unique(contexts << 32 | words, return_inverse=True)
+        counts = [np.bincount(numbers, unpack_numbers(blocks[name].to_pylist())) for name in ("customers", "times")]
+        yield _deal_counts(grid, width, (vocabulary, cells >> 32, cells & 0xFFFFFFFF), *np.array(counts, np.int64))
+
+
+def _deal_counts(grid: Grid, width: int, pairs: tuple, customers: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """Blocks of distinct pairs. Of the `times` that each occurs, a shard itself needs only the sum."""
+    rows = [
+        {
+            **block,
+            "customers": pack_numbers(customers[members]),
+            "times": pack_numbers(times[members]) if width > 1 else b"",
+            "n_tokens": int(times[members].sum()),
+        }
+        for block, members in grid.deal(width, *pairs)
+    ]
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def _extended(vocabulary: pa.Array, codes: np.ndarray, packed: pa.Array) -> tuple[pa.Array, np.ndarray]:

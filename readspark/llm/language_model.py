@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ from readspark.llm.bigrams import (
     Grid,
     count_cells,
     tokenize,
+    unpack_pairs,
 )
 from readspark.llm.packing import unpack_sequences
 from readspark.llm.pitman_yor import ModelOptions, ParentTotals, predict, sample_seating
@@ -54,7 +56,7 @@ def score_documents(documents: DataFrame, train: Column, options: ModelOptions =
     trained = F.coalesce(train, F.lit(False)).alias("train")
     texts = documents.select("doc_id", trained, F.expr(f"{TEXT_BYTES} AS data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    grid = Grid(max(math.ceil(math.sqrt(n_bytes / options.shard_bytes)), _MIN_SIDE))
+    grid = Grid(max(math.ceil(math.sqrt(n_bytes / options.shard_bytes)), _MIN_SIDE), options.hop_side)
 
     # A tag tells apart the texts of one id. Its lowest bit says whether the text trains.
     tagged = texts.selectExpr("doc_id", "hash(data) & -2 | int(train) AS tag", "data")
@@ -68,8 +70,8 @@ def score_documents(documents: DataFrame, train: Column, options: ModelOptions =
         model = model.join(lanes, "shard").selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane")
         owners = f"origin long, doc_id array<{id_type(documents)}>, tag array<int>"
         schema = f"{owners}, n_tokens array<long>, {BLOCK_SCHEMA}"
-        blocks = tagged.mapInArrow(partial(_token_blocks, grid), schema).join(lanes, "shard")
-        blocks = blocks.selectExpr("*", "pmod(shiftright(origin, 32), n_lanes) AS lane")
+        blocks = grid.route(tagged.mapInArrow(partial(_token_blocks, grid), schema), _relay_tokens, schema)
+        blocks = blocks.join(lanes, "shard").selectExpr("*", "pmod(shiftright(origin, 32), n_lanes) AS lane")
 
         schema = f"{owners}, {', '.join(f'{name} array<{kind}>' for name, kind in _SUMS.items())}"
         by_shard = stream_against(model, blocks, ["shard", "lane"], partial(_score_blocks, parent, options), schema)
@@ -93,21 +95,35 @@ def _in_lists(sizes: list[int] | np.ndarray, values: pa.Array | np.ndarray) -> p
 
 
 def _token_blocks(grid: Grid, batches: Batches) -> Batches:
-    """For each batch of texts and each shard, the tokens in text order and how many each text has."""
+    """For each batch of texts and each region, the tokens in text order and how many each text has."""
     for number, texts in enumerate(regrouped(batches, "data", TEXT_BYTES_AT_ONCE)):
-        vocabulary, contexts, words, owners = tokenize(texts["data"])
-        blocks, members = zip(*grid.deal(vocabulary, contexts, words))
-        present, n_tokens = zip(*(np.unique(owners[tokens], return_counts=True) for tokens in members))
-        sizes, present = [len(some) for some in present], np.concatenate(present)
-        yield pa.record_batch(
-            {
-                "origin": np.full(len(blocks), TaskContext.get().partitionId() << 32 | number),
-                "doc_id": _in_lists(sizes, texts["doc_id"].take(present)),
-                "tag": _in_lists(sizes, texts["tag"].take(present)),
-                "n_tokens": _in_lists(sizes, np.concatenate(n_tokens)),
-                **{name: [block[name] for block in blocks] for name in blocks[0]},
-            }
-        )
+        *pairs, owners = tokenize(texts["data"])
+        yield _deal_tokens(grid, grid.widths[0], pairs, owners, texts, TaskContext.get().partitionId() << 32 | number)
+
+
+def _relay_tokens(grid: Grid, width: int, batches: Batches) -> Batches:
+    for blocks in regrouped(batches, "n_bytes", BLOCK_BYTES_AT_ONCE):
+        texts = pa.record_batch({name: blocks[name].flatten() for name in ("doc_id", "tag", "n_tokens")})
+        owners = np.repeat(np.arange(len(texts)), texts["n_tokens"].to_numpy())
+        yield _deal_tokens(grid, width, unpack_pairs(blocks), owners, texts, blocks["digest"][0].as_py())
+
+
+def _deal_tokens(
+    grid: Grid, width: int, pairs: Sequence, owners: np.ndarray, texts: pa.RecordBatch, origin: int
+) -> pa.RecordBatch:
+    """Blocks of tokens. Those of one `origin` share their texts, so their scores are added up first."""
+    blocks, members = zip(*grid.deal(width, *pairs))
+    present, n_tokens = zip(*(np.unique(owners[tokens], return_counts=True) for tokens in members))
+    sizes, present = [len(some) for some in present], np.concatenate(present)
+    return pa.record_batch(
+        {
+            "origin": np.full(len(blocks), origin),
+            "doc_id": _in_lists(sizes, texts["doc_id"].take(present)),
+            "tag": _in_lists(sizes, texts["tag"].take(present)),
+            "n_tokens": _in_lists(sizes, np.concatenate(n_tokens)),
+            **{name: [block[name] for block in blocks] for name in blocks[0]},
+        }
+    )
 
 
 def _places(packed: pa.Array, vocabulary: pa.Array) -> np.ndarray:

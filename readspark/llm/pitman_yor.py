@@ -33,7 +33,8 @@ _ADDRESS = ["shard", "part", "bucket"]
 class ModelOptions:
     """Predictions are averaged over `chains` independent seatings, each after `sweeps` Gibbs sweeps.
 
-    A task works on the word pairs of about `shard_bytes` of text.
+    A task works on the word pairs of about `shard_bytes` of text. However large the corpus, a batch of pairs
+    is dealt to `hop_side` squared places at most.
     """
 
     contexts: Restaurant = Restaurant(discount=0.8, strength=10.0)
@@ -42,10 +43,13 @@ class ModelOptions:
     sweeps: int = 4
     seed: int = 0
     shard_bytes: int = 1 << 24
+    hop_side: int = 7
 
     def __post_init__(self):
         if min(self.chains, self.sweeps, self.shard_bytes) < 1 or self.seed < 0:
             raise OptionError("chains, sweeps and shard_bytes must be positive, and the seed not negative")
+        if self.hop_side < 2:
+            raise OptionError("a hop must cut the side of a region into two parts or more")
 
 
 @dataclass(frozen=True)

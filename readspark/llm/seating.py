@@ -12,8 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 
 from readspark.errors import OptionError
+from readspark.llm import stirling
 from readspark.llm.batches import members_by_key
 
+# Up to here it is cheapest to list the chances of all table counts. The distribution does not depend on it.
 TABULATED_CUSTOMERS = 512
 
 # Lower weights vanish beside the highest one, and would only make `exp` take its slow path for underflow.
@@ -41,19 +43,13 @@ class Restaurant:
 
     def log_seatings(self, most: int) -> np.ndarray:
         """The log weight of all ways to seat c customers at t tables: generalised Stirling numbers."""
-        weights = np.full((most + 1, most + 1), -np.inf)
-        weights[0, 0] = 0
-        for seated in range(most):
-            weights[seated + 1, 1:] = weights[seated, :-1]
-            tables = np.arange(1, seated + 1)
-            joining = weights[seated, tables] + np.log(seated - self.discount * tables)
-            weights[seated + 1, tables] = np.logaddexp(weights[seated + 1, tables], joining)
-        return weights
+        return stirling.log_triangle(most, self.discount)
 
     def draw_tables(self, customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The tables of each dish in each chain, given its `customers` and a row of `pull` per chain.
 
-        A dish's pull is that of its restaurant times its probability in the parent.
+        A dish's pull is that of its restaurant times its probability in the parent. However many customers
+        it has, t tables are drawn with a chance in proportion to `pull ** t` times the weight of their seatings.
         """
         tables = np.tile(np.minimum(customers, 1).astype(np.int64), (len(pull), 1))
         seatings = self.log_seatings(min(int(customers.max(initial=0)), TABULATED_CUSTOMERS))
@@ -62,7 +58,8 @@ class Restaurant:
                 continue
             pulls = np.maximum(pull[:, dishes], np.finfo(np.float32).tiny, dtype=np.float64)
             if n > TABULATED_CUSTOMERS:
-                tables[:, dishes] = self._draw_for_crowds(customers[dishes] - 1.0, pulls, random)
+                crowds = np.broadcast_to(customers[dishes], pulls.shape).astype(np.int64)
+                tables[:, dishes] = self._draw_by_rejection(crowds.ravel(), pulls.ravel(), random).reshape(pulls.shape)
                 continue
             logs = np.arange(float(n))[:, None, None] * np.log(pulls, order="C")
             logs += seatings[n, 1 : n + 1, None, None]
@@ -72,8 +69,41 @@ class Restaurant:
             tables[:, dishes] = 1 + (rising < chance * rising[-1]).sum(axis=0, dtype=np.int16)
         return tables
 
-    def _draw_for_crowds(self, others: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The same draw by its saddle-point limit, whose mean is off by a few tables at most."""
+    def _draw_by_rejection(self, customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The same draw from about five weights per dish.
+
+        The log weights are concave in the tables, so outside two of them their line lies above all others. Three
+        weights around the peak give two lines and an envelope of four geometric pieces, about half of it accepted.
+        """
+
+        def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+            return stirling.log_coefficients(customers[dishes], tables, self.discount) + tables * np.log(pull[dishes])
+
+        pending, drawn = np.arange(len(pull)), np.zeros(len(pull), np.int64)
+        peak, spread = self._locate_peak(customers - 1.0, pull)
+        peak = np.clip(peak, 2, customers - 1)
+        low, high = np.maximum(peak - spread - 2, 1), np.minimum(peak + spread + 2, customers)
+        at_low, at_peak, at_high = (log_weight(pending, tables) for tables in (low, peak, high))
+        slope = np.array([(at_peak - at_low) / (peak - low), (at_high - at_peak) / (high - peak)] * 2)
+
+        # Each piece falls at its `rate` from its `top`, over `size` table counts. The third may have none.
+        last = np.array([low, peak, high - 1, customers])
+        size = np.diff(last, axis=0, prepend=0)
+        top, rate = np.where(slope > 0, last, last - size + 1), np.maximum(np.abs(slope), np.finfo(np.float32).tiny)
+        with np.errstate(divide="ignore"):
+            log_mass = slope * (top - peak) + np.log(np.expm1(-rate * size) / np.expm1(-rate))
+        rising = np.exp(log_mass - log_mass.max(axis=0)).cumsum(axis=0)
+        while len(pending):
+            choice, place = random.random((2, len(pending)))
+            piece = (rising[:-1, pending] <= choice * rising[-1, pending]).sum(axis=0), pending
+            steps = np.minimum(-np.log1p(place * np.expm1(-rate[piece] * size[piece])) // rate[piece], size[piece] - 1)
+            tables = drawn[pending] = top[piece] + np.where(slope[piece] > 0, -steps, steps).astype(np.int64)
+            excess = at_peak[pending] + slope[piece] * (tables - peak[pending]) - log_weight(pending, tables)
+            pending = pending[random.standard_exponential(len(pending)) < excess]
+        return drawn
+
+    def _locate_peak(self, others: np.ndarray, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Roughly the likeliest number of tables, and its spread. An error only makes rejections more common."""
         d = self.discount
         low, high = np.full(pull.shape, -60.0), np.full(pull.shape, 600.0)
         for _ in range(50):
@@ -81,5 +111,5 @@ class Restaurant:
             too_many = np.log(pull) + odds - d * np.logaddexp(0, odds) > np.log(others)
             low, high = np.where(too_many, low, odds), np.where(too_many, odds, high)
         mean = np.minimum(-pull / d * np.expm1(-d * np.logaddexp(0, odds)), others)
-        trials = np.clip(np.ceil(mean**2 / others * (1 + (1 - d) * np.exp(odds))), np.ceil(mean), others)
-        return 1 + random.binomial(trials.astype(np.int64), mean / trials)
+        trials = np.clip(mean**2 / others * (1 + (1 - d) * np.exp(odds)), mean, others)
+        return np.minimum(1 + mean, others).astype(np.int64), np.sqrt(mean * (1 - mean / trials)).astype(np.int64)

@@ -5,9 +5,13 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from numpy.random import default_rng
 from pyspark.sql import functions as F
 
+from readspark.llm import stirling
+from readspark.llm.bigrams import Grid, tokenize
 from readspark.llm.language_model import score_documents
 from readspark.llm.pitman_yor import ModelOptions
 from readspark.llm.queries import language_model_scores
@@ -60,7 +64,7 @@ def chained_text(draw):
     return " ".join(f"w{word}" for word in words)
 
 
-@pytest.mark.parametrize("customers", [2, 7, 60, TABULATED_CUSTOMERS + 300])
+@pytest.mark.parametrize("customers", [2, 7, 60, TABULATED_CUSTOMERS + 300, 3000])
 @pytest.mark.parametrize("pull", [0.01, 3, 80, 2000])
 def test_tables_are_drawn_from_their_conditional(customers, pull):
     level, tables = Restaurant(0.8, 1), np.arange(customers + 1)
@@ -68,9 +72,67 @@ def test_tables_are_drawn_from_their_conditional(customers, pull):
     chances = np.exp(logs - np.logaddexp.reduce(logs))
     mean = chances @ tables
     spread = math.sqrt(chances @ (tables - mean) ** 2)
-    drawn = level.draw_tables(np.full(4000, customers), np.full((1, 4000), pull), np.random.default_rng(0))
-    slack = 0.1 if customers <= TABULATED_CUSTOMERS else 0.5
-    assert (drawn.mean(), drawn.std()) == pytest.approx((mean, spread), abs=slack * spread + 0.02)
+    drawn = level.draw_tables(np.full(4000, customers), np.full((1, 4000), pull), default_rng(0))
+    assert (drawn.mean(), drawn.std()) == pytest.approx((mean, spread), abs=0.1 * spread + 0.02)
+    seen = np.bincount(drawn[0], minlength=customers + 1) / drawn.size
+    assert np.abs(np.cumsum(seen - chances)).max() < 1.95 / math.sqrt(drawn.size)
+
+
+@pytest.mark.parametrize("discount", [0.01, 0.3, 0.7, 0.8, 0.99])
+def test_single_weights_equal_those_of_the_recurrence(discount):
+    triangle = stirling.log_triangle(2500, discount)
+    for customers in (TABULATED_CUSTOMERS + 1, 2500):
+        found = stirling.log_coefficients(np.full(customers, customers), np.arange(customers) + 1, discount)
+        assert found + math.lgamma(customers) == pytest.approx(triangle[customers, 1 : customers + 1], abs=1e-7)
+
+
+@pytest.mark.parametrize("pull", [0.3, 500, 1e6, 1e9])
+def test_a_billion_customers_are_seated_as_the_closed_form_says(pull):
+    """With a discount of one half, S(c, t + 1) / S(c, t) is 4 (c - t) / (t (2c - t - 1))."""
+    customers = 10**9
+    (drawn,) = Restaurant(0.5, 1).draw_tables(np.full(3000, customers), np.full((1, 3000), pull), default_rng(1))
+    tables = np.arange(max(drawn.min() - np.ptp(drawn), 1), drawn.max() + np.ptp(drawn) + 1, dtype=np.float64)
+    logs = np.r_[0, np.log(4 * pull * (customers - tables) / (tables * (2 * customers - tables - 1))).cumsum()]
+    seen = np.bincount(drawn - int(tables[0]), minlength=len(logs)) / len(drawn)
+    assert np.abs(np.cumsum(seen - np.exp(logs - np.logaddexp.reduce(logs)))).max() < 1.95 / math.sqrt(len(drawn))
+
+
+def test_a_batch_is_dealt_as_cheaply_for_a_terabyte_as_for_half_a_gigabyte():
+    words = default_rng(3).zipf(1.2, (2000, 300)) % 50_000
+    *pairs, _ = tokenize(pa.array([b" ".join(b"w%d" % word for word in text) for text in words]))
+    costs = []
+    for side in (6, 245, 2442):
+        grid = Grid(side, ModelOptions.hop_side)
+        blocks = [block for block, _ in grid.deal(grid.widths[0], *pairs)]
+        costs.append((len(blocks), sum(len(block["contexts"] + block["words"]) for block in blocks)))
+    assert (np.array(costs) <= 1.5 * np.array(costs[0])).all()
+
+
+def test_hops_do_not_change_the_scores(documents):
+    draw = random.Random(5)
+    corpus = documents([chained_text(draw) for _ in range(60)] + [None, "", "w1 w1 " * 300])
+    direct, in_hops = (
+        score_documents(corpus, F.col("doc_id") % 4 > 0, ModelOptions(sweeps=1, shard_bytes=300, hop_side=side))
+        for side in (7, 2)
+    )
+    assert Grid(5, 2).widths == [4, 2, 1]
+    assert_same_rows(in_hops, rows_of(direct))
+
+
+def test_the_default_model_learns_the_chances_of_dishes_with_thousands_of_customers(documents):
+    follows = {"a": [0.1, 0.6, 0.3], "b": [0.5, 0.2, 0.3], "c": [0.25, 0.25, 0.5]}
+    draw, texts, truth = random.Random(6), [], []
+    for _ in range(44):
+        words = ["a"]
+        while len(words) < 2000:
+            words += draw.choices("abc", follows[words[-1]])
+        texts.append(" ".join(words))
+        truth.append(sum(math.log10(follows[before]["abc".index(word)]) for before, word in pairwise(words)))
+    # A text also pays for not ending 1,999 times, and then for ending.
+    ending = math.log10(1 / 2000) + 1999 * math.log10(1 - 1 / 2000)
+    held_out = score_documents(documents(texts), F.col("doc_id") < 40).where("NOT trained").collect()
+    wanted = {at: truth[at] + ending for at in range(40, 44)}
+    assert {row.doc_id: row.score for row in held_out} == pytest.approx(wanted, rel=0.002)
 
 
 def test_the_weights_of_three_customers_are_those_of_their_five_seatings():
