@@ -8,9 +8,13 @@ import io
 import re
 import zlib
 from base64 import b16encode, b32encode
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +43,21 @@ _BYTES_AT_ONCE = 1 << 23
 _FRAMES = pa.struct({"warc_head": pa.binary(), "http_head": pa.binary(), "payload": pa.binary(), "fault": pa.string()})
 
 
-def read_warc(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The records of WARC files, plain or gzipped. One task holds one file, as it lies on disk."""
-    return parse_archives(spark.read.format("binaryFile").load(paths))
+def open_uri(uri: str) -> BinaryIO:
+    """The bytes of a local, HDFS, S3, Google Cloud or Azure file, by the name that Spark gives it."""
+    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@[]"))
+    return system.open_input_stream(path, compression=None)
+
+
+def read_warc(
+    spark: SparkSession, paths: str | Sequence[str], opener: Callable[[str], BinaryIO] = open_uri
+) -> DataFrame:
+    """The records of WARC files, plain or gzipped, with the columns of `parse_archives`.
+
+    Spark lists the files and deals them to tasks by size. A task streams each of its files through `opener`
+    and holds only a few records at a time, so a file may have any size.
+    """
+    return _records(spark.read.format("binaryFile").load(paths).select("_metadata.file_path"), opener)
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
@@ -52,8 +68,12 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     the `payload`. Damage gives a row that names its `fault`, and reading goes on at the next record
     where it can. Null or empty content has no records, and other columns are ignored.
     """
+    return _records(archives.selectExpr("coalesce(binary(content), X'')"), io.BytesIO)
+
+
+def _records(archives: DataFrame, opener: Callable[..., BinaryIO]) -> DataFrame:
     schema = "warc_head binary, http_head binary, payload binary, fault string"
-    frames = archives.selectExpr("binary(content) AS content").mapInArrow(_frame_batches, schema)
+    frames = archives.toDF("archive").mapInArrow(partial(_frame_batches, opener), schema)
     heads = frames.selectExpr("*", f"{_fields('warc_head')} AS fields")
     return heads.selectExpr(
         f"{header('fields', 'warc-record-id')} AS record_id",
@@ -69,11 +89,11 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def _frame_batches(batches: Batches) -> Batches:
+def _frame_batches(opener: Callable[..., BinaryIO], batches: Batches) -> Batches:
     held, size = [], 0
-    for batch in batches:
-        for content in batch["content"]:
-            for frame in _frames(content.as_py() or b""):
+    for archive in (value for batch in batches for value in batch["archive"]):
+        with io.BufferedReader(opener(archive.as_py())) as source:
+            for frame in _frames(source):
                 held.append(frame)
                 size += sum(len(part) for part in frame if part)
                 if size >= _BYTES_AT_ONCE:
@@ -82,9 +102,9 @@ def _frame_batches(batches: Batches) -> Batches:
     yield pa.RecordBatch.from_struct_array(pa.array(held, _FRAMES))
 
 
-def _frames(content: bytes) -> Iterator[tuple]:
+def _frames(source: io.BufferedReader) -> Iterator[tuple]:
     """Cut an archive by the stated lengths, since a payload may hold anything, other records too."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    stream = gzip.open(source) if source.peek(2).startswith(b"\x1f\x8b") else source
     is_lost = False
     try:
         for line in iter(stream.readline, b""):
@@ -159,7 +179,8 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
       of "not modified", or `malformed` if it is damaged or its URL or time is null or unreadable.
 
     Repeated revisits each get their row, and repeated responses count once. Null ids, headers and
-    payloads are carried as they are. Other columns are ignored, and no records give no rows.
+    payloads are carried as they are, and so are payloads of any length. Other columns are ignored, and
+    no records give no rows.
     """
     stored = materialize(
         records.where("record_type = 'revisit' OR record_type = 'response' AND http_status = 200 AND fault IS NULL")
