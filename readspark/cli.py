@@ -133,7 +133,8 @@ def _map_parts(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, given: argparse.Namespace) -> None:
     """Index a genome once, for any number of later runs."""
-    indexing.build_index(inputs.open_genome(spark, given.genome), given.output, given.mismatches, given.shortest)
+    genome = inputs.open_genome(spark, given.genome)
+    indexing.build_index(genome, given.output, given.mismatches, given.shortest, colors=given.colors)
 
 
 def _restore(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -362,6 +363,7 @@ def _parser() -> argparse.ArgumentParser:
     index = job("index", _index, "genome", "output")
     index.add_argument("--mismatches", type=int, default=HitLimits.mismatches, help="the most that a run may allow")
     index.add_argument("--shortest", type=int, default=MIN_MAPPABLE_LENGTH, help="sequence that a run may search")
+    index.add_argument("--colors", action="store_true", help="index the genome in colour space too")
     job("restore-genome", _restore, "index", "output")
     by_score = job("map-by-score", _map_by_score, "genome", "reads", "output")
     by_score.add_argument("--max-hits", type=int, default=HitLimits.max_hits, help="default %(default)s")

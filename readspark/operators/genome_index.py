@@ -77,13 +77,15 @@ class IndexedGenome(Measured):
     """Genome tiles that come with their stored `keys`, so that no search has to key them again.
 
     The keys are bucketed by `key` and `lane`. A `crowded` key has `n_lanes`, and any other has one. The
-    seed `families`, by the length from which each applies, survive up to `mismatches`.
+    seed `families`, by the length from which each applies, survive up to `mismatches`. `colors` is the
+    index of the same genome in colour space, if one was built.
     """
 
     keys: DataFrame
     crowded: Measured
     families: dict[int, SeedFamily]
     mismatches: int
+    colors: IndexedGenome | None = None
 
     def shortest(self, mismatches: int) -> int:
         """The length from which sequences with that many mismatches are sure to be found."""

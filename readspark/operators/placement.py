@@ -15,6 +15,7 @@ from readspark.functions.sequence import comparable, is_continuous, mismatch_off
 from readspark.functions.space import BASES, COLORS, Space, comparable_colors, mismatch_score
 from readspark.operators.columns import evaluate_once
 from readspark.operators.genome import TILE, tile_pieces
+from readspark.operators.genome_index import IndexedGenome
 from readspark.operators.junctions import INTRON, MIN_FLANK, flank_sequences
 from readspark.operators.reads import segment_reads
 from readspark.operators.seeds import Classes, candidate_classes, candidate_windows
@@ -176,7 +177,9 @@ def map_to_transcriptome(
 
 
 def in_color(tiles: Measured) -> Measured:
-    """The genome as the colours of the steps between its letters."""
+    """The genome as the colours of the steps between its letters, from its index if that has them."""
+    if isinstance(tiles, IndexedGenome) and tiles.colors:
+        return tiles.colors
     steps = COLORS.spelled(f"left(tile_letters, {TILE + 1})")
     return tile_pieces(evaluate_once(tiles.spread, piece_start=f"tile * {TILE}", bases=steps))
 

@@ -11,8 +11,8 @@ from readspark.errors import InputError, OptionError, OutputExistsError
 from readspark.operators.gapped import align_gapped
 from readspark.operators.genome_index import KeyLayout
 from readspark.operators.placement import map_reads, mappable
-from readspark.plans import indexing, mapping, spliced
-from readspark.plans.inputs import open_genome
+from readspark.plans import color, indexing, mapping, spliced
+from readspark.plans.inputs import open_color_reads, open_genome
 from readspark.queries import mapping as queries
 from readspark.sources.tables import SCHEMAS, table_path
 from tests.brute_force import Genome
@@ -53,6 +53,21 @@ def test_the_gapped_aligners_take_the_index_too(spark, made_up, index, tmp_path,
     assert_same_rows(align_gapped(*mapping.mapping_inputs(reads, genome)).select(best.columns), best.rows)
 
 
+def test_an_index_with_colours_serves_the_colour_aligner(spark, made_up, tmp_path, monkeypatch):
+    from_genome = made_up.run(queries.color_spliced_alignment)
+    assert main(["index", table_path(made_up.tables, "genome"), str(tmp_path / "index"), "--colors"]) == 0
+    forbid_keying(monkeypatch)
+    reads = open_color_reads(spark, [str(from_genome.output / "reads")])
+    references = open_genome(spark, str(tmp_path / "index")), made_up.table("annotation"), made_up.table("known_sites")
+    hits = color.align_colors(reads, *references, str(tmp_path / "out"))
+    assert any("N" in row.cigar for row in from_genome.rows)
+    assert_same_rows(hits.select(from_genome.columns), from_genome.rows)
+
+    shutil.copytree(tmp_path / "index", tmp_path / "cut", ignore=shutil.ignore_patterns("colors"))
+    with pytest.raises(InputError, match="colors"):
+        open_genome(spark, str(tmp_path / "cut"))
+
+
 def test_only_the_seeds_are_shuffled_and_a_crowded_key_fills_many_buckets(at_scale, tmp_path):
     pieces = [("c", 0, MadeUpLab(seed=1).letters(3000)), ("a", 0, "A" * 60_000)]
     folder = str(tmp_path / "it's")
