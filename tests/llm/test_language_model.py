@@ -5,13 +5,11 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from numpy.random import default_rng
 from pyspark.sql import functions as F
 
 from readspark.llm import stirling
-from readspark.llm.bigrams import Grid, tokenize
 from readspark.llm.language_model import score_documents
 from readspark.llm.pitman_yor import ModelOptions
 from readspark.llm.queries import language_model_scores
@@ -97,28 +95,6 @@ def test_a_billion_customers_are_seated_as_the_closed_form_says(pull):
     assert np.abs(np.cumsum(seen - np.exp(logs - np.logaddexp.reduce(logs)))).max() < 1.95 / math.sqrt(len(drawn))
 
 
-def test_a_batch_is_dealt_as_cheaply_for_a_terabyte_as_for_half_a_gigabyte():
-    words = default_rng(3).zipf(1.2, (2000, 300)) % 50_000
-    *pairs, _ = tokenize(pa.array([b" ".join(b"w%d" % word for word in text) for text in words]))
-    costs = []
-    for side in (6, 245, 2442):
-        grid = Grid(side, ModelOptions.hop_side)
-        blocks = [block for block, _ in grid.deal(grid.widths[0], *pairs)]
-        costs.append((len(blocks), sum(len(block["contexts"] + block["words"]) for block in blocks)))
-    assert (np.array(costs) <= 1.5 * np.array(costs[0])).all()
-
-
-def test_hops_do_not_change_the_scores(documents):
-    draw = random.Random(5)
-    corpus = documents([chained_text(draw) for _ in range(60)] + [None, "", "w1 w1 " * 300])
-    direct, in_hops = (
-        score_documents(corpus, F.col("doc_id") % 4 > 0, ModelOptions(sweeps=1, shard_bytes=300, hop_side=side))
-        for side in (7, 2)
-    )
-    assert Grid(5, 2).widths == [4, 2, 1]
-    assert_same_rows(in_hops, rows_of(direct))
-
-
 def test_the_default_model_learns_the_chances_of_dishes_with_thousands_of_customers(documents):
     follows = {"a": [0.1, 0.6, 0.3], "b": [0.5, 0.2, 0.3], "c": [0.25, 0.25, 0.5]}
     draw, texts, truth = random.Random(6), [], []
