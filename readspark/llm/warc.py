@@ -50,14 +50,19 @@ def open_uri(uri: str) -> BinaryIO:
 
 
 def read_warc(
-    spark: SparkSession, paths: str | Sequence[str], opener: Callable[[str], BinaryIO] = open_uri
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    whole_bytes: int = 1 << 25,
+    opener: Callable[[str], BinaryIO] = open_uri,
 ) -> DataFrame:
-    """The records of WARC files, plain or gzipped, with the columns of `parse_archives`.
+    """The records of WARC files of any size, plain or gzipped, with the columns of `parse_archives`.
 
-    Spark lists the files and deals them to tasks by size. A task streams each of its files through `opener`
-    and holds only a few records at a time, so a file may have any size.
+    Spark itself reads the files of up to `whole_bytes`, from any file system that it knows. A task streams a
+    larger one through `opener` and holds only a few records at a time. The rows are the same either way.
     """
-    return _records(spark.read.format("binaryFile").load(paths).select("_metadata.file_path"), opener)
+    files = spark.read.format("binaryFile").load(paths)
+    streamed = _records(files.where(F.col("length") > whole_bytes).select("_metadata.file_path"), opener)
+    return parse_archives(files.where(F.col("length") <= whole_bytes)).union(streamed)
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
