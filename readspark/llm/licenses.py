@@ -41,7 +41,9 @@ _YEAR = r"[ \t,:]*+(?:[0-9]{4}|[<\[{]y)"
 _CLAIM = rf"(?:©|copyright[ \t]*+(?:©|\(c\))|copyright{_YEAR}|(?<=\()c\){_YEAR})"
 # A full stop before a further word ends the claim, unless it follows an initial or the list of holders goes on.
 _HOLDERS = r"(?:[^.\n]++|\.(?![ \t]++\p{L})|(?<=\b\p{L})\.|\.(?=[ \t]++(?:and|et|inc|llc|ltd)\b))*+"
-_COPYRIGHT = rf"{_CLAIM}{_HOLDERS}(?:\n[^\p{{L}}\p{{N}}]*+all rights reserved)?"
+# A reservation on the next line belongs to the claim, unless it is all that the text goes on to say.
+_RESERVATION = r"\n[^\p{L}\p{N}]*+all rights reserved(?![^\p{L}\p{N}]*+\z)"
+_COPYRIGHT = f"{_CLAIM}{_HOLDERS}(?:{_RESERVATION})?"
 _CLAUSE_NUMBER = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 
 

@@ -1,3 +1,4 @@
+import random
 import re
 import textwrap
 from hashlib import sha256
@@ -6,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from readspark.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS
-from readspark.llm.licenses import license_digests, scan_licenses
+from readspark.llm.licenses import EQUIVALENT_SPELLINGS, license_digests, scan_licenses
 from readspark.llm.queries import license_scan
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ROWS, prose
@@ -37,6 +38,7 @@ def test_respelled_licences_match_and_changed_ones_do_not(documents):
         f"Copyright 2020 Foo. All rights reserved.\n\n{BSD}": ("BSD-3-Clause", [("BSD-3-Clause", "text")]),
         "Copyright 2020 Foo. Licensed under the MIT License.": ("MIT", [("MIT", "text")]),
         "Copyright 2020 Foo. All rights reserved.": (RESERVED, [(RESERVED, "text")]),
+        "Copyright 2020 Foo\nAll rights reserved.\n": (RESERVED, [(RESERVED, "text")]),
         f"{MIT}\n\nimport os": (None, [("MIT", "paragraph")]),
         textwrap.indent(FULL_TEXTS["Apache-2.0"], "# ", bool) + "\n\nx = 1": (None, [("Apache-2.0", "paragraph")]),
     }
@@ -46,6 +48,22 @@ def test_respelled_licences_match_and_changed_ones_do_not(documents):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_any_restyling_keeps_a_licence_and_any_changed_word_loses_it(documents):
+    # The copyright holders are made up for the test.
+    claims = ["", "Copyright (c) 2020 Nobody\n", "© Someone Ltd.\n\n", "Copyright 1999, A. Nyone\n"]
+    draw, cases = random.Random(7), {}
+    for name, text in [*FULL_TEXTS.items()] * 12:
+        for spelling, canonical in draw.sample(sorted(EQUIVALENT_SPELLINGS.items()), 8):
+            text = text.replace(canonical, spelling)
+        text = draw.choice([str.upper, str.lower, str])(text).replace(",", draw.choice([",", "", " ;"]))
+        prefix, claim = draw.choice(["", "# ", " * ", "// "]), draw.choice(claims)
+        word = draw.choice(list(re.finditer("[A-Za-z]{5,}", text)))
+        changed = f"{text[: word.start()]}never{text[word.end() :]}"
+        cases |= {textwrap.indent(claim + text, prefix): name, textwrap.indent(claim + changed, prefix): None}
+    scanned = scan_licenses(documents(cases)).select("doc_id", "whole_text_license")
+    assert_same_rows(scanned, list(enumerate(cases.values())))
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no copies of the long licences")
 def test_long_licences_match_with_and_without_their_appendix(documents):
     cases = {}

@@ -1,8 +1,12 @@
 import math
+import struct
 from collections import Counter
+from functools import reduce
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from readspark.errors import OptionError
 from readspark.llm.mixing import MixingGoal, mix_sources, source_weights
@@ -63,6 +67,45 @@ def test_draws_meet_the_budgets_evenly_and_repeatably(spark):
         assert_same_rows(mix_sources(corpus.repartition(7), F.col("source"), F.col("size"), goal), draws)
 
 
+def signed_hash(*parts: bytes) -> int:
+    """Spark's xxhash64: each part is hashed with the hash of those before it as the seed."""
+    return (reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42) + 2**63) % 2**64 - 2**63
+
+
+def read_in_order(source, sizes, budget, goal):
+    """One document after the other, epoch by epoch, for as long as half of the next one fits."""
+    seed, n_blocks = struct.pack("<i", goal.seed), 1
+    while n_blocks * goal.block_tokens < sum(sizes.values()):
+        n_blocks *= 2
+    lots = {doc_id: signed_hash(seed, struct.pack("<q", doc_id)) for doc_id in sizes}
+    for epoch in count():
+        a, b = (signed_hash(seed, struct.pack("<i", n), source.encode(), struct.pack("<i", epoch)) for n in (1, 2))
+        for _, lot, doc_id in sorted(((lot * (a | 1) + b) % n_blocks, lot, doc_id) for doc_id, lot in lots.items()):
+            if sizes[doc_id] > 2 * budget:
+                return
+            budget -= sizes[doc_id]
+            yield doc_id, epoch, lot % n_blocks
+
+
+def test_draws_equal_brute_force(spark):
+    rows = [(at, "small" if at % 25 == 0 else "medium" if at % 5 == 0 else "hot", 1 + at * 7 % 41) for at in range(900)]
+    goal = MixingGoal(entropy=0.9, max_epochs=None, budget=15_000, block_tokens=200, seed=5)
+    sources = {name: {at: size for at, source, size in rows if source == name} for name in ("small", "medium", "hot")}
+    low, high = 0, 1
+    for _ in range(50):
+        raised = [sum(sizes.values()) ** ((low + high) / 2) for sizes in sources.values()]
+        shares = [value / sum(raised) for value in raised]
+        low, high = ((low + high) / 2, high) if relative_entropy(shares) > goal.entropy else (low, (low + high) / 2)
+    wanted = [
+        draw
+        for (name, sizes), share in zip(sources.items(), shares)
+        for draw in read_in_order(name, sizes, round(share * goal.budget), goal)
+    ]
+    corpus = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = mix_sources(corpus, F.col("source"), F.col("size"), goal)
+    assert_same_rows(found.select("doc_id", "epoch", "block"), wanted)
+
+
 def test_odd_rows_and_a_plan_without_python(spark, odd_corpus):
     mixture = source_mixture(spark, odd_corpus)
     draws = mixture.collect()
