@@ -93,14 +93,20 @@ class Splicing:
 
 @dataclass(frozen=True)
 class CoverageSearch:
-    """How far inside and beyond a coverage island its exon may end, and how far two exons may lie apart."""
+    """How far inside and beyond a coverage island its exon may end, and how far two exons may lie apart.
+
+    The thinner the coverage, the longer an exon's end can stay uncovered. So the search goes on past `beyond`
+    for `read_spacings` times the island's letters per read. That leaves about `exp(-read_spacings)` of the ends out.
+    """
 
     inside: int = 8
     beyond: int = 56
     max_intron: int = 20_000
+    read_spacings: int = 4
 
     def __post_init__(self):
-        require(min(self.inside, self.beyond) >= 0 < self.max_intron, "the coverage search needs a positive reach")
+        reach = min(self.inside, self.beyond, self.read_spacings)
+        require(reach >= 0 < self.max_intron, "the coverage search needs a positive reach")
 
 
 @dataclass(frozen=True)

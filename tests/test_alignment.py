@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import accumulate, combinations, pairwise, product
 
 import pytest
 
-from readspark.config import Splicing
+from readspark.config import CoverageSearch, Splicing
 from readspark.operators.assembly import assemble_transcripts
 from readspark.operators.genome import tile_genome
 from readspark.operators.microexons import find_microexons
@@ -250,6 +251,37 @@ def test_junctions_from_coverage_agree_with_the_unseen_annotation(sample):
     assert {row[:5] for row in rows} - set(sample.expected.discovered)
 
 
+def test_junctions_from_coverage_recall_the_annotated_introns_between_covered_exons(sample):
+    """An intron can be found if it is canonical and in reach, a read crosses it, and whole reads lie on both exons."""
+    found = sample.run(mapping.coverage_search_junctions).rows
+    whole, crossed = defaultdict(list), set()
+    for hit in sample.run(mapping.spliced_alignment).rows:
+        borders = list(accumulate(map(int, re.findall("[0-9]+", hit.cigar)), initial=hit.hit_start))
+        crossed |= {(hit.experiment, hit.contig, *intron) for intron in zip(borders[1::2], borders[2::2])}
+        if len(borders) == 2:
+            whole[hit.experiment, hit.contig].append(borders)
+    flanked = sample.sql(
+        f"""WITH {EXONS} SELECT DISTINCT a.contig, l.s, a.intron_start, a.intron_end, r.e FROM annotated a
+        JOIN exons l ON l.transcript_id = a.transcript_id AND l.e = a.intron_start
+        JOIN exons r ON r.transcript_id = a.transcript_id AND r.s = a.intron_end
+        WHERE a.intron_end - a.intron_start <= {CoverageSearch.max_intron}"""
+    )
+
+    def letters(contig: str, position: int) -> str:
+        stretches = [(start, bases) for name, start, bases in sample.expected.genome.stretches if name == contig]
+        return "".join(bases[position - start :][:2] for start, bases in stretches if start <= position)
+
+    findable = {
+        (experiment, contig, start, end)
+        for contig, before, start, end, after in flanked
+        if letters(contig, start) + letters(contig, end - 2) in ("GTAG", "CTAC")
+        for (experiment, own), blocks in whole.items()
+        if own == contig and (experiment, contig, start, end) in crossed
+        if all(any(s < high and e > low for s, e in blocks) for low, high in ((before, start), (end, after)))
+    }
+    assert len(findable & {row[:4] for row in found}) >= 0.9 * len(findable) > 20
+
+
 def test_planted_indels_are_found_from_both_strands(spark, tmp_path):
     lab = MadeUpLab(seed=4)
     left, middle, right = lab.letters(99) + "A", "G" + lab.letters(96) + "A", "G" + lab.letters(99)
