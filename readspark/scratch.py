@@ -7,7 +7,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 _workspaces: dict[str, str] = {}
 _lock = threading.RLock()
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -54,8 +57,41 @@ def write_and_reopen(rows: DataFrame, path: str, compression: str | None = None)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute `rows` once for several readers, each of which scans only the columns it needs."""
-    return write_and_reopen(rows, scratch_path(rows.sparkSession, "table"), compression)
+    """Compute `rows` once for several readers, each of which scans only the columns it needs.
+
+    The table lasts until the innermost `stage_scratch` ends, or else until the application does.
+    """
+    folder = _stage_folder.get()
+    path = f"{folder}/table-{uuid.uuid4().hex[:12]}" if folder else scratch_path(rows.sparkSession, "table")
+    return write_and_reopen(rows, path, compression)
+
+
+@contextmanager
+def stage_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back all that operators `materialize` within the block, so its result must be written elsewhere.
+
+    This covers the actions that the block runs together, but no other job of the session.
+    """
+    folder = files.TemporaryFolder(spark, checkpoint_folder(spark), "stage")
+    try:
+        with _materializing_in(folder.path):
+            yield
+    finally:
+        folder.remove()
+
+
+def lasting_property[T](make: Callable[..., T]) -> cached_property[T]:
+    """A cached property whose tables outlive the `stage_scratch` in which it happens to be read first."""
+    return cached_property(_materializing_in(None)(make))
+
+
+@contextmanager
+def _materializing_in(folder: str | None) -> Iterator[None]:
+    token = _stage_folder.set(folder)
+    try:
+        yield
+    finally:
+        _stage_folder.reset(token)
 
 
 class Workbench:

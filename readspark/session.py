@@ -5,7 +5,8 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from functools import cache
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -23,7 +24,9 @@ RECOMMENDED_SETTINGS = {
 
 BROADCAST_BYTES = "spark.readspark.broadcastBytes"
 
-_listing_lock = threading.Lock()
+# For each overridden setting of a session: its own value, and then that of each open block in their order.
+_layers: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_layers_lock = threading.Lock()
 
 
 def build_session(name: str = "readspark", settings: dict[str, str] | None = None) -> SparkSession:
@@ -60,30 +63,49 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+    """Apply session settings for the length of a `with` block.
+
+    The blocks of jobs that share a session may end in any order. The latest that is still open
+    decides a setting, and the session gets its own value back when the last one ends.
+    """
+    with ExitStack() as blocks:
+        for key, value in settings.items():
+            blocks.enter_context(_layer(spark, key, value))
+        yield
+
+
+@contextmanager
+def _layer(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _layers_lock:
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
+        layers = _layers.setdefault((spark, key), {spark: before})
+        layers[block] = value
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _layers_lock:
+            del layers[block]
+            *below, uppermost = layers.values()
+            if not below:
+                del _layers[spark, key]
+            if uppermost is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, uppermost)
 
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """Open many folders with a few listing tasks per core, where Spark would start one per folder."""
     tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with _listing_lock, overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
         yield
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [result.result() for result in pending]
