@@ -28,6 +28,7 @@ from readspark.operators.numbering import number_rows, running_sum
 from readspark.operators.skew import join_measured
 from readspark.scratch import Workbench, materialize, measure, workbench
 
+_ROLE, _TEXT = (f"coalesce(string({name}), '')" for name in ("role", "text"))
 _HALVES = ("high", "low")
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
@@ -75,18 +76,35 @@ def prefix_trie(
     return PrefixTrie(_merge_spines(parts), paths.where("is_last").selectExpr("conv_id", "tip AS node"))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column, tier_turns: int) -> DataFrame:
-    """Each conversation's `path` in each `tier`, with the key of its `tip`. Texts go no further than the scan."""
-    role, text = (f"coalesce(string({name}), '')" for name in ("role", "text"))
+def distinct_turns(turns: DataFrame, trie: PrefixTrie) -> DataFrame:
+    """The `turns` of a trie with each shared one stored once: `node`, `parent`, `depth`, `n_convs`, `role` and `text`.
+
+    No role or text is lost, since a conversation is the way up from its node in `trie.endings`. The root has no
+    row. A node takes its turn from its lowest member alone, so an opening that many share is no hot key. Nulls,
+    ties, repeated rows, long texts and other columns count as in `prefix_trie`, and no turns give no rows.
+    """
+    texts = _by_depth(turns, F.expr(f"{_TEXT} AS text"))
+    nodes = trie.nodes.withColumn("conversation", F.struct("conv_id"))
+    with_texts = nodes.join(texts.hint("merge"), ["conversation", "depth"])
+    return with_texts.select("node", "parent", "depth", "n_convs", "role", "text")
+
+
+def _by_depth(turns: DataFrame, carried: Column) -> DataFrame:
+    """Each turn's `depth` in its `conversation`, with its `role`, its `digest` and one more column."""
     digested = turns.select(
         F.struct("conv_id").alias("conversation"),
         "turn",
-        F.expr(f"{role} AS role"),
-        F.expr(f"unhex(md5(concat(length({role}), ':', {role}, {text}))) AS digest"),
-        F.coalesce(n_tokens.cast("long"), F.lit(0)).alias("n_tokens"),
+        F.expr(f"{_ROLE} AS role"),
+        F.expr(f"unhex(md5(concat(length({_ROLE}), ':', {_ROLE}, {_TEXT}))) AS digest"),
+        carried,
     )
+    return number_rows(digested, ["conversation"], ["turn", "role", "digest"], "depth")
+
+
+def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column, tier_turns: int) -> DataFrame:
+    """Each conversation's `path` in each `tier`, with the key of its `tip`. Texts go no further than the scan."""
     salted = ", ".join(f"xxhash64('{half}', depth, digest) AS {half}" for half in _HALVES)
-    steps = number_rows(digested, ["conversation"], ["turn", "role", "digest"], "depth").selectExpr(
+    steps = _by_depth(turns, F.coalesce(n_tokens.cast("long"), F.lit(0)).alias("n_tokens")).selectExpr(
         "conversation.conv_id", f"(depth - 1) div {tier_turns} AS tier", "depth", f"struct({salted}, n_tokens) AS step"
     )
     if conversations is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from readspark.llm.digests import ordered_digests
 from readspark.llm.parentheses import Parentheses
-from readspark.llm.prefix_trie import prefix_trie
+from readspark.llm.prefix_trie import distinct_turns, prefix_trie
 from tests.comparing import assert_same_rows
 from tests.llm.dialogues import as_table, by_conversation, made_up_turns, trie_by_prefixes
 
@@ -75,9 +75,26 @@ def test_tied_turns_have_one_order_and_sizes_can_be_given(spark):
     assert_same_rows(nodes.select("depth", "n_convs", "saved_tokens"), [(0, 2, 4), (1, 2, 4), (2, 2, 2)])
 
 
+def test_the_distinct_turns_restore_every_conversation_and_save_what_the_root_says(spark):
+    rows = made_up_turns(2, 60, 4) + branching_turns()
+    turns = as_table(spark, rows)
+    trie = prefix_trie(turns)
+    stored = distinct_turns(turns, trie).collect()
+    by_node = {row.node: row for row in stored}
+
+    def restored(node) -> list[tuple]:
+        return [*restored(row.parent), (row.role, row.text)] if (row := by_node.get(node)) else []
+
+    wanted = {conv_id: [turn[1:] for turn in own] for conv_id, own in by_conversation(rows).items()}
+    assert {row.conv_id: restored(row.node) for row in trie.endings.collect()} == wanted
+    n_saved = sum(len(text or "") for *_, text in rows) - sum(len(row.text) for row in stored)
+    assert 0 < n_saved == trie.nodes.where("depth = 0").first().saved_tokens
+
+
 def test_no_turns(spark):
     trie = prefix_trie(as_table(spark, []))
     assert trie.nodes.isEmpty() and trie.endings.isEmpty()
+    assert distinct_turns(as_table(spark, []), trie).isEmpty()
 
 
 def test_digests_follow_the_order_across_batches(spark):
