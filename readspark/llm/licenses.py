@@ -42,14 +42,15 @@ _CLAIM = rf"(?:©|copyright[ \t]*+(?:©|\(c\))|copyright{_YEAR}|(?<=\()c\){_YEAR
 # A full stop before a further word ends the claim, unless it follows an initial or the list of holders goes on.
 _HOLDERS = r"(?:[^.\n]++|\.(?![ \t]++\p{L})|(?<=\b\p{L})\.|\.(?=[ \t]++(?:and|et|inc|llc|ltd)\b))*+"
 # A reservation on the next line belongs to the claim, unless it is all that the text goes on to say.
-_RESERVATION = r"\n[^\p{L}\p{N}]*+all rights reserved(?![^\p{L}\p{N}]*+\z)"
+# The group holds the line feeds before it, which stay so that later lines keep their numbers.
+_RESERVATION = r"(\n[^\p{L}\p{N}]*+)all rights reserved(?![^\p{L}\p{N}]*+\z)"
 _COPYRIGHT = f"{_CLAIM}{_HOLDERS}(?:{_RESERVATION})?"
 _CLAUSE_NUMBER = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count of each line, in lower case. Line feeds stay."""
-    wording = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_CLAUSE_NUMBER})", "")
+    wording = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_CLAUSE_NUMBER})", "$1")
     for spelling, canonical in EQUIVALENT_SPELLINGS.items():
         wording = F.replace(wording, F.lit(spelling), F.lit(canonical))
     return F.regexp_replace(F.replace(wording, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]++", "")

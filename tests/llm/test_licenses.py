@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from readspark.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS
+from readspark.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS, known_texts
 from readspark.llm.licenses import EQUIVALENT_SPELLINGS, license_digests, scan_licenses
 from readspark.llm.queries import license_scan
 from tests.comparing import assert_same_rows
+from tests.llm import plain_licenses
 from tests.llm.corpus import ROWS, prose
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
@@ -64,6 +65,24 @@ def test_any_restyling_keeps_a_licence_and_any_changed_word_loses_it(documents):
     assert_same_rows(scanned, list(enumerate(cases.values())))
 
 
+def test_mixed_documents_equal_brute_force(documents):
+    # The copyright holders are made up for the test.
+    claims = ["Copyright (c) 2020 J. Nobody, Co. and friends.", "© Someone Ltd.", "(C) 1999 Anyone", "Copyright <year>"]
+    others = ["Copyright law applies.", "All rights reserved.", "iv) x = 1", "Commercial use is forbidden.", "é語 & ²"]
+    draw, notices = random.Random(11), [text for _, text in known_texts()]
+
+    def document() -> str:
+        kinds = draw.choices([claims, others, notices, list(FULL_TEXTS.values())], k=draw.randint(1, 5))
+        text = "".join(draw.choice(kind) + draw.choice([" ", "\n", "\n", "\n\n", "\n\n", "\n--\n"]) for kind in kinds)
+        return textwrap.indent(draw.choice([str, str.upper])(text), draw.choice(["", "# ", " * "]))
+
+    texts = [document() for _ in range(600)]
+    wanted = dict(enumerate(map(plain_licenses.scan, texts)))
+    scanned = scan_licenses(documents(texts)).select("doc_id", "canonical_sha256", "whole_text_license", "matches")
+    assert {match[1] for *_, matches in wanted.values() for match in matches} == {"text", "paragraph", "line"}
+    assert {doc_id: (*whole, list(map(tuple, matches))) for doc_id, *whole, matches in scanned.collect()} == wanted
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no copies of the long licences")
 def test_long_licences_match_with_and_without_their_appendix(documents):
     cases = {}
