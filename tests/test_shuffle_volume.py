@@ -6,9 +6,11 @@ from collections.abc import Iterator
 import pytest
 
 from readspark import scratch
+from readspark.operators import microexons
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import best_places
 from readspark.plans.indexing import build_index
+from readspark.scratch import measure
 from readspark.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.made_up_lab import MadeUpLab
@@ -59,3 +61,20 @@ def test_segments_are_placed_without_a_row_for_each_seed(at_scale, moved):
     found = best_places(segments, tiles_of(at_scale, bases), 2, 40)
     assert_same_rows(found.rows.select("letters", "hit_start"), wanted)
     assert moved["rows"] < 12 * len(wanted)
+
+
+def test_exon_lengths_that_lead_to_no_splice_site_are_not_stored(spark, monkeypatch):
+    lab, stored = MadeUpLab(seed=3), []
+    first, micro, last = lab.letters(59) + "C", "T" + lab.letters(10) + "A", "C" + lab.letters(59)
+    gene = f"{first}GT{lab.letters(296)}AG{micro}GT{lab.letters(296)}AG{last}"
+    seqs = [(1, first[-n:] + micro + last[: 80 - n]) for n in range(30, 50)]
+
+    def counting(rows, **facts):
+        stored.append(measure(rows, **facts))
+        return stored[-1]
+
+    monkeypatch.setattr(microexons, "measure", counting)
+    reads = spark.createDataFrame(seqs, "experiment bigint, letters string")
+    found = microexons.find_microexons(reads, tiles_of(spark, gene))
+    assert_same_rows(found.select("bases", "n_reads"), [(micro, len(seqs))])
+    assert max(table.n_rows for table in stored if "flank" in table.rows.columns) < 5 * len(seqs)
