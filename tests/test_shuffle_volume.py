@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 
 from readspark import scratch
-from readspark.operators import microexons
+from readspark.config import CoverageSearch
+from readspark.operators import discovery, microexons
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import best_places
 from readspark.plans.indexing import build_index
@@ -78,3 +79,15 @@ def test_exon_lengths_that_lead_to_no_splice_site_are_not_stored(spark, monkeypa
     found = microexons.find_microexons(reads, tiles_of(spark, gene))
     assert_same_rows(found.select("bases", "n_reads"), [(micro, len(seqs))])
     assert max(table.n_rows for table in stored if "flank" in table.rows.columns) < 5 * len(seqs)
+
+
+def test_only_the_motifs_around_an_island_become_rows(at_scale, moved):
+    bases = MadeUpLab(seed=4).letters(3000)
+    schema = "experiment bigint, contig string, start bigint, end bigint, n_intervals bigint"
+    island = at_scale.createDataFrame([(1, "c", 1400, 1550, 1)], schema)
+    sites = measure(discovery._sites_at_edges(island, tiles_of(at_scale, bases), 8, CoverageSearch()))
+    reach, opening, closing = 56 + 4 * 150, {"GT": "+", "CT": "-"}, {"AG": "+", "AC": "-"}
+    left = [(True, at, opening.get(bases[at : at + 2]), bases[at - 8 : at]) for at in range(1542, 1551 + reach)]
+    right = [(False, at, closing.get(bases[at - 2 : at]), bases[at : at + 8]) for at in range(1400 - reach, 1409)]
+    assert_same_rows(sites.rows, [(1, "c", *site) for site in left + right if site[2]])
+    assert moved["rows"] < len(left + right) / 4
