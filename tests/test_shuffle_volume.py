@@ -10,6 +10,7 @@ from readspark.config import CoverageSearch
 from readspark.operators import discovery, microexons
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import best_places
+from readspark.operators.site_sets import site_sets
 from readspark.plans.indexing import build_index
 from readspark.scratch import measure
 from readspark.sources.tables import SCHEMAS
@@ -91,3 +92,16 @@ def test_only_the_motifs_around_an_island_become_rows(at_scale, moved):
     right = [(False, at, closing.get(bases[at - 2 : at]), bases[at : at + 8]) for at in range(1400 - reach, 1409)]
     assert_same_rows(sites.rows, [(1, "c", *site) for site in left + right if site[2]])
     assert moved["rows"] < len(left + right) / 4
+
+
+def test_the_members_of_site_sets_are_listed_without_moving_reads(at_scale, moved):
+    lab = MadeUpLab(seed=5)
+    parts = [(lab.letters(2000), number % 4, number % 2) for number in range(40)]
+    loci = [(0, "c", 100), (0, "c", 200), (1, "d", 300)]
+    sets = site_sets(
+        measure(at_scale.createDataFrame(parts, "read string, cut int, locus_class int")),
+        measure(at_scale.createDataFrame(loci, "locus_class int, contig string, origin bigint")),
+    )
+    moved.clear()
+    assert sorted(row.site for row in sets.members().rows.collect()) == [100, 102, 200, 202, 301, 303]
+    assert moved["bytes"] < 40 * 2000 / 4
