@@ -24,20 +24,30 @@ def share_by_evidence(choices: DataFrame, target: Sequence[str], iterations: int
     counts the reads that fit the target at all.
 
     Equal reads are one set already. Reads with a single target give it the same `sure` weight in
-    every step, so only the others iterate.
+    every step, so only the others iterate. Their sets and targets do so as numbers, without their long names.
     """
     key = ["experiment", *target]
     choices = measure(choices).rows
     sure = measure(choices.where("set_size = 1").groupBy(*key).agg(F.expr("sum(n_owners) AS sure")))
-    contested = measure(join_measured(choices.where("set_size > 1"), sure, key, "left").fillna({"sure": 0}))
-    n_fitting = F.expr("max(sure) + sum(n_owners) AS n_fitting")
-    share = "n_owners * mass * affinity / sum(mass * affinity) OVER (PARTITION BY set_id) AS share"
-    masses = contested.bounding(contested.rows.groupBy(*key).agg(n_fitting, F.expr("1D AS mass")))
+    shared = choices.where("set_size > 1")
+    sought = shared.groupBy(*key).agg(F.expr("sum(n_owners) AS n_sharing")).join(sure.lookup, key, "left")
+    targets = measure(sought.fillna({"sure": 0}).withColumn("target_no", F.monotonically_increasing_id()))
+    numbers = targets.bounding(targets.rows.select(F.struct(*key).alias("name"), "target_no", "sure"))
+    contested = measure(
+        join_measured(shared.select(F.struct(*key).alias("name"), "set_id", "n_owners", "affinity"), numbers, ["name"])
+        .drop("name")
+        .repartition("set_id")
+        .withColumn("choice_no", F.monotonically_increasing_id())
+        .selectExpr("* EXCEPT (set_id, choice_no)", "min(choice_no) OVER (PARTITION BY set_id) AS set_no")
+    )
+    share = "n_owners * mass * affinity / sum(mass * affinity) OVER (PARTITION BY set_no) AS share"
+    masses = targets.bounding(targets.rows.selectExpr("target_no", "1D AS mass"))
     for _ in range(iterations if contested.n_rows else 0):
-        received = contested.rows.join(masses.lookup, key).selectExpr("*", share).groupBy(*key)
-        masses = measure_afresh(received.agg(n_fitting, F.expr("max(sure) + sum(share) AS mass")))
-    uncontested = sure.rows.join(masses.lookup, key, "left_anti")
-    return masses.rows.union(uncontested.selectExpr(*key, "sure", "double(sure)"))
+        received = contested.rows.join(masses.lookup, "target_no").selectExpr("*", share).groupBy("target_no")
+        masses = measure_afresh(received.agg(F.expr("max(sure) + sum(share) AS mass")))
+    named = targets.rows.join(masses.lookup, "target_no").selectExpr(*key, "sure + n_sharing AS n_fitting", "mass")
+    uncontested = sure.rows.join(targets.lookup, key, "left_anti")
+    return named.union(uncontested.selectExpr(*key, "sure", "double(sure)"))
 
 
 def transcript_abundance(sets: DataFrame, iterations: int = 20) -> DataFrame:

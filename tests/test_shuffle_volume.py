@@ -8,6 +8,7 @@ import pytest
 from readspark import scratch
 from readspark.config import CoverageSearch
 from readspark.operators import discovery, microexons
+from readspark.operators.ambiguity import share_by_evidence
 from readspark.operators.genome import tile_genome
 from readspark.operators.placement import best_places
 from readspark.operators.site_sets import site_sets
@@ -105,3 +106,15 @@ def test_the_members_of_site_sets_are_listed_without_moving_reads(at_scale, move
     moved.clear()
     assert sorted(row.site for row in sets.members().rows.collect()) == [100, 102, 200, 202, 301, 303]
     assert moved["bytes"] < 40 * 2000 / 4
+
+
+def test_the_steps_of_sharing_do_not_move_names(at_scale, moved):
+    rows = [(1, f"{number}" * 2000, name * 2000, 2, 1, 1.0) for number in range(5) for name in "ab"]
+    schema = "experiment bigint, set_id string, target string, set_size bigint, n_owners bigint, affinity double"
+    totals = []
+    for iterations in (1, 2):
+        moved.clear()
+        masses = share_by_evidence(at_scale.createDataFrame(rows, schema), ["target"], iterations)
+        assert_same_rows(masses, [(1, name * 2000, 5, 2.5) for name in "ab"])
+        totals.append(moved["bytes"])
+    assert 0 < totals[1] - totals[0] < len(rows) * 2000 / 4
