@@ -111,13 +111,17 @@ class IndexedGenome(Measured):
         )
 
     def join(self, seeds: DataFrame, are_few: bool) -> DataFrame:
-        """The keys with the `seeds` that have them. Only the seeds move."""
+        """The keys with the `seeds` that have them. Only the seeds move, unless they lie in their `lane`'s bucket."""
         if are_few:
             return self.keys.join(F.broadcast(seeds), "key")
-        lanes = "explode(sequence(0, coalesce(n_lanes, 1) - 1)) AS lane"
-        in_lanes = seeds.join(self.crowded.lookup, "key", "left").selectExpr(*seeds.columns, lanes)
+        in_lanes = seeds if "lane" in seeds.columns else self.in_lanes(seeds)
         return self.keys.join(in_lanes.hint("merge"), ["key", "lane"])
 
+    def in_lanes(self, seeds: DataFrame) -> DataFrame:
+        """A copy of the `seeds` for each `lane` of their key."""
+        lanes = "explode(sequence(0, coalesce(n_lanes, 1) - 1)) AS lane"
+        return seeds.join(self.crowded.lookup, "key", "left").selectExpr(*seeds.columns, lanes)
+
 
 def shortest_findable(tiles: Measured, mismatches: int, wanted: int) -> int:
     """The `wanted` length of a probe, or more if the genome's index needs that."""

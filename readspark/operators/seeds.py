@@ -144,7 +144,8 @@ class _Search:
     def run(self) -> tuple[DataFrame, DataFrame]:
         """The sequences of each `probe`, on a `strand`; and its places, each a `contig` and the `origin` of a text."""
         genome = self.genome
-        pages = genome.join(self._pages(), self.n_seeds * SEED.itemsize <= broadcast_limit(genome.rows.sparkSession))
+        are_few = self.n_seeds * SEED.itemsize <= broadcast_limit(genome.rows.sparkSession)
+        pages = genome.join(self._pages(are_few), are_few)
         match = partial(match_pages, self.anchors, genome.layout.core)
         store = measure if self.stored.is_small else measure_afresh
         found = store(pages.select("key", "positions", "seeds").mapInArrow(match, from_arrow_schema(MATCHES))).rows
@@ -169,8 +170,11 @@ class _Search:
         is_close = f"_laid = {seen} OR levenshtein(_laid, {seen}, {self.mismatches}) >= 0"
         return join_measured(laid, windows, ["probe"]).where(is_close)
 
-    def _pages(self) -> DataFrame:
-        """The `seeds` of each `key`, in pages of bounded size."""
+    def _pages(self, are_few: bool) -> DataFrame:
+        """The `seeds` of each `key`, in pages of bounded size.
+
+        Pages that are not broadcast are made in the genome's own buckets, if these are enough, and so never move.
+        """
         layout = self.genome.layout
         width = max((anchor.cover.stop for anchor in self.anchors), default=0) + FLANK
         strands = [
@@ -180,10 +184,13 @@ class _Search:
         slack = f"{self.mismatches} - {count_letter('letters', UNKNOWN)} AS slack"
         rows = self.stored.spread.selectExpr("_id", "_lead", "_trail", "octet_length(letters) AS n", slack, *strands)
         slips = layout.slips(rows, partial(seeds_of, self.anchors, layout.core, not self.space.is_color))
-        so_far = "sum(n_records) OVER (PARTITION BY key ORDER BY first ROWS UNBOUNDED PRECEDING)"
+        n_buckets, home = max(layout.n_buckets, 2 * self.n_seeds // BUCKET_KEYS), ["key"]
+        if not are_few and n_buckets == layout.n_buckets:
+            slips, home = self.genome.in_lanes(slips), ["key", "lane"]
+        so_far = f"sum(n_records) OVER (PARTITION BY {', '.join(home)} ORDER BY first ROWS UNBOUNDED PRECEDING)"
         return (
-            slips.repartition(max(layout.n_buckets, 2 * self.n_seeds // BUCKET_KEYS), "key")
+            slips.repartition(n_buckets, *home)
             .withColumn("page", F.expr(f"{so_far} div {layout.page_size}"))
-            .groupBy("key", "page")
+            .groupBy(*home, "page")
             .agg(F.expr("collect_list(slip) AS seeds"))
         )
