@@ -7,6 +7,7 @@ import pytest
 from readspark import scratch
 from readspark.operators.genome_index import KeyLayout
 from readspark.operators.placement import best_places
+from readspark.operators.seeds import candidate_classes
 from tests.comparing import assert_same_rows
 from tests.made_up_lab import MadeUpLab
 from tests.test_shuffle_volume import tiles_of
@@ -51,3 +52,11 @@ def test_pages_of_seeds_are_made_where_they_meet_the_genome(at_scale, shuffles):
     found = best_places(segments, in_many_buckets, 2, 40)
     assert_same_rows(found.rows.select("letters", "hit_start"), wanted)
     assert sum(bool(columns & {"slip", "seeds"}) for columns in shuffles) == 2
+
+
+def test_genome_texts_do_not_move_to_be_counted(at_scale, shuffles):
+    wanted = [(BASES[start : start + 50], start) for start in range(0, 2900, 100)]
+    reads = at_scale.createDataFrame(wanted, "letters string, start int")
+    found = candidate_classes(reads, tiles_of(at_scale, BASES), 2, 50)
+    assert not any("under" in columns for columns in shuffles)
+    assert_same_rows(found.matches.select("under", "start"), wanted)
