@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 
 from readspark import scratch
+from readspark.operators.gapped import map_by_score
 from readspark.operators.genome_index import KeyLayout
 from readspark.operators.placement import best_places
 from readspark.operators.seeds import candidate_classes
@@ -60,3 +61,12 @@ def test_genome_texts_do_not_move_to_be_counted(at_scale, shuffles):
     found = candidate_classes(reads, tiles_of(at_scale, BASES), 2, 50)
     assert not any("under" in columns for columns in shuffles)
     assert_same_rows(found.matches.select("under", "start"), wanted)
+
+
+def test_hits_are_ranked_without_the_texts_of_their_reads(at_scale, shuffles):
+    letters = BASES[500:530] + BASES[530].translate(str.maketrans("ACGT", "CGTA")) + BASES[531:560]
+    reads = at_scale.createDataFrame([(letters, "I" * 60), (letters, "!" * 60)], "letters string, qualities string")
+    found = map_by_score(reads, tiles_of(at_scale, BASES))
+    assert not any("qualities" in columns and "cigar" in columns for columns in shuffles)
+    wanted = [("I" * 60, 1, 500, "60M", -6), ("!" * 60, 1, 500, "60M", -2)]
+    assert_same_rows(found.select("qualities", "hit_rank", "hit_start", "cigar", "score"), wanted)
