@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from readspark.config import HitLimits, Scoring
 from readspark.functions.sequence import along, is_continuous, mismatch_offsets
 from readspark.operators.columns import evaluate_once
-from readspark.operators.gapped import READ_DIGEST, classes_with_run
-from readspark.operators.placement import PLACE
+from readspark.operators.gapped import classes_with_run
+from readspark.operators.placement import PLACE, READ_DIGEST
 from readspark.operators.skew import first_rows, join_measured
 from readspark.scratch import Measured, measure
 
