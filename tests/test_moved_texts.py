@@ -3,7 +3,9 @@
 import pytest
 
 from readspark.operators.placement import map_reads
+from readspark.operators.spliced import align_spliced
 from readspark.scratch import measure
+from readspark.session import overridden
 from tests.comparing import assert_same_rows
 from tests.made_up_lab import MadeUpLab
 from tests.test_shuffle_volume import tiles_of
@@ -40,3 +42,13 @@ def test_a_read_moves_without_a_second_text_beside_it(at_scale, shuffles):
     assert_same_rows(found.rows, [(at, at) for at in STARTS])
     assert count_with(shuffles, "letters", "_laid") == count_with(shuffles, "letters", "under") == 0
     assert count_with(shuffles, "letters", "start") == 0
+
+
+def test_the_genome_moves_no_more_to_read_motifs_than_to_read_anchors(at_scale, shuffles):
+    schema = "experiment bigint, contig string, intron_start bigint, intron_end bigint"
+    introns = at_scale.createDataFrame([(None, "c", at + 25, at + 325) for at in range(0, 2500, 100)], schema)
+    reads = at_scale.createDataFrame([(1, BASES[500:525] + BASES[825:850])], "experiment bigint, letters string")
+    with overridden(at_scale, {"spark.sql.shuffle.partitions": "1"}):
+        found = align_spliced(reads, introns, tiles_of(at_scale, BASES))
+    assert_same_rows(found.select("hit_start", "cigar"), [(500, "25M300N25M")])
+    assert count_with(shuffles, "tile_letters") == 2
