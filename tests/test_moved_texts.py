@@ -3,12 +3,13 @@
 import pytest
 
 from readspark.operators.placement import map_reads
+from readspark.operators.records import best_per_read
 from readspark.operators.spliced import align_spliced
 from readspark.scratch import measure
 from readspark.session import overridden
 from tests.comparing import assert_same_rows
 from tests.made_up_lab import MadeUpLab
-from tests.test_shuffle_volume import tiles_of
+from tests.test_shuffle_volume import exchanges, tiles_of
 from tests.test_shuffled_columns import shuffled_columns
 
 BASES = MadeUpLab(seed=7).letters(3000)
@@ -52,3 +53,12 @@ def test_the_genome_moves_no_more_to_read_motifs_than_to_read_anchors(at_scale,
         found = align_spliced(reads, introns, tiles_of(at_scale, BASES))
     assert_same_rows(found.select("hit_start", "cigar"), [(500, "25M300N25M")])
     assert count_with(shuffles, "tile_letters") == 2
+
+
+def test_first_hits_are_accepted_without_moving_their_reads(at_scale):
+    lab, ranked = MadeUpLab(seed=8), [(number, 1, 0) for number in range(40)] + [(0, 2, 0), (0, 3, 1), (1, 2, 2)]
+    schema = "read_id bigint, hit_rank int, mismatches int, cigar string, seq string"
+    best = best_per_read(at_scale.createDataFrame([(*hit, "2000M", lab.letters(2000)) for hit in ranked], schema), 20)
+    assert sorted(tuple(row)[:3] for row in best.collect()) == sorted(ranked[:41])
+    moved = [metrics.apply("dataSize").value() for metrics in exchanges(best._jdf.queryExecution().executedPlan())]
+    assert sum(moved) < 40 * 2000 / 4
