@@ -167,23 +167,27 @@ def prefilter(rows: DataFrame, other: DataFrame, key: str, n_keys: int) -> DataF
     """Drop most rows whose hashed bigint `key` is not among the `n_keys` keys of `other`.
 
     The keys are broadcast as a bitmap that never exceeds the broadcast limit. Rows that have a
-    match always stay. Where the bitmap would be too full to help, all rows stay.
+    match always stay. Where the bitmap would be too full to help, all rows stay. A key sets two
+    bits of one page, which lets far fewer rows through by chance than one would.
     """
     page_bits = 8 * _BITMAP_PAGE_BYTES
     n_pages = min(_BITS_PER_KEY * n_keys // page_bits + 1, broadcast_limit(rows.sparkSession) // _BITMAP_PAGE_BYTES)
     if 2 * n_keys >= n_pages * page_bits:
         return rows
-    page, bit = f"pmod({key} div {page_bits}, {n_pages}) AS _page", f"int({key} & {page_bits - 1})"
+    page = f"pmod({key} div {page_bits}, {n_pages}) AS _page"
+    bits = [f"int({hashed} & {page_bits - 1})" for hashed in (key, f"xxhash64({key})")]
     # As an array of words a page is probed in place; as bytes it would be copied for every row.
     word = "bigint(conv(hex(substr(_bytes, _at, 8)), 16, -10))"
     bitmap = (
-        other.groupBy(F.expr(page))
-        .agg(F.expr(f"bitmap_construct_agg({bit}) AS _bytes"))
+        other.selectExpr(page, f"explode(array({', '.join(bits)})) AS _bit")
+        .groupBy("_page")
+        .agg(F.expr("bitmap_construct_agg(_bit) AS _bytes"))
         .selectExpr("_page", f"transform(sequence(1, {_BITMAP_PAGE_BYTES}, 8), _at -> {word}) AS _words")
     )
-    in_big_endian_word = f"({bit} & 63) ^ 56"
+    # The words are big-endian.
+    are_set = [f"bit_get(_words[shiftright({bit}, 6)], ({bit} & 63) ^ 56) = 1" for bit in bits]
     probed = rows.selectExpr("*", page).join(F.broadcast(bitmap), "_page")
-    return probed.where(f"bit_get(_words[shiftright({bit}, 6)], {in_big_endian_word}) = 1").select(*rows.columns)
+    return probed.where(" AND ".join(are_set)).select(*rows.columns)
 
 
 def first_rows(

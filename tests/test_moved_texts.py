@@ -4,6 +4,7 @@ import pytest
 
 from readspark.operators.placement import map_reads
 from readspark.operators.records import best_per_read
+from readspark.operators.skew import prefilter
 from readspark.operators.spliced import align_spliced
 from readspark.scratch import measure
 from readspark.session import overridden
@@ -62,3 +63,10 @@ def test_first_hits_are_accepted_without_moving_their_reads(at_scale):
     assert sorted(tuple(row)[:3] for row in best.collect()) == sorted(ranked[:41])
     moved = [metrics.apply("dataSize").value() for metrics in exchanges(best._jdf.queryExecution().executedPlan())]
     assert sum(moved) < 40 * 2000 / 4
+
+
+def test_few_rows_pass_the_filter_before_a_join_by_chance(spark):
+    rows, wanted = (spark.range(n).selectExpr("id", "xxhash64(id) AS key") for n in (200_000, 4000))
+    passed = prefilter(rows, wanted, "key", 4000)
+    assert passed.where("id < 4000").count() == 4000
+    assert passed.where("id >= 4000").count() < 200_000 / 100
