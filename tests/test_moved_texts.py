@@ -4,10 +4,10 @@ import pytest
 
 from readspark.operators.placement import map_reads
 from readspark.operators.records import best_per_read
-from readspark.operators.skew import prefilter
+from readspark.operators.skew import prefilter, unmatched
 from readspark.operators.spliced import align_spliced
 from readspark.scratch import measure
-from readspark.session import overridden
+from readspark.session import BROADCAST_BYTES, overridden
 from tests.comparing import assert_same_rows
 from tests.made_up_lab import MadeUpLab
 from tests.test_shuffle_volume import exchanges, tiles_of
@@ -70,3 +70,12 @@ def test_few_rows_pass_the_filter_before_a_join_by_chance(spark):
     passed = prefilter(rows, wanted, "key", 4000)
     assert passed.where("id < 4000").count() == 4000
     assert passed.where("id >= 4000").count() < 200_000 / 100
+
+
+def test_unaligned_reads_are_found_without_moving_the_aligned_ones(at_scale):
+    lab, ids = MadeUpLab(seed=9), [None, 0, *range(100)]
+    reads = at_scale.createDataFrame([(number, lab.letters(2000)) for number in ids], "read_id bigint, seq string")
+    with overridden(at_scale, {BROADCAST_BYTES: "4096"}):
+        rest = unmatched(reads, at_scale.range(2, 100).toDF("read_id"), "read_id")
+    assert sorted(str(row.read_id) for row in rest.collect()) == ["0", "0", "1", "None"]
+    assert count_with(list(shuffled_columns(rest._jdf.queryExecution().executedPlan())), "seq") == 0
