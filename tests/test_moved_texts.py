@@ -2,8 +2,10 @@
 
 import pytest
 
+from readspark.operators import discovery
 from readspark.operators.placement import map_reads
 from readspark.operators.records import best_per_read
+from readspark.operators.site_sets import site_sets
 from readspark.operators.skew import prefilter, unmatched
 from readspark.operators.spliced import align_spliced
 from readspark.scratch import measure
@@ -79,3 +81,18 @@ def test_unaligned_reads_are_found_without_moving_the_aligned_ones(at_scale):
         rest = unmatched(reads, at_scale.range(2, 100).toDF("read_id"), "read_id")
     assert sorted(str(row.read_id) for row in rest.collect()) == ["0", "0", "1", "None"]
     assert count_with(list(shuffled_columns(rest._jdf.queryExecution().executedPlan())), "seq") == 0
+
+
+def test_a_read_does_not_move_with_each_splice_site_that_it_reaches(at_scale, monkeypatch):
+    first, last, stored = BASES[:149] + "C", "C" + BASES[151:300], []
+    gene = f"{first}GT{BASES[1000:1296]}AG{last}"
+
+    def recording(parts, loci):
+        stored.append(parts)
+        return site_sets(parts, loci)
+
+    monkeypatch.setattr(discovery, "site_sets", recording)
+    reads = at_scale.createDataFrame([(1, first[-100:] + last[:100])] * 2, "experiment bigint, letters string")
+    found = discovery.discover_junctions(reads, tiles_of(at_scale, gene))
+    assert_same_rows(found.select("intron_start", "intron_end", "n_reads"), [(150, 450, 2)])
+    assert stored[0].n_bytes < 200 * stored[0].n_rows
