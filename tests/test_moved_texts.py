@@ -1,15 +1,18 @@
 """When nothing can be broadcast, the aligners move the texts of reads and genome sparingly. All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from readspark.config import Library, MateRules
 from readspark.operators import discovery
 from readspark.operators.placement import map_reads
-from readspark.operators.records import best_per_read
+from readspark.operators.records import best_per_read, sam_records, with_fragments, with_library
 from readspark.operators.site_sets import site_sets
 from readspark.operators.skew import prefilter, unmatched
 from readspark.operators.spliced import align_spliced
 from readspark.scratch import measure
 from readspark.session import BROADCAST_BYTES, overridden
+from readspark.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.made_up_lab import MadeUpLab
 from tests.test_shuffle_volume import exchanges, tiles_of
@@ -96,3 +99,24 @@ def test_a_read_does_not_move_with_each_splice_site_that_it_reaches(at_scale, mo
     found = discovery.discover_junctions(reads, tiles_of(at_scale, gene))
     assert_same_rows(found.select("intron_start", "intron_end", "n_reads"), [(150, 450, 2)])
     assert stored[0].n_bytes < 200 * stored[0].n_rows
+
+
+def mated_hits(spark):
+    """The first mate of one fragment has two hits, and the second has one."""
+    own = [(1, 1, 1, 100, "+"), (1, 1, 2, 110, "+"), (2, 2, 1, 200, "-")]
+    hits = spark.createDataFrame(
+        [(*hit, 1, "f", "f", "ACGT", "IIII", "c", "4M", 0, 0, "+", "genome") for hit in own],
+        """read_id bigint, mate int, hit_rank int, hit_start bigint, strand string, experiment bigint, name string,
+        qname string, seq string, qual string, contig string, cigar string, mismatches int, score int,
+        gene_strand string, stage string""",
+    )
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        paired = with_fragments(hits, hits)
+    experiments = F.broadcast(spark.createDataFrame([], SCHEMAS["experiments"]))
+    return with_library(paired, experiments, Library(), MateRules())
+
+
+def test_hits_are_counted_where_they_met_their_partners(at_scale, shuffles):
+    records = measure(sam_records(mated_hits(at_scale)))
+    assert_same_rows(records.rows.select("mate", "hit_rank", "n_hits"), [(1, 1, 2), (1, 2, 2), (2, 1, 1)])
+    assert count_with(shuffles, "seq") == 1
