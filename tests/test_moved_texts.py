@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from readspark.config import Library, MateRules
+from readspark.config import Acceptance, Library, MateRules
 from readspark.operators import discovery
 from readspark.operators.placement import map_reads
-from readspark.operators.records import best_per_read, sam_records, with_fragments, with_library
+from readspark.operators.records import accepted_pairs, best_per_read, mates_of, sam_records, with_fragments, with_library
 from readspark.operators.site_sets import site_sets
 from readspark.operators.skew import prefilter, unmatched
 from readspark.operators.spliced import align_spliced
@@ -120,3 +120,11 @@ def test_hits_are_counted_where_they_met_their_partners(at_scale, shuffles):
     records = measure(sam_records(mated_hits(at_scale)))
     assert_same_rows(records.rows.select("mate", "hit_rank", "n_hits"), [(1, 1, 2), (1, 2, 2), (2, 1, 1)])
     assert count_with(shuffles, "seq") == 1
+
+
+def test_accepted_pairs_become_records_without_a_shuffle(at_scale, shuffles):
+    pairs = measure(accepted_pairs(mated_hits(at_scale), Acceptance("pairs"), 20))
+    shuffles.clear()
+    records = measure(sam_records(mates_of(pairs.rows)))
+    assert_same_rows(records.rows.select("mate", "hit_rank", "n_hits"), [(m, r, 2) for m in (1, 2) for r in (1, 2)])
+    assert not shuffles
