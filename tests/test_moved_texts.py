@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from readspark.config import Acceptance, Library, MateRules
 from readspark.operators import discovery
+from readspark.operators.gapped import align_gapped
 from readspark.operators.placement import map_reads
 from readspark.operators.records import accepted_pairs, best_per_read, mates_of, sam_records, with_fragments, with_library
 from readspark.operators.site_sets import site_sets
@@ -128,3 +129,10 @@ def test_accepted_pairs_become_records_without_a_shuffle(at_scale, shuffles):
     records = measure(sam_records(mates_of(pairs.rows)))
     assert_same_rows(records.rows.select("mate", "hit_rank", "n_hits"), [(m, r, 2) for m in (1, 2) for r in (1, 2)])
     assert not shuffles
+
+
+def test_gapped_alignment_ranks_the_loci_of_a_class_once(at_scale, shuffles):
+    read = at_scale.createDataFrame([(BASES[500:530] + BASES[531:561],)], "letters string")
+    assert_same_rows(align_gapped(read, tiles_of(at_scale, BASES)).select("hit_start", "mismatches"), [(500, 0)])
+    assert shuffles.count({"letters"}) + shuffles.count({"letters", "qualities"}) == 1
+    assert count_with(shuffles, "locus_class", "span") <= 3
