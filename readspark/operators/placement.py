@@ -95,9 +95,16 @@ def map_reads(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits()
 
 def unplaced(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits()) -> DataFrame:
     """The `mappable` reads that have no gapless placement, checkpointed for the next stage."""
-    windows = candidate_windows(reads.select("letters").distinct(), tiles, limits.mismatches, MIN_MAPPABLE_LENGTH, 1)
-    placed = measure(_verified(windows, limits.mismatches).select("letters").distinct())
-    return measure(join_measured(reads, placed, ["letters"], "left_anti")).rows
+    distinct = reads.select("letters").distinct()
+    windows = candidate_windows(distinct, tiles, limits.mismatches, MIN_MAPPABLE_LENGTH, 1, once=False)
+    placed = measure(_verified(windows, limits.mismatches).selectExpr(READ_DIGEST).distinct())
+    return measure(_by_digest(reads, placed, "left_anti")).rows
+
+
+def _by_digest(reads: DataFrame, found: Measured, how: str) -> DataFrame:
+    """Join `reads` with what was `found` for each `READ_DIGEST`, as if by their `letters`."""
+    named = reads.select("letters", *reads.drop("letters").columns).selectExpr("*", READ_DIGEST)
+    return join_measured(named, found, ["digest"], how).drop("digest")
 
 
 def read_segments(reads: DataFrame, options: Segments) -> DataFrame:
@@ -148,7 +155,7 @@ def map_segments_to_junctions(
         .select("locus_class", *INTRON, "left_len")
     )
     enough = first_rows(across, ["locus_class"], [*INTRON, "left_len"], options.max_hits + 1).drop("hit_rank")
-    crossing = join_measured(found.matches, measure(enough), ["locus_class"]).drop("locus_class", "score")
+    crossing = join_derived(found.matches, measure(enough), ["locus_class"]).drop("locus_class", "score")
     kept = flag_crowded(crossing, ["letters"], ["mismatches"], options.max_hits).where("NOT crowded")
     return join_measured(segments, measure(kept.drop("hit_rank", "crowded")), ["letters"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from readspark.config import Acceptance, Library, MateRules
 from readspark.operators import discovery
 from readspark.operators.gapped import align_gapped
-from readspark.operators.placement import map_reads
+from readspark.operators.placement import map_reads, unplaced
 from readspark.operators.records import accepted_pairs, best_per_read, mates_of, sam_records, with_fragments, with_library
 from readspark.operators.site_sets import site_sets
 from readspark.operators.skew import prefilter, unmatched
@@ -136,3 +136,10 @@ def test_gapped_alignment_ranks_the_loci_of_a_class_once(at_scale, shuffles):
     assert_same_rows(align_gapped(read, tiles_of(at_scale, BASES)).select("hit_start", "mismatches"), [(500, 0)])
     assert shuffles.count({"letters"}) + shuffles.count({"letters", "qualities"}) == 1
     assert count_with(shuffles, "locus_class", "span") <= 3
+
+
+def test_placed_reads_are_told_by_their_digests(at_scale, shuffles):
+    stray = at_scale.createDataFrame([(MadeUpLab(seed=10).letters(50), -1)], "letters string, start int")
+    rest = unplaced(reads_at(at_scale).union(stray), tiles_of(at_scale, BASES))
+    assert_same_rows(rest.select("start"), [(-1,)])
+    assert shuffles.count({"letters"}) == 1
