@@ -9,8 +9,8 @@ from readspark.config import HitLimits, Scoring
 from readspark.functions.sequence import along, is_continuous, mismatch_offsets
 from readspark.operators.columns import evaluate_once
 from readspark.operators.gapped import classes_with_run
-from readspark.operators.placement import PLACE, READ_DIGEST
-from readspark.operators.skew import first_rows, join_measured
+from readspark.operators.placement import PLACE, READ_DIGEST, join_by_digest
+from readspark.operators.skew import first_rows, join_derived, join_measured
 from readspark.scratch import Measured, measure
 
 
@@ -37,20 +37,20 @@ def align_partially(
         .selectExpr("*", "explode(sequence(core, core + mismatches)) AS last_run")
         .selectExpr("*", "get(borders, last_run - mismatches - 1) + 1 AS first", "get(borders, last_run) AS stop")
         .where(is_continuous("substr(under, first + 1, stop - first)"))
-        .groupBy("letters", "strand", "locus_class")
+        .groupBy("digest", F.expr("length(letters) AS size"), "strand", "locus_class")
         .agg(F.expr(f"min(struct({loss} AS loss, stop, first, mismatches)) AS best"))
-        .selectExpr("letters", "strand", "locus_class", "best.*", "length(letters) - best.stop AS rest")
+        .selectExpr("digest", "size", "strand", "locus_class", "best.*", "size - best.stop AS rest")
     )
-    located = join_measured(parts, classes.first_loci(limits.max_hits), ["locus_class"]).selectExpr(
-        "letters",
+    located = join_derived(parts, classes.first_loci(limits.max_hits), ["locus_class"]).selectExpr(
+        "digest",
         "contig",
         "origin + first AS hit_start",
         "strand",
         "concat_ws('', nullif(first, 0) || 'S', (stop - first) || 'M', nullif(rest, 0) || 'S') AS cigar",
         "if(strand = '+', first, rest) AS read_start",
-        "length(letters) - if(strand = '+', rest, first) AS read_end",
+        "size - if(strand = '+', rest, first) AS read_end",
         "mismatches",
         "-loss AS score",
     )
-    best = first_rows(located, ["letters"], ["score DESC", *PLACE, "read_start"], limits.max_hits)
-    return join_measured(reads, measure(best), ["letters"])
+    best = first_rows(located, ["digest"], ["score DESC", *PLACE, "read_start"], limits.max_hits)
+    return join_by_digest(reads, measure(best))

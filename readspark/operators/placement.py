@@ -98,10 +98,10 @@ def unplaced(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits())
     distinct = reads.select("letters").distinct()
     windows = candidate_windows(distinct, tiles, limits.mismatches, MIN_MAPPABLE_LENGTH, 1, once=False)
     placed = measure(_verified(windows, limits.mismatches).selectExpr(READ_DIGEST).distinct())
-    return measure(_by_digest(reads, placed, "left_anti")).rows
+    return measure(join_by_digest(reads, placed, "left_anti")).rows
 
 
-def _by_digest(reads: DataFrame, found: Measured, how: str) -> DataFrame:
+def join_by_digest(reads: DataFrame, found: Measured, how: str = "inner") -> DataFrame:
     """Join `reads` with what was `found` for each `READ_DIGEST`, as if by their `letters`."""
     named = reads.select("letters", *reads.drop("letters").columns).selectExpr("*", READ_DIGEST)
     return join_measured(named, found, ["digest"], how).drop("digest")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from readspark.config import Acceptance, Library, MateRules
 from readspark.operators import discovery
 from readspark.operators.gapped import align_gapped
+from readspark.operators.partial import align_partially
 from readspark.operators.placement import map_reads, unplaced
 from readspark.operators.records import accepted_pairs, best_per_read, mates_of, sam_records, with_fragments, with_library
 from readspark.operators.site_sets import site_sets
@@ -143,3 +144,11 @@ def test_placed_reads_are_told_by_their_digests(at_scale, shuffles):
     rest = unplaced(reads_at(at_scale).union(stray), tiles_of(at_scale, BASES))
     assert_same_rows(rest.select("start"), [(-1,)])
     assert shuffles.count({"letters"}) == 1
+
+
+def test_parts_are_ranked_without_the_letters_of_their_reads(at_scale, shuffles):
+    spoiled = BASES[540:560].translate(str.maketrans("ACGT", "CGTA"))
+    read = at_scale.createDataFrame([(BASES[500:540] + spoiled,)], "letters string")
+    found = align_partially(read, tiles_of(at_scale, BASES))
+    assert_same_rows(found.select("hit_start", "cigar", "read_end"), [(500, "40M20S", 40)])
+    assert count_with(shuffles, "letters", "locus_class") == count_with(shuffles, "letters", "cigar") == 0
