@@ -169,7 +169,7 @@ def map_to_transcriptome(
     `gene_strand` is their strand, if they agree. An unplaced read has one row of rank 0.
     """
     targets = transcriptome.selectExpr("transcript_id AS contig", "0L AS piece_start", "seq AS bases")
-    found = placed_classes(reads, tile_pieces(targets), limits.mismatches, MIN_MAPPABLE_LENGTH)
+    found = placed_classes(reads, tile_pieces(targets), limits.mismatches, MIN_MAPPABLE_LENGTH, READ_DIGEST)
     along_transcripts = found.loci.rows.selectExpr(
         "locus_class", "contig AS transcript_id", "origin AS hit_start", "span AS hit_len", "'+' AS strand"
     )
@@ -183,14 +183,15 @@ def map_to_transcriptome(
     on_genome = (
         join_derived(found.matches, measure(first), ["locus_class"])
         .withColumn("strand", F.expr("if(strand = gene_strand, '+', '-')"))
-        .groupBy("letters", *PLACE, "cigar", "mismatches", "score")
+        .repartition("digest")
+        .groupBy("digest", *PLACE, "cigar", "mismatches", "score")
         .agg(
             F.expr("int(sum(n_transcripts)) AS n_transcripts"),
             F.expr("if(min(gene_strand) = max(gene_strand), min(gene_strand), NULL) AS gene_strand"),
         )
     )
-    best = first_rows(on_genome, ["letters"], [*BEST_FIRST, "cigar"], limits.max_transcriptome_hits)
-    return join_measured(reads, measure(best), ["letters"], "left").fillna({"hit_rank": 0})
+    best = first_rows(on_genome, ["digest"], [*BEST_FIRST, "cigar"], limits.max_transcriptome_hits)
+    return join_by_digest(reads, measure(best), "left").fillna({"hit_rank": 0})
 
 
 def in_color(tiles: Measured) -> Measured:

@@ -7,7 +7,7 @@ from readspark.config import Acceptance, Library, MateRules
 from readspark.operators import discovery
 from readspark.operators.gapped import align_gapped
 from readspark.operators.partial import align_partially
-from readspark.operators.placement import map_reads, unplaced
+from readspark.operators.placement import map_reads, map_to_transcriptome, unplaced
 from readspark.operators.records import accepted_pairs, best_per_read, mates_of, sam_records, with_fragments, with_library
 from readspark.operators.site_sets import site_sets
 from readspark.operators.skew import prefilter, unmatched
@@ -152,3 +152,11 @@ def test_parts_are_ranked_without_the_letters_of_their_reads(at_scale, shuffles)
     found = align_partially(read, tiles_of(at_scale, BASES))
     assert_same_rows(found.select("hit_start", "cigar", "read_end"), [(500, "40M20S", 40)])
     assert count_with(shuffles, "letters", "locus_class") == count_with(shuffles, "letters", "cigar") == 0
+
+
+def test_hits_on_transcripts_are_ranked_in_one_shuffle_without_letters(at_scale, shuffles):
+    schema = "transcript_id string, contig string, strand string, exons array<struct<start: bigint, end: bigint>>"
+    isoforms = [(name, "c", "+", [(7000, 10_000)], BASES) for name in "ab"]
+    found = map_to_transcriptome(reads_at(at_scale), at_scale.createDataFrame(isoforms, f"{schema}, seq string"))
+    assert_same_rows(found.select("start", "hit_start", "n_transcripts"), [(at, 7000 + at, 2) for at in STARTS])
+    assert count_with(shuffles, "letters", "locus_class") == count_with(shuffles, "letters", "cigar") == 0
