@@ -13,7 +13,7 @@ from readspark.operators.hits import FRAGMENT
 from readspark.operators.mates import inner_distance
 from readspark.operators.read_ends import EndSearch
 from readspark.operators.records import with_library
-from readspark.operators.skew import first_rows, join_measured
+from readspark.operators.skew import first_rows, join_derived, join_measured
 from readspark.scratch import Measured, measure
 
 BREAKPOINT = [f"{name}{side}" for side in (1, 2) for name in ("contig", "pos", "dir")]
@@ -161,7 +161,7 @@ def _ends(reads: DataFrame, tiles: Measured, rules: FusionRules) -> Measured:
     )
     tips = "array_distinct(array(min(lowest + to_tip), max(highest + to_tip))) AS tips"
     return measure(
-        join_measured(ends, placed.loci.bounding(bands), ["locus_class"])
+        join_derived(ends, placed.loci.deriving(bands), ["locus_class"])
         .groupBy(*alike, "band")
         .agg(F.expr(tips), F.expr("sum(n_places) AS n_places"))
         .selectExpr(*alike, "n_places > size(tips) AS has_more", "explode(tips) AS tip")

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from readspark.config import Acceptance, Library, MateRules
+from readspark.config import Acceptance, FusionRules, Library, MateRules
 from readspark.operators import discovery
+from readspark.operators.fusions import fusion_breakpoints
 from readspark.operators.gapped import align_gapped
 from readspark.operators.partial import align_partially
 from readspark.operators.placement import map_reads, map_to_transcriptome, unplaced
@@ -160,3 +161,20 @@ def test_hits_on_transcripts_are_ranked_in_one_shuffle_without_letters(at_scale,
     found = map_to_transcriptome(reads_at(at_scale), at_scale.createDataFrame(isoforms, f"{schema}, seq string"))
     assert_same_rows(found.select("start", "hit_start", "n_transcripts"), [(at, 7000 + at, 2) for at in STARTS])
     assert count_with(shuffles, "letters", "locus_class") == count_with(shuffles, "letters", "cigar") == 0
+
+
+def test_the_ends_of_split_reads_meet_the_genome_once(at_scale, monkeypatch):
+    frame, met = type(at_scale.range(0)), []
+
+    def checkpoint(rows, original=frame.checkpoint):
+        stored = original(rows)
+        met.append(count_with(list(shuffled_columns(rows._jdf.queryExecution().executedPlan())), "_laid"))
+        return stored
+
+    split = BASES[100:140] + BASES[2500:2540]
+    read = at_scale.createDataFrame([(1, "f", split)], "experiment bigint, name string, letters string")
+    tiles = tiles_of(at_scale, BASES)
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    rules = FusionRules(min_distance=1000, min_reads=1, min_fragments=1)
+    assert measure(fusion_breakpoints(read, tiles, rules)).n_rows == 1
+    assert sum(map(bool, met)) == 1
