@@ -19,7 +19,7 @@ from readspark.operators.genome_index import IndexedGenome
 from readspark.operators.junctions import INTRON, MIN_FLANK, flank_sequences
 from readspark.operators.reads import segment_reads
 from readspark.operators.seeds import Classes, candidate_classes, candidate_windows
-from readspark.operators.skew import first_rows, flag_crowded, join_derived, join_measured, join_on_text
+from readspark.operators.skew import first_rows, flag_crowded, join_derived, join_measured, join_on_text, unmatched
 from readspark.operators.transcripts import lift_to_genome
 from readspark.scratch import Measured, measure
 
@@ -98,7 +98,10 @@ def unplaced(reads: DataFrame, tiles: Measured, limits: HitLimits = HitLimits())
     distinct = reads.select("letters").distinct()
     windows = candidate_windows(distinct, tiles, limits.mismatches, MIN_MAPPABLE_LENGTH, 1, once=False)
     placed = measure(_verified(windows, limits.mismatches).selectExpr(READ_DIGEST).distinct())
-    return measure(join_by_digest(reads, placed, "left_anti")).rows
+    if placed.is_small:
+        return measure(join_by_digest(reads, placed, "left_anti")).rows
+    rest = unmatched(reads.selectExpr("*", READ_DIGEST), placed.rows, "digest")
+    return measure(rest.select("letters", *reads.drop("letters").columns)).rows
 
 
 def join_by_digest(reads: DataFrame, found: Measured, how: str = "inner") -> DataFrame:

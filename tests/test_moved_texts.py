@@ -178,3 +178,11 @@ def test_the_ends_of_split_reads_meet_the_genome_once(at_scale, monkeypatch):
     rules = FusionRules(min_distance=1000, min_reads=1, min_fragments=1)
     assert measure(fusion_breakpoints(read, tiles, rules)).n_rows == 1
     assert sum(map(bool, met)) == 1
+
+
+def test_reads_that_map_whole_do_not_move_to_be_left_out(at_scale, shuffles):
+    stray = at_scale.createDataFrame([(MadeUpLab(seed=11).letters(50), -1)], "letters string, start int")
+    with overridden(at_scale, {BROADCAST_BYTES: "512"}):
+        rest = unplaced(reads_at(at_scale).union(stray), tiles_of(at_scale, BASES))
+    assert_same_rows(rest.select("start"), [(-1,)])
+    assert count_with(shuffles, "start", "letters") == 0
