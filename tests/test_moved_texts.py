@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from readspark.config import Acceptance, FusionRules, Library, MateRules
 from readspark.operators import discovery
 from readspark.operators.fusions import fusion_breakpoints
-from readspark.operators.gapped import align_gapped
+from readspark.operators.gapped import align_gapped, map_by_score
 from readspark.operators.partial import align_partially
 from readspark.operators.placement import map_reads, map_to_transcriptome, unplaced
-from readspark.operators.records import accepted_pairs, best_per_read, mates_of, sam_records, with_fragments, with_library
+from readspark.operators.records import (
+    accepted_pairs,
+    best_per_read,
+    mates_of,
+    sam_records,
+    with_fragments,
+    with_library,
+)
 from readspark.operators.site_sets import site_sets
 from readspark.operators.skew import prefilter, unmatched
 from readspark.operators.spliced import align_spliced
@@ -186,3 +193,9 @@ def test_reads_that_map_whole_do_not_move_to_be_left_out(at_scale, shuffles):
         rest = unplaced(reads_at(at_scale).union(stray), tiles_of(at_scale, BASES))
     assert_same_rows(rest.select("start"), [(-1,)])
     assert count_with(shuffles, "start", "letters") == 0
+
+
+def test_scored_hits_are_told_apart_and_ranked_in_one_shuffle(at_scale, shuffles):
+    found = map_by_score(reads_at(at_scale).selectExpr("*", "'' AS qualities"), tiles_of(at_scale, BASES))
+    assert_same_rows(found.select("start", "hit_start", "hit_rank"), [(at, at, 1) for at in STARTS])
+    assert count_with(shuffles, "scored", "hit_start", "sites") == 1
